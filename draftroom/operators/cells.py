@@ -1,0 +1,101 @@
+"""Space cut into boxes that each hold a similar number of points, however the points cluster.
+
+The boxes form a shallow tree. Each level is a table of (`cell`, `child`, `low`, `high`), and rows descend by
+joining it, so neither the points nor the tree ever have to fit on one machine. A box is cut where a sample
+of its points has the clearest gap. The sample only decides how even the boxes are: every point gets a box.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from draftroom.operators.joins import lookup
+from draftroom.workspace import materialize
+
+_BRANCHING = 32
+_BOX_SCHEMA = "cell string, child string, low array<double>, high array<double>"
+
+
+@dataclass(frozen=True)
+class Cells:
+    """A tree of boxes for rows that have coordinates `at` and the name of their root in `cell`."""
+
+    levels: Sequence[DataFrame]
+    dimensions: int
+
+    @classmethod
+    def around(cls, points: DataFrame, dimensions: int, size: int, fewest: int) -> "Cells":
+        """Cut each root into boxes of up to about `size` points. A box that was cut off has at least `fewest`."""
+        largest = points.groupBy("cell").count().agg(F.max("count")).first()[0] or 0
+        depth = math.ceil(math.log(largest / size, _BRANCHING)) if largest > size else 0
+        tree = cls([], dimensions)
+        for level in range(1, depth + 1):
+            box_size = largest * (size / largest) ** (level / depth)
+            lot = F.pmod(F.xxhash64("id", F.lit(level)), F.lit(2**52)) / 2**52
+            sample = tree.home(points.where(lot < 4 * fewest / box_size).select("cell", "at"))
+            tree = cls([*tree.levels, materialize(tree._children(sample, fewest))], dimensions)
+        return tree
+
+    def home(self, rows: DataFrame) -> DataFrame:
+        """Set `cell` to the smallest box that holds each row."""
+        inside = " AND ".join(f"at[{i}] >= low[{i}] AND at[{i}] < high[{i}]" for i in range(self.dimensions))
+        return self._descend(rows, inside)
+
+    def within(self, rows: DataFrame, reach: str) -> DataFrame:
+        """Repeat each row for every smallest box that comes within the distance in its column `reach`."""
+        gaps = [f"greatest(low[{i}] - at[{i}], at[{i}] - high[{i}], 0)" for i in range(self.dimensions)]
+        return self._descend(rows, f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)}) <= {reach}")
+
+    def _descend(self, rows: DataFrame, condition: str) -> DataFrame:
+        others = [name for name in rows.columns if name != "cell"]
+        for boxes in self.levels:
+            entered = lookup(rows, boxes, ["cell"]).where(f"child IS NULL OR ({condition})")
+            rows = entered.selectExpr("coalesce(child, cell) AS cell", *others)
+        return rows
+
+    def _children(self, sample: DataFrame, fewest: int) -> DataFrame:
+        boxes = sample.groupBy("cell").applyInArrow(lambda points: _cut_cell(points, fewest), _BOX_SCHEMA)
+        if not self.levels:
+            return boxes
+        parents = self.levels[-1].selectExpr("child AS cell", "low", "high")
+        return lookup(boxes, parents, ["cell"], suffix="_parent").selectExpr(
+            "cell",
+            "child",
+            "coalesce(zip_with(low, low_parent, (a, b) -> greatest(a, b)), low) AS low",
+            "coalesce(zip_with(high, high_parent, (a, b) -> least(a, b)), high) AS high",
+        )
+
+
+def as_matrix(arrays: pa.ChunkedArray) -> np.ndarray:
+    """A non-empty Arrow column of equally long lists, one list per matrix row."""
+    values = arrays.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(arrays), len(values) // len(arrays))
+
+
+def _cut_cell(sample: pa.Table, fewest: int) -> pa.Table:
+    points, cell = as_matrix(sample["at"]), sample["cell"][0].as_py()
+    unbounded = np.full(points.shape[1], np.inf)
+    boxes = enumerate(_boxes(points, -unbounded, unbounded, fewest))
+    return pa.Table.from_pylist([{"cell": cell, "child": f"{cell}/{n}", "low": low, "high": high} for n, (low, high) in boxes])
+
+
+def _boxes(points: np.ndarray, low: np.ndarray, high: np.ndarray, fewest: int) -> Iterator[tuple]:
+    """Halve a box again and again, each time along the cut that separates the most variance."""
+    ordered = np.sort(points, axis=0)
+    below = np.arange(1, len(points))[:, None]
+    allowed = (ordered[1:] > ordered[:-1]) & (np.minimum(below, len(points) - below) >= fewest)
+    if len(points) <= 4 * fewest or not allowed.any():
+        yield low, high
+        return
+    separation = np.cumsum(ordered - ordered.mean(axis=0), axis=0)[:-1] ** 2 / (below * (len(points) - below))
+    last, axis = np.unravel_index(np.where(allowed, separation, -1).argmax(), allowed.shape)
+    before, after = ordered[last : last + 2, axis]
+    cut = max(before / 2 + after / 2, np.nextafter(before, after))
+    on_axis, lower = np.arange(len(low)) == axis, points[:, axis] < cut
+    yield from _boxes(points[lower], low, np.where(on_axis, cut, high), fewest)
+    yield from _boxes(points[~lower], np.where(on_axis, cut, low), high, fewest)
