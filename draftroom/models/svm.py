@@ -58,16 +58,29 @@ class KernelClassifier:
 
 
 def fit_svm(
-    training: TrainingSet, *, c: float = 1.0, gamma: float | None = None, waves: int = 192, seed: int = 30
+    training: TrainingSet,
+    *,
+    c: float = 1.0,
+    gamma: float | None = None,
+    waves: int = 192,
+    iterations: int = 30,
+    seed: int = 30,
 ) -> Predictor:
-    """Fit the classifier. `gamma` defaults to 1 / features; more `waves` bring the kernel closer to exact."""
+    """Fit the classifier on all training rows.
+
+    Args:
+        gamma: The kernel's inverse width; by default 1 / the number of features.
+        waves: More bring the kernel closer to exact. Each adds two numbers to every cached row.
+        iterations: Solver steps per class, each of which passes over the rows. The hinge loss has no smooth
+            minimum, so later steps gain very little.
+    """
     if len(training.classes) < 2:
         return Classifier(None, training.features, training.classes)
     lift = FourierFeatures.draw(len(training.features), gamma or 1 / len(training.features), waves, seed)
     lifted = training.rows.withColumn("features", array_to_vector(_map_arrays(lift, vector_to_array(F.col("features")))))
 
     def against_the_rest(label: int):
-        machine = LinearSVC(regParam=per_row_penalty(training, c), standardization=False, tol=1e-4)
+        machine = LinearSVC(regParam=per_row_penalty(training, c), standardization=False, maxIter=iterations)
         return machine.fit(lifted.withColumn("label", (F.col("label") == label).cast("double")))
 
     lifted.persist()

@@ -1,6 +1,7 @@
 """Fill gaps from the statistics of a row's group, or from the rows most like it."""
 
 from collections.abc import Sequence
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,21 +84,18 @@ def fill_in_turn(
     later columns see earlier fills. Until a gap is filled it stands at the mean of the row's `groups`, or
     failing that of the table. Only a column without any observation keeps its nulls. Scans `df` three times.
     """
-    attributes = [*columns, *others]
-    scaler = Scaler.learn(df, attributes)
-    stand_ins = df.groupBy(*groups).agg(*(F.avg(scaler.zscore(name)).alias(f"_mean_{name}") for name in attributes))
-    rows = materialize(lookup(df, stand_ins, groups))
-    for column in columns:
-        coordinates = {
-            f"_z_{name}": F.coalesce(scaler.zscore(name), F.expr(f"coalesce({quoted('_mean_' + name)}, 0)"))
-            for name in attributes
-            if name != column
-        }
-        placed = rows.withColumns(coordinates)
-        gaps, donors = placed.where(F.isnull(column)), placed.where(F.isnotnull(column))
-        if not gaps.isEmpty():
-            found = with_neighbours(gaps, donors, Space(list(coordinates)), row_id, k=k, carry=[column], stretch=stretch)
-            rows = materialize(union_by_name(donors, _take_medians(found, [column])).drop(*coordinates))
+    axes = {name: f"_z_{name}" for name in (*columns, *others)}
+    scaler = Scaler.learn(df, list(axes))
+    scored = df.withColumns({axis: scaler.zscore(name) for name, axis in axes.items()})
+    group_means = scored.groupBy(*groups).agg(*for_each(axes.values(), "avg({0})"))
+    rows = materialize(fill_from_groups(scored, group_means, groups).fillna(0.0, subset=list(axes.values())))
+    fillable = rows.agg(*for_each(columns, "count({0}) BETWEEN 1 AND count(*) - 1")).first()
+    for column in compress(columns, fillable):
+        gaps, donors = rows.where(F.isnull(column)), rows.where(F.isnotnull(column))
+        space = Space([axis for name, axis in axes.items() if name != column])
+        found = with_neighbours(gaps, donors, space, row_id, k=k, carry=[column], stretch=stretch)
+        filled = _take_medians(found, [column]).withColumn(axes[column], scaler.zscore(column))
+        rows = materialize(union_by_name(donors, filled))
     return rows.select(*df.columns)
 
 

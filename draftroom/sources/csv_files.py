@@ -3,14 +3,15 @@
 import csv
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from draftroom.functions.wide import quoted
-from draftroom.operators.cleaning import clean_names, missing_to_null, nan_to_null, require_columns
+from draftroom.operators.cleaning import clean_names, nan_to_null, require_columns
 from draftroom.operators.ordering import with_file_position
-from draftroom.sources.schemas import Schema
+from draftroom.sources.schemas import Schema, ddl
+
+# Quotes are escaped by doubling, and an empty field, quoted or not, is read like 'NA'.
+_DIALECT = {"header": True, "escape": '"', "nullValue": "NA", "emptyValue": "NA", "mode": "FAILFAST"}
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -46,35 +47,21 @@ def read_csv(
     """
     header = read_header(spark, path)
     names = clean_names(header)
-    reader = spark.read.options(header=True, escape='"', multiLine=line_breaks, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks)
     if schema is None:
-        records = reader.csv(path, inferSchema=True, nullValue="NA")
+        records = reader.csv(path, inferSchema=True)
     else:
         require_columns([*names, *optional, position], schema, path)
-        as_text = StructType([StructField(raw or name, StringType()) for raw, name in zip(header, names)])
-        # Spark checks every file's header against the schema, which it can do only if no header is blank.
-        records = reader.csv(path, schema=as_text, enforceSchema=not all(header))
+        # Spark binds a schema by position. It checks each file's header against it, unless one is blank.
+        checkable = all(map(str.strip, header))
+        fields = {raw if checkable else name: schema.get(name, "string") for raw, name in zip(header, names)}
+        records = reader.csv(path, schema=ddl(fields), enforceSchema=not checkable)
     if position and position not in names:
         records, names = with_file_position(records, position), [*names, position]
-    records = missing_to_null(records.toDF(*names))
-    if schema is None:
-        return records
-    wanted = {position: "bigint", **schema} if position else schema
-    found = dict(records.dtypes)
-    return nan_to_null(records.select(*(_typed(name, found.get(name), kind) for name, kind in wanted.items())))
-
-
-def _typed(name: str, found: str | None, declared: str) -> Column:
-    """A text column in its declared type. Whole numbers may be written as '2.0' and gaps as 'NaN'."""
-    column = quoted(name)
-    if found is None:
-        return F.expr(f"CAST(NULL AS {declared}) AS {column}")
-    if found == declared:
-        return F.expr(column)
-    return F.expr(
-        f"""CASE WHEN {column} NOT IN ('NaN', 'nan') THEN coalesce(
-                try_cast({column} AS {declared}),
-                try_cast(regexp_replace({column}, '[.]0* *$', '') AS {declared}),
-                raise_error(concat({name!r}, ' is declared as {declared} but holds: ', {column}))
-            ) END AS {column}"""
-    )
+    records = records.toDF(*names)
+    if schema is not None:
+        wanted = {position: "bigint", **schema} if position else schema
+        records = records.selectExpr(
+            *(f"CAST({quoted(name) if name in names else 'NULL'} AS {kind}) AS {quoted(name)}" for name, kind in wanted.items())
+        )
+    return nan_to_null(records)

@@ -1,7 +1,7 @@
 """Strict parsing of CSV records that are already rows of a table.
 
 Spark's CSV parser repairs stray quotes and pads short records. A validation step has to tell those lines
-from good ones, so the record grammar is checked with one regular expression instead.
+from good ones, so the record grammar is checked with regular expressions instead.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,30 +13,33 @@ from draftroom.sources.schemas import Schema
 OK, BAD_SHAPE, BAD_NUMBER = "ok", "bad_shape", "bad_number"
 
 # Possessive quantifiers keep matching linear in time and flat in stack depth, however long a field is.
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_WHOLE_NUMBER = r"\A *[0-9]{1,9} *\z"
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_NUMBER_OR_GAP = "(?: *[0-9]{1,9} *|" + "|".join(MISSING_TEXT) + ")"
+_NUMBER_FIELD = f'(?:{_NUMBER_OR_GAP}|"{_NUMBER_OR_GAP}")'
 
 
-def parse_csv_lines(lines: DataFrame, line: str, schema: Schema) -> DataFrame:
-    """Add `status` and one column per field of `schema`, whose types are string and int.
+def line_status(line: Column, schema: Schema) -> Column:
+    """Whether a line is a record of `schema`, whose types are string and int.
 
-    A line is BAD_SHAPE unless it has exactly the schema's fields, each either free of commas and quotes or
-    wholly quoted, and BAD_NUMBER if an int field holds anything but digits. Bad lines have null fields.
+    It is BAD_SHAPE unless it has exactly the schema's fields, each either free of commas and quotes or wholly
+    quoted, and otherwise BAD_NUMBER if an int field holds anything but a gap or up to nine digits.
     """
-    record = r"\A" + ",".join([_FIELD] * len(schema)) + r"\z"
-    raw = {name: F.regexp_extract(line, record, group) for group, name in enumerate(schema, start=1)}
-    texts = lines.withColumns(raw).withColumns({name: _field_text(F.col(name)) for name in schema})
 
-    status = F.when(~F.col(line).rlike(record), BAD_SHAPE)
-    for name in (name for name, kind in schema.items() if kind == "int"):
-        status = status.when(~F.col(name).rlike(_WHOLE_NUMBER), BAD_NUMBER)
-    good = F.col("status") == OK
-    return texts.withColumn("status", status.otherwise(OK)).withColumns(
-        {name: F.when(good, F.col(name).try_cast(kind)) for name, kind in schema.items()}
-    )
+    def consists_of(fields: list[str]) -> Column:
+        return line.rlike(r"\A" + ",".join(fields) + r"\z")
 
+    typed = [_NUMBER_FIELD if kind == "int" else _FIELD for kind in schema.values()]
+    return F.when(consists_of(typed), OK).when(consists_of([_FIELD] * len(schema)), BAD_NUMBER).otherwise(BAD_SHAPE)
 
-def _field_text(field: Column) -> Column:
+
+def with_line_fields(good_lines: DataFrame, line: str, schema: Schema) -> DataFrame:
+    """Add the fields of OK lines as columns, unquoted and typed, with gaps as null."""
+    split = good_lines.withColumn("_fields", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")))
+    texts = split.withColumns({name: _unquoted(F.col("_fields")[place]) for place, name in enumerate(schema)})
+    values = {name: F.when(~F.col(name).isin(*MISSING_TEXT), F.col(name)).try_cast(kind) for name, kind in schema.items()}
+    return texts.withColumns(values).drop("_fields")
+
+
+def _unquoted(field: Column) -> Column:
     inside_quotes = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(field.startswith('"'), inside_quotes).otherwise(field)
-    return F.when(~text.isin(*MISSING_TEXT), text)
+    return F.when(field.startswith('"'), inside_quotes).otherwise(field)
