@@ -99,12 +99,12 @@ def fill_in_turn(
     return rows.select(*df.columns)
 
 
-def _take_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill each null from the `neighbours` column, provided that at least half of them have a value."""
+def neighbour_median(column: str) -> Column:
+    """The median of a column that `neighbours` carry, provided that at least half of them have a value."""
+    seen = f"sort_array(array_compact(neighbours.{quoted(column)}))"
+    median = f"(get({seen}, int((size({seen}) - 1) div 2)) + get({seen}, int(size({seen}) div 2))) / 2"
+    return F.expr(f"IF(2 * size({seen}) >= size(neighbours), {median}, NULL)")
 
-    def filled(name: str) -> Column:
-        seen = f"sort_array(array_compact(neighbours.{quoted(name)}))"
-        median = f"(get({seen}, int((size({seen}) - 1) div 2)) + get({seen}, int(size({seen}) div 2))) / 2"
-        return F.expr(f"coalesce({quoted(name)}, IF(2 * size({seen}) >= size(neighbours), {median}, NULL))")
 
-    return rows.withColumns({name: filled(name) for name in columns}).drop("neighbours")
+def _take_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.withColumns({name: F.coalesce(name, neighbour_median(name)) for name in columns}).drop("neighbours")

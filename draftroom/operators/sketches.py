@@ -9,11 +9,12 @@ from pyspark.sql.types import StructType
 
 from draftroom.functions.wide import for_each
 from draftroom.operators.rollup import per_group_and_overall
+from draftroom.workspace import materialize
 
 # 2**14 registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14
 
-# Frequent-item sketches are merged in two steps, so that no task merges more than a share of them.
+# Frequent-item sketches are merged in this many groups, so that no task merges more than a share of them.
 _MERGE_GROUPS = 256
 
 
@@ -34,17 +35,20 @@ def frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> Data
     """The value combinations that fill more than `share` of the rows, with an estimate of their `n_rows`.
 
     Every such combination is returned, and none that fills less than half of `share`. Estimates are off by
-    at most a quarter of `share` of the rows: a frequent-items sketch that tracks m items errs by under 3.5/m.
+    at most a quarter of `share` of the rows: a frequent-items sketch of m items errs by under 3.5/m,
+    and what it leaves out of its top m has under 1/m.
     """
-    tracked = math.ceil(4 * 3.5 / share)
+    tracked = math.ceil(4 * 4.5 / share)
     items = df.select(
         F.to_json(F.struct(*columns)).alias("item"), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
     )
-    partial = items.groupBy("merge_group").agg(
-        F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch")
+    summaries = materialize(
+        items.groupBy("merge_group").agg(
+            F.count("*").alias("n_rows"), F.expr(f"approx_top_k(item, {tracked}, {tracked}) AS estimates")
+        )
     )
-    merged = partial.selectExpr("sum(total) AS total", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
-    estimates = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
-    frequent = estimates.where(F.col("count") >= 0.75 * share * F.col("total"))
+    total = summaries.agg(F.sum("n_rows")).first()[0] or 0
+    estimates = summaries.select(F.inline("estimates")).groupBy("item").agg(F.sum("count").alias("n_rows"))
     values = F.from_json("item", StructType([df.schema[name] for name in columns]))
-    return frequent.select(values.alias("item"), F.col("count").alias("n_rows")).select("item.*", "n_rows")
+    frequent = estimates.where(F.col("n_rows") >= 0.75 * share * total)
+    return frequent.withColumn("item", values).select("item.*", "n_rows")

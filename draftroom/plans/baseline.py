@@ -38,3 +38,6 @@ def rounded_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed distributions of the actual rounds and of the baseline's predictions."""
     return round_densities(materialize(baseline_forecast(spark, data_dir).select("actual", "predicted").dropna()))
+
+
+QUERIES = (baseline_forecast, regression_metrics, classification_metrics, rounded_match, prediction_density)

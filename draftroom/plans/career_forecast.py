@@ -42,3 +42,6 @@ def forecast_from_careers(spark: SparkSession, data_dir: str, target: str | None
     stored = store(predictions, target, "career_forest_predictions")
     report_scores(regression_scores(stored.where(IS_TEST)), target, "career_forest")
     return stored
+
+
+QUERIES = (forecast_from_careers,)

@@ -142,3 +142,6 @@ def career_stats_long(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = career_totals(read_table(spark, data_dir, "player_game_stats"))
     cells = to_long(totals, ["player_code"], GAME_MEASURES, "metric").where("value <> 0")
     return cells.selectExpr("player_code", "metric", "concat(player_code, '-', metric) AS label", "value")
+
+
+QUERIES = (career_profiles, fold_career_totals, latest_player_info, career_ratios, career_stats_long)

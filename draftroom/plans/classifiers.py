@@ -129,3 +129,14 @@ def _stored_with_scores(predictions: DataFrame, target: str | None, model: str)
     stored = store(predictions, target, f"{model}_predictions")
     report_scores(classification_scores(stored.where(IS_TEST)), target, model)
     return stored
+
+
+QUERIES = (
+    forest_round_classifier,
+    logistic_round_classifier,
+    naive_bayes_round_classifier,
+    svm_round_classifier,
+    predicted_round_counts,
+    drafted_or_not,
+    compare_models,
+)

@@ -98,3 +98,14 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _correlation_matrix(prospects: DataFrame) -> DataFrame:
     return in_both_orders(correlations(prospects, [*DRAFT_RESULTS, *NUMERIC_FEATURES]))
+
+
+QUERIES = (
+    explore_sources,
+    correlation_matrix,
+    top_correlated_pairs,
+    game_stat_correlations,
+    prune_correlated_metrics,
+    prospect_histograms,
+    value_counts,
+)

@@ -144,3 +144,14 @@ def imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the mean, the mean minus a deviation and the median of a position group lie from its values."""
     traits = with_traits(prospects_without_metrics(spark, data_dir))
     return fill_rule_errors(materialize(traits.select("position_group", *MEASUREMENTS)), ["position_group"], MEASUREMENTS)
+
+
+QUERIES = (
+    feature_table,
+    prospect_traits,
+    college_tiers,
+    college_size_rollup,
+    position_group_moments,
+    imputation_share_by_round,
+    imputation_error,
+)

@@ -141,9 +141,24 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked_importances(spark, fit_round_model(spark, data_dir).forest)
 
 
+def forecast_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The round forecast with the split made first, so that tiers, fills and scaling never see a test row.
+
+    `forecast_round` tiers colleges by the draft results of all prospects, test rows included, which flatters
+    its test scores. Here every prospect gets a row, with a null prediction if their gaps cannot be filled.
+    """
+    traits = with_split(read_traits(spark, ProspectSources.in_folder(spark, data_dir)))
+    model = RoundModel.fit(*Preparation.learn(traits.where(IS_TRAIN)))
+    scored = model.score(traits, ["prospect_id", "split", "round"])
+    return scored.selectExpr("prospect_id", "split", "round AS actual", "predicted")
+
+
 def score_new_class(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The newest draft class ranked by a model that was trained on earlier years only, saved and loaded."""
     target = target or new_folder(spark, "new-class")
     history, new_class = history_and_new_class(read_traits(spark, ProspectSources.in_folder(spark, data_dir)))
     train_round_model(history, target)
     return rank_class(new_class, target, target)
+
+
+QUERIES = (forecast_round, forest_feature_importance, forecast_without_leakage, score_new_class)

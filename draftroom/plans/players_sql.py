@@ -5,7 +5,13 @@ from draftroom.plans.careers_sql import CAREER_PROFILES, CAREER_RATIOS
 from draftroom.plans.linking_sql import WITH_LINKS
 from draftroom.plans.players import COMBINE_MEASUREMENTS, KEPT_MEASURES
 from draftroom.plans.positions_sql import mapped
-from draftroom.plans.prospects_sql import WITHOUT_NAN, cleaned, each
+from draftroom.plans.prospects_sql import WITHOUT_NAN, each
+
+_RESULTS = f"""
+    SELECT row_no, college, round,
+           {each(WITHOUT_NAN + " AS {0}", ["heightinchestotal", "weight", *COMBINE_MEASUREMENTS])}
+    FROM combine_results
+"""
 
 PLAYERS_FINAL = f"""
     {WITH_LINKS},
@@ -30,7 +36,7 @@ PLAYERS_FINAL = f"""
            c.round, {each("c.{0}", COMBINE_MEASUREMENTS)}, {each("p.{0}", KEPT_MEASURES)},
            ratios.* EXCLUDE (player_code)
     FROM kept k
-    LEFT JOIN ({cleaned("combine_results")}) c ON c.row_no = k.row_no
+    LEFT JOIN ({_RESULTS}) c ON c.row_no = k.row_no
     LEFT JOIN ({CAREER_PROFILES}) p ON p.player_code = k.player_code
     LEFT JOIN ({CAREER_RATIOS}) ratios ON ratios.player_code = k.player_code
 """
@@ -44,3 +50,12 @@ DRAFT_RATE_BY_CONFERENCE = f"""
     WHERE conference IS NOT NULL AND side_of_ball IS NOT NULL
     GROUP BY conference, side_of_ball
 """
+
+LINK_AGREEMENT_BY_RULE = f"""
+    {WITH_LINKS}
+    SELECT match_rule, count(*) AS n_links,
+           avg({WITHOUT_NAN.format("abs(c.heightinchestotal - p.height)")}) AS mean_height_gap,
+           avg({WITHOUT_NAN.format("abs(c.weight - p.weight)")}) AS mean_weight_gap
+    FROM links JOIN combine_results c USING (row_no) JOIN ({CAREER_PROFILES}) p USING (player_code)
+    GROUP BY match_rule
+"""

@@ -40,3 +40,6 @@ def correct_positions(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("row_no", "pos", recode("pos", POSITION_CORRECTIONS).alias("corrected"))
         .withColumn("changed", ~F.equal_null("pos", "corrected"))
     )
+
+
+QUERIES = (position_taxonomy, correct_positions)

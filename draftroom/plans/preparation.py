@@ -142,3 +142,6 @@ def features_for_new_class(spark: SparkSession, data_dir: str, target: str | Non
         preparation.save(folder)
     prepared = Preparation.load(spark, current_version(spark, f"{target}/preparation")).apply(new_class)
     return prepared.select("prospect_id", "position_group", "age_bin", "college_tier", *SCALED)
+
+
+QUERIES = (modeling_table, feature_vectors, stratified_split, features_for_new_class)

@@ -138,3 +138,6 @@ def prospect_table(spark: SparkSession, data_dir: str, target: str | None = None
     """One wide row per drafted or measured prospect: the table that all round models start from."""
     sources = ProspectSources.in_folder(spark, data_dir)
     return store_prospects(spark, sources, target or new_folder(spark, "prospects"))
+
+
+QUERIES = (prospect_table,)

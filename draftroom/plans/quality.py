@@ -5,13 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftroom.football import COLLEGE_METRICS
 from draftroom.functions.text import comparable_name, tagged_id
 from draftroom.functions.wide import for_each
 from draftroom.operators.cleaning import missing_to_null
 from draftroom.operators.components import cluster_by_shared_keys
 from draftroom.operators.joins import lookup
 from draftroom.operators.reshape import union_by_name
-from draftroom.plans.prospects import with_player_key
+from draftroom.plans.prospects import college_cells, with_player_key
 from draftroom.sources.store import store
 from draftroom.sources.tables import read_table
 from draftroom.workspace import materialize, new_folder
@@ -86,6 +87,18 @@ def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def college_metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metric on the statistics pages: whether the wide table keeps it, its players, and their conflicts.
+
+    A conflict is a player with differing values for the metric, of which the loader keeps the greatest.
+    """
+    cells = college_cells(read_table(spark, data_dir, "college_stats"))
+    per_player = cells.groupBy("metric", "player_key").agg(F.expr("min(value) < max(value) AS conflicting"))
+    return per_player.groupBy("metric", F.col("metric").isin(*COLLEGE_METRICS).alias("usual")).agg(
+        F.count("*").alias("n_players"), F.count_if("conflicting").alias("n_conflicts")
+    )
+
+
 def prospect_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft and combine rows grouped into people: rows belong together if they share a url, or name and year.
 
@@ -105,3 +118,6 @@ def prospect_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("record_id").alias("cluster_id"), F.count("*").alias("n_records"), F.count_distinct("url").alias("n_urls")
     )
     return lookup(clustered, clusters, ["cluster"]).select("record_id", "cluster_id", "n_records", "n_urls")
+
+
+QUERIES = (validate_sources, source_overlap, college_metric_coverage, prospect_identity_clusters)

@@ -1,5 +1,6 @@
 """The results of `quality` in plain SQL."""
 
+from draftroom.football import COLLEGE_METRICS
 from draftroom.plans.prospects_sql import cleaned, each, keyed
 
 SOURCE_CHECKS = f"""
@@ -40,6 +41,16 @@ SOURCE_OVERLAP = f"""
     GROUP BY player_key
 """
 
+COLLEGE_METRIC_COVERAGE = f"""
+    SELECT metric, metric IN {COLLEGE_METRICS} AS usual, count(*) AS n_players,
+           count(*) FILTER (n_different > 1) AS n_conflicts
+    FROM (
+        SELECT url, replace(stat, '.', '_') AS metric, count(DISTINCT value) AS n_different
+        FROM ({cleaned("college_stats")}) WHERE url IS NOT NULL AND stat IS NOT NULL GROUP BY ALL
+    )
+    GROUP BY metric
+"""
+
 IDENTITY_CLUSTERS = f"""
     WITH RECURSIVE records AS (
         SELECT 'd' || row_no AS record_id, url, year, replace(lower(player), '.', '') AS name FROM ({cleaned("drafts")})

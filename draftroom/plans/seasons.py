@@ -87,3 +87,14 @@ def approx_career_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = approximate_quartiles(gainers, "yards") or [0, 0, 0]
     shown = (F.lit(edge).cast("bigint").alias(f"edge_{percent}") for percent, edge in zip((25, 50, 75), edges))
     return gainers.select("*", *shown, tier(F.col("yards"), edges).alias("tier"))
+
+
+QUERIES = (
+    season_totals,
+    career_running_totals,
+    season_over_season,
+    conference_season_totals,
+    season_leaders,
+    approx_distinct_profile,
+    approx_career_tiers,
+)

@@ -1,10 +1,10 @@
 """The drill fills of `similarity` in plain SQL, which simply compares all players of a position."""
 
 from draftroom.football import DRILLS
-from draftroom.plans.features_sql import TRAITS
+from draftroom.plans.features_sql import POSITION_GROUP_MOMENTS, TRAITS
 from draftroom.plans.prospects_sql import each
 
-DRILLS_FILLED_FROM_NEIGHBOURS = f"""
+_WITH_MEDIANS = f"""
     WITH traits AS ({TRAITS}),
     sized AS (SELECT * FROM traits WHERE height IS NOT NULL AND weight IS NOT NULL),
     nearest AS (
@@ -21,7 +21,21 @@ DRILLS_FILLED_FROM_NEIGHBOURS = f"""
         FROM nearest n JOIN sized ON sized.prospect_id = n.neighbour_id
         GROUP BY n.prospect_id
     )
+"""
+
+DRILLS_FILLED_FROM_NEIGHBOURS = f"""
+    {_WITH_MEDIANS}
     SELECT prospect_id, {each("coalesce(t.{0}, m.{0}) AS {0}", DRILLS)},
            list_sum([{each("(t.{0} IS NULL AND m.{0} IS NOT NULL)::INTEGER", DRILLS)}])::INTEGER AS n_filled
     FROM traits t LEFT JOIN medians m USING (prospect_id)
 """
+
+DRILL_FILL_ERRORS = f"""
+    {_WITH_MEDIANS}
+    SELECT measure, count(*) AS n_values, avg(abs(x - guess)) AS neighbour_mae,
+           avg(abs(x - fill_value)) AS group_fill_mae
+    FROM (FROM traits UNPIVOT (x FOR measure IN ({each("{0}", DRILLS)})))
+    JOIN (FROM medians UNPIVOT (guess FOR measure IN ({each("{0}", DRILLS)}))) USING (prospect_id, measure)
+    JOIN ({POSITION_GROUP_MOMENTS}) USING (position_group, measure)
+    GROUP BY measure
+"""

@@ -76,3 +76,6 @@ def tune_forest(
 
 def _test_scores(predictor: Predictor, rows: DataFrame) -> Row:
     return regression_scores(predict_rounds(predictor, rows.where(IS_TEST))).first()
+
+
+QUERIES = (lasso_feature_selection, eliminate_features, tune_forest)

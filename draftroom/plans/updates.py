@@ -104,3 +104,6 @@ def patch_combine_retests(spark: SparkSession, data_dir: str, target: str | None
     table = StoredTable(spark, f"{target or new_folder(spark, 'retests')}/combine_measurements")
     store_measurements(combines, table)
     return apply_retests(combines, table)
+
+
+QUERIES = (refresh_prospect_table, patch_combine_retests)

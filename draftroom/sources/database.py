@@ -36,10 +36,14 @@ class Database:
         A local session that names none gets an in-memory Derby database, which only its own process sees.
         """
         url = spark.conf.get(URL_SETTING, None)
-        if url is None and not runs_locally(spark):
+        if url:
+            given = {name: spark.conf.get(setting, None) for name, setting in CREDENTIAL_SETTINGS.items()}
+            return cls(spark, url, {name: value for name, value in given.items() if value})
+        if not runs_locally(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
-        given = {name: spark.conf.get(setting, None) for name, setting in CREDENTIAL_SETTINGS.items()}
-        return cls(spark, url or _IN_PROCESS_URL, {name: value for name, value in given.items() if value})
+        # Derby would otherwise leave a log file in the working directory.
+        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        return cls(spark, _IN_PROCESS_URL)
 
     def has_table(self, table: str) -> bool:
         with self._transaction() as connection:

@@ -1,5 +1,6 @@
 """Helpers for building small source tables and for comparing results with plain SQL."""
 
+import csv
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from draftroom.sources.schemas import BY_TABLE, ROW_NO
+from draftroom.sources.store import StoredTable
 
 _ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 
@@ -36,6 +38,25 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_csv(path: Path, header: Iterable[str], records: Iterable[Iterable], quoting: int = csv.QUOTE_MINIMAL) -> str:
+    """Write a headed CSV file and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    cells = (["NaN" if isinstance(cell, float) and math.isnan(cell) else cell for cell in record] for record in records)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator="\n", quoting=quoting).writerows([header, *cells])
+    return str(path)
+
+
+def failing(df: DataFrame, condition: str = "true") -> DataFrame:
+    """`df`, except that a task that reaches a row which meets `condition` fails with the message 'stopped'."""
+    return df.where(f"IF({condition} AND rand() < 2, raise_error('stopped'), true)")
+
+
+def stored(spark: SparkSession, target: Path | str, name: str) -> DataFrame:
+    """A table that a job stored in `target`."""
+    return StoredTable(spark, f"{target}/{name}").read()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB, with the tables of a data folder as views."""
     with duckdb.connect() as connection:
