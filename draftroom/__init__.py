@@ -4,5 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# The few NumPy kernels travel with their tasks, so executors need no installed copy of this package.
+# The few NumPy kernels travel with their tasks, so executors need no installed copy of this
+# package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -21,7 +21,15 @@ from draftroom.streaming import prospects as prospect_streams
 from draftroom.streaming.runner import Pace
 from draftroom.workspace import materialize
 
-_STREAMS = ("career_totals", "player_info", "combine_links", "first_combines", "college_stat_max", "prospect_table", "combine_scores")
+_STREAMS = (
+    "career_totals",
+    "player_info",
+    "combine_links",
+    "first_combines",
+    "college_stat_max",
+    "prospect_table",
+    "combine_scores",
+)
 
 # How each command parameter is given on the command line. One without a default is required.
 _OPTIONS = {
@@ -45,7 +53,10 @@ _OPTIONS = {
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     """The queries that the modules of `draftroom.plans` list in their QUERIES, by name."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "draftroom.plans."))
+    modules = (
+        importlib.import_module(found.name)
+        for found in pkgutil.iter_modules(plans.__path__, "draftroom.plans.")
+    )
     return {query.__name__: query for module in modules for query in getattr(module, "QUERIES", ())}
 
 
@@ -58,7 +69,9 @@ def query(spark: SparkSession, name: str, data: str, target: str) -> DataFrame:
     return store(chosen(spark, data, **outputs), target, f"results/{name}")
 
 
-def stage_seasons(spark: SparkSession, source: str, years: list[int], target: str, resume: bool = False) -> DataFrame:
+def stage_seasons(
+    spark: SparkSession, source: str, years: list[int], target: str, resume: bool = False
+) -> DataFrame:
     """Load yearly roster files and the team and conference files."""
     return staging.stage_seasons(spark, source, years, target, resume=resume)
 
@@ -68,29 +81,45 @@ def stage_games(spark: SparkSession, source: str, years: list[int], target: str)
     return staging.stage_games(spark, source, years, target)
 
 
-def stage_combine(spark: SparkSession, combine_file: str, draft_list: str, target: str) -> DataFrame:
+def stage_combine(
+    spark: SparkSession, combine_file: str, draft_list: str, target: str
+) -> DataFrame:
     """Load the combine file and the draft list."""
     return staging.stage_combine(spark, combine_file, draft_list, target)
 
 
-def build_careers(spark: SparkSession, data: str, target: str, years: list[int] | None = None) -> DataFrame:
+def build_careers(
+    spark: SparkSession, data: str, target: str, years: list[int] | None = None
+) -> DataFrame:
     """Roll staged games and rosters up to career profiles."""
-    return careers.store_career_profiles(spark, careers.CareerSources.in_folder(spark, data), target, years)
+    return careers.store_career_profiles(
+        spark, careers.CareerSources.in_folder(spark, data), target, years
+    )
 
 
-def build_players(spark: SparkSession, combine_table: str, career_table: str, target: str) -> DataFrame:
+def build_players(
+    spark: SparkSession, combine_table: str, career_table: str, target: str
+) -> DataFrame:
     """Link stored combine results to stored career profiles."""
     return players.store_players(spark, combine_table, career_table, target)
 
 
-def build_prospects(spark: SparkSession, drafts: str, combines: str, college_stats: str, target: str) -> DataFrame:
+def build_prospects(
+    spark: SparkSession, drafts: str, combines: str, college_stats: str, target: str
+) -> DataFrame:
     """Merge the three prospect sources."""
-    return prospects.store_prospects(spark, prospects.ProspectSources(drafts, combines, college_stats), target)
+    return prospects.store_prospects(
+        spark, prospects.ProspectSources(drafts, combines, college_stats), target
+    )
 
 
-def explore(spark: SparkSession, drafts: str, combines: str, college_stats: str, target: str) -> DataFrame:
+def explore(
+    spark: SparkSession, drafts: str, combines: str, college_stats: str, target: str
+) -> DataFrame:
     """Profile the prospect sources and their merged table."""
-    return exploration.write_source_report(spark, prospects.ProspectSources(drafts, combines, college_stats), target)
+    return exploration.write_source_report(
+        spark, prospects.ProspectSources(drafts, combines, college_stats), target
+    )
 
 
 def forecast(
@@ -103,7 +132,9 @@ def forecast(
     seed: int = forecasting.SEED,
 ) -> DataFrame:
     """Train, evaluate and save the round forecast."""
-    return forecasting.run_forecast(spark, prospects.ProspectSources(drafts, combines, college_stats), target, test_share, seed)
+    return forecasting.run_forecast(
+        spark, prospects.ProspectSources(drafts, combines, college_stats), target, test_share, seed
+    )
 
 
 def train(spark: SparkSession, data: str, before: int, target: str) -> None:
@@ -128,22 +159,35 @@ def stream(
     files_per_batch: int = Pace.files_per_batch,
     interval: str | None = None,
 ) -> DataFrame:
-    """Bring a table up to date from arriving files. The sources that do not stream are read from --data."""
+    """Bring a table up to date from arriving files.
+
+    The sources that do not stream are read from --data.
+    """
     pace = Pace(files_per_batch, interval)
     drafts, combines = f"{arrivals}/drafts", f"{arrivals}/combines"
     match table:
         case "career_totals":
-            return career_streams.track_career_totals(spark, f"{arrivals}/player_game_stats", target, pace)
+            return career_streams.track_career_totals(
+                spark, f"{arrivals}/player_game_stats", target, pace
+            )
         case "player_info":
-            teams, conferences = read_table(spark, data, "teams"), read_table(spark, data, "conferences")
-            return career_streams.track_player_info(spark, f"{arrivals}/rosters", teams, conferences, target, pace)
+            teams, conferences = (
+                read_table(spark, data, "teams"), read_table(spark, data, "conferences")
+            )
+            return career_streams.track_player_info(
+                spark, f"{arrivals}/rosters", teams, conferences, target, pace
+            )
         case "combine_links":
             known = materialize(read_link_careers(spark, data))
-            return career_streams.link_arrivals(spark, f"{arrivals}/combine_results", known, target, pace)
+            return career_streams.link_arrivals(
+                spark, f"{arrivals}/combine_results", known, target, pace
+            )
         case "first_combines":
             return prospect_streams.track_first_combines(spark, combines, target, pace)
         case "college_stat_max":
-            return prospect_streams.track_college_stats(spark, f"{arrivals}/college_stats", target, pace)
+            return prospect_streams.track_college_stats(
+                spark, f"{arrivals}/college_stats", target, pace
+            )
     metrics = materialize(prospects.read_model_metrics(spark, locate(spark, data, "college_stats")))
     if table == "prospect_table":
         return prospect_streams.track_prospects(spark, drafts, combines, metrics, target, pace)
@@ -172,15 +216,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="draftroom", description="College football scouting jobs on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="draftroom", description="College football scouting jobs on Spark."
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
-    commands.add_parser("list-queries", help="List the ready-made queries.").set_defaults(command=None)
+    commands.add_parser(
+        "list-queries", help="List the ready-made queries."
+    ).set_defaults(command=None)
     for command in _COMMANDS:
         subparser = commands.add_parser(command.__name__.replace("_", "-"), help=_summary(command))
         subparser.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            subparser.add_argument(f"--{name.replace('_', '-')}", **presence, **_OPTIONS.get(name, {}))
+            presence = (
+                {"required": True}
+                if parameter.default is parameter.empty
+                else {"default": parameter.default}
+            )
+            subparser.add_argument(
+                f"--{name.replace('_', '-')}", **presence, **_OPTIONS.get(name, {})
+            )
     return parser
 
 

@@ -72,7 +72,13 @@ DRAFT_POSITION_GROUPS = {
 }
 
 # Preferred codes for some of the codes in draft lists.
-POSITION_CORRECTIONS = {"ST": ("P", "K", "LS"), "OT": ("T",), "OG": ("G",), "FS": ("S",), "DT": ("NT",)}
+POSITION_CORRECTIONS = {
+    "ST": ("P", "K", "LS"),
+    "OT": ("T",),
+    "OG": ("G",),
+    "FS": ("S",),
+    "DT": ("NT",),
+}
 
 # Standard positions of the finer codes on rosters.
 STANDARD_POSITIONS = {

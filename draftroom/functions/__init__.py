@@ -1 +1,4 @@
-"""Column expressions. All of them are built from Spark's own functions and run in generated code."""
+"""Column expressions.
+
+All of them are built from Spark's own functions and run in generated code.
+"""

@@ -13,12 +13,16 @@ def map_values(value: Column | str, mapping: Mapping[Any, Any]) -> Column:
     """Look a value up in a small dictionary; null where it is absent."""
     if not mapping:
         return F.lit(None)
-    return F.try_element_at(F.create_map(*(F.lit(item) for pair in mapping.items() for item in pair)), value)
+    return F.try_element_at(
+        F.create_map(*(F.lit(item) for pair in mapping.items() for item in pair)), value
+    )
 
 
 def map_categories(code: Column | str, taxonomy: Taxonomy) -> Column:
     """The group of `taxonomy` ({group: members}) that lists the code; null if none does."""
-    return map_values(code, {member: group for group, members in taxonomy.items() for member in members})
+    return map_values(
+        code, {member: group for group, members in taxonomy.items() for member in members}
+    )
 
 
 def recode(code: Column | str, taxonomy: Taxonomy) -> Column:
@@ -43,5 +47,7 @@ def bin_by_thresholds(
     """Label a number by the bin it falls in. Each threshold is the first value of the next bin."""
     if len(labels) != len(thresholds) + 1:
         raise ValueError(f"{len(thresholds)} thresholds need {len(thresholds) + 1} labels")
-    label = map_values(thresholds_passed(value, thresholds, inclusive=True), dict(enumerate(labels)))
+    label = map_values(
+        thresholds_passed(value, thresholds, inclusive=True), dict(enumerate(labels))
+    )
     return F.coalesce(label, F.lit(missing))

@@ -7,7 +7,10 @@ _FEET_AND_INCHES = r"\A *([0-9]{1,4}) *- *([0-9]{1,4}) *\z"
 
 
 def fallback_key(preferred: str, *parts: str) -> Column:
-    """`preferred`, else `parts` joined by hyphens. A missing part gives null, never a partial key."""
+    """`preferred`, else `parts` joined by hyphens.
+
+    A missing part gives null, never a partial key.
+    """
     hyphenated = [piece for part in parts for piece in (F.lit("-"), F.col(part).cast("string"))][1:]
     return F.coalesce(preferred, F.concat(*hyphenated))
 
@@ -24,7 +27,9 @@ def metric_name(label: Column | str) -> Column:
 
 def height_in_inches(height: Column | str) -> Column:
     """A feet-inches height such as '6-2' in inches; null for any other text."""
-    feet, inches = (F.regexp_extract(height, _FEET_AND_INCHES, group).try_cast("int") for group in (1, 2))
+    feet, inches = (
+        F.regexp_extract(height, _FEET_AND_INCHES, group).try_cast("int") for group in (1, 2)
+    )
     return feet * 12 + inches
 
 

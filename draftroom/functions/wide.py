@@ -16,5 +16,11 @@ def quoted(name: str) -> str:
 
 
 def for_each(names: Iterable[str], expression: str, alias: str = "{}") -> list[Column]:
-    """The SQL `expression` once per column. `{0}` stands for the column, as does `{}` in `alias`."""
-    return [F.expr(f"{expression.format(quoted(name))} AS {quoted(alias.format(name))}") for name in names]
+    """The SQL `expression` once per column.
+
+    `{0}` stands for the column, as does `{}` in `alias`.
+    """
+    return [
+        F.expr(f"{expression.format(quoted(name))} AS {quoted(alias.format(name))}")
+        for name in names
+    ]

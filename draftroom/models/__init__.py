@@ -1 +1,4 @@
-"""Predictive models, trained by MLlib on all training rows. A fitted model's `predict` adds `predicted`."""
+"""Predictive models, trained by MLlib on all training rows.
+
+A fitted model's `predict` adds `predicted`.
+"""

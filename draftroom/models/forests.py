@@ -10,30 +10,47 @@ from draftroom.workspace import small_frame
 
 TREES = 100
 
-# Each further level doubles the statistics that every task keeps; `tune_forest` shows what it would gain.
+# Each further level doubles the statistics that every task keeps; `tune_forest` shows what it would
+# gain.
 DEFAULT_DEPTH = 8
 _SMALLEST_LEAF = 5
 
 
-def fit_forest_regressor(training: TrainingSet, *, max_depth: int = DEFAULT_DEPTH, seed: int = 30) -> Regressor:
+def fit_forest_regressor(
+    training: TrainingSet, *, max_depth: int = DEFAULT_DEPTH, seed: int = 30
+) -> Regressor:
     """A forest whose nodes may each split on any feature."""
     forest = RandomForestRegressor(
-        numTrees=TREES, featureSubsetStrategy="all", maxDepth=max_depth, minInstancesPerNode=_SMALLEST_LEAF, seed=seed
+        numTrees=TREES,
+        featureSubsetStrategy="all",
+        maxDepth=max_depth,
+        minInstancesPerNode=_SMALLEST_LEAF,
+        seed=seed,
     )
     return Regressor.fit(forest, training)
 
 
-def fit_forest_classifier(training: TrainingSet, *, max_depth: int = DEFAULT_DEPTH, seed: int = 30) -> Classifier:
+def fit_forest_classifier(
+    training: TrainingSet, *, max_depth: int = DEFAULT_DEPTH, seed: int = 30
+) -> Classifier:
     """A forest whose nodes each choose among the square root of the number of features."""
     forest = RandomForestClassifier(
-        numTrees=TREES, featureSubsetStrategy="sqrt", maxDepth=max_depth, minInstancesPerNode=_SMALLEST_LEAF, seed=seed
+        numTrees=TREES,
+        featureSubsetStrategy="sqrt",
+        maxDepth=max_depth,
+        minInstancesPerNode=_SMALLEST_LEAF,
+        seed=seed,
     )
     return Classifier.fit(forest, training)
 
 
 def ranked_importances(spark: SparkSession, forest: Regressor | Classifier) -> DataFrame:
     """Each `feature`'s share of the forest's impurity reduction as `importance`, and its `place` by that."""
-    shares = forest.model.featureImportances.toArray().tolist() if forest.model else [0.0] * len(forest.features)
+    shares = (
+        forest.model.featureImportances.toArray().tolist()
+        if forest.model
+        else [0.0] * len(forest.features)
+    )
     ranked = sorted(zip(forest.features, shares), key=lambda pair: (-pair[1], pair[0]))
     rows = [(feature, share, place) for place, (feature, share) in enumerate(ranked, start=1)]
     return small_frame(spark, rows, "feature string, importance double, place int")

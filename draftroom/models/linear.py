@@ -1,4 +1,7 @@
-"""The lasso, logistic regression and Gaussian naive Bayes. Features are used as given, without rescaling."""
+"""The lasso, logistic regression and Gaussian naive Bayes.
+
+Features are used as given, without rescaling.
+"""
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.regression import LinearRegression
@@ -17,7 +20,9 @@ def fit_lasso(training: TrainingSet, alpha: float) -> Regressor:
 
     One pass sums the normal equations; the solver's iterations do not touch the rows again.
     """
-    lasso = LinearRegression(regParam=alpha, elasticNetParam=1.0, standardization=False, maxIter=2000, tol=1e-10)
+    lasso = LinearRegression(
+        regParam=alpha, elasticNetParam=1.0, standardization=False, maxIter=2000, tol=1e-10
+    )
     return Regressor.fit(lasso, training)
 
 
@@ -25,12 +30,17 @@ def linear_weights(regressor: Regressor) -> tuple[dict[str, float], float]:
     """The coefficient of each feature of a linear model, and its intercept."""
     if regressor.model is None:
         return dict.fromkeys(regressor.features, 0.0), 0.0
-    return dict(zip(regressor.features, regressor.model.coefficients.toArray().tolist())), regressor.model.intercept
+    return (
+        dict(zip(regressor.features, regressor.model.coefficients.toArray().tolist())),
+        regressor.model.intercept,
+    )
 
 
 def fit_logistic(training: TrainingSet, c: float = 1.0) -> Classifier:
     """Minimise `c` times the summed log loss plus half the summed squared weights, over all classes jointly."""
-    logistic = LogisticRegression(regParam=per_row_penalty(training, c), standardization=False, maxIter=300)
+    logistic = LogisticRegression(
+        regParam=per_row_penalty(training, c), standardization=False, maxIter=300
+    )
     return Classifier.fit(logistic, training)
 
 

@@ -38,12 +38,17 @@ class Regressor:
     def predict(self, rows: DataFrame) -> DataFrame:
         if self.model is None:
             return rows.withColumn("predicted", F.lit(None).cast("double"))
-        return _transform(self.model, rows, self.features).selectExpr(*map(quoted, rows.columns), "prediction AS predicted")
+        return _transform(self.model, rows, self.features).selectExpr(
+            *map(quoted, rows.columns), "prediction AS predicted"
+        )
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """Predicts one of `classes`, and adds its `probability`. Fewer than two classes need no `model`."""
+    """Predicts one of `classes`, and adds its `probability`.
+
+    Fewer than two classes need no `model`.
+    """
 
     model: Model | None
     features: Sequence[str]
@@ -52,7 +57,10 @@ class Classifier:
     @classmethod
     def fit(cls, estimator: Estimator, training: TrainingSet) -> "Classifier":
         if len(training.classes) < 2:
-            log.warning("the training rows have only the classes %s, so there is nothing to learn", training.classes)
+            log.warning(
+                "the training rows have only the classes %s, so there is nothing to learn",
+                training.classes,
+            )
             return cls(None, training.features, training.classes)
         return cls(estimator.fit(training.indexed()), training.features, training.classes)
 

@@ -1,8 +1,8 @@
 """A support vector classifier with a radial kernel.
 
-An exact kernel machine compares every pair of training rows. Random Fourier features (Rahimi and Recht, 2007)
-map each row, by itself, to a vector whose inner products approximate the kernel, so a linear machine on
-those vectors does the same job in time linear in the rows.
+An exact kernel machine compares every pair of training rows. Random Fourier features (Rahimi and
+Recht, 2007) map each row, by itself, to a vector whose inner products approximate the kernel, so a
+linear machine on those vectors does the same job in time linear in the rows.
 """
 
 import math
@@ -31,7 +31,9 @@ class FourierFeatures:
 
     @classmethod
     def draw(cls, dimensions: int, gamma: float, waves: int, seed: int) -> "FourierFeatures":
-        return cls(np.random.default_rng(seed).normal(scale=math.sqrt(2 * gamma), size=(dimensions, waves)))
+        return cls(
+            np.random.default_rng(seed).normal(scale=math.sqrt(2 * gamma), size=(dimensions, waves))
+        )
 
     def __call__(self, points: np.ndarray) -> np.ndarray:
         phases = points @ self.frequencies
@@ -52,9 +54,13 @@ class KernelClassifier:
         return self.lift(points) @ self.weights + self.intercepts
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        scored = rows.withColumn("_margins", _map_arrays(self.margins, feature_array(self.features)))
+        scored = rows.withColumn(
+            "_margins", _map_arrays(self.margins, feature_array(self.features))
+        )
         winner = F.expr("int(array_position(_margins, array_max(_margins))) - 1")
-        return scored.withColumn("predicted", F.get(F.lit(list(self.classes)), winner)).drop("_margins")
+        return scored.withColumn(
+            "predicted", F.get(F.lit(list(self.classes)), winner)
+        ).drop("_margins")
 
 
 def fit_svm(
@@ -71,21 +77,29 @@ def fit_svm(
     Args:
         gamma: The kernel's inverse width; by default 1 / the number of features.
         waves: More bring the kernel closer to exact. Each adds two numbers to every cached row.
-        iterations: Solver steps per class, each of which passes over the rows. The hinge loss has no smooth
-            minimum, so later steps gain very little.
+        iterations: Solver steps per class, each of which passes over the rows. The hinge loss has
+            no smooth minimum, so later steps gain very little.
     """
     if len(training.classes) < 2:
         return Classifier(None, training.features, training.classes)
-    lift = FourierFeatures.draw(len(training.features), gamma or 1 / len(training.features), waves, seed)
-    lifted = training.rows.withColumn("features", array_to_vector(_map_arrays(lift, vector_to_array(F.col("features")))))
+    lift = FourierFeatures.draw(
+        len(training.features), gamma or 1 / len(training.features), waves, seed
+    )
+    lifted = training.rows.withColumn(
+        "features", array_to_vector(_map_arrays(lift, vector_to_array(F.col("features"))))
+    )
 
     def against_the_rest(label: int):
-        machine = LinearSVC(regParam=per_row_penalty(training, c), standardization=False, maxIter=iterations)
+        machine = LinearSVC(
+            regParam=per_row_penalty(training, c), standardization=False, maxIter=iterations
+        )
         return machine.fit(lifted.withColumn("label", (F.col("label") == label).cast("double")))
 
     lifted.persist()
     try:
-        machines = concurrently(lifted.sparkSession, *(partial(against_the_rest, label) for label in training.classes))
+        machines = concurrently(
+            lifted.sparkSession, *(partial(against_the_rest, label) for label in training.classes)
+        )
     finally:
         lifted.unpersist()
     weights = np.column_stack([machine.coefficients.toArray() for machine in machines])
@@ -99,6 +113,8 @@ def _map_arrays(function: Callable[[np.ndarray], np.ndarray], arrays: Column) ->
     @F.arrow_udf("array<double>")
     def mapped(batch: pa.Array) -> pa.Array:
         result = function(batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1))
-        return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * result.shape[1], result.ravel())
+        return pa.ListArray.from_arrays(
+            np.arange(len(batch) + 1, dtype=np.int32) * result.shape[1], result.ravel()
+        )
 
     return mapped(arrays)

@@ -14,7 +14,8 @@ from draftroom.functions.categories import map_values
 from draftroom.functions.wide import quoted
 from draftroom.operators.reshape import distinct_values
 
-# Every task of an iteration sends back a full set of statistics, so small tasks cost more than they save.
+# Every task of an iteration sends back a full set of statistics, so small tasks cost more than they
+# save.
 _ROWS_PER_TASK = 250_000
 _FEWEST_ROWS_PER_TASK = 4_000
 _TASKS_FOR_SMALL_SETS = 8
@@ -42,20 +43,31 @@ class TrainingSet:
         """The rows with each label replaced by its position in `classes`, as MLlib's classifiers expect."""
         positions = {label: float(position) for position, label in enumerate(self.classes)}
         declared = {"ml_attr": {"type": "nominal", "num_vals": len(positions)}}
-        return self.rows.select(map_values("label", positions).alias("label", metadata=declared), "features")
+        return self.rows.select(
+            map_values("label", positions).alias("label", metadata=declared), "features"
+        )
 
 
 @contextmanager
-def training_set(rows: DataFrame, features: Sequence[str], label: str, row_id: str) -> Iterator[TrainingSet]:
+def training_set(
+    rows: DataFrame, features: Sequence[str], label: str, row_id: str
+) -> Iterator[TrainingSet]:
     """Cache `rows` for fitting, and release them afterwards. Scans `rows` twice.
 
-    MLlib draws its random numbers per partition. The rows are laid out by `row_id` and their number alone,
-    so a seed gives the same model however they were stored, on any cluster, and after a task is rerun.
+    MLlib draws its random numbers per partition. The rows are laid out by `row_id` and their number
+    alone, so a seed gives the same model however they were stored, on any cluster, and after a task
+    is rerun.
     """
     size = rows.count()
-    tasks = max(1, math.ceil(size / _ROWS_PER_TASK), min(_TASKS_FOR_SMALL_SETS, size // _FEWEST_ROWS_PER_TASK))
+    tasks = max(
+        1,
+        math.ceil(size / _ROWS_PER_TASK),
+        min(_TASKS_FOR_SMALL_SETS, size // _FEWEST_ROWS_PER_TASK),
+    )
     laid_out = rows.repartition(tasks, row_id).sortWithinPartitions(row_id)
-    cached = laid_out.select(F.col(label).alias("label"), array_to_vector(feature_array(features)).alias("features")).persist()
+    cached = laid_out.select(
+        F.col(label).alias("label"), array_to_vector(feature_array(features)).alias("features")
+    ).persist()
     try:
         yield TrainingSet(cached, list(features), size)
     finally:

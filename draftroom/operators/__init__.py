@@ -1,4 +1,5 @@
 """DataFrame-to-DataFrame building blocks. They take column names and know nothing about football.
 
-An operator that scans its input more than once says so; `workspace.materialize` an expensive input first.
+An operator that scans its input more than once says so; `workspace.materialize` an expensive input
+first.
 """

@@ -1,7 +1,7 @@
 """A range partitioning in several dimensions: boxes that hold similar numbers of points, however they cluster.
 
-Tasks choose the cuts, each from a bounded sample of one box. The sample only decides how even the boxes are;
-every row gets its box from the cuts, which are broadcast.
+Tasks choose the cuts, each from a bounded sample of one box. The sample only decides how even the
+boxes are; every row gets its box from the cuts, which are broadcast.
 """
 
 import math
@@ -14,8 +14,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# Boxes grow instead of multiplying beyond this. A box is never under a quarter of its target size, so the
-# broadcast cuts stay under 8 * _TARGET_BOXES nodes of 14 bytes.
+# Boxes grow instead of multiplying beyond this. A box is never under a quarter of its target size,
+# so the broadcast cuts stay under 8 * _TARGET_BOXES nodes of 14 bytes.
 _TARGET_BOXES = 2**20
 
 # One task cuts a box into about this many at most, which bounds its sample.
@@ -27,19 +27,26 @@ _ROWS_PER_STEP = 1024
 _NODE = np.dtype([("axis", np.int16), ("cut", np.float64), ("lower", np.int32)])
 _BOX = (-1, 0.0, 0)
 
-# Each block's root, and all nodes. Node 0 is the single box of every block that was too small to cut.
+# Each block's root, and all nodes. Node 0 is the single box of every block that was too small to
+# cut.
 _Tree = tuple[dict[str, int], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Boxes:
-    """Boxes for rows that have a `block` and an array of coordinates `at`. Each block is cut by itself."""
+    """Boxes for rows that have a `block` and an array of coordinates `at`.
+
+    Each block is cut by itself.
+    """
 
     tree: Broadcast
 
     @classmethod
     def around(cls, points: DataFrame, size: int, fewest: int) -> "Boxes":
-        """Boxes of up to about `size` of the `points`, which have an `id`. A cut leaves `fewest` on each side."""
+        """Boxes of up to about `size` of the `points`, which have an `id`.
+
+        A cut leaves `fewest` on each side.
+        """
         share = points.sparkSession.sparkContext.broadcast
         total = points.count()
         size = max(size, total / _TARGET_BOXES)
@@ -48,7 +55,9 @@ class Boxes:
         boxes = cls(share(({}, np.array([_BOX], _NODE))))
         for level in range(1, levels + 1):
             rate = 4 * fewest / (total * (size / total) ** (level / levels))
-            sample = points.where(f"pmod(xxhash64(id, {level}), {2**52}) < {round(rate * 2**52)}").select("block", "at")
+            sample = points.where(
+                f"pmod(xxhash64(id, {level}), {2**52}) < {round(rate * 2**52)}"
+            ).select("block", "at")
             placed = boxes.home(sample) if level > 1 else sample.withColumn("box", F.lit(0))
             cuts = placed.groupBy("block", "box").applyInArrow(
                 lambda group: _cut_box(group, fewest), "block string, box int, nodes binary"
@@ -66,7 +75,9 @@ class Boxes:
 
         @F.arrow_udf("array<int>")
         def reached(block: pa.Array, at: pa.Array, distance: pa.Array) -> pa.Array:
-            steps = pa.table([block, at, distance], ["block", "at", "reach"]).to_batches(_ROWS_PER_STEP)
+            steps = pa.table(
+                [block, at, distance], ["block", "at", "reach"]
+            ).to_batches(_ROWS_PER_STEP)
             return pa.concat_arrays([_reached_boxes(tree.value, step) for step in steps])
 
         return rows.withColumn("box", F.explode_outer(reached("block", "at", reach)))
@@ -79,7 +90,10 @@ def as_matrix(arrays: pa.Array) -> np.ndarray:
 
 
 def _reached_boxes(tree: _Tree, rows: pa.RecordBatch) -> pa.Array:
-    """Walk all rows down the tree together. A walk forks wherever the far side of a cut is within reach."""
+    """Walk all rows down the tree together.
+
+    A walk forks wherever the far side of a cut is within reach.
+    """
     roots, nodes = tree
     at, reach = as_matrix(rows["at"]), rows["reach"].to_numpy()
     node = np.array([roots.get(block, 0) for block in rows["block"].to_pylist()], np.int32)
@@ -92,7 +106,9 @@ def _reached_boxes(tree: _Tree, rows: pa.RecordBatch) -> pa.Array:
         far_gaps = gaps.copy()
         far_gaps[np.arange(len(row)), cuts["axis"]] = beyond
         forks = np.linalg.norm(far_gaps, axis=1) <= reach[row]
-        node = np.concatenate([cuts["lower"] + (beyond >= 0), (cuts["lower"] + (beyond < 0))[forks]])
+        node = np.concatenate(
+            [cuts["lower"] + (beyond >= 0), (cuts["lower"] + (beyond < 0))[forks]]
+        )
         row, gaps = np.concatenate([row, row[forks]]), np.concatenate([gaps, far_gaps[forks]])
     row, box = map(np.concatenate, zip(*arrivals))
     offsets = np.append(0, np.bincount(row).cumsum()).astype(np.int32)
@@ -110,7 +126,11 @@ def _cut_box(sample: pa.Table, fewest: int) -> pa.Table:
             parts += [points[lower], points[~lower]]
     if len(nodes) == 1:
         return pa.table({})
-    return sample.select(["block", "box"]).slice(0, 1).append_column("nodes", [[np.array(nodes, _NODE).tobytes()]])
+    return (
+        sample.select(["block", "box"])
+        .slice(0, 1)
+        .append_column("nodes", [[np.array(nodes, _NODE).tobytes()]])
+    )
 
 
 def _best_cut(points: np.ndarray, fewest: int) -> tuple[int, float] | None:

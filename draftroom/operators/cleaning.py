@@ -15,7 +15,9 @@ MISSING_TEXT = ("", "NA")
 _WITHOUT_NAN = {"double": "nanvl({0}, NULL)", "float": "nanvl({0}, NULL)"}
 
 
-def require_columns(present: Iterable[str], required: Iterable[str], source: str = "the table") -> None:
+def require_columns(
+    present: Iterable[str], required: Iterable[str], source: str = "the table"
+) -> None:
     """Fail, naming them, if some of the `required` columns are not `present`."""
     known = set(present)
     missing = [name for name in required if name not in known]
@@ -46,7 +48,10 @@ def rename_columns(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
 
 
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Remove columns. Unlike in Spark, an unknown name is an error, so a stale list gets noticed."""
+    """Remove columns.
+
+    Unlike in Spark, an unknown name is an error, so a stale list gets noticed.
+    """
     require_columns(df.columns, names)
     return df.drop(*names)
 
@@ -58,7 +63,9 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 def missing_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN, empty text and 'NA' into null."""
-    return _rewrite_by_type(df, {**_WITHOUT_NAN, "string": f"IF({{0}} IN {MISSING_TEXT}, NULL, {{0}})"})
+    return _rewrite_by_type(
+        df, {**_WITHOUT_NAN, "string": f"IF({{0}} IN {MISSING_TEXT}, NULL, {{0}})"}
+    )
 
 
 def all_present(names: Iterable[str]) -> Column:
@@ -78,4 +85,6 @@ def with_ratios(df: DataFrame, ratios: Mapping[str, tuple[str, str]]) -> DataFra
 
 def _rewrite_by_type(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     columns = ((quoted(name), expressions.get(kind, "{0}")) for name, kind in df.dtypes)
-    return df.selectExpr(*(f"{expression.format(column)} AS {column}" for column, expression in columns))
+    return df.selectExpr(
+        *(f"{expression.format(column)} AS {column}" for column, expression in columns)
+    )

@@ -10,9 +10,10 @@ from draftroom.workspace import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each `node` that the edges (`a`, `b`) tie to another to a `component`, named after a member.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member of its
-    neighbourhood that comes first in a fresh pseudo-random order. The graph shrinks by a constant factor
-    each time, so even one long chain takes a logarithmic number of steps, each smaller than the last.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member
+    of its neighbourhood that comes first in a fresh pseudo-random order. The graph shrinks by a
+    constant factor each time, so even one long chain takes a logarithmic number of steps, each
+    smaller than the last.
     """
     merges = []
     edges = materialize(_distinct_edges(edges))
@@ -20,26 +21,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = _merge_targets(edges, seed=len(merges))
         merges.append(merge)
         for end in ("a", "b"):
-            edges = lookup(edges, merge.toDF(end, "component"), [end]).drop(end).withColumnRenamed("component", end)
+            edges = (
+                lookup(edges, merge.toDF(end, "component"), [end])
+                .drop(end)
+                .withColumnRenamed("component", end)
+            )
         edges = materialize(_distinct_edges(edges))
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
         later = components.toDF("component", "_final")
-        components = lookup(merge, later, ["component"]).selectExpr("node", "coalesce(_final, component) AS component")
+        components = lookup(merge, later, ["component"]).selectExpr(
+            "node", "coalesce(_final, component) AS component"
+        )
     return components
 
 
-def cluster_by_shared_keys(records: DataFrame, record_id: str, first: str, second: str) -> DataFrame:
+def cluster_by_shared_keys(
+    records: DataFrame, record_id: str, first: str, second: str
+) -> DataFrame:
     """Add a `cluster` label that is equal for records connected through equal `first` or `second` values.
 
-    The two text columns are the graph's nodes, not the records, so a value that very many records share is
-    still one node. Nulls connect nothing. Scans `records` three times.
+    The two text columns are the graph's nodes, not the records, so a value that very many records
+    share is still one node. Nulls connect nothing. Scans `records` three times.
     """
     anchors = records.dropna(subset=[first, second]).groupBy(second).agg(
         F.min_by(first, F.xxhash64(F.lit(0), first)).alias("_anchor")
     )
-    anchored = materialize(lookup(records, anchors, [second]).withColumn("node", F.coalesce(first, "_anchor")))
+    anchored = materialize(
+        lookup(records, anchors, [second]).withColumn("node", F.coalesce(first, "_anchor"))
+    )
     components = connected_components(anchored.selectExpr("node AS a", "_anchor AS b"))
     labels = (F.coalesce("component", "node"), F.col(second), F.col(record_id).cast("string"))
     cluster = F.coalesce(*(F.concat(F.lit(f"{kind}:"), label) for kind, label in enumerate(labels)))
@@ -54,4 +65,6 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the first among itself and its neighbours in the order that `seed` gives."""
     first_end = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS target"
     offers = edges.selectExpr("explode(array(a, b)) AS node", first_end)
-    return offers.groupBy("node").agg(F.expr(f"min(struct(xxhash64({seed}, target), target)).target AS component"))
+    return offers.groupBy("node").agg(
+        F.expr(f"min(struct(xxhash64({seed}, target), target)).target AS component")
+    )

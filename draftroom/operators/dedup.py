@@ -1,7 +1,7 @@
 """The best rows of each group.
 
-Spark applies a rank limit on both sides of the shuffle, so each task sends at most k rows per group, and a
-group that holds much of the table never gathers in one place.
+Spark applies a rank limit on both sides of the shuffle, so each task sends at most k rows per
+group, and a group that holds much of the table never gathers in one place.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,9 @@ def top_per_group(
     return df.withColumn(place, ranking).where(F.col(place) <= k)
 
 
-def top_rows(df: DataFrame, order: Sequence[Column | str], k: int, place: str = "place") -> DataFrame:
+def top_rows(
+    df: DataFrame, order: Sequence[Column | str], k: int, place: str = "place"
+) -> DataFrame:
     """The first `k` rows of the whole table in `order`, numbered from 1."""
     best = df.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
     return best.withColumn(place, (F.monotonically_increasing_id() + 1).cast("int"))

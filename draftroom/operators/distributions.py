@@ -18,8 +18,9 @@ _NEGLIGIBLE_DENSITY = 1e-12
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 8) -> DataFrame:
     """Count each column's values in equal-width bins from its minimum to its maximum, which is in the last.
 
-    One row per `column_name` and `bin`, empty bins included, with its edges, `n_rows` and `density`. A constant
-    column gets a range of width 1 around its value; a column without values gets no rows.
+    One row per `column_name` and `bin`, empty bins included, with its edges, `n_rows` and
+    `density`. A constant column gets a range of width 1 around its value; a column without values
+    gets no rows.
     """
     values = to_long(df, [], columns, "column_name").dropna()
     margin = "IF(min(value) = max(value), 0.5D, 0D)"
@@ -31,9 +32,12 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 8) -> DataFram
         "slot", F.expr(f"least(floor(try_divide({bins} * (value - low), high - low)), {bins - 1})")
     )
     counts = binned.groupBy("column_name", "low", "high").agg(
-        F.count("*").alias("total"), F.array(*(F.expr(f"count_if(slot = {slot})") for slot in range(bins))).alias("counts")
+        F.count("*").alias("total"),
+        F.array(*(F.expr(f"count_if(slot = {slot})") for slot in range(bins))).alias("counts"),
+    )
+    spread = counts.selectExpr(
+        "*", f"(high - low) / {bins} AS width", "posexplode(counts) AS (slot, n_rows)"
     )
-    spread = counts.selectExpr("*", f"(high - low) / {bins} AS width", "posexplode(counts) AS (slot, n_rows)")
     return spread.selectExpr(
         "column_name",
         "slot + 1 AS bin",
@@ -47,19 +51,36 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 8) -> DataFram
 def kernel_densities(df: DataFrame, columns: Sequence[str], grid: Sequence[float]) -> DataFrame:
     """Estimate each column's density at the `grid` points, with a Gaussian kernel and Scott's bandwidth.
 
-    One row per `series` and `grid_point`. `bandwidth` and `density` are null for a column that does not vary.
-    Equal values are counted first, so the kernel is evaluated once per distinct value and point.
+    One row per `series` and `grid_point`. `bandwidth` and `density` are null for a column that does
+    not vary. Equal values are counted first, so the kernel is evaluated once per distinct value and
+    point.
     """
-    bandwidths = df.agg(*for_each(columns, f"nullif({DEVIATION}, 0) * pow(count({{0}}), -0.2D)")).first().asDict()
+    bandwidths = (
+        df.agg(*for_each(columns, f"nullif({DEVIATION}, 0) * pow(count({{0}}), -0.2D)"))
+        .first()
+        .asDict()
+    )
     counts = to_long(df, [], columns, "series").dropna().groupBy("series", "value").count()
-    points = F.expr(f"posexplode(array({', '.join(f'{float(x)!r}D' for x in grid)})) AS (grid_point, x)")
-    terms = counts.select("*", map_values("series", bandwidths).cast("double").alias("bandwidth"), points)
-    kernel = f"exp(-0.5D * pow((x - value) / bandwidth, 2)) / (bandwidth * {math.sqrt(2 * math.pi)!r}D)"
-    densities = terms.groupBy("series", "grid_point").agg(F.expr(f"sum(count * {kernel}) / sum(count) AS density"))
+    points = F.expr(
+        f"posexplode(array({', '.join(f'{float(x)!r}D' for x in grid)})) AS (grid_point, x)"
+    )
+    terms = counts.select(
+        "*", map_values("series", bandwidths).cast("double").alias("bandwidth"), points
+    )
+    kernel = (
+        f"exp(-0.5D * pow((x - value) / bandwidth, 2)) / (bandwidth * {math.sqrt(2 * math.pi)!r}D)"
+    )
+    densities = terms.groupBy("series", "grid_point").agg(
+        F.expr(f"sum(count * {kernel}) / sum(count) AS density")
+    )
 
     frame = small_frame(
         df.sparkSession,
-        [(series, point, x, bandwidths[series]) for series in columns for point, x in enumerate(grid)],
+        [
+            (series, point, x, bandwidths[series])
+            for series in columns
+            for point, x in enumerate(grid)
+        ],
         "series string, grid_point int, x double, bandwidth double",
     )
     density = F.when(F.col("density") < _NEGLIGIBLE_DENSITY, 0.0).otherwise(F.col("density"))

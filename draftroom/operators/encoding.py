@@ -31,8 +31,13 @@ class Encoder:
 
     @classmethod
     def learn(cls, df: DataFrame, prefixes: Mapping[str, str]) -> "Encoder":
-        """Find the levels of the columns in `prefixes`. An indicator is named prefix + lower-cased level."""
-        levels = concurrently(df.sparkSession, *(partial(distinct_values, df, column) for column in prefixes))
+        """Find the levels of the columns in `prefixes`.
+
+        An indicator is named prefix + lower-cased level.
+        """
+        levels = concurrently(
+            df.sparkSession, *(partial(distinct_values, df, column) for column in prefixes)
+        )
         indicators = [
             Indicator(re.sub(r"\s+", "_", f"{prefix}{level}".lower()), column, level)
             for (column, prefix), found in zip(prefixes.items(), levels)
@@ -46,10 +51,15 @@ class Encoder:
 
     def names(self, column: str | None = None) -> list[str]:
         """The names of all indicators, or of those of one column, in order."""
-        return [indicator.name for indicator in self.indicators if column in (None, indicator.column)]
+        return [
+            indicator.name for indicator in self.indicators if column in (None, indicator.column)
+        ]
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Add the indicators. A null or unseen value sets none of them."""
         return df.withColumns(
-            {name: F.equal_null(quoted(column), F.lit(level)).cast("int") for name, column, level in self.indicators}
+            {
+                name: F.equal_null(quoted(column), F.lit(level)).cast("int")
+                for name, column, level in self.indicators
+            }
         )

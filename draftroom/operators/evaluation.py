@@ -1,4 +1,7 @@
-"""How good predictions are. Inputs have the columns `actual` and `predicted`; unpredicted rows are ignored."""
+"""How good predictions are.
+
+Inputs have the columns `actual` and `predicted`; unpredicted rows are ignored.
+"""
 
 from collections.abc import Sequence
 
@@ -41,10 +44,15 @@ def nearest_class(predicted: Column | str) -> Column:
 
 
 def with_rounded_hits(scored: DataFrame) -> DataFrame:
-    """Add `rounded`, whether it is a `hit`, and the `hit_rate` of the row's actual class. Scans twice."""
+    """Add `rounded`, whether it is a `hit`, and the `hit_rate` of the row's actual class.
+
+    Scans twice.
+    """
     rounded = scored.dropna(subset="predicted").withColumn("rounded", nearest_class("predicted"))
     flagged = rounded.withColumn("hit", F.expr("rounded = actual"))
-    return lookup(flagged, flagged.groupBy("actual").agg(F.expr("avg(int(hit)) AS hit_rate")), ["actual"])
+    return lookup(
+        flagged, flagged.groupBy("actual").agg(F.expr("avg(int(hit)) AS hit_rate")), ["actual"]
+    )
 
 
 def confusion_counts(scored: DataFrame, classes: Sequence[int]) -> DataFrame:
@@ -55,7 +63,10 @@ def confusion_counts(scored: DataFrame, classes: Sequence[int]) -> DataFrame:
         counts, ["actual", "predicted"], "left"
     )
     return matrix.fillna({"n_rows": 0}).withColumns(
-        {f"n_{side}": F.sum("n_rows").over(Window.partitionBy(side)) for side in ("actual", "predicted")}
+        {
+            f"n_{side}": F.sum("n_rows").over(Window.partitionBy(side))
+            for side in ("actual", "predicted")
+        }
     )
 
 
@@ -66,9 +77,13 @@ def area_under_roc(scored: DataFrame, score: str) -> float | None:
     )
     ranked = with_position(counts, [score], "negatives_below", weight="negatives")
     wins = "sum(positives * (negatives_below + negatives / 2))"
-    return ranked.selectExpr(f"try_divide({wins}, double(sum(positives)) * sum(negatives))").first()[0]
+    return ranked.selectExpr(
+        f"try_divide({wins}, double(sum(positives)) * sum(negatives))"
+    ).first()[0]
 
 
 def _scores(scored: DataFrame, measures: Sequence[str], by: str | None) -> DataFrame:
-    rows, aggregates = scored.dropna(subset=["actual", "predicted"]), [F.expr(measure) for measure in measures]
+    rows, aggregates = (
+        scored.dropna(subset=["actual", "predicted"]), [F.expr(measure) for measure in measures]
+    )
     return rows.agg(*aggregates) if by is None else per_group_and_overall(rows, by, aggregates)

@@ -20,25 +20,35 @@ _FILL_RULES = {"mean": "mean", "mean_minus_sd": "mean - deviation", "median": "m
 
 def learn_group_fills(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group, each column's mean minus one sample deviation; null where it has fewer than two values."""
-    return df.where(all_present(keys)).groupBy(*keys).agg(*for_each(columns, f"{MEAN} - {DEVIATION}"))
+    return (
+        df.where(all_present(keys)).groupBy(*keys).agg(*for_each(columns, f"{MEAN} - {DEVIATION}"))
+    )
 
 
 def fill_from_groups(df: DataFrame, fills: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace nulls by the values that `fills` holds for the row's group. Observed values stay."""
     columns = [name for name in fills.columns if name not in keys]
     joined = lookup(df, fills, keys, suffix="_fill")
-    return coalesce_columns(joined, {name: (name, f"{name}_fill") for name in columns}).select(*df.columns)
+    return coalesce_columns(
+        joined, {name: (name, f"{name}_fill") for name in columns}
+    ).select(*df.columns)
 
 
 def fill_rule_errors(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per `measure` and fill `method`: how far the group fills lie from the values that were observed.
 
-    Only groups with at least two values count. Equal values are counted first, so all later steps work on
-    distinct values instead of rows. Scans `df` twice.
+    Only groups with at least two values count. Equal values are counted first, so all later steps
+    work on distinct values instead of rows. Scans `df` twice.
     """
     group = [*keys, "measure"]
-    counts = materialize(to_long(df, keys, columns, "measure").dropna().groupBy(*group, "value").count())
-    statistics = group_moments(df, keys, columns).where("n_values > 1").join(group_medians(counts, group, "value", "count"), group)
+    counts = materialize(
+        to_long(df, keys, columns, "measure").dropna().groupBy(*group, "value").count()
+    )
+    statistics = (
+        group_moments(df, keys, columns)
+        .where("n_values > 1")
+        .join(group_medians(counts, group, "value", "count"), group)
+    )
     rules = ", ".join(f"'{method}', {fill}" for method, fill in _FILL_RULES.items())
     errors = (
         lookup(counts, statistics, group, "inner")
@@ -55,16 +65,20 @@ def fill_rule_errors(df: DataFrame, keys: Sequence[str], columns: Sequence[str])
     return report.join(errors, ["measure", "method"], "left").fillna({"n_values": 0})
 
 
-def fill_from_neighbours(df: DataFrame, columns: Sequence[str], space: Space, row_id: str, k: int = 5) -> DataFrame:
+def fill_from_neighbours(
+    df: DataFrame, columns: Sequence[str], space: Space, row_id: str, k: int = 5
+) -> DataFrame:
     """Replace nulls in `columns` by the median of the `k` nearest rows, and count the fills in `n_filled`.
 
-    A gap stays if more than half of the neighbours have it too. Fills never feed other fills. Scans `df`
-    several times.
+    A gap stays if more than half of the neighbours have it too. Fills never feed other fills. Scans
+    `df` several times.
     """
     complete = all_present(columns)
     gappy = with_neighbours(df.where(~complete), df, space, row_id, k=k, carry=columns)
     n_gaps = F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in columns))
-    filled = _take_medians(gappy.withColumn("n_filled", n_gaps), columns).withColumn("n_filled", F.col("n_filled") - n_gaps)
+    filled = _take_medians(gappy.withColumn("n_filled", n_gaps), columns).withColumn(
+        "n_filled", F.col("n_filled") - n_gaps
+    )
     return union_by_name(df.where(complete).withColumn("n_filled", F.lit(0)), filled)
 
 
@@ -80,15 +94,18 @@ def fill_in_turn(
 ) -> DataFrame:
     """Fill `columns` one after another with the median of the `k` nearest rows in which that one was observed.
 
-    Distance is Euclidean over the z-scores of all other `columns` and `others`, so no unit dominates, and
-    later columns see earlier fills. Until a gap is filled it stands at the mean of the row's `groups`, or
-    failing that of the table. Only a column without any observation keeps its nulls. Scans `df` three times.
+    Distance is Euclidean over the z-scores of all other `columns` and `others`, so no unit
+    dominates, and later columns see earlier fills. Until a gap is filled it stands at the mean of
+    the row's `groups`, or failing that of the table. Only a column without any observation keeps
+    its nulls. Scans `df` three times.
     """
     axes = {name: f"_z_{name}" for name in (*columns, *others)}
     scaler = Scaler.learn(df, list(axes))
     scored = df.withColumns({axis: scaler.zscore(name) for name, axis in axes.items()})
     group_means = scored.groupBy(*groups).agg(*for_each(axes.values(), "avg({0})"))
-    rows = materialize(fill_from_groups(scored, group_means, groups).fillna(0.0, subset=list(axes.values())))
+    rows = materialize(
+        fill_from_groups(scored, group_means, groups).fillna(0.0, subset=list(axes.values()))
+    )
     fillable = rows.agg(*for_each(columns, "count({0}) BETWEEN 1 AND count(*) - 1")).first()
     for column in compress(columns, fillable):
         gaps, donors = rows.where(F.isnull(column)), rows.where(F.isnotnull(column))
@@ -102,9 +119,13 @@ def fill_in_turn(
 def neighbour_median(column: str) -> Column:
     """The median of a column that `neighbours` carry, provided that at least half of them have a value."""
     seen = f"sort_array(array_compact(neighbours.{quoted(column)}))"
-    median = f"(get({seen}, int((size({seen}) - 1) div 2)) + get({seen}, int(size({seen}) div 2))) / 2"
+    median = (
+        f"(get({seen}, int((size({seen}) - 1) div 2)) + get({seen}, int(size({seen}) div 2))) / 2"
+    )
     return F.expr(f"IF(2 * size({seen}) >= size(neighbours), {median}, NULL)")
 
 
 def _take_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.withColumns({name: F.coalesce(name, neighbour_median(name)) for name in columns}).drop("neighbours")
+    return rows.withColumns(
+        {name: F.coalesce(name, neighbour_median(name)) for name in columns}
+    ).drop("neighbours")

@@ -1,10 +1,11 @@
 """Many-to-one joins that hold up when one key has a large share of the rows.
 
 No side is hinted: Spark broadcasts one only after checking its size. When both are large, adaptive
-execution splits a hot key's rows among many tasks, but only if both sides come straight from a shuffle. A
-lookup table that was just aggregated by the key is already in place, gets no shuffle, and so would switch
-the splitting off. These joins therefore also match on a hash of the key, which gives both sides a shuffle of
-their own, and lets the sort compare numbers instead of long URLs that all begin alike.
+execution splits a hot key's rows among many tasks, but only if both sides come straight from a
+shuffle. A lookup table that was just aggregated by the key is already in place, gets no shuffle,
+and so would switch the splitting off. These joins therefore also match on a hash of the key, which
+gives both sides a shuffle of their own, and lets the sort compare numbers instead of long URLs that
+all begin alike.
 """
 
 from collections.abc import Sequence
@@ -20,21 +21,27 @@ _KEY_HASH = "_key_hash"
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", suffix: str = "_other"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    suffix: str = "_other",
 ) -> DataFrame:
     """Add to `rows` the columns of `table`, which has one row (or a bounded few) per key.
 
-    Null keys match nothing. Columns of `table` whose names are taken get `suffix`. With `how="inner"`,
-    rows without a match are dropped.
+    Null keys match nothing. Columns of `table` whose names are taken get `suffix`. With
+    `how="inner"`, rows without a match are dropped.
     """
     return _splittable_join(rows, _without_clashes(table, rows, keys, suffix), keys, how)
 
 
-def outer_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], suffix: str = "_other") -> DataFrame:
+def outer_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], suffix: str = "_other"
+) -> DataFrame:
     """A full outer join: `lookup`, plus the rows of `table` that nothing refers to.
 
-    Spark can neither broadcast nor split a full outer join, but it can do both for these two halves.
-    Scans both inputs twice.
+    Spark can neither broadcast nor split a full outer join, but it can do both for these two
+    halves. Scans both inputs twice.
     """
     table = _without_clashes(table, rows, keys, suffix)
     return union_by_name(lookup(rows, table, keys), unmatched(table, rows, keys))
@@ -50,7 +57,9 @@ def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
     return _splittable_join(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
-def with_group_size(rows: DataFrame, counted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def with_group_size(
+    rows: DataFrame, counted: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
     """Add the number of `counted` rows that share each row's key, without gathering them as a window does."""
     sizes = counted.groupBy(*keys).agg(F.count("*").alias(name))
     return lookup(rows, sizes, keys).fillna({name: 0})
@@ -64,17 +73,27 @@ def join_earlier_period(
     `df` has one row per key and period. A key that is present on only one of the two sides is kept.
     """
     identity = [*keys, period]
-    earlier = rename_columns(df, {name: prefix + name for name in df.columns if name not in identity})
+    earlier = rename_columns(
+        df, {name: prefix + name for name in df.columns if name not in identity}
+    )
     return df.join(earlier.withColumn(period, F.col(period) + offset), identity, "full")
 
 
-def patch_cells(base: DataFrame, patches: DataFrame, keys: Sequence[str], cells: Sequence[str]) -> DataFrame:
+def patch_cells(
+    base: DataFrame, patches: DataFrame, keys: Sequence[str], cells: Sequence[str]
+) -> DataFrame:
     """Overwrite the `cells` of `base` with the non-null values of `patches`, which has one row per key.
 
-    No row is added. `n_changed` counts the cells that differ afterwards; the patch's other columns are added.
+    No row is added. `n_changed` counts the cells that differ afterwards; the patch's other columns
+    are added.
     """
-    differences = (f"int(coalesce({quoted(c + '_patch')}, {quoted(c)}) IS DISTINCT FROM {quoted(c)})" for c in cells)
-    paired = lookup(base, patches, keys, suffix="_patch").withColumn("n_changed", F.expr(" + ".join(differences)))
+    differences = (
+        f"int(coalesce({quoted(c + '_patch')}, {quoted(c)}) IS DISTINCT FROM {quoted(c)})"
+        for c in cells
+    )
+    paired = lookup(base, patches, keys, suffix="_patch").withColumn(
+        "n_changed", F.expr(" + ".join(differences))
+    )
     patched = coalesce_columns(paired, {cell: (f"{cell}_patch", cell) for cell in cells})
     return patched.drop(*(f"{cell}_patch" for cell in cells))
 
@@ -82,19 +101,25 @@ def patch_cells(base: DataFrame, patches: DataFrame, keys: Sequence[str], cells:
 def diff_tables(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Compare two versions of a table with unique keys.
 
-    One row per key in either, with `change` set to insert, update, delete or same, and the new values
-    (the old ones for a delete).
+    One row per key in either, with `change` set to insert, update, delete or same, and the new
+    values (the old ones for a delete).
     """
     values = F.struct(*(quoted(name) for name in new.columns if name not in keys))
-    paired = old.select(*keys, values.alias("old")).join(new.select(*keys, values.alias("new")), list(keys), "full")
+    paired = old.select(*keys, values.alias("old")).join(
+        new.select(*keys, values.alias("new")), list(keys), "full"
+    )
     change = F.expr(
         "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' "
         "WHEN old <=> new THEN 'same' ELSE 'update' END AS change"
     )
-    return paired.select(*keys, change, F.coalesce("new", "old").alias("row")).select(*keys, "change", "row.*")
+    return paired.select(
+        *keys, change, F.coalesce("new", "old").alias("row")
+    ).select(*keys, "change", "row.*")
 
 
-def _without_clashes(table: DataFrame, rows: DataFrame, keys: Sequence[str], suffix: str) -> DataFrame:
+def _without_clashes(
+    table: DataFrame, rows: DataFrame, keys: Sequence[str], suffix: str
+) -> DataFrame:
     clashing = (set(table.columns) & set(rows.columns)) - set(keys)
     return rename_columns(table, {name: name + suffix for name in clashing}) if clashing else table
 
@@ -103,7 +128,11 @@ def _splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     for key in keys:
         if left_types[key] != right_types[key]:
-            raise TypeError(f"the key {key} is {left_types[key]} on one side and {right_types[key]} on the other")
+            raise TypeError(
+                f"the key {key} is {left_types[key]} on one side and {right_types[key]} on the other"
+            )
     key_hash = F.xxhash64(*keys)
-    hashed_left, hashed_right = left.withColumn(_KEY_HASH, key_hash), right.withColumn(_KEY_HASH, key_hash)
+    hashed_left, hashed_right = (
+        left.withColumn(_KEY_HASH, key_hash), right.withColumn(_KEY_HASH, key_hash)
+    )
     return hashed_left.join(hashed_right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)

@@ -1,8 +1,8 @@
 """Gapless row numbers without sending a table, or a large group, through one task.
 
-Rows are numbered inside consecutive slices of the order, and each slice is told how many rows come before
-it. Only one count per slice is collected. The slices are checkpointed in between, so the counts and the
-numbered rows agree even if tasks are rerun.
+Rows are numbered inside consecutive slices of the order, and each slice is told how many rows come
+before it. Only one count per slice is collected. The slices are checkpointed in between, so the
+counts and the numbered rows agree even if tasks are rerun.
 """
 
 from collections.abc import Sequence
@@ -28,8 +28,8 @@ def with_position(
     """Add each row's 0-based position in `order`, which should leave no ties. Scans `df` twice.
 
     Args:
-        within: Non-null columns for whose groups the numbering starts again. Without them the result's
-            partitions, and the rows in each, are in `order`.
+        within: Non-null columns for whose groups the numbering starts again. Without them the
+            result's partitions, and the rows in each, are in `order`.
         weight: A column that says how many positions a row takes up.
     """
     ordered = df.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
@@ -42,19 +42,28 @@ def with_position(
 
 
 def with_file_position(scan: DataFrame, name: str) -> DataFrame:
-    """Add each record's 0-based position in a file scan, files taken in name order. Shuffles no rows."""
+    """Add each record's 0-based position in a file scan, files taken in name order.
+
+    Shuffles no rows.
+    """
     splits = {"_file": F.col("_metadata.file_path"), "_split": F.col("_metadata.file_block_start")}
     return _number_slices(scan, splits, name)
 
 
-def _number_slices(df: DataFrame, slices: dict[str, Column], name: str, weight: str | None = None) -> DataFrame:
+def _number_slices(
+    df: DataFrame, slices: dict[str, Column], name: str, weight: str | None = None
+) -> DataFrame:
     """Number rows whose slices each lie unbroken in one partition and sort by the `slices` columns."""
     keys = list(slices)
     pinned = checkpoint(df.withColumns({**slices, _SERIAL: F.monotonically_increasing_id()}))
-    summary = pinned.groupBy(*keys).agg(F.min(_SERIAL).alias("_first"), F.sum(weight or F.lit(1)).alias("_start"))
+    summary = pinned.groupBy(*keys).agg(
+        F.min(_SERIAL).alias("_first"), F.sum(weight or F.lit(1)).alias("_start")
+    )
     sizes = sorted(summary.collect())
     offsets = accumulate((size for *_, size in sizes), initial=0)
-    starts = small_frame(df.sparkSession, [(*row[:-1], start) for row, start in zip(sizes, offsets)], summary.schema)
+    starts = small_frame(
+        df.sparkSession, [(*row[:-1], start) for row, start in zip(sizes, offsets)], summary.schema
+    )
 
     if weight:
         inside = F.sum(weight).over(Window.partitionBy(*keys).orderBy(_SERIAL)) - F.col(weight)

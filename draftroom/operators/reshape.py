@@ -23,24 +23,31 @@ def with_blank_row(df: DataFrame) -> DataFrame:
 
 
 def distinct_values(df: DataFrame, column: str) -> list:
-    """The sorted non-null values of a column that is about to become columns. Too many are an error."""
+    """The sorted non-null values of a column that is about to become columns.
+
+    Too many are an error.
+    """
     found = df.select(quoted(column)).dropna().distinct().take(MAX_DISCOVERED_COLUMNS + 1)
     if len(found) > MAX_DISCOVERED_COLUMNS:
         raise ValueError(f"{column} has more than {MAX_DISCOVERED_COLUMNS} different values")
     return sorted(value for (value,) in found)
 
 
-def pivot_max(df: DataFrame, key: str, metric: str, value: str, metrics: Sequence[str] | None = None) -> DataFrame:
+def pivot_max(
+    df: DataFrame, key: str, metric: str, value: str, metrics: Sequence[str] | None = None
+) -> DataFrame:
     """One row per key and one column per metric, holding its greatest value, or 0 if it has none.
 
-    Without `metrics`, an extra pass finds them. Conditional aggregates need one shuffle, of one row per key
-    and task, where `GroupedData.pivot` needs two.
+    Without `metrics`, an extra pass finds them. Conditional aggregates need one shuffle, of one row
+    per key and task, where `GroupedData.pivot` needs two.
     """
     if metrics is None:
         metrics = distinct_values(df, metric)
     if not metrics:
         return df.select(key).distinct()
-    slotted = df.select(key, F.array_position(F.lit(list(metrics)), F.col(metric)).alias("_slot"), value)
+    slotted = df.select(
+        key, F.array_position(F.lit(list(metrics)), F.col(metric)).alias("_slot"), value
+    )
     greatest = (
         F.expr(f"coalesce(max(IF(_slot = {slot}, {quoted(value)}, NULL)), 0) AS {quoted(name)}")
         for slot, name in enumerate(metrics, start=1)
@@ -49,7 +56,11 @@ def pivot_max(df: DataFrame, key: str, metric: str, value: str, metrics: Sequenc
 
 
 def to_long(
-    df: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str, value_type: str = "double"
+    df: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    name: str,
+    value_type: str = "double",
 ) -> DataFrame:
     """One row per input row and column: `keys`, the column's name in `name`, and `value`, nulls included."""
     alike = df.select(*keys, *for_each(columns, f"CAST({{0}} AS {value_type})"))

@@ -1,4 +1,7 @@
-"""Sums, maxima and moments per group. Tasks aggregate before the shuffle, so a hot key costs little."""
+"""Sums, maxima and moments per group.
+
+Tasks aggregate before the shuffle, so a hot key costs little.
+"""
 
 from collections.abc import Sequence
 
@@ -11,13 +14,19 @@ from draftroom.operators.joins import lookup
 from draftroom.operators.ordering import with_position
 from draftroom.operators.reshape import to_long, union_by_name, with_blank_row
 
-# Merging partial results leaves rounding noise, which would make a constant column look as if it varied.
+# Merging partial results leaves rounding noise, which would make a constant column look as if it
+# varied.
 MEAN = "IF(min({0}) = max({0}), min({0}), avg({0}))"
 DEVIATION = "CASE WHEN min({0}) < max({0}) THEN stddev_samp({0}) WHEN count({0}) > 1 THEN 0 END"
 
 
-def group_sums(df: DataFrame, keys: Sequence[str], measures: Sequence[str], *others: Column) -> DataFrame:
-    """Sum `measures` per key, after any `others` aggregates. Null and NaN add nothing; no values give 0."""
+def group_sums(
+    df: DataFrame, keys: Sequence[str], measures: Sequence[str], *others: Column
+) -> DataFrame:
+    """Sum `measures` per key, after any `others` aggregates.
+
+    Null and NaN add nothing; no values give 0.
+    """
     return nan_to_null(df).groupBy(*keys).agg(*others, *for_each(measures, "coalesce(sum({0}), 0)"))
 
 
@@ -36,7 +45,11 @@ def per_group_and_overall(df: DataFrame, by: str, aggregates: Sequence[Column])
 
 
 def fold_totals(
-    totals: DataFrame | None, rows: DataFrame, keys: Sequence[str], measures: Sequence[str], period: str
+    totals: DataFrame | None,
+    rows: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    period: str,
 ) -> DataFrame:
     """Add `rows` to earlier `totals`, if there are any, keeping each key's latest `period`."""
     added = group_sums(rows, keys, measures, F.max(period).alias(period))
@@ -45,7 +58,9 @@ def fold_totals(
     return group_sums(union_by_name(totals, added), keys, measures, F.max(period).alias(period))
 
 
-def running_totals(df: DataFrame, keys: Sequence[str], period: str, measures: Sequence[str]) -> DataFrame:
+def running_totals(
+    df: DataFrame, keys: Sequence[str], period: str, measures: Sequence[str]
+) -> DataFrame:
     """Turn one row per key and period into totals up to and including each period."""
     so_far = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {quoted(period)} ROWS UNBOUNDED PRECEDING"
     return df.select(*keys, period, *for_each(measures, f"sum({{0}}) OVER ({so_far})"))
@@ -57,7 +72,11 @@ def with_earlier_mean(df: DataFrame, keys: Sequence[str], period: str, value: st
     The window runs over one total per key and period, not over the rows. Scans `df` twice.
     """
     identity = [*keys, period]
-    totals = df.where(all_present(identity)).groupBy(*identity).agg(F.count(value).alias("n"), F.sum(value).alias("total"))
+    totals = (
+        df.where(all_present(identity))
+        .groupBy(*identity)
+        .agg(F.count(value).alias("n"), F.sum(value).alias("total"))
+    )
     before = (
         f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {quoted(period)} "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -84,10 +103,13 @@ def group_moments(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -
 def group_medians(counts: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
     """The exact `median` per key, from a table that says how often each non-null value occurs.
 
-    Spark's own exact median holds all distinct values of a group in one task's memory. Here they are
-    sorted across tasks, and only the one or two in the middle are aggregated. Scans `counts` three times.
+    Spark's own exact median holds all distinct values of a group in one task's memory. Here they
+    are sorted across tasks, and only the one or two in the middle are aggregated. Scans `counts`
+    three times.
     """
     sizes = counts.groupBy(*keys).agg(F.sum(count).alias("_size"))
-    placed = lookup(with_position(counts, [value], "_before", within=keys, weight=count), sizes, keys)
+    placed = lookup(
+        with_position(counts, [value], "_before", within=keys, weight=count), sizes, keys
+    )
     in_the_middle = f"2 * _before <= _size AND 2 * (_before + {quoted(count)}) >= _size"
     return placed.where(in_the_middle).groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -1,7 +1,8 @@
 """Stepwise feature selection.
 
-Both procedures need only the co-moments of the columns. Spark computes those in one pass over the rows, and
-the steps then work on a matrix with one cell per pair of columns, whatever the number of rows.
+Both procedures need only the co-moments of the columns. Spark computes those in one pass over the
+rows, and the steps then work on a matrix with one cell per pair of columns, whatever the number of
+rows.
 """
 
 from collections.abc import Sequence
@@ -22,8 +23,9 @@ _FIT_TOLERANCE = 1e-9
 def prune_correlated(df: DataFrame, columns: Sequence[str], threshold: float = 0.5) -> DataFrame:
     """Drop columns until no two remaining ones have an absolute correlation over `threshold`.
 
-    Each step takes the strongest pair and drops the member that is more correlated with the rest, or the
-    later name. Returns per `column_name`: `kept`, and if dropped its `drop_step`, `partner` and `strength`.
+    Each step takes the strongest pair and drops the member that is more correlated with the rest,
+    or the later name. Returns per `column_name`: `kept`, and if dropped its `drop_step`, `partner`
+    and `strength`.
     """
     names = sorted(columns)
     strength = np.rint(np.abs(_correlation_array(df, names)) * _BILLION).astype(np.int64)
@@ -32,9 +34,13 @@ def prune_correlated(df: DataFrame, columns: Sequence[str], threshold: float = 0
         pair = max(combinations(remaining, 2), key=strength.__getitem__)
         if strength[pair] <= round(threshold * _BILLION):
             break
-        partner, loser = sorted(pair, key=lambda member: strength[member, remaining].sum() - strength[member, member])
+        partner, loser = sorted(
+            pair, key=lambda member: strength[member, remaining].sum() - strength[member, member]
+        )
         remaining.remove(loser)
-        dropped.append((names[loser], False, len(dropped) + 1, names[partner], strength[pair] / _BILLION))
+        dropped.append(
+            (names[loser], False, len(dropped) + 1, names[partner], strength[pair] / _BILLION)
+        )
     kept = [(names[member], True, None, None, None) for member in remaining]
     schema = "column_name string, kept boolean, drop_step int, partner string, strength double"
     return small_frame(df.sparkSession, kept + dropped, schema)
@@ -43,15 +49,20 @@ def prune_correlated(df: DataFrame, columns: Sequence[str], threshold: float = 0
 def eliminate_backwards(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """Remove, step by step, the feature that a least-squares fit of `target` misses least, until one is left.
 
-    Rows with a gap take no part. Returns per `step`: the `feature` removed, `n_left` and their `r2`; no rows
-    if the target does not vary.
+    Rows with a gap take no part. Returns per `step`: the `feature` removed, `n_left` and their
+    `r2`; no rows if the target does not vary.
     """
     names = sorted(features)
     matrix = _correlation_array(df.where(all_present([*names, target])), [*names, target])
     remaining, steps, previous = list(range(len(names))), [], 1.0
     while len(remaining) > 1 and matrix[-1, -1]:
-        fits = {out: _explained_share(matrix, [kept for kept in remaining if kept != out]) for out in remaining}
-        removed = next(out for out, fit in fits.items() if fit >= max(fits.values()) - _FIT_TOLERANCE)
+        fits = {
+            out: _explained_share(matrix, [kept for kept in remaining if kept != out])
+            for out in remaining
+        }
+        removed = next(
+            out for out, fit in fits.items() if fit >= max(fits.values()) - _FIT_TOLERANCE
+        )
         remaining.remove(removed)
         previous = min(previous, fits[removed])
         steps.append((len(steps) + 1, names[removed], len(remaining), previous))

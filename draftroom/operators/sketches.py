@@ -14,41 +14,53 @@ from draftroom.workspace import materialize
 # 2**14 registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14
 
-# Frequent-item sketches are merged in this many groups, so that no task merges more than a share of them.
+# Frequent-item sketches are merged in this many groups, so that no task merges more than a share of
+# them.
 _MERGE_GROUPS = 256
 
 
-def approximate_distinct_counts(df: DataFrame, by: str, counted: Mapping[str, Sequence[str]]) -> DataFrame:
+def approximate_distinct_counts(
+    df: DataFrame, by: str, counted: Mapping[str, Sequence[str]]
+) -> DataFrame:
     """Per `scope` (each value of `by`, and 'all'): the exact `n_rows` and HyperLogLog estimates.
 
     `counted` maps each result column to the columns whose distinct combinations it estimates.
     """
     sketches = df.groupBy(by).agg(
         F.count("*").alias("n_rows"),
-        *(F.hll_sketch_agg(F.xxhash64(*columns), _LOG_REGISTERS).alias(name) for name, columns in counted.items()),
+        *(
+            F.hll_sketch_agg(F.xxhash64(*columns), _LOG_REGISTERS).alias(name)
+            for name, columns in counted.items()
+        ),
     )
     estimates = for_each(counted, "hll_sketch_estimate(hll_union_agg({0}, true))")
-    return per_group_and_overall(sketches, by, [*for_each(["n_rows"], "coalesce(sum({0}), 0)"), *estimates])
+    return per_group_and_overall(
+        sketches, by, [*for_each(["n_rows"], "coalesce(sum({0}), 0)"), *estimates]
+    )
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The value combinations that fill more than `share` of the rows, with an estimate of their `n_rows`.
 
-    Every such combination is returned, and none that fills less than half of `share`. Estimates are off by
-    at most a quarter of `share` of the rows: a frequent-items sketch of m items errs by under 3.5/m,
-    and what it leaves out of its top m has under 1/m.
+    Every such combination is returned, and none that fills less than half of `share`. Estimates are
+    off by at most a quarter of `share` of the rows: a frequent-items sketch of m items errs by
+    under 3.5/m, and what it leaves out of its top m has under 1/m.
     """
     tracked = math.ceil(4 * 4.5 / share)
     items = df.select(
-        F.to_json(F.struct(*columns)).alias("item"), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+        F.to_json(F.struct(*columns)).alias("item"),
+        (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"),
     )
     summaries = materialize(
         items.groupBy("merge_group").agg(
-            F.count("*").alias("n_rows"), F.expr(f"approx_top_k(item, {tracked}, {tracked}) AS estimates")
+            F.count("*").alias("n_rows"),
+            F.expr(f"approx_top_k(item, {tracked}, {tracked}) AS estimates"),
         )
     )
     total = summaries.agg(F.sum("n_rows")).first()[0] or 0
-    estimates = summaries.select(F.inline("estimates")).groupBy("item").agg(F.sum("count").alias("n_rows"))
+    estimates = (
+        summaries.select(F.inline("estimates")).groupBy("item").agg(F.sum("count").alias("n_rows"))
+    )
     values = F.from_json("item", StructType([df.schema[name] for name in columns]))
     frequent = estimates.where(F.col("n_rows") >= 0.75 * share * total)
     return frequent.withColumn("item", values).select("item.*", "n_rows")

@@ -1,8 +1,9 @@
 """An exact, repeatable stratified split that shuffles no rows.
 
-Every row draws a lot: the MD5 of the seed and its id. A class's test rows are those with the lowest lots, so
-all that must be found is one cut-off per class. It is narrowed down three hex digits at a time from counts of
-the lots, which takes two passes for thousands of rows and about four for billions.
+Every row draws a lot: the MD5 of the seed and its id. A class's test rows are those with the lowest
+lots, so all that must be found is one cut-off per class. It is narrowed down three hex digits at a
+time from counts of the lots, which takes two passes for thousands of rows and about four for
+billions.
 """
 
 import math
@@ -35,7 +36,9 @@ class Split:
     cutoffs: Mapping[Any, str]
 
     @classmethod
-    def draw(cls, df: DataFrame, label: str, row_id: str, test_share: float = 0.25, seed: int = 30) -> "Split":
+    def draw(
+        cls, df: DataFrame, label: str, row_id: str, test_share: float = 0.25, seed: int = 30
+    ) -> "Split":
         """Choose the test rows of `df`, whose `row_id` is unique. Scans `df` several times."""
         sizes = dict(df.groupBy(label).count().take(_MAX_CLASSES + 1))
         if len(sizes) > _MAX_CLASSES or None in sizes:
@@ -46,7 +49,9 @@ class Split:
 
     def column(self) -> Column:
         """TEST or TRAIN, for the rows that the split was drawn from."""
-        return F.when(_lot(self.row_id, self.seed) <= map_values(self.label, self.cutoffs), TEST).otherwise(TRAIN)
+        return F.when(
+            _lot(self.row_id, self.seed) <= map_values(self.label, self.cutoffs), TEST
+        ).otherwise(TRAIN)
 
 
 def share_out(sizes: Mapping[Any, int], test_share: float) -> dict[Any, int]:
@@ -88,7 +93,9 @@ def _straddling_buckets(lots: DataFrame, stems: Mapping, wanted: Mapping, digits
     """Per class, among the lots that begin with its stem: the longer stem that holds the wanted-th lot."""
     open_lots = lots.where(F.col("lot").startswith(map_values("label", stems)))
     buckets = open_lots.groupBy("label", F.substring("lot", 1, digits).alias("stem")).count()
-    counted = buckets.withColumn("through", F.sum("count").over(Window.partitionBy("label").orderBy("stem")))
+    counted = buckets.withColumn(
+        "through", F.sum("count").over(Window.partitionBy("label").orderBy("stem"))
+    )
     before = F.col("through") - F.col("count")
     straddling = map_values("label", wanted).between(before + 1, F.col("through"))
     return counted.where(straddling).select("label", "stem", before, "count")

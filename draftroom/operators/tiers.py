@@ -15,14 +15,17 @@ QUARTILES = (0.25, 0.5, 0.75)
 def count_quartiles(groups: DataFrame, count: str) -> list[float]:
     """The exact, interpolated quartiles of a column of row counts; none for an empty table.
 
-    The aggregate keeps each distinct value once, and counts that add up to n have at most sqrt(2n) + 1.
+    The aggregate keeps each distinct value once, and counts that add up to n have at most sqrt(2n)
+    + 1.
     """
     return groups.agg(F.percentile(count, list(QUARTILES))).first()[0] or []
 
 
 def approximate_quartiles(df: DataFrame, value: str, rank_error: float = 1e-4) -> list:
     """Values of the column whose ranks are within `rank_error` of its quartiles; none for an empty table."""
-    return df.agg(F.percentile_approx(value, list(QUARTILES), math.ceil(1 / rank_error))).first()[0] or []
+    return df.agg(
+        F.percentile_approx(value, list(QUARTILES), math.ceil(1 / rank_error))
+    ).first()[0] or []
 
 
 def tier(value: Column, edges: Sequence[float]) -> Column:
@@ -33,17 +36,26 @@ def tier(value: Column, edges: Sequence[float]) -> Column:
 def frequency_scores(df: DataFrame, column: str) -> DataFrame:
     """Per non-null value: `n_rows`, and that count's `zscore` among all values' counts.
 
-    The deviation is the population's, and the score is null if all counts are equal. Sums are whole numbers
-    up to the final division, so a count that lies exactly on a threshold is not rounded across it.
+    The deviation is the population's, and the score is null if all counts are equal. Sums are whole
+    numbers up to the final division, so a count that lies exactly on a threshold is not rounded
+    across it.
     """
-    counts = materialize(df.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("n_rows")))
+    counts = materialize(
+        df.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("n_rows"))
+    )
     n_rows = F.col("n_rows").cast("decimal(18, 0)")
-    groups, total, squares = (int(x or 0) for x in counts.agg(F.count("*"), F.sum(n_rows), F.sum(n_rows * n_rows)).first())
+    groups, total, squares = (
+        int(x or 0) for x in counts.agg(F.count("*"), F.sum(n_rows), F.sum(n_rows * n_rows)).first()
+    )
     spread = math.sqrt(groups * squares - total * total)
-    return counts.withColumn("zscore", F.try_divide((n_rows * groups - total).cast("double"), F.lit(spread)))
+    return counts.withColumn(
+        "zscore", F.try_divide((n_rows * groups - total).cast("double"), F.lit(spread))
+    )
 
 
-def size_class(value: Column, zscore: Column, middle: str, small: str, top: str | None = None) -> Column:
+def size_class(
+    value: Column, zscore: Column, middle: str, small: str, top: str | None = None
+) -> Column:
     """A value two deviations above the mean count keeps its name (or gets `top`); others are folded."""
     return (
         F.when(value.isNull(), None)

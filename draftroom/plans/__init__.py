@@ -1,6 +1,7 @@
 """The football jobs, composed from the operators.
 
-Each module lists its ready-made queries in QUERIES: functions of `(spark, data_dir)` over a folder of source
-tables. One that stores something also takes a `target` folder, by default a new one in the shared folder.
-The `*_sql` modules state the same results in plain SQL (DuckDB's dialect), and the tests compare the two.
+Each module lists its ready-made queries in QUERIES: functions of `(spark, data_dir)` over a folder
+of source tables. One that stores something also takes a `target` folder, by default a new one in
+the shared folder. The `*_sql` modules state the same results in plain SQL (DuckDB's dialect), and
+the tests compare the two.
 """

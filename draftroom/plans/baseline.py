@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draftroom.operators.evaluation import classification_scores, nearest_class, regression_scores, with_rounded_hits
+from draftroom.operators.evaluation import (
+    classification_scores,
+    nearest_class,
+    regression_scores,
+    with_rounded_hits,
+)
 from draftroom.operators.rollup import with_earlier_mean
 from draftroom.plans.forecasting import round_densities
 from draftroom.plans.prospects import prospects_without_metrics
@@ -11,9 +16,17 @@ from draftroom.workspace import materialize
 
 def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prospect's round beside the mean round of the same college and position in earlier years."""
-    prospects = materialize(prospects_without_metrics(spark, data_dir).select("prospect_id", "college", "pos", "year", "round"))
+    prospects = materialize(
+        prospects_without_metrics(spark, data_dir).select(
+            "prospect_id", "college", "pos", "year", "round"
+        )
+    )
     return with_earlier_mean(prospects, ["college", "pos"], "year", "round").selectExpr(
-        "prospect_id", "year", "round AS actual", "n_earlier AS n_history", "earlier_mean AS predicted"
+        "prospect_id",
+        "year",
+        "round AS actual",
+        "n_earlier AS n_history",
+        "earlier_mean AS predicted",
     )
 
 
@@ -37,7 +50,15 @@ def rounded_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed distributions of the actual rounds and of the baseline's predictions."""
-    return round_densities(materialize(baseline_forecast(spark, data_dir).select("actual", "predicted").dropna()))
+    return round_densities(
+        materialize(baseline_forecast(spark, data_dir).select("actual", "predicted").dropna())
+    )
 
 
-QUERIES = (baseline_forecast, regression_metrics, classification_metrics, rounded_match, prediction_density)
+QUERIES = (
+    baseline_forecast,
+    regression_metrics,
+    classification_metrics,
+    rounded_match,
+    prediction_density,
+)

@@ -6,13 +6,15 @@ BASELINE_FORECAST = f"""
     WITH prospects AS ({PROSPECT_TABLE})
     SELECT p.prospect_id, p.year, p.round AS actual, count(h.round) AS n_history,
            sum(h.round)::DOUBLE / nullif(count(h.round), 0) AS predicted
-    FROM prospects p LEFT JOIN prospects h ON h.college = p.college AND h.pos = p.pos AND h.year < p.year
+    FROM prospects p
+    LEFT JOIN prospects h ON h.college = p.college AND h.pos = p.pos AND h.year < p.year
     GROUP BY p.prospect_id, p.year, p.round
 """
 
 _WITH_SCORED = f"""
     WITH scored AS (
-        SELECT *, round_even(predicted, 0)::INTEGER AS rounded FROM ({BASELINE_FORECAST}) WHERE predicted IS NOT NULL
+        SELECT *, round_even(predicted, 0)::INTEGER AS rounded
+        FROM ({BASELINE_FORECAST}) WHERE predicted IS NOT NULL
     )
 """
 
@@ -27,12 +29,14 @@ def _per_year_and_overall(measures: str) -> str:
 
 
 REGRESSION_METRICS = _per_year_and_overall("""
-    count(*) AS n_rows, 1 - sum(pow(actual - predicted, 2)) / nullif(count(*) * var_pop(actual), 0) AS r2,
+    count(*) AS n_rows,
+    1 - sum(pow(actual - predicted, 2)) / nullif(count(*) * var_pop(actual), 0) AS r2,
     avg(pow(actual - predicted, 2)) AS mse, avg(abs(actual - predicted)) AS mae
 """)
 
 CLASSIFICATION_METRICS = _per_year_and_overall("""
-    count(*) AS n_rows, count(*) FILTER (rounded = actual) AS n_correct, avg((rounded = actual)::INTEGER) AS accuracy,
+    count(*) AS n_rows, count(*) FILTER (rounded = actual) AS n_correct,
+    avg((rounded = actual)::INTEGER) AS accuracy,
     avg(pow(actual - rounded, 2)) AS mse, avg(abs(actual - rounded)) AS mae
 """)
 

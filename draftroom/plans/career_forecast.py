@@ -21,7 +21,9 @@ from draftroom.workspace import materialize, new_folder
 _NUMBERS = ("height", "weight", *COMBINE_MEASUREMENTS, *KEPT_MEASURES, *CAREER_RATIOS)
 
 
-def forecast_from_careers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def forecast_from_careers(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The actual and predicted round of every player who has both a career and a known round.
 
     No player is dropped for gaps: a missing number counts as the training rows' mean.
@@ -30,15 +32,21 @@ def forecast_from_careers(spark: SparkSession, data_dir: str, target: str | None
     complete = build_players(spark, data_dir).where(all_present(["player_code", "round"]))
     actual = F.when(F.col("round") == 0, UNDRAFTED).otherwise(F.col("round")).alias("actual")
     players = materialize(complete.select("row_no", "player_code", actual, "position", *_NUMBERS))
-    players = players.withColumn("split", Split.draw(players, "actual", "row_no", TEST_SHARE, SEED).column())
+    players = players.withColumn(
+        "split", Split.draw(players, "actual", "row_no", TEST_SHARE, SEED).column()
+    )
 
     known = players.where(IS_TRAIN)
     scaler, encoder = Scaler.learn(known, _NUMBERS), Encoder.learn(known, {"position": "position_"})
     rows = encoder.apply(scaler.apply(players).fillna(0.0, subset=list(_NUMBERS)))
-    with training_set(rows.where(IS_TRAIN), [*_NUMBERS, *encoder.names()], "actual", "row_no") as training:
+    with training_set(
+        rows.where(IS_TRAIN), [*_NUMBERS, *encoder.names()], "actual", "row_no"
+    ) as training:
         forest = fit_forest_regressor(training, seed=SEED)
 
-    predictions = forest.predict(rows).select("row_no", "player_code", "split", "actual", "predicted")
+    predictions = forest.predict(rows).select(
+        "row_no", "player_code", "split", "actual", "predicted"
+    )
     stored = store(predictions, target, "career_forest_predictions")
     report_scores(regression_scores(stored.where(IS_TEST)), target, "career_forest")
     return stored

@@ -63,7 +63,9 @@ def with_team(rows: DataFrame, teams: DataFrame, conferences: DataFrame | None =
     """Add `team_name`, and given `conferences` also `conference_code` and `conference`; null if unknown."""
     named = teams.withColumnRenamed("name", "team_name")
     if conferences is not None:
-        known = conferences.selectExpr("conference_code", "conference_code AS known_code", "name AS conference")
+        known = conferences.selectExpr(
+            "conference_code", "conference_code AS known_code", "name AS conference"
+        )
         named = named.join(known, "conference_code", "left").selectExpr(
             "team_code", "team_name", "known_code AS conference_code", "conference"
         )
@@ -78,7 +80,10 @@ def player_info(rosters: DataFrame, teams: DataFrame, conferences: DataFrame) ->
 
 
 def join_profiles(info: DataFrame, totals: DataFrame) -> DataFrame:
-    """Personal details beside career totals, for the players who have both. `year` is the last season played."""
+    """Personal details beside career totals, for the players who have both.
+
+    `year` is the last season played.
+    """
     return info.drop("year", "class_rank").join(totals, "player_code")
 
 
@@ -104,19 +109,23 @@ def store_career_profiles(
 def fold_seasons(games: DataFrame, totals: StoredTable) -> DataFrame:
     """Add the seasons in `games` to stored career totals, one at a time, and return the totals.
 
-    Each season is committed together with its year. Seasons that the table already holds are passed over, so
-    the same call resumes a stopped run.
+    Each season is committed together with its year. Seasons that the table already holds are passed
+    over, so the same call resumes a stopped run.
     """
     for season in sorted(set(distinct_values(games, "year")) - set(totals.marks())):
         so_far = totals.read() if totals.exists() else None
-        folded = fold_totals(so_far, games.where(F.col("year") == season), ["player_code"], GAME_MEASURES, "year")
+        folded = fold_totals(
+            so_far, games.where(F.col("year") == season), ["player_code"], GAME_MEASURES, "year"
+        )
         totals.replace(folded, marks=[*totals.marks(), season])
     return totals.read() if totals.exists() else totals.create(career_totals(games))
 
 
 def career_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One row per player: latest personal details, team and conference, and career totals."""
-    return store_career_profiles(spark, CareerSources.in_folder(spark, data_dir), target or new_folder(spark, "careers"))
+    return store_career_profiles(
+        spark, CareerSources.in_folder(spark, data_dir), target or new_folder(spark, "careers")
+    )
 
 
 def fold_career_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -127,7 +136,9 @@ def fold_career_totals(spark: SparkSession, data_dir: str, target: str | None =
 
 def latest_player_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's most senior roster entry, with the names of its team and conference."""
-    return player_info(*(read_table(spark, data_dir, table) for table in ("rosters", "teams", "conferences")))
+    return player_info(
+        *(read_table(spark, data_dir, table) for table in ("rosters", "teams", "conferences"))
+    )
 
 
 def career_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +152,15 @@ def career_stats_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Career totals as one labelled row per player and metric, leaving out the zeros."""
     totals = career_totals(read_table(spark, data_dir, "player_game_stats"))
     cells = to_long(totals, ["player_code"], GAME_MEASURES, "metric").where("value <> 0")
-    return cells.selectExpr("player_code", "metric", "concat(player_code, '-', metric) AS label", "value")
+    return cells.selectExpr(
+        "player_code", "metric", "concat(player_code, '-', metric) AS label", "value"
+    )
 
 
-QUERIES = (career_profiles, fold_career_totals, latest_player_info, career_ratios, career_stats_long)
+QUERIES = (
+    career_profiles,
+    fold_career_totals,
+    latest_player_info,
+    career_ratios,
+    career_stats_long,
+)

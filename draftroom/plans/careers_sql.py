@@ -8,16 +8,21 @@ GAMES = cleaned("player_game_stats")
 
 def sums(measures) -> str:
     """The sum of each measure as a select list, with 0 for no values."""
-    return ", ".join(f"coalesce(sum({m}), 0)::{'DOUBLE' if m in HALVED_MEASURES else 'BIGINT'} AS {m}" for m in measures)
+    return ", ".join(
+        f"coalesce(sum({m}), 0)::{'DOUBLE' if m in HALVED_MEASURES else 'BIGINT'} AS {m}"
+        for m in measures
+    )
 
 
 CAREER_TOTALS = f"SELECT player_code, max(year) AS year, {sums(GAME_MEASURES)} FROM ({GAMES}) GROUP BY player_code"
 
 SENIOR_ENTRIES = """
     SELECT r.player_code, r.row_no, r.year,
-           CASE r.class WHEN 'FR' THEN 1 WHEN 'SO' THEN 2 WHEN 'JR' THEN 3 WHEN 'SR' THEN 4 END AS class_rank,
+           CASE r.class WHEN 'FR' THEN 1 WHEN 'SO' THEN 2 WHEN 'JR' THEN 3 WHEN 'SR' THEN 4 END
+               AS class_rank,
            r.first_name, r.last_name, r.class, r.position, r.height, r.weight,
-           r.home_town, r.home_state, r.home_country, r.last_school, t.name AS team_name, c.name AS conference
+           r.home_town, r.home_state, r.home_country, r.last_school, t.name AS team_name,
+           c.name AS conference
     FROM rosters r
     LEFT JOIN teams t ON t.team_code = r.team_code
     LEFT JOIN conferences c ON c.conference_code = t.conference_code
@@ -30,7 +35,8 @@ LATEST_PLAYER_INFO = f"SELECT * EXCLUDE (row_no) FROM ({SENIOR_ENTRIES})"
 
 CAREER_PROFILES = f"""
     SELECT info.* EXCLUDE (year, class_rank), totals.* EXCLUDE (player_code)
-    FROM ({LATEST_PLAYER_INFO}) info JOIN ({CAREER_TOTALS}) totals ON totals.player_code = info.player_code
+    FROM ({LATEST_PLAYER_INFO}) info
+    JOIN ({CAREER_TOTALS}) totals ON totals.player_code = info.player_code
 """
 
 CAREER_RATIOS = f"""

@@ -16,9 +16,20 @@ from draftroom.models.linear import fit_logistic, fit_naive_bayes
 from draftroom.models.predictors import Predictor
 from draftroom.models.svm import fit_svm
 from draftroom.models.training import TrainingSet, training_set
-from draftroom.operators.evaluation import area_under_roc, classification_scores, confusion_counts, regression_scores
+from draftroom.operators.evaluation import (
+    area_under_roc,
+    classification_scores,
+    confusion_counts,
+    regression_scores,
+)
 from draftroom.operators.reshape import distinct_values, union_by_name
-from draftroom.plans.forecasting import IS_TEST, IS_TRAIN, predict_rounds, round_densities, round_training
+from draftroom.plans.forecasting import (
+    IS_TEST,
+    IS_TRAIN,
+    predict_rounds,
+    round_densities,
+    round_training,
+)
 from draftroom.plans.preparation import SCALED, prepare_all, with_split
 from draftroom.session import concurrently
 from draftroom.sources.store import store
@@ -37,25 +48,39 @@ _CONTENDERS = {
 
 def report_scores(scores: DataFrame, target: str, model: str) -> None:
     """Store and log a model's one row of test scores."""
-    log.info("%s on the test rows: %s", model, store(scores, target, f"{model}_scores").first().asDict())
+    log.info(
+        "%s on the test rows: %s", model, store(scores, target, f"{model}_scores").first().asDict()
+    )
 
 
-def forest_round_classifier(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def forest_round_classifier(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The round that a random forest of classification trees favours for each prospect."""
-    return _stored_with_scores(_classify(spark, data_dir, fit_forest_classifier), target, "forest_classifier")
+    return _stored_with_scores(
+        _classify(spark, data_dir, fit_forest_classifier), target, "forest_classifier"
+    )
 
 
-def logistic_round_classifier(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def logistic_round_classifier(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Each prospect's most probable round under multinomial logistic regression, and its probability."""
-    return _stored_with_scores(_classify(spark, data_dir, fit_logistic, "probability"), target, "logistic")
+    return _stored_with_scores(
+        _classify(spark, data_dir, fit_logistic, "probability"), target, "logistic"
+    )
 
 
-def naive_bayes_round_classifier(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def naive_bayes_round_classifier(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Each prospect's most probable round under Gaussian naive Bayes."""
     return _stored_with_scores(_classify(spark, data_dir, fit_naive_bayes), target, "naive_bayes")
 
 
-def svm_round_classifier(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def svm_round_classifier(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Each prospect's round according to a support vector classifier with a radial kernel."""
     return _stored_with_scores(_classify(spark, data_dir, fit_svm), target, "svm")
 
@@ -80,12 +105,23 @@ def drafted_or_not(spark: SparkSession, data_dir: str, target: str | None = None
         model = fit_logistic(training)
 
     chances = model.predict(rows).selectExpr(
-        "prospect_id", "split", "drafted", "IF(predicted = 1, probability, 1 - probability) AS probability"
+        "prospect_id",
+        "split",
+        "drafted",
+        "IF(predicted = 1, probability, 1 - probability) AS probability",
+    )
+    predictions = store(
+        chances.selectExpr("*", "int(probability >= 0.5) AS predicted"),
+        target,
+        "drafted_predictions",
     )
-    predictions = store(chances.selectExpr("*", "int(probability >= 0.5) AS predicted"), target, "drafted_predictions")
     tested = predictions.where(IS_TEST).withColumnRenamed("drafted", "actual")
     roc_area = F.lit(area_under_roc(tested, "probability")).cast("double")
-    report_scores(classification_scores(tested).select("n_rows", "accuracy", roc_area.alias("roc_area")), target, "drafted")
+    report_scores(
+        classification_scores(tested).select("n_rows", "accuracy", roc_area.alias("roc_area")),
+        target,
+        "drafted",
+    )
     return predictions
 
 
@@ -100,7 +136,9 @@ def compare_models(spark: SparkSession, data_dir: str, target: str | None = None
 
     def evaluate(name: str, training: TrainingSet) -> DataFrame:
         fit, scores, main_score = _CONTENDERS[name]
-        tested = store(predict_rounds(fit(training), rows.where(IS_TEST)), target, f"{name}_test_predictions")
+        tested = store(
+            predict_rounds(fit(training), rows.where(IS_TEST)), target, f"{name}_test_predictions"
+        )
         store(round_densities(tested), target, f"{name}_test_densities")
         return scores(tested).select(
             F.lit(name).alias("model"),
@@ -117,7 +155,9 @@ def compare_models(spark: SparkSession, data_dir: str, target: str | None = None
     return store(union_by_name(*results), target, "model_comparison")
 
 
-def _classify(spark: SparkSession, data_dir: str, fit: Callable[[TrainingSet], Predictor], *others: str) -> DataFrame:
+def _classify(
+    spark: SparkSession, data_dir: str, fit: Callable[[TrainingSet], Predictor], *others: str
+) -> DataFrame:
     preparation, prepared = prepare_all(spark, data_dir)
     rows = with_split(prepared)
     with round_training(rows.where(IS_TRAIN), preparation.features) as training:

@@ -5,7 +5,8 @@ from draftroom.plans.preparation_sql import WITH_MODEL_INPUT
 NAIVE_BAYES_PREDICTIONS = f"""
     {WITH_MODEL_INPUT},
     cells AS (
-        SELECT prospect_id, round, split, unnest(range(len(features))) AS feature, unnest(features) AS x
+        SELECT prospect_id, round, split, unnest(range(len(features))) AS feature,
+               unnest(features) AS x
         FROM model_input
     ),
     training AS (SELECT * FROM cells WHERE split = 'train'),
@@ -28,7 +29,8 @@ NAIVE_BAYES_PREDICTIONS = f"""
 PREDICTED_ROUND_COUNTS = f"""
     WITH predictions AS ({NAIVE_BAYES_PREDICTIONS}),
     pairs AS (
-        SELECT DISTINCT actual, unnest((SELECT list(DISTINCT actual) FROM predictions)) AS predicted FROM predictions
+        SELECT DISTINCT actual, unnest((SELECT list(DISTINCT actual) FROM predictions)) AS predicted
+        FROM predictions
     )
     SELECT actual, predicted, count(prospect_id) AS n_rows,
            sum(count(prospect_id)) OVER (PARTITION BY actual)::BIGINT AS n_actual,

@@ -1,4 +1,7 @@
-"""A first look at the data before modelling. Where one would draw a chart, these give the table behind it."""
+"""A first look at the data before modelling.
+
+Where one would draw a chart, these give the table behind it.
+"""
 
 from functools import partial
 
@@ -36,23 +39,38 @@ _PREVIEW_ROWS = 5
 def write_source_report(spark: SparkSession, sources: ProspectSources, report: str) -> DataFrame:
     """Profile the loaded sources and the prospect table into the folder `report`, and return the profile.
 
-    The report also holds a preview of each dataset, the prospect table's correlations and their strongest
-    pairs, and the histogram of the draft round.
+    The report also holds a preview of each dataset, the prospect table's correlations and their
+    strongest pairs, and the histogram of the draft round.
     """
-    drafts, combines, stats = concurrently(spark, *(partial(materialize, rows) for rows in load_sources(spark, sources)))
+    drafts, combines, stats = concurrently(
+        spark, *(partial(materialize, rows) for rows in load_sources(spark, sources))
+    )
     prospects = materialize(with_college_metrics(merge_prospects(drafts, combines), stats))
-    datasets = {"load_drafts": drafts, "load_combines": combines, "load_college_stats": stats, "prospect_table": prospects}
+    datasets = {
+        "load_drafts": drafts,
+        "load_combines": combines,
+        "load_college_stats": stats,
+        "prospect_table": prospects,
+    }
 
     def write_profile() -> DataFrame:
-        profiles = (profile_columns(rows).select(F.lit(name).alias("dataset"), "*") for name, rows in datasets.items())
+        profiles = (
+            profile_columns(rows).select(F.lit(name).alias("dataset"), "*")
+            for name, rows in datasets.items()
+        )
         return store(union_by_name(*profiles), report, "profile")
 
     def write_correlations() -> None:
         matrix = store(_correlation_matrix(prospects), report, "correlation_matrix")
-        of_features = matrix.where(~F.col("column_a").isin(*DRAFT_RESULTS) & ~F.col("column_b").isin(*DRAFT_RESULTS))
+        of_features = matrix.where(
+            ~F.col("column_a").isin(*DRAFT_RESULTS) & ~F.col("column_b").isin(*DRAFT_RESULTS)
+        )
         store(strongest_pairs(of_features), report, "strongest_pairs")
 
-    tables = {f"preview_{name}": rows.orderBy(rows.columns[0]).limit(_PREVIEW_ROWS) for name, rows in datasets.items()}
+    tables = {
+        f"preview_{name}": rows.orderBy(rows.columns[0]).limit(_PREVIEW_ROWS)
+        for name, rows in datasets.items()
+    }
     tables["round_histogram"] = histograms(prospects, ["round"])
     others = (partial(store, rows, report, name) for name, rows in tables.items())
     return concurrently(spark, write_profile, write_correlations, *others)[0]
@@ -60,7 +78,9 @@ def write_source_report(spark: SparkSession, sources: ProspectSources, report: s
 
 def explore_sources(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Sizes, column kinds and missing values of the three loaded sources and the prospect table."""
-    return write_source_report(spark, ProspectSources.in_folder(spark, data_dir), target or new_folder(spark, "report"))
+    return write_source_report(
+        spark, ProspectSources.in_folder(spark, data_dir), target or new_folder(spark, "report")
+    )
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +108,10 @@ def prune_correlated_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prospect_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight-bin histograms of the draft round, age, weight and each drill."""
-    return histograms(materialize(prospects_without_metrics(spark, data_dir).select(*HISTOGRAM_COLUMNS)), HISTOGRAM_COLUMNS)
+    return histograms(
+        materialize(prospects_without_metrics(spark, data_dir).select(*HISTOGRAM_COLUMNS)),
+        HISTOGRAM_COLUMNS,
+    )
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,26 @@ from collections.abc import Sequence
 
 from draftroom.football import GAME_MEASURES
 from draftroom.plans.careers_sql import GAMES
-from draftroom.plans.exploration import DRAFT_RESULTS, HISTOGRAM_COLUMNS, NUMERIC_FEATURES, ROSTER_CATEGORIES
-from draftroom.plans.prospects_sql import FIRST_MEASUREMENTS, KEYED_DRAFTS, PROSPECT_TABLE, WIDE_COLLEGE_STATS, each
+from draftroom.plans.exploration import (
+    DRAFT_RESULTS,
+    HISTOGRAM_COLUMNS,
+    NUMERIC_FEATURES,
+    ROSTER_CATEGORIES,
+)
+from draftroom.plans.prospects_sql import (
+    FIRST_MEASUREMENTS,
+    KEYED_DRAFTS,
+    PROSPECT_TABLE,
+    WIDE_COLLEGE_STATS,
+    each,
+)
 
 
 def _profile(dataset: str, rows: str) -> str:
     return f"""
         SELECT '{dataset}' AS dataset, column_name,
-               CASE column_type WHEN 'VARCHAR' THEN 'text' WHEN 'DOUBLE' THEN 'float' ELSE 'integer' END AS kind,
+               CASE column_type WHEN 'VARCHAR' THEN 'text' WHEN 'DOUBLE' THEN 'float'
+                   ELSE 'integer' END AS kind,
                n_rows - n_values AS n_nulls, n_rows
         FROM (
             UNPIVOT (SELECT count(*) AS n_rows, count(COLUMNS(*)) FROM ({rows}))
@@ -57,7 +69,8 @@ TOP_CORRELATED_PAIRS = f"""
     FROM (
         SELECT column_a || '-' || column_b AS pair, round(abs(corr), 9) AS strength
         FROM ({CORRELATION_MATRIX})
-        WHERE column_a <> column_b AND column_a NOT IN {DRAFT_RESULTS} AND column_b NOT IN {DRAFT_RESULTS}
+        WHERE column_a <> column_b AND column_a NOT IN {DRAFT_RESULTS}
+            AND column_b NOT IN {DRAFT_RESULTS}
     )
     WHERE strength > 0.5 AND strength < 1
     QUALIFY place <= 5
@@ -76,13 +89,16 @@ PROSPECT_HISTOGRAMS = f"""
     ),
     bins AS (
         SELECT column_name, count(*) AS total, unnest(range(1, 9))::INTEGER AS bin,
-               min(x) - IF(min(x) = max(x), 0.5, 0) AS lo, max(x) + IF(min(x) = max(x), 0.5, 0) AS hi
+               min(x) - IF(min(x) = max(x), 0.5, 0) AS lo,
+               max(x) + IF(min(x) = max(x), 0.5, 0) AS hi
         FROM cells GROUP BY column_name
     )
-    SELECT b.column_name, bin, lo + (bin - 1) * (hi - lo) / 8 AS bin_start, lo + bin * (hi - lo) / 8 AS bin_end,
+    SELECT b.column_name, bin, lo + (bin - 1) * (hi - lo) / 8 AS bin_start,
+           lo + bin * (hi - lo) / 8 AS bin_end,
            count(x) AS n_rows, count(x) / (total * (hi - lo) / 8) AS density
     FROM bins b
-    LEFT JOIN cells c ON c.column_name = b.column_name AND least(1 + floor(8 * (x - lo) / (hi - lo)), 8) = bin
+    LEFT JOIN cells c
+        ON c.column_name = b.column_name AND least(1 + floor(8 * (x - lo) / (hi - lo)), 8) = bin
     GROUP BY b.column_name, bin, lo, hi, total
 """
 

@@ -43,7 +43,9 @@ def with_traits(prospects: DataFrame) -> DataFrame:
         {
             "height": height_in_inches("height").cast("double"),
             "position_group": map_categories("pos", DRAFT_POSITION_GROUPS),
-            "age_bin": bin_by_thresholds(F.col("age"), AGE_THRESHOLDS, AGE_BINS, missing=USUAL_AGE_BIN),
+            "age_bin": bin_by_thresholds(
+                F.col("age"), AGE_THRESHOLDS, AGE_BINS, missing=USUAL_AGE_BIN
+            ),
         }
     )
 
@@ -53,9 +55,14 @@ def learn_college_tiers(prospects: DataFrame) -> DataFrame:
     colleges = materialize(
         prospects.where("college IS NOT NULL")
         .groupBy("college")
-        .agg(F.count("*").alias("n_prospects"), F.count_if(F.col("round") != UNDRAFTED).alias("n_drafted"))
+        .agg(
+            F.count("*").alias("n_prospects"),
+            F.count_if(F.col("round") != UNDRAFTED).alias("n_drafted"),
+        )
+    )
+    return colleges.withColumn(
+        "college_tier", tier(F.col("n_drafted"), count_quartiles(colleges, "n_drafted"))
     )
-    return colleges.withColumn("college_tier", tier(F.col("n_drafted"), count_quartiles(colleges, "n_drafted")))
 
 
 @dataclass(frozen=True)
@@ -76,7 +83,9 @@ class Completion:
 
     def apply(self, traits: DataFrame) -> DataFrame:
         """Add `college_tier`, the lowest for a college never seen, and fill the gaps that can be filled."""
-        known_or_lowest = F.when(F.isnotnull("college"), F.coalesce("college_tier", F.lit(LOWEST_TIER)))
+        known_or_lowest = F.when(
+            F.isnotnull("college"), F.coalesce("college_tier", F.lit(LOWEST_TIER))
+        )
         tiered = lookup(traits, self.tiers, ["college"]).withColumn("college_tier", known_or_lowest)
         return fill_from_groups(tiered, self.fills, ["position_group"])
 
@@ -111,22 +120,30 @@ def college_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def college_size_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pick's college, by name if it has exceptionally many picks, and otherwise as a size class."""
     picks = missing_to_null(read_table(spark, data_dir, "drafts").select("row_no", "college"))
-    group = size_class(F.col("college"), F.col("zscore"), middle="Mid-sized School", small="Small School")
+    group = size_class(
+        F.col("college"), F.col("zscore"), middle="Mid-sized School", small="Small School"
+    )
     scored = lookup(picks, frequency_scores(picks, "college"), ["college"])
     return scored.select("row_no", "college", "n_rows", "zscore", group.alias("college_group"))
 
 
 def position_group_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, deviation and resulting fill value of each measurement per position group."""
-    moments = group_moments(with_traits(prospects_without_metrics(spark, data_dir)), ["position_group"], MEASUREMENTS)
+    moments = group_moments(
+        with_traits(prospects_without_metrics(spark, data_dir)), ["position_group"], MEASUREMENTS
+    )
     return moments.withColumn("fill_value", F.expr("mean - deviation"))
 
 
 def imputation_share_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per round and measurement: how much of what models see was filled in, and how that moves the mean."""
     traits = materialize(with_traits(prospects_without_metrics(spark, data_dir)))
-    rows = Completion.learn(traits).complete_rows(traits.select("*", *for_each(MEASUREMENTS, "{0}", "observed_{}")))
-    cells = (f"struct('{m}' AS measure, observed_{m} AS observed, {m} AS used)" for m in MEASUREMENTS)
+    rows = Completion.learn(traits).complete_rows(
+        traits.select("*", *for_each(MEASUREMENTS, "{0}", "observed_{}"))
+    )
+    cells = (
+        f"struct('{m}' AS measure, observed_{m} AS observed, {m} AS used)" for m in MEASUREMENTS
+    )
     return (
         rows.selectExpr("round", f"inline(array({', '.join(cells)}))")
         .groupBy("round", "measure")
@@ -143,7 +160,11 @@ def imputation_share_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the mean, the mean minus a deviation and the median of a position group lie from its values."""
     traits = with_traits(prospects_without_metrics(spark, data_dir))
-    return fill_rule_errors(materialize(traits.select("position_group", *MEASUREMENTS)), ["position_group"], MEASUREMENTS)
+    return fill_rule_errors(
+        materialize(traits.select("position_group", *MEASUREMENTS)),
+        ["position_group"],
+        MEASUREMENTS,
+    )
 
 
 QUERIES = (

@@ -11,7 +11,8 @@ TRAITS = f"""
                END AS height
            ),
            {mapped("pos", DRAFT_POSITION_GROUPS)} AS position_group,
-           CASE WHEN age < 22 THEN 'under_22yo' WHEN age >= 24 THEN 'over_23yo' ELSE '22-23yo' END AS age_bin
+           CASE WHEN age < 22 THEN 'under_22yo' WHEN age >= 24 THEN 'over_23yo' ELSE '22-23yo' END
+               AS age_bin
     FROM ({PROSPECT_TABLE})
 """
 
@@ -19,7 +20,8 @@ TRAITS = f"""
 def with_features(learned_from: str = "true") -> str:
     """A WITH clause in which tiers and fills are learned from the prospects that meet a condition.
 
-    `filled` applies them to all prospects, and `complete` holds those that meet the condition and have no gap.
+    `filled` applies them to all prospects, and `complete` holds those that meet the condition and
+    have no gap.
     """
     return f"""
         WITH traits AS ({TRAITS}),
@@ -57,7 +59,9 @@ def _measurements(rows: str) -> str:
     """
 
 
-PROSPECT_TRAITS = f"SELECT prospect_id, height::INTEGER AS inches, position_group, age_bin FROM ({TRAITS})"
+PROSPECT_TRAITS = (
+    f"SELECT prospect_id, height::INTEGER AS inches, position_group, age_bin FROM ({TRAITS})"
+)
 
 COLLEGE_TIERS = f"{with_features()} SELECT * FROM tiers"
 

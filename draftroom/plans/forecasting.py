@@ -22,7 +22,14 @@ from draftroom.operators.evaluation import regression_scores, with_rounded_hits
 from draftroom.operators.ordering import with_position
 from draftroom.operators.split import TEST, TRAIN
 from draftroom.plans.features import read_traits
-from draftroom.plans.preparation import SEED, TEST_SHARE, Preparation, history_and_new_class, prepare_all, with_split
+from draftroom.plans.preparation import (
+    SEED,
+    TEST_SHARE,
+    Preparation,
+    history_and_new_class,
+    prepare_all,
+    with_split,
+)
 from draftroom.plans.prospects import ProspectSources
 from draftroom.session import concurrently
 from draftroom.sources.locations import Location
@@ -43,7 +50,9 @@ def round_training(rows: DataFrame, features: Sequence[str]) -> AbstractContextM
 
 def predict_rounds(predictor: Predictor, rows: DataFrame, *others: str) -> DataFrame:
     """Each split prospect's `actual` and `predicted` round."""
-    return predictor.predict(rows).selectExpr("prospect_id", "split", "round AS actual", "predicted", *others)
+    return predictor.predict(rows).selectExpr(
+        "prospect_id", "split", "round AS actual", "predicted", *others
+    )
 
 
 def round_densities(scored: DataFrame) -> DataFrame:
@@ -59,15 +68,27 @@ class RoundModel:
     forest: Regressor
 
     @classmethod
-    def fit(cls, preparation: Preparation, rows: DataFrame, *, max_depth: int = DEFAULT_DEPTH, seed: int = SEED) -> "RoundModel":
+    def fit(
+        cls,
+        preparation: Preparation,
+        rows: DataFrame,
+        *,
+        max_depth: int = DEFAULT_DEPTH,
+        seed: int = SEED,
+    ) -> "RoundModel":
         """Fit on all of the prepared `rows`."""
         with round_training(rows, preparation.features) as training:
             return cls(preparation, fit_forest_regressor(training, max_depth=max_depth, seed=seed))
 
     def save(self, spark: SparkSession, target: str) -> None:
-        """Save as round_model in `target`. Readers get the earlier model until this one is complete."""
+        """Save as round_model in `target`.
+
+        Readers get the earlier model until this one is complete.
+        """
         with new_version(spark, f"{target}/round_model") as folder:
-            trees = [partial(self.forest.model.save, f"{folder}/forest")] if self.forest.model else []
+            trees = (
+                [partial(self.forest.model.save, f"{folder}/forest")] if self.forest.model else []
+            )
             concurrently(spark, partial(self.preparation.save, folder), *trees)
 
     @classmethod
@@ -87,12 +108,16 @@ class RoundModel:
 
 
 def run_forecast(
-    spark: SparkSession, sources: ProspectSources, target: str, test_share: float = TEST_SHARE, seed: int = SEED
+    spark: SparkSession,
+    sources: ProspectSources,
+    target: str,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Train the forest on the raw sources, and return each prospect's actual and predicted round.
 
-    `target` receives the model, the predictions, the ranked features, and for the test rows their scores,
-    which rounded predictions hit, and the densities of actual and predicted rounds.
+    `target` receives the model, the predictions, the ranked features, and for the test rows their
+    scores, which rounded predictions hit, and the densities of actual and predicted rounds.
     """
     preparation, prepared = Preparation.learn(read_traits(spark, sources))
     rows = with_split(prepared, test_share, seed)
@@ -119,15 +144,23 @@ def rank_class(traits: DataFrame, model_folder: str, target: str) -> DataFrame:
     """Score a draft class with a saved model and store it as ranked_class, earliest predicted round first."""
     model = RoundModel.load(traits.sparkSession, model_folder)
     scores = materialize(model.score(traits, ["prospect_id", "round"]))
-    ranked = with_position(scores, [F.asc_nulls_last("predicted"), "prospect_id"], "position").selectExpr(
-        "prospect_id", "round AS actual", "scored", "predicted", "IF(scored, position + 1, NULL) AS place"
+    ranked = with_position(
+        scores, [F.asc_nulls_last("predicted"), "prospect_id"], "position"
+    ).selectExpr(
+        "prospect_id",
+        "round AS actual",
+        "scored",
+        "predicted",
+        "IF(scored, position + 1, NULL) AS place",
     )
     return store(ranked, target, "ranked_class")
 
 
 def forecast_round(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each complete prospect's actual round and the forest's estimate, for training and test rows."""
-    return run_forecast(spark, ProspectSources.in_folder(spark, data_dir), target or new_folder(spark, "forecast"))
+    return run_forecast(
+        spark, ProspectSources.in_folder(spark, data_dir), target or new_folder(spark, "forecast")
+    )
 
 
 def fit_round_model(spark: SparkSession, data_dir: str) -> RoundModel:
@@ -144,8 +177,9 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The round forecast with the split made first, so that tiers, fills and scaling never see a test row.
 
-    `forecast_round` tiers colleges by the draft results of all prospects, test rows included, which flatters
-    its test scores. Here every prospect gets a row, with a null prediction if their gaps cannot be filled.
+    `forecast_round` tiers colleges by the draft results of all prospects, test rows included, which
+    flatters its test scores. Here every prospect gets a row, with a null prediction if their gaps
+    cannot be filled.
     """
     traits = with_split(read_traits(spark, ProspectSources.in_folder(spark, data_dir)))
     model = RoundModel.fit(*Preparation.learn(traits.where(IS_TRAIN)))
@@ -156,7 +190,9 @@ def forecast_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_new_class(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The newest draft class ranked by a model that was trained on earlier years only, saved and loaded."""
     target = target or new_folder(spark, "new-class")
-    history, new_class = history_and_new_class(read_traits(spark, ProspectSources.in_folder(spark, data_dir)))
+    history, new_class = history_and_new_class(
+        read_traits(spark, ProspectSources.in_folder(spark, data_dir))
+    )
     train_round_model(history, target)
     return rank_class(new_class, target, target)
 

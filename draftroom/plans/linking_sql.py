@@ -10,10 +10,13 @@ LINK_INPUTS = f"""
         FROM combine_results WHERE year BETWEEN 2005 AND 2013
         UNION ALL
         SELECT 'career', player_code, first_name, last_name, position, year, team_name, NULL
-        FROM ({CAREER_PROFILES}) WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND position IS NOT NULL
+        FROM ({CAREER_PROFILES})
+        WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND position IS NOT NULL
     )
-    SELECT side, record_id, replace(lower(given), '.', '') AS first_name, replace(lower(family), '.', '') AS last_name,
-           rolled AS position, {mapped("rolled", STANDARD_POSITION_GROUPS)} AS position_group, year, college, round
+    SELECT side, record_id, replace(lower(given), '.', '') AS first_name,
+           replace(lower(family), '.', '') AS last_name,
+           rolled AS position, {mapped("rolled", STANDARD_POSITION_GROUPS)} AS position_group, year,
+           college, round
     FROM (SELECT *, {mapped("code", STANDARD_POSITIONS)} AS rolled FROM records)
 """
 
@@ -35,12 +38,14 @@ WITH_LINKS = f"""
         FROM results r JOIN careers c ON c.first_name = r.first_name AND c.last_name = r.last_name
     ),
     decided AS (
-        SELECT row_no, pass_no, n_namesakes, max(player_code) AS player_code, count(*) AS n_candidates
+        SELECT row_no, pass_no, n_namesakes, max(player_code) AS player_code,
+               count(*) AS n_candidates
         FROM (SELECT * FROM pairs QUALIFY pass_no = min(pass_no) OVER (PARTITION BY row_no))
         GROUP BY row_no, pass_no, n_namesakes
     ),
     links AS (
-        SELECT r.record_id AS row_no, r.round, d.* EXCLUDE (row_no), [1, 2, 3, 4, 5, 7, 6][d.pass_no] AS match_rule
+        SELECT r.record_id AS row_no, r.round, d.* EXCLUDE (row_no),
+               [1, 2, 3, 4, 5, 7, 6][d.pass_no] AS match_rule
         FROM results r LEFT JOIN decided d ON d.row_no = r.record_id
     )
 """
@@ -61,7 +66,8 @@ LINK_LEFTOVERS = f"""
     leftovers AS (
         SELECT side, record_id, first_name, last_name, year,
                (SELECT count(*) FROM inputs o
-                WHERE o.side <> i.side AND o.first_name = i.first_name AND o.last_name = i.last_name) AS n_namesakes
+                WHERE o.side <> i.side AND o.first_name = i.first_name
+                    AND o.last_name = i.last_name) AS n_namesakes
         FROM inputs i
         WHERE CASE side WHEN 'combine' THEN record_id NOT IN (SELECT row_no FROM decided)
                         ELSE record_id NOT IN (SELECT player_code FROM decided) END

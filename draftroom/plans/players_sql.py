@@ -29,7 +29,8 @@ PLAYERS_FINAL = f"""
             ORDER BY row_no DESC NULLS LAST, player_code DESC NULLS LAST
         ) = 1
     )
-    SELECT k.* EXCLUDE (position_group), {mapped("k.position_group", SIDES_OF_BALL)} AS side_of_ball,
+    SELECT k.* EXCLUDE (position_group),
+           {mapped("k.position_group", SIDES_OF_BALL)} AS side_of_ball,
            coalesce(p.team_name, c.college) AS college, p.conference, p.class,
            coalesce({WITHOUT_NAN.format("p.height")}, c.heightinchestotal) AS height,
            coalesce(c.weight, {WITHOUT_NAN.format("p.weight")}) AS weight,

@@ -3,7 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftroom.football import POSITION_CORRECTIONS, SIDES_OF_BALL, STANDARD_POSITION_GROUPS, STANDARD_POSITIONS
+from draftroom.football import (
+    POSITION_CORRECTIONS,
+    SIDES_OF_BALL,
+    STANDARD_POSITION_GROUPS,
+    STANDARD_POSITIONS,
+)
 from draftroom.functions.categories import map_categories, recode
 from draftroom.sources.tables import read_table
 

@@ -1,12 +1,21 @@
 """The results of `positions` in plain SQL."""
 
-from draftroom.football import POSITION_CORRECTIONS, SIDES_OF_BALL, STANDARD_POSITION_GROUPS, STANDARD_POSITIONS
+from draftroom.football import (
+    POSITION_CORRECTIONS,
+    SIDES_OF_BALL,
+    STANDARD_POSITION_GROUPS,
+    STANDARD_POSITIONS,
+)
 from draftroom.functions.categories import Taxonomy
 
 
 def mapped(code: str, taxonomy: Taxonomy) -> str:
     """The group of `taxonomy` that lists the value of the expression `code`."""
-    cases = (f"WHEN '{member}' THEN '{group}'" for group, members in taxonomy.items() for member in members)
+    cases = (
+        f"WHEN '{member}' THEN '{group}'"
+        for group, members in taxonomy.items()
+        for member in members
+    )
     return f"CASE {code} {' '.join(cases)} END"
 
 

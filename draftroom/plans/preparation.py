@@ -43,21 +43,36 @@ class Preparation:
 
     @classmethod
     def learn(cls, traits: DataFrame) -> tuple["Preparation", DataFrame]:
-        """Learn from `traits`. Also returns their complete rows, prepared, as id, round and features."""
+        """Learn from `traits`.
+
+        Also returns their complete rows, prepared, as id, round and features.
+        """
         completion = Completion.learn(traits)
-        rows = materialize(completion.complete_rows(traits).select("prospect_id", "round", *NUMERIC_FEATURES, *ENCODED))
+        rows = materialize(
+            completion.complete_rows(traits).select(
+                "prospect_id", "round", *NUMERIC_FEATURES, *ENCODED
+            )
+        )
         scaler, encoder = concurrently(
-            traits.sparkSession, partial(Scaler.learn, rows, SCALED), partial(Encoder.learn, rows, ENCODED)
+            traits.sparkSession,
+            partial(Scaler.learn, rows, SCALED),
+            partial(Encoder.learn, rows, ENCODED),
         )
         return cls(completion, scaler, encoder), encoder.apply(scaler.apply(rows)).drop(*ENCODED)
 
     @property
     def features(self) -> list[str]:
-        """The names of the model's inputs, in order. Identifiers, year, pick, team and round are not among them."""
+        """The names of the model's inputs, in order.
+
+        Identifiers, year, pick, team and round are not among them.
+        """
         return [*NUMERIC_FEATURES, *self.encoder.names()]
 
     def apply(self, traits: DataFrame) -> DataFrame:
-        """Prepare any prospects, each independently of the others. Gaps that cannot be filled stay null."""
+        """Prepare any prospects, each independently of the others.
+
+        Gaps that cannot be filled stay null.
+        """
         return self.encoder.apply(self.scaler.apply(self.completion.apply(traits)))
 
     def save(self, folder: str) -> None:
@@ -68,14 +83,20 @@ class Preparation:
             partial(self.completion.tiers.write.parquet, f"{folder}/tiers"),
             partial(self.completion.fills.write.parquet, f"{folder}/fills"),
         )
-        learned = {"features": self.features, "moments": self.scaler.moments, "indicators": self.encoder.indicators}
+        learned = {
+            "features": self.features,
+            "moments": self.scaler.moments,
+            "indicators": self.encoder.indicators,
+        }
         Location(spark, f"{folder}/features.json").publish_text(json.dumps(learned, indent=1))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Preparation":
         learned = json.loads(Location(spark, f"{folder}/features.json").read_text())
         return cls(
-            Completion(spark.read.parquet(f"{folder}/tiers"), spark.read.parquet(f"{folder}/fills")),
+            Completion(
+                spark.read.parquet(f"{folder}/tiers"), spark.read.parquet(f"{folder}/fills")
+            ),
             Scaler(learned["moments"]),
             Encoder([Indicator(*indicator) for indicator in learned["indicators"]]),
         )
@@ -88,7 +109,9 @@ def prepare_all(spark: SparkSession, data_dir: str) -> tuple[Preparation, DataFr
 
 def with_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add `split`, which divides prospects into training and test rows so that every round keeps its share."""
-    return rows.withColumn("split", Split.draw(rows, "round", "prospect_id", test_share, seed).column())
+    return rows.withColumn(
+        "split", Split.draw(rows, "round", "prospect_id", test_share, seed).column()
+    )
 
 
 def history_and_new_class(traits: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -103,10 +126,18 @@ def modeling_table(spark: SparkSession, data_dir: str, target: str | None = None
     preparation, prepared = prepare_all(spark, data_dir)
     rows = with_split(prepared)
     stored = concurrently(
-        spark, *(partial(store, rows.where(F.col("split") == part), target, f"{part}_set") for part in (TRAIN, TEST))
+        spark,
+        *(
+            partial(store, rows.where(F.col("split") == part), target, f"{part}_set")
+            for part in (TRAIN, TEST)
+        ),
+    )
+    indicators = F.concat_ws(
+        ",", *(F.when(F.expr(f"{quoted(name)} = 1"), name) for name in preparation.encoder.names())
+    )
+    return union_by_name(*stored).select(
+        "prospect_id", "round", "split", *NUMERIC_FEATURES, indicators.alias("indicators")
     )
-    indicators = F.concat_ws(",", *(F.when(F.expr(f"{quoted(name)} = 1"), name) for name in preparation.encoder.names()))
-    return union_by_name(*stored).select("prospect_id", "round", "split", *NUMERIC_FEATURES, indicators.alias("indicators"))
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +152,13 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stratified_split(spark: SparkSession, data_dir: str, test_share: float = 0.25, seed: int = SEED) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, test_share: float = 0.25, seed: int = SEED
+) -> DataFrame:
     """Every prospect as a training or test row, beside the size and test quota of their round."""
-    prospects = materialize(prospects_without_metrics(spark, data_dir).select("prospect_id", "round"))
+    prospects = materialize(
+        prospects_without_metrics(spark, data_dir).select("prospect_id", "round")
+    )
     split = Split.draw(prospects, "round", "prospect_id", test_share, seed)
     return prospects.select(
         "*",
@@ -133,14 +168,20 @@ def stratified_split(spark: SparkSession, data_dir: str, test_share: float = 0.2
     )
 
 
-def features_for_new_class(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def features_for_new_class(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The newest class prepared with tiers, fills and scaling that were learned from earlier years and saved."""
     target = target or new_folder(spark, "preparation")
-    history, new_class = history_and_new_class(read_traits(spark, ProspectSources.in_folder(spark, data_dir)))
+    history, new_class = history_and_new_class(
+        read_traits(spark, ProspectSources.in_folder(spark, data_dir))
+    )
     preparation, _ = Preparation.learn(history)
     with new_version(spark, f"{target}/preparation") as folder:
         preparation.save(folder)
-    prepared = Preparation.load(spark, current_version(spark, f"{target}/preparation")).apply(new_class)
+    prepared = Preparation.load(
+        spark, current_version(spark, f"{target}/preparation")
+    ).apply(new_class)
     return prepared.select("prospect_id", "position_group", "age_bin", "college_tier", *SCALED)
 
 

@@ -14,7 +14,8 @@ _ZSCORE = """
 def _split(rows: str, test_share: str) -> str:
     return f"""
         WITH rounds AS (
-            SELECT round, count(*) AS round_rows, sum(count(*)) OVER () AS n, ceil(n * {test_share})::BIGINT AS places
+            SELECT round, count(*) AS round_rows, sum(count(*)) OVER () AS n,
+                   ceil(n * {test_share})::BIGINT AS places
             FROM {rows} GROUP BY round
         ),
         floored AS (
@@ -23,7 +24,9 @@ def _split(rows: str, test_share: str) -> str:
             FROM rounds
         ),
         quotas AS (
-            SELECT round, round_rows, (sure + (claim <= places - sum(sure) OVER ())::INTEGER)::BIGINT AS round_test_rows
+            SELECT round, round_rows,
+                   (sure + (claim <= places - sum(sure) OVER ())::INTEGER)::BIGINT
+                       AS round_test_rows
             FROM floored
         )
         SELECT prospect_id, round,
@@ -39,11 +42,13 @@ WITH_MODEL_INPUT = f"""
     scaled AS (SELECT prospect_id, combine_participant, {each(_ZSCORE, SCALED)} FROM complete),
     splits AS ({_split("complete", "0.35")}),
     categories AS (
-        SELECT prospect_id, unnest([1, 2, 3]) AS family, unnest([pos, 'tier_' || college_tier, age_bin]) AS own
+        SELECT prospect_id, unnest([1, 2, 3]) AS family,
+               unnest([pos, 'tier_' || college_tier, age_bin]) AS own
         FROM complete
     ),
     levels AS (
-        SELECT DISTINCT family, own AS level FROM categories QUALIFY own > min(own) OVER (PARTITION BY family)
+        SELECT DISTINCT family, own AS level
+        FROM categories QUALIFY own > min(own) OVER (PARTITION BY family)
     ),
     encoded AS (
         SELECT prospect_id, list((own = level)::DOUBLE ORDER BY family, level) AS flags,
@@ -52,7 +57,8 @@ WITH_MODEL_INPUT = f"""
         GROUP BY prospect_id
     ),
     model_input AS (
-        SELECT prospect_id, round, split, {each("{0}", NUMERIC_FEATURES)}, coalesce(indicators, '') AS indicators,
+        SELECT prospect_id, round, split, {each("{0}", NUMERIC_FEATURES)},
+               coalesce(indicators, '') AS indicators,
                list_concat([{each("{0}::DOUBLE", NUMERIC_FEATURES)}], flags) AS features
         FROM splits JOIN scaled USING (prospect_id) LEFT JOIN encoded USING (prospect_id)
     )
@@ -62,7 +68,8 @@ MODELING_TABLE = f"{WITH_MODEL_INPUT} SELECT * EXCLUDE (features) FROM model_inp
 
 FEATURE_VECTORS = f"""
     {WITH_MODEL_INPUT}
-    SELECT prospect_id, round AS label, len(features)::INTEGER AS n_features, features FROM model_input
+    SELECT prospect_id, round AS label, len(features)::INTEGER AS n_features, features
+    FROM model_input
 """
 
 STRATIFIED_SPLIT = _split(f"({PROSPECT_TABLE})", "0.25")

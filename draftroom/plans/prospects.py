@@ -1,7 +1,7 @@
 """The prospect table: draft picks, combine measurements and college statistics, one wide row per prospect.
 
-The three sources share no id. A player is known by the url of their statistics page, or failing that by name
-and year; this is the `player_key`.
+The three sources share no id. A player is known by the url of their statistics page, or failing
+that by name and year; this is the `player_key`.
 """
 
 from collections.abc import Sequence
@@ -25,7 +25,18 @@ from draftroom.workspace import new_folder
 _SHARED = ("year", "player", "college", "pos")
 
 _BASE_COLUMNS = (
-    *("prospect_id", "player_key", "year", "round", "pick", "team", "player", "college", "pos", "age"),
+    *(
+        "prospect_id",
+        "player_key",
+        "year",
+        "round",
+        "pick",
+        "team",
+        "player",
+        "college",
+        "pos",
+        "age",
+    ),
     *MEASUREMENTS,
     "combine_participant",
 )
@@ -46,7 +57,9 @@ class ProspectSources(NamedTuple):
 def with_player_key(rows: DataFrame) -> DataFrame:
     """Turn the gaps of raw draft or combine rows into nulls and add `player_key`, which may be null."""
     others = [name for name in rows.columns if name != "row_no"]
-    return missing_to_null(rows).select("row_no", fallback_key("url", "player", "year").alias("player_key"), *others)
+    return missing_to_null(rows).select(
+        "row_no", fallback_key("url", "player", "year").alias("player_key"), *others
+    )
 
 
 def first_measurements(combines: DataFrame) -> DataFrame:
@@ -58,7 +71,9 @@ def first_measurements(combines: DataFrame) -> DataFrame:
 def college_cells(stats: DataFrame) -> DataFrame:
     """Raw statistics rows as (`player_key`, `metric`, `value`), without those that lack a url or a label."""
     usable = missing_to_null(stats).where("url IS NOT NULL AND stat IS NOT NULL")
-    return usable.select(F.col("url").alias("player_key"), metric_name("stat").alias("metric"), "value")
+    return usable.select(
+        F.col("url").alias("player_key"), metric_name("stat").alias("metric"), "value"
+    )
 
 
 def read_drafts(spark: SparkSession, path: str) -> DataFrame:
@@ -71,7 +86,9 @@ def read_combines(spark: SparkSession, path: str) -> DataFrame:
     return first_measurements(with_player_key(read_source(spark, path, schemas.COMBINES)))
 
 
-def read_college_stats(spark: SparkSession, path: str, metrics: Sequence[str] | None = None) -> DataFrame:
+def read_college_stats(
+    spark: SparkSession, path: str, metrics: Sequence[str] | None = None
+) -> DataFrame:
     """One row per player of a long statistics file, with the greatest value of each metric, or 0.
 
     Without `metrics` there is one column per metric found, sorted by name.
@@ -81,9 +98,18 @@ def read_college_stats(spark: SparkSession, path: str, metrics: Sequence[str] |
 
 
 def read_model_metrics(spark: SparkSession, path: str) -> DataFrame:
-    """The college metrics that models use, per player. Cells of other metrics are dropped at the scan."""
+    """The college metrics that models use, per player.
+
+    Cells of other metrics are dropped at the scan.
+    """
     cells = college_cells(read_source(spark, path, schemas.COLLEGE_STATS))
-    return pivot_max(cells.where(F.col("metric").isin(*MODEL_METRICS)), "player_key", "metric", "value", MODEL_METRICS)
+    return pivot_max(
+        cells.where(F.col("metric").isin(*MODEL_METRICS)),
+        "player_key",
+        "metric",
+        "value",
+        MODEL_METRICS,
+    )
 
 
 def merge_prospects(drafts: DataFrame, measurements: DataFrame) -> DataFrame:
@@ -91,8 +117,12 @@ def merge_prospects(drafts: DataFrame, measurements: DataFrame) -> DataFrame:
 
     Every keyed pick gives a row, even if a key repeats. Rows without a position are dropped.
     """
-    paired = outer_lookup(drafts.where("player_key IS NOT NULL"), measurements, ["player_key"], "_combine")
-    merged = coalesce_columns(paired, {name: (name, f"{name}_combine") for name in _SHARED}).withColumns(
+    paired = outer_lookup(
+        drafts.where("player_key IS NOT NULL"), measurements, ["player_key"], "_combine"
+    )
+    merged = coalesce_columns(
+        paired, {name: (name, f"{name}_combine") for name in _SHARED}
+    ).withColumns(
         {
             "prospect_id": F.coalesce(tagged_id("d", "row_no"), tagged_id("c", "row_no_combine")),
             "age": F.col("age").try_cast("int"),
@@ -110,17 +140,23 @@ def with_college_metrics(rows: DataFrame, metrics: DataFrame) -> DataFrame:
 
 def build_prospects(spark: SparkSession, sources: ProspectSources) -> DataFrame:
     """The prospect table as one lazy plan over the sources."""
-    merged = merge_prospects(read_drafts(spark, sources.drafts), read_combines(spark, sources.combines))
+    merged = merge_prospects(
+        read_drafts(spark, sources.drafts), read_combines(spark, sources.combines)
+    )
     return with_college_metrics(merged, read_model_metrics(spark, sources.college_stats))
 
 
 def prospects_without_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the prospect table, for jobs that need no college statistics."""
-    drafts, combines = (with_player_key(read_table(spark, data_dir, table)) for table in ("drafts", "combines"))
+    drafts, combines = (
+        with_player_key(read_table(spark, data_dir, table)) for table in ("drafts", "combines")
+    )
     return merge_prospects(drafts, first_measurements(combines))
 
 
-def load_sources(spark: SparkSession, sources: ProspectSources) -> tuple[DataFrame, DataFrame, DataFrame]:
+def load_sources(
+    spark: SparkSession, sources: ProspectSources
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three sources as loaded: keyed picks, first measurements, and all usual college metrics."""
     return (
         read_drafts(spark, sources.drafts),

@@ -32,14 +32,19 @@ def validate_sources(spark: SparkSession, data_dir: str, target: str | None = No
         F.sum("n").alias("n"), F.count("*").alias("n_distinct")
     )
     roster_teams = _counted(
-        rosters, "team_code", F.expr("first_name IS NULL OR last_name IS NULL OR position IS NULL AS incomplete")
+        rosters,
+        "team_code",
+        F.expr("first_name IS NULL OR last_name IS NULL OR position IS NULL AS incomplete"),
     )
     report = union_by_name(
         _checks(
             _counted(with_player_key(drafts), "player_key"),
             {"draft_no_key": "IF(player_key IS NULL, n, 0)", "draft_repeated_key": repeats_of_key},
         ),
-        _checks(_counted(with_player_key(combines), "player_key"), {"combine_repeated_key": repeats_of_key}),
+        _checks(
+            _counted(with_player_key(combines), "player_key"),
+            {"combine_repeated_key": repeats_of_key},
+        ),
         _checks(
             _with_known(roster_teams, teams, "team_code"),
             {"roster_incomplete": "IF(incomplete, n, 0)", "roster_unknown_team": "IF(known, 0, n)"},
@@ -65,11 +70,17 @@ def _with_known(counts: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 def _checks(counts: DataFrame, failures: Mapping[str, str]) -> DataFrame:
-    """One report row per check. Each row of `counts` stands for `n` rows, of which the check's SQL fail."""
+    """One report row per check.
+
+    Each row of `counts` stands for `n` rows, of which the check's SQL fail.
+    """
     totals = counts.selectExpr(
-        "coalesce(sum(n), 0) AS n_rows", *(f"coalesce(sum({failed}), 0) AS {name}" for name, failed in failures.items())
+        "coalesce(sum(n), 0) AS n_rows",
+        *(f"coalesce(sum({failed}), 0) AS {name}" for name, failed in failures.items()),
+    )
+    return totals.unpivot("n_rows", None, "check_name", "n_failed").select(
+        "check_name", "n_rows", "n_failed"
     )
-    return totals.unpivot("n_rows", None, "check_name", "n_failed").select("check_name", "n_rows", "n_failed")
 
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,23 +88,32 @@ def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = {
         "drafts": with_player_key(read_table(spark, data_dir, "drafts")),
         "combines": with_player_key(read_table(spark, data_dir, "combines")),
-        "stats": missing_to_null(read_table(spark, data_dir, "college_stats")).withColumnRenamed("url", "player_key"),
+        "stats": missing_to_null(
+            read_table(spark, data_dir, "college_stats")
+        ).withColumnRenamed("url", "player_key"),
     }
-    mentions = union_by_name(*(rows.select("player_key", F.lit(1).alias(source)) for source, rows in keyed.items()))
+    mentions = union_by_name(
+        *(rows.select("player_key", F.lit(1).alias(source)) for source, rows in keyed.items())
+    )
     return (
         mentions.where("player_key IS NOT NULL")
         .groupBy("player_key")
-        .agg(*for_each(keyed, "int(count({0}) > 0)", "in_{}"), *for_each(keyed, "count({0})", "n_{}"))
+        .agg(
+            *for_each(keyed, "int(count({0}) > 0)", "in_{}"), *for_each(keyed, "count({0})", "n_{}")
+        )
     )
 
 
 def college_metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metric on the statistics pages: whether the wide table keeps it, its players, and their conflicts.
 
-    A conflict is a player with differing values for the metric, of which the loader keeps the greatest.
+    A conflict is a player with differing values for the metric, of which the loader keeps the
+    greatest.
     """
     cells = college_cells(read_table(spark, data_dir, "college_stats"))
-    per_player = cells.groupBy("metric", "player_key").agg(F.expr("min(value) < max(value) AS conflicting"))
+    per_player = cells.groupBy("metric", "player_key").agg(
+        F.expr("min(value) < max(value) AS conflicting")
+    )
     return per_player.groupBy("metric", F.col("metric").isin(*COLLEGE_METRICS).alias("usual")).agg(
         F.count("*").alias("n_players"), F.count_if("conflicting").alias("n_conflicts")
     )
@@ -102,22 +122,31 @@ def college_metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def prospect_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft and combine rows grouped into people: rows belong together if they share a url, or name and year.
 
-    This reunites a person whom the player key splits. A cluster with several urls points to namesakes.
+    This reunites a person whom the player key splits. A cluster with several urls points to
+    namesakes.
     """
     name_and_year = F.concat(F.col("year").cast("string"), F.lit(" "), comparable_name("player"))
     records = union_by_name(
         *(
             missing_to_null(read_table(spark, data_dir, table)).select(
-                tagged_id(tag, "row_no").alias("record_id"), "url", name_and_year.alias("name_and_year")
+                tagged_id(tag, "row_no").alias("record_id"),
+                "url",
+                name_and_year.alias("name_and_year"),
             )
             for table, tag in (("drafts", "d"), ("combines", "c"))
         )
     )
-    clustered = materialize(cluster_by_shared_keys(records, "record_id", "url", "name_and_year").drop("name_and_year"))
+    clustered = materialize(
+        cluster_by_shared_keys(records, "record_id", "url", "name_and_year").drop("name_and_year")
+    )
     clusters = clustered.groupBy("cluster").agg(
-        F.min("record_id").alias("cluster_id"), F.count("*").alias("n_records"), F.count_distinct("url").alias("n_urls")
+        F.min("record_id").alias("cluster_id"),
+        F.count("*").alias("n_records"),
+        F.count_distinct("url").alias("n_urls"),
+    )
+    return lookup(clustered, clusters, ["cluster"]).select(
+        "record_id", "cluster_id", "n_records", "n_urls"
     )
-    return lookup(clustered, clusters, ["cluster"]).select("record_id", "cluster_id", "n_records", "n_urls")
 
 
 QUERIES = (validate_sources, source_overlap, college_metric_coverage, prospect_identity_clusters)

@@ -4,14 +4,18 @@ from draftroom.football import COLLEGE_METRICS
 from draftroom.plans.prospects_sql import cleaned, each, keyed
 
 SOURCE_CHECKS = f"""
-    SELECT 'draft_no_key' AS check_name, count(*) AS n_rows, count(*) - count(player_key) AS n_failed
+    SELECT 'draft_no_key' AS check_name, count(*) AS n_rows,
+           count(*) - count(player_key) AS n_failed
     FROM ({keyed("drafts")})
     UNION ALL
-    SELECT 'draft_repeated_key', count(*), count(player_key) - count(DISTINCT player_key) FROM ({keyed("drafts")})
+    SELECT 'draft_repeated_key', count(*), count(player_key) - count(DISTINCT player_key)
+    FROM ({keyed("drafts")})
     UNION ALL
-    SELECT 'combine_repeated_key', count(*), count(player_key) - count(DISTINCT player_key) FROM ({keyed("combines")})
+    SELECT 'combine_repeated_key', count(*), count(player_key) - count(DISTINCT player_key)
+    FROM ({keyed("combines")})
     UNION ALL
-    SELECT 'roster_incomplete', count(*), count(*) - count(first_name || last_name || position) FROM rosters
+    SELECT 'roster_incomplete', count(*), count(*) - count(first_name || last_name || position)
+    FROM rosters
     UNION ALL
     SELECT 'roster_unknown_team', count(*), count(*) - count(t.team_code)
     FROM rosters r LEFT JOIN teams t ON t.team_code = r.team_code
@@ -19,10 +23,12 @@ SOURCE_CHECKS = f"""
     SELECT 'team_unknown_conference', count(*), count(*) - count(c.conference_code)
     FROM teams t LEFT JOIN conferences c ON c.conference_code = t.conference_code
     UNION ALL
-    SELECT 'game_unknown_player', count(*), count(*) FILTER (player_code NOT IN (SELECT player_code FROM rosters))
+    SELECT 'game_unknown_player', count(*),
+           count(*) FILTER (player_code NOT IN (SELECT player_code FROM rosters))
     FROM player_game_stats
     UNION ALL
-    SELECT 'game_repeated_row', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM player_game_stats))
+    SELECT 'game_repeated_row', count(*),
+           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM player_game_stats))
     FROM player_game_stats
 """
 
@@ -53,9 +59,11 @@ COLLEGE_METRIC_COVERAGE = f"""
 
 IDENTITY_CLUSTERS = f"""
     WITH RECURSIVE records AS (
-        SELECT 'd' || row_no AS record_id, url, year, replace(lower(player), '.', '') AS name FROM ({cleaned("drafts")})
+        SELECT 'd' || row_no AS record_id, url, year, replace(lower(player), '.', '') AS name
+        FROM ({cleaned("drafts")})
         UNION ALL
-        SELECT 'c' || row_no, url, year, replace(lower(player), '.', '') FROM ({cleaned("combines")})
+        SELECT 'c' || row_no, url, year, replace(lower(player), '.', '')
+        FROM ({cleaned("combines")})
     ),
     connections AS (
         SELECT a.record_id AS here, b.record_id AS there FROM records a JOIN records b USING (url)

@@ -1,7 +1,8 @@
 """Reports on production per season.
 
-Each starts by summing game rows per player and season. That shrinks them before any shuffle, and leaves the
-placeholder player, who is credited with a large share of all rows, with one row a season like everyone else.
+Each starts by summing game rows per player and season. That shrinks them before any shuffle, and
+leaves the placeholder player, who is credited with a large share of all rows, with one row a season
+like everyone else.
 """
 
 from collections.abc import Sequence
@@ -20,7 +21,16 @@ from draftroom.plans.careers import with_team
 from draftroom.sources.tables import read_table
 from draftroom.workspace import materialize
 
-RUNNING_MEASURES = ("rush_att", "rush_yard", "pass_comp", "pass_yard", "rec", "rec_yards", "tackle_solo", "sack")
+RUNNING_MEASURES = (
+    "rush_att",
+    "rush_yard",
+    "pass_comp",
+    "pass_yard",
+    "rec",
+    "rec_yards",
+    "tackle_solo",
+    "sack",
+)
 CONFERENCE_MEASURES = (*YARD_MEASURES, "sack")
 HEADLINE_MEASURES = (*YARD_MEASURES, "sack", "field_goal_made")
 
@@ -28,9 +38,16 @@ _SEASON = ["player_code", "year"]
 _YARDS = f"{' + '.join(YARD_MEASURES)} AS yards"
 
 
-def season_totals(spark: SparkSession, data_dir: str, measures: Sequence[str] = GAME_MEASURES) -> DataFrame:
+def season_totals(
+    spark: SparkSession, data_dir: str, measures: Sequence[str] = GAME_MEASURES
+) -> DataFrame:
     """The number of game rows and the sum of each measure, per player and season."""
-    return group_sums(read_table(spark, data_dir, "player_game_stats"), _SEASON, measures, F.count("*").alias("n_rows"))
+    return group_sums(
+        read_table(spark, data_dir, "player_game_stats"),
+        _SEASON,
+        measures,
+        F.count("*").alias("n_rows"),
+    )
 
 
 def career_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +70,18 @@ def season_over_season(spark: SparkSession, data_dir: str) -> DataFrame:
 def conference_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production per season and conference, by the team that each player was last listed with that season.
 
-    Players whose conference cannot be traced form one group per season, so every game row counts once.
+    Players whose conference cannot be traced form one group per season, so every game row counts
+    once.
     """
-    rosters, teams, conferences = (read_table(spark, data_dir, name) for name in ("rosters", "teams", "conferences"))
+    rosters, teams, conferences = (
+        read_table(spark, data_dir, name) for name in ("rosters", "teams", "conferences")
+    )
     listed = keep_last(rosters, _SEASON, ["row_no"]).select(*_SEASON, "team_code")
-    seasons = with_team(season_totals(spark, data_dir, CONFERENCE_MEASURES).join(listed, _SEASON, "left"), teams, conferences)
+    seasons = with_team(
+        season_totals(spark, data_dir, CONFERENCE_MEASURES).join(listed, _SEASON, "left"),
+        teams,
+        conferences,
+    )
     return group_sums(
         seasons,
         ["year", "conference_code", "conference"],
@@ -69,23 +93,36 @@ def conference_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_leaders(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """The leading players of each season in each headline measure, ties going to the lower code."""
-    totals = to_long(season_totals(spark, data_dir, HEADLINE_MEASURES), _SEASON, HEADLINE_MEASURES, "measure")
+    totals = to_long(
+        season_totals(spark, data_dir, HEADLINE_MEASURES), _SEASON, HEADLINE_MEASURES, "measure"
+    )
     leaders = top_per_group(totals, ["year", "measure"], [F.desc("value"), "player_code"], places)
     return leaders.selectExpr("year", "measure", "place", "player_code", "value AS total")
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of players, games and appearances, per season and overall."""
-    counted = {"n_players": ["player_code"], "n_games": ["game_code"], "n_appearances": ["player_code", "game_code"]}
-    return approximate_distinct_counts(read_table(spark, data_dir, "player_game_stats"), "year", counted)
+    counted = {
+        "n_players": ["player_code"],
+        "n_games": ["game_code"],
+        "n_appearances": ["player_code", "game_code"],
+    }
+    return approximate_distinct_counts(
+        read_table(spark, data_dir, "player_game_stats"), "year", counted
+    )
 
 
 def approx_career_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players who gained yards, cut into four tiers at sketched quartiles of their career yards."""
-    totals = group_sums(read_table(spark, data_dir, "player_game_stats"), ["player_code"], YARD_MEASURES)
+    totals = group_sums(
+        read_table(spark, data_dir, "player_game_stats"), ["player_code"], YARD_MEASURES
+    )
     gainers = materialize(totals.selectExpr("player_code", _YARDS).where("yards > 0"))
     edges = approximate_quartiles(gainers, "yards") or [0, 0, 0]
-    shown = (F.lit(edge).cast("bigint").alias(f"edge_{percent}") for percent, edge in zip((25, 50, 75), edges))
+    shown = (
+        F.lit(edge).cast("bigint").alias(f"edge_{percent}")
+        for percent, edge in zip((25, 50, 75), edges)
+    )
     return gainers.select("*", *shown, tier(F.col("yards"), edges).alias("tier"))
 
 

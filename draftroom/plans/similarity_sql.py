@@ -17,7 +17,8 @@ _WITH_MEDIANS = f"""
         GROUP BY a.prospect_id
     ),
     medians AS (
-        SELECT n.prospect_id, {each("CASE WHEN 2 * count({0}) >= count(*) THEN median({0}) END AS {0}", DRILLS)}
+        SELECT n.prospect_id,
+               {each("CASE WHEN 2 * count({0}) >= count(*) THEN median({0}) END AS {0}", DRILLS)}
         FROM nearest n JOIN sized ON sized.prospect_id = n.neighbour_id
         GROUP BY n.prospect_id
     )
@@ -26,7 +27,8 @@ _WITH_MEDIANS = f"""
 DRILLS_FILLED_FROM_NEIGHBOURS = f"""
     {_WITH_MEDIANS}
     SELECT prospect_id, {each("coalesce(t.{0}, m.{0}) AS {0}", DRILLS)},
-           list_sum([{each("(t.{0} IS NULL AND m.{0} IS NOT NULL)::INTEGER", DRILLS)}])::INTEGER AS n_filled
+           list_sum([{each("(t.{0} IS NULL AND m.{0} IS NOT NULL)::INTEGER", DRILLS)}])::INTEGER
+               AS n_filled
     FROM traits t LEFT JOIN medians m USING (prospect_id)
 """
 

@@ -23,7 +23,8 @@ PARSED_DRAFT_LIST = f"""
         FROM split
     )
     SELECT row_no, status, row_number() OVER (ORDER BY row_no) - 1 AS row_index,
-           fields[1]::INTEGER AS year, fields[2] AS name, fields[3] AS position, fields[4] AS college,
+           fields[1]::INTEGER AS year, fields[2] AS name, fields[3] AS position,
+           fields[4] AS college,
            fields[5]::INTEGER AS round, fields[6]::INTEGER AS pick
     FROM judged WHERE status = 'ok'
     UNION ALL BY NAME

@@ -12,7 +12,13 @@ from draftroom.models.training import TrainingSet
 from draftroom.operators.evaluation import regression_scores
 from draftroom.operators.selection import eliminate_backwards
 from draftroom.plans.features import Completion, read_traits
-from draftroom.plans.forecasting import IS_TEST, IS_TRAIN, RoundModel, predict_rounds, round_training
+from draftroom.plans.forecasting import (
+    IS_TEST,
+    IS_TRAIN,
+    RoundModel,
+    predict_rounds,
+    round_training,
+)
 from draftroom.plans.preparation import SCALED, prepare_all, with_split
 from draftroom.plans.prospects import ProspectSources
 from draftroom.session import concurrently
@@ -32,7 +38,10 @@ def lasso_feature_selection(
     def coefficients(alpha: float, training: TrainingSet) -> list[tuple]:
         lasso = fit_lasso(training, alpha)
         (weights, intercept), r2 = linear_weights(lasso), _test_scores(lasso, rows).r2
-        return [(alpha, name, weight, abs(weight) > _SMALLEST_COEFFICIENT, intercept, r2) for name, weight in weights.items()]
+        return [
+            (alpha, name, weight, abs(weight) > _SMALLEST_COEFFICIENT, intercept, r2)
+            for name, weight in weights.items()
+        ]
 
     with round_training(rows.where(IS_TRAIN), preparation.features) as shared:
         fits = concurrently(spark, *(partial(coefficients, alpha, shared) for alpha in alphas))
@@ -48,7 +57,10 @@ def eliminate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_forest(
-    spark: SparkSession, data_dir: str, target: str | None = None, depths: Sequence[int] = (4, 7, 10)
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    depths: Sequence[int] = (4, 7, 10),
 ) -> DataFrame:
     """Choose the forest's depth on a quarter of the training rows, then refit, save and test the winner."""
     preparation, prepared = prepare_all(spark, data_dir)
@@ -59,15 +71,28 @@ def tune_forest(
         return _test_scores(fit_forest_regressor(training, max_depth=depth), trial_rows)
 
     with round_training(trial_rows.where(IS_TRAIN), preparation.features) as shared:
-        trials = dict(zip(depths, concurrently(spark, *(partial(validate, depth, shared) for depth in depths))))
+        trials = dict(
+            zip(
+                depths, concurrently(spark, *(partial(validate, depth, shared) for depth in depths))
+            )
+        )
     best = min(depths, key=lambda depth: (trials[depth].mse or 0.0, depth))
 
     model = RoundModel.fit(preparation, rows.where(IS_TRAIN), max_depth=best)
     tested, _ = concurrently(
-        spark, partial(_test_scores, model.forest, rows), partial(model.save, spark, target or new_folder(spark, "tuned"))
+        spark,
+        partial(_test_scores, model.forest, rows),
+        partial(model.save, spark, target or new_folder(spark, "tuned")),
     )
     report = [
-        (depth, shared.size, trial.n_rows, trial.mse, depth == best, tested.r2 if depth == best else None)
+        (
+            depth,
+            shared.size,
+            trial.n_rows,
+            trial.mse,
+            depth == best,
+            tested.r2 if depth == best else None,
+        )
         for depth, trial in trials.items()
     ]
     schema = "max_depth int, n_fit bigint, n_validation bigint, validation_mse double, chosen boolean, test_r2 double"

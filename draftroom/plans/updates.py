@@ -26,8 +26,9 @@ from draftroom.workspace import materialize, new_folder
 class ProspectStore:
     """A stored prospect table that picks and combine rows can be merged into, in any order and portions.
 
-    A prospect row does not tell which source each value came from, so the source rows are stored beside it.
-    A merge rebuilds the players that the new rows touch from those, and leaves all others alone.
+    A prospect row does not tell which source each value came from, so the source rows are stored
+    beside it. A merge rebuilds the players that the new rows touch from those, and leaves all
+    others alone.
     """
 
     def __init__(self, spark: SparkSession, target: str):
@@ -39,32 +40,46 @@ class ProspectStore:
     def merge(self, drafts: DataFrame, combines: DataFrame, metrics: DataFrame) -> DataFrame:
         """Merge in keyed draft and combine rows and return the table.
 
-        Rows are identified by `row_no`, so a merge that is repeated, after a stop or by mistake, changes nothing.
+        Rows are identified by `row_no`, so a merge that is repeated, after a stop or by mistake,
+        changes nothing.
         """
         drafts, combines = (rows.where("player_key IS NOT NULL") for rows in (drafts, combines))
         all_drafts, all_combines = concurrently(
-            self._spark, partial(self._drafts.append, drafts), partial(self._combines.append, combines)
+            self._spark,
+            partial(self._drafts.append, drafts),
+            partial(self._combines.append, combines),
         )
         if not self.table.exists():
             return self.table.create(_rebuild(all_drafts, all_combines, metrics))
 
         touched = materialize(union_by_name(drafts, combines).select("player_key").distinct())
         stored, *inputs = (
-            matched(rows, touched, ["player_key"]) for rows in (self.table.read(), all_drafts, all_combines, metrics)
+            matched(rows, touched, ["player_key"])
+            for rows in (self.table.read(), all_drafts, all_combines, metrics)
+        )
+        changes = materialize(
+            diff_tables(stored, _rebuild(*inputs), ["prospect_id"]).where("change <> 'same'")
         )
-        changes = materialize(diff_tables(stored, _rebuild(*inputs), ["prospect_id"]).where("change <> 'same'"))
         return self.table.upsert(
-            changes.where("change <> 'delete'").drop("change"), ["prospect_id"], deletes=changes.where("change = 'delete'")
+            changes.where("change <> 'delete'").drop("change"),
+            ["prospect_id"],
+            deletes=changes.where("change = 'delete'"),
         )
 
 
 def _rebuild(drafts: DataFrame, combines: DataFrame, metrics: DataFrame) -> DataFrame:
-    return with_college_metrics(merge_prospects(drafts.distinct(), first_measurements(combines)), metrics)
+    return with_college_metrics(
+        merge_prospects(drafts.distinct(), first_measurements(combines)), metrics
+    )
 
 
-def refresh_prospect_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def refresh_prospect_table(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store the prospect table without the newest year, merge that year in, and say what became of each row."""
-    sources = [with_player_key(read_table(spark, data_dir, table)) for table in ("drafts", "combines")]
+    sources = [
+        with_player_key(read_table(spark, data_dir, table)) for table in ("drafts", "combines")
+    ]
     metrics = materialize(read_model_metrics(spark, locate(spark, data_dir, "college_stats")))
     newest_year = union_by_name(*sources).agg(F.max("year")).first()[0]
     is_new = F.coalesce(F.col("year") == F.lit(newest_year), F.lit(False))
@@ -89,16 +104,23 @@ def store_measurements(combines: DataFrame, table: StoredTable) -> DataFrame:
 def apply_retests(combines: DataFrame, table: StoredTable) -> DataFrame:
     """Overwrite stored measurements with the values of each player's latest retest that has height and weight.
 
-    Drills that the retest skipped keep their stored result. A retest that was applied before is passed over.
+    Drills that the retest skipped keep their stored result. A retest that was applied before is
+    passed over.
     """
     complete = combines.where(all_present(["player_key", "height", "weight"]))
-    retests = keep_last(complete, ["player_key"], ["row_no"]).selectExpr("player_key", "row_no AS retest", *MEASUREMENTS)
+    retests = keep_last(complete, ["player_key"], ["row_no"]).selectExpr(
+        "player_key", "row_no AS retest", *MEASUREMENTS
+    )
     patched = patch_cells(table.read(), retests, ["player_key"], MEASUREMENTS)
-    news = patched.where("retest > coalesce(patch_row_no, row_no)").withColumn("patch_row_no", F.col("retest"))
+    news = patched.where(
+        "retest > coalesce(patch_row_no, row_no)"
+    ).withColumn("patch_row_no", F.col("retest"))
     return table.upsert(news.drop("retest"), ["player_key"])
 
 
-def patch_combine_retests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def patch_combine_retests(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Each player's first measurement, updated from their latest complete retest."""
     combines = with_player_key(read_table(spark, data_dir, "combines"))
     table = StoredTable(spark, f"{target or new_folder(spark, 'retests')}/combine_measurements")

@@ -3,7 +3,9 @@
 from draftroom.football import MEASUREMENTS
 from draftroom.plans.prospects_sql import FIRST_MEASUREMENTS, PROSPECT_TABLE, each, keyed, prospects
 
-_NEWEST_YEAR = "(SELECT max(year) FROM (SELECT year FROM drafts UNION ALL SELECT year FROM combines))"
+_NEWEST_YEAR = (
+    "(SELECT max(year) FROM (SELECT year FROM drafts UNION ALL SELECT year FROM combines))"
+)
 
 PROSPECT_CHANGES = f"""
     WITH earlier AS ({prospects(f"year IS DISTINCT FROM {_NEWEST_YEAR} OR year IS NULL")}),

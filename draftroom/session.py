@@ -22,16 +22,24 @@ RECOMMENDED_SETTINGS = {
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression takes longer than many small jobs do.
+    # Recording the Python call site of every column expression takes longer than many small jobs
+    # do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _MAX_CONCURRENT_JOBS = 8
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. A recommended setting applies unless `settings` or the cluster gives another value."""
-    builder = SparkSession.builder.appName("draftroom").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session.
+
+    A recommended setting applies unless `settings` or the cluster gives another value.
+    """
+    builder = SparkSession.builder.appName("draftroom").config(
+        map={**_STARTUP_SETTINGS, **(settings or {})}
+    )
     spark = (builder.master(master) if master else builder).getOrCreate()
     given: SparkConf = spark.sparkContext.getConf()
     for name, value in RECOMMENDED_SETTINGS.items():

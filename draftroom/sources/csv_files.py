@@ -11,7 +11,13 @@ from draftroom.operators.ordering import with_file_position
 from draftroom.sources.schemas import Schema, ddl
 
 # Quotes are escaped by doubling, and an empty field, quoted or not, is read like 'NA'.
-_DIALECT = {"header": True, "escape": '"', "nullValue": "NA", "emptyValue": "NA", "mode": "FAILFAST"}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "nullValue": "NA",
+    "emptyValue": "NA",
+    "mode": "FAILFAST",
+}
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -33,8 +39,8 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file, or a folder of files that share a header.
 
-    Headers are cleaned by `clean_names`. Empty fields, 'NA' and NaN become null; other text is kept as it
-    is. A record with too few or too many fields, or text in a number column, fails the job.
+    Headers are cleaned by `clean_names`. Empty fields, 'NA' and NaN become null; other text is kept
+    as it is. A record with too few or too many fields, or text in a number column, fails the job.
 
     Args:
         schema: The columns to return, found by name; others are ignored. Without it all columns are
@@ -42,8 +48,8 @@ def read_csv(
         optional: Columns of `schema` that are null, rather than an error, if the file lacks them.
         position: A column to fill with each record's 0-based position, files taken in name order,
             unless the file has a column of that name.
-        line_breaks: Whether quoted fields may hold line breaks. Such files cannot be split among tasks,
-            so turn this off for very large single files that have none.
+        line_breaks: Whether quoted fields may hold line breaks. Such files cannot be split among
+            tasks, so turn this off for very large single files that have none.
     """
     header = read_header(spark, path)
     names = clean_names(header)
@@ -52,9 +58,13 @@ def read_csv(
         records = reader.csv(path, inferSchema=True)
     else:
         require_columns([*names, *optional, position], schema, path)
-        # Spark binds a schema by position. It checks each file's header against it, unless one is blank.
+        # Spark binds a schema by position. It checks each file's header against it, unless one is
+        # blank.
         checkable = all(map(str.strip, header))
-        fields = {raw if checkable else name: schema.get(name, "string") for raw, name in zip(header, names)}
+        fields = {
+            raw if checkable else name: schema.get(name, "string")
+            for raw, name in zip(header, names)
+        }
         records = reader.csv(path, schema=ddl(fields), enforceSchema=not checkable)
     if position and position not in names:
         records, names = with_file_position(records, position), [*names, position]
@@ -62,6 +72,9 @@ def read_csv(
     if schema is not None:
         wanted = {position: "bigint", **schema} if position else schema
         records = records.selectExpr(
-            *(f"CAST({quoted(name) if name in names else 'NULL'} AS {kind}) AS {quoted(name)}" for name, kind in wanted.items())
+            *(
+                f"CAST({quoted(name) if name in names else 'NULL'} AS {kind}) AS {quoted(name)}"
+                for name, kind in wanted.items()
+            )
         )
     return nan_to_null(records)

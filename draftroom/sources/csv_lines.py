@@ -1,7 +1,7 @@
 """Strict parsing of CSV records that are already rows of a table.
 
-Spark's CSV parser repairs stray quotes and pads short records. A validation step has to tell those lines
-from good ones, so the record grammar is checked with regular expressions instead.
+Spark's CSV parser repairs stray quotes and pads short records. A validation step has to tell those
+lines from good ones, so the record grammar is checked with regular expressions instead.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,8 @@ from draftroom.sources.schemas import Schema
 
 OK, BAD_SHAPE, BAD_NUMBER = "ok", "bad_shape", "bad_number"
 
-# Possessive quantifiers keep matching linear in time and flat in stack depth, however long a field is.
+# Possessive quantifiers keep matching linear in time and flat in stack depth, however long a field
+# is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _NUMBER_OR_GAP = "(?: *[0-9]{1,9} *|" + "|".join(MISSING_TEXT) + ")"
 _NUMBER_FIELD = f'(?:{_NUMBER_OR_GAP}|"{_NUMBER_OR_GAP}")'
@@ -21,22 +22,34 @@ _NUMBER_FIELD = f'(?:{_NUMBER_OR_GAP}|"{_NUMBER_OR_GAP}")'
 def line_status(line: Column, schema: Schema) -> Column:
     """Whether a line is a record of `schema`, whose types are string and int.
 
-    It is BAD_SHAPE unless it has exactly the schema's fields, each either free of commas and quotes or wholly
-    quoted, and otherwise BAD_NUMBER if an int field holds anything but a gap or up to nine digits.
+    It is BAD_SHAPE unless it has exactly the schema's fields, each either free of commas and quotes
+    or wholly quoted, and otherwise BAD_NUMBER if an int field holds anything but a gap or up to
+    nine digits.
     """
 
     def consists_of(fields: list[str]) -> Column:
         return line.rlike(r"\A" + ",".join(fields) + r"\z")
 
     typed = [_NUMBER_FIELD if kind == "int" else _FIELD for kind in schema.values()]
-    return F.when(consists_of(typed), OK).when(consists_of([_FIELD] * len(schema)), BAD_NUMBER).otherwise(BAD_SHAPE)
+    return (
+        F.when(consists_of(typed), OK)
+        .when(consists_of([_FIELD] * len(schema)), BAD_NUMBER)
+        .otherwise(BAD_SHAPE)
+    )
 
 
 def with_line_fields(good_lines: DataFrame, line: str, schema: Schema) -> DataFrame:
     """Add the fields of OK lines as columns, unquoted and typed, with gaps as null."""
-    split = good_lines.withColumn("_fields", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")))
-    texts = split.withColumns({name: _unquoted(F.col("_fields")[place]) for place, name in enumerate(schema)})
-    values = {name: F.when(~F.col(name).isin(*MISSING_TEXT), F.col(name)).try_cast(kind) for name, kind in schema.items()}
+    split = good_lines.withColumn(
+        "_fields", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    )
+    texts = split.withColumns(
+        {name: _unquoted(F.col("_fields")[place]) for place, name in enumerate(schema)}
+    )
+    values = {
+        name: F.when(~F.col(name).isin(*MISSING_TEXT), F.col(name)).try_cast(kind)
+        for name, kind in schema.items()
+    }
     return texts.withColumns(values).drop("_fields")
 
 

@@ -14,7 +14,10 @@ from draftroom.session import runs_locally
 from draftroom.sources.store import AlreadyStored
 
 URL_SETTING = "spark.draftroom.jdbc.url"
-CREDENTIAL_SETTINGS = {"user": "spark.draftroom.jdbc.user", "password": "spark.draftroom.jdbc.password"}
+CREDENTIAL_SETTINGS = {
+    "user": "spark.draftroom.jdbc.user",
+    "password": "spark.draftroom.jdbc.password",
+}
 
 _IN_PROCESS_URL = "jdbc:derby:memory:draftroom;create=true"
 _LOAD_ATTEMPTS = 3
@@ -33,21 +36,28 @@ class Database:
     def from_settings(cls, spark: SparkSession) -> "Database":
         """The database that the session's settings name.
 
-        A local session that names none gets an in-memory Derby database, which only its own process sees.
+        A local session that names none gets an in-memory Derby database, which only its own process
+        sees.
         """
         url = spark.conf.get(URL_SETTING, None)
         if url:
-            given = {name: spark.conf.get(setting, None) for name, setting in CREDENTIAL_SETTINGS.items()}
+            given = {
+                name: spark.conf.get(setting, None) for name, setting in CREDENTIAL_SETTINGS.items()
+            }
             return cls(spark, url, {name: value for name, value in given.items() if value})
         if not runs_locally(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
         # Derby would otherwise leave a log file in the working directory.
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        spark._jvm.System.setProperty(
+            "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+        )
         return cls(spark, _IN_PROCESS_URL)
 
     def has_table(self, table: str) -> bool:
         with self._transaction() as connection:
-            tables = connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), "%", None)
+            tables = connection.getMetaData().getTables(
+                connection.getCatalog(), connection.getSchema(), "%", None
+            )
             while tables.next():
                 if tables.getString("TABLE_NAME").lower() == table.lower():
                     return True
@@ -56,8 +66,9 @@ class Database:
     def write(self, rows: DataFrame, table: str, *, replace: bool = False) -> None:
         """Store `rows`, with NaN as null. An existing table is an error unless `replace` is set.
 
-        Tasks load a staging table, which one transaction then puts in the table's place. A task that is
-        retried after it committed inserts its rows twice, so a load of the wrong size is done again.
+        Tasks load a staging table, which one transaction then puts in the table's place. A task
+        that is retried after it committed inserts its rows twice, so a load of the wrong size is
+        done again.
         """
         _require_plain_name(table)
         exists = self.has_table(table)
@@ -70,12 +81,16 @@ class Database:
             try:
                 writer.jdbc(self.url, staging, properties=dict(self.credentials))
                 if self._select_numbers(["COUNT(*)"], staging) == [expected]:
-                    self._execute(*([f"DROP TABLE {table}"] if exists else []), self._renaming(staging, table))
+                    self._execute(
+                        *([f"DROP TABLE {table}"] if exists else []), self._renaming(staging, table)
+                    )
                     return
             finally:
                 if self.has_table(staging):
                     self._execute(f"DROP TABLE {staging}")
-        raise RuntimeError(f"none of {_LOAD_ATTEMPTS} loads of {table} held exactly {expected} rows")
+        raise RuntimeError(
+            f"none of {_LOAD_ATTEMPTS} loads of {table} held exactly {expected} rows"
+        )
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """Read a table, one range of the integer column `split_by` per connection.
@@ -86,9 +101,17 @@ class Database:
         _require_plain_name(split_by)
         with self._transaction() as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
-        lowest, highest = self._select_numbers([f"{end}({quote}{split_by}{quote})" for end in ("MIN", "MAX")], table)
+        lowest, highest = self._select_numbers(
+            [f"{end}({quote}{split_by}{quote})" for end in ("MIN", "MAX")], table
+        )
         return self.spark.read.jdbc(
-            self.url, table, split_by, lowest, highest, self.connections, properties=dict(self.credentials)
+            self.url,
+            table,
+            split_by,
+            lowest,
+            highest,
+            self.connections,
+            properties=dict(self.credentials),
         )
 
     def _renaming(self, old: str, new: str) -> str:
@@ -98,7 +121,9 @@ class Database:
 
     def _select_numbers(self, aggregates: list[str], table: str) -> list[int]:
         with self._transaction() as connection:
-            result = connection.createStatement().executeQuery(f"SELECT {', '.join(aggregates)} FROM {table}")
+            result = connection.createStatement().executeQuery(
+                f"SELECT {', '.join(aggregates)} FROM {table}"
+            )
             result.next()
             return [result.getLong(place) for place in range(1, len(aggregates) + 1)]
 

@@ -21,7 +21,9 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
+        return sorted(
+            entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path)
+        )
 
     def read_text(self) -> str:
         stream = self.file_system.open(self.hadoop_path)

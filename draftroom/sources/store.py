@@ -1,9 +1,10 @@
 """Parquet tables that stay readable while they are being replaced or merged into.
 
-Spark's overwrite mode deletes a table before it writes the new one, so a stopped job leaves nothing, and a
-job cannot replace a table that it reads. Here every write goes to a new Parquet folder, and a small commit
-file then names the folders that make up the table. Nothing is deleted: folders that no recent commit names
-are left to the storage's retention rules. One application writes to a table at a time.
+Spark's overwrite mode deletes a table before it writes the new one, so a stopped job leaves
+nothing, and a job cannot replace a table that it reads. Here every write goes to a new Parquet
+folder, and a small commit file then names the folders that make up the table. Nothing is deleted:
+folders that no recent commit names are left to the storage's retention rules. One application
+writes to a table at a time.
 """
 
 import threading
@@ -22,7 +23,8 @@ from draftroom.sources.versions import CommitLog
 _DELETED = "_deleted"
 _LAYER = "_layer"
 
-# After this many upserts the next one rewrites the table, which keeps the merge done by readers small.
+# After this many upserts the next one rewrites the table, which keeps the merge done by readers
+# small.
 _MAX_UPSERT_LAYERS = 8
 
 
@@ -41,8 +43,8 @@ class _Commit:
 class StoredTable:
     """A table at `path`. Every write returns the table as it then stands, read back.
 
-    A write may carry marks: the numbers of the seasons or stream batches that it adds. They are committed
-    together with the rows, so a restarted job can tell exactly what the table holds.
+    A write may carry marks: the numbers of the seasons or stream batches that it adds. They are
+    committed together with the rows, so a restarted job can tell exactly what the table holds.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -87,7 +89,9 @@ class StoredTable:
             marks = sorted({*last.marks, *marks})
             return self._publish(_Commit(last.schema, [*last.layers, layer], marks=marks))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], *, deletes: DataFrame | None = None) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], *, deletes: DataFrame | None = None
+    ) -> DataFrame:
         """Insert or update `rows` by their unique, non-null `keys` and remove the keys in `deletes`.
 
         Only the changes are written. Repeating an upsert leaves the table's content as it is.
@@ -99,7 +103,9 @@ class StoredTable:
         changes = rows.withColumn(_DELETED, F.lit(False))
         if deletes is not None:
             changes = union_by_name(changes, deletes.select(*keys, F.lit(True).alias(_DELETED)))
-        merged = _Commit(last.schema, [*last.layers, self._write_layer(changes)], list(keys), last.marks)
+        merged = _Commit(
+            last.schema, [*last.layers, self._write_layer(changes)], list(keys), last.marks
+        )
         if len(last.layers) > _MAX_UPSERT_LAYERS:
             return self.replace(self._rows(merged), marks=last.marks)
         return self._publish(merged)
@@ -111,18 +117,28 @@ class StoredTable:
             return self._spark.read.schema(schema).parquet(*folders).to(schema.toNullable())
         base = self._spark.read.schema(schema).parquet(folders[0])
         flagged = self._spark.read.schema(StructType(list(schema)).add(_DELETED, "boolean"))
-        layers = (flagged.parquet(folder).withColumn(_LAYER, F.lit(n)) for n, folder in enumerate(folders[1:]))
+        layers = (
+            flagged.parquet(folder).withColumn(_LAYER, F.lit(n))
+            for n, folder in enumerate(folders[1:])
+        )
         changes = keep_last(union_by_name(*layers), commit.keys, [_LAYER])
         untouched = base.join(changes, commit.keys, "left_anti")
         return union_by_name(untouched, changes.where(~F.col(_DELETED))).to(schema.toNullable())
 
     def _require_same_shape(self, last: _Commit, rows: DataFrame, keys: list[str]) -> None:
-        stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(last.schema)}
+        stored = {
+            column.name: column.dataType.simpleString()
+            for column in StructType.fromJson(last.schema)
+        }
         if stored != dict(rows.dtypes):
             differing = sorted({name for name, _ in stored.items() ^ set(rows.dtypes)})
-            raise ValueError(f"the rows differ from the table at {self.path} in: {', '.join(differing)}")
+            raise ValueError(
+                f"the rows differ from the table at {self.path} in: {', '.join(differing)}"
+            )
         if len(last.layers) > 1 and last.keys != keys:
-            raise ValueError(f"the table at {self.path} is merged by the keys {last.keys}, not {keys}")
+            raise ValueError(
+                f"the table at {self.path} is merged by the keys {last.keys}, not {keys}"
+            )
 
     def _write_layer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         layer = f"rows-{uuid.uuid4().hex}"

@@ -27,8 +27,8 @@ def is_csv(path: str) -> bool:
 def read_source(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read the columns of `schema`, failing with their names if some are missing or of another type.
 
-    A file or folder whose name ends in .csv is read as CSV, and its records are numbered if it has no
-    `row_no`. Any other path is a stored table or plain Parquet.
+    A file or folder whose name ends in .csv is read as CSV, and its records are numbered if it has
+    no `row_no`. Any other path is a stored table or plain Parquet.
     """
     if is_csv(path):
         return read_csv(spark, path, schema, position=ROW_NO if ROW_NO in schema else None)
@@ -51,7 +51,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def conform(df: DataFrame, schema: Schema, source: str) -> DataFrame:
-    """Select the columns of `schema` in their declared types. Staged column names are understood."""
+    """Select the columns of `schema` in their declared types.
+
+    Staged column names are understood.
+    """
     missing = schema.keys() - set(df.columns)
     staged = {STAGED_NAMES[name]: name for name in missing if STAGED_NAMES.get(name) in df.columns}
     df = rename_columns(df, staged) if staged else df
@@ -64,4 +67,6 @@ def conform(df: DataFrame, schema: Schema, source: str) -> DataFrame:
     ]
     if mistyped:
         raise TypeError(f"{source}: {'; '.join(mistyped)}")
-    return df.selectExpr(*(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in schema.items()))
+    return df.selectExpr(
+        *(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in schema.items())
+    )

@@ -11,7 +11,10 @@ from draftroom.sources.locations import Location
 
 
 class CommitLog:
-    """Numbered JSON files in `<path>/_commits`. The last one says what the folder currently holds."""
+    """Numbered JSON files in `<path>/_commits`.
+
+    The last one says what the folder currently holds.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -25,7 +28,10 @@ class CommitLog:
         self._entry(self._count() + 1).publish_text(json.dumps(commit))
 
     def _count(self) -> int:
-        """Count the commits. They are numbered without gaps, so a few probes do what a long listing would."""
+        """Count the commits.
+
+        They are numbered without gaps, so a few probes do what a long listing would.
+        """
         count, stride = 0, 1
         while stride:
             if self._entry(count + stride).exists():

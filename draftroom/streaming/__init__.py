@@ -1,6 +1,6 @@
 """Stored tables kept current by Structured Streaming as files of new rows arrive.
 
-Every job gives the same table as its batch counterpart, whatever the order and portions in which rows come.
-The sources have no event time, and a row may follow years late, so there are no watermarks: the state is
-one small row per player, kept for good.
+Every job gives the same table as its batch counterpart, whatever the order and portions in which
+rows come. The sources have no event time, and a row may follow years late, so there are no
+watermarks: the state is one small row per player, kept for good.
 """

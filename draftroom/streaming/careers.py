@@ -12,32 +12,55 @@ from draftroom.sources.store import StoredTable
 from draftroom.streaming.runner import Pace, append_stream, read_arrivals, upsert_stream
 
 
-def track_career_totals(spark: SparkSession, games: str, target: str, pace: Pace = Pace()) -> DataFrame:
+def track_career_totals(
+    spark: SparkSession, games: str, target: str, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the table career_totals at each player's latest season, number of game rows and summed measures."""
     arrivals = read_arrivals(spark, games, schemas.PLAYER_GAME_STATS, pace)
-    totals = group_sums(arrivals, ["player_code"], GAME_MEASURES, F.max("year").alias("year"), F.count("*").alias("n_rows"))
-    return upsert_stream(totals, StoredTable(spark, f"{target}/career_totals"), ["player_code"], pace)
+    totals = group_sums(
+        arrivals,
+        ["player_code"],
+        GAME_MEASURES,
+        F.max("year").alias("year"),
+        F.count("*").alias("n_rows"),
+    )
+    return upsert_stream(
+        totals, StoredTable(spark, f"{target}/career_totals"), ["player_code"], pace
+    )
 
 
 def track_player_info(
-    spark: SparkSession, rosters: str, teams: DataFrame, conferences: DataFrame, target: str, pace: Pace = Pace()
+    spark: SparkSession,
+    rosters: str,
+    teams: DataFrame,
+    conferences: DataFrame,
+    target: str,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the table player_info at each player's most senior roster entry, with its team and conference."""
     arrivals = with_class_rank(read_arrivals(spark, rosters, schemas.ROSTERS, pace))
     entry = F.struct("row_no", "year", *PERSONAL_COLUMNS, "team_code")
-    seniors = arrivals.groupBy("player_code").agg(F.max_by(entry, F.struct(*SENIORITY)).alias("entry"))
+    seniors = arrivals.groupBy("player_code").agg(
+        F.max_by(entry, F.struct(*SENIORITY)).alias("entry")
+    )
 
     def name_teams(changed: DataFrame) -> DataFrame:
-        return with_team(changed.select("player_code", "entry.*"), teams, conferences).drop("team_code", "conference_code")
+        return with_team(
+            changed.select("player_code", "entry.*"), teams, conferences
+        ).drop("team_code", "conference_code")
 
-    return upsert_stream(seniors, StoredTable(spark, f"{target}/player_info"), ["player_code"], pace, name_teams)
+    return upsert_stream(
+        seniors, StoredTable(spark, f"{target}/player_info"), ["player_code"], pace, name_teams
+    )
 
 
 def link_arrivals(
     spark: SparkSession, combine_results: str, careers: DataFrame, target: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Append each arriving combine result, with its link to the stored comparable `careers`, to combine_links."""
-    arrivals = comparable_results(read_arrivals(spark, combine_results, schemas.COMBINE_RESULTS, pace))
+    arrivals = comparable_results(
+        read_arrivals(spark, combine_results, schemas.COMBINE_RESULTS, pace)
+    )
 
     def link(batch: DataFrame) -> DataFrame:
         return link_results(batch, careers).select("row_no", *NAME, "player_code", "match_rule")

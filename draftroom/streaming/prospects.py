@@ -1,6 +1,7 @@
 """Prospects kept current: their measurements, statistics, merged rows and predicted rounds.
 
-`metrics` arguments are stored results of `plans.prospects.read_model_metrics`; every batch scans them.
+`metrics` arguments are stored results of `plans.prospects.read_model_metrics`; every batch scans
+them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,52 +17,89 @@ from draftroom.plans.prospects import college_cells, with_college_metrics, with_
 from draftroom.plans.updates import ProspectStore
 from draftroom.sources import schemas
 from draftroom.sources.store import StoredTable
-from draftroom.streaming.runner import Pace, append_stream, read_arrivals, run_batches, upsert_stream
+from draftroom.streaming.runner import (
+    Pace,
+    append_stream,
+    read_arrivals,
+    run_batches,
+    upsert_stream,
+)
 
 
-def track_first_combines(spark: SparkSession, combines: str, target: str, pace: Pace = Pace()) -> DataFrame:
+def track_first_combines(
+    spark: SparkSession, combines: str, target: str, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the table first_combines at each player's earliest-filed measurement and the number seen.
 
-    `dropDuplicates` would keep whichever row arrives first; this aggregate also lets an earlier row win later.
+    `dropDuplicates` would keep whichever row arrives first; this aggregate also lets an earlier row
+    win later.
     """
-    arrivals = with_player_key(read_arrivals(spark, combines, schemas.COMBINES, pace)).where("player_key IS NOT NULL")
+    arrivals = with_player_key(
+        read_arrivals(spark, combines, schemas.COMBINES, pace)
+    ).where("player_key IS NOT NULL")
     firsts = arrivals.groupBy("player_key").agg(
         F.min("row_no").alias("row_no"),
         F.count("*").alias("n_seen"),
-        F.min_by(F.struct("year", "player", "pos", "college", *MEASUREMENTS), "row_no").alias("first"),
+        F.min_by(
+            F.struct("year", "player", "pos", "college", *MEASUREMENTS), "row_no"
+        ).alias("first"),
     )
     flattened = firsts.select("player_key", "row_no", "n_seen", "first.*")
-    return upsert_stream(flattened, StoredTable(spark, f"{target}/first_combines"), ["player_key"], pace)
+    return upsert_stream(
+        flattened, StoredTable(spark, f"{target}/first_combines"), ["player_key"], pace
+    )
 
 
-def track_college_stats(spark: SparkSession, college_stats: str, target: str, pace: Pace = Pace()) -> DataFrame:
+def track_college_stats(
+    spark: SparkSession, college_stats: str, target: str, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the table college_stat_max at the greatest value seen per player and metric."""
     keys = ["player_key", "metric"]
-    greatest = group_max(college_cells(read_arrivals(spark, college_stats, schemas.COLLEGE_STATS, pace)), keys, ["value"])
+    greatest = group_max(
+        college_cells(read_arrivals(spark, college_stats, schemas.COLLEGE_STATS, pace)),
+        keys,
+        ["value"],
+    )
     return upsert_stream(greatest, StoredTable(spark, f"{target}/college_stat_max"), keys, pace)
 
 
 def track_prospects(
-    spark: SparkSession, drafts: str, combines: str, metrics: DataFrame, target: str, pace: Pace = Pace()
+    spark: SparkSession,
+    drafts: str,
+    combines: str,
+    metrics: DataFrame,
+    target: str,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the prospect table current from two streams, either of which may bring a player first.
 
-    A stream-stream join cannot take back an undrafted row when the pick arrives, nor wait without a time
-    limit. So both streams are read as one, and each batch is merged into the stored table.
+    A stream-stream join cannot take back an undrafted row when the pick arrives, nor wait without a
+    time limit. So both streams are read as one, and each batch is merged into the stored table.
     """
     picks = with_player_key(read_arrivals(spark, drafts, schemas.DRAFTS, pace))
     measurements = with_player_key(read_arrivals(spark, combines, schemas.COMBINES, pace))
-    arrivals = union_by_name(picks.withColumn("is_pick", F.lit(True)), measurements.withColumn("is_pick", F.lit(False)))
+    arrivals = union_by_name(
+        picks.withColumn("is_pick", F.lit(True)), measurements.withColumn("is_pick", F.lit(False))
+    )
     prospects = ProspectStore(spark, target)
 
     def merge(batch: DataFrame, _: int) -> None:
-        prospects.merge(batch.where("is_pick").select(picks.columns), batch.where("NOT is_pick").select(measurements.columns), metrics)
+        prospects.merge(
+            batch.where("is_pick").select(picks.columns),
+            batch.where("NOT is_pick").select(measurements.columns),
+            metrics,
+        )
 
     return run_batches(arrivals, prospects.table, merge, pace)
 
 
 def score_arrivals(
-    spark: SparkSession, combines: str, metrics: DataFrame, model_folder: str, target: str, pace: Pace = Pace()
+    spark: SparkSession,
+    combines: str,
+    metrics: DataFrame,
+    model_folder: str,
+    target: str,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Append a saved model's predicted round for every arriving combine row to combine_scores.
 
@@ -72,6 +110,9 @@ def score_arrivals(
     arrivals = with_traits(keyed.selectExpr("*", "int(NULL) AS age", "1 AS combine_participant"))
 
     def score(batch: DataFrame) -> DataFrame:
-        return model.score(with_college_metrics(batch, matched(metrics, batch, ["player_key"])), ["row_no", "player_key"])
+        return model.score(
+            with_college_metrics(batch, matched(metrics, batch, ["player_key"])),
+            ["row_no", "player_key"],
+        )
 
     return append_stream(arrivals, StoredTable(spark, f"{target}/combine_scores"), pace, score)

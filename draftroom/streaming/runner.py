@@ -18,8 +18,8 @@ class Pace:
 
     Attributes:
         files_per_batch: The most files of each source that one batch reads.
-        interval: How often to look for new files, such as "5 minutes". Without it, the job takes the files
-            that are there and ends; the next run continues where it stopped.
+        interval: How often to look for new files, such as "5 minutes". Without it, the job takes
+            the files that are there and ends; the next run continues where it stopped.
     """
 
     files_per_batch: int = 1000
@@ -28,16 +28,23 @@ class Pace:
 
 def read_arrivals(spark: SparkSession, folder: str, schema: Schema, pace: Pace) -> DataFrame:
     """The rows of the Parquet files in `folder`, each file once, as they appear."""
-    return spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", pace.files_per_batch).parquet(folder)
+    return (
+        spark.readStream.schema(ddl(schema))
+        .option("maxFilesPerTrigger", pace.files_per_batch)
+        .parquet(folder)
+    )
 
 
 def run_batches(
-    stream: DataFrame, table: StoredTable, apply_batch: Callable[[DataFrame, int], object], pace: Pace
+    stream: DataFrame,
+    table: StoredTable,
+    apply_batch: Callable[[DataFrame, int], object],
+    pace: Pace,
 ) -> DataFrame:
     """Feed the stream's new and changed rows to `apply_batch`, which writes `table`, and return the table.
 
-    Progress is checkpointed inside the table's folder. After a stop Spark delivers the unfinished batch again,
-    with the same rows and number, so `apply_batch` must be safe to repeat.
+    Progress is checkpointed inside the table's folder. After a stop Spark delivers the unfinished
+    batch again, with the same rows and number, so `apply_batch` must be safe to repeat.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
@@ -47,13 +54,18 @@ def run_batches(
     finally:
         query.stop()
     if not table.exists():
-        # No file has arrived yet. An empty batch, numbered before Spark's first, leaves an empty table.
+        # No file has arrived yet. An empty batch, numbered before Spark's first, leaves an empty
+        # table.
         apply_batch(small_frame(stream.sparkSession, [], stream.schema), -1)
     return table.read()
 
 
 def upsert_stream(
-    states: DataFrame, table: StoredTable, keys: Sequence[str], pace: Pace, finish: Step = lambda rows: rows
+    states: DataFrame,
+    table: StoredTable,
+    keys: Sequence[str],
+    pace: Pace,
+    finish: Step = lambda rows: rows,
 ) -> DataFrame:
     """Keep `table` equal to a streaming aggregate by `keys`, writing only the keys that each batch changed."""
     return run_batches(states, table, lambda batch, _: table.upsert(finish(batch), keys), pace)

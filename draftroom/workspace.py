@@ -21,7 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not runs_locally(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+            raise RuntimeError(
+                f"set {CHECKPOINT_SETTING} to a folder that every executor can reach"
+            )
         folder = tempfile.mkdtemp(prefix="draftroom-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
@@ -36,8 +38,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a scratch Parquet table, for a result that several jobs read.
 
-    Readers get column pruning and a true size, from which Spark decides whether a join side is small
-    enough to broadcast. The scratch table is removed when the application ends.
+    Readers get column pruning and a true size, from which Spark decides whether a join side is
+    small enough to broadcast. The scratch table is removed when the application ends.
     """
     spark = df.sparkSession
     scratch = new_folder(spark, "scratch")
@@ -53,7 +55,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A few rows as a local relation: Spark knows its size, and reading it starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

@@ -11,7 +11,17 @@ from draftroom.plans.players import COMBINE_MEASUREMENTS
 
 TEXT_GAPS = (None, "", "NA")
 NUMBER_GAPS = (None, math.nan)
-ODD_TEXT = (' padded ', 'Bo "Tank" Lee, Jr.', "back\\slash\\", "two\nlines", "Émile", "Émile", "007", "na", "#1")
+ODD_TEXT = (
+    ' padded ',
+    'Bo "Tank" Lee, Jr.',
+    "back\\slash\\",
+    "two\nlines",
+    "Émile",
+    "Émile",
+    "007",
+    "na",
+    "#1",
+)
 
 DRAFT_LINES = (
     "Year,Name,Position,College,Round,Pick",
@@ -52,9 +62,20 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         return {
             "year": mostly(2000 + number % 4, None, 2003),
             "player": mostly(f"P.J. No{number}", f"pj no{number}", *TEXT_GAPS, *ODD_TEXT),
-            "college": hot("Big State", mostly(f"College {rng.randrange(12)}", *TEXT_GAPS, "big state")),
-            "pos": mostly(rng.choice(["QB", "RB", "FB", "OT", "G", "CB"]), *TEXT_GAPS, "K", "qb", "QB ", "EDGE"),
-            "url": hot("page/hot", rng.choice([f"page/{number}"] * 5 + [f"page/{number + 1}", *TEXT_GAPS])),
+            "college": hot(
+                "Big State", mostly(f"College {rng.randrange(12)}", *TEXT_GAPS, "big state")
+            ),
+            "pos": mostly(
+                rng.choice(["QB", "RB", "FB", "OT", "G", "CB"]),
+                *TEXT_GAPS,
+                "K",
+                "qb",
+                "QB ",
+                "EDGE",
+            ),
+            "url": hot(
+                "page/hot", rng.choice([f"page/{number}"] * 5 + [f"page/{number + 1}", *TEXT_GAPS])
+            ),
         }
 
     def pick():
@@ -67,16 +88,23 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def measurement():
         return prospect() | {
-            "height": mostly(f"6-{rng.randrange(4)}", *TEXT_GAPS, "74", "2-Jun", "6-1.5", " 5 - 011 ", "6-2\n"),
+            "height": mostly(
+                f"6-{rng.randrange(4)}", *TEXT_GAPS, "74", "2-Jun", "6-1.5", " 5 - 011 ", "6-2\n"
+            ),
             "weight": mostly(200.0 + rng.randrange(6), *NUMBER_GAPS),
-            **{drill: rng.choice([round(rng.uniform(4, 9), 2)] * 5 + [*NUMBER_GAPS]) for drill in DRILLS},
+            **{
+                drill: rng.choice([round(rng.uniform(4, 9), 2)] * 5 + [*NUMBER_GAPS])
+                for drill in DRILLS
+            },
         }
 
     def statistic():
         metric = rng.choice(MODEL_METRICS[:-1])
         return {
             "url": hot("page/hot", mostly(f"page/{rng.randrange(170)}", *TEXT_GAPS)),
-            "stat": mostly(metric.replace("_", "."), metric, metric.upper(), "stray.label", *TEXT_GAPS),
+            "stat": mostly(
+                metric.replace("_", "."), metric, metric.upper(), "stray.label", *TEXT_GAPS
+            ),
             "value": mostly(float(rng.randint(-20, 90)), *NUMBER_GAPS),
         }
 
@@ -84,8 +112,17 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         year = rng.choice([2005, 2006, 2007, 2009])
         counts = {name: mostly(rng.randint(-1, 3), None) for name in GAME_MEASURES}
         counts |= {name: mostly(rng.randint(0, 4) / 2, *NUMBER_GAPS) for name in HALVED_MEASURES}
-        counts |= {"def_2xp_att": 0, "def_2xp_made": None, "pass_conv": None if year < 2007 else counts["pass_conv"]}
-        return {"player_code": hot(0, rng.randrange(90)), "game_code": rng.randrange(30), "year": year, **counts}
+        counts |= {
+            "def_2xp_att": 0,
+            "def_2xp_made": None,
+            "pass_conv": None if year < 2007 else counts["pass_conv"],
+        }
+        return {
+            "player_code": hot(0, rng.randrange(90)),
+            "game_code": rng.randrange(30),
+            "year": year,
+            **counts,
+        }
 
     def name():
         given = mostly("A.J.", "AJ", "ÉMILE", "émile", "AJ ", "", None)
@@ -123,7 +160,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     def table(make_row, size):
         rows = [make_row() for _ in range(size)]
         rows += rng.sample(rows, size // 10)
-        return [row | {"row_no": number} for row, number in zip(rows, rng.sample(range(2 * len(rows)), len(rows)))]
+        return [
+            row | {"row_no": number}
+            for row, number in zip(rows, rng.sample(range(2 * len(rows)), len(rows)))
+        ]
 
     return {
         "drafts": table(pick, 150),
@@ -132,10 +172,19 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "player_game_stats": table(game, 400),
         "rosters": table(roster_entry, 300),
         "combine_results": table(result, 250),
-        "draft_round_lines": [{"line": line} for line in rng.sample(DRAFT_LINES * 2, 2 * len(DRAFT_LINES))],
+        "draft_round_lines": [
+            {"line": line} for line in rng.sample(DRAFT_LINES * 2, 2 * len(DRAFT_LINES))
+        ],
         "teams": [
-            {"team_code": code, "name": f"Team {code}" if code else None, "conference_code": conference}
+            {
+                "team_code": code,
+                "name": f"Team {code}" if code else None,
+                "conference_code": conference,
+            }
             for code, conference in enumerate([1, 1, 2, None, 99])
         ],
-        "conferences": [{"conference_code": code, "name": name} for code, name in enumerate(["Idle", "Coast", None])],
+        "conferences": [
+            {"conference_code": code, "name": name}
+            for code, name in enumerate(["Idle", "Coast", None])
+        ],
     }

@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from draftroom.sources.schemas import BY_TABLE, ROW_NO
 from draftroom.sources.store import StoredTable
 
-_ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
+_ARROW_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+}
 
 
 def sample_folder(size: str) -> str:
@@ -24,10 +29,16 @@ def sample_folder(size: str) -> str:
 
 
 def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
-    """Write rows of a source table as a Parquet file. Absent columns are null, and `row_no` counts from 1."""
+    """Write rows of a source table as a Parquet file.
+
+    Absent columns are null, and `row_no` counts from 1.
+    """
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in BY_TABLE[table].items()})
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([{ROW_NO: n, **row} for n, row in enumerate(rows, start=1)], schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([{ROW_NO: n, **row} for n, row in enumerate(rows, start=1)], schema),
+        path,
+    )
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
@@ -38,10 +49,15 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def write_csv(path: Path, header: Iterable[str], records: Iterable[Iterable], quoting: int = csv.QUOTE_MINIMAL) -> str:
+def write_csv(
+    path: Path, header: Iterable[str], records: Iterable[Iterable], quoting: int = csv.QUOTE_MINIMAL
+) -> str:
     """Write a headed CSV file and return its path."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    cells = (["NaN" if isinstance(cell, float) and math.isnan(cell) else cell for cell in record] for record in records)
+    cells = (
+        ["NaN" if isinstance(cell, float) and math.isnan(cell) else cell for cell in record]
+        for record in records
+    )
     with path.open("w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator="\n", quoting=quoting).writerows([header, *cells])
     return str(path)
@@ -72,11 +88,15 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The tables have the same columns, types and rows, in any row order and up to rounding noise."""
-    assert [(c.name, _kind(c.type)) for c in actual.schema] == [(c.name, _kind(c.type)) for c in expected.schema], (
+    assert [(c.name, _kind(c.type)) for c in actual.schema] == [
+        (c.name, _kind(c.type)) for c in expected.schema
+    ], (
         f"{actual.schema.types} named {actual.column_names}, expected {expected.schema.types} named {expected.column_names}"
     )
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    found, wanted = (sorted(zip(*table.to_pydict().values()), key=_sort_key) for table in (actual, expected))
+    found, wanted = (
+        sorted(zip(*table.to_pydict().values()), key=_sort_key) for table in (actual, expected)
+    )
     for row, other in zip(found, wanted):
         assert _close(row, other), f"{row}, expected {other}"
 
@@ -108,12 +128,16 @@ def _kind(data_type: pa.DataType) -> str:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [
+        (value is not None, round(value, 6) if isinstance(value, float) else value) for value in row
+    ]
 
 
 def _close(found, wanted) -> bool:
     if isinstance(found, list | tuple) and isinstance(wanted, list | tuple):
         return len(found) == len(wanted) and all(map(_close, found, wanted))
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(found) and math.isnan(wanted))
+        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or (
+            math.isnan(found) and math.isnan(wanted)
+        )
     return found == wanted

@@ -13,64 +13,127 @@ from draftroom.workspace import small_frame
 
 def assert_maps(spark, expression, cases, kind="string"):
     """`expression` of the column x turns each key of `cases` into its value."""
-    results = small_frame(spark, [(case,) for case in cases], f"x {kind}").select(expression).collect()
+    results = (
+        small_frame(spark, [(case,) for case in cases], f"x {kind}").select(expression).collect()
+    )
     assert dict(zip(cases, (result for (result,) in results))) == cases
 
 
 def test_heights_become_inches(spark):
     good = {"6-2": 74, "5-0": 60, "10-11": 131, "0-8": 8, " 5 - 011 ": 71}
-    bad = dict.fromkeys(["2", None, "", "6-", "-6", "6-2-1", "2-Jun", "6-1.5", "6–3", "6-2\n", "12345-1", "６-２"])
+    bad = dict.fromkeys(
+        ["2", None, "", "6-", "-6", "6-2-1", "2-Jun", "6-1.5", "6–3", "6-2\n", "12345-1", "６-２"]
+    )
     assert_maps(spark, height_in_inches("x"), good | bad)
 
 
 def test_ages_fall_into_bins_and_unknown_ones_into_the_usual_bin(spark):
-    bins = bin_by_thresholds(F.col("x"), football.AGE_THRESHOLDS, football.AGE_BINS, football.USUAL_AGE_BIN)
-    cases = dict.fromkeys([0.0, 0.23, 21.0], "under_22yo") | dict.fromkeys([24.0, 45.0], "over_23yo")
-    assert_maps(spark, bins, cases | dict.fromkeys([22.0, 22.2521, 23.0, None, math.nan], "22-23yo"), "double")
+    bins = bin_by_thresholds(
+        F.col("x"), football.AGE_THRESHOLDS, football.AGE_BINS, football.USUAL_AGE_BIN
+    )
+    cases = dict.fromkeys([0.0, 0.23, 21.0], "under_22yo") | dict.fromkeys(
+        [24.0, 45.0], "over_23yo"
+    )
+    assert_maps(
+        spark,
+        bins,
+        cases | dict.fromkeys([22.0, 22.2521, 23.0, None, math.nan], "22-23yo"),
+        "double",
+    )
 
 
 def test_bins_leave_gaps_null_by_default_and_need_one_label_each(spark):
-    assert_maps(spark, bin_by_thresholds(F.col("x"), [1], ["low", "high"]), {1.0: "high", math.nan: None}, "double")
+    assert_maps(
+        spark,
+        bin_by_thresholds(F.col("x"), [1], ["low", "high"]),
+        {1.0: "high", math.nan: None},
+        "double",
+    )
     with pytest.raises(ValueError, match="2 labels"):
         bin_by_thresholds(F.col("x"), [1], ["only"])
 
 
 def test_fallback_key_is_never_partial(spark):
-    rows = [("page/1", "Ab Cd", 2004), (None, "Ab Cd", 2004), (None, None, 2004), (None, "Ab Cd", None)]
-    keys = small_frame(spark, rows, "url string, player string, year int").select(fallback_key("url", "player", "year"))
+    rows = [
+        ("page/1", "Ab Cd", 2004),
+        (None, "Ab Cd", 2004),
+        (None, None, 2004),
+        (None, "Ab Cd", None),
+    ]
+    keys = small_frame(
+        spark, rows, "url string, player string, year int"
+    ).select(fallback_key("url", "player", "year"))
     assert [key for (key,) in keys.collect()] == ["page/1", "Ab Cd-2004", None, None]
 
 
 def test_names_lose_only_case_and_dots(spark):
-    assert_maps(spark, comparable_name("x"), {"A.J.": "aj", "ÉMILE ": "émile ", "O'Neil-Jr.": "o'neil-jr", None: None})
+    assert_maps(
+        spark,
+        comparable_name("x"),
+        {"A.J.": "aj", "ÉMILE ": "émile ", "O'Neil-Jr.": "o'neil-jr", None: None},
+    )
 
 
 def test_metric_labels_lose_every_dot(spark):
-    assert_maps(spark, metric_name("x"), {"kick.return.td": "kick_return_td", "Rush_Att": "Rush_Att"})
+    assert_maps(
+        spark, metric_name("x"), {"kick.return.td": "kick_return_td", "Rush_Att": "Rush_Att"}
+    )
 
 
 def test_draft_positions_are_grouped_by_exact_code(spark):
-    cases = {"T": "OL", "FB": "RB", "NT": "DL", "S": "DB", "LS": "ST", "TE": "TE", "qb": None, "QB ": None, None: None}
+    cases = {
+        "T": "OL",
+        "FB": "RB",
+        "NT": "DL",
+        "S": "DB",
+        "LS": "ST",
+        "TE": "TE",
+        "qb": None,
+        "QB ": None,
+        None: None,
+    }
     assert_maps(spark, map_categories("x", football.DRAFT_POSITION_GROUPS), cases)
 
 
 def test_corrections_pass_other_codes_through_and_are_final(spark):
     once = recode("x", football.POSITION_CORRECTIONS)
-    cases = {"P": "ST", "K": "ST", "LS": "ST", "T": "OT", "G": "OG", "S": "FS", "NT": "DT", "t": "t", "": "", None: None}
+    cases = {
+        "P": "ST",
+        "K": "ST",
+        "LS": "ST",
+        "T": "OT",
+        "G": "OG",
+        "S": "FS",
+        "NT": "DT",
+        "t": "t",
+        "": "",
+        None: None,
+    }
     assert_maps(spark, once, cases)
     assert_maps(spark, recode(once, football.POSITION_CORRECTIONS), cases)
 
 
 def test_roster_codes_roll_up_to_a_side_of_the_ball(spark):
-    assert_maps(spark, standard_position("x"), {"TB": "RB", "DB": "CB", "S": "SS", "MLB": "ILB", "ATH": "OTH", "T": None})
+    assert_maps(
+        spark,
+        standard_position("x"),
+        {"TB": "RB", "DB": "CB", "S": "SS", "MLB": "ILB", "ATH": "OTH", "T": None},
+    )
     cases = {"SE": "offense", "ROV": "defense", "SN": "special_teams", "ATH": None}
     assert_maps(spark, side_of_ball(standard_group(standard_position("x"))), cases)
 
 
 def test_classes_rank_from_freshman_to_senior(spark):
-    assert_maps(spark, ordinal_rank("x", football.CLASSES), {"FR": 1, "SO": 2, "JR": 3, "SR": 4, "Sr": None, None: None})
+    assert_maps(
+        spark,
+        ordinal_rank("x", football.CLASSES),
+        {"FR": 1, "SO": 2, "JR": 3, "SR": 4, "Sr": None, None: None},
+    )
 
 
 def test_wide_expressions_accept_any_column_name(spark):
     df = small_frame(spark, [(1, 2)], "`a.b` int, `22-23 ``yo``` int")
-    assert df.select(for_each(df.columns, "{0} + 1", "{}!")).first().asDict() == {"a.b!": 2, "22-23 `yo`!": 3}
+    assert df.select(for_each(df.columns, "{0} + 1", "{}!")).first().asDict() == {
+        "a.b!": 2,
+        "22-23 `yo`!": 3,
+    }

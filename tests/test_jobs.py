@@ -7,13 +7,31 @@ import pyarrow.parquet as pq
 import pytest
 
 from draftroom import cli
-from draftroom.plans import careers, exploration, linking, players, prospects, seasons, staging, updates
+from draftroom.plans import (
+    careers,
+    exploration,
+    linking,
+    players,
+    prospects,
+    seasons,
+    staging,
+    updates,
+)
 from draftroom.plans.careers_sql import CAREER_TOTALS
 from draftroom.plans.prospects_sql import PROSPECT_TABLE, WIDE_COLLEGE_STATS
 from draftroom.sources import schemas
 from draftroom.sources.store import AlreadyStored, StoredTable
 from draftroom.sources.tables import read_table
-from tests.support import assert_same_rows, failing, rows_of, run_sql, settings, stored, write_csv, write_tables
+from tests.support import (
+    assert_same_rows,
+    failing,
+    rows_of,
+    run_sql,
+    settings,
+    stored,
+    write_csv,
+    write_tables,
+)
 
 
 def write_titled_csv(path, columns, rows):
@@ -27,18 +45,51 @@ def raw(tmp_path):
     """Two seasons of made-up raw files, a combine file and a draft list."""
     folder = tmp_path / "raw"
     roster_columns = schemas.without(schemas.ROSTERS, "row_no", "year")
-    moss = {"player_code": 1, "team_code": 5, "first_name": "A.J.", "last_name": "Moss", "position": "TB"}
-    write_titled_csv(folder / "2005/player.csv", roster_columns, [{"player_code": 2}, moss | {"class": "JR"}])
-    write_titled_csv(folder / "2006/player.csv", list(roster_columns)[::-1], [moss | {"class": "SR"}])
-    write_titled_csv(folder / "team.csv", schemas.TEAMS, [{"team_code": 5, "name": "North", "conference_code": 9}])
-    write_titled_csv(folder / "conference.csv", schemas.CONFERENCES, [{"conference_code": 9, "name": "Coast"}])
+    moss = {
+        "player_code": 1,
+        "team_code": 5,
+        "first_name": "A.J.",
+        "last_name": "Moss",
+        "position": "TB",
+    }
+    write_titled_csv(
+        folder / "2005/player.csv", roster_columns, [{"player_code": 2}, moss | {"class": "JR"}]
+    )
+    write_titled_csv(
+        folder / "2006/player.csv", list(roster_columns)[::-1], [moss | {"class": "SR"}]
+    )
+    write_titled_csv(
+        folder / "team.csv",
+        schemas.TEAMS,
+        [{"team_code": 5, "name": "North", "conference_code": 9}],
+    )
+    write_titled_csv(
+        folder / "conference.csv", schemas.CONFERENCES, [{"conference_code": 9, "name": "Coast"}]
+    )
     games = "player-game-statistics.csv"
-    write_csv(folder / "2005" / games, ["Player Code", "Game Code", "Rush Att", "Rush Yard"], [(1, 1, 10, 30)])
-    write_csv(folder / "2006" / games, ["Rush Yard", "Tackle-For-Loss", "Game Code", "Player Code"], [(20, 0.5, 2, 1)])
+    write_csv(
+        folder / "2005" / games,
+        ["Player Code", "Game Code", "Rush Att", "Rush Yard"],
+        [(1, 1, 10, 30)],
+    )
+    write_csv(
+        folder / "2006" / games,
+        ["Rush Yard", "Tackle-For-Loss", "Game Code", "Player Code"],
+        [(20, 0.5, 2, 1)],
+    )
     columns = list(schemas.COMBINE_RESULTS)[1:-2] + ["", ""]
-    result = {"year": 2007, "firstname": "AJ", "lastname": "MOSS", "position": "RB", "round": 3, "weight": 210}
+    result = {
+        "year": 2007,
+        "firstname": "AJ",
+        "lastname": "MOSS",
+        "position": "RB",
+        "round": 3,
+        "weight": 210,
+    }
     write_titled_csv(folder / "combine.csv", columns, [{"year": 2001}, result])
-    (folder / "picks.csv").write_text(f"{staging.DRAFT_LIST_HEADER}\ncut,off\n2007,AJ Moss,RB,North,3,70\n")
+    (folder / "picks.csv").write_text(
+        f"{staging.DRAFT_LIST_HEADER}\ncut,off\n2007,AJ Moss,RB,North,3,70\n"
+    )
     return folder
 
 
@@ -52,22 +103,50 @@ def test_raw_files_become_a_table_of_players_from_the_command_line(spark, raw, t
         ["stage-combine", *combine_files],
         ["build-careers", "--data", out, "--years", "2005"],
         ["build-careers", "--data", out],
-        ["build-players", "--combine-table", f"{out}/combine_data", "--career-table", f"{out}/player_stats_combined"],
+        [
+            "build-players",
+            "--combine-table",
+            f"{out}/combine_data",
+            "--career-table",
+            f"{out}/player_stats_combined",
+        ],
     ]
     with caplog.at_level(logging.INFO, "draftroom"):
         for command in commands:
             cli.main([*command, "--target", out])
 
-    shown = ("row_no", "player_code", "position", "class", "conference", "weight", "rush_yard", "rushing_ypc")
-    assert rows_of(stored(spark, out, "players_final"), *shown) == [(1, 1, "RB", "SR", "Coast", 210, 50, 5)]
+    shown = (
+        "row_no",
+        "player_code",
+        "position",
+        "class",
+        "conference",
+        "weight",
+        "rush_yard",
+        "rushing_ypc",
+    )
+    assert rows_of(stored(spark, out, "players_final"), *shown) == [
+        (1, 1, "RB", "SR", "Coast", 210, 50, 5)
+    ]
     assert "pass 7 (rule 6): 1 complete records" in caplog.text
-    assert rows_of(stored(spark, out, "draft_rounds"), "row_index", "name", "pick") == [(0, "AJ Moss", 70)]
+    assert rows_of(
+        stored(spark, out, "draft_rounds"), "row_index", "name", "pick"
+    ) == [(0, "AJ Moss", 70)]
     assert rows_of(stored(spark, out, "draft_rounds_quarantine")) == [(1, "cut,off", "bad_shape")]
-    assert {path.name for path in Path(out).glob("player_game_stats/*/year=*")} == {"year=2005", "year=2006"}
-    coverage = staging.measure_coverage(stored(spark, out, "player_game_stats")).where("measure = 'tackle_for_loss'")
-    assert rows_of(coverage, "year", "n_rows", "n_values", "total") == [(2005, 1, 0, None), (2006, 1, 1, 0.5)]
+    assert {
+        path.name for path in Path(out).glob("player_game_stats/*/year=*")
+    } == {"year=2005", "year=2006"}
+    coverage = staging.measure_coverage(stored(spark, out, "player_game_stats")).where(
+        "measure = 'tackle_for_loss'"
+    )
+    assert rows_of(coverage, "year", "n_rows", "n_values", "total") == [
+        (2005, 1, 0, None),
+        (2006, 1, 1, 0.5),
+    ]
     with pytest.raises(ValueError, match="punt_yards"):
-        players.store_players(spark, f"{out}/combine_data", f"{out}/player_stats_combined", out, remove=["punt_yards"])
+        players.store_players(
+            spark, f"{out}/combine_data", f"{out}/player_stats_combined", out, remove=["punt_yards"]
+        )
 
 
 def test_staging_refuses_stored_seasons_but_resumes_a_stopped_load(spark, raw, tmp_path):
@@ -83,7 +162,11 @@ def test_staging_refuses_stored_seasons_but_resumes_a_stopped_load(spark, raw, t
         staging.stage_seasons(*arguments)
     assert stored(spark, tmp_path / "out", "rosters").count() == 2
     resumed = staging.stage_seasons(*arguments, resume=True)
-    assert rows_of(resumed, "year", "row_index", "player_code") == [(2005, 0, 2), (2005, 1, 1), (2006, 0, 1)]
+    assert rows_of(resumed, "year", "row_index", "player_code") == [
+        (2005, 0, 2),
+        (2005, 1, 1),
+        (2006, 0, 1),
+    ]
 
 
 def test_prospects_from_csv_equal_those_from_tables(spark, awkward_dir, tmp_path):
@@ -96,33 +179,64 @@ def test_prospects_from_csv_equal_those_from_tables(spark, awkward_dir, tmp_path
 
 
 def test_college_metrics_are_found_when_none_are_given(spark, tmp_path):
-    cells = [("p", "rush.att", 3), ("p", "rush_att", 5), ("p", "games", "NA"), ("q", "games", -1), ("NA", "stray", 1)]
-    wide = prospects.read_college_stats(spark, write_csv(tmp_path / "stats.csv", schemas.COLLEGE_STATS, cells))
-    assert (wide.columns, rows_of(wide)) == (["player_key", "games", "rush_att"], [("p", 0, 5), ("q", -1, 0)])
+    cells = [
+        ("p", "rush.att", 3),
+        ("p", "rush_att", 5),
+        ("p", "games", "NA"),
+        ("q", "games", -1),
+        ("NA", "stray", 1),
+    ]
+    wide = prospects.read_college_stats(
+        spark, write_csv(tmp_path / "stats.csv", schemas.COLLEGE_STATS, cells)
+    )
+    assert (wide.columns, rows_of(wide)) == (
+        ["player_key", "games", "rush_att"],
+        [("p", 0, 5), ("q", -1, 0)],
+    )
 
 
 def test_shared_columns_are_merged_within_each_player(spark, tmp_path):
     drafts = [{"url": "a", "pos": "QB", "round": 1}]
-    combines = [{"url": "b", "pos": "WR"}, {"url": "a", "pos": "RB", "college": "North"}, {"url": "c"}]
-    table = prospects.prospect_table(spark, write_tables(tmp_path, drafts=drafts, combines=combines))
-    assert rows_of(table, "prospect_id", "pos", "college", "round") == [("c1", "WR", None, 8), ("d1", "QB", "North", 1)]
+    combines = [
+        {"url": "b", "pos": "WR"},
+        {"url": "a", "pos": "RB", "college": "North"},
+        {"url": "c"},
+    ]
+    table = prospects.prospect_table(
+        spark, write_tables(tmp_path, drafts=drafts, combines=combines)
+    )
+    assert rows_of(table, "prospect_id", "pos", "college", "round") == [
+        ("c1", "WR", None, 8),
+        ("d1", "QB", "North", 1),
+    ]
 
 
-def test_folding_resumes_after_a_stop_and_counts_no_season_twice(spark, awkward_dir, tmp_path, monkeypatch):
-    games, totals = read_table(spark, awkward_dir, "player_game_stats"), StoredTable(spark, str(tmp_path))
+def test_folding_resumes_after_a_stop_and_counts_no_season_twice(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    games, totals = (
+        read_table(spark, awkward_dir, "player_game_stats"), StoredTable(spark, str(tmp_path))
+    )
     fold = careers.fold_totals
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(careers, "fold_totals", lambda *arguments: failing(fold(*arguments), "year = 2007"))
+        patch.setattr(
+            careers, "fold_totals", lambda *arguments: failing(fold(*arguments), "year = 2007")
+        )
         careers.fold_seasons(games, totals)
     assert totals.marks() == [2005, 2006]
     assert rows_of(totals.read()) == rows_of(careers.career_totals(games.where("year < 2007")))
 
     for offered in (games, games.where("year = 2006")):
-        assert_same_rows(careers.fold_seasons(offered, totals).toArrow(), run_sql(CAREER_TOTALS, awkward_dir))
+        assert_same_rows(
+            careers.fold_seasons(offered, totals).toArrow(), run_sql(CAREER_TOTALS, awkward_dir)
+        )
 
 
 def test_applying_retests_again_changes_nothing(spark, awkward_dir, tmp_path):
-    combines, table = prospects.with_player_key(read_table(spark, awkward_dir, "combines")), StoredTable(spark, str(tmp_path))
+    combines, table = (
+        prospects.with_player_key(read_table(spark, awkward_dir, "combines")),
+        StoredTable(spark, str(tmp_path)),
+    )
     base = rows_of(updates.store_measurements(combines, table))
     with pytest.raises(Exception, match="stopped"):
         updates.apply_retests(failing(combines), table)
@@ -132,15 +246,23 @@ def test_applying_retests_again_changes_nothing(spark, awkward_dir, tmp_path):
 
 
 def test_a_stopped_or_repeated_prospect_merge_does_no_harm(spark, awkward_dir, tmp_path):
-    sources = [prospects.with_player_key(read_table(spark, awkward_dir, table)) for table in ("drafts", "combines")]
+    sources = [
+        prospects.with_player_key(read_table(spark, awkward_dir, table))
+        for table in ("drafts", "combines")
+    ]
     metrics = prospects.read_model_metrics(spark, f"{awkward_dir}/college_stats.parquet")
-    merged, rest = updates.ProspectStore(spark, str(tmp_path)), [rows.where("row_no < 150") for rows in sources]
+    merged, rest = (
+        updates.ProspectStore(spark, str(tmp_path)),
+        [rows.where("row_no < 150") for rows in sources],
+    )
     earlier = rows_of(merged.merge(*(rows.where("row_no >= 150") for rows in sources), metrics))
     with pytest.raises(Exception, match="stopped"):
         merged.merge(*rest, failing(metrics))
     assert rows_of(merged.table.read()) == earlier
     for _ in range(2):
-        assert_same_rows(merged.merge(*rest, metrics).toArrow(), run_sql(PROSPECT_TABLE, awkward_dir))
+        assert_same_rows(
+            merged.merge(*rest, metrics).toArrow(), run_sql(PROSPECT_TABLE, awkward_dir)
+        )
 
 
 def test_the_board_files_are_in_board_order(spark, sample_dir, tmp_path):
@@ -148,15 +270,21 @@ def test_the_board_files_are_in_board_order(spark, sample_dir, tmp_path):
         board = staging.sorted_draft_board(spark, sample_dir, str(tmp_path))
     files = sorted(tmp_path.glob("draft_board/*/*.parquet"))
     assert len(files) > 1
-    assert [n for file in files for n in pq.read_table(file)["board_index"].to_pylist()] == list(range(board.count()))
+    assert [
+        n for file in files for n in pq.read_table(file)["board_index"].to_pylist()
+    ] == list(range(board.count()))
 
 
-def test_the_source_report_holds_previews_correlations_and_the_histogram(spark, sample_dir, tmp_path):
+def test_the_source_report_holds_previews_correlations_and_the_histogram(
+    spark, sample_dir, tmp_path
+):
     profile = exploration.explore_sources(spark, sample_dir, str(tmp_path))
     sizes = {f"preview_{dataset}": 5 for (dataset,) in rows_of(profile, "dataset")}
     sizes |= {"correlation_matrix": 22 * 22, "round_histogram": 8}
     assert {name: stored(spark, tmp_path, name).count() for name in sizes} == sizes
-    assert rows_of(stored(spark, tmp_path, "strongest_pairs")) == rows_of(exploration.top_correlated_pairs(spark, sample_dir))
+    assert rows_of(stored(spark, tmp_path, "strongest_pairs")) == rows_of(
+        exploration.top_correlated_pairs(spark, sample_dir)
+    )
 
 
 def test_the_pass_report_stores_the_complete_records(spark, awkward_dir, tmp_path):
@@ -166,12 +294,23 @@ def test_the_pass_report_stores_the_complete_records(spark, awkward_dir, tmp_pat
 
 
 def test_no_two_kept_metrics_are_highly_correlated(spark, sample_dir):
-    strengths = run_sql(WIDE_COLLEGE_STATS, sample_dir).to_pandas().corr(numeric_only=True).abs().fillna(0).round(9)
+    strengths = (
+        run_sql(WIDE_COLLEGE_STATS, sample_dir)
+        .to_pandas()
+        .corr(numeric_only=True)
+        .abs()
+        .fillna(0)
+        .round(9)
+    )
     report = exploration.prune_correlated_metrics(spark, sample_dir).toPandas()
     for name in strengths:
         strengths.loc[name, name] = 0
     for step in report[~report.kept].sort_values("drop_step").itertuples():
-        assert step.strength == pytest.approx(strengths.max().max()) == strengths.loc[step.metric, step.partner]
+        assert (
+            step.strength
+            == pytest.approx(strengths.max().max())
+            == strengths.loc[step.metric, step.partner]
+        )
         assert strengths[step.metric].sum() >= strengths[step.partner].sum() - 1e-8
         strengths = strengths.drop(index=step.metric, columns=step.metric)
     assert set(strengths) == set(report.metric[report.kept]) and strengths.max().max() <= 0.5
@@ -190,16 +329,25 @@ class TestEstimates:
             FROM player_game_stats GROUP BY ROLLUP (year) ORDER BY scope
         """
         truths = zip(*run_sql(exact, data_dir).to_pydict().values())
-        for found, true in zip(rows_of(seasons.approx_distinct_profile(spark, data_dir)), truths, strict=True):
+        for found, true in zip(
+            rows_of(seasons.approx_distinct_profile(spark, data_dir)), truths, strict=True
+        ):
             assert found[:2] == true[:2] and found[2:] == pytest.approx(true[2:], rel=0.03)
 
     def test_career_tiers_are_cut_near_the_quartiles(self, spark, data_dir):
         tiers = seasons.approx_career_tiers(spark, data_dir).toPandas()
-        yards = run_sql(f"SELECT rush_yard + pass_yard + rec_yards AS y FROM ({CAREER_TOTALS}) WHERE y > 0", data_dir)
+        yards = run_sql(
+            f"SELECT rush_yard + pass_yard + rec_yards AS y FROM ({CAREER_TOTALS}) WHERE y > 0",
+            data_dir,
+        )
         assert sorted(tiers.yards) == sorted(yards["y"].to_pylist())
         edges = {share: tiers[f"edge_{round(100 * share)}"] for share in (0.25, 0.5, 0.75)}
         for share, edge in edges.items():
-            assert (tiers.yards < edge).sum() - 1 <= share * len(tiers) <= (tiers.yards <= edge).sum() + 1
+            assert (
+                (tiers.yards < edge).sum() - 1
+                <= share * len(tiers)
+                <= (tiers.yards <= edge).sum() + 1
+            )
         assert (tiers.tier == 4 - sum(edge < tiers.yards for edge in edges.values())).all()
 
     def test_common_names_are_all_found(self, spark, data_dir):
@@ -207,15 +355,27 @@ class TestEstimates:
             SELECT replace(lower(first_name), '.', '') AS given, replace(lower(last_name), '.', '') AS family, count(*) AS n
             FROM rosters WHERE given IS NOT NULL AND family IS NOT NULL GROUP BY ALL
         """
-        true = {(row["given"], row["family"]): row["n"] for row in run_sql(exact, data_dir).to_pylist()}
-        found = {(given, family): n for given, family, n in linking.approx_common_names(spark, data_dir).collect()}
+        true = {
+            (row["given"], row["family"]): row["n"] for row in run_sql(exact, data_dir).to_pylist()
+        }
+        found = {
+            (given, family): n
+            for given, family, n in linking.approx_common_names(spark, data_dir).collect()
+        }
         threshold = 0.001 * sum(true.values())
         assert {name for name, n in true.items() if n > threshold} <= set(found)
-        assert all(true[name] >= threshold / 2 and abs(true[name] - n) <= threshold / 4 for name, n in found.items())
+        assert all(
+            true[name] >= threshold / 2 and abs(true[name] - n) <= threshold / 4
+            for name, n in found.items()
+        )
 
 
 def test_any_listed_query_runs_from_the_command_line(spark, sample_dir, tmp_path, capsys):
     cli.main(["list-queries"])
     assert "season_leaders: The leading players" in capsys.readouterr().out
-    cli.main(["query", "--name", "validate_sources", "--data", sample_dir, "--target", str(tmp_path)])
-    assert rows_of(stored(spark, tmp_path, "results/validate_sources")) == rows_of(stored(spark, tmp_path, "source_checks"))
+    cli.main(
+        ["query", "--name", "validate_sources", "--data", sample_dir, "--target", str(tmp_path)]
+    )
+    assert rows_of(stored(spark, tmp_path, "results/validate_sources")) == rows_of(
+        stored(spark, tmp_path, "source_checks")
+    )

@@ -21,8 +21,12 @@ from tests.support import rows_of, run_sql, stored, write_tables
 def fitted(spark, fit, points, labels, partitions=2):
     """A model fitted on the points, and its predictions for them in order."""
     features = [f"x{n}" for n in range(np.shape(points)[1])]
-    rows = [(n, int(label), *map(float, point)) for n, (point, label) in enumerate(zip(points, labels))]
-    df = small_frame(spark, rows, ", ".join(["id int, y int", *(f"{name} double" for name in features)]))
+    rows = [
+        (n, int(label), *map(float, point)) for n, (point, label) in enumerate(zip(points, labels))
+    ]
+    df = small_frame(
+        spark, rows, ", ".join(["id int, y int", *(f"{name} double" for name in features)])
+    )
     with training_set(df.repartition(partitions), features, "y", "id") as training:
         model = fit(training)
     return model, [predicted for _, predicted in rows_of(model.predict(df), "id", "predicted")]
@@ -38,8 +42,16 @@ def model_input(training_dir):
 
 
 def test_the_lasso_shrinks_a_single_slope_by_its_penalty(spark):
-    lasso, _ = fitted(spark, lambda training: fit_lasso(training, 0.5), [[x] for x in range(1, 6)], range(3, 13, 2))
-    assert linear_weights(lasso) == (pytest.approx({"x0": 1.75}, abs=1e-4), pytest.approx(1.75, abs=1e-4))
+    lasso, _ = fitted(
+        spark,
+        lambda training: fit_lasso(training, 0.5),
+        [[x] for x in range(1, 6)],
+        range(3, 13, 2),
+    )
+    assert linear_weights(lasso) == (
+        pytest.approx({"x0": 1.75}, abs=1e-4),
+        pytest.approx(1.75, abs=1e-4),
+    )
 
 
 @pytest.mark.parametrize("fit", [fit_forest_classifier, fit_logistic, fit_naive_bayes, fit_svm])
@@ -58,7 +70,9 @@ def test_logistic_regression_reaches_its_penalised_optimum(spark):
     weights = model.coefficientMatrix.toArray()
     odds = np.exp(points @ weights.T + model.interceptVector.toArray())
     errors = odds / odds.sum(axis=1, keepdims=True) - np.eye(3)[labels]
-    np.testing.assert_allclose(np.column_stack([errors.T @ points + weights, errors.sum(axis=0)]), 0, atol=0.01)
+    np.testing.assert_allclose(
+        np.column_stack([errors.T @ points + weights, errors.sum(axis=0)]), 0, atol=0.01
+    )
 
 
 def test_fourier_features_approximate_the_kernel():
@@ -70,31 +84,55 @@ def test_fourier_features_approximate_the_kernel():
 
 def test_the_svm_separates_rings_that_no_line_can(spark):
     radii, angles = np.tile([1, 3], 60), np.arange(120)
-    assert fitted(spark, fit_svm, np.column_stack([radii * np.cos(angles), radii * np.sin(angles)]), radii)[1] == list(radii)
+    assert fitted(
+        spark, fit_svm, np.column_stack([radii * np.cos(angles), radii * np.sin(angles)]), radii
+    )[1] == list(radii)
 
 
 def test_a_seeded_forest_does_not_depend_on_how_rows_are_stored(spark):
     points = np.random.default_rng(10).normal(size=(80, 3))
     labels = np.digitize(points.sum(axis=1), [-1, 0, 1])
-    assert fitted(spark, fit_forest_regressor, points, labels, 1)[1] == fitted(spark, fit_forest_regressor, points, labels, 5)[1]
+    assert fitted(spark, fit_forest_regressor, points, labels, 1)[1] == fitted(
+        spark, fit_forest_regressor, points, labels, 5
+    )[1]
 
 
-def test_the_forecast_beats_the_mean_and_its_outputs_agree(spark, training_dir, model_input, tmp_path):
+def test_the_forecast_beats_the_mean_and_its_outputs_agree(
+    spark, training_dir, model_input, tmp_path
+):
     predictions = forecasting.forecast_round(spark, training_dir, str(tmp_path))
-    assert rows_of(predictions, "prospect_id", "split") == sorted(zip(model_input.prospect_id, model_input.split))
+    assert rows_of(predictions, "prospect_id", "split") == sorted(
+        zip(model_input.prospect_id, model_input.split)
+    )
     tested = predictions.where(forecasting.IS_TEST).toPandas()
     assert tested.predicted.between(1, 8).all()
-    assert 0.2 <= r_squared(tested) == pytest.approx(stored(spark, tmp_path, "test_scores").first().r2)
-    assert stored(spark, tmp_path, "test_hits").where("hit").count() == (tested.predicted.round() == tested.actual).sum()
-    assert stored(spark, tmp_path, "test_densities").dropna().count() == 2 * len(forecasting.ROUND_GRID)
+    assert (
+        0.2 <= r_squared(tested) == pytest.approx(stored(spark, tmp_path, "test_scores").first().r2)
+    )
+    assert stored(spark, tmp_path, "test_hits").where("hit").count() == (
+        tested.predicted.round() == tested.actual
+    ).sum()
+    assert stored(spark, tmp_path, "test_densities").dropna().count() == 2 * len(
+        forecasting.ROUND_GRID
+    )
 
     saved = forecasting.RoundModel.load(spark, str(tmp_path))
-    rescored = saved.score(read_traits(spark, ProspectSources.in_folder(spark, training_dir)), ["prospect_id"])
-    assert set(rows_of(predictions, "prospect_id", "predicted")) <= set(rows_of(rescored, "prospect_id", "predicted"))
-
-    importance = dict(rows_of(stored(spark, tmp_path, "feature_importances"), "feature", "importance"))
-    assert set(importance) == set(saved.preparation.features) and sum(importance.values()) == pytest.approx(1)
-    assert sum(map(importance.get, DRILLS)) > sum(map(importance.get, saved.preparation.encoder.names("pos")))
+    rescored = saved.score(
+        read_traits(spark, ProspectSources.in_folder(spark, training_dir)), ["prospect_id"]
+    )
+    assert set(rows_of(predictions, "prospect_id", "predicted")) <= set(
+        rows_of(rescored, "prospect_id", "predicted")
+    )
+
+    importance = dict(
+        rows_of(stored(spark, tmp_path, "feature_importances"), "feature", "importance")
+    )
+    assert set(importance) == set(saved.preparation.features) and sum(
+        importance.values()
+    ) == pytest.approx(1)
+    assert sum(map(importance.get, DRILLS)) > sum(
+        map(importance.get, saved.preparation.encoder.names("pos"))
+    )
     refitted = forecasting.forest_feature_importance(spark, training_dir)
     assert dict(rows_of(refitted, "feature", "importance")) == pytest.approx(importance)
 
@@ -127,8 +165,14 @@ def test_compared_scores_follow_from_the_stored_predictions(spark, awkward_dir,
 
 
 def test_draft_chances_rank_the_drafted_above_the_others(spark, training_dir, tmp_path):
-    tested = classifiers.drafted_or_not(spark, training_dir, str(tmp_path)).where(forecasting.IS_TEST).toPandas()
-    drafted, others = (tested.probability[tested.drafted == outcome].to_numpy() for outcome in (1, 0))
+    tested = (
+        classifiers.drafted_or_not(spark, training_dir, str(tmp_path))
+        .where(forecasting.IS_TEST)
+        .toPandas()
+    )
+    drafted, others = (
+        tested.probability[tested.drafted == outcome].to_numpy() for outcome in (1, 0)
+    )
     area = (np.sign(drafted[:, None] - others).mean() + 1) / 2
     assert 0.75 <= area == pytest.approx(stored(spark, tmp_path, "drafted_scores").first().roc_area)
     assert (tested.predicted == (tested.probability >= 0.5)).all()
@@ -137,7 +181,9 @@ def test_draft_chances_rank_the_drafted_above_the_others(spark, training_dir, tm
 def test_lasso_fits_are_optimal_and_grow_sparser(spark, training_dir, model_input):
     train = model_input[model_input.split == "train"]
     x, y = np.stack(train.features), train["round"].to_numpy()
-    fits = dict(list(tuning.lasso_feature_selection(spark, training_dir).toPandas().groupby("alpha")))
+    fits = dict(
+        list(tuning.lasso_feature_selection(spark, training_dir).toPandas().groupby("alpha"))
+    )
     for alpha, fit in fits.items():
         residuals = y - x @ fit.coefficient.to_numpy() - fit.intercept.iloc[0]
         objective = np.square(residuals).mean() / 2 + alpha * fit.coefficient.abs().sum()
@@ -145,7 +191,9 @@ def test_lasso_fits_are_optimal_and_grow_sparser(spark, training_dir, model_inpu
         dual = residuals - residuals.mean()
         dual *= min(1, alpha / np.abs(x.T @ dual / len(y)).max())
         assert objective <= 1.001 * (dual * y - np.square(dual) / 2).mean()
-    assert fits[0.01].test_r2.iloc[0] >= 0.3 and fits[0.1].selected.sum() < fits[0.001].selected.sum()
+    assert fits[0.01].test_r2.iloc[0] >= 0.3 and fits[0.1].selected.sum() < fits[
+        0.001
+    ].selected.sum()
 
 
 def test_feature_elimination_equals_refitting_on_the_rows(spark, awkward_dir):
@@ -158,18 +206,31 @@ def test_feature_elimination_equals_refitting_on_the_rows(spark, awkward_dir):
 
     left = set(SCALED)
     for _, feature, n_left, r2 in rows_of(tuning.eliminate_features(spark, awkward_dir)):
-        assert r2 == pytest.approx(max(fit(left - {other}) for other in left), abs=2e-9) == fit(left - {feature})
+        assert (
+            r2
+            == pytest.approx(max(fit(left - {other}) for other in left), abs=2e-9)
+            == fit(left - {feature})
+        )
         left.remove(feature)
         assert n_left == len(left)
     assert len(left) == 1
 
 
 def test_tuning_tests_and_saves_only_the_best_depth(spark, training_dir, model_input, tmp_path):
-    trials = tuning.tune_forest(spark, training_dir, str(tmp_path)).orderBy("validation_mse").collect()
-    assert [(trial.chosen, trial.test_r2 is None) for trial in trials] == [(True, False), (False, True), (False, True)]
+    trials = (
+        tuning.tune_forest(spark, training_dir, str(tmp_path)).orderBy("validation_mse").collect()
+    )
+    assert [(trial.chosen, trial.test_r2 is None) for trial in trials] == [
+        (True, False),
+        (False, True),
+        (False, True),
+    ]
     assert trials[0].test_r2 >= 0.22
     assert trials[0].n_fit + trials[0].n_validation == (model_input.split == "train").sum()
-    assert forecasting.RoundModel.load(spark, str(tmp_path)).forest.model.getMaxDepth() == trials[0].max_depth
+    assert (
+        forecasting.RoundModel.load(spark, str(tmp_path)).forest.model.getMaxDepth()
+        == trials[0].max_depth
+    )
 
 
 def test_a_new_class_is_ranked_without_a_look_at_its_rounds(spark, training_dir, tmp_path):
@@ -178,15 +239,27 @@ def test_a_new_class_is_ranked_without_a_look_at_its_rounds(spark, training_dir,
     assert scored.place.tolist() == list(range(1, len(scored) + 1)) and r_squared(scored) > 0.05
     assert ranked.where("NOT scored AND (predicted IS NOT NULL OR place IS NOT NULL)").isEmpty()
 
-    tables = {name: pq.read_table(f"{training_dir}/{name}.parquet").to_pylist() for name in ProspectSources._fields}
+    tables = {
+        name: pq.read_table(f"{training_dir}/{name}.parquet").to_pylist()
+        for name in ProspectSources._fields
+    }
     newest = max(pick["year"] or 0 for pick in tables["drafts"])
-    tables["drafts"] = [pick | {"round": 1, "pick": 1} if pick["year"] == newest else pick for pick in tables["drafts"]]
+    tables["drafts"] = [
+        pick | {"round": 1, "pick": 1} if pick["year"] == newest else pick
+        for pick in tables["drafts"]
+    ]
     altered = forecasting.score_new_class(spark, write_tables(tmp_path, **tables))
-    assert rows_of(altered, "prospect_id", "predicted") == rows_of(ranked, "prospect_id", "predicted")
+    assert rows_of(altered, "prospect_id", "predicted") == rows_of(
+        ranked, "prospect_id", "predicted"
+    )
 
 
 def test_the_forecast_still_works_without_leakage(spark, training_dir):
-    tested = forecasting.forecast_without_leakage(spark, training_dir).where(forecasting.IS_TEST).toPandas()
+    tested = (
+        forecasting.forecast_without_leakage(spark, training_dir)
+        .where(forecasting.IS_TEST)
+        .toPandas()
+    )
     assert tested.predicted.notna().mean() > 0.95 and r_squared(tested.dropna()) >= 0.15
 
 

@@ -5,14 +5,14 @@ import math
 import numpy as np
 import pytest
 
+from draftroom.football import MODEL_METRICS
 from draftroom.operators import boxes, neighbours
 from draftroom.operators.impute import fill_from_neighbours, fill_in_turn
 from draftroom.operators.neighbours import Space, with_neighbours
+from draftroom.plans.features_sql import TRAITS
 from draftroom.plans.preparation import SCALED
 from draftroom.plans.preparation_sql import MODELING_TABLE
-from draftroom.plans.features_sql import TRAITS
 from draftroom.plans.similarity import CHAINED_COLUMNS, approx_nearest_prospects, knn_impute_chained
-from draftroom.football import MODEL_METRICS
 from draftroom.workspace import small_frame
 from tests.support import rows_of, run_sql
 
@@ -23,10 +23,25 @@ SPACE = Space(["x", "y", "z"], categories=["shade"], blocks=["unit"])
 def clustered_rows():
     """A lattice full of ties, a tight cluster, a pile of copies, outliers, tiny blocks and unplaceable rows."""
     rng = np.random.default_rng(6)
-    points = [*rng.integers(0, 6, (300, 3)), *rng.normal(50, 1e-3, (300, 3)), *np.ones((300, 3)), *rng.normal(0, 1e6, (9, 3))]
-    rows = [(str(rng.choice(["big", "big", "other"])), rng.choice(["red", None]), *map(float, at)) for at in points]
-    rows += [("pair", "red", 0.0, 0.0, 0.0), ("pair", "red", 3.0, 4.0, 0.0), ("alone", "red", 1.0, 1.0, 1.0)]
-    rows += [(None, "red", 1.0, 1.0, 1.0), *(("big", "red", gap, 1.0, 1.0) for gap in (None, math.nan, math.inf))]
+    points = [
+        *rng.integers(0, 6, (300, 3)),
+        *rng.normal(50, 1e-3, (300, 3)),
+        *np.ones((300, 3)),
+        *rng.normal(0, 1e6, (9, 3)),
+    ]
+    rows = [
+        (str(rng.choice(["big", "big", "other"])), rng.choice(["red", None]), *map(float, at))
+        for at in points
+    ]
+    rows += [
+        ("pair", "red", 0.0, 0.0, 0.0),
+        ("pair", "red", 3.0, 4.0, 0.0),
+        ("alone", "red", 1.0, 1.0, 1.0),
+    ]
+    rows += [
+        (None, "red", 1.0, 1.0, 1.0),
+        *(("big", "red", gap, 1.0, 1.0) for gap in (None, math.nan, math.inf)),
+    ]
     return [(int(number), *row) for number, row in zip(rng.permutation(len(rows)), rows)]
 
 
@@ -35,7 +50,10 @@ def brute_force_neighbours(rows, k):
 
     def nearest(row):
         others = (other for other in placeable if other[1] == row[1] and other is not row)
-        return sorted((round(math.dist(row[3:], other[3:]) + (row[2] != other[2]), 9), other[0]) for other in others)[:k]
+        return sorted(
+            (round(math.dist(row[3:], other[3:]) + (row[2] != other[2]), 9), other[0])
+            for other in others
+        )[:k]
 
     return {row[0]: nearest(row) for row in placeable}
 
@@ -50,7 +68,9 @@ def brute_force_fills(table, columns, others, row_id, group):
     for column in columns:
         at, donors = scores.drop(columns=column).to_numpy(), np.flatnonzero(numbers[column].notna())
         for row in np.flatnonzero(numbers[column].isna()):
-            nearest = donors[np.linalg.norm(at[donors] - at[row], axis=1).round(9).argsort(kind="stable")[:5]]
+            nearest = donors[
+                np.linalg.norm(at[donors] - at[row], axis=1).round(9).argsort(kind="stable")[:5]
+            ]
             numbers.loc[row, column] = numbers[column][nearest].median()
         scores[column] = ((numbers[column] - mean[column]) / deviation[column]).fillna(0)
     return numbers[list(columns)].to_numpy()
@@ -67,42 +87,90 @@ def tiny_tasks(monkeypatch):
 def test_the_search_is_exact(spark, tiny_tasks):
     rows = clustered_rows()
     df = small_frame(spark, rows, SCHEMA)
-    found = dict(with_neighbours(df, df, SPACE, "id", box_size=24).select("id", "neighbours").collect())
+    found = dict(
+        with_neighbours(df, df, SPACE, "id", box_size=24).select("id", "neighbours").collect()
+    )
     expected = brute_force_neighbours(rows, 5)
     assert len(found) == len(rows)
     assert {row: [n.id for n in near] for row, near in found.items() if near is not None} == {
         row: [neighbour for _, neighbour in near] for row, near in expected.items()
     }
-    assert all([n.distance for n in found[row]] == pytest.approx([d for d, _ in near]) for row, near in expected.items())
+    assert all(
+        [n.distance for n in found[row]] == pytest.approx([d for d, _ in near])
+        for row, near in expected.items()
+    )
 
 
 def test_a_stretched_search_keeps_its_bound(spark, tiny_tasks):
     rows = clustered_rows()
     df = small_frame(spark, rows, SCHEMA)
-    found = dict(with_neighbours(df, df, SPACE, "id", stretch=3, box_size=24).select("id", "neighbours").collect())
+    found = dict(
+        with_neighbours(df, df, SPACE, "id", stretch=3, box_size=24)
+        .select("id", "neighbours")
+        .collect()
+    )
     for row, near in brute_force_neighbours(rows, 5).items():
         assert len(found[row]) == len(near)
         assert all(neighbour.distance <= 3 * near[-1][0] + 1e-6 for neighbour in found[row])
 
 
 def test_boxes_stay_even_however_points_cluster(spark):
-    points = spark.range(40_000).selectExpr("id", "'' AS block", "array(exp(8 * randn(1)), IF(id % 3 = 0, 0D, randn(2))) AS at")
-    sizes = [size for _, size in boxes.Boxes.around(points, 1000, 16).home(points).groupBy("box").count().collect()]
+    points = spark.range(40_000).selectExpr(
+        "id", "'' AS block", "array(exp(8 * randn(1)), IF(id % 3 = 0, 0D, randn(2))) AS at"
+    )
+    sizes = [
+        size
+        for _, size in boxes.Boxes.around(points, 1000, 16)
+        .home(points)
+        .groupBy("box")
+        .count()
+        .collect()
+    ]
     assert sum(sizes) == 40_000
     assert min(sizes) >= 16 and max(sizes) < 2000
 
 
 def test_a_gap_stays_if_most_neighbours_share_it(spark):
-    rows = [(1, 0.0, None, None), (2, 1.0, 4.0, 9.0), (3, 2.0, 5.0, None), (4, 3.0, None, None), (5, 4.0, None, None)]
-    df = small_frame(spark, [*rows, (6, None, None, 1.0)], "id int, x double, half double, rare double")
-    filled = rows_of(fill_from_neighbours(df, ["half", "rare"], Space(["x"]), "id"), "id", "half", "rare", "n_filled")
-    assert filled == [(1, 4.5, None, 1), (2, 4, 9, 0), (3, 5, None, 0), (4, 4.5, None, 1), (5, 4.5, None, 1), (6, None, 1, 0)]
+    rows = [
+        (1, 0.0, None, None),
+        (2, 1.0, 4.0, 9.0),
+        (3, 2.0, 5.0, None),
+        (4, 3.0, None, None),
+        (5, 4.0, None, None),
+    ]
+    df = small_frame(
+        spark, [*rows, (6, None, None, 1.0)], "id int, x double, half double, rare double"
+    )
+    filled = rows_of(
+        fill_from_neighbours(df, ["half", "rare"], Space(["x"]), "id"),
+        "id",
+        "half",
+        "rare",
+        "n_filled",
+    )
+    assert filled == [
+        (1, 4.5, None, 1),
+        (2, 4, 9, 0),
+        (3, 5, None, 0),
+        (4, 4.5, None, 1),
+        (5, 4.5, None, 1),
+        (6, None, 1, 0),
+    ]
 
 
 def test_later_columns_see_earlier_fills(spark):
-    # Row 0 takes `first` = 10 from row 1. Only that makes row 2, not row 3, its nearest donor of `second`.
-    rows = [(0, 0.0, None, None), (1, 0.0, 10.0, None), (2, 5.0, 10.0, 1.0), (3, 5.0, 0.0, 2.0), (4, 5.0, -20.0, 3.0)]
-    df = small_frame(spark, rows, "id int, x double, first double, second double").selectExpr("*", "double(NULL) AS never", "1 AS unit")
+    # Row 0 takes `first` = 10 from row 1. Only that makes row 2, not row 3, its nearest donor of
+    # `second`.
+    rows = [
+        (0, 0.0, None, None),
+        (1, 0.0, 10.0, None),
+        (2, 5.0, 10.0, 1.0),
+        (3, 5.0, 0.0, 2.0),
+        (4, 5.0, -20.0, 3.0),
+    ]
+    df = small_frame(
+        spark, rows, "id int, x double, first double, second double"
+    ).selectExpr("*", "double(NULL) AS never", "1 AS unit")
     filled = fill_in_turn(df, ["never", "first", "second"], ["x"], "id", groups=["unit"], k=1)
     assert rows_of(filled.where("id = 0"), "first", "second", "never") == [(10, 1, None)]
 
@@ -110,18 +178,31 @@ def test_later_columns_see_earlier_fills(spark):
 def test_chained_fills_equal_brute_force(spark, awkward_dir):
     traits = run_sql(TRAITS, awkward_dir).to_pandas()
     filled = knn_impute_chained(spark, awkward_dir).toPandas().sort_values("prospect_id")
-    expected = brute_force_fills(traits, CHAINED_COLUMNS, MODEL_METRICS, "prospect_id", "position_group")
+    expected = brute_force_fills(
+        traits, CHAINED_COLUMNS, MODEL_METRICS, "prospect_id", "position_group"
+    )
     np.testing.assert_allclose(filled[list(CHAINED_COLUMNS)], expected)
     assert filled.n_filled.sum() == traits[list(CHAINED_COLUMNS)].isna().sum().sum()
 
 
 def test_similar_prospects_are_mostly_the_true_nearest(spark, training_dir):
     table = run_sql(MODELING_TABLE, training_dir).to_pandas().set_index("prospect_id")[list(SCALED)]
-    found = approx_nearest_prospects(spark, training_dir).toPandas().sort_values(["prospect_id", "distance", "neighbour_id"])
+    found = (
+        approx_nearest_prospects(spark, training_dir)
+        .toPandas()
+        .sort_values(["prospect_id", "distance", "neighbour_id"])
+    )
     points = table.to_numpy()
-    fifth = {name: np.partition(np.linalg.norm(points - at, axis=1), 5)[5] for name, at in zip(table.index, points)}
-    true = np.linalg.norm(table.loc[found.prospect_id].to_numpy() - table.loc[found.neighbour_id].to_numpy(), axis=1)
+    fifth = {
+        name: np.partition(np.linalg.norm(points - at, axis=1), 5)[5]
+        for name, at in zip(table.index, points)
+    }
+    true = np.linalg.norm(
+        table.loc[found.prospect_id].to_numpy() - table.loc[found.neighbour_id].to_numpy(), axis=1
+    )
     assert found.place.tolist() == [1, 2, 3, 4, 5] * len(table)
-    assert not found.duplicated(["prospect_id", "neighbour_id"]).any() and (found.prospect_id != found.neighbour_id).all()
+    assert not found.duplicated(["prospect_id", "neighbour_id"]).any() and (
+        found.prospect_id != found.neighbour_id
+    ).all()
     np.testing.assert_allclose(found.distance, true, atol=1e-8)
     assert (true <= found.prospect_id.map(fifth) + 1e-8).mean() >= 0.9

@@ -25,11 +25,18 @@ def lazy_prospects(spark, data_dir):
 
 @pytest.mark.parametrize(
     "join",
-    [lookup, outer_lookup, unmatched, lambda rows, table, keys: with_group_size(rows, table, keys, "n")],
+    [
+        lookup,
+        outer_lookup,
+        unmatched,
+        lambda rows, table, keys: with_group_size(rows, table, keys, "n"),
+    ],
     ids=["lookup", "outer_lookup", "unmatched", "with_group_size"],
 )
 def test_a_key_with_a_third_of_the_rows_is_split_among_tasks(spark, join):
-    rows = spark.range(30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS filler")
+    rows = spark.range(30_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS filler"
+    )
     with settings(spark, AS_IF_LARGE):
         assert "skew=true" in executed_plan(join(rows, rows.groupBy("key").count(), ["key"]))
 
@@ -37,7 +44,14 @@ def test_a_key_with_a_third_of_the_rows_is_split_among_tasks(spark, join):
 def test_linking_a_very_common_name_does_not_pair_its_bearers(spark):
     people = spark.range(300_000).selectExpr("id", "'moss' AS name", "id % 3 AS year")
     rules = [Rule(1, ahead={"year": 1}), Rule(2)]
-    links = cascade_link(people, people.withColumnRenamed("id", "code"), rules, on=["name"], keep=["id"], candidate_id="code")
+    links = cascade_link(
+        people,
+        people.withColumnRenamed("id", "code"),
+        rules,
+        on=["name"],
+        keep=["id"],
+        candidate_id="code",
+    )
     assert rows_of(links.groupBy("match_rule", "code", "n_candidates").count()) == [
         (1, 299_997, 100_000, 100_000),
         (1, 299_998, 100_000, 100_000),
@@ -81,4 +95,6 @@ def test_repeats_are_dropped_before_the_shuffle(spark, sample_dir):
 
 
 def test_the_database_filters_the_years(spark, sample_dir):
-    assert "*GreaterThanOrEqual(year,2005)" in executed_plan(staging.database_round_trip(spark, sample_dir))
+    assert "*GreaterThanOrEqual(year,2005)" in executed_plan(
+        staging.database_round_trip(spark, sample_dir)
+    )

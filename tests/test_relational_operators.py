@@ -7,10 +7,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from draftroom.operators import reshape
-from draftroom.operators.cleaning import clean_names, drop_columns, missing_to_null, rename_columns, with_ratios
+from draftroom.operators.cleaning import (
+    clean_names,
+    drop_columns,
+    missing_to_null,
+    rename_columns,
+    with_ratios,
+)
 from draftroom.operators.components import cluster_by_shared_keys, connected_components
 from draftroom.operators.dedup import keep_first, keep_last, top_rows
-from draftroom.operators.joins import diff_tables, join_earlier_period, lookup, outer_lookup, patch_cells, unmatched
+from draftroom.operators.joins import (
+    diff_tables,
+    join_earlier_period,
+    lookup,
+    outer_lookup,
+    patch_cells,
+    unmatched,
+)
 from draftroom.operators.ordering import with_position
 from draftroom.operators.rollup import fold_totals, group_medians
 from draftroom.workspace import small_frame
@@ -22,7 +35,13 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 def test_headers_are_cleaned_and_collisions_refused():
     headers = ["Player Code", "Kick/Punt Blocked", "Tackle-For-Loss", " Home \t Town ", ""]
-    assert clean_names(headers) == ["player_code", "kick_punt_blocked", "tackle_for_loss", "home_town", "unnamed_4"]
+    assert clean_names(headers) == [
+        "player_code",
+        "kick_punt_blocked",
+        "tackle_for_loss",
+        "home_town",
+        "unnamed_4",
+    ]
     with pytest.raises(ValueError, match="Rush Att.*rush-att"):
         clean_names(["Rush Att", "Year", "rush-att"])
 
@@ -37,7 +56,11 @@ def test_unknown_columns_cannot_be_dropped_or_renamed(spark):
 
 
 def test_only_exact_gaps_become_null(spark):
-    df = small_frame(spark, [("", math.nan), ("NA", 0.0), ("na", -1.5), (" ", None)], "text string, number double")
+    df = small_frame(
+        spark,
+        [("", math.nan), ("NA", 0.0), ("na", -1.5), (" ", None)],
+        "text string, number double",
+    )
     assert rows_of(missing_to_null(df)) == [(None, None), (None, 0.0), (" ", None), ("na", -1.5)]
 
 
@@ -47,14 +70,22 @@ def test_a_zero_denominator_gives_null(spark):
 
 
 def test_kept_rows_are_whole_and_a_null_rank_loses(spark):
-    rows = [(1, 3, 2005, "a"), (1, 4, 2006, "b"), (1, 4, 2007, None), (1, None, 2008, "d"), (None, 1, 2005, "e")]
+    rows = [
+        (1, 3, 2005, "a"),
+        (1, 4, 2006, "b"),
+        (1, 4, 2007, None),
+        (1, None, 2008, "d"),
+        (None, 1, 2005, "e"),
+    ]
     df = small_frame(spark, rows, "player int, rank int, year int, note string")
     assert rows_of(keep_last(df, ["player"], ["rank", "year"])) == [rows[4], rows[2]]
     assert rows_of(keep_first(df, ["player"], ["rank", "year"])) == [rows[4], rows[0]]
 
 
 def test_top_rows_are_numbered_in_order(spark):
-    assert rows_of(top_rows(spark.range(100, numPartitions=7), [F.desc("id")], 3)) == [(97, 3), (98, 2), (99, 1)]
+    assert rows_of(
+        top_rows(spark.range(100, numPartitions=7), [F.desc("id")], 3)
+    ) == [(97, 3), (98, 2), (99, 1)]
 
 
 def test_outer_lookup_equals_a_full_outer_join(spark):
@@ -72,9 +103,15 @@ def test_keys_of_different_types_are_refused(spark):
 
 
 def test_patches_overwrite_only_cells_they_have_and_add_no_rows(spark):
-    base = small_frame(spark, [(1, "x", 10), (2, "y", 20), (4, None, 40)], "id int, text string, n int")
+    base = small_frame(
+        spark, [(1, "x", 10), (2, "y", 20), (4, None, 40)], "id int, text string, n int"
+    )
     patches = small_frame(spark, [(2, None, 25), (3, "z", 30), (4, "w", 40)], base.schema)
-    assert rows_of(patch_cells(base, patches, ["id"], ["text", "n"])) == [(1, "x", 10, 0), (2, "y", 25, 1), (4, "w", 40, 1)]
+    assert rows_of(patch_cells(base, patches, ["id"], ["text", "n"])) == [
+        (1, "x", 10, 0),
+        (2, "y", 25, 1),
+        (4, "w", 40, 1),
+    ]
 
 
 def test_diff_names_every_kind_of_change(spark):
@@ -85,16 +122,38 @@ def test_diff_names_every_kind_of_change(spark):
 
 
 def test_a_skipped_period_is_not_bridged(spark):
-    df = small_frame(spark, [(1, 2005, 10), (1, 2006, 20), (1, 2008, 40)], "player int, year int, yards int")
-    expected = [(2005, 10, None), (2006, 20, 10), (2007, None, 20), (2008, 40, None), (2009, None, 40)]
-    assert rows_of(join_earlier_period(df, ["player"], "year"), "year", "yards", "previous_yards") == expected
+    df = small_frame(
+        spark, [(1, 2005, 10), (1, 2006, 20), (1, 2008, 40)], "player int, year int, yards int"
+    )
+    expected = [
+        (2005, 10, None),
+        (2006, 20, 10),
+        (2007, None, 20),
+        (2008, 40, None),
+        (2009, None, 40),
+    ]
+    assert (
+        rows_of(join_earlier_period(df, ["player"], "year"), "year", "yards", "previous_yards")
+        == expected
+    )
 
 
 def test_folding_equals_one_roll_up(spark):
     rows = [(1, 2005, 1.5), (1, 2006, math.nan), (2, 2005, None), (3, 2006, -2.0), (3, 2006, -2.0)]
-    games, arguments = small_frame(spark, rows, "player int, year int, sack double"), (["player"], ["sack"], "year")
-    folded = fold_totals(fold_totals(None, games.where("year = 2006"), *arguments), games.where("year = 2005"), *arguments)
-    assert rows_of(folded) == rows_of(fold_totals(None, games, *arguments)) == [(1, 2006, 1.5), (2, 2005, 0), (3, 2006, -4)]
+    games, arguments = (
+        small_frame(spark, rows, "player int, year int, sack double"),
+        (["player"], ["sack"], "year"),
+    )
+    folded = fold_totals(
+        fold_totals(None, games.where("year = 2006"), *arguments),
+        games.where("year = 2005"),
+        *arguments,
+    )
+    assert (
+        rows_of(folded)
+        == rows_of(fold_totals(None, games, *arguments))
+        == [(1, 2006, 1.5), (2, 2005, 0), (3, 2006, -4)]
+    )
 
 
 def test_pivot_finds_its_columns_and_refuses_too_many(spark, monkeypatch):
@@ -109,7 +168,9 @@ def test_pivot_finds_its_columns_and_refuses_too_many(spark, monkeypatch):
 
 def test_positions_run_across_partitions_and_restart_per_group(spark):
     rng = random.Random(1)
-    rows = [(rng.choice("aaaabc"), value, rng.randint(0, 3)) for value in rng.sample(range(1000), 300)]
+    rows = [
+        (rng.choice("aaaabc"), value, rng.randint(0, 3)) for value in rng.sample(range(1000), 300)
+    ]
     df = small_frame(spark, rows, "team string, value int, weight int")
     by_value = sorted(rows, key=lambda row: row[1])
     with settings(spark, MANY_PARTITIONS):
@@ -117,28 +178,63 @@ def test_positions_run_across_partitions_and_restart_per_group(spark):
         grouped = rows_of(with_position(df, ["value"], "at", within=["team"]), "value", "at")
         weighted = rows_of(with_position(df, ["value"], "at", weight="weight"), "value", "at")
     assert overall == [(value, at) for at, (_, value, _) in enumerate(reversed(by_value))]
-    assert grouped == [(value, sum(t == team and v < value for t, v, _ in rows)) for team, value, _ in by_value]
-    assert [at for _, at in weighted] == list(accumulate((weight for *_, weight in by_value[:-1]), initial=0))
+    assert grouped == [
+        (value, sum(t == team and v < value for t, v, _ in rows)) for team, value, _ in by_value
+    ]
+    assert [at for _, at in weighted] == list(
+        accumulate((weight for *_, weight in by_value[:-1]), initial=0)
+    )
 
 
 def test_group_medians_are_exact(spark):
     rng = random.Random(2)
-    values = {size: [float(rng.randrange(40)) for _ in range(size)] for size in (1, 2, 3, 4, 5, 6, 200, 201)}
-    df = small_frame(spark, [(size, value) for size, group in values.items() for value in group], "size int, value double")
+    values = {
+        size: [float(rng.randrange(40)) for _ in range(size)]
+        for size in (1, 2, 3, 4, 5, 6, 200, 201)
+    }
+    df = small_frame(
+        spark,
+        [(size, value) for size, group in values.items() for value in group],
+        "size int, value double",
+    )
     with settings(spark, MANY_PARTITIONS):
-        medians = rows_of(group_medians(df.groupBy("size", "value").count(), ["size"], "value", "count"))
+        medians = rows_of(
+            group_medians(df.groupBy("size", "value").count(), ["size"], "value", "count")
+        )
     assert dict(medians) == {size: statistics.median(group) for size, group in values.items()}
 
 
 def test_components_join_long_chains_stars_and_cycles(spark):
     chain, star = [(n, n + 1) for n in range(120)], [(200, n) for n in range(201, 260)]
-    edges = small_frame(spark, [*chain, *star, (300, 301), (301, 302), (302, 300), (7, 7), (5, None)], "a int, b int")
-    members = connected_components(edges).groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    assert rows_of(members, "nodes") == [(list(range(121)),), (list(range(200, 260)),), ([300, 301, 302],)]
+    edges = small_frame(
+        spark,
+        [*chain, *star, (300, 301), (301, 302), (302, 300), (7, 7), (5, None)],
+        "a int, b int",
+    )
+    members = (
+        connected_components(edges)
+        .groupBy("component")
+        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    )
+    assert rows_of(members, "nodes") == [
+        (list(range(121)),),
+        (list(range(200, 260)),),
+        ([300, 301, 302],),
+    ]
 
 
 def test_nulls_and_lookalike_values_of_the_other_key_connect_nothing(spark):
-    rows = [(1, "u", "n"), (2, None, "n"), (3, "v", "n"), (4, "v", None), (5, None, "u"), (6, None, None), (7, None, None)]
-    clustered = cluster_by_shared_keys(small_frame(spark, rows, "id int, url string, name string"), "id", "url", "name")
+    rows = [
+        (1, "u", "n"),
+        (2, None, "n"),
+        (3, "v", "n"),
+        (4, "v", None),
+        (5, None, "u"),
+        (6, None, None),
+        (7, None, None),
+    ]
+    clustered = cluster_by_shared_keys(
+        small_frame(spark, rows, "id int, url string, name string"), "id", "url", "name"
+    )
     members = clustered.groupBy("cluster").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     assert rows_of(members, "ids") == [([1, 2, 3, 4],), ([5],), ([6],), ([7],)]

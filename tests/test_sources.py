@@ -24,10 +24,18 @@ class TestCsv:
     @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     def test_text_survives_and_gaps_become_null(self, spark, tmp_path, quoting):
         texts = [*ODD_TEXT, "return\rinside", "both\r\nkinds", '"', " "]
-        records = [(text, "x", 1, "NaN") for text in texts] + [("", "x", "NA", ""), ("NA", "x", "", 2.5)]
-        path = write_csv(tmp_path / "a.csv", ["Name", "Extra", "Year", "Age"], records, quoting=quoting)
+        records = [(text, "x", 1, "NaN") for text in texts] + [
+            ("", "x", "NA", ""),
+            ("NA", "x", "", 2.5),
+        ]
+        path = write_csv(
+            tmp_path / "a.csv", ["Name", "Extra", "Year", "Age"], records, quoting=quoting
+        )
         found = read_csv(spark, path, PAIR | {"age": "double"}).collect()
-        assert found == [(1, text, None) for text in texts] + [(None, None, None), (None, None, 2.5)]
+        assert found == [(1, text, None) for text in texts] + [
+            (None, None, None),
+            (None, None, 2.5),
+        ]
 
     @pytest.mark.parametrize(
         ("name", "content"),
@@ -45,8 +53,13 @@ class TestCsv:
         assert read_source(spark, str(tmp_path / name), PAIR).collect() == [(1, "a")]
 
     def test_types_are_inferred_without_a_schema(self, spark, tmp_path):
-        found = read_csv(spark, write_csv(tmp_path / "a.csv", ["Draft Year", "Name"], [("NA", "a"), (2, "")]))
-        assert (found.dtypes, found.collect()) == ([("draft_year", "int"), ("name", "string")], [(None, "a"), (2, None)])
+        found = read_csv(
+            spark, write_csv(tmp_path / "a.csv", ["Draft Year", "Name"], [("NA", "a"), (2, "")])
+        )
+        assert (found.dtypes, found.collect()) == (
+            [("draft_year", "int"), ("name", "string")],
+            [(None, "a"), (2, None)],
+        )
 
     def test_a_missing_column_is_named_unless_it_is_optional(self, spark, tmp_path):
         path = write_csv(tmp_path / "a.csv", ["name"], [("a",)])
@@ -67,16 +80,28 @@ class TestCsv:
 
     @pytest.mark.parametrize("line_breaks", [True, False])
     def test_records_are_numbered_across_files_and_splits(self, spark, tmp_path, line_breaks):
-        for name, years in (("a", range(5)), ("b", ()), ("c", range(5, 300)), ("d", range(300, 340))):
+        for name, years in (
+            ("a", range(5)),
+            ("b", ()),
+            ("c", range(5, 300)),
+            ("d", range(300, 340)),
+        ):
             write_csv(tmp_path / f"{name}.csv", PAIR, [(year, name) for year in years])
-        with settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}):
+        with settings(
+            spark,
+            {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"},
+        ):
             numbered = read_csv(spark, str(tmp_path), PAIR, position="at", line_breaks=line_breaks)
         assert rows_of(numbered, "at", "year") == [(n, n) for n in range(340)]
 
 
 class TestDeclaredTypes:
     def test_narrower_types_are_widened_and_others_refused(self, spark):
-        teams = small_frame(spark, [(1, "x", 2, "extra")], "team_code int, name string, conference_code int, other string")
+        teams = small_frame(
+            spark,
+            [(1, "x", 2, "extra")],
+            "team_code int, name string, conference_code int, other string",
+        )
         assert dict(conform(teams, schemas.TEAMS, "teams").dtypes) == schemas.TEAMS
         with pytest.raises(TypeError, match="team_code is string, not bigint"):
             conform(teams.withColumn("team_code", F.lit("1")), schemas.TEAMS, "teams")
@@ -103,7 +128,11 @@ class TestStoredTable:
     def test_a_table_can_be_replaced_from_itself_while_it_is_read(self, table):
         before = table.read()
         after = table.replace(before.where("id = 2"), partition_by=["id"], marks=[2005])
-        assert (rows_of(before), rows_of(after), table.marks()) == ([(1, "a"), (2, "b")], [(2, "b")], [2005])
+        assert (rows_of(before), rows_of(after), table.marks()) == (
+            [(1, "a"), (2, "b")],
+            [(2, "b")],
+            [2005],
+        )
 
     def test_failed_writes_leave_the_table_as_it_was(self, table):
         broken = failing(table.read())
@@ -118,7 +147,9 @@ class TestStoredTable:
             changed, deleted = step % 4, (step + 2) % 5
             rows = small_frame(spark, [(str(step), changed)], "text string, id int")
             deletes = small_frame(spark, [(deleted,)], "id int") if deleted != changed else None
-            expected = {key: text for key, text in expected.items() if key != deleted} | {changed: str(step)}
+            expected = {
+                key: text for key, text in expected.items() if key != deleted
+            } | {changed: str(step)}
             assert rows_of(table.upsert(rows, ["id"], deletes=deletes)) == sorted(expected.items())
 
     def test_rows_of_another_shape_are_refused(self, spark, table):
@@ -140,15 +171,27 @@ class TestStoredTable:
 class TestDatabase:
     def test_a_table_is_replaced_only_on_request_and_only_by_a_whole_load(self, spark):
         db = Database.from_settings(spark)
-        rows = small_frame(spark, [(-5, "", math.nan), (None, None, 1.5), (10**12, " é ", None)], "id bigint, text string, x double")
+        rows = small_frame(
+            spark,
+            [(-5, "", math.nan), (None, None, 1.5), (10**12, " é ", None)],
+            "id bigint, text string, x double",
+        )
         db.write(spark.range(3), "guarded", replace=True)
         with pytest.raises(AlreadyStored):
             db.write(rows, "guarded")
         with pytest.raises(Exception, match="stopped"):
-            db.write(rows.withColumn("text", F.raise_error("stopped").cast("string")), "guarded", replace=True)
+            db.write(
+                rows.withColumn("text", F.raise_error("stopped").cast("string")),
+                "guarded",
+                replace=True,
+            )
         assert rows_of(db.read("guarded", "id")) == [(0,), (1,), (2,)]
         db.write(rows, "guarded", replace=True)
-        assert rows_of(db.read("guarded", "id")) == [(None, None, 1.5), (-5, "", None), (10**12, " é ", None)]
+        assert rows_of(db.read("guarded", "id")) == [
+            (None, None, 1.5),
+            (-5, "", None),
+            (10**12, " é ", None),
+        ]
 
     def test_a_load_that_inserted_rows_twice_is_done_again(self, spark, monkeypatch):
         writer, loads = type(spark.range(1).write), []
@@ -163,12 +206,19 @@ class TestDatabase:
         db = Database.from_settings(spark)
         db.write(spark.range(100), "retried", replace=True)
         stored = db.read("retried", "id")
-        assert (len(loads), stored.count(), stored.rdd.getNumPartitions()) == (2, 100, db.connections)
+        assert (
+            len(loads),
+            stored.count(),
+            stored.rdd.getNumPartitions(),
+        ) == (2, 100, db.connections)
         assert not any(map(db.has_table, loads))
 
     def test_the_address_and_credentials_come_from_settings(self, spark):
         # The address and credentials are made up for the test.
-        made_up = {database.URL_SETTING: "jdbc:example:nowhere", database.CREDENTIAL_SETTINGS["password"]: "not-real"}
+        made_up = {
+            database.URL_SETTING: "jdbc:example:nowhere",
+            database.CREDENTIAL_SETTINGS["password"]: "not-real",
+        }
         with settings(spark, made_up):
             db = Database.from_settings(spark)
         assert (db.url, db.credentials) == ("jdbc:example:nowhere", {"password": "not-real"})

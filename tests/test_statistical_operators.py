@@ -29,11 +29,17 @@ def number_frame(spark, **columns):
 
 @pytest.mark.parametrize(
     ("counts", "tiers"),
-    [([0, 1, 2, 3, 4, 6, 9, 20], [4, 4, 3, 3, 2, 2, 1, 1]), ([1, 2, 3, 4, 5], [4, 4, 3, 2, 1]), ([0, 0, 0, 0, 9], [4, 4, 4, 4, 1])],
+    [
+        ([0, 1, 2, 3, 4, 6, 9, 20], [4, 4, 3, 3, 2, 2, 1, 1]),
+        ([1, 2, 3, 4, 5], [4, 4, 3, 2, 1]),
+        ([0, 0, 0, 0, 9], [4, 4, 4, 4, 1]),
+    ],
 )
 def test_a_count_on_an_edge_stays_in_the_lower_tier(spark, counts, tiers):
     groups = number_frame(spark, n=counts)
-    assert rows_of(groups.withColumn("tier", tier(F.col("n"), count_quartiles(groups, "n")))) == list(zip(counts, tiers))
+    assert rows_of(
+        groups.withColumn("tier", tier(F.col("n"), count_quartiles(groups, "n")))
+    ) == list(zip(counts, tiers))
 
 
 @pytest.mark.parametrize(
@@ -46,27 +52,52 @@ def test_a_count_on_an_edge_stays_in_the_lower_tier(spark, counts, tiers):
     ],
 )
 def test_rare_values_are_folded_into_size_classes(spark, colleges, top, classes):
-    scores = frequency_scores(small_frame(spark, [(name,) for name in [*colleges, None]], "college string"), "college")
-    folded = scores.groupBy(size_class(F.col("college"), F.col("zscore"), "mid", "small", top)).sum("n_rows")
+    scores = frequency_scores(
+        small_frame(spark, [(name,) for name in [*colleges, None]], "college string"), "college"
+    )
+    folded = scores.groupBy(
+        size_class(F.col("college"), F.col("zscore"), "mid", "small", top)
+    ).sum("n_rows")
     assert dict(rows_of(folded)) == classes
 
 
 def test_a_group_needs_two_values_to_fill_its_gaps(spark):
-    rows = [("a", 10.0), ("a", 20.0), ("a", 30.0), ("a", None), ("b", 5.0), ("b", None), (None, None)]
+    rows = [
+        ("a", 10.0),
+        ("a", 20.0),
+        ("a", 30.0),
+        ("a", None),
+        ("b", 5.0),
+        ("b", None),
+        (None, None),
+    ]
     df = small_frame(spark, rows, "unit string, x double")
     filled = fill_from_groups(df, learn_group_fills(df, ["unit"], ["x"]), ["unit"])
-    assert rows_of(filled) == [(None, None), ("a", 10), ("a", 10), ("a", 20), ("a", 30), ("b", None), ("b", 5)]
+    assert rows_of(filled) == [
+        (None, None),
+        ("a", 10),
+        ("a", 10),
+        ("a", 20),
+        ("a", 30),
+        ("b", None),
+        ("b", 5),
+    ]
 
 
 def test_scaling_uses_the_sample_deviation_and_zeroes_constants(spark):
-    scaler = Scaler.learn(number_frame(spark, x=[1, 2, 3], constant=[0.1] * 3).repartition(2), ["x", "constant"])
+    scaler = Scaler.learn(
+        number_frame(spark, x=[1, 2, 3], constant=[0.1] * 3).repartition(2), ["x", "constant"]
+    )
     scaled = scaler.apply(number_frame(spark, x=[None, 1, 5], constant=[None, 0.1, 7]))
     assert rows_of(scaled) == [(None, None), (-1, 0), (3, 0)]
 
 
 def test_encoding_drops_the_first_level_and_ignores_unseen_values(spark):
     schema = "pos string, tier int"
-    encoder = Encoder.learn(small_frame(spark, [("WR", 1), ("C", 2), ("Tight End", None)], schema), {"pos": "", "tier": "tier_"})
+    encoder = Encoder.learn(
+        small_frame(spark, [("WR", 1), ("C", 2), ("Tight End", None)], schema),
+        {"pos": "", "tier": "tier_"},
+    )
     assert encoder.names() == ["tight_end", "wr", "tier_2"]
     encoded = encoder.apply(small_frame(spark, [("WR", 2), ("C", 1), ("K", None)], schema))
     assert rows_of(encoded) == [("C", 1, 0, 0, 0), ("K", None, 0, 0, 0), ("WR", 2, 0, 1, 1)]
@@ -79,7 +110,9 @@ def test_quotas_add_up_and_stay_within_one_of_their_share(sizes, percent):
     total, quotas = sum(sizes.values()), share_out(sizes, percent / 100)
     places = math.ceil(Fraction(total * percent, 100))
     assert sum(quotas.values()) == places
-    assert all(abs(quotas[label] - Fraction(places * size, total)) < 1 for label, size in sizes.items())
+    assert all(
+        abs(quotas[label] - Fraction(places * size, total)) < 1 for label, size in sizes.items()
+    )
 
 
 def test_equal_remainders_favour_the_lower_class():
@@ -87,14 +120,20 @@ def test_equal_remainders_favour_the_lower_class():
 
 
 def test_the_split_depends_on_the_seed_and_not_on_the_layout(spark):
-    df = spark.range(30_001).selectExpr("id", "CASE WHEN id = 0 THEN 1 WHEN id % 10 = 0 THEN 2 ELSE 8 END AS round")
+    df = spark.range(30_001).selectExpr(
+        "id", "CASE WHEN id = 0 THEN 1 WHEN id % 10 = 0 THEN 2 ELSE 8 END AS round"
+    )
 
     def test_rows(rows, seed):
         return rows_of(rows.where(Split.draw(rows, "round", "id", 0.35, seed).column() == TEST))
 
     first, reseeded = test_rows(df, 30), test_rows(df, 31)
     assert first == test_rows(df.repartition(3), 30) != reseeded
-    assert Counter(label for _, label in first) == Counter(label for _, label in reseeded) == {2: 1050, 8: 9451}
+    assert (
+        Counter(label for _, label in first)
+        == Counter(label for _, label in reseeded)
+        == {2: 1050, 8: 9451}
+    )
 
 
 def test_repeated_ids_cannot_be_split(spark):
@@ -103,10 +142,16 @@ def test_repeated_ids_cannot_be_split(spark):
 
 
 def test_correlations_use_the_rows_that_each_pair_has(spark):
-    df = number_frame(spark, a=[1, 2, None, 4], b=[1, 3, 9, 4], constant=[4.1] * 4, lone=[None, 2, math.nan, None])
+    df = number_frame(
+        spark, a=[1, 2, None, 4], b=[1, 3, 9, 4], constant=[4.1] * 4, lone=[None, 2, math.nan, None]
+    )
     pairs = {(a, b): (n, corr) for a, b, n, corr in correlations(df, df.columns).collect()}
     assert pairs["a", "b"] == (3, pytest.approx(13 / 14))
-    assert (pairs["a", "constant"], pairs["b", "lone"], pairs["constant", "constant"]) == ((3, None), (1, None), (4, None))
+    assert (
+        pairs["a", "constant"],
+        pairs["b", "lone"],
+        pairs["constant", "constant"],
+    ) == ((3, None), (1, None), (4, None))
 
 
 def test_correlations_survive_huge_offsets_and_outliers_outside_a_pair(spark):
@@ -120,17 +165,35 @@ def test_correlations_survive_huge_offsets_and_outliers_outside_a_pair(spark):
         "wild_outside": np.where(inside, x + rng.normal(size=500), 1e12),
     }
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "14"}):
-        pairs = {(a, b): corr for a, b, _, corr in correlations(number_frame(spark, **columns), list(columns)).collect()}
+        pairs = {
+            (a, b): corr
+            for a, b, _, corr in correlations(
+                number_frame(spark, **columns), list(columns)
+            ).collect()
+        }
     assert pairs["flat_inside", "gappy"] is None
     for a, b in (("far", "gappy"), ("gappy", "wild_outside")):
-        assert pairs[a, b] == pytest.approx(np.corrcoef(columns[a][inside], columns[b][inside])[0, 1], abs=1e-7)
+        assert pairs[a, b] == pytest.approx(
+            np.corrcoef(columns[a][inside], columns[b][inside])[0, 1], abs=1e-7
+        )
 
 
 def test_pruning_drops_the_member_that_resembles_the_others_more(spark):
     a, c, noise = np.random.default_rng(4).normal(size=(3, 300))
-    df = number_frame(spark, a=a, b=a + 0.5 * c, c=c, constant=np.ones(300), twin_1=noise, twin_2=-noise)
-    pruned = rows_of(prune_correlated(df, df.columns).where("NOT kept"), "drop_step", "column_name", "partner", "strength")
-    assert pruned == [(1, "twin_2", "twin_1", 1), (2, "b", "a", round(np.corrcoef(a, a + 0.5 * c)[0, 1], 9))]
+    df = number_frame(
+        spark, a=a, b=a + 0.5 * c, c=c, constant=np.ones(300), twin_1=noise, twin_2=-noise
+    )
+    pruned = rows_of(
+        prune_correlated(df, df.columns).where("NOT kept"),
+        "drop_step",
+        "column_name",
+        "partner",
+        "strength",
+    )
+    assert pruned == [
+        (1, "twin_2", "twin_1", 1),
+        (2, "b", "a", round(np.corrcoef(a, a + 0.5 * c)[0, 1], 9)),
+    ]
 
 
 def test_elimination_first_removes_what_adds_nothing(spark):
@@ -155,29 +218,47 @@ def test_histograms_of_constant_and_empty_columns(spark):
 
 def test_a_density_has_area_one_and_a_constant_has_none(spark):
     df = number_frame(spark, spread=[1, 2, 2, 5], constant=[3] * 4)
-    areas = kernel_densities(df, df.columns, np.arange(-10, 16, 0.25).tolist()).groupBy("series").agg(F.sum("density") / 4)
+    areas = (
+        kernel_densities(df, df.columns, np.arange(-10, 16, 0.25).tolist())
+        .groupBy("series")
+        .agg(F.sum("density") / 4)
+    )
     assert dict(rows_of(areas)) == {"spread": pytest.approx(1), "constant": None}
 
 
 def test_halves_round_to_the_even_class(spark):
-    scored = small_frame(spark, [(2, 2.5), (3, 2.5), (3, 3.2), (4, 3.5), (4, None)], "actual int, predicted double")
+    scored = small_frame(
+        spark, [(2, 2.5), (3, 2.5), (3, 3.2), (4, 3.5), (4, None)], "actual int, predicted double"
+    )
     hits = rows_of(with_rounded_hits(scored), "actual", "hit", "hit_rate")
     assert hits == [(2, True, 1), (3, False, 0.5), (3, True, 0.5), (4, True, 1)]
 
 
 def test_r_squared_is_undefined_where_the_truth_is_constant(spark):
-    scored = small_frame(spark, [(1, 2, 4.0), (1, 2, 2.0), (2, 5, 4.0)], "year int, actual int, predicted double")
-    expected = [("1", 2, None, 2, 1), ("2", 1, None, 1, 1), ("all", 3, pytest.approx(1 / 6), 5 / 3, 1)]
+    scored = small_frame(
+        spark, [(1, 2, 4.0), (1, 2, 2.0), (2, 5, 4.0)], "year int, actual int, predicted double"
+    )
+    expected = [
+        ("1", 2, None, 2, 1),
+        ("2", 1, None, 1, 1),
+        ("all", 3, pytest.approx(1 / 6), 5 / 3, 1),
+    ]
     assert rows_of(regression_scores(scored, by="year")) == expected
 
 
 def test_roc_area_counts_ties_as_half(spark):
-    scored = small_frame(spark, [(0, 0.1), (0, 0.5), (1, 0.5), (0, 0.7), (1, 0.9)], "actual int, chance double")
+    scored = small_frame(
+        spark, [(0, 0.1), (0, 0.5), (1, 0.5), (0, 0.7), (1, 0.9)], "actual int, chance double"
+    )
     assert area_under_roc(scored, "chance") == 4.5 / 6
     assert area_under_roc(scored.where("actual = 1"), "chance") is None
 
 
 def test_frequent_values_stand_out_from_more_rare_ones_than_the_sketch_holds(spark):
-    df = spark.range(60_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 93 = 1 THEN -2 WHEN id % 210 = 2 THEN -3 ELSE id END AS v")
-    assert dict(rows_of(frequent_values(df, ["v"], 0.01))) == pytest.approx({-1: 20_000, -2: 646}, abs=150)
+    df = spark.range(60_000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 93 = 1 THEN -2 WHEN id % 210 = 2 THEN -3 ELSE id END AS v"
+    )
+    assert dict(rows_of(frequent_values(df, ["v"], 0.01))) == pytest.approx(
+        {-1: 20_000, -2: 646}, abs=150
+    )
     assert frequent_values(df.where("v < -9"), ["v"], 0.01).isEmpty()

@@ -12,7 +12,12 @@ from draftroom.plans.prospects import read_model_metrics
 from draftroom.sources.tables import read_table
 from draftroom.sources.versions import CommitLog
 from draftroom.streaming.careers import link_arrivals, track_career_totals, track_player_info
-from draftroom.streaming.prospects import score_arrivals, track_college_stats, track_first_combines, track_prospects
+from draftroom.streaming.prospects import (
+    score_arrivals,
+    track_college_stats,
+    track_first_combines,
+    track_prospects,
+)
 from draftroom.streaming.runner import Pace
 from tests.support import assert_same_rows, rows_of, run_sql, write_rows
 
@@ -48,7 +53,9 @@ def replay(awkward_dir, tmp_path, monkeypatch):
         deliver(tables, 0)
         job(*folders)
         deliver(tables, 1)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="stopped"
+        ):
             patch.setattr(CommitLog, "add", commit_and_stop)
             job(*folders)
         deliver(tables, 2)
@@ -58,19 +65,34 @@ def replay(awkward_dir, tmp_path, monkeypatch):
 
 
 def test_career_totals(spark, awkward_dir, replay, target):
-    totals = replay(lambda games: track_career_totals(spark, games, target, ONE_FILE), "player_game_stats")
-    assert_same_rows(totals.drop("n_rows").toArrow(), run_sql(careers_sql.CAREER_TOTALS, awkward_dir))
-    assert totals.agg(F.sum("n_rows")).first()[0] == read_table(spark, awkward_dir, "player_game_stats").count()
+    totals = replay(
+        lambda games: track_career_totals(spark, games, target, ONE_FILE), "player_game_stats"
+    )
+    assert_same_rows(
+        totals.drop("n_rows").toArrow(), run_sql(careers_sql.CAREER_TOTALS, awkward_dir)
+    )
+    assert totals.agg(F.sum("n_rows")).first()[0] == read_table(
+        spark, awkward_dir, "player_game_stats"
+    ).count()
 
 
 def test_player_info(spark, awkward_dir, replay, target):
-    teams, conferences = (read_table(spark, awkward_dir, table) for table in ("teams", "conferences"))
-    info = replay(lambda rosters: track_player_info(spark, rosters, teams, conferences, target, ONE_FILE), "rosters")
-    assert_same_rows(info.toArrow(), run_sql(careers_sql.SENIOR_ENTRIES, awkward_dir).drop_columns("class_rank"))
+    teams, conferences = (
+        read_table(spark, awkward_dir, table) for table in ("teams", "conferences")
+    )
+    info = replay(
+        lambda rosters: track_player_info(spark, rosters, teams, conferences, target, ONE_FILE),
+        "rosters",
+    )
+    assert_same_rows(
+        info.toArrow(), run_sql(careers_sql.SENIOR_ENTRIES, awkward_dir).drop_columns("class_rank")
+    )
 
 
 def test_first_combines(spark, awkward_dir, replay, target):
-    firsts = replay(lambda combines: track_first_combines(spark, combines, target, ONE_FILE), "combines")
+    firsts = replay(
+        lambda combines: track_first_combines(spark, combines, target, ONE_FILE), "combines"
+    )
     expected = f"""
         SELECT player_key, row_no, n_seen, * EXCLUDE (player_key, row_no, n_seen, url, combine_participant)
         FROM ({prospects_sql.FIRST_MEASUREMENTS})
@@ -81,7 +103,9 @@ def test_first_combines(spark, awkward_dir, replay, target):
 
 
 def test_college_stats(spark, awkward_dir, replay, target):
-    greatest = replay(lambda stats: track_college_stats(spark, stats, target, ONE_FILE), "college_stats")
+    greatest = replay(
+        lambda stats: track_college_stats(spark, stats, target, ONE_FILE), "college_stats"
+    )
     expected = f"""
         SELECT url AS player_key, replace(stat, '.', '_') AS metric, coalesce(max(value), 0) AS value
         FROM ({prospects_sql.cleaned("college_stats")}) WHERE url || stat IS NOT NULL GROUP BY ALL
@@ -90,7 +114,11 @@ def test_college_stats(spark, awkward_dir, replay, target):
 
 
 def test_prospect_table(spark, awkward_dir, replay, metrics, target):
-    table = replay(lambda *folders: track_prospects(spark, *folders, metrics, target, ONE_FILE), "drafts", "combines")
+    table = replay(
+        lambda *folders: track_prospects(spark, *folders, metrics, target, ONE_FILE),
+        "drafts",
+        "combines",
+    )
     assert_same_rows(table.toArrow(), run_sql(prospects_sql.PROSPECT_TABLE, awkward_dir))
 
 
@@ -99,7 +127,9 @@ def test_a_late_pick_takes_back_the_undrafted_row(spark, tmp_path, metrics, targ
 
     def after(table, row):
         write_rows(tmp_path / table / f"{row['row_no']}.parquet", table, [row | {"url": "page/1"}])
-        current = track_prospects(spark, str(tmp_path / "drafts"), str(tmp_path / "combines"), metrics, target)
+        current = track_prospects(
+            spark, str(tmp_path / "drafts"), str(tmp_path / "combines"), metrics, target
+        )
         return rows_of(current, "prospect_id", "round", "weight")
 
     assert after("combines", {"row_no": 9, "pos": "QB", "weight": 200}) == [("c9", 8, 200)]
@@ -110,18 +140,31 @@ def test_a_late_pick_takes_back_the_undrafted_row(spark, tmp_path, metrics, targ
 
 def test_links(spark, awkward_dir, replay, target):
     careers = read_link_careers(spark, awkward_dir)
-    links = replay(lambda results: link_arrivals(spark, results, careers, target, ONE_FILE), "combine_results")
+    links = replay(
+        lambda results: link_arrivals(spark, results, careers, target, ONE_FILE), "combine_results"
+    )
     expected = run_sql(linking_sql.COMBINE_TO_CAREER_LINKS, awkward_dir)
     assert_same_rows(links.drop("first_name", "last_name").toArrow(), expected)
 
 
-def test_scores_equal_the_batch_forecast_of_undrafted_players(spark, awkward_dir, replay, metrics, target):
+def test_scores_equal_the_batch_forecast_of_undrafted_players(
+    spark, awkward_dir, replay, metrics, target
+):
     undrafted = forecast_round(spark, awkward_dir, target).where("prospect_id LIKE 'c%'")
-    scores = replay(lambda combines: score_arrivals(spark, combines, metrics, target, target, ONE_FILE), "combines")
-    assert rows_of(scores, "row_no") == rows_of(read_table(spark, awkward_dir, "combines"), "row_no")
-    assert rows_of(scores.selectExpr("scored", "predicted IS NULL").distinct()) == [(False, True), (True, False)]
+    scores = replay(
+        lambda combines: score_arrivals(spark, combines, metrics, target, target, ONE_FILE),
+        "combines",
+    )
+    assert rows_of(scores, "row_no") == rows_of(
+        read_table(spark, awkward_dir, "combines"), "row_no"
+    )
+    assert rows_of(
+        scores.selectExpr("scored", "predicted IS NULL").distinct()
+    ) == [(False, True), (True, False)]
     expected = set(rows_of(undrafted, "prospect_id", "predicted"))
-    assert expected and expected <= set(rows_of(scores.selectExpr("concat('c', row_no)", "predicted")))
+    assert expected and expected <= set(
+        rows_of(scores.selectExpr("concat('c', row_no)", "predicted"))
+    )
 
 
 def test_a_stream_without_files_leaves_an_empty_table(spark, tmp_path, target):
