@@ -1,0 +1,3 @@
+"""Makes the shared fixtures available to every test folder."""
+
+pytest_plugins = ["tests.fixtures"]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from draftroom import plans
 from draftroom.plans import careers, exploration, forecasting, players, prospects, staging
-from draftroom.plans.features import read_traits
+from draftroom.plans.features import traits_in_folder
 from draftroom.plans.linking import read_link_careers
 from draftroom.session import build_session
 from draftroom.sources.store import store
@@ -139,13 +139,13 @@ def forecast(
 
 def train(spark: SparkSession, data: str, before: int, target: str) -> None:
     """Train and save the round model on all draft years before a given one."""
-    traits = read_traits(spark, prospects.ProspectSources.in_folder(spark, data))
-    forecasting.train_round_model(traits.where(traits.year < before), target)
+    traits = traits_in_folder(spark, data)
+    forecasting.train_round_model(traits.where(traits.year < before)).save(spark, target)
 
 
 def score(spark: SparkSession, data: str, year: int, model: str, target: str) -> DataFrame:
     """Rank one draft class with a saved round model."""
-    traits = read_traits(spark, prospects.ProspectSources.in_folder(spark, data))
+    traits = traits_in_folder(spark, data)
     return forecasting.rank_class(traits.where(traits.year == year), model, target)
 
 

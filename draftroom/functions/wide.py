@@ -24,3 +24,23 @@ def for_each(names: Iterable[str], expression: str, alias: str = "{}") -> list[C
         F.expr(f"{expression.format(quoted(name))} AS {quoted(alias.format(name))}")
         for name in names
     ]
+
+
+def joined(names: Iterable[str], expression: str = "{0}", separator: str = ", ") -> str:
+    """The SQL `expression` once per column, as one piece of SQL text."""
+    return separator.join(expression.format(quoted(name)) for name in names)
+
+
+def as_array(names: Iterable[str]) -> Column:
+    """The named number columns as one array of doubles, in order."""
+    return F.expr(f"array({joined(names, 'double({0})')})")
+
+
+def all_present(names: Iterable[str]) -> Column:
+    """True for the rows that have a value in each of the named columns."""
+    return F.expr(joined(names, "{0} IS NOT NULL", " AND ") or "true")
+
+
+def count_gaps(names: Iterable[str]) -> Column:
+    """How many of the named columns are null in a row."""
+    return F.expr(joined(names, "int({0} IS NULL)", " + ") or "0")

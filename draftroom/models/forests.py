@@ -45,7 +45,7 @@ def fit_forest_classifier(
 
 
 def ranked_importances(spark: SparkSession, forest: Regressor | Classifier) -> DataFrame:
-    """Each `feature`'s share of the forest's impurity reduction as `importance`, and its `place` by that."""
+    """Each `feature`'s share of the impurity reduction as `importance`, and its `place` by that."""
     shares = (
         forest.model.featureImportances.toArray().tolist()
         if forest.model

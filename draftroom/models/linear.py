@@ -11,7 +11,7 @@ from draftroom.models.training import TrainingSet
 
 
 def per_row_penalty(training: TrainingSet, c: float) -> float:
-    """MLlib's `regParam`, which weighs the penalty against the mean loss, for a weight `c` on the summed loss."""
+    """MLlib's `regParam`, which is relative to the mean loss, for weight `c` on the summed loss."""
     return 1 / (c * max(training.size, 1))
 
 
@@ -37,7 +37,7 @@ def linear_weights(regressor: Regressor) -> tuple[dict[str, float], float]:
 
 
 def fit_logistic(training: TrainingSet, c: float = 1.0) -> Classifier:
-    """Minimise `c` times the summed log loss plus half the summed squared weights, over all classes jointly."""
+    """One model of all classes, minimising `c` * summed log loss + half the squared weights."""
     logistic = LogisticRegression(
         regParam=per_row_penalty(training, c), standardization=False, maxIter=300
     )

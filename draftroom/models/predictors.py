@@ -10,8 +10,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftroom.functions.wide import quoted
-from draftroom.models.training import TrainingSet, feature_array
+from draftroom.functions.wide import as_array, quoted
+from draftroom.models.training import TrainingSet
 
 log = logging.getLogger(__name__)
 
@@ -77,4 +77,4 @@ class Classifier:
 
 
 def _transform(model: Model, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return model.transform(rows.withColumn("features", array_to_vector(feature_array(features))))
+    return model.transform(rows.withColumn("features", array_to_vector(as_array(features))))

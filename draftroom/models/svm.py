@@ -8,19 +8,20 @@ linear machine on those vectors does the same job in time linear in the rows.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
+from pyspark.ml.classification import LinearSVC, LinearSVCModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from draftroom.functions.wide import as_array
 from draftroom.models.linear import per_row_penalty
 from draftroom.models.predictors import Classifier, Predictor
-from draftroom.models.training import TrainingSet, feature_array
-from draftroom.session import concurrently
+from draftroom.models.training import TrainingSet
+from draftroom.operators.boxes import as_matrix
+from draftroom.session import map_concurrently
 
 
 @dataclass(frozen=True)
@@ -31,9 +32,8 @@ class FourierFeatures:
 
     @classmethod
     def draw(cls, dimensions: int, gamma: float, waves: int, seed: int) -> "FourierFeatures":
-        return cls(
-            np.random.default_rng(seed).normal(scale=math.sqrt(2 * gamma), size=(dimensions, waves))
-        )
+        generator = np.random.default_rng(seed)
+        return cls(generator.normal(scale=math.sqrt(2 * gamma), size=(dimensions, waves)))
 
     def __call__(self, points: np.ndarray) -> np.ndarray:
         phases = points @ self.frequencies
@@ -54,13 +54,12 @@ class KernelClassifier:
         return self.lift(points) @ self.weights + self.intercepts
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        scored = rows.withColumn(
-            "_margins", _map_arrays(self.margins, feature_array(self.features))
-        )
         winner = F.expr("int(array_position(_margins, array_max(_margins))) - 1")
-        return scored.withColumn(
-            "predicted", F.get(F.lit(list(self.classes)), winner)
-        ).drop("_margins")
+        return (
+            rows.withColumn("_margins", _map_arrays(self.margins, as_array(self.features)))
+            .withColumn("predicted", F.get(F.lit(list(self.classes)), winner))
+            .drop("_margins")
+        )
 
 
 def fit_svm(
@@ -89,7 +88,7 @@ def fit_svm(
         "features", array_to_vector(_map_arrays(lift, vector_to_array(F.col("features"))))
     )
 
-    def against_the_rest(label: int):
+    def against_the_rest(label: int) -> LinearSVCModel:
         machine = LinearSVC(
             regParam=per_row_penalty(training, c), standardization=False, maxIter=iterations
         )
@@ -97,9 +96,7 @@ def fit_svm(
 
     lifted.persist()
     try:
-        machines = concurrently(
-            lifted.sparkSession, *(partial(against_the_rest, label) for label in training.classes)
-        )
+        machines = map_concurrently(lifted.sparkSession, against_the_rest, training.classes)
     finally:
         lifted.unpersist()
     weights = np.column_stack([machine.coefficients.toArray() for machine in machines])
@@ -108,13 +105,12 @@ def fit_svm(
 
 
 def _map_arrays(function: Callable[[np.ndarray], np.ndarray], arrays: Column) -> Column:
-    """Apply a matrix-to-matrix function to a column of equally long arrays, a batch of rows at a time."""
+    """Apply a matrix-to-matrix function to a column of equally long arrays, a batch at a time."""
 
     @F.arrow_udf("array<double>")
     def mapped(batch: pa.Array) -> pa.Array:
-        result = function(batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1))
-        return pa.ListArray.from_arrays(
-            np.arange(len(batch) + 1, dtype=np.int32) * result.shape[1], result.ravel()
-        )
+        result = function(as_matrix(batch))
+        offsets = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
+        return pa.ListArray.from_arrays(offsets, result.ravel())
 
     return mapped(arrays)

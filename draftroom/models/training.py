@@ -7,28 +7,22 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftroom.functions.categories import map_values
-from draftroom.functions.wide import quoted
+from draftroom.functions.wide import as_array
 from draftroom.operators.reshape import distinct_values
 
-# Every task of an iteration sends back a full set of statistics, so small tasks cost more than they
-# save.
+# Every task sends back a full set of statistics per iteration, so tiny tasks only add overhead.
 _ROWS_PER_TASK = 250_000
 _FEWEST_ROWS_PER_TASK = 4_000
 _TASKS_FOR_SMALL_SETS = 8
 
 
-def feature_array(features: Sequence[str]) -> Column:
-    """The named columns as one array of doubles, in order."""
-    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})")
-
-
 @dataclass(frozen=True)
 class TrainingSet:
-    """`size` cached `rows` of a `label` and a vector `features`, whose elements are named by `features`."""
+    """Cached `rows` of a `label` and a vector, whose elements are named by `features`."""
 
     rows: DataFrame
     features: Sequence[str]
@@ -40,7 +34,7 @@ class TrainingSet:
         return distinct_values(self.rows, "label")
 
     def indexed(self) -> DataFrame:
-        """The rows with each label replaced by its position in `classes`, as MLlib's classifiers expect."""
+        """The rows with each label as its position in `classes`, as MLlib's classifiers expect."""
         positions = {label: float(position) for position, label in enumerate(self.classes)}
         declared = {"ml_attr": {"type": "nominal", "num_vals": len(positions)}}
         return self.rows.select(
@@ -59,15 +53,13 @@ def training_set(
     is rerun.
     """
     size = rows.count()
-    tasks = max(
-        1,
-        math.ceil(size / _ROWS_PER_TASK),
-        min(_TASKS_FOR_SMALL_SETS, size // _FEWEST_ROWS_PER_TASK),
+    small_tasks = min(_TASKS_FOR_SMALL_SETS, size // _FEWEST_ROWS_PER_TASK)
+    cached = (
+        rows.repartition(max(1, small_tasks, math.ceil(size / _ROWS_PER_TASK)), row_id)
+        .sortWithinPartitions(row_id)
+        .select(F.col(label).alias("label"), array_to_vector(as_array(features)).alias("features"))
+        .persist()
     )
-    laid_out = rows.repartition(tasks, row_id).sortWithinPartitions(row_id)
-    cached = laid_out.select(
-        F.col(label).alias("label"), array_to_vector(feature_array(features)).alias("features")
-    ).persist()
     try:
         yield TrainingSet(cached, list(features), size)
     finally:

@@ -1,4 +1,4 @@
-"""A range partitioning in several dimensions: boxes that hold similar numbers of points, however they cluster.
+"""Range partitioning in several dimensions: boxes with similar numbers of points in each.
 
 Tasks choose the cuts, each from a bounded sample of one box. The sample only decides how even the
 boxes are; every row gets its box from the cuts, which are broadcast.
@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -27,8 +28,7 @@ _ROWS_PER_STEP = 1024
 _NODE = np.dtype([("axis", np.int16), ("cut", np.float64), ("lower", np.int32)])
 _BOX = (-1, 0.0, 0)
 
-# Each block's root, and all nodes. Node 0 is the single box of every block that was too small to
-# cut.
+# Each block's root, and all nodes. Node 0 is the single box of every block that was never cut.
 _Tree = tuple[dict[str, int], np.ndarray]
 
 
@@ -43,26 +43,25 @@ class Boxes:
 
     @classmethod
     def around(cls, points: DataFrame, size: int, fewest: int) -> "Boxes":
-        """Boxes of up to about `size` of the `points`, which have an `id`.
+        """Boxes of up to about `size` of the `points`, which have a unique `id`.
 
-        A cut leaves `fewest` on each side.
+        Every cut leaves at least `fewest` points on each side.
         """
-        share = points.sparkSession.sparkContext.broadcast
+        context = points.sparkSession.sparkContext
         total = points.count()
-        size = max(size, total / _TARGET_BOXES)
-        levels = math.ceil(math.log(total / size, _BOXES_PER_TASK)) if total > size else 0
+        wanted = min(total / size, _TARGET_BOXES)
+        levels = math.ceil(math.log(wanted, _BOXES_PER_TASK)) if wanted > 1 else 0
 
-        boxes = cls(share(({}, np.array([_BOX], _NODE))))
+        boxes = cls(context.broadcast(({}, np.array([_BOX], _NODE))))
         for level in range(1, levels + 1):
-            rate = 4 * fewest / (total * (size / total) ** (level / levels))
-            sample = points.where(
-                f"pmod(xxhash64(id, {level}), {2**52}) < {round(rate * 2**52)}"
-            ).select("block", "at")
+            sampled_share = 4 * fewest * wanted ** (level / levels) / total
+            lot = F.xxhash64("id", F.lit(level)) / 2.0**64 + 0.5
+            sample = points.where(lot < sampled_share).select("block", "at")
             placed = boxes.home(sample) if level > 1 else sample.withColumn("box", F.lit(0))
             cuts = placed.groupBy("block", "box").applyInArrow(
                 lambda group: _cut_box(group, fewest), "block string, box int, nodes binary"
             )
-            boxes = cls(share(_graft(boxes.tree.value, cuts.collect())))
+            boxes = cls(context.broadcast(_graft(*boxes.tree.value, cuts.collect())))
         return boxes
 
     def home(self, rows: DataFrame) -> DataFrame:
@@ -70,31 +69,29 @@ class Boxes:
         return self.within(rows, F.lit(-1.0))
 
     def within(self, rows: DataFrame, reach: Column) -> DataFrame:
-        """Repeat each row for its own `box` and every other that comes within the distance `reach`."""
+        """Repeat each row for its own `box` and for every other within the distance `reach`."""
         tree = self.tree
 
         @F.arrow_udf("array<int>")
         def reached(block: pa.Array, at: pa.Array, distance: pa.Array) -> pa.Array:
-            steps = pa.table(
-                [block, at, distance], ["block", "at", "reach"]
-            ).to_batches(_ROWS_PER_STEP)
-            return pa.concat_arrays([_reached_boxes(tree.value, step) for step in steps])
+            batch = pa.table({"block": block, "at": at, "reach": distance})
+            steps = batch.to_batches(_ROWS_PER_STEP)
+            return pa.concat_arrays([_reached_boxes(*tree.value, step) for step in steps])
 
         return rows.withColumn("box", F.explode_outer(reached("block", "at", reach)))
 
 
-def as_matrix(arrays: pa.Array) -> np.ndarray:
-    """A non-empty Arrow array of equally long lists, one list per matrix row."""
-    values = arrays.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(arrays), len(values) // len(arrays))
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty Arrow column of equally long lists, one list per matrix row."""
+    values = pc.list_flatten(lists).to_numpy(zero_copy_only=False)
+    return values.reshape(len(lists), len(values) // len(lists))
 
 
-def _reached_boxes(tree: _Tree, rows: pa.RecordBatch) -> pa.Array:
-    """Walk all rows down the tree together.
+def _reached_boxes(roots: dict[str, int], nodes: np.ndarray, rows: pa.RecordBatch) -> pa.Array:
+    """Walk all rows down the tree together, forking wherever a cut's far side is within reach.
 
-    A walk forks wherever the far side of a cut is within reach.
+    A walk remembers its `gaps`: how far, along each axis, its row lies outside its current node.
     """
-    roots, nodes = tree
     at, reach = as_matrix(rows["at"]), rows["reach"].to_numpy()
     node = np.array([roots.get(block, 0) for block in rows["block"].to_pylist()], np.int32)
     row, gaps, arrivals = np.arange(len(at)), np.zeros_like(at), []
@@ -102,35 +99,37 @@ def _reached_boxes(tree: _Tree, rows: pa.RecordBatch) -> pa.Array:
         walking = nodes["axis"][node] >= 0
         arrivals.append((row[~walking], node[~walking]))
         row, gaps, cuts = row[walking], gaps[walking], nodes[node[walking]]
+
         beyond = at[row, cuts["axis"]] - cuts["cut"]
+        near_side, far_side = cuts["lower"] + (beyond >= 0), cuts["lower"] + (beyond < 0)
         far_gaps = gaps.copy()
         far_gaps[np.arange(len(row)), cuts["axis"]] = beyond
         forks = np.linalg.norm(far_gaps, axis=1) <= reach[row]
-        node = np.concatenate(
-            [cuts["lower"] + (beyond >= 0), (cuts["lower"] + (beyond < 0))[forks]]
-        )
-        row, gaps = np.concatenate([row, row[forks]]), np.concatenate([gaps, far_gaps[forks]])
+
+        node = np.concatenate([near_side, far_side[forks]])
+        gaps = np.concatenate([gaps, far_gaps[forks]])
+        row = np.concatenate([row, row[forks]])
     row, box = map(np.concatenate, zip(*arrivals))
     offsets = np.append(0, np.bincount(row).cumsum()).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, box[row.argsort(kind="stable")])
 
 
 def _cut_box(sample: pa.Table, fewest: int) -> pa.Table:
-    """Halve a box again and again, and return the nodes that say how."""
-    parts, nodes = [as_matrix(sample["at"].combine_chunks())], []
-    for points in parts:
+    """Halve a box again and again, and return the nodes that say how; nothing if it stays whole."""
+    parts, nodes = [as_matrix(sample["at"])], []
+    while len(nodes) < len(parts):
+        points = parts[len(nodes)]
         best = _best_cut(points, fewest) if len(points) > 4 * fewest else None
-        nodes.append((*best, len(parts)) if best else _BOX)
-        if best:
-            lower = points[:, best[0]] < best[1]
-            parts += [points[lower], points[~lower]]
+        if best is None:
+            nodes.append(_BOX)
+            continue
+        axis, cut = best
+        nodes.append((axis, cut, len(parts)))
+        parts += [points[points[:, axis] < cut], points[points[:, axis] >= cut]]
     if len(nodes) == 1:
         return pa.table({})
-    return (
-        sample.select(["block", "box"])
-        .slice(0, 1)
-        .append_column("nodes", [[np.array(nodes, _NODE).tobytes()]])
-    )
+    packed = np.array(nodes, _NODE).tobytes()
+    return pa.table({"block": sample["block"][:1], "box": sample["box"][:1], "nodes": [packed]})
 
 
 def _best_cut(points: np.ndarray, fewest: int) -> tuple[int, float] | None:
@@ -147,16 +146,17 @@ def _best_cut(points: np.ndarray, fewest: int) -> tuple[int, float] | None:
     return axis, max(before / 2 + after / 2, np.nextafter(before, after))
 
 
-def _graft(tree: _Tree, cut_boxes: Iterable[Row]) -> _Tree:
+def _graft(roots: dict[str, int], nodes: np.ndarray, cut_boxes: Iterable[Row]) -> _Tree:
     """The tree with each cut box replaced by its nodes."""
-    roots, pieces, length = dict(tree[0]), [tree[1].copy()], len(tree[1])
+    roots, trunk, branches = dict(roots), nodes.copy(), []
+    length = len(trunk)
     for block, box, packed in cut_boxes:
-        nodes = np.frombuffer(packed, _NODE).copy()
-        nodes["lower"] += length
+        branch = np.frombuffer(packed, _NODE).copy()
+        branch["lower"] += length
         if box:
-            pieces[0][box] = nodes[0]
+            trunk[box] = branch[0]
         else:
             roots[block] = length
-        pieces.append(nodes)
-        length += len(nodes)
-    return roots, np.concatenate(pieces)
+        branches.append(branch)
+        length += len(branch)
+    return roots, np.concatenate([trunk, *branches])

@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftroom.functions.wide import quoted
@@ -44,7 +44,7 @@ def clean_names(headers: Sequence[str]) -> list[str]:
 def rename_columns(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Rename columns, all at once. Unlike in Spark, an unknown name is an error."""
     require_columns(df.columns, names)
-    return df.toDF(*(names.get(name, name) for name in df.columns))
+    return df.toDF(*(names.get(name, name) for name in df.columns)) if names else df
 
 
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -68,11 +68,6 @@ def missing_to_null(df: DataFrame) -> DataFrame:
     )
 
 
-def all_present(names: Iterable[str]) -> Column:
-    """True for the rows that have a value in each of the named columns."""
-    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
-
-
 def coalesce_columns(df: DataFrame, sources: Mapping[str, Sequence[str]]) -> DataFrame:
     """Set each named column to the first of its equivalent source columns that has a value."""
     return df.withColumns({name: F.coalesce(*columns) for name, columns in sources.items()})

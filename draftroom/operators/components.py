@@ -8,7 +8,7 @@ from draftroom.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Map each `node` that the edges (`a`, `b`) tie to another to a `component`, named after a member.
+    """The `component`, named after a member, of each `node` that edges (`a`, `b`) connect.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member
     of its neighbourhood that comes first in a fresh pseudo-random order. The graph shrinks by a
@@ -16,55 +16,53 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smaller than the last.
     """
     merges = []
-    edges = materialize(_distinct_edges(edges))
+    edges = _distinct_edges(edges)
     while not edges.isEmpty():
         merge = _merge_targets(edges, seed=len(merges))
         merges.append(merge)
         for end in ("a", "b"):
-            edges = (
-                lookup(edges, merge.toDF(end, "component"), [end])
-                .drop(end)
-                .withColumnRenamed("component", end)
-            )
-        edges = materialize(_distinct_edges(edges))
+            edges = lookup(edges, merge.toDF(end, f"merged_{end}"), [end])
+        edges = _distinct_edges(edges.selectExpr("merged_a AS a", "merged_b AS b"))
 
+    # Following the merges from the last back to the first starts with the smallest tables.
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        later = components.toDF("component", "_final")
-        components = lookup(merge, later, ["component"]).selectExpr(
-            "node", "coalesce(_final, component) AS component"
-        )
+        followed = lookup(merge, components.toDF("component", "final"), ["component"])
+        components = followed.selectExpr("node", "coalesce(final, component) AS component")
     return components
 
 
 def cluster_by_shared_keys(
     records: DataFrame, record_id: str, first: str, second: str
 ) -> DataFrame:
-    """Add a `cluster` label that is equal for records connected through equal `first` or `second` values.
+    """Add a `cluster` label shared by records that equal `first` or `second` values connect.
 
-    The two text columns are the graph's nodes, not the records, so a value that very many records
-    share is still one node. Nulls connect nothing. Scans `records` three times.
+    The graph's nodes are the values of the text column `first`, not the records, so a value that
+    very many records share is still one node. The values that occur with one `second` value are all
+    tied to one of them, their anchor. Nulls connect nothing. Scans `records` twice.
     """
-    anchors = records.dropna(subset=[first, second]).groupBy(second).agg(
-        F.min_by(first, F.xxhash64(F.lit(0), first)).alias("_anchor")
-    )
-    anchored = materialize(
-        lookup(records, anchors, [second]).withColumn("node", F.coalesce(first, "_anchor"))
+    # The anchor comes first in the order of the first merge, which so absorbs its whole star.
+    anchor = F.min_by(first, F.xxhash64(F.lit(0), first)).alias("anchor")
+    anchors = records.dropna(subset=[first, second]).groupBy(second).agg(anchor)
+    anchored = materialize(lookup(records, anchors, [second]))
+    components = connected_components(anchored.select(first, "anchor").toDF("a", "b"))
+
+    placed = lookup(anchored.withColumn("node", F.coalesce(first, "anchor")), components, ["node"])
+    cluster = F.coalesce(
+        F.concat(F.lit("first:"), F.coalesce("component", "node")),
+        F.concat(F.lit("second:"), second),
+        F.concat(F.lit("alone:"), record_id),
     )
-    components = connected_components(anchored.selectExpr("node AS a", "_anchor AS b"))
-    labels = (F.coalesce("component", "node"), F.col(second), F.col(record_id).cast("string"))
-    cluster = F.coalesce(*(F.concat(F.lit(f"{kind}:"), label) for kind, label in enumerate(labels)))
-    return lookup(anchored, components, ["node"]).select(*records.columns, cluster.alias("cluster"))
+    return placed.select(*records.columns, cluster.alias("cluster"))
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize(ordered.distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the first among itself and its neighbours in the order that `seed` gives."""
-    first_end = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS target"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", first_end)
-    return offers.groupBy("node").agg(
-        F.expr(f"min(struct(xxhash64({seed}, target), target)).target AS component")
-    )
+    ends = (f"struct(xxhash64({seed}, {end}) AS lot, {end} AS node)" for end in ("a", "b"))
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS offer")
+    return offers.groupBy("node").agg(F.expr("min(offer).node AS component"))

@@ -1,6 +1,5 @@
 """The tables behind distribution plots. Both operators scan their input twice."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ _NEGLIGIBLE_DENSITY = 1e-12
 
 
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 8) -> DataFrame:
-    """Count each column's values in equal-width bins from its minimum to its maximum, which is in the last.
+    """Count each column's values in equal-width bins. The last bin includes the maximum.
 
     One row per `column_name` and `bin`, empty bins included, with its edges, `n_rows` and
     `density`. A constant column gets a range of width 1 around its value; a column without values
@@ -24,64 +23,47 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 8) -> DataFram
     """
     values = to_long(df, [], columns, "column_name").dropna()
     margin = "IF(min(value) = max(value), 0.5D, 0D)"
-    ranges = values.groupBy("column_name").agg(
+    range_per_column = values.groupBy("column_name").agg(
         F.expr(f"min(value) - {margin} AS low"), F.expr(f"max(value) + {margin} AS high")
     )
-    # `ranges` has one row per column.
-    binned = values.join(F.broadcast(ranges), "column_name").withColumn(
-        "slot", F.expr(f"least(floor(try_divide({bins} * (value - low), high - low)), {bins - 1})")
-    )
-    counts = binned.groupBy("column_name", "low", "high").agg(
-        F.count("*").alias("total"),
-        F.array(*(F.expr(f"count_if(slot = {slot})") for slot in range(bins))).alias("counts"),
-    )
-    spread = counts.selectExpr(
-        "*", f"(high - low) / {bins} AS width", "posexplode(counts) AS (slot, n_rows)"
-    )
-    return spread.selectExpr(
-        "column_name",
-        "slot + 1 AS bin",
-        "low + slot * width AS bin_start",
-        "low + (slot + 1) * width AS bin_end",
-        "n_rows",
-        "try_divide(n_rows, total * width) AS density",
+    slot = f"least(floor(try_divide({bins} * (value - low), high - low)), {bins - 1})"
+    counts = ", ".join(f"count_if(slot = {number})" for number in range(bins))
+    return (
+        values.join(F.broadcast(range_per_column), "column_name")
+        .selectExpr("column_name", "low", f"(high - low) / {bins} AS width", f"{slot} AS slot")
+        .groupBy("column_name", "low", "width")
+        .agg(F.count("*").alias("total"), F.expr(f"array({counts}) AS counts"))
+        .selectExpr("*", "posexplode(counts) AS (slot, n_rows)")
+        .selectExpr(
+            "column_name",
+            "slot + 1 AS bin",
+            "low + slot * width AS bin_start",
+            "low + (slot + 1) * width AS bin_end",
+            "n_rows",
+            "try_divide(n_rows, total * width) AS density",
+        )
     )
 
 
 def kernel_densities(df: DataFrame, columns: Sequence[str], grid: Sequence[float]) -> DataFrame:
-    """Estimate each column's density at the `grid` points, with a Gaussian kernel and Scott's bandwidth.
+    """Each column's density at the `grid` points, by a Gaussian kernel with Scott's bandwidth.
 
     One row per `series` and `grid_point`. `bandwidth` and `density` are null for a column that does
-    not vary. Equal values are counted first, so the kernel is evaluated once per distinct value and
-    point.
+    not vary. Equal values are counted first, and then meet the kernel only once.
     """
-    bandwidths = (
-        df.agg(*for_each(columns, f"nullif({DEVIATION}, 0) * pow(count({{0}}), -0.2D)"))
-        .first()
-        .asDict()
-    )
-    counts = to_long(df, [], columns, "series").dropna().groupBy("series", "value").count()
-    points = F.expr(
-        f"posexplode(array({', '.join(f'{float(x)!r}D' for x in grid)})) AS (grid_point, x)"
-    )
-    terms = counts.select(
-        "*", map_values("series", bandwidths).cast("double").alias("bandwidth"), points
-    )
-    kernel = (
-        f"exp(-0.5D * pow((x - value) / bandwidth, 2)) / (bandwidth * {math.sqrt(2 * math.pi)!r}D)"
-    )
-    densities = terms.groupBy("series", "grid_point").agg(
-        F.expr(f"sum(count * {kernel}) / sum(count) AS density")
-    )
+    scott = f"nullif({DEVIATION}, 0) * pow(count({{0}}), -0.2D)"
+    bandwidths = df.agg(*for_each(columns, scott)).first().asDict()
+    bandwidth = map_values("series", bandwidths).cast("double").alias("bandwidth")
+    xs = ", ".join(f"{float(x)!r}D" for x in grid)
+    points = F.expr(f"posexplode(array({xs})) AS (grid_point, x)")
 
-    frame = small_frame(
-        df.sparkSession,
-        [
-            (series, point, x, bandwidths[series])
-            for series in columns
-            for point, x in enumerate(grid)
-        ],
-        "series string, grid_point int, x double, bandwidth double",
+    kernel = "exp(-pow((x - value) / bandwidth, 2) / 2) / (bandwidth * sqrt(2 * pi()))"
+    counts = to_long(df, [], columns, "series").dropna().groupBy("series", "value").count()
+    densities = (
+        counts.select("*", points, bandwidth)
+        .groupBy("series", "grid_point")
+        .agg(F.expr(f"sum(count * {kernel}) / sum(count) AS density"))
+        .withColumn("density", F.expr(f"IF(density < {_NEGLIGIBLE_DENSITY}, 0, density)"))
     )
-    density = F.when(F.col("density") < _NEGLIGIBLE_DENSITY, 0.0).otherwise(F.col("density"))
-    return frame.join(densities, ["series", "grid_point"], "left").withColumn("density", density)
+    series = small_frame(df.sparkSession, [(name,) for name in columns], "series string")
+    return series.select("*", points, bandwidth).join(densities, ["series", "grid_point"], "left")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from draftroom.functions.wide import quoted
 from draftroom.operators.reshape import distinct_values
-from draftroom.session import concurrently
+from draftroom.session import map_concurrently
 
 
 class Indicator(NamedTuple):
@@ -35,9 +35,7 @@ class Encoder:
 
         An indicator is named prefix + lower-cased level.
         """
-        levels = concurrently(
-            df.sparkSession, *(partial(distinct_values, df, column) for column in prefixes)
-        )
+        levels = map_concurrently(df.sparkSession, partial(distinct_values, df), prefixes)
         indicators = [
             Indicator(re.sub(r"\s+", "_", f"{prefix}{level}".lower()), column, level)
             for (column, prefix), found in zip(prefixes.items(), levels)

@@ -4,6 +4,7 @@ Inputs have the columns `actual` and `predicted`; unpredicted rows are ignored.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from draftroom.operators.joins import lookup
 from draftroom.operators.ordering import with_position
 from draftroom.operators.rollup import per_group_and_overall
-from draftroom.workspace import small_frame
+from draftroom.workspace import materialize, small_frame
 
 _SQUARED_ERROR = "pow(actual - predicted, 2)"
 _ERRORS = (f"avg({_SQUARED_ERROR}) AS mse", "avg(abs(actual - predicted)) AS mae")
@@ -29,12 +30,12 @@ _CLASSIFICATION = (
 
 
 def regression_scores(scored: DataFrame, by: str | None = None) -> DataFrame:
-    """`n_rows`, `r2`, `mse` and `mae`: in one row, or per `scope`, which is each value of `by` and 'all'."""
+    """`n_rows`, `r2`, `mse` and `mae`: in one row, or per `scope` (each `by` value, and 'all')."""
     return _scores(scored, _REGRESSION, by)
 
 
 def classification_scores(scored: DataFrame, by: str | None = None) -> DataFrame:
-    """`n_rows`, `n_correct` and `accuracy`, and since the classes are ordered also `mse` and `mae`."""
+    """`n_rows`, `n_correct` and `accuracy`, and as the classes are ordered also `mse` and `mae`."""
     return _scores(scored, _CLASSIFICATION, by)
 
 
@@ -44,46 +45,41 @@ def nearest_class(predicted: Column | str) -> Column:
 
 
 def with_rounded_hits(scored: DataFrame) -> DataFrame:
-    """Add `rounded`, whether it is a `hit`, and the `hit_rate` of the row's actual class.
-
-    Scans twice.
-    """
-    rounded = scored.dropna(subset="predicted").withColumn("rounded", nearest_class("predicted"))
-    flagged = rounded.withColumn("hit", F.expr("rounded = actual"))
-    return lookup(
-        flagged, flagged.groupBy("actual").agg(F.expr("avg(int(hit)) AS hit_rate")), ["actual"]
+    """Add `rounded`, whether it is a `hit`, and the actual class's `hit_rate`. Scans twice."""
+    flagged = (
+        scored.dropna(subset="predicted")
+        .withColumn("rounded", nearest_class("predicted"))
+        .withColumn("hit", F.expr("rounded = actual"))
     )
+    rates = materialize(flagged.groupBy("actual").agg(F.expr("avg(int(hit)) AS hit_rate")))
+    return lookup(flagged, rates, ["actual"])
 
 
 def confusion_counts(scored: DataFrame, classes: Sequence[int]) -> DataFrame:
-    """`n_rows` per actual and predicted class, zeros included, with the totals `n_actual` and `n_predicted`."""
-    cells = [(actual, predicted) for actual in classes for predicted in classes]
+    """`n_rows` per pair of classes, zeros too, with the totals `n_actual` and `n_predicted`."""
+    pairs = small_frame(scored.sparkSession, product(classes, classes), "actual int, predicted int")
     counts = scored.groupBy("actual", "predicted").agg(F.count("*").alias("n_rows"))
-    matrix = small_frame(scored.sparkSession, cells, "actual int, predicted int").join(
-        counts, ["actual", "predicted"], "left"
-    )
-    return matrix.fillna({"n_rows": 0}).withColumns(
-        {
-            f"n_{side}": F.sum("n_rows").over(Window.partitionBy(side))
-            for side in ("actual", "predicted")
-        }
+    return (
+        pairs.join(counts, ["actual", "predicted"], "left")
+        .fillna({"n_rows": 0})
+        .withColumn("n_actual", F.sum("n_rows").over(Window.partitionBy("actual")))
+        .withColumn("n_predicted", F.sum("n_rows").over(Window.partitionBy("predicted")))
     )
 
 
 def area_under_roc(scored: DataFrame, score: str) -> float | None:
     """The exact chance that a row with `actual` 1 outscores one with 0, ties counting half."""
-    counts = scored.dropna(subset=score).groupBy(score).agg(
+    per_score = scored.dropna(subset=score).groupBy(score)
+    counts = per_score.agg(
         F.expr("count_if(actual = 1) AS positives"), F.expr("count_if(actual = 0) AS negatives")
     )
     ranked = with_position(counts, [score], "negatives_below", weight="negatives")
-    wins = "sum(positives * (negatives_below + negatives / 2))"
-    return ranked.selectExpr(
-        f"try_divide({wins}, double(sum(positives)) * sum(negatives))"
-    ).first()[0]
+    wins = F.expr("sum(positives * (negatives_below + negatives / 2))")
+    contests = F.expr("double(sum(positives)) * sum(negatives)")
+    return ranked.agg(F.try_divide(wins, contests)).first()[0]
 
 
 def _scores(scored: DataFrame, measures: Sequence[str], by: str | None) -> DataFrame:
-    rows, aggregates = (
-        scored.dropna(subset=["actual", "predicted"]), [F.expr(measure) for measure in measures]
-    )
+    rows = scored.dropna(subset=["actual", "predicted"])
+    aggregates = [F.expr(measure) for measure in measures]
     return rows.agg(*aggregates) if by is None else per_group_and_overall(rows, by, aggregates)

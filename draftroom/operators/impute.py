@@ -6,8 +6,8 @@ from itertools import compress
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftroom.functions.wide import for_each, quoted
-from draftroom.operators.cleaning import all_present, coalesce_columns
+from draftroom.functions.wide import all_present, count_gaps, for_each, quoted
+from draftroom.operators.cleaning import coalesce_columns
 from draftroom.operators.joins import lookup
 from draftroom.operators.neighbours import Space, with_neighbours
 from draftroom.operators.reshape import to_long, union_by_name
@@ -18,37 +18,34 @@ from draftroom.workspace import materialize, small_frame
 _FILL_RULES = {"mean": "mean", "mean_minus_sd": "mean - deviation", "median": "median"}
 
 
-def learn_group_fills(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per group, each column's mean minus one sample deviation; null where it has fewer than two values."""
-    return (
-        df.where(all_present(keys)).groupBy(*keys).agg(*for_each(columns, f"{MEAN} - {DEVIATION}"))
-    )
+def learn_group_fills(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], rule: str = f"{MEAN} - {DEVIATION}"
+) -> DataFrame:
+    """Per group, the SQL aggregate `rule` of each column.
+
+    By default that is the mean minus one sample deviation, which takes at least two values.
+    """
+    return materialize(df.where(all_present(keys)).groupBy(*keys).agg(*for_each(columns, rule)))
 
 
 def fill_from_groups(df: DataFrame, fills: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace nulls by the values that `fills` holds for the row's group. Observed values stay."""
-    columns = [name for name in fills.columns if name not in keys]
-    joined = lookup(df, fills, keys, suffix="_fill")
-    return coalesce_columns(
-        joined, {name: (name, f"{name}_fill") for name in columns}
-    ).select(*df.columns)
+    sources = {name: (name, f"{name}_fill") for name in fills.columns if name not in keys}
+    return coalesce_columns(lookup(df, fills, keys, suffix="_fill"), sources).select(*df.columns)
 
 
 def fill_rule_errors(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per `measure` and fill `method`: how far the group fills lie from the values that were observed.
+    """Per `measure` and fill `method`: how far the group fills lie from the observed values.
 
-    Only groups with at least two values count. Equal values are counted first, so all later steps
+    Only groups with at least two values count. Equal values are counted first, so the later steps
     work on distinct values instead of rows. Scans `df` twice.
     """
     group = [*keys, "measure"]
-    counts = materialize(
-        to_long(df, keys, columns, "measure").dropna().groupBy(*group, "value").count()
-    )
-    statistics = (
-        group_moments(df, keys, columns)
-        .where("n_values > 1")
-        .join(group_medians(counts, group, "value", "count"), group)
-    )
+    values = to_long(df, keys, columns, "measure").dropna()
+    counts = materialize(values.groupBy(*group, "value").count())
+    moments = group_moments(df, keys, columns).where("n_values > 1")
+    statistics = moments.join(group_medians(counts, group, "value", "count"), group)
+
     rules = ", ".join(f"'{method}', {fill}" for method, fill in _FILL_RULES.items())
     errors = (
         lookup(counts, statistics, group, "inner")
@@ -68,18 +65,16 @@ def fill_rule_errors(df: DataFrame, keys: Sequence[str], columns: Sequence[str])
 def fill_from_neighbours(
     df: DataFrame, columns: Sequence[str], space: Space, row_id: str, k: int = 5
 ) -> DataFrame:
-    """Replace nulls in `columns` by the median of the `k` nearest rows, and count the fills in `n_filled`.
+    """Replace nulls in `columns` by the median of the `k` nearest rows, counted in `n_filled`.
 
     A gap stays if more than half of the neighbours have it too. Fills never feed other fills. Scans
     `df` several times.
     """
     complete = all_present(columns)
-    gappy = with_neighbours(df.where(~complete), df, space, row_id, k=k, carry=columns)
-    n_gaps = F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in columns))
-    filled = _take_medians(gappy.withColumn("n_filled", n_gaps), columns).withColumn(
-        "n_filled", F.col("n_filled") - n_gaps
-    )
-    return union_by_name(df.where(complete).withColumn("n_filled", F.lit(0)), filled)
+    found = with_neighbours(df.where(~complete), df, space, row_id, k=k, carry=columns)
+    filled = _take_medians(found.withColumn("_gaps", count_gaps(columns)), columns)
+    counted = filled.withColumn("n_filled", F.col("_gaps") - count_gaps(columns)).drop("_gaps")
+    return union_by_name(df.where(complete).withColumn("n_filled", F.lit(0)), counted)
 
 
 def fill_in_turn(
@@ -92,7 +87,7 @@ def fill_in_turn(
     k: int = 5,
     stretch: float = 1.0,
 ) -> DataFrame:
-    """Fill `columns` one after another with the median of the `k` nearest rows in which that one was observed.
+    """Fill `columns` one after another with the median of the `k` nearest rows that have a value.
 
     Distance is Euclidean over the z-scores of all other `columns` and `others`, so no unit
     dominates, and later columns see earlier fills. Until a gap is filled it stands at the mean of
@@ -102,10 +97,9 @@ def fill_in_turn(
     axes = {name: f"_z_{name}" for name in (*columns, *others)}
     scaler = Scaler.learn(df, list(axes))
     scored = df.withColumns({axis: scaler.zscore(name) for name, axis in axes.items()})
-    group_means = scored.groupBy(*groups).agg(*for_each(axes.values(), "avg({0})"))
-    rows = materialize(
-        fill_from_groups(scored, group_means, groups).fillna(0.0, subset=list(axes.values()))
-    )
+    stand_ins = learn_group_fills(scored, groups, list(axes.values()), MEAN)
+    rows = materialize(fill_from_groups(scored, stand_ins, groups).fillna(0.0, list(axes.values())))
+
     fillable = rows.agg(*for_each(columns, "count({0}) BETWEEN 1 AND count(*) - 1")).first()
     for column in compress(columns, fillable):
         gaps, donors = rows.where(F.isnull(column)), rows.where(F.isnotnull(column))
@@ -117,15 +111,12 @@ def fill_in_turn(
 
 
 def neighbour_median(column: str) -> Column:
-    """The median of a column that `neighbours` carry, provided that at least half of them have a value."""
+    """The median of a column that `neighbours` carry, if at least half of them have a value."""
     seen = f"sort_array(array_compact(neighbours.{quoted(column)}))"
-    median = (
-        f"(get({seen}, int((size({seen}) - 1) div 2)) + get({seen}, int(size({seen}) div 2))) / 2"
-    )
-    return F.expr(f"IF(2 * size({seen}) >= size(neighbours), {median}, NULL)")
+    lower, upper = (f"get({seen}, int((size({seen}) - {back}) div 2))" for back in (1, 0))
+    return F.expr(f"IF(2 * size({seen}) >= size(neighbours), ({lower} + {upper}) / 2, NULL)")
 
 
 def _take_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.withColumns(
-        {name: F.coalesce(name, neighbour_median(name)) for name in columns}
-    ).drop("neighbours")
+    filled = {name: F.coalesce(name, neighbour_median(name)) for name in columns}
+    return rows.withColumns(filled).drop("neighbours")

@@ -27,7 +27,7 @@ def lookup(
     how: str = "left",
     suffix: str = "_other",
 ) -> DataFrame:
-    """Add to `rows` the columns of `table`, which has one row (or a bounded few) per key.
+    """Add to `rows` the columns of `table`, which has one row per key.
 
     Null keys match nothing. Columns of `table` whose names are taken get `suffix`. With
     `how="inner"`, rows without a match are dropped.
@@ -60,7 +60,7 @@ def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
 def with_group_size(
     rows: DataFrame, counted: DataFrame, keys: Sequence[str], name: str
 ) -> DataFrame:
-    """Add the number of `counted` rows that share each row's key, without gathering them as a window does."""
+    """Add the number of `counted` rows with each row's key. A window would gather them all."""
     sizes = counted.groupBy(*keys).agg(F.count("*").alias(name))
     return lookup(rows, sizes, keys).fillna({name: 0})
 
@@ -82,20 +82,19 @@ def join_earlier_period(
 def patch_cells(
     base: DataFrame, patches: DataFrame, keys: Sequence[str], cells: Sequence[str]
 ) -> DataFrame:
-    """Overwrite the `cells` of `base` with the non-null values of `patches`, which has one row per key.
+    """Overwrite the `cells` of `base` with the non-null values of `patches`, one row per key.
 
-    No row is added. `n_changed` counts the cells that differ afterwards; the patch's other columns
-    are added.
+    No row is added. `n_changed` counts the cells that differ afterwards, and any other columns of
+    the patch are added.
     """
-    differences = (
-        f"int(coalesce({quoted(c + '_patch')}, {quoted(c)}) IS DISTINCT FROM {quoted(c)})"
-        for c in cells
+    sources = {cell: (f"{cell}_patch", cell) for cell in cells}
+    changes = (
+        f"int(coalesce({quoted(patch)}, {quoted(cell)}) IS DISTINCT FROM {quoted(cell)})"
+        for patch, cell in sources.values()
     )
-    paired = lookup(base, patches, keys, suffix="_patch").withColumn(
-        "n_changed", F.expr(" + ".join(differences))
-    )
-    patched = coalesce_columns(paired, {cell: (f"{cell}_patch", cell) for cell in cells})
-    return patched.drop(*(f"{cell}_patch" for cell in cells))
+    paired = lookup(base, patches, keys, suffix="_patch")
+    counted = paired.withColumn("n_changed", F.expr(" + ".join(changes)))
+    return coalesce_columns(counted, sources).drop(*(patch for patch, _ in sources.values()))
 
 
 def diff_tables(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,34 +104,30 @@ def diff_tables(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     values (the old ones for a delete).
     """
     values = F.struct(*(quoted(name) for name in new.columns if name not in keys))
-    paired = old.select(*keys, values.alias("old")).join(
-        new.select(*keys, values.alias("new")), list(keys), "full"
-    )
     change = F.expr(
         "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' "
         "WHEN old <=> new THEN 'same' ELSE 'update' END AS change"
     )
-    return paired.select(
-        *keys, change, F.coalesce("new", "old").alias("row")
-    ).select(*keys, "change", "row.*")
+    return (
+        old.select(*keys, values.alias("old"))
+        .join(new.select(*keys, values.alias("new")), list(keys), "full")
+        .select(*keys, change, F.coalesce("new", "old").alias("row"))
+        .select(*keys, "change", "row.*")
+    )
 
 
 def _without_clashes(
     table: DataFrame, rows: DataFrame, keys: Sequence[str], suffix: str
 ) -> DataFrame:
     clashing = (set(table.columns) & set(rows.columns)) - set(keys)
-    return rename_columns(table, {name: name + suffix for name in clashing}) if clashing else table
+    return rename_columns(table, {name: name + suffix for name in clashing})
 
 
 def _splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    ours, theirs = dict(left.dtypes), dict(right.dtypes)
     for key in keys:
-        if left_types[key] != right_types[key]:
-            raise TypeError(
-                f"the key {key} is {left_types[key]} on one side and {right_types[key]} on the other"
-            )
+        if ours[key] != theirs[key]:
+            raise TypeError(f"{key} is {ours[key]} on one side and {theirs[key]} on the other")
     key_hash = F.xxhash64(*keys)
-    hashed_left, hashed_right = (
-        left.withColumn(_KEY_HASH, key_hash), right.withColumn(_KEY_HASH, key_hash)
-    )
-    return hashed_left.join(hashed_right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+    left, right = left.withColumn(_KEY_HASH, key_hash), right.withColumn(_KEY_HASH, key_hash)
+    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)

@@ -6,13 +6,12 @@ counts and the numbered rows agree even if tasks are rerun.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftroom.operators.joins import lookup
-from draftroom.workspace import checkpoint, small_frame
+from draftroom.workspace import checkpoint, materialize, small_frame
 
 _SERIAL = "_serial"
 
@@ -36,7 +35,7 @@ def with_position(
     numbered = _number_slices(ordered, {"_range": F.spark_partition_id()}, name, weight)
     if not within:
         return numbered
-    group_starts = numbered.groupBy(*within).agg(F.min(name).alias("_group_start"))
+    group_starts = materialize(numbered.groupBy(*within).agg(F.min(name).alias("_group_start")))
     restarted = F.col(name) - F.col("_group_start")
     return lookup(numbered, group_starts, within).withColumn(name, restarted).drop("_group_start")
 
@@ -53,22 +52,25 @@ def with_file_position(scan: DataFrame, name: str) -> DataFrame:
 def _number_slices(
     df: DataFrame, slices: dict[str, Column], name: str, weight: str | None = None
 ) -> DataFrame:
-    """Number rows whose slices each lie unbroken in one partition and sort by the `slices` columns."""
+    """Number rows whose slices each lie unbroken in one partition, and sort by `slices`."""
     keys = list(slices)
     pinned = checkpoint(df.withColumns({**slices, _SERIAL: F.monotonically_increasing_id()}))
-    summary = pinned.groupBy(*keys).agg(
-        F.min(_SERIAL).alias("_first"), F.sum(weight or F.lit(1)).alias("_start")
-    )
-    sizes = sorted(summary.collect())
-    offsets = accumulate((size for *_, size in sizes), initial=0)
-    starts = small_frame(
-        df.sparkSession, [(*row[:-1], start) for row, start in zip(sizes, offsets)], summary.schema
-    )
-
     if weight:
         inside = F.sum(weight).over(Window.partitionBy(*keys).orderBy(_SERIAL)) - F.col(weight)
     else:
         inside = F.col(_SERIAL) - F.col("_first")
-    # `starts` has one row per task or file split, which Spark already holds a longer list of.
-    numbered = pinned.join(F.broadcast(starts), keys).withColumn(name, F.col("_start") + inside)
-    return numbered.drop(*keys, _SERIAL, "_first", "_start")
+    # There is one start per task or file split, of which Spark already holds a larger list.
+    placed = pinned.join(F.broadcast(_slice_starts(pinned, keys, weight)), keys)
+    return placed.withColumn(name, F.col("_start") + inside).drop(
+        *keys, _SERIAL, "_first", "_start"
+    )
+
+
+def _slice_starts(rows: DataFrame, keys: list[str], weight: str | None) -> DataFrame:
+    """Per slice: its `_first` serial number, and as `_start` the size of all slices before it."""
+    sizes = rows.groupBy(*keys).agg(F.min(_SERIAL), F.sum(weight or F.lit(1)))
+    starts, start = [], 0
+    for *identity, size in sorted(sizes.collect()):
+        starts.append((*identity, start))
+        start += size
+    return small_frame(rows.sparkSession, starts, sizes.toDF(*keys, "_first", "_start").schema)

@@ -18,7 +18,7 @@ def union_by_name(*tables: DataFrame) -> DataFrame:
 
 
 def with_blank_row(df: DataFrame) -> DataFrame:
-    """Append one row of nulls, so that an aggregate that skips nulls has output even for an empty table."""
+    """Append a row of nulls, so that an aggregate that skips nulls never lacks input."""
     return union_by_name(df, df.sparkSession.range(1, numPartitions=1).select())
 
 
@@ -62,6 +62,6 @@ def to_long(
     name: str,
     value_type: str = "double",
 ) -> DataFrame:
-    """One row per input row and column: `keys`, the column's name in `name`, and `value`, nulls included."""
+    """One row per cell, nulls included: `keys`, the column's name in `name`, and `value`."""
     alike = df.select(*keys, *for_each(columns, f"CAST({{0}} AS {value_type})"))
     return alike.unpivot(list(keys), None, name, "value")

@@ -5,11 +5,11 @@ Tasks aggregate before the shuffle, so a hot key costs little.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftroom.functions.wide import for_each, quoted
-from draftroom.operators.cleaning import all_present, nan_to_null
+from draftroom.functions.wide import all_present, for_each, joined, quoted
+from draftroom.operators.cleaning import nan_to_null
 from draftroom.operators.joins import lookup
 from draftroom.operators.ordering import with_position
 from draftroom.operators.reshape import to_long, union_by_name, with_blank_row
@@ -36,7 +36,7 @@ def group_max(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Da
 
 
 def per_group_and_overall(df: DataFrame, by: str, aggregates: Sequence[Column]) -> DataFrame:
-    """`aggregates`, which must skip nulls, per `scope`: each non-null value of `by` as text, and 'all'.
+    """Null-skipping `aggregates` per `scope`: each non-null value of `by` as text, and 'all'.
 
     One pass computes both. The 'all' row is there even if the table is empty.
     """
@@ -62,35 +62,30 @@ def running_totals(
     df: DataFrame, keys: Sequence[str], period: str, measures: Sequence[str]
 ) -> DataFrame:
     """Turn one row per key and period into totals up to and including each period."""
-    so_far = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {quoted(period)} ROWS UNBOUNDED PRECEDING"
+    so_far = f"PARTITION BY {joined(keys)} ORDER BY {quoted(period)} ROWS UNBOUNDED PRECEDING"
     return df.select(*keys, period, *for_each(measures, f"sum({{0}}) OVER ({so_far})"))
 
 
 def with_earlier_mean(df: DataFrame, keys: Sequence[str], period: str, value: str) -> DataFrame:
-    """Add `n_earlier` and `earlier_mean`: the values of rows with the same keys and an earlier period.
+    """Add `n_earlier` and `earlier_mean`, over the rows with the same keys and an earlier period.
 
     The window runs over one total per key and period, not over the rows. Scans `df` twice.
     """
     identity = [*keys, period]
-    totals = (
+    before = Window.partitionBy(*keys).orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+    count, total = F.sum("count").over(before), F.sum("total").over(before)
+    earlier = (
         df.where(all_present(identity))
         .groupBy(*identity)
-        .agg(F.count(value).alias("n"), F.sum(value).alias("total"))
-    )
-    before = (
-        f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {quoted(period)} "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
-    earlier = totals.select(
-        *identity,
-        F.expr(f"sum(n) OVER ({before}) AS n_earlier"),
-        F.expr(f"try_divide(sum(total) OVER ({before}), sum(n) OVER ({before})) AS earlier_mean"),
+        .agg(F.count(value).alias("count"), F.sum(value).alias("total"))
+        .withColumns({"n_earlier": count, "earlier_mean": F.try_divide(total, count)})
+        .drop("count", "total")
     )
     return lookup(df, earlier, identity).fillna({"n_earlier": 0})
 
 
 def group_moments(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One row per non-null key and `measure`: `n_values`, `n_missing`, `mean` and sample `deviation`."""
+    """Per non-null key and `measure`: `n_values`, `n_missing`, `mean` and sample `deviation`."""
     values = to_long(df.where(all_present(keys)), keys, measures, "measure")
     return values.groupBy(*keys, "measure").agg(
         F.count("value").alias("n_values"),
@@ -108,8 +103,10 @@ def group_medians(counts: DataFrame, keys: Sequence[str], value: str, count: str
     three times.
     """
     sizes = counts.groupBy(*keys).agg(F.sum(count).alias("_size"))
-    placed = lookup(
-        with_position(counts, [value], "_before", within=keys, weight=count), sizes, keys
+    placed = with_position(counts, [value], "_before", within=keys, weight=count)
+    return (
+        lookup(placed, sizes, keys)
+        .where(f"_size BETWEEN 2 * _before AND 2 * (_before + {quoted(count)})")
+        .groupBy(*keys)
+        .agg(F.avg(value).alias("median"))
     )
-    in_the_middle = f"2 * _before <= _size AND 2 * (_before + {quoted(count)}) >= _size"
-    return placed.where(in_the_middle).groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -11,7 +11,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from draftroom.operators.cleaning import all_present
+from draftroom.functions.wide import all_present
 from draftroom.operators.correlation import correlations
 from draftroom.workspace import small_frame
 
@@ -29,43 +29,40 @@ def prune_correlated(df: DataFrame, columns: Sequence[str], threshold: float = 0
     """
     names = sorted(columns)
     strength = np.rint(np.abs(_correlation_array(df, names)) * _BILLION).astype(np.int64)
+    np.fill_diagonal(strength, 0)
+
     remaining, dropped = list(range(len(names))), []
-    while len(remaining) > 1:
-        pair = max(combinations(remaining, 2), key=strength.__getitem__)
+    for step in range(1, len(names)):
+        pair = max(combinations(remaining, 2), key=lambda candidate: strength[candidate])
         if strength[pair] <= round(threshold * _BILLION):
             break
-        partner, loser = sorted(
-            pair, key=lambda member: strength[member, remaining].sum() - strength[member, member]
-        )
+        partner, loser = sorted(pair, key=lambda member: strength[member, remaining].sum())
         remaining.remove(loser)
-        dropped.append(
-            (names[loser], False, len(dropped) + 1, names[partner], strength[pair] / _BILLION)
-        )
+        dropped.append((names[loser], False, step, names[partner], strength[pair] / _BILLION))
+
     kept = [(names[member], True, None, None, None) for member in remaining]
     schema = "column_name string, kept boolean, drop_step int, partner string, strength double"
     return small_frame(df.sparkSession, kept + dropped, schema)
 
 
 def eliminate_backwards(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """Remove, step by step, the feature that a least-squares fit of `target` misses least, until one is left.
+    """Remove the feature that a least-squares fit of `target` misses least, until one is left.
 
     Rows with a gap take no part. Returns per `step`: the `feature` removed, `n_left` and their
     `r2`; no rows if the target does not vary.
     """
     names = sorted(features)
     matrix = _correlation_array(df.where(all_present([*names, target])), [*names, target])
-    remaining, steps, previous = list(range(len(names))), [], 1.0
-    while len(remaining) > 1 and matrix[-1, -1]:
-        fits = {
-            out: _explained_share(matrix, [kept for kept in remaining if kept != out])
-            for out in remaining
-        }
-        removed = next(
-            out for out, fit in fits.items() if fit >= max(fits.values()) - _FIT_TOLERANCE
-        )
+    target_varies = matrix[-1, -1] > 0
+
+    remaining, steps, r2 = set(range(len(names))), [], 1.0
+    while target_varies and len(remaining) > 1:
+        fit_without = {out: _explained_share(matrix, list(remaining - {out})) for out in remaining}
+        good_enough = max(fit_without.values()) - _FIT_TOLERANCE
+        removed = min(out for out, fit in fit_without.items() if fit >= good_enough)
         remaining.remove(removed)
-        previous = min(previous, fits[removed])
-        steps.append((len(steps) + 1, names[removed], len(remaining), previous))
+        r2 = min(r2, fit_without[removed])
+        steps.append((len(steps) + 1, names[removed], len(remaining), r2))
     return small_frame(df.sparkSession, steps, "step int, feature string, n_left int, r2 double")
 
 

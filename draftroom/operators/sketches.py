@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches: one pass, fixed memory per task, and only sketches are shuffled."""
+"""Estimates from mergeable sketches: one pass, fixed memory, and only sketches are shuffled."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -14,8 +14,7 @@ from draftroom.workspace import materialize
 # 2**14 registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14
 
-# Frequent-item sketches are merged in this many groups, so that no task merges more than a share of
-# them.
+# Frequent-item sketches are merged in this many groups, so that no task has to merge them all.
 _MERGE_GROUPS = 256
 
 
@@ -26,21 +25,18 @@ def approximate_distinct_counts(
 
     `counted` maps each result column to the columns whose distinct combinations it estimates.
     """
-    sketches = df.groupBy(by).agg(
-        F.count("*").alias("n_rows"),
-        *(
-            F.hll_sketch_agg(F.xxhash64(*columns), _LOG_REGISTERS).alias(name)
-            for name, columns in counted.items()
-        ),
+    sketches = (
+        F.hll_sketch_agg(F.xxhash64(*columns), _LOG_REGISTERS).alias(name)
+        for name, columns in counted.items()
     )
+    groups = df.groupBy(by).agg(F.count("*").alias("n_rows"), *sketches)
+    n_rows = F.expr("coalesce(sum(n_rows), 0) AS n_rows")
     estimates = for_each(counted, "hll_sketch_estimate(hll_union_agg({0}, true))")
-    return per_group_and_overall(
-        sketches, by, [*for_each(["n_rows"], "coalesce(sum({0}), 0)"), *estimates]
-    )
+    return per_group_and_overall(groups, by, [n_rows, *estimates])
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """The value combinations that fill more than `share` of the rows, with an estimate of their `n_rows`.
+    """The value combinations on more than `share` of the rows, with their estimated `n_rows`.
 
     Every such combination is returned, and none that fills less than half of `share`. Estimates are
     off by at most a quarter of `share` of the rows: a frequent-items sketch of m items errs by

@@ -19,6 +19,9 @@ from draftroom.functions.categories import map_values
 
 TRAIN, TEST = "train", "test"
 
+# Filters for a table that holds `Split.column` as `split`.
+IS_TRAIN, IS_TEST = f"split = '{TRAIN}'", f"split = '{TEST}'"
+
 _MAX_CLASSES = 1000
 _LOT_DIGITS = 32
 _DIGITS_PER_PASS = 3
@@ -26,7 +29,7 @@ _DIGITS_PER_PASS = 3
 
 @dataclass(frozen=True)
 class Split:
-    """Per class of `label`: its rows, its quota of test rows, and the highest lot that is a test row."""
+    """Per class of `label`: its size, its quota of test rows, and the highest lot among those."""
 
     label: str
     row_id: str
@@ -55,7 +58,7 @@ class Split:
 
 
 def share_out(sizes: Mapping[Any, int], test_share: float) -> dict[Any, int]:
-    """Divide ceil(rows * share) places among classes by largest remainder, ties to the lower class."""
+    """Divide ceil(rows * share) places among classes by largest remainder, ties to the lower."""
     if not 0 <= test_share <= 1:
         raise ValueError(f"the test share must lie between 0 and 1, not {test_share}")
     total = sum(sizes.values())
@@ -90,7 +93,7 @@ def _find_cutoffs(lots: DataFrame, quotas: Mapping[Any, int]) -> dict[Any, str]:
 
 
 def _straddling_buckets(lots: DataFrame, stems: Mapping, wanted: Mapping, digits: int) -> DataFrame:
-    """Per class, among the lots that begin with its stem: the longer stem that holds the wanted-th lot."""
+    """Per class, among the lots with its stem: the longer stem that holds the wanted-th lot."""
     open_lots = lots.where(F.col("lot").startswith(map_values("label", stems)))
     buckets = open_lots.groupBy("label", F.substring("lot", 1, digits).alias("stem")).count()
     counted = buckets.withColumn(

@@ -22,7 +22,7 @@ def count_quartiles(groups: DataFrame, count: str) -> list[float]:
 
 
 def approximate_quartiles(df: DataFrame, value: str, rank_error: float = 1e-4) -> list:
-    """Values of the column whose ranks are within `rank_error` of its quartiles; none for an empty table."""
+    """Values whose ranks are within `rank_error` of the quartiles; none for an empty table."""
     return df.agg(
         F.percentile_approx(value, list(QUARTILES), math.ceil(1 / rank_error))
     ).first()[0] or []
@@ -40,23 +40,19 @@ def frequency_scores(df: DataFrame, column: str) -> DataFrame:
     numbers up to the final division, so a count that lies exactly on a threshold is not rounded
     across it.
     """
-    counts = materialize(
-        df.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("n_rows"))
-    )
+    counts = materialize(df.dropna(subset=column).groupBy(column).agg(F.count("*").alias("n_rows")))
     n_rows = F.col("n_rows").cast("decimal(18, 0)")
-    groups, total, squares = (
-        int(x or 0) for x in counts.agg(F.count("*"), F.sum(n_rows), F.sum(n_rows * n_rows)).first()
-    )
+    sums = counts.agg(F.count("*"), F.sum(n_rows), F.sum(n_rows * n_rows)).first()
+    groups, total, squares = (int(value or 0) for value in sums)
+    above_mean = (n_rows * groups - total).cast("double")
     spread = math.sqrt(groups * squares - total * total)
-    return counts.withColumn(
-        "zscore", F.try_divide((n_rows * groups - total).cast("double"), F.lit(spread))
-    )
+    return counts.withColumn("zscore", F.try_divide(above_mean, F.lit(spread)))
 
 
 def size_class(
     value: Column, zscore: Column, middle: str, small: str, top: str | None = None
 ) -> Column:
-    """A value two deviations above the mean count keeps its name (or gets `top`); others are folded."""
+    """The value itself (or `top`) from a z-score of 2, `middle` from 0, and otherwise `small`."""
     return (
         F.when(value.isNull(), None)
         .when(zscore >= 2, value if top is None else top)

@@ -1,4 +1,4 @@
-"""A yardstick for the round models: predict what a college's players at that position averaged before."""
+"""A yardstick for the round models: what a college's players at a position averaged before."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,18 +9,15 @@ from draftroom.operators.evaluation import (
     with_rounded_hits,
 )
 from draftroom.operators.rollup import with_earlier_mean
-from draftroom.plans.forecasting import round_densities
 from draftroom.plans.prospects import prospects_without_metrics
+from draftroom.plans.scoring import round_densities
 from draftroom.workspace import materialize
 
 
 def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each prospect's round beside the mean round of the same college and position in earlier years."""
-    prospects = materialize(
-        prospects_without_metrics(spark, data_dir).select(
-            "prospect_id", "college", "pos", "year", "round"
-        )
-    )
+    """Each prospect's round beside the mean of their college and position in earlier years."""
+    columns = ["prospect_id", "college", "pos", "year", "round"]
+    prospects = materialize(prospects_without_metrics(spark, data_dir).select(columns))
     return with_earlier_mean(prospects, ["college", "pos"], "year", "round").selectExpr(
         "prospect_id",
         "year",
@@ -50,9 +47,8 @@ def rounded_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed distributions of the actual rounds and of the baseline's predictions."""
-    return round_densities(
-        materialize(baseline_forecast(spark, data_dir).select("actual", "predicted").dropna())
-    )
+    scored = baseline_forecast(spark, data_dir).select("actual", "predicted").dropna()
+    return round_densities(materialize(scored))
 
 
 QUERIES = (

@@ -49,15 +49,22 @@ ROUNDED_MATCHES = f"""
 
 PREDICTION_DENSITY = f"""
     {_WITH_SCORED},
-    cells AS (SELECT unnest(['actual', 'predicted']) AS series, unnest([actual, predicted]) AS value FROM scored),
+    cells AS (
+        SELECT unnest(['actual', 'predicted']) AS series, unnest([actual, predicted]) AS value
+        FROM scored
+    ),
     widths AS (
         SELECT series, stddev_samp(value) * pow(count(*), -0.2) AS bandwidth
         FROM cells GROUP BY series HAVING min(value) < max(value)
     ),
-    grid AS (SELECT series, unnest(range(91))::INTEGER AS grid_point FROM (VALUES ('actual'), ('predicted')) s(series)),
+    grid AS (
+        SELECT series, unnest(range(91))::INTEGER AS grid_point
+        FROM (VALUES ('actual'), ('predicted')) s(series)
+    ),
     estimates AS (
         SELECT series, grid_point, grid_point / 10 AS x, bandwidth,
-               avg(exp(-pow((grid_point / 10 - value) / bandwidth, 2) / 2)) / bandwidth / sqrt(2 * pi()) AS density
+               avg(exp(-pow((grid_point / 10 - value) / bandwidth, 2) / 2))
+                   / bandwidth / sqrt(2 * pi()) AS density
         FROM grid LEFT JOIN widths USING (series) LEFT JOIN cells USING (series)
         GROUP BY series, grid_point, bandwidth
     )

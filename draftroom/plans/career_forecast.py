@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftroom.football import CAREER_RATIOS, UNDRAFTED
+from draftroom.functions.wide import all_present
 from draftroom.models.forests import fit_forest_regressor
 from draftroom.models.training import training_set
-from draftroom.operators.cleaning import all_present
 from draftroom.operators.encoding import Encoder
 from draftroom.operators.evaluation import regression_scores
 from draftroom.operators.scaling import Scaler
-from draftroom.operators.split import Split
-from draftroom.plans.classifiers import report_scores
-from draftroom.plans.forecasting import IS_TEST, IS_TRAIN
+from draftroom.operators.split import IS_TEST, IS_TRAIN, Split
 from draftroom.plans.players import COMBINE_MEASUREMENTS, KEPT_MEASURES, build_players
 from draftroom.plans.preparation import SEED, TEST_SHARE
+from draftroom.plans.scoring import report_scores
 from draftroom.sources.store import store
 from draftroom.workspace import materialize, new_folder
 

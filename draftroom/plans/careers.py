@@ -1,4 +1,4 @@
-"""College careers: game rows rolled up per player, with the player's latest roster entry and team."""
+"""College careers: game rows rolled up per player, with their latest roster entry and team."""
 
 from collections.abc import Iterable, Sequence
 from functools import partial
@@ -16,13 +16,11 @@ from draftroom.operators.rollup import fold_totals
 from draftroom.session import concurrently
 from draftroom.sources.schemas import BY_TABLE
 from draftroom.sources.store import StoredTable, store
-from draftroom.sources.tables import locate, read_source, read_table
+from draftroom.sources.tables import locate, read_source, read_table, read_tables
 from draftroom.workspace import new_folder
 
-PERSONAL_COLUMNS = (
-    *("first_name", "last_name", "class", "position", "height", "weight"),
-    *("home_town", "home_state", "home_country", "last_school"),
-)
+_ORIGIN = ("home_town", "home_state", "home_country", "last_school")
+PERSONAL_COLUMNS = ("first_name", "last_name", "class", "position", "height", "weight", *_ORIGIN)
 
 # A player's most senior roster entry is the highest in these columns.
 SENIORITY = ("class_rank", "year", "row_no")
@@ -55,26 +53,26 @@ def with_class_rank(rosters: DataFrame) -> DataFrame:
 
 
 def senior_entries(rosters: DataFrame) -> DataFrame:
-    """Each player's roster row with the highest class, then the latest year, then the last in its file."""
+    """Each player's roster row with the highest class, then latest year, then last in its file."""
     return keep_last(with_class_rank(rosters), ["player_code"], SENIORITY)
 
 
-def with_team(rows: DataFrame, teams: DataFrame, conferences: DataFrame | None = None) -> DataFrame:
-    """Add `team_name`, and given `conferences` also `conference_code` and `conference`; null if unknown."""
-    named = teams.withColumnRenamed("name", "team_name")
-    if conferences is not None:
-        known = conferences.selectExpr(
-            "conference_code", "conference_code AS known_code", "name AS conference"
-        )
-        named = named.join(known, "conference_code", "left").selectExpr(
-            "team_code", "team_name", "known_code AS conference_code", "conference"
-        )
-    return rows.join(named, "team_code", "left")
+def with_team(rows: DataFrame, teams: DataFrame) -> DataFrame:
+    """Add the `team_name` and `conference_code` of each row's team; null if that is unknown."""
+    return rows.join(teams.withColumnRenamed("name", "team_name"), "team_code", "left")
+
+
+def with_conference(rows: DataFrame, teams: DataFrame, conferences: DataFrame) -> DataFrame:
+    """`with_team`, and the name of the `conference`. An unknown conference's code becomes null."""
+    named = conferences.selectExpr("conference_code", "name AS conference", "true AS known")
+    joined = with_team(rows, teams).join(named, "conference_code", "left")
+    known_code = F.when(F.col("known"), F.col("conference_code"))
+    return joined.withColumn("conference_code", known_code).drop("known")
 
 
 def player_info(rosters: DataFrame, teams: DataFrame, conferences: DataFrame) -> DataFrame:
     """Each player's most senior roster entry, with the names of its team and conference."""
-    return with_team(senior_entries(rosters), teams, conferences).select(
+    return with_conference(senior_entries(rosters), teams, conferences).select(
         "player_code", "year", "class_rank", *PERSONAL_COLUMNS, "team_name", "conference"
     )
 
@@ -114,18 +112,16 @@ def fold_seasons(games: DataFrame, totals: StoredTable) -> DataFrame:
     """
     for season in sorted(set(distinct_values(games, "year")) - set(totals.marks())):
         so_far = totals.read() if totals.exists() else None
-        folded = fold_totals(
-            so_far, games.where(F.col("year") == season), ["player_code"], GAME_MEASURES, "year"
-        )
+        played = games.where(F.col("year") == season)
+        folded = fold_totals(so_far, played, ["player_code"], GAME_MEASURES, "year")
         totals.replace(folded, marks=[*totals.marks(), season])
     return totals.read() if totals.exists() else totals.create(career_totals(games))
 
 
 def career_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One row per player: latest personal details, team and conference, and career totals."""
-    return store_career_profiles(
-        spark, CareerSources.in_folder(spark, data_dir), target or new_folder(spark, "careers")
-    )
+    sources = CareerSources.in_folder(spark, data_dir)
+    return store_career_profiles(spark, sources, target or new_folder(spark, "careers"))
 
 
 def fold_career_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -136,13 +132,11 @@ def fold_career_totals(spark: SparkSession, data_dir: str, target: str | None =
 
 def latest_player_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's most senior roster entry, with the names of its team and conference."""
-    return player_info(
-        *(read_table(spark, data_dir, table) for table in ("rosters", "teams", "conferences"))
-    )
+    return player_info(*read_tables(spark, data_dir, "rosters", "teams", "conferences"))
 
 
 def career_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completion and kicking rates, and yards per carry, catch and completion, over each player's career."""
+    """Each player's career completion and kicking rates, and yards per carry, catch and pass."""
     operands = sorted({measure for pair in CAREER_RATIOS.values() for measure in pair})
     totals = career_totals(read_table(spark, data_dir, "player_game_stats"), operands)
     return with_ratios(totals, CAREER_RATIOS).select("player_code", *CAREER_RATIOS)

@@ -1,11 +1,12 @@
-"""The draft round predicted as a class, and the comparison of these models with the round forecast.
+"""The draft round predicted as a class, and the comparison of these models with the forecast.
 
-Each query returns training and test rows alike, and stores its scores on the test rows in `target`.
+A model's query returns training and test rows alike. It stores them in `target` as
+`<model>_predictions`, and its scores on the test rows as `<model>_scores`.
 """
 
-import logging
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,72 +24,66 @@ from draftroom.operators.evaluation import (
     regression_scores,
 )
 from draftroom.operators.reshape import distinct_values, union_by_name
-from draftroom.plans.forecasting import (
-    IS_TEST,
-    IS_TRAIN,
-    predict_rounds,
-    round_densities,
-    round_training,
-)
-from draftroom.plans.preparation import SCALED, prepare_all, with_split
-from draftroom.session import concurrently
+from draftroom.operators.split import IS_TEST, IS_TRAIN
+from draftroom.plans.preparation import SCALED, ModelInput
+from draftroom.plans.scoring import predict_rounds, report_scores, round_densities
+from draftroom.session import map_concurrently
 from draftroom.sources.store import store
 from draftroom.workspace import new_folder
 
-log = logging.getLogger(__name__)
 
-# Per compared model: how it is fitted, how it is scored, and which of the scores is its main one.
-_CONTENDERS = {
-    "forest_regressor": (fit_forest_regressor, regression_scores, "r2"),
-    "forest_classifier": (fit_forest_classifier, classification_scores, "accuracy"),
-    "logistic": (fit_logistic, classification_scores, "accuracy"),
-    "naive_bayes": (fit_naive_bayes, classification_scores, "accuracy"),
-}
+class _Method(NamedTuple):
+    """How a round model is fitted and scored, and which of its scores is the main one."""
 
+    name: str
+    fit: Callable[[TrainingSet], Predictor]
+    scores: Callable[[DataFrame], DataFrame] = classification_scores
+    main_score: str = "accuracy"
 
-def report_scores(scores: DataFrame, target: str, model: str) -> None:
-    """Store and log a model's one row of test scores."""
-    log.info(
-        "%s on the test rows: %s", model, store(scores, target, f"{model}_scores").first().asDict()
-    )
+
+_FOREST_REGRESSOR = _Method("forest_regressor", fit_forest_regressor, regression_scores, "r2")
+_FOREST_CLASSIFIER = _Method("forest_classifier", fit_forest_classifier)
+_LOGISTIC = _Method("logistic", fit_logistic)
+_NAIVE_BAYES = _Method("naive_bayes", fit_naive_bayes)
+_SVM = _Method("svm", fit_svm)
+
+_COMPARED = (_FOREST_REGRESSOR, _FOREST_CLASSIFIER, _LOGISTIC, _NAIVE_BAYES)
 
 
 def forest_round_classifier(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """The round that a random forest of classification trees favours for each prospect."""
-    return _stored_with_scores(
-        _classify(spark, data_dir, fit_forest_classifier), target, "forest_classifier"
-    )
+    return _classify(spark, data_dir, target, _FOREST_CLASSIFIER)
 
 
 def logistic_round_classifier(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Each prospect's most probable round under multinomial logistic regression, and its probability."""
-    return _stored_with_scores(
-        _classify(spark, data_dir, fit_logistic, "probability"), target, "logistic"
-    )
+    """Each prospect's most probable round under logistic regression, and its probability."""
+    return _classify(spark, data_dir, target, _LOGISTIC, "probability")
 
 
 def naive_bayes_round_classifier(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Each prospect's most probable round under Gaussian naive Bayes."""
-    return _stored_with_scores(_classify(spark, data_dir, fit_naive_bayes), target, "naive_bayes")
+    return _classify(spark, data_dir, target, _NAIVE_BAYES)
 
 
 def svm_round_classifier(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Each prospect's round according to a support vector classifier with a radial kernel."""
-    return _stored_with_scores(_classify(spark, data_dir, fit_svm), target, "svm")
+    return _classify(spark, data_dir, target, _SVM)
 
 
 def predicted_round_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The naive Bayes test predictions counted against the actual rounds, to show which it over-predicts."""
-    predictions = _classify(spark, data_dir, fit_naive_bayes)
-    return confusion_counts(predictions.where(IS_TEST), distinct_values(predictions, "actual"))
+    """Naive Bayes test predictions counted against actual rounds, to show what it over-predicts."""
+    data = ModelInput.from_folder(spark, data_dir)
+    with data.training_set() as training:
+        model = fit_naive_bayes(training)
+    return confusion_counts(predict_rounds(model, data.test), distinct_values(data.rows, "round"))
 
 
 def drafted_or_not(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -97,31 +92,25 @@ def drafted_or_not(spark: SparkSession, data_dir: str, target: str | None = None
     Age and college tier are left out: age is known only for drafted players, and tiers count them.
     """
     target = target or new_folder(spark, "drafted")
-    preparation, prepared = prepare_all(spark, data_dir)
-    participants = with_split(prepared).where("combine_participant = 1")
-    rows = participants.withColumn("drafted", (F.col("round") != UNDRAFTED).cast("int"))
-    features = [*SCALED, *preparation.encoder.names("pos")]
+    data = ModelInput.from_folder(spark, data_dir)
+    drafted = (F.col("round") != UNDRAFTED).cast("int")
+    rows = data.rows.where("combine_participant = 1").withColumn("drafted", drafted)
+    features = [*SCALED, *data.preparation.encoder.names("pos")]
     with training_set(rows.where(IS_TRAIN), features, "drafted", "prospect_id") as training:
         model = fit_logistic(training)
 
-    chances = model.predict(rows).selectExpr(
-        "prospect_id",
-        "split",
-        "drafted",
-        "IF(predicted = 1, probability, 1 - probability) AS probability",
-    )
-    predictions = store(
-        chances.selectExpr("*", "int(probability >= 0.5) AS predicted"),
-        target,
-        "drafted_predictions",
+    chances = (
+        model.predict(rows)
+        .withColumn("probability", F.expr("IF(predicted = 1, probability, 1 - probability)"))
+        .select("prospect_id", "split", "drafted", "probability")
+        .withColumn("predicted", F.expr("int(probability >= 0.5)"))
     )
+    predictions = store(chances, target, "drafted_predictions")
+
     tested = predictions.where(IS_TEST).withColumnRenamed("drafted", "actual")
     roc_area = F.lit(area_under_roc(tested, "probability")).cast("double")
-    report_scores(
-        classification_scores(tested).select("n_rows", "accuracy", roc_area.alias("roc_area")),
-        target,
-        "drafted",
-    )
+    scores = classification_scores(tested).select("n_rows", "accuracy", roc_area.alias("roc_area"))
+    report_scores(scores, target, "drafted")
     return predictions
 
 
@@ -131,43 +120,36 @@ def compare_models(spark: SparkSession, data_dir: str, target: str | None = None
     Also stores each model's test predictions, and their density beside that of the actual rounds.
     """
     target = target or new_folder(spark, "comparison")
-    preparation, prepared = prepare_all(spark, data_dir)
-    rows = with_split(prepared)
-
-    def evaluate(name: str, training: TrainingSet) -> DataFrame:
-        fit, scores, main_score = _CONTENDERS[name]
-        tested = store(
-            predict_rounds(fit(training), rows.where(IS_TEST)), target, f"{name}_test_predictions"
-        )
-        store(round_densities(tested), target, f"{name}_test_densities")
-        return scores(tested).select(
-            F.lit(name).alias("model"),
+    data = ModelInput.from_folder(spark, data_dir)
+
+    def evaluate(method: _Method, training: TrainingSet) -> DataFrame:
+        predictions = predict_rounds(method.fit(training), data.test)
+        tested = store(predictions, target, f"{method.name}_test_predictions")
+        store(round_densities(tested), target, f"{method.name}_test_densities")
+        return method.scores(tested).select(
+            F.lit(method.name).alias("model"),
             F.lit(training.size).cast("bigint").alias("n_train"),
             F.col("n_rows").alias("n_test"),
-            F.lit(main_score).alias("score_name"),
-            F.col(main_score).alias("score"),
+            F.lit(method.main_score).alias("score_name"),
+            F.col(method.main_score).alias("score"),
             "mse",
             "mae",
         )
 
-    with round_training(rows.where(IS_TRAIN), preparation.features) as shared:
-        results = concurrently(spark, *(partial(evaluate, name, shared) for name in _CONTENDERS))
+    with data.training_set() as training:
+        results = map_concurrently(spark, partial(evaluate, training=training), _COMPARED)
     return store(union_by_name(*results), target, "model_comparison")
 
 
 def _classify(
-    spark: SparkSession, data_dir: str, fit: Callable[[TrainingSet], Predictor], *others: str
+    spark: SparkSession, data_dir: str, target: str | None, method: _Method, *others: str
 ) -> DataFrame:
-    preparation, prepared = prepare_all(spark, data_dir)
-    rows = with_split(prepared)
-    with round_training(rows.where(IS_TRAIN), preparation.features) as training:
-        return predict_rounds(fit(training), rows, *others)
-
-
-def _stored_with_scores(predictions: DataFrame, target: str | None, model: str) -> DataFrame:
-    target = target or new_folder(predictions.sparkSession, model)
-    stored = store(predictions, target, f"{model}_predictions")
-    report_scores(classification_scores(stored.where(IS_TEST)), target, model)
+    target = target or new_folder(spark, method.name)
+    data = ModelInput.from_folder(spark, data_dir)
+    with data.training_set() as training:
+        model = method.fit(training)
+    stored = store(predict_rounds(model, data.rows, *others), target, f"{method.name}_predictions")
+    report_scores(method.scores(stored.where(IS_TEST)), target, method.name)
     return stored
 
 

@@ -12,7 +12,8 @@ NAIVE_BAYES_PREDICTIONS = f"""
     training AS (SELECT * FROM cells WHERE split = 'train'),
     normals AS (
         SELECT round AS candidate, feature, count(*) AS size, avg(x) AS mean,
-               var_pop(x) + 1e-9 * (SELECT max(v) FROM (SELECT var_pop(x) AS v FROM training GROUP BY feature))
+               var_pop(x) + 1e-9 * (SELECT max(v)
+                           FROM (SELECT var_pop(x) AS v FROM training GROUP BY feature))
                    AS variance
         FROM training GROUP BY round, feature
     ),

@@ -3,8 +3,6 @@
 Where one would draw a chart, these give the table behind it.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +15,14 @@ from draftroom.operators.selection import prune_correlated
 from draftroom.plans.prospects import (
     ProspectSources,
     build_prospects,
-    load_sources,
     merge_prospects,
     prospects_without_metrics,
     read_college_stats,
+    read_combines,
+    read_drafts,
     with_college_metrics,
 )
-from draftroom.session import concurrently
+from draftroom.session import concurrently, map_concurrently
 from draftroom.sources.store import store
 from draftroom.sources.tables import locate, read_table
 from draftroom.workspace import materialize, new_folder
@@ -37,13 +36,16 @@ _PREVIEW_ROWS = 5
 
 
 def write_source_report(spark: SparkSession, sources: ProspectSources, report: str) -> DataFrame:
-    """Profile the loaded sources and the prospect table into the folder `report`, and return the profile.
+    """Profile the loaded sources and the prospect table into the folder `report`.
 
     The report also holds a preview of each dataset, the prospect table's correlations and their
-    strongest pairs, and the histogram of the draft round.
+    strongest pairs, and the histogram of the draft round. Returns the profile.
     """
     drafts, combines, stats = concurrently(
-        spark, *(partial(materialize, rows) for rows in load_sources(spark, sources))
+        spark,
+        lambda: materialize(read_drafts(spark, sources.drafts)),
+        lambda: materialize(read_combines(spark, sources.combines)),
+        lambda: materialize(read_college_stats(spark, sources.college_stats, COLLEGE_METRICS)),
     )
     prospects = materialize(with_college_metrics(merge_prospects(drafts, combines), stats))
     datasets = {
@@ -53,34 +55,31 @@ def write_source_report(spark: SparkSession, sources: ProspectSources, report: s
         "prospect_table": prospects,
     }
 
+    def profile_and_preview(name: str) -> DataFrame:
+        rows = datasets[name]
+        store(rows.orderBy(rows.columns[0]).limit(_PREVIEW_ROWS), report, f"preview_{name}")
+        return profile_columns(rows).select(F.lit(name).alias("dataset"), "*")
+
     def write_profile() -> DataFrame:
-        profiles = (
-            profile_columns(rows).select(F.lit(name).alias("dataset"), "*")
-            for name, rows in datasets.items()
-        )
+        profiles = map_concurrently(spark, profile_and_preview, datasets)
         return store(union_by_name(*profiles), report, "profile")
 
     def write_correlations() -> None:
         matrix = store(_correlation_matrix(prospects), report, "correlation_matrix")
-        of_features = matrix.where(
-            ~F.col("column_a").isin(*DRAFT_RESULTS) & ~F.col("column_b").isin(*DRAFT_RESULTS)
-        )
-        store(strongest_pairs(of_features), report, "strongest_pairs")
-
-    tables = {
-        f"preview_{name}": rows.orderBy(rows.columns[0]).limit(_PREVIEW_ROWS)
-        for name, rows in datasets.items()
-    }
-    tables["round_histogram"] = histograms(prospects, ["round"])
-    others = (partial(store, rows, report, name) for name, rows in tables.items())
-    return concurrently(spark, write_profile, write_correlations, *others)[0]
+        of_result = F.col("column_a").isin(*DRAFT_RESULTS) | F.col("column_b").isin(*DRAFT_RESULTS)
+        store(strongest_pairs(matrix.where(~of_result)), report, "strongest_pairs")
+
+    def write_histogram() -> None:
+        store(histograms(prospects, ["round"]), report, "round_histogram")
+
+    profile, *_ = concurrently(spark, write_profile, write_correlations, write_histogram)
+    return profile
 
 
 def explore_sources(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Sizes, column kinds and missing values of the three loaded sources and the prospect table."""
-    return write_source_report(
-        spark, ProspectSources.in_folder(spark, data_dir), target or new_folder(spark, "report")
-    )
+    sources = ProspectSources.in_folder(spark, data_dir)
+    return write_source_report(spark, sources, target or new_folder(spark, "report"))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,23 +94,21 @@ def top_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_stat_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every two game measures over all game rows, to find redundant statistics."""
+    """The correlation of every two game measures over all game rows, to find redundant ones."""
     pairs = correlations(read_table(spark, data_dir, "player_game_stats"), GAME_MEASURES)
     return pairs.where("column_a < column_b").toDF("measure_a", "measure_b", "n_rows", "corr")
 
 
 def prune_correlated_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which college metrics to drop, and for which partner, so that no two kept ones are highly correlated."""
+    """Which college metrics to drop so that no two of the others are highly correlated."""
     stats = read_college_stats(spark, locate(spark, data_dir, "college_stats"), COLLEGE_METRICS)
     return prune_correlated(stats, COLLEGE_METRICS).withColumnRenamed("column_name", "metric")
 
 
 def prospect_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight-bin histograms of the draft round, age, weight and each drill."""
-    return histograms(
-        materialize(prospects_without_metrics(spark, data_dir).select(*HISTOGRAM_COLUMNS)),
-        HISTOGRAM_COLUMNS,
-    )
+    numbers = prospects_without_metrics(spark, data_dir).select(*HISTOGRAM_COLUMNS)
+    return histograms(materialize(numbers), HISTOGRAM_COLUMNS)
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def _correlations(rows: str, columns: Sequence[str]) -> str:
     return f"""
         WITH cells AS (
             SELECT unnest({names}) AS column_a, unnest(numbers) AS a, numbers
-            FROM (SELECT [{each("{0}::DOUBLE", columns)}] AS numbers FROM ({rows}) UNION ALL SELECT NULL)
+            FROM (SELECT [{each("{0}::DOUBLE", columns)}] AS numbers FROM ({rows})
+                  UNION ALL SELECT NULL)
         ),
         pairs AS (SELECT column_a, a, unnest({names}) AS column_b, unnest(numbers) AS b FROM cells)
         SELECT column_a, column_b, count(a + b) AS n_rows,

@@ -1,4 +1,4 @@
-"""Features of a prospect: inches, position group, age bin, college tier, and measurements without gaps."""
+"""A prospect's features: inches, position group, age bin, college tier, filled measurements."""
 
 from dataclasses import dataclass
 
@@ -16,8 +16,8 @@ from draftroom.football import (
 )
 from draftroom.functions.categories import bin_by_thresholds, map_categories
 from draftroom.functions.text import height_in_inches
-from draftroom.functions.wide import for_each
-from draftroom.operators.cleaning import all_present, missing_to_null
+from draftroom.functions.wide import all_present, for_each
+from draftroom.operators.cleaning import missing_to_null
 from draftroom.operators.impute import fill_from_groups, fill_rule_errors, learn_group_fills
 from draftroom.operators.joins import lookup
 from draftroom.operators.rollup import group_moments
@@ -51,7 +51,7 @@ def with_traits(prospects: DataFrame) -> DataFrame:
 
 
 def learn_college_tiers(prospects: DataFrame) -> DataFrame:
-    """Per college: its prospects, how many were drafted, and its quartile by that, with 1 the best."""
+    """Per college: its prospects, how many were drafted, and its quartile by that (1 is best)."""
     colleges = materialize(
         prospects.where("college IS NOT NULL")
         .groupBy("college")
@@ -77,12 +77,12 @@ class Completion:
         tiers, fills = concurrently(
             traits.sparkSession,
             lambda: learn_college_tiers(traits).select("college", "college_tier"),
-            lambda: materialize(learn_group_fills(traits, ["position_group"], MEASUREMENTS)),
+            lambda: learn_group_fills(traits, ["position_group"], MEASUREMENTS),
         )
         return cls(tiers, fills)
 
     def apply(self, traits: DataFrame) -> DataFrame:
-        """Add `college_tier`, the lowest for a college never seen, and fill the gaps that can be filled."""
+        """Add `college_tier`, the lowest for an unseen college, and fill what can be filled."""
         known_or_lowest = F.when(
             F.isnotnull("college"), F.coalesce("college_tier", F.lit(LOWEST_TIER))
         )
@@ -95,13 +95,18 @@ class Completion:
 
 
 def read_traits(spark: SparkSession, sources: ProspectSources) -> DataFrame:
-    """The prospect table with its traits, computed once for the several passes that learning takes."""
+    """The prospect table with its traits, computed once for the passes that learning takes."""
     return materialize(with_traits(build_prospects(spark, sources)))
 
 
+def traits_in_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`read_traits` for the sources in a data folder."""
+    return read_traits(spark, ProspectSources.in_folder(spark, data_dir))
+
+
 def feature_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The complete prospects, with missing measurements set one deviation below their position group's mean."""
-    traits = read_traits(spark, ProspectSources.in_folder(spark, data_dir))
+    """The complete prospects, their gaps filled one deviation below the position group's mean."""
+    traits = traits_in_folder(spark, data_dir)
     rows = Completion.learn(traits).complete_rows(traits).select(*_REQUIRED, *MODEL_METRICS)
     return store(rows, target or new_folder(spark, "features"), "feature_table")
 
@@ -118,7 +123,7 @@ def college_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def college_size_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pick's college, by name if it has exceptionally many picks, and otherwise as a size class."""
+    """Each pick's college: by name if it has exceptionally many picks, else as a size class."""
     picks = missing_to_null(read_table(spark, data_dir, "drafts").select("row_no", "college"))
     group = size_class(
         F.col("college"), F.col("zscore"), middle="Mid-sized School", small="Small School"
@@ -136,7 +141,7 @@ def position_group_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputation_share_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per round and measurement: how much of what models see was filled in, and how that moves the mean."""
+    """Per round and measurement: how much of it was filled in, and how that moves the mean."""
     traits = materialize(with_traits(prospects_without_metrics(spark, data_dir)))
     rows = Completion.learn(traits).complete_rows(
         traits.select("*", *for_each(MEASUREMENTS, "{0}", "observed_{}"))
@@ -158,7 +163,7 @@ def imputation_share_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the mean, the mean minus a deviation and the median of a position group lie from its values."""
+    """How far a position group's values lie from its mean, mean minus deviation, and median."""
     traits = with_traits(prospects_without_metrics(spark, data_dir))
     return fill_rule_errors(
         materialize(traits.select("position_group", *MEASUREMENTS)),

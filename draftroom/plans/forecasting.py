@@ -4,7 +4,6 @@ Rounds are ordered, so the forest treats them as numbers, with 8 for undrafted.
 """
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,52 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftroom.football import MEASUREMENTS
+from draftroom.functions.wide import all_present
 from draftroom.models.forests import DEFAULT_DEPTH, fit_forest_regressor, ranked_importances
-from draftroom.models.predictors import Predictor, Regressor
-from draftroom.models.training import TrainingSet, training_set
-from draftroom.operators.cleaning import all_present
-from draftroom.operators.distributions import kernel_densities
+from draftroom.models.predictors import Regressor
 from draftroom.operators.evaluation import regression_scores, with_rounded_hits
 from draftroom.operators.ordering import with_position
-from draftroom.operators.split import TEST, TRAIN
-from draftroom.plans.features import read_traits
+from draftroom.operators.split import IS_TEST, IS_TRAIN
+from draftroom.plans.features import read_traits, traits_in_folder
 from draftroom.plans.preparation import (
     SEED,
     TEST_SHARE,
+    ModelInput,
     Preparation,
     history_and_new_class,
-    prepare_all,
     with_split,
 )
 from draftroom.plans.prospects import ProspectSources
+from draftroom.plans.scoring import predict_rounds, round_densities
 from draftroom.session import concurrently
 from draftroom.sources.locations import Location
 from draftroom.sources.store import store
 from draftroom.sources.versions import current_version, new_version
 from draftroom.workspace import materialize, new_folder
 
-# Where densities of rounds are evaluated: from one below the first round to one above undrafted.
-ROUND_GRID = tuple(tenth / 10 for tenth in range(91))
-
-IS_TRAIN, IS_TEST = f"split = '{TRAIN}'", f"split = '{TEST}'"
-
-
-def round_training(rows: DataFrame, features: Sequence[str]) -> AbstractContextManager[TrainingSet]:
-    """Prepared prospects as a training set for their round."""
-    return training_set(rows, features, "round", "prospect_id")
-
-
-def predict_rounds(predictor: Predictor, rows: DataFrame, *others: str) -> DataFrame:
-    """Each split prospect's `actual` and `predicted` round."""
-    return predictor.predict(rows).selectExpr(
-        "prospect_id", "split", "round AS actual", "predicted", *others
-    )
-
-
-def round_densities(scored: DataFrame) -> DataFrame:
-    """The smoothed distributions of the actual and the predicted rounds."""
-    return kernel_densities(scored.dropna(subset="predicted"), ["actual", "predicted"], ROUND_GRID)
-
 
 @dataclass(frozen=True)
 class RoundModel:
@@ -69,27 +45,20 @@ class RoundModel:
 
     @classmethod
     def fit(
-        cls,
-        preparation: Preparation,
-        rows: DataFrame,
-        *,
-        max_depth: int = DEFAULT_DEPTH,
-        seed: int = SEED,
+        cls, data: ModelInput, *, max_depth: int = DEFAULT_DEPTH, seed: int = SEED
     ) -> "RoundModel":
-        """Fit on all of the prepared `rows`."""
-        with round_training(rows, preparation.features) as training:
-            return cls(preparation, fit_forest_regressor(training, max_depth=max_depth, seed=seed))
+        """Fit on the training rows of `data`."""
+        with data.training_set() as training:
+            forest = fit_forest_regressor(training, max_depth=max_depth, seed=seed)
+        return cls(data.preparation, forest)
 
     def save(self, spark: SparkSession, target: str) -> None:
-        """Save as round_model in `target`.
-
-        Readers get the earlier model until this one is complete.
-        """
+        """Save as round_model in `target`. Until that is complete, readers get the earlier one."""
         with new_version(spark, f"{target}/round_model") as folder:
-            trees = (
-                [partial(self.forest.model.save, f"{folder}/forest")] if self.forest.model else []
-            )
-            concurrently(spark, partial(self.preparation.save, folder), *trees)
+            writes = [partial(self.preparation.save, folder)]
+            if self.forest.model is not None:
+                writes.append(partial(self.forest.model.save, f"{folder}/forest"))
+            concurrently(spark, *writes)
 
     @classmethod
     def load(cls, spark: SparkSession, target: str) -> "RoundModel":
@@ -99,10 +68,12 @@ class RoundModel:
         return cls(preparation, Regressor(forest, preparation.features))
 
     def score(self, traits: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Per prospect: the `keep` columns, whether they could be `scored`, and if so the `predicted` round."""
-        prepared = self.preparation.apply(traits).withColumn(
-            "scored", all_present(["position_group", "college_tier", *MEASUREMENTS])
-        )
+        """Per prospect: the `keep` columns, whether they were `scored`, and the `predicted` round.
+
+        A prospect whose gaps cannot all be filled is not scored, and has a null prediction.
+        """
+        complete = all_present(["position_group", "college_tier", *MEASUREMENTS])
+        prepared = self.preparation.apply(traits).withColumn("scored", complete)
         predicted = self.forest.predict(prepared.fillna(0.0, subset=list(MEASUREMENTS)))
         return predicted.selectExpr(*keep, "scored", "IF(scored, predicted, NULL) AS predicted")
 
@@ -119,14 +90,13 @@ def run_forecast(
     `target` receives the model, the predictions, the ranked features, and for the test rows their
     scores, which rounded predictions hit, and the densities of actual and predicted rounds.
     """
-    preparation, prepared = Preparation.learn(read_traits(spark, sources))
-    rows = with_split(prepared, test_share, seed)
-    model = RoundModel.fit(preparation, rows.where(IS_TRAIN), seed=seed)
-    predictions = store(predict_rounds(model.forest, rows), target, "predictions")
+    data = ModelInput.build(read_traits(spark, sources), test_share, seed)
+    model = RoundModel.fit(data, seed=seed)
+    predictions = store(predict_rounds(model.forest, data.rows), target, "predictions")
     tested = predictions.where(IS_TEST)
     concurrently(
         spark,
-        partial(model.save, spark, target),
+        lambda: model.save(spark, target),
         lambda: store(regression_scores(tested), target, "test_scores"),
         lambda: store(with_rounded_hits(tested), target, "test_hits"),
         lambda: store(round_densities(tested), target, "test_densities"),
@@ -135,65 +105,56 @@ def run_forecast(
     return predictions
 
 
-def train_round_model(traits: DataFrame, target: str) -> None:
-    """Learn the preparation and the forest from all of `traits`, and save them in `target`."""
-    RoundModel.fit(*Preparation.learn(traits)).save(traits.sparkSession, target)
+def train_round_model(traits: DataFrame) -> RoundModel:
+    """Learn the preparation and the forest from all of `traits`, holding nothing back."""
+    return RoundModel.fit(ModelInput.build(traits, test_share=0))
 
 
 def rank_class(traits: DataFrame, model_folder: str, target: str) -> DataFrame:
-    """Score a draft class with a saved model and store it as ranked_class, earliest predicted round first."""
+    """Score a draft class with a saved model, and store it as ranked_class, best prospect first."""
     model = RoundModel.load(traits.sparkSession, model_folder)
     scores = materialize(model.score(traits, ["prospect_id", "round"]))
-    ranked = with_position(
-        scores, [F.asc_nulls_last("predicted"), "prospect_id"], "position"
-    ).selectExpr(
+    ranked = with_position(scores, [F.asc_nulls_last("predicted"), "prospect_id"], "ahead")
+    placed = ranked.selectExpr(
         "prospect_id",
         "round AS actual",
         "scored",
         "predicted",
-        "IF(scored, position + 1, NULL) AS place",
+        "IF(scored, ahead + 1, NULL) AS place",
     )
-    return store(ranked, target, "ranked_class")
+    return store(placed, target, "ranked_class")
 
 
 def forecast_round(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Each complete prospect's actual round and the forest's estimate, for training and test rows."""
-    return run_forecast(
-        spark, ProspectSources.in_folder(spark, data_dir), target or new_folder(spark, "forecast")
-    )
-
-
-def fit_round_model(spark: SparkSession, data_dir: str) -> RoundModel:
-    """The model of `forecast_round`, without its reports."""
-    preparation, prepared = prepare_all(spark, data_dir)
-    return RoundModel.fit(preparation, with_split(prepared).where(IS_TRAIN))
+    """Each complete prospect's actual round and the forest's estimate of it."""
+    sources = ProspectSources.in_folder(spark, data_dir)
+    return run_forecast(spark, sources, target or new_folder(spark, "forecast"))
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how much of the squared error the round forest removes with them."""
-    return ranked_importances(spark, fit_round_model(spark, data_dir).forest)
+    model = RoundModel.fit(ModelInput.from_folder(spark, data_dir))
+    return ranked_importances(spark, model.forest)
 
 
 def forecast_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The round forecast with the split made first, so that tiers, fills and scaling never see a test row.
+    """The round forecast, split first so that tiers, fills and scaling never see a test row.
 
     `forecast_round` tiers colleges by the draft results of all prospects, test rows included, which
-    flatters its test scores. Here every prospect gets a row, with a null prediction if their gaps
-    cannot be filled.
+    can flatter its test scores. Here every prospect gets a row, with a null prediction if their
+    gaps cannot be filled.
     """
-    traits = with_split(read_traits(spark, ProspectSources.in_folder(spark, data_dir)))
-    model = RoundModel.fit(*Preparation.learn(traits.where(IS_TRAIN)))
+    traits = with_split(traits_in_folder(spark, data_dir))
+    model = train_round_model(traits.where(IS_TRAIN))
     scored = model.score(traits, ["prospect_id", "split", "round"])
     return scored.selectExpr("prospect_id", "split", "round AS actual", "predicted")
 
 
 def score_new_class(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The newest draft class ranked by a model that was trained on earlier years only, saved and loaded."""
+    """The newest draft class, ranked by a saved model that knows only the earlier years."""
     target = target or new_folder(spark, "new-class")
-    history, new_class = history_and_new_class(
-        read_traits(spark, ProspectSources.in_folder(spark, data_dir))
-    )
-    train_round_model(history, target)
+    history, new_class = history_and_new_class(traits_in_folder(spark, data_dir))
+    train_round_model(history).save(spark, target)
     return rank_class(new_class, target, target)
 
 

@@ -1,4 +1,4 @@
-"""The exact results of `linking` in plain SQL, which simply pairs every result with all its namesakes."""
+"""The exact results of `linking` in plain SQL, which simply pairs all namesakes."""
 
 from draftroom.football import STANDARD_POSITION_GROUPS, STANDARD_POSITIONS
 from draftroom.plans.careers_sql import CAREER_PROFILES

@@ -29,7 +29,7 @@ def side_of_ball(group: Column | str) -> Column:
 
 
 def position_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each roster row's standard position, position group and side of the ball; null for unlisted codes."""
+    """Each roster row's standard position, position group and side of the ball, where known."""
     return (
         read_table(spark, data_dir, "rosters")
         .select("row_no", "position", standard_position("position").alias("rolled"))

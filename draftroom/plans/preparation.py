@@ -1,6 +1,7 @@
-"""From complete prospects to model input: scaled numbers, indicators, and training and test rows."""
+"""From complete prospects to model input: scaled numbers, indicators, training and test rows."""
 
 import json
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,14 +10,14 @@ from pyspark.sql import functions as F
 
 from draftroom.football import MEASUREMENTS, MODEL_METRICS
 from draftroom.functions.categories import map_values
-from draftroom.functions.wide import quoted
-from draftroom.models.training import feature_array
+from draftroom.functions.wide import as_array, quoted
+from draftroom.models.training import TrainingSet, training_set
 from draftroom.operators.encoding import Encoder, Indicator
 from draftroom.operators.reshape import union_by_name
 from draftroom.operators.scaling import Scaler
-from draftroom.operators.split import TEST, TRAIN, Split
-from draftroom.plans.features import Completion, read_traits
-from draftroom.plans.prospects import ProspectSources, prospects_without_metrics
+from draftroom.operators.split import IS_TEST, IS_TRAIN, Split
+from draftroom.plans.features import Completion, traits_in_folder
+from draftroom.plans.prospects import prospects_without_metrics
 from draftroom.session import concurrently
 from draftroom.sources.locations import Location
 from draftroom.sources.store import store
@@ -42,41 +43,29 @@ class Preparation:
     encoder: Encoder
 
     @classmethod
-    def learn(cls, traits: DataFrame) -> tuple["Preparation", DataFrame]:
-        """Learn from `traits`.
-
-        Also returns their complete rows, prepared, as id, round and features.
-        """
-        completion = Completion.learn(traits)
-        rows = materialize(
-            completion.complete_rows(traits).select(
-                "prospect_id", "round", *NUMERIC_FEATURES, *ENCODED
-            )
-        )
+    def learn(cls, completion: Completion, complete_rows: DataFrame) -> "Preparation":
+        """Learn scaling and indicators from the rows that `completion` completed."""
         scaler, encoder = concurrently(
-            traits.sparkSession,
-            partial(Scaler.learn, rows, SCALED),
-            partial(Encoder.learn, rows, ENCODED),
+            complete_rows.sparkSession,
+            partial(Scaler.learn, complete_rows, SCALED),
+            partial(Encoder.learn, complete_rows, ENCODED),
         )
-        return cls(completion, scaler, encoder), encoder.apply(scaler.apply(rows)).drop(*ENCODED)
+        return cls(completion, scaler, encoder)
 
     @property
     def features(self) -> list[str]:
-        """The names of the model's inputs, in order.
-
-        Identifiers, year, pick, team and round are not among them.
-        """
+        """The model's inputs in order: never an identifier, the year, pick, team or round."""
         return [*NUMERIC_FEATURES, *self.encoder.names()]
 
-    def apply(self, traits: DataFrame) -> DataFrame:
-        """Prepare any prospects, each independently of the others.
+    def scale_and_encode(self, completed: DataFrame) -> DataFrame:
+        return self.encoder.apply(self.scaler.apply(completed))
 
-        Gaps that cannot be filled stay null.
-        """
-        return self.encoder.apply(self.scaler.apply(self.completion.apply(traits)))
+    def apply(self, traits: DataFrame) -> DataFrame:
+        """Prepare any prospects, each by itself. Gaps that cannot be filled stay null."""
+        return self.scale_and_encode(self.completion.apply(traits))
 
     def save(self, folder: str) -> None:
-        """Write the learned values into a new folder."""
+        """Write the learned values, and the names of the features, into a new folder."""
         spark = self.completion.tiers.sparkSession
         concurrently(
             spark,
@@ -92,26 +81,56 @@ class Preparation:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Preparation":
+        tiers, fills = (spark.read.parquet(f"{folder}/{table}") for table in ("tiers", "fills"))
         learned = json.loads(Location(spark, f"{folder}/features.json").read_text())
-        return cls(
-            Completion(
-                spark.read.parquet(f"{folder}/tiers"), spark.read.parquet(f"{folder}/fills")
-            ),
-            Scaler(learned["moments"]),
-            Encoder([Indicator(*indicator) for indicator in learned["indicators"]]),
+        indicators = [Indicator(*indicator) for indicator in learned["indicators"]]
+        return cls(Completion(tiers, fills), Scaler(learned["moments"]), Encoder(indicators))
+
+
+@dataclass(frozen=True)
+class ModelInput:
+    """The complete prospects as `rows` of id, round, features and `split`, and their recipe."""
+
+    preparation: Preparation
+    rows: DataFrame
+
+    @classmethod
+    def build(
+        cls, traits: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
+    ) -> "ModelInput":
+        """Learn the preparation from all of `traits`, apply it to them and split them."""
+        completion = Completion.learn(traits)
+        columns = ["prospect_id", "round", *NUMERIC_FEATURES, *ENCODED]
+        complete = materialize(completion.complete_rows(traits).select(columns))
+        preparation, rows = concurrently(
+            traits.sparkSession,
+            partial(Preparation.learn, completion, complete),
+            partial(with_split, complete, test_share, seed),
         )
+        prepared = preparation.scale_and_encode(rows)
+        return cls(preparation, prepared.drop(*ENCODED))
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, data_dir: str) -> "ModelInput":
+        return cls.build(traits_in_folder(spark, data_dir))
+
+    @property
+    def train(self) -> DataFrame:
+        return self.rows.where(IS_TRAIN)
 
+    @property
+    def test(self) -> DataFrame:
+        return self.rows.where(IS_TEST)
 
-def prepare_all(spark: SparkSession, data_dir: str) -> tuple[Preparation, DataFrame]:
-    """`Preparation.learn` on all prospects of a data folder."""
-    return Preparation.learn(read_traits(spark, ProspectSources.in_folder(spark, data_dir)))
+    def training_set(self) -> AbstractContextManager[TrainingSet]:
+        """The training rows, cached for fitting models of the round."""
+        return training_set(self.train, self.preparation.features, "round", "prospect_id")
 
 
 def with_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Add `split`, which divides prospects into training and test rows so that every round keeps its share."""
-    return rows.withColumn(
-        "split", Split.draw(rows, "round", "prospect_id", test_share, seed).column()
-    )
+    """Add `split`: training or test row, chosen so that every round keeps its share."""
+    split = Split.draw(rows, "round", "prospect_id", test_share, seed)
+    return rows.withColumn("split", split.column())
 
 
 def history_and_new_class(traits: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -121,34 +140,36 @@ def history_and_new_class(traits: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def modeling_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the training and test sets, and return both with each row's indicators listed in one column."""
+    """The training and test sets, with the indicators that are 1 listed in one column.
+
+    The stored train_set and test_set have one 0/1 column per indicator instead.
+    """
     target = target or new_folder(spark, "modeling")
-    preparation, prepared = prepare_all(spark, data_dir)
-    rows = with_split(prepared)
+    data = ModelInput.from_folder(spark, data_dir)
     stored = concurrently(
         spark,
-        *(
-            partial(store, rows.where(F.col("split") == part), target, f"{part}_set")
-            for part in (TRAIN, TEST)
-        ),
-    )
-    indicators = F.concat_ws(
-        ",", *(F.when(F.expr(f"{quoted(name)} = 1"), name) for name in preparation.encoder.names())
+        partial(store, data.train, target, "train_set"),
+        partial(store, data.test, target, "test_set"),
     )
+    names = data.preparation.encoder.names()
+    indicators = F.concat_ws(",", *(F.when(F.expr(f"{quoted(name)} = 1"), name) for name in names))
     return union_by_name(*stored).select(
         "prospect_id", "round", "split", *NUMERIC_FEATURES, indicators.alias("indicators")
     )
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each prospect's round as `label` and features as one array, whose column metadata lists their `names`."""
-    preparation, rows = prepare_all(spark, data_dir)
-    names = preparation.features
-    return rows.select(
+    """Each prospect's round as `label`, and their features as one array.
+
+    The array's column metadata lists the `names` of its elements.
+    """
+    data = ModelInput.build(traits_in_folder(spark, data_dir), test_share=0)
+    names = data.preparation.features
+    return data.rows.select(
         "prospect_id",
         F.col("round").alias("label"),
         F.lit(len(names)).alias("n_features"),
-        feature_array(names).alias("features", metadata={"names": names}),
+        as_array(names).alias("features", metadata={"names": names}),
     )
 
 
@@ -156,11 +177,10 @@ def stratified_split(
     spark: SparkSession, data_dir: str, test_share: float = 0.25, seed: int = SEED
 ) -> DataFrame:
     """Every prospect as a training or test row, beside the size and test quota of their round."""
-    prospects = materialize(
-        prospects_without_metrics(spark, data_dir).select("prospect_id", "round")
-    )
-    split = Split.draw(prospects, "round", "prospect_id", test_share, seed)
-    return prospects.select(
+    prospects = prospects_without_metrics(spark, data_dir)
+    rounds = materialize(prospects.select("prospect_id", "round"))
+    split = Split.draw(rounds, "round", "prospect_id", test_share, seed)
+    return rounds.select(
         "*",
         split.column().alias("split"),
         map_values("round", split.sizes).cast("bigint").alias("round_rows"),
@@ -171,18 +191,15 @@ def stratified_split(
 def features_for_new_class(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """The newest class prepared with tiers, fills and scaling that were learned from earlier years and saved."""
-    target = target or new_folder(spark, "preparation")
-    history, new_class = history_and_new_class(
-        read_traits(spark, ProspectSources.in_folder(spark, data_dir))
+    """The newest class, prepared with saved tiers, fills and scaling from the earlier years."""
+    path = f"{target or new_folder(spark, 'new-class')}/preparation"
+    history, new_class = history_and_new_class(traits_in_folder(spark, data_dir))
+    with new_version(spark, path) as folder:
+        ModelInput.build(history, test_share=0).preparation.save(folder)
+    saved = Preparation.load(spark, current_version(spark, path))
+    return saved.apply(new_class).select(
+        "prospect_id", "position_group", "age_bin", "college_tier", *SCALED
     )
-    preparation, _ = Preparation.learn(history)
-    with new_version(spark, f"{target}/preparation") as folder:
-        preparation.save(folder)
-    prepared = Preparation.load(
-        spark, current_version(spark, f"{target}/preparation")
-    ).apply(new_class)
-    return prepared.select("prospect_id", "position_group", "age_bin", "college_tier", *SCALED)
 
 
 QUERIES = (modeling_table, feature_vectors, stratified_split, features_for_new_class)

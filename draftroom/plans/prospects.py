@@ -1,45 +1,35 @@
-"""The prospect table: draft picks, combine measurements and college statistics, one wide row per prospect.
+"""The prospect table: picks, measurements and college statistics in one wide row per prospect.
 
 The three sources share no id. A player is known by the url of their statistics page, or failing
 that by name and year; this is the `player_key`.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftroom.football import COLLEGE_METRICS, MEASUREMENTS, MODEL_METRICS, UNDRAFTED
+from draftroom.football import MEASUREMENTS, MODEL_METRICS, UNDRAFTED
 from draftroom.functions.text import fallback_key, metric_name, tagged_id
 from draftroom.operators.cleaning import coalesce_columns, missing_to_null
 from draftroom.operators.dedup import keep_first
 from draftroom.operators.joins import lookup, outer_lookup
 from draftroom.operators.reshape import pivot_max
+from draftroom.session import concurrently
 from draftroom.sources import schemas
 from draftroom.sources.store import store
-from draftroom.sources.tables import locate, read_source, read_table
+from draftroom.sources.tables import locate, read_source, read_tables
 from draftroom.workspace import new_folder
 
 # What both a draft row and a combine row say about a player. The draft's value is preferred.
 _SHARED = ("year", "player", "college", "pos")
 
-_BASE_COLUMNS = (
-    *(
-        "prospect_id",
-        "player_key",
-        "year",
-        "round",
-        "pick",
-        "team",
-        "player",
-        "college",
-        "pos",
-        "age",
-    ),
-    *MEASUREMENTS,
-    "combine_participant",
-)
+_DRAFT_COLUMNS = ("year", "round", "pick", "team", "player", "college", "pos", "age")
+
+# What stands in for a missing pick or combine row.
+_DEFAULTS = {"round": UNDRAFTED, "pick": 0, "team": "Unknown", "combine_participant": 0}
 
 
 class ProspectSources(NamedTuple):
@@ -55,7 +45,7 @@ class ProspectSources(NamedTuple):
 
 
 def with_player_key(rows: DataFrame) -> DataFrame:
-    """Turn the gaps of raw draft or combine rows into nulls and add `player_key`, which may be null."""
+    """Turn the gaps of raw draft or combine rows into nulls, and add a nullable `player_key`."""
     others = [name for name in rows.columns if name != "row_no"]
     return missing_to_null(rows).select(
         "row_no", fallback_key("url", "player", "year").alias("player_key"), *others
@@ -69,7 +59,7 @@ def first_measurements(combines: DataFrame) -> DataFrame:
 
 
 def college_cells(stats: DataFrame) -> DataFrame:
-    """Raw statistics rows as (`player_key`, `metric`, `value`), without those that lack a url or a label."""
+    """The raw statistics rows that have a url and a label, as `player_key`, `metric`, `value`."""
     usable = missing_to_null(stats).where("url IS NOT NULL AND stat IS NOT NULL")
     return usable.select(
         F.col("url").alias("player_key"), metric_name("stat").alias("metric"), "value"
@@ -98,38 +88,32 @@ def read_college_stats(
 
 
 def read_model_metrics(spark: SparkSession, path: str) -> DataFrame:
-    """The college metrics that models use, per player.
-
-    Cells of other metrics are dropped at the scan.
-    """
+    """The college metrics that models use, per player. Other cells are dropped at the scan."""
     cells = college_cells(read_source(spark, path, schemas.COLLEGE_STATS))
-    return pivot_max(
-        cells.where(F.col("metric").isin(*MODEL_METRICS)),
-        "player_key",
-        "metric",
-        "value",
-        MODEL_METRICS,
-    )
+    used = cells.where(F.col("metric").isin(*MODEL_METRICS))
+    return pivot_max(used, "player_key", "metric", "value", MODEL_METRICS)
+
+
+def read_keyed_rows(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """All draft rows and all combine rows of a data folder, with their player keys."""
+    return [with_player_key(rows) for rows in read_tables(spark, data_dir, "drafts", "combines")]
 
 
 def merge_prospects(drafts: DataFrame, measurements: DataFrame) -> DataFrame:
-    """Pair keyed picks with first measurements. A measured player without a pick counts as undrafted.
+    """Pair keyed picks with first measurements. A measured player without a pick is undrafted.
 
     Every keyed pick gives a row, even if a key repeats. Rows without a position are dropped.
     """
-    paired = outer_lookup(
-        drafts.where("player_key IS NOT NULL"), measurements, ["player_key"], "_combine"
-    )
-    merged = coalesce_columns(
-        paired, {name: (name, f"{name}_combine") for name in _SHARED}
-    ).withColumns(
-        {
-            "prospect_id": F.coalesce(tagged_id("d", "row_no"), tagged_id("c", "row_no_combine")),
-            "age": F.col("age").try_cast("int"),
-        }
+    picks = drafts.where("player_key IS NOT NULL")
+    paired = outer_lookup(picks, measurements, ["player_key"], suffix="_combine")
+    prospect_id = F.coalesce(tagged_id("d", "row_no"), tagged_id("c", "row_no_combine"))
+    return (
+        coalesce_columns(paired, {name: (name, f"{name}_combine") for name in _SHARED})
+        .where("pos IS NOT NULL")
+        .withColumns({"prospect_id": prospect_id, "age": F.col("age").try_cast("int")})
+        .select("prospect_id", "player_key", *_DRAFT_COLUMNS, *MEASUREMENTS, "combine_participant")
+        .fillna(_DEFAULTS)
     )
-    defaults = {"round": UNDRAFTED, "pick": 0, "team": "Unknown", "combine_participant": 0}
-    return merged.where("pos IS NOT NULL").select(*_BASE_COLUMNS).fillna(defaults)
 
 
 def with_college_metrics(rows: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -140,31 +124,21 @@ def with_college_metrics(rows: DataFrame, metrics: DataFrame) -> DataFrame:
 
 def build_prospects(spark: SparkSession, sources: ProspectSources) -> DataFrame:
     """The prospect table as one lazy plan over the sources."""
-    merged = merge_prospects(
-        read_drafts(spark, sources.drafts), read_combines(spark, sources.combines)
+    drafts, measurements, metrics = concurrently(
+        spark,
+        partial(read_drafts, spark, sources.drafts),
+        partial(read_combines, spark, sources.combines),
+        partial(read_model_metrics, spark, sources.college_stats),
     )
-    return with_college_metrics(merged, read_model_metrics(spark, sources.college_stats))
+    return with_college_metrics(merge_prospects(drafts, measurements), metrics)
 
 
 def prospects_without_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the prospect table, for jobs that need no college statistics."""
-    drafts, combines = (
-        with_player_key(read_table(spark, data_dir, table)) for table in ("drafts", "combines")
-    )
+    drafts, combines = read_keyed_rows(spark, data_dir)
     return merge_prospects(drafts, first_measurements(combines))
 
 
-def load_sources(
-    spark: SparkSession, sources: ProspectSources
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three sources as loaded: keyed picks, first measurements, and all usual college metrics."""
-    return (
-        read_drafts(spark, sources.drafts),
-        read_combines(spark, sources.combines),
-        read_college_stats(spark, sources.college_stats, COLLEGE_METRICS),
-    )
-
-
 def store_prospects(spark: SparkSession, sources: ProspectSources, target: str) -> DataFrame:
     """Build the prospect table and store it in `target`, replacing an earlier one."""
     return store(build_prospects(spark, sources), target, "prospect_table")

@@ -1,152 +1,130 @@
-"""Checks of the sources: what the merge, roll-up and linkage jobs would drop, double or fail to match."""
+"""Checks of the sources: what the other jobs would drop, double or fail to match."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftroom.football import COLLEGE_METRICS
 from draftroom.functions.text import comparable_name, tagged_id
-from draftroom.functions.wide import for_each
+from draftroom.functions.wide import all_present, for_each
 from draftroom.operators.cleaning import missing_to_null
 from draftroom.operators.components import cluster_by_shared_keys
 from draftroom.operators.joins import lookup
 from draftroom.operators.reshape import union_by_name
-from draftroom.plans.prospects import college_cells, with_player_key
+from draftroom.plans.careers import CareerSources
+from draftroom.plans.prospects import college_cells, read_keyed_rows
 from draftroom.sources.store import store
 from draftroom.sources.tables import read_table
 from draftroom.workspace import materialize, new_folder
 
+_REPEATS_OF_KEY = "IF(player_key IS NULL, 0, n - 1)"
+_ALL_IF_UNKNOWN = "IF(known, 0, n)"
+
 
 def validate_sources(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Per check, the rows of the checked table and how many of them fail. Also stores this report.
 
     Reading the sources already fails on a missing or mistyped column.
     """
-    drafts, combines, games, rosters, teams, conferences = (
-        read_table(spark, data_dir, table)
-        for table in ("drafts", "combines", "player_game_stats", "rosters", "teams", "conferences")
-    )
-    repeats_of_key = "IF(player_key IS NULL, 0, n - 1)"
-    game_players = _counted(games, *games.columns).groupBy("player_code").agg(
-        F.sum("n").alias("n"), F.count("*").alias("n_distinct")
-    )
-    roster_teams = _counted(
-        rosters,
-        "team_code",
-        F.expr("first_name IS NULL OR last_name IS NULL OR position IS NULL AS incomplete"),
+    drafts, combines = read_keyed_rows(spark, data_dir)
+    games, rosters, teams, conferences = CareerSources.in_folder(spark, data_dir).read(spark)
+
+    incomplete = (~all_present(["first_name", "last_name", "position"])).alias("incomplete")
+    game_players = (
+        _counted(games, *games.columns)
+        .groupBy("player_code")
+        .agg(F.sum("n").alias("n"), F.count("*").alias("n_distinct"))
     )
     report = union_by_name(
         _checks(
-            _counted(with_player_key(drafts), "player_key"),
-            {"draft_no_key": "IF(player_key IS NULL, n, 0)", "draft_repeated_key": repeats_of_key},
+            _counted(drafts, "player_key"),
+            draft_no_key="IF(player_key IS NULL, n, 0)",
+            draft_repeated_key=_REPEATS_OF_KEY,
         ),
+        _checks(_counted(combines, "player_key"), combine_repeated_key=_REPEATS_OF_KEY),
         _checks(
-            _counted(with_player_key(combines), "player_key"),
-            {"combine_repeated_key": repeats_of_key},
-        ),
-        _checks(
-            _with_known(roster_teams, teams, "team_code"),
-            {"roster_incomplete": "IF(incomplete, n, 0)", "roster_unknown_team": "IF(known, 0, n)"},
+            _with_known(_counted(rosters, "team_code", incomplete), teams, "team_code"),
+            roster_incomplete="IF(incomplete, n, 0)",
+            roster_unknown_team=_ALL_IF_UNKNOWN,
         ),
         _checks(
             _with_known(_counted(teams, "conference_code"), conferences, "conference_code"),
-            {"team_unknown_conference": "IF(known, 0, n)"},
+            team_unknown_conference=_ALL_IF_UNKNOWN,
         ),
         _checks(
             _with_known(game_players, rosters, "player_code"),
-            {"game_unknown_player": "IF(known, 0, n)", "game_repeated_row": "n - n_distinct"},
+            game_unknown_player=_ALL_IF_UNKNOWN,
+            game_repeated_row="n - n_distinct",
         ),
     )
     return store(report, target or new_folder(spark, "validation"), "source_checks")
 
 
-def _counted(rows: DataFrame, *keys) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("n"))
-
-
-def _with_known(counts: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    return counts.join(table.select(key).distinct().withColumn("known", F.lit(True)), key, "left")
-
-
-def _checks(counts: DataFrame, failures: Mapping[str, str]) -> DataFrame:
-    """One report row per check.
-
-    Each row of `counts` stands for `n` rows, of which the check's SQL fail.
-    """
-    totals = counts.selectExpr(
-        "coalesce(sum(n), 0) AS n_rows",
-        *(f"coalesce(sum({failed}), 0) AS {name}" for name, failed in failures.items()),
-    )
-    return totals.unpivot("n_rows", None, "check_name", "n_failed").select(
-        "check_name", "n_rows", "n_failed"
-    )
-
-
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player key: which of the three sources know it, and with how many rows."""
-    keyed = {
-        "drafts": with_player_key(read_table(spark, data_dir, "drafts")),
-        "combines": with_player_key(read_table(spark, data_dir, "combines")),
-        "stats": missing_to_null(
-            read_table(spark, data_dir, "college_stats")
-        ).withColumnRenamed("url", "player_key"),
-    }
+    drafts, combines = read_keyed_rows(spark, data_dir)
+    stats = missing_to_null(read_table(spark, data_dir, "college_stats"))
     mentions = union_by_name(
-        *(rows.select("player_key", F.lit(1).alias(source)) for source, rows in keyed.items())
-    )
-    return (
-        mentions.where("player_key IS NOT NULL")
-        .groupBy("player_key")
-        .agg(
-            *for_each(keyed, "int(count({0}) > 0)", "in_{}"), *for_each(keyed, "count({0})", "n_{}")
-        )
+        drafts.selectExpr("player_key", "1 AS drafts"),
+        combines.selectExpr("player_key", "1 AS combines"),
+        stats.selectExpr("url AS player_key", "1 AS stats"),
     )
+    sources = ("drafts", "combines", "stats")
+    flags = for_each(sources, "int(count({0}) > 0)", "in_{}")
+    counts = for_each(sources, "count({0})", "n_{}")
+    return mentions.where("player_key IS NOT NULL").groupBy("player_key").agg(*flags, *counts)
 
 
 def college_metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per metric on the statistics pages: whether the wide table keeps it, its players, and their conflicts.
+    """Per metric on the statistics pages: whether it is a usual one, its players and conflicts.
 
-    A conflict is a player with differing values for the metric, of which the loader keeps the
-    greatest.
+    The wide table keeps only the usual metrics. A conflict is a player with differing values for
+    the metric, of which the loader keeps the greatest.
     """
-    cells = college_cells(read_table(spark, data_dir, "college_stats"))
-    per_player = cells.groupBy("metric", "player_key").agg(
-        F.expr("min(value) < max(value) AS conflicting")
-    )
-    return per_player.groupBy("metric", F.col("metric").isin(*COLLEGE_METRICS).alias("usual")).agg(
-        F.count("*").alias("n_players"), F.count_if("conflicting").alias("n_conflicts")
+    return (
+        college_cells(read_table(spark, data_dir, "college_stats"))
+        .groupBy("metric", "player_key")
+        .agg(F.expr("min(value) < max(value) AS conflicting"))
+        .groupBy("metric", F.col("metric").isin(*COLLEGE_METRICS).alias("usual"))
+        .agg(F.count("*").alias("n_players"), F.count_if("conflicting").alias("n_conflicts"))
     )
 
 
 def prospect_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draft and combine rows grouped into people: rows belong together if they share a url, or name and year.
+    """Draft and combine rows grouped into people, by chains of a shared url or name and year.
 
-    This reunites a person whom the player key splits. A cluster with several urls points to
-    namesakes.
+    This reunites a person whom the player key splits. Several urls in a cluster point to namesakes.
     """
-    name_and_year = F.concat(F.col("year").cast("string"), F.lit(" "), comparable_name("player"))
+    drafts, combines = read_keyed_rows(spark, data_dir)
+    person = F.concat(F.col("year").cast("string"), F.lit(" "), comparable_name("player"))
     records = union_by_name(
-        *(
-            missing_to_null(read_table(spark, data_dir, table)).select(
-                tagged_id(tag, "row_no").alias("record_id"),
-                "url",
-                name_and_year.alias("name_and_year"),
-            )
-            for table, tag in (("drafts", "d"), ("combines", "c"))
-        )
-    )
-    clustered = materialize(
-        cluster_by_shared_keys(records, "record_id", "url", "name_and_year").drop("name_and_year")
-    )
-    clusters = clustered.groupBy("cluster").agg(
+        drafts.withColumn("record_id", tagged_id("d", "row_no")),
+        combines.withColumn("record_id", tagged_id("c", "row_no")),
+    ).select("record_id", "url", person.alias("person"))
+
+    clustered = cluster_by_shared_keys(records, "record_id", "url", "person")
+    members = materialize(clustered.drop("person"))
+    clusters = members.groupBy("cluster").agg(
         F.min("record_id").alias("cluster_id"),
         F.count("*").alias("n_records"),
         F.count_distinct("url").alias("n_urls"),
     )
-    return lookup(clustered, clusters, ["cluster"]).select(
-        "record_id", "cluster_id", "n_records", "n_urls"
-    )
+    return lookup(members, clusters, ["cluster"]).drop("cluster", "url")
+
+
+def _counted(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("n"))
+
+
+def _with_known(counts: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    return counts.join(table.select(key).distinct().withColumn("known", F.lit(True)), key, "left")
+
+
+def _checks(counts: DataFrame, **failures: str) -> DataFrame:
+    """One report row per check, whose SQL says how many of a group's `n` rows fail."""
+    sums = {"n_rows": "n", **failures}
+    totals = counts.selectExpr(*(f"coalesce(sum({n}), 0) AS {name}" for name, n in sums.items()))
+    report = totals.unpivot("n_rows", None, "check_name", "n_failed")
+    return report.select("check_name", "n_rows", "n_failed")
 
 
 QUERIES = (validate_sources, source_overlap, college_metric_coverage, prospect_identity_clusters)

@@ -1,8 +1,8 @@
 """Reports on production per season.
 
-Each starts by summing game rows per player and season. That shrinks them before any shuffle, and
-leaves the placeholder player, who is credited with a large share of all rows, with one row a season
-like everyone else.
+Each starts by aggregating the game rows, mostly per player and season. That shrinks them before any
+shuffle, and leaves the placeholder player, who is credited with a large share of all rows, with one
+row a season like everyone else.
 """
 
 from collections.abc import Sequence
@@ -17,8 +17,8 @@ from draftroom.operators.reshape import to_long
 from draftroom.operators.rollup import group_sums, running_totals
 from draftroom.operators.sketches import approximate_distinct_counts
 from draftroom.operators.tiers import approximate_quartiles, tier
-from draftroom.plans.careers import with_team
-from draftroom.sources.tables import read_table
+from draftroom.plans.careers import with_conference
+from draftroom.sources.tables import read_table, read_tables
 from draftroom.workspace import materialize
 
 RUNNING_MEASURES = (
@@ -42,12 +42,8 @@ def season_totals(
     spark: SparkSession, data_dir: str, measures: Sequence[str] = GAME_MEASURES
 ) -> DataFrame:
     """The number of game rows and the sum of each measure, per player and season."""
-    return group_sums(
-        read_table(spark, data_dir, "player_game_stats"),
-        _SEASON,
-        measures,
-        F.count("*").alias("n_rows"),
-    )
+    games = read_table(spark, data_dir, "player_game_stats")
+    return group_sums(games, _SEASON, measures, F.count("*").alias("n_rows"))
 
 
 def career_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,32 +54,24 @@ def career_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_over_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's yards beside those of exactly one year earlier, keeping newcomers and leavers."""
+    """Each player's yards beside those of exactly a year earlier, keeping newcomers and leavers."""
     yards = season_totals(spark, data_dir, YARD_MEASURES).selectExpr(*_SEASON, _YARDS)
-    return join_earlier_period(yards, ["player_code"], "year").selectExpr(
-        "*",
-        "yards - previous_yards AS difference",
-        "CASE WHEN previous_yards IS NULL THEN 'new' WHEN yards IS NULL THEN 'gone' ELSE 'both' END AS status",
+    status = F.when(F.isnull("previous_yards"), "new").when(F.isnull("yards"), "gone")
+    return join_earlier_period(yards, ["player_code"], "year").withColumns(
+        {"difference": F.expr("yards - previous_yards"), "status": status.otherwise("both")}
     )
 
 
 def conference_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Production per season and conference, by the team that each player was last listed with that season.
+    """Production per season and conference, by each player's last listed team of that season.
 
-    Players whose conference cannot be traced form one group per season, so every game row counts
-    once.
+    Players whose conference cannot be traced form one group per season, so no game row is lost.
     """
-    rosters, teams, conferences = (
-        read_table(spark, data_dir, name) for name in ("rosters", "teams", "conferences")
-    )
+    rosters, teams, conferences = read_tables(spark, data_dir, "rosters", "teams", "conferences")
     listed = keep_last(rosters, _SEASON, ["row_no"]).select(*_SEASON, "team_code")
-    seasons = with_team(
-        season_totals(spark, data_dir, CONFERENCE_MEASURES).join(listed, _SEASON, "left"),
-        teams,
-        conferences,
-    )
+    seasons = season_totals(spark, data_dir, CONFERENCE_MEASURES).join(listed, _SEASON, "left")
     return group_sums(
-        seasons,
+        with_conference(seasons, teams, conferences),
         ["year", "conference_code", "conference"],
         CONFERENCE_MEASURES,
         F.sum("n_rows").alias("n_rows"),
@@ -93,9 +81,8 @@ def conference_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_leaders(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """The leading players of each season in each headline measure, ties going to the lower code."""
-    totals = to_long(
-        season_totals(spark, data_dir, HEADLINE_MEASURES), _SEASON, HEADLINE_MEASURES, "measure"
-    )
+    seasons = season_totals(spark, data_dir, HEADLINE_MEASURES)
+    totals = to_long(seasons, _SEASON, HEADLINE_MEASURES, "measure")
     leaders = top_per_group(totals, ["year", "measure"], [F.desc("value"), "player_code"], places)
     return leaders.selectExpr("year", "measure", "place", "player_code", "value AS total")
 
@@ -107,16 +94,14 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_games": ["game_code"],
         "n_appearances": ["player_code", "game_code"],
     }
-    return approximate_distinct_counts(
-        read_table(spark, data_dir, "player_game_stats"), "year", counted
-    )
+    games = read_table(spark, data_dir, "player_game_stats")
+    return approximate_distinct_counts(games, "year", counted)
 
 
 def approx_career_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The players who gained yards, cut into four tiers at sketched quartiles of their career yards."""
-    totals = group_sums(
-        read_table(spark, data_dir, "player_game_stats"), ["player_code"], YARD_MEASURES
-    )
+    """The players who gained yards, in four tiers cut at sketched quartiles of career yards."""
+    games = read_table(spark, data_dir, "player_game_stats")
+    totals = group_sums(games, ["player_code"], YARD_MEASURES)
     gainers = materialize(totals.selectExpr("player_code", _YARDS).where("yards > 0"))
     edges = approximate_quartiles(gainers, "yards") or [0, 0, 0]
     shown = (

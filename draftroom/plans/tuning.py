@@ -1,7 +1,9 @@
 """Choosing features and settings for the round models."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -11,47 +13,49 @@ from draftroom.models.predictors import Predictor
 from draftroom.models.training import TrainingSet
 from draftroom.operators.evaluation import regression_scores
 from draftroom.operators.selection import eliminate_backwards
-from draftroom.plans.features import Completion, read_traits
-from draftroom.plans.forecasting import (
-    IS_TEST,
-    IS_TRAIN,
-    RoundModel,
-    predict_rounds,
-    round_training,
-)
-from draftroom.plans.preparation import SCALED, prepare_all, with_split
-from draftroom.plans.prospects import ProspectSources
-from draftroom.session import concurrently
+from draftroom.plans.features import Completion, traits_in_folder
+from draftroom.plans.forecasting import RoundModel
+from draftroom.plans.preparation import SCALED, ModelInput, with_split
+from draftroom.plans.scoring import predict_rounds
+from draftroom.session import concurrently, map_concurrently
 from draftroom.workspace import new_folder, small_frame
 
 _SMALLEST_COEFFICIENT = 1e-6
 _VALIDATION_SHARE = 0.25
 
+_LASSO_REPORT = (
+    "alpha double, feature string, coefficient double, selected boolean, "
+    "intercept double, test_r2 double"
+)
+_DEPTH_REPORT = (
+    "max_depth int, n_fit bigint, n_validation bigint, validation_mse double, "
+    "chosen boolean, test_r2 double"
+)
+
 
 def lasso_feature_selection(
     spark: SparkSession, data_dir: str, alphas: Sequence[float] = (0.001, 0.01, 0.1)
 ) -> DataFrame:
-    """Per penalty: each feature's lasso coefficient, whether it survives, and the model's test R squared."""
-    preparation, prepared = prepare_all(spark, data_dir)
-    rows = with_split(prepared)
+    """Per penalty: each feature's lasso coefficient, whether it survives, and the test fit."""
+    data = ModelInput.from_folder(spark, data_dir)
 
-    def coefficients(alpha: float, training: TrainingSet) -> list[tuple]:
+    def report(alpha: float, training: TrainingSet) -> list[tuple]:
         lasso = fit_lasso(training, alpha)
-        (weights, intercept), r2 = linear_weights(lasso), _test_scores(lasso, rows).r2
+        weights, intercept = linear_weights(lasso)
+        r2 = _test_scores(lasso, data).r2
         return [
-            (alpha, name, weight, abs(weight) > _SMALLEST_COEFFICIENT, intercept, r2)
-            for name, weight in weights.items()
+            (alpha, feature, weight, abs(weight) > _SMALLEST_COEFFICIENT, intercept, r2)
+            for feature, weight in weights.items()
         ]
 
-    with round_training(rows.where(IS_TRAIN), preparation.features) as shared:
-        fits = concurrently(spark, *(partial(coefficients, alpha, shared) for alpha in alphas))
-    schema = "alpha double, feature string, coefficient double, selected boolean, intercept double, test_r2 double"
-    return small_frame(spark, (row for fit in fits for row in fit), schema)
+    with data.training_set() as training:
+        reports = map_concurrently(spark, partial(report, training=training), alphas)
+    return small_frame(spark, chain(*reports), _LASSO_REPORT)
 
 
 def eliminate_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order in which a linear round model can best spare its numeric features, and its fit after each."""
-    traits = read_traits(spark, ProspectSources.in_folder(spark, data_dir))
+    """The order in which a linear round model best spares its features, and its fit after each."""
+    traits = traits_in_folder(spark, data_dir)
     # A least-squares fit does not depend on the scale of its features, so the rows need no scaling.
     return eliminate_backwards(Completion.learn(traits).complete_rows(traits), SCALED, "round")
 
@@ -62,45 +66,35 @@ def tune_forest(
     target: str | None = None,
     depths: Sequence[int] = (4, 7, 10),
 ) -> DataFrame:
-    """Choose the forest's depth on a quarter of the training rows, then refit, save and test the winner."""
-    preparation, prepared = prepare_all(spark, data_dir)
-    rows = with_split(prepared)
-    trial_rows = with_split(rows.where(IS_TRAIN), _VALIDATION_SHARE)
+    """The forest's error per depth on a quarter of the training rows, and the winner's test fit.
+
+    The best depth is fitted again on all training rows, and saved as the round model.
+    """
+    target = target or new_folder(spark, "tuned")
+    data = ModelInput.from_folder(spark, data_dir)
+    trial = replace(data, rows=with_split(data.train, _VALIDATION_SHARE))
 
     def validate(depth: int, training: TrainingSet) -> Row:
-        return _test_scores(fit_forest_regressor(training, max_depth=depth), trial_rows)
+        return _test_scores(fit_forest_regressor(training, max_depth=depth), trial)
 
-    with round_training(trial_rows.where(IS_TRAIN), preparation.features) as shared:
-        trials = dict(
-            zip(
-                depths, concurrently(spark, *(partial(validate, depth, shared) for depth in depths))
-            )
-        )
-    best = min(depths, key=lambda depth: (trials[depth].mse or 0.0, depth))
+    with trial.training_set() as training:
+        validations = map_concurrently(spark, partial(validate, training=training), depths)
+    _, best = min((scores.mse or 0.0, depth) for depth, scores in zip(depths, validations))
 
-    model = RoundModel.fit(preparation, rows.where(IS_TRAIN), max_depth=best)
+    model = RoundModel.fit(data, max_depth=best)
     tested, _ = concurrently(
-        spark,
-        partial(_test_scores, model.forest, rows),
-        partial(model.save, spark, target or new_folder(spark, "tuned")),
+        spark, partial(_test_scores, model.forest, data), partial(model.save, spark, target)
     )
+    test_r2 = {best: tested.r2}
     report = [
-        (
-            depth,
-            shared.size,
-            trial.n_rows,
-            trial.mse,
-            depth == best,
-            tested.r2 if depth == best else None,
-        )
-        for depth, trial in trials.items()
+        (depth, training.size, scores.n_rows, scores.mse, depth == best, test_r2.get(depth))
+        for depth, scores in zip(depths, validations)
     ]
-    schema = "max_depth int, n_fit bigint, n_validation bigint, validation_mse double, chosen boolean, test_r2 double"
-    return small_frame(spark, report, schema)
+    return small_frame(spark, report, _DEPTH_REPORT)
 
 
-def _test_scores(predictor: Predictor, rows: DataFrame) -> Row:
-    return regression_scores(predict_rounds(predictor, rows.where(IS_TEST))).first()
+def _test_scores(predictor: Predictor, data: ModelInput) -> Row:
+    return regression_scores(predict_rounds(predictor, data.test)).first()
 
 
 QUERIES = (lasso_feature_selection, eliminate_features, tune_forest)

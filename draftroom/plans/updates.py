@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftroom.football import MEASUREMENTS
-from draftroom.operators.cleaning import all_present
+from draftroom.functions.wide import all_present
 from draftroom.operators.dedup import keep_last
 from draftroom.operators.joins import diff_tables, matched, patch_cells
 from draftroom.operators.reshape import union_by_name
 from draftroom.plans.prospects import (
     first_measurements,
     merge_prospects,
+    read_keyed_rows,
     read_model_metrics,
     with_college_metrics,
     with_player_key,
@@ -24,7 +25,7 @@ from draftroom.workspace import materialize, new_folder
 
 
 class ProspectStore:
-    """A stored prospect table that picks and combine rows can be merged into, in any order and portions.
+    """A stored prospect table that takes new picks and combine rows in any order and portions.
 
     A prospect row does not tell which source each value came from, so the source rows are stored
     beside it. A merge rebuilds the players that the new rows touch from those, and leaves all
@@ -40,8 +41,8 @@ class ProspectStore:
     def merge(self, drafts: DataFrame, combines: DataFrame, metrics: DataFrame) -> DataFrame:
         """Merge in keyed draft and combine rows and return the table.
 
-        Rows are identified by `row_no`, so a merge that is repeated, after a stop or by mistake,
-        changes nothing.
+        Rows are identified by `row_no`, which must be unique within a source across all merges. A
+        merge that is repeated, after a stop or by mistake, then changes nothing.
         """
         drafts, combines = (rows.where("player_key IS NOT NULL") for rows in (drafts, combines))
         all_drafts, all_combines = concurrently(
@@ -52,34 +53,27 @@ class ProspectStore:
         if not self.table.exists():
             return self.table.create(_rebuild(all_drafts, all_combines, metrics))
 
-        touched = materialize(union_by_name(drafts, combines).select("player_key").distinct())
-        stored, *inputs = (
-            matched(rows, touched, ["player_key"])
-            for rows in (self.table.read(), all_drafts, all_combines, metrics)
-        )
-        changes = materialize(
-            diff_tables(stored, _rebuild(*inputs), ["prospect_id"]).where("change <> 'same'")
-        )
+        keys = materialize(union_by_name(drafts, combines).select("player_key").distinct())
+        touched = partial(matched, others=keys, keys=["player_key"])
+        rebuilt = _rebuild(touched(all_drafts), touched(all_combines), touched(metrics))
+        compared = diff_tables(touched(self.table.read()), rebuilt, ["prospect_id"])
+        changes = materialize(compared.where("change <> 'same'"))
+        gone = F.col("change") == "delete"
         return self.table.upsert(
-            changes.where("change <> 'delete'").drop("change"),
-            ["prospect_id"],
-            deletes=changes.where("change = 'delete'"),
+            changes.where(~gone).drop("change"), ["prospect_id"], deletes=changes.where(gone)
         )
 
 
 def _rebuild(drafts: DataFrame, combines: DataFrame, metrics: DataFrame) -> DataFrame:
-    return with_college_metrics(
-        merge_prospects(drafts.distinct(), first_measurements(combines)), metrics
-    )
+    merged = merge_prospects(drafts.distinct(), first_measurements(combines))
+    return with_college_metrics(merged, metrics)
 
 
 def refresh_prospect_table(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store the prospect table without the newest year, merge that year in, and say what became of each row."""
-    sources = [
-        with_player_key(read_table(spark, data_dir, table)) for table in ("drafts", "combines")
-    ]
+    """What becomes of each stored prospect when the newest year is merged into the earlier ones."""
+    sources = read_keyed_rows(spark, data_dir)
     metrics = materialize(read_model_metrics(spark, locate(spark, data_dir, "college_stats")))
     newest_year = union_by_name(*sources).agg(F.max("year")).first()[0]
     is_new = F.coalesce(F.col("year") == F.lit(newest_year), F.lit(False))
@@ -93,7 +87,7 @@ def refresh_prospect_table(
 
 
 def store_measurements(combines: DataFrame, table: StoredTable) -> DataFrame:
-    """Store each player's first measurement among the keyed `combines`, ready for `apply_retests`."""
+    """Store each player's first row among the keyed `combines`, ready for `apply_retests`."""
     return table.replace(
         first_measurements(combines).selectExpr(
             "player_key", "row_no", "bigint(NULL) AS patch_row_no", *MEASUREMENTS, "0 AS n_changed"
@@ -102,20 +96,21 @@ def store_measurements(combines: DataFrame, table: StoredTable) -> DataFrame:
 
 
 def apply_retests(combines: DataFrame, table: StoredTable) -> DataFrame:
-    """Overwrite stored measurements with the values of each player's latest retest that has height and weight.
+    """Overwrite stored measurements from each player's latest retest that has height and weight.
 
     Drills that the retest skipped keep their stored result. A retest that was applied before is
     passed over.
     """
     complete = combines.where(all_present(["player_key", "height", "weight"]))
-    retests = keep_last(complete, ["player_key"], ["row_no"]).selectExpr(
-        "player_key", "row_no AS retest", *MEASUREMENTS
+    latest = keep_last(complete, ["player_key"], ["row_no"])
+    retests = latest.selectExpr("player_key", "row_no AS retest", *MEASUREMENTS)
+    patched = (
+        patch_cells(table.read(), retests, ["player_key"], MEASUREMENTS)
+        .where("retest > coalesce(patch_row_no, row_no)")
+        .withColumn("patch_row_no", F.col("retest"))
+        .drop("retest")
     )
-    patched = patch_cells(table.read(), retests, ["player_key"], MEASUREMENTS)
-    news = patched.where(
-        "retest > coalesce(patch_row_no, row_no)"
-    ).withColumn("patch_row_no", F.col("retest"))
-    return table.upsert(news.drop("retest"), ["player_key"])
+    return table.upsert(patched, ["player_key"])
 
 
 def patch_combine_retests(

@@ -1,10 +1,11 @@
 """The Spark session the jobs are tuned for, and a way to submit independent jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -41,7 +42,7 @@ def build_session(
         map={**_STARTUP_SETTINGS, **(settings or {})}
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    given: SparkConf = spark.sparkContext.getConf()
+    given = spark.sparkContext.getConf()
     for name, value in RECOMMENDED_SETTINGS.items():
         if not given.contains(name):
             spark.conf.set(name, value)
@@ -55,7 +56,15 @@ def runs_locally(spark: SparkSession) -> bool:
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run steps that start independent Spark jobs at the same time and return their results in order."""
+    """Run steps that start independent Spark jobs side by side, and return their results in order.
+
+    All steps run to their end, even if one fails; the first failure is then raised.
+    """
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def map_concurrently(spark: SparkSession, step: Callable[[Any], Any], items: Iterable) -> list[Any]:
+    """`concurrently` for one step per item."""
+    return concurrently(spark, *(partial(step, item) for item in items))

@@ -11,21 +11,10 @@ from draftroom.operators.ordering import with_file_position
 from draftroom.sources.schemas import Schema, ddl
 
 # Quotes are escaped by doubling, and an empty field, quoted or not, is read like 'NA'.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "nullValue": "NA",
-    "emptyValue": "NA",
-    "mode": "FAILFAST",
-}
-
-
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The header of a CSV file, or of one file in a folder of them. Reads a single line."""
-    first = spark.read.text(path).where("_metadata.file_block_start = 0 AND value <> ''").head()
-    if first is None:
-        raise ValueError(f"{path} has no header line")
-    return next(csv.reader([first.value]))
+_DIALECT = {"header": True, "escape": '"', "nullValue": "NA", "emptyValue": "NA"}
+
+# A file up to this size is one task's work anyway.
+_SPLIT_BYTES = 128 * 2**20
 
 
 def read_csv(
@@ -35,7 +24,6 @@ def read_csv(
     *,
     optional: Collection[str] = (),
     position: str | None = None,
-    line_breaks: bool = True,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files that share a header.
 
@@ -48,33 +36,49 @@ def read_csv(
         optional: Columns of `schema` that are null, rather than an error, if the file lacks them.
         position: A column to fill with each record's 0-based position, files taken in name order,
             unless the file has a column of that name.
-        line_breaks: Whether quoted fields may hold line breaks. Such files cannot be split among
-            tasks, so turn this off for very large single files that have none.
     """
-    header = read_header(spark, path)
+    lines = spark.read.text(path)
+    header = _read_header(lines, path)
     names = clean_names(header)
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks)
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST", multiLine=not _worth_splitting(lines))
     if schema is None:
         records = reader.csv(path, inferSchema=True)
     else:
         require_columns([*names, *optional, position], schema, path)
-        # Spark binds a schema by position. It checks each file's header against it, unless one is
-        # blank.
+        # Spark binds a schema by position. Unless a header is blank, it can check each file's.
         checkable = all(map(str.strip, header))
-        fields = {
-            raw if checkable else name: schema.get(name, "string")
-            for raw, name in zip(header, names)
-        }
+        kinds = (schema.get(name, "string") for name in names)
+        fields = dict(zip(header if checkable else names, kinds))
         records = reader.csv(path, schema=ddl(fields), enforceSchema=not checkable)
+
     if position and position not in names:
         records, names = with_file_position(records, position), [*names, position]
-    records = records.toDF(*names)
-    if schema is not None:
-        wanted = {position: "bigint", **schema} if position else schema
-        records = records.selectExpr(
-            *(
-                f"CAST({quoted(name) if name in names else 'NULL'} AS {kind}) AS {quoted(name)}"
-                for name, kind in wanted.items()
-            )
-        )
-    return nan_to_null(records)
+    records = nan_to_null(records.toDF(*names))
+    if schema is None:
+        return records
+    return _select(records, {position: "bigint", **schema} if position else schema)
+
+
+def _read_header(lines: DataFrame, path: str) -> list[str]:
+    first = lines.where("_metadata.file_block_start = 0 AND value <> ''").head()
+    if first is None:
+        raise ValueError(f"{path} has no header line")
+    return next(csv.reader([first.value]))
+
+
+def _worth_splitting(lines: DataFrame) -> bool:
+    """Whether some file is too large for one task, and no quoted field holds a line break.
+
+    Spark can only read such fields by giving each whole file to one task. Large files are therefore
+    checked, in parallel, for a line that leaves a quote open.
+    """
+    if lines.where(f"_metadata.file_size > {_SPLIT_BYTES}").isEmpty():
+        return False
+    return lines.where("""(length(value) - length(replace(value, '"'))) & 1 = 1""").isEmpty()
+
+
+def _select(records: DataFrame, schema: Schema) -> DataFrame:
+    values = {name: quoted(name) if name in records.columns else "NULL" for name in schema}
+    return records.selectExpr(
+        *(f"CAST({values[name]} AS {kind}) AS {quoted(name)}" for name, kind in schema.items())
+    )

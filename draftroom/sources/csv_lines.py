@@ -12,8 +12,7 @@ from draftroom.sources.schemas import Schema
 
 OK, BAD_SHAPE, BAD_NUMBER = "ok", "bad_shape", "bad_number"
 
-# Possessive quantifiers keep matching linear in time and flat in stack depth, however long a field
-# is.
+# Possessive quantifiers keep matching linear in time and flat in stack depth, for any field length.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _NUMBER_OR_GAP = "(?: *[0-9]{1,9} *|" + "|".join(MISSING_TEXT) + ")"
 _NUMBER_FIELD = f'(?:{_NUMBER_OR_GAP}|"{_NUMBER_OR_GAP}")'

@@ -74,6 +74,7 @@ class Database:
         exists = self.has_table(table)
         if exists and not replace:
             raise AlreadyStored(f"the database already has a table named {table}")
+        making_room = [f"DROP TABLE {table}"] if exists else []
         expected = rows.count()
         writer = nan_to_null(rows).write.options(numPartitions=self.connections, batchsize=10_000)
         for _ in range(_LOAD_ATTEMPTS):
@@ -81,16 +82,12 @@ class Database:
             try:
                 writer.jdbc(self.url, staging, properties=dict(self.credentials))
                 if self._select_numbers(["COUNT(*)"], staging) == [expected]:
-                    self._execute(
-                        *([f"DROP TABLE {table}"] if exists else []), self._renaming(staging, table)
-                    )
+                    self._execute(*making_room, self._renaming(staging, table))
                     return
             finally:
                 if self.has_table(staging):
                     self._execute(f"DROP TABLE {staging}")
-        raise RuntimeError(
-            f"none of {_LOAD_ATTEMPTS} loads of {table} held exactly {expected} rows"
-        )
+        raise RuntimeError(f"no load of {table} held exactly {expected} rows")
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """Read a table, one range of the integer column `split_by` per connection.
@@ -101,16 +98,15 @@ class Database:
         _require_plain_name(split_by)
         with self._transaction() as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
-        lowest, highest = self._select_numbers(
-            [f"{end}({quote}{split_by}{quote})" for end in ("MIN", "MAX")], table
-        )
+        column = f"{quote}{split_by}{quote}"
+        lowest, highest = self._select_numbers([f"MIN({column})", f"MAX({column})"], table)
         return self.spark.read.jdbc(
             self.url,
             table,
-            split_by,
-            lowest,
-            highest,
-            self.connections,
+            column=split_by,
+            lowerBound=lowest,
+            upperBound=highest,
+            numPartitions=self.connections,
             properties=dict(self.credentials),
         )
 

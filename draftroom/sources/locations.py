@@ -11,7 +11,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.path = path
-        self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:

@@ -23,8 +23,7 @@ from draftroom.sources.versions import CommitLog
 _DELETED = "_deleted"
 _LAYER = "_layer"
 
-# After this many upserts the next one rewrites the table, which keeps the merge done by readers
-# small.
+# After this many upserts the next one rewrites the table, so readers have little to merge.
 _MAX_UPSERT_LAYERS = 8
 
 
@@ -34,6 +33,8 @@ class AlreadyStored(Exception):
 
 @dataclass(frozen=True)
 class _Commit:
+    """The table's folders. Those after the first hold upserts by `keys`, or else appended rows."""
+
     schema: dict
     layers: list[str]
     keys: list[str] = field(default_factory=list)
@@ -92,7 +93,7 @@ class StoredTable:
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], *, deletes: DataFrame | None = None
     ) -> DataFrame:
-        """Insert or update `rows` by their unique, non-null `keys` and remove the keys in `deletes`.
+        """Insert or update `rows` by unique, non-null `keys`, and remove the keys in `deletes`.
 
         Only the changes are written. Repeating an upsert leaves the table's content as it is.
         """
@@ -103,42 +104,37 @@ class StoredTable:
         changes = rows.withColumn(_DELETED, F.lit(False))
         if deletes is not None:
             changes = union_by_name(changes, deletes.select(*keys, F.lit(True).alias(_DELETED)))
-        merged = _Commit(
-            last.schema, [*last.layers, self._write_layer(changes)], list(keys), last.marks
-        )
+        layers = [*last.layers, self._write_layer(changes)]
+        merged = _Commit(last.schema, layers, list(keys), last.marks)
         if len(last.layers) > _MAX_UPSERT_LAYERS:
             return self.replace(self._rows(merged), marks=last.marks)
         return self._publish(merged)
 
     def _rows(self, commit: _Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        folders = [f"{self.path}/{layer}" for layer in commit.layers]
+        schema = StructType.fromJson(commit.schema).toNullable()
+        first, *later = (f"{self.path}/{layer}" for layer in commit.layers)
+        base = self._spark.read.schema(schema).parquet(first).to(schema)
+        if not later:
+            return base
         if not commit.keys:
-            return self._spark.read.schema(schema).parquet(*folders).to(schema.toNullable())
-        base = self._spark.read.schema(schema).parquet(folders[0])
+            return base.union(self._spark.read.schema(schema).parquet(*later))
+
         flagged = self._spark.read.schema(StructType(list(schema)).add(_DELETED, "boolean"))
-        layers = (
-            flagged.parquet(folder).withColumn(_LAYER, F.lit(n))
-            for n, folder in enumerate(folders[1:])
+        changes = union_by_name(
+            *(flagged.parquet(path).withColumn(_LAYER, F.lit(n)) for n, path in enumerate(later))
         )
-        changes = keep_last(union_by_name(*layers), commit.keys, [_LAYER])
         untouched = base.join(changes, commit.keys, "left_anti")
-        return union_by_name(untouched, changes.where(~F.col(_DELETED))).to(schema.toNullable())
+        changed = keep_last(changes, commit.keys, [_LAYER]).where(~F.col(_DELETED))
+        return union_by_name(untouched, changed).to(schema)
 
     def _require_same_shape(self, last: _Commit, rows: DataFrame, keys: list[str]) -> None:
-        stored = {
-            column.name: column.dataType.simpleString()
-            for column in StructType.fromJson(last.schema)
-        }
-        if stored != dict(rows.dtypes):
-            differing = sorted({name for name, _ in stored.items() ^ set(rows.dtypes)})
-            raise ValueError(
-                f"the rows differ from the table at {self.path} in: {', '.join(differing)}"
-            )
+        columns = StructType.fromJson(last.schema)
+        stored = {(column.name, column.dataType.simpleString()) for column in columns}
+        differing = sorted({name for name, _ in stored ^ set(rows.dtypes)})
+        if differing:
+            raise ValueError(f"the rows differ from {self.path} in: {', '.join(differing)}")
         if len(last.layers) > 1 and last.keys != keys:
-            raise ValueError(
-                f"the table at {self.path} is merged by the keys {last.keys}, not {keys}"
-            )
+            raise ValueError(f"{self.path} is merged by the keys {last.keys}, not {keys}")
 
     def _write_layer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         layer = f"rows-{uuid.uuid4().hex}"

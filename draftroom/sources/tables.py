@@ -1,9 +1,12 @@
 """One way to read a source, whether it is Parquet, headed CSV or a stored table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from draftroom.functions.wide import quoted
 from draftroom.operators.cleaning import rename_columns, require_columns
+from draftroom.session import map_concurrently
 from draftroom.sources.csv_files import read_csv
 from draftroom.sources.locations import Location
 from draftroom.sources.schemas import BY_TABLE, ROW_NO, STAGED_NAMES, Schema
@@ -25,7 +28,7 @@ def is_csv(path: str) -> bool:
 
 
 def read_source(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read the columns of `schema`, failing with their names if some are missing or of another type.
+    """Read the columns of `schema`, failing with their names if any are missing or mistyped.
 
     A file or folder whose name ends in .csv is read as CSV, and its records are numbered if it has
     no `row_no`. Any other path is a stored table or plain Parquet.
@@ -37,7 +40,7 @@ def read_source(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 
 def locate(spark: SparkSession, data_dir: str, table: str) -> str:
-    """The path of a table in a data folder: `<table>.parquet`, `<table>.csv` or the stored `<table>`."""
+    """A table's path in a data folder: `<table>.parquet`, `<table>.csv` or a stored `<table>`."""
     for suffix in (".parquet", *_CSV_SUFFIXES, ""):
         path = f"{data_dir}/{table}{suffix}"
         if Location(spark, path).exists():
@@ -50,6 +53,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_source(spark, locate(spark, data_dir, table), BY_TABLE[table])
 
 
+def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """`read_table` for several tables, whose files are listed side by side."""
+    return map_concurrently(spark, partial(read_table, spark, data_dir), tables)
+
+
 def conform(df: DataFrame, schema: Schema, source: str) -> DataFrame:
     """Select the columns of `schema` in their declared types.
 
@@ -57,7 +65,7 @@ def conform(df: DataFrame, schema: Schema, source: str) -> DataFrame:
     """
     missing = schema.keys() - set(df.columns)
     staged = {STAGED_NAMES[name]: name for name in missing if STAGED_NAMES.get(name) in df.columns}
-    df = rename_columns(df, staged) if staged else df
+    df = rename_columns(df, staged)
     require_columns(df.columns, schema, source)
     found = dict(df.dtypes)
     mistyped = [

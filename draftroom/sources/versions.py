@@ -1,4 +1,4 @@
-"""Replacing what a folder holds in one step: write the new content beside the old, then commit to it."""
+"""Replacing a folder's content in one step: write the new beside the old, then commit to it."""
 
 import json
 import uuid
@@ -47,7 +47,7 @@ class CommitLog:
 
 @contextmanager
 def new_version(spark: SparkSession, path: str) -> Iterator[str]:
-    """A new folder to write into, which becomes the current version of `path` if the block succeeds."""
+    """A new folder to write, which becomes the current version of `path` if the block succeeds."""
     name = f"version-{uuid.uuid4().hex}"
     yield f"{path}/{name}"
     CommitLog(spark, path).add({"version": name})

@@ -1,11 +1,11 @@
-"""Careers kept current: totals from game rows, details from roster rows, and links from combine results."""
+"""Careers kept current from arriving game rows, roster rows and combine results."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftroom.football import GAME_MEASURES
 from draftroom.operators.rollup import group_sums
-from draftroom.plans.careers import PERSONAL_COLUMNS, SENIORITY, with_class_rank, with_team
+from draftroom.plans.careers import PERSONAL_COLUMNS, SENIORITY, with_class_rank, with_conference
 from draftroom.plans.linking import NAME, comparable_results, link_results
 from draftroom.sources import schemas
 from draftroom.sources.store import StoredTable
@@ -15,18 +15,12 @@ from draftroom.streaming.runner import Pace, append_stream, read_arrivals, upser
 def track_career_totals(
     spark: SparkSession, games: str, target: str, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the table career_totals at each player's latest season, number of game rows and summed measures."""
+    """Keep career_totals at each player's latest season, number of rows and summed measures."""
     arrivals = read_arrivals(spark, games, schemas.PLAYER_GAME_STATS, pace)
-    totals = group_sums(
-        arrivals,
-        ["player_code"],
-        GAME_MEASURES,
-        F.max("year").alias("year"),
-        F.count("*").alias("n_rows"),
-    )
-    return upsert_stream(
-        totals, StoredTable(spark, f"{target}/career_totals"), ["player_code"], pace
-    )
+    seen = (F.max("year").alias("year"), F.count("*").alias("n_rows"))
+    totals = group_sums(arrivals, ["player_code"], GAME_MEASURES, *seen)
+    table = StoredTable(spark, f"{target}/career_totals")
+    return upsert_stream(totals, table, ["player_code"], pace)
 
 
 def track_player_info(
@@ -37,32 +31,30 @@ def track_player_info(
     target: str,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep the table player_info at each player's most senior roster entry, with its team and conference."""
+    """Keep player_info at each player's most senior roster entry, with team and conference."""
     arrivals = with_class_rank(read_arrivals(spark, rosters, schemas.ROSTERS, pace))
     entry = F.struct("row_no", "year", *PERSONAL_COLUMNS, "team_code")
-    seniors = arrivals.groupBy("player_code").agg(
-        F.max_by(entry, F.struct(*SENIORITY)).alias("entry")
-    )
+    most_senior = F.max_by(entry, F.struct(*SENIORITY)).alias("entry")
+    seniors = arrivals.groupBy("player_code").agg(most_senior).select("player_code", "entry.*")
 
     def name_teams(changed: DataFrame) -> DataFrame:
-        return with_team(
-            changed.select("player_code", "entry.*"), teams, conferences
-        ).drop("team_code", "conference_code")
+        return with_conference(changed, teams, conferences).drop("team_code", "conference_code")
 
-    return upsert_stream(
-        seniors, StoredTable(spark, f"{target}/player_info"), ["player_code"], pace, name_teams
-    )
+    table = StoredTable(spark, f"{target}/player_info")
+    return upsert_stream(seniors, table, ["player_code"], pace, name_teams)
 
 
 def link_arrivals(
     spark: SparkSession, combine_results: str, careers: DataFrame, target: str, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append each arriving combine result, with its link to the stored comparable `careers`, to combine_links."""
-    arrivals = comparable_results(
-        read_arrivals(spark, combine_results, schemas.COMBINE_RESULTS, pace)
-    )
+    """Append each arriving combine result, with its link, to combine_links.
+
+    `careers` is a stored result of `plans.linking.read_link_careers`; every batch scans it.
+    """
+    arrivals = read_arrivals(spark, combine_results, schemas.COMBINE_RESULTS, pace)
 
     def link(batch: DataFrame) -> DataFrame:
         return link_results(batch, careers).select("row_no", *NAME, "player_code", "match_rule")
 
-    return append_stream(arrivals, StoredTable(spark, f"{target}/combine_links"), pace, link)
+    table = StoredTable(spark, f"{target}/combine_links")
+    return append_stream(comparable_results(arrivals), table, pace, link)

@@ -29,25 +29,24 @@ from draftroom.streaming.runner import (
 def track_first_combines(
     spark: SparkSession, combines: str, target: str, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the table first_combines at each player's earliest-filed measurement and the number seen.
+    """Keep first_combines at each player's earliest-filed measurement and the number seen.
 
-    `dropDuplicates` would keep whichever row arrives first; this aggregate also lets an earlier row
-    win later.
+    `dropDuplicates` would keep whichever row arrives first; here an earlier row can still win.
     """
-    arrivals = with_player_key(
-        read_arrivals(spark, combines, schemas.COMBINES, pace)
-    ).where("player_key IS NOT NULL")
-    firsts = arrivals.groupBy("player_key").agg(
-        F.min("row_no").alias("row_no"),
-        F.count("*").alias("n_seen"),
-        F.min_by(
-            F.struct("year", "player", "pos", "college", *MEASUREMENTS), "row_no"
-        ).alias("first"),
-    )
-    flattened = firsts.select("player_key", "row_no", "n_seen", "first.*")
-    return upsert_stream(
-        flattened, StoredTable(spark, f"{target}/first_combines"), ["player_key"], pace
+    arrivals = with_player_key(read_arrivals(spark, combines, schemas.COMBINES, pace))
+    measurement = F.struct("year", "player", "pos", "college", *MEASUREMENTS)
+    firsts = (
+        arrivals.where("player_key IS NOT NULL")
+        .groupBy("player_key")
+        .agg(
+            F.min("row_no").alias("row_no"),
+            F.count("*").alias("n_seen"),
+            F.min_by(measurement, "row_no").alias("first"),
+        )
+        .select("player_key", "row_no", "n_seen", "first.*")
     )
+    table = StoredTable(spark, f"{target}/first_combines")
+    return upsert_stream(firsts, table, ["player_key"], pace)
 
 
 def track_college_stats(
@@ -55,11 +54,8 @@ def track_college_stats(
 ) -> DataFrame:
     """Keep the table college_stat_max at the greatest value seen per player and metric."""
     keys = ["player_key", "metric"]
-    greatest = group_max(
-        college_cells(read_arrivals(spark, college_stats, schemas.COLLEGE_STATS, pace)),
-        keys,
-        ["value"],
-    )
+    arrivals = read_arrivals(spark, college_stats, schemas.COLLEGE_STATS, pace)
+    greatest = group_max(college_cells(arrivals), keys, ["value"])
     return upsert_stream(greatest, StoredTable(spark, f"{target}/college_stat_max"), keys, pace)
 
 
@@ -110,9 +106,7 @@ def score_arrivals(
     arrivals = with_traits(keyed.selectExpr("*", "int(NULL) AS age", "1 AS combine_participant"))
 
     def score(batch: DataFrame) -> DataFrame:
-        return model.score(
-            with_college_metrics(batch, matched(metrics, batch, ["player_key"])),
-            ["row_no", "player_key"],
-        )
+        needed = matched(metrics, batch, ["player_key"])
+        return model.score(with_college_metrics(batch, needed), ["row_no", "player_key"])
 
     return append_stream(arrivals, StoredTable(spark, f"{target}/combine_scores"), pace, score)

@@ -41,7 +41,7 @@ def run_batches(
     apply_batch: Callable[[DataFrame, int], object],
     pace: Pace,
 ) -> DataFrame:
-    """Feed the stream's new and changed rows to `apply_batch`, which writes `table`, and return the table.
+    """Feed the stream's new and changed rows to `apply_batch`, and return the `table` it writes.
 
     Progress is checkpointed inside the table's folder. After a stop Spark delivers the unfinished
     batch again, with the same rows and number, so `apply_batch` must be safe to repeat.
@@ -67,12 +67,12 @@ def upsert_stream(
     pace: Pace,
     finish: Step = lambda rows: rows,
 ) -> DataFrame:
-    """Keep `table` equal to a streaming aggregate by `keys`, writing only the keys that each batch changed."""
+    """Keep `table` equal to a streaming aggregate, writing only the `keys` that a batch changed."""
     return run_batches(states, table, lambda batch, _: table.upsert(finish(batch), keys), pace)
 
 
 def append_stream(rows: DataFrame, table: StoredTable, pace: Pace, process: Step) -> DataFrame:
-    """Append each processed batch to `table` exactly once: its number is committed together with its rows."""
+    """Append each processed batch exactly once: its number is committed together with its rows."""
 
     def append_once(batch: DataFrame, number: int) -> None:
         if number not in table.marks():

@@ -1,4 +1,4 @@
-"""Intermediate results, kept on the storage that all executors share so that losing one loses nothing."""
+"""Intermediate results, kept on shared storage so that a lost executor loses nothing."""
 
 import tempfile
 import uuid
@@ -50,7 +50,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared folder, keeping its partitions and the order of their rows."""
+    """Compute `df` once into the shared folder, keeping its partitions and their row order."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
@@ -58,7 +58,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
 ) -> DataFrame:
-    """A few rows as a local relation: Spark knows its size, and reading it starts no Python worker."""
+    """A few rows as a local relation, whose size Spark knows and which needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

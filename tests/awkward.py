@@ -1,4 +1,4 @@
-"""Small source tables full of gaps, repeats, ties and odd text, with one key on a third of the rows.
+"""Small source tables full of gaps, repeats, ties, odd text and hot keys.
 
 All names, addresses and corrupted lines are made up for the tests.
 """
@@ -129,7 +129,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         return given, hot("Moss", mostly(f"Family{rng.randrange(40)}", "NA", None))
 
     def position():
-        return mostly(rng.choice(["CB", "DB", "FS", "TB", "FB", "QB", "PK"]), "ATH", "qb", None)
+        return mostly(
+            rng.choice(["CB", "DB", "FS", "S", "TB", "FB", "QB", "PK", "P"]), "ATH", "qb", None
+        )
 
     def roster_entry():
         return dict(zip(("first_name", "last_name"), name())) | {

@@ -64,7 +64,7 @@ def write_csv(
 
 
 def failing(df: DataFrame, condition: str = "true") -> DataFrame:
-    """`df`, except that a task that reaches a row which meets `condition` fails with the message 'stopped'."""
+    """`df`, but a task fails with the message 'stopped' on a row that meets `condition`."""
     return df.where(f"IF({condition} AND rand() < 2, raise_error('stopped'), true)")
 
 
@@ -87,7 +87,7 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """The tables have the same columns, types and rows, in any row order and up to rounding noise."""
+    """The tables have the same columns, types and rows, up to row order and rounding noise."""
     assert [(c.name, _kind(c.type)) for c in actual.schema] == [
         (c.name, _kind(c.type)) for c in expected.schema
     ], (

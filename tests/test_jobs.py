@@ -1,4 +1,4 @@
-"""What jobs do besides returning rows: the tables they store, and how they meet reruns and stops."""
+"""What jobs do besides returning rows: the tables they store, and reruns and stops."""
 
 import logging
 from pathlib import Path
@@ -22,6 +22,7 @@ from draftroom.plans.prospects_sql import PROSPECT_TABLE, WIDE_COLLEGE_STATS
 from draftroom.sources import schemas
 from draftroom.sources.store import AlreadyStored, StoredTable
 from draftroom.sources.tables import read_table
+from draftroom.workspace import small_frame
 from tests.support import (
     assert_same_rows,
     failing,
@@ -287,6 +288,46 @@ def test_the_source_report_holds_previews_correlations_and_the_histogram(
     )
 
 
+def test_a_result_is_linked_by_the_strictest_rule_that_finds_a_career(spark):
+    careers_by_rule = {
+        1: ("CB", 2009, "North"),
+        2: ("FS", 2009, "North"),
+        3: ("DB", 2010, "North"),
+        4: ("CB", 2006, "North"),
+        5: ("QB", 2009, "North"),
+        7: ("QB", 2006, "North"),
+        6: ("QB", 2006, "South"),
+    }
+    rules = list(careers_by_rule)
+    # The n-th family has a career for the n-th rule and for each looser one, with higher codes.
+    profiles = [
+        (10 * family + code, "A.J.", f"N{family}", *careers_by_rule[rule])
+        for family in range(7)
+        for code, rule in enumerate(rules[family:])
+    ]
+    results = [(n, "aj", f"n{n % 8}", "CB", 2010, "North", 1 if n < 8 else None) for n in range(10)]
+    described = "position string, year int"
+    links = linking.link_results(
+        linking.comparable_results(
+            small_frame(
+                spark,
+                results,
+                f"row_no int, firstname string, lastname string, {described}, college string, round int",
+            )
+        ),
+        linking.comparable_careers(
+            small_frame(
+                spark,
+                profiles,
+                f"player_code int, first_name string, last_name string, {described}, team_name string",
+            )
+        ),
+    )
+    expected = [(family, 10 * family, rule) for family, rule in enumerate(rules)]
+    expected += [(7, None, None), (8, 0, 1), (9, None, None)]
+    assert rows_of(links, "row_no", "player_code", "match_rule") == expected
+
+
 def test_the_pass_report_stores_the_complete_records(spark, awkward_dir, tmp_path):
     passes = linking.link_pass_report(spark, awkward_dir, str(tmp_path)).collect()
     assert all(done.n_linked > 0 for done in passes)

@@ -9,11 +9,13 @@ from draftroom.models.forests import fit_forest_classifier, fit_forest_regressor
 from draftroom.models.linear import fit_lasso, fit_logistic, fit_naive_bayes, linear_weights
 from draftroom.models.svm import FourierFeatures, fit_svm
 from draftroom.models.training import training_set
+from draftroom.operators.split import IS_TEST
 from draftroom.plans import career_forecast, classifiers, forecasting, similarity, tuning
-from draftroom.plans.features import read_traits
+from draftroom.plans.features import traits_in_folder
 from draftroom.plans.preparation import SCALED
 from draftroom.plans.preparation_sql import WITH_MODEL_INPUT
 from draftroom.plans.prospects import ProspectSources
+from draftroom.plans.scoring import ROUND_GRID
 from draftroom.workspace import small_frame
 from tests.support import rows_of, run_sql, stored, write_tables
 
@@ -58,7 +60,8 @@ def test_the_lasso_shrinks_a_single_slope_by_its_penalty(spark):
 @pytest.mark.parametrize("classes", [[1, 2, 8], [5]])
 def test_classifiers_answer_in_the_original_labels(spark, fit, classes):
     labels = classes * 20
-    points = [(3 * classes.index(label) + n / 100, 0) for n, label in enumerate(labels)]
+    # Few enough distinct values that each gets a bin of its own in the trees.
+    points = [(3 * classes.index(label) + n % 10 / 20, 0) for n, label in enumerate(labels)]
     assert fitted(spark, fit, points, labels)[1] == labels
 
 
@@ -104,7 +107,7 @@ def test_the_forecast_beats_the_mean_and_its_outputs_agree(
     assert rows_of(predictions, "prospect_id", "split") == sorted(
         zip(model_input.prospect_id, model_input.split)
     )
-    tested = predictions.where(forecasting.IS_TEST).toPandas()
+    tested = predictions.where(IS_TEST).toPandas()
     assert tested.predicted.between(1, 8).all()
     assert (
         0.2 <= r_squared(tested) == pytest.approx(stored(spark, tmp_path, "test_scores").first().r2)
@@ -113,12 +116,12 @@ def test_the_forecast_beats_the_mean_and_its_outputs_agree(
         tested.predicted.round() == tested.actual
     ).sum()
     assert stored(spark, tmp_path, "test_densities").dropna().count() == 2 * len(
-        forecasting.ROUND_GRID
+        ROUND_GRID
     )
 
     saved = forecasting.RoundModel.load(spark, str(tmp_path))
     rescored = saved.score(
-        read_traits(spark, ProspectSources.in_folder(spark, training_dir)), ["prospect_id"]
+        traits_in_folder(spark, training_dir), ["prospect_id"]
     )
     assert set(rows_of(predictions, "prospect_id", "predicted")) <= set(
         rows_of(rescored, "prospect_id", "predicted")
@@ -146,7 +149,7 @@ def test_the_forecast_beats_the_mean_and_its_outputs_agree(
     ],
 )
 def test_round_classifiers_beat_the_commonest_round(spark, training_dir, tmp_path, query, name):
-    tested = query(spark, training_dir, str(tmp_path)).where(forecasting.IS_TEST).toPandas()
+    tested = query(spark, training_dir, str(tmp_path)).where(IS_TEST).toPandas()
     scores, commonest = stored(spark, tmp_path, f"{name}_scores").first(), tested.actual.mode()[0]
     assert scores.accuracy == pytest.approx((tested.actual == tested.predicted).mean())
     assert scores.accuracy > (tested.actual == commonest).mean() + 0.05
@@ -167,7 +170,7 @@ def test_compared_scores_follow_from_the_stored_predictions(spark, awkward_dir,
 def test_draft_chances_rank_the_drafted_above_the_others(spark, training_dir, tmp_path):
     tested = (
         classifiers.drafted_or_not(spark, training_dir, str(tmp_path))
-        .where(forecasting.IS_TEST)
+        .where(IS_TEST)
         .toPandas()
     )
     drafted, others = (
@@ -257,7 +260,7 @@ def test_a_new_class_is_ranked_without_a_look_at_its_rounds(spark, training_dir,
 def test_the_forecast_still_works_without_leakage(spark, training_dir):
     tested = (
         forecasting.forecast_without_leakage(spark, training_dir)
-        .where(forecasting.IS_TEST)
+        .where(IS_TEST)
         .toPandas()
     )
     assert tested.predicted.notna().mean() > 0.95 and r_squared(tested.dropna()) >= 0.15

@@ -21,7 +21,7 @@ SPACE = Space(["x", "y", "z"], categories=["shade"], blocks=["unit"])
 
 
 def clustered_rows():
-    """A lattice full of ties, a tight cluster, a pile of copies, outliers, tiny blocks and unplaceable rows."""
+    """A lattice of ties, a tight cluster, copies, outliers, tiny blocks and unplaceable rows."""
     rng = np.random.default_rng(6)
     points = [
         *rng.integers(0, 6, (300, 3)),
@@ -78,7 +78,7 @@ def brute_force_fills(table, columns, others, row_id, group):
 
 @pytest.fixture
 def tiny_tasks(monkeypatch):
-    """Makes a few hundred rows take the paths of a large table: several levels of boxes, and salted visits."""
+    """Makes a small table take the paths of a large one: several levels of boxes, and salting."""
     monkeypatch.setattr(boxes, "_BOXES_PER_TASK", 4)
     monkeypatch.setattr(neighbours, "_FEWEST_POINTS_PER_BOX", 2)
     monkeypatch.setattr(neighbours, "_VISITORS_PER_TASK", 10)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from draftroom import workspace
-from draftroom.sources import database, schemas
+from draftroom.sources import csv_files, database, schemas
 from draftroom.sources.csv_files import read_csv
 from draftroom.sources.database import Database
 from draftroom.sources.store import AlreadyStored, StoredTable
@@ -78,21 +78,17 @@ class TestCsv:
         with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
             read_csv(spark, str(tmp_path), {"first": "string", "last": "string"}).collect()
 
-    @pytest.mark.parametrize("line_breaks", [True, False])
-    def test_records_are_numbered_across_files_and_splits(self, spark, tmp_path, line_breaks):
-        for name, years in (
-            ("a", range(5)),
-            ("b", ()),
-            ("c", range(5, 300)),
-            ("d", range(300, 340)),
-        ):
-            write_csv(tmp_path / f"{name}.csv", PAIR, [(year, name) for year in years])
-        with settings(
-            spark,
-            {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"},
-        ):
-            numbered = read_csv(spark, str(tmp_path), PAIR, position="at", line_breaks=line_breaks)
-        assert rows_of(numbered, "at", "year") == [(n, n) for n in range(340)]
+    @pytest.mark.parametrize(("name", "splittable"), [('quoted "x"', True), ("two\nlines", False)])
+    def test_records_are_numbered_across_files_and_splits(
+        self, spark, tmp_path, monkeypatch, name, splittable
+    ):
+        for file, years in enumerate([range(5), (), range(5, 300), range(300, 340)]):
+            write_csv(tmp_path / f"{file}.csv", PAIR, [(year, name) for year in years])
+        monkeypatch.setattr(csv_files, "_SPLIT_BYTES", 500)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+            numbered = read_csv(spark, str(tmp_path), PAIR, position="at")
+        assert rows_of(numbered) == [(n, n, name) for n in range(340)]
+        assert (numbered.rdd.getNumPartitions() > 4) == splittable
 
 
 class TestDeclaredTypes:
@@ -134,6 +130,10 @@ class TestStoredTable:
             [2005],
         )
 
+    def test_rows_can_be_appended_to_a_partitioned_table(self, table):
+        rows = table.replace(table.read(), partition_by=["id"])
+        assert rows_of(table.append(rows.select("text", "id"))) == sorted(rows_of(rows) * 2)
+
     def test_failed_writes_leave_the_table_as_it_was(self, table):
         broken = failing(table.read())
         for write in (table.replace, table.append, lambda rows: table.upsert(rows, ["id"])):

@@ -1,4 +1,4 @@
-"""Each stream is fed awkward rows out of order, stopped between a write and its checkpoint, and restarted."""
+"""Streams get awkward rows out of order, and are stopped between a write and its checkpoint."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -36,7 +36,7 @@ def metrics(spark, awkward_dir):
 
 @pytest.fixture
 def replay(awkward_dir, tmp_path, monkeypatch):
-    """Deliver tables in thirds to a job that takes their folders, and return what it has stored at the end."""
+    """Deliver tables in thirds to a job that takes their folders, and return its final table."""
 
     def deliver(tables, third):
         for table in tables:
