@@ -11,27 +11,30 @@ MEASUREMENTS = ("height", "weight", *DRILLS)
 # The metrics of a college statistics page ("solo_tackes" is how the pages spell it).
 COLLEGE_METRICS = tuple(
     """
-    adj_yards_per_attempt ast_tackles attempts comp_pct completions fum_forced fum_rec fum_tds fum_yds games
-    int_rate int_td int_yards int_yards_avg ints kick_fgm kick_return_avg kick_return_td kick_return_yards
-    kick_returns kick_xpm loss_tackles pass_def pass_ints pass_tds pass_yards punt_return_avg punt_return_td
-    punt_return_yards punt_returns rec_avg rec_td rec_yards receptions rush_att rush_avg rush_td rush_yds
-    sacks safety scrim_avg scrim_plays scrim_tds scrim_yds seasons solo_tackes tackles td_fr td_int td_kr
-    td_pr td_rec td_rush td_tot total_pts twopm yards_per_attempt
+    adj_yards_per_attempt ast_tackles attempts comp_pct completions fum_forced fum_rec fum_tds
+    fum_yds games int_rate int_td int_yards int_yards_avg ints kick_fgm kick_return_avg
+    kick_return_td kick_return_yards kick_returns kick_xpm loss_tackles pass_def pass_ints pass_tds
+    pass_yards punt_return_avg punt_return_td punt_return_yards punt_returns rec_avg rec_td
+    rec_yards receptions rush_att rush_avg rush_td rush_yds sacks safety scrim_avg scrim_plays
+    scrim_tds scrim_yds seasons solo_tackes tackles td_fr td_int td_kr td_pr td_rec td_rush td_tot
+    total_pts twopm yards_per_attempt
     """.split()
 )
 
 # The college metrics that models use.
 MODEL_METRICS = tuple(
-    "games completions rush_att scrim_yds tackles loss_tackles ints pass_def fum_forced total_pts".split()
+    """
+    games completions rush_att scrim_yds tackles loss_tackles ints pass_def fum_forced total_pts
+    """.split()
 )
 
 # What a game row counts for one player. Two of the counts can be shared, so they come in halves.
 GAME_MEASURES = tuple(
     """
-    rush_att rush_yard rush_td pass_att pass_comp pass_yard pass_td pass_int pass_conv rec rec_yards rec_td
-    misc_ret misc_ret_yard misc_ret_td field_goal_att field_goal_made off_xp_kick_att off_xp_kick_made
-    off_2xp_att off_2xp_made def_2xp_att def_2xp_made punt punt_yard fumble_lost tackle_solo tackle_assist
-    tackle_for_loss tackle_for_loss_yard sack sack_yard kick_punt_blocked
+    rush_att rush_yard rush_td pass_att pass_comp pass_yard pass_td pass_int pass_conv rec rec_yards
+    rec_td misc_ret misc_ret_yard misc_ret_td field_goal_att field_goal_made off_xp_kick_att
+    off_xp_kick_made off_2xp_att off_2xp_made def_2xp_att def_2xp_made punt punt_yard fumble_lost
+    tackle_solo tackle_assist tackle_for_loss tackle_for_loss_yard sack sack_yard kick_punt_blocked
     """.split()
 )
 HALVED_MEASURES = ("tackle_for_loss", "sack")

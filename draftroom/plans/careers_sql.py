@@ -14,7 +14,9 @@ def sums(measures) -> str:
     )
 
 
-CAREER_TOTALS = f"SELECT player_code, max(year) AS year, {sums(GAME_MEASURES)} FROM ({GAMES}) GROUP BY player_code"
+CAREER_TOTALS = f"""
+    SELECT player_code, max(year) AS year, {sums(GAME_MEASURES)} FROM ({GAMES}) GROUP BY player_code
+"""
 
 SENIOR_ENTRIES = """
     SELECT r.player_code, r.row_no, r.year,

@@ -7,7 +7,8 @@ from draftroom.plans.prospects_sql import PROSPECT_TABLE, cleaned, each
 TRAITS = f"""
     SELECT * REPLACE (
                CASE WHEN regexp_full_match(height, ' *[0-9]{{1,4}} *- *[0-9]{{1,4}} *')
-                    THEN 12 * trim(split_part(height, '-', 1))::DOUBLE + trim(split_part(height, '-', 2))::DOUBLE
+                    THEN 12 * trim(split_part(height, '-', 1))::DOUBLE
+                         + trim(split_part(height, '-', 2))::DOUBLE
                END AS height
            ),
            {mapped("pos", DRAFT_POSITION_GROUPS)} AS position_group,
@@ -32,22 +33,27 @@ def with_features(learned_from: str = "true") -> str:
         ),
         edges AS (SELECT unnest(quantile_cont(n_drafted, [0.25, 0.5, 0.75])) AS edge FROM colleges),
         tiers AS (
-            SELECT *, (4 - (SELECT count(*) FROM edges WHERE edge < n_drafted))::INTEGER AS college_tier FROM colleges
+            SELECT *, (4 - (SELECT count(*) FROM edges WHERE edge < n_drafted))::INTEGER
+                   AS college_tier FROM colleges
         ),
         fills AS (
             SELECT position_group, {each("avg({0}) - stddev_samp({0}) AS {0}", MEASUREMENTS)}
             FROM known GROUP BY position_group
         ),
         filled AS (
-            SELECT prospect_id, player_key, year, round, pick, team, player, p.college, pos, p.position_group, age_bin,
-                   CASE WHEN p.college IS NOT NULL THEN coalesce(t.college_tier, 4) END AS college_tier,
+            SELECT prospect_id, player_key, year, round, pick, team, player, p.college, pos,
+                   p.position_group, age_bin,
+                   CASE WHEN p.college IS NOT NULL THEN coalesce(t.college_tier, 4) END
+                       AS college_tier,
                    {each("coalesce(p.{0}, f.{0}) AS {0}", MEASUREMENTS)},
                    combine_participant, {each("{0}", MODEL_METRICS)}
             FROM traits p
             LEFT JOIN tiers t ON t.college = p.college
             LEFT JOIN fills f ON f.position_group = p.position_group
         ),
-        complete AS (SELECT * FROM (SELECT * FROM filled WHERE {learned_from}) WHERE COLUMNS(*) IS NOT NULL)
+        complete AS (
+            SELECT * FROM (SELECT * FROM filled WHERE {learned_from}) WHERE COLUMNS(*) IS NOT NULL
+        )
     """
 
 
@@ -69,8 +75,13 @@ FEATURE_TABLE = f"{with_features()} SELECT * FROM complete"
 
 COLLEGE_SIZE_CLASSES = f"""
     WITH picks AS ({cleaned("drafts")}),
-    counts AS (SELECT college, count(*) AS n_rows FROM picks WHERE college IS NOT NULL GROUP BY college),
-    scores AS (SELECT *, (n_rows - avg(n_rows) OVER ()) / nullif(stddev_pop(n_rows) OVER (), 0) AS zscore FROM counts)
+    counts AS (
+        SELECT college, count(*) AS n_rows FROM picks WHERE college IS NOT NULL GROUP BY college
+    ),
+    scores AS (
+        SELECT *, (n_rows - avg(n_rows) OVER ()) / nullif(stddev_pop(n_rows) OVER (), 0) AS zscore
+        FROM counts
+    )
     SELECT row_no, college, n_rows, zscore,
            CASE WHEN college IS NULL OR zscore >= 2 THEN college
                 WHEN zscore >= 0 THEN 'Mid-sized School' ELSE 'Small School' END AS college_group
@@ -87,8 +98,10 @@ POSITION_GROUP_MOMENTS = f"""
 IMPUTATION_SHARE_BY_ROUND = f"""
     {with_features()}
     SELECT used.round, measure, count(*) AS n_rows, count(*) - count(seen.x) AS n_filled,
-           n_filled / n_rows AS filled_share, avg(seen.x) AS observed_mean, avg(used.x) AS overall_mean
-    FROM ({_measurements("complete")}) used JOIN ({_measurements("traits")}) seen USING (prospect_id, measure)
+           n_filled / n_rows AS filled_share, avg(seen.x) AS observed_mean,
+           avg(used.x) AS overall_mean
+    FROM ({_measurements("complete")}) used
+    JOIN ({_measurements("traits")}) seen USING (prospect_id, measure)
     GROUP BY used.round, measure
 """
 
@@ -103,7 +116,9 @@ IMPUTATION_ERROR = f"""
         SELECT measure, unnest(['mean', 'mean_minus_sd', 'median']) AS method
         FROM (SELECT unnest({list(MEASUREMENTS)}) AS measure)
     )
-    SELECT measure, method, count(x) AS n_values, avg(abs(x - guess)) AS mae, sqrt(avg(pow(x - guess, 2))) AS rmse
-    FROM cases LEFT JOIN (FROM fills JOIN cells USING (position_group, measure)) USING (measure, method)
+    SELECT measure, method, count(x) AS n_values, avg(abs(x - guess)) AS mae,
+           sqrt(avg(pow(x - guess, 2))) AS rmse
+    FROM cases
+    LEFT JOIN (FROM fills JOIN cells USING (position_group, measure)) USING (measure, method)
     GROUP BY measure, method
 """

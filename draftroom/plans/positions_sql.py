@@ -20,8 +20,12 @@ def mapped(code: str, taxonomy: Taxonomy) -> str:
 
 
 POSITION_TAXONOMY = f"""
-    WITH standard AS (SELECT row_no, position, {mapped("position", STANDARD_POSITIONS)} AS rolled FROM rosters),
-    grouped AS (SELECT *, {mapped("rolled", STANDARD_POSITION_GROUPS)} AS position_group FROM standard)
+    WITH standard AS (
+        SELECT row_no, position, {mapped("position", STANDARD_POSITIONS)} AS rolled FROM rosters
+    ),
+    grouped AS (
+        SELECT *, {mapped("rolled", STANDARD_POSITION_GROUPS)} AS position_group FROM standard
+    )
     SELECT *, {mapped("position_group", SIDES_OF_BALL)} AS side_of_ball FROM grouped
 """
 

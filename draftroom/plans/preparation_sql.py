@@ -30,7 +30,8 @@ def _split(rows: str, test_share: str) -> str:
             FROM floored
         )
         SELECT prospect_id, round,
-               IF(row_number() OVER (PARTITION BY round ORDER BY md5('30:' || prospect_id)) <= round_test_rows,
+               IF(row_number() OVER (PARTITION BY round ORDER BY md5('30:' || prospect_id))
+                      <= round_test_rows,
                   'test', 'train') AS split,
                round_rows, round_test_rows
         FROM {rows} JOIN quotas USING (round)

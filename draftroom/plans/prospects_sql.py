@@ -20,7 +20,10 @@ def cleaned(table: str) -> str:
 
 def keyed(table: str) -> str:
     """Cleaned draft or combine rows with their player key."""
-    return f"SELECT row_no, coalesce(url, player || '-' || year) AS player_key, * EXCLUDE (row_no) FROM ({cleaned(table)})"
+    return f"""
+        SELECT row_no, coalesce(url, player || '-' || year) AS player_key, * EXCLUDE (row_no)
+        FROM ({cleaned(table)})
+    """
 
 
 def first_measurements(condition: str = "true") -> str:
@@ -58,9 +61,11 @@ KEYED_DRAFTS = keyed("drafts")
 
 FIRST_MEASUREMENTS = first_measurements()
 
+_GREATEST = "coalesce(max(value) FILTER (replace(stat, '.', '_') = '{0}'), 0) AS {0}"
+
 WIDE_COLLEGE_STATS = f"""
     SELECT url AS player_key,
-           {each("coalesce(max(value) FILTER (replace(stat, '.', '_') = '{0}'), 0) AS {0}", COLLEGE_METRICS)}
+           {each(_GREATEST, COLLEGE_METRICS)}
     FROM ({cleaned("college_stats")})
     WHERE url IS NOT NULL AND stat IS NOT NULL
     GROUP BY url

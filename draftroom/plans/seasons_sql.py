@@ -19,7 +19,9 @@ CAREER_RUNNING_TOTALS = f"""
 """
 
 SEASON_OVER_SEASON = f"""
-    WITH seasons AS (SELECT player_code, year, rush_yard + pass_yard + rec_yards AS yards FROM ({SEASON_TOTALS}))
+    WITH seasons AS (
+        SELECT player_code, year, rush_yard + pass_yard + rec_yards AS yards FROM ({SEASON_TOTALS})
+    )
     SELECT coalesce(this.player_code, earlier.player_code) AS player_code,
            coalesce(this.year, earlier.year + 1) AS year,
            this.yards, earlier.yards AS previous_yards, this.yards - earlier.yards AS difference,
@@ -35,7 +37,8 @@ CONFERENCE_SEASON_TOTALS = f"""
            count(*) AS n_rows, count(DISTINCT g.player_code) AS n_players,
            {sums(CONFERENCE_MEASURES)}
     FROM ({GAMES}) g
-    LEFT JOIN (SELECT * FROM rosters QUALIFY row_no = max(row_no) OVER (PARTITION BY player_code, year)) r
+    LEFT JOIN (SELECT * FROM rosters
+               QUALIFY row_no = max(row_no) OVER (PARTITION BY player_code, year)) r
            ON r.player_code = g.player_code AND r.year = g.year
     LEFT JOIN teams t ON t.team_code = r.team_code
     LEFT JOIN conferences c ON c.conference_code = t.conference_code
@@ -47,7 +50,8 @@ SEASON_LEADERS = f"""
            row_number() OVER (PARTITION BY year, measure ORDER BY total DESC, player_code)::INTEGER
                AS place,
            player_code, total
-    FROM (SELECT player_code, year, {each("{0}::DOUBLE AS {0}", HEADLINE_MEASURES)} FROM ({SEASON_TOTALS}))
+    FROM (SELECT player_code, year, {each("{0}::DOUBLE AS {0}", HEADLINE_MEASURES)}
+          FROM ({SEASON_TOTALS}))
     UNPIVOT (total FOR measure IN ({each("{0}", HEADLINE_MEASURES)}))
     QUALIFY place <= 5
 """

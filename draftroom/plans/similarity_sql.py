@@ -37,7 +37,8 @@ DRILL_FILL_ERRORS = f"""
     SELECT measure, count(*) AS n_values, avg(abs(x - guess)) AS neighbour_mae,
            avg(abs(x - fill_value)) AS group_fill_mae
     FROM (FROM traits UNPIVOT (x FOR measure IN ({each("{0}", DRILLS)})))
-    JOIN (FROM medians UNPIVOT (guess FOR measure IN ({each("{0}", DRILLS)}))) USING (prospect_id, measure)
+    JOIN (FROM medians UNPIVOT (guess FOR measure IN ({each("{0}", DRILLS)})))
+        USING (prospect_id, measure)
     JOIN ({POSITION_GROUP_MOMENTS}) USING (position_group, measure)
     GROUP BY measure
 """

@@ -3,13 +3,15 @@
 from draftroom.plans.prospects_sql import WITHOUT_NAN, each
 
 _RECORD = "^" + ",".join(['("(?:[^"]|"")*"|[^",]*)'] * 6) + "$"
+_IS_NUMBER = "regexp_full_match(fields[{0}], ' *[0-9]{{1,9}} *')"
 
 PARSED_DRAFT_LIST = f"""
     WITH split AS (
         SELECT row_no, regexp_matches(line, '{_RECORD}') AS well_shaped,
                list_transform(
                    [{each(f"regexp_extract(line, '{_RECORD}', {{0}})", range(1, 7))}],
-                   lambda f: nullif(nullif(IF(f LIKE '"%', replace(f[2:-2], '""', '"'), f), ''), 'NA')
+                   lambda f:
+                       nullif(nullif(IF(f LIKE '"%', replace(f[2:-2], '""', '"'), f), ''), 'NA')
                ) AS fields
         FROM draft_round_lines
         WHERE line NOT IN ('', 'Year,Name,Position,College,Round,Pick')
@@ -17,7 +19,7 @@ PARSED_DRAFT_LIST = f"""
     judged AS (
         SELECT row_no, fields,
                CASE WHEN NOT well_shaped THEN 'bad_shape'
-                    WHEN false IN ({each("regexp_full_match(fields[{0}], ' *[0-9]{{1,9}} *')", (1, 5, 6))})
+                    WHEN false IN ({each(_IS_NUMBER, (1, 5, 6))})
                     THEN 'bad_number'
                     ELSE 'ok' END AS status
         FROM split
@@ -40,7 +42,8 @@ COVERED_COMBINE_RESULTS = f"""
 
 DRAFT_BOARD = """
     SELECT row_no,
-           row_number() OVER (ORDER BY year DESC NULLS LAST, round NULLS LAST, pick NULLS LAST, row_no) - 1
+           row_number() OVER (
+               ORDER BY year DESC NULLS LAST, round NULLS LAST, pick NULLS LAST, row_no) - 1
                AS board_index,
            year, round, pick, team, player
     FROM drafts

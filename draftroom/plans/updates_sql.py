@@ -12,7 +12,8 @@ PROSPECT_CHANGES = f"""
     later AS ({PROSPECT_TABLE}),
     changes AS (
         SELECT *, CASE WHEN prospect_id NOT IN (SELECT prospect_id FROM earlier) THEN 'insert'
-                       WHEN prospect_id IN (SELECT prospect_id FROM (FROM later EXCEPT FROM earlier)) THEN 'update'
+                       WHEN prospect_id IN (SELECT prospect_id FROM (FROM later EXCEPT FROM earlier))
+                       THEN 'update'
                        ELSE 'same' END AS change
         FROM later
         UNION ALL
@@ -21,6 +22,8 @@ PROSPECT_CHANGES = f"""
     SELECT prospect_id, change, player_key, year, round, combine_participant, weight FROM changes
 """
 
+_CHANGED = "(patch.{0} IS NOT NULL AND patch.{0} IS DISTINCT FROM base.{0})::INTEGER"
+
 RETESTED_MEASUREMENTS = f"""
     WITH base AS ({FIRST_MEASUREMENTS}),
     patch AS (
@@ -30,8 +33,6 @@ RETESTED_MEASUREMENTS = f"""
     )
     SELECT base.player_key, base.row_no, patch.row_no AS patch_row_no,
            {each("coalesce(patch.{0}, base.{0}) AS {0}", MEASUREMENTS)},
-           list_sum([
-               {each("(patch.{0} IS NOT NULL AND patch.{0} IS DISTINCT FROM base.{0})::INTEGER", MEASUREMENTS)}
-           ])::INTEGER AS n_changed
+           list_sum([{each(_CHANGED, MEASUREMENTS)}])::INTEGER AS n_changed
     FROM base LEFT JOIN patch ON patch.player_key = base.player_key
 """

@@ -88,16 +88,9 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The tables have the same columns, types and rows, up to row order and rounding noise."""
-    assert [(c.name, _kind(c.type)) for c in actual.schema] == [
-        (c.name, _kind(c.type)) for c in expected.schema
-    ], (
-        f"{actual.schema.types} named {actual.column_names}, expected {expected.schema.types} named {expected.column_names}"
-    )
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    found, wanted = (
-        sorted(zip(*table.to_pydict().values()), key=_sort_key) for table in (actual, expected)
-    )
-    for row, other in zip(found, wanted):
+    for row, other in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert _close(row, other), f"{row}, expected {other}"
 
 
@@ -123,8 +116,15 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def _kind(data_type: pa.DataType) -> str:
-    return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
+def _columns(table: pa.Table) -> list[str]:
+    return [
+        f"{name} list of {kind.value_type}" if pa.types.is_list(kind) else f"{name} {kind}"
+        for name, kind in zip(table.column_names, table.schema.types)
+    ]
+
+
+def _sorted_rows(table: pa.Table) -> list[tuple]:
+    return sorted(zip(*table.to_pydict().values()), key=_sort_key)
 
 
 def _sort_key(row: tuple) -> list:

@@ -306,22 +306,11 @@ def test_a_result_is_linked_by_the_strictest_rule_that_finds_a_career(spark):
         for code, rule in enumerate(rules[family:])
     ]
     results = [(n, "aj", f"n{n % 8}", "CB", 2010, "North", 1 if n < 8 else None) for n in range(10)]
-    described = "position string, year int"
+    person = "first_name string, last_name string, position string, year int"
+    result_rows = small_frame(spark, results, f"row_no int, {person}, college string, round int")
+    profile_rows = small_frame(spark, profiles, f"player_code int, {person}, team_name string")
     links = linking.link_results(
-        linking.comparable_results(
-            small_frame(
-                spark,
-                results,
-                f"row_no int, firstname string, lastname string, {described}, college string, round int",
-            )
-        ),
-        linking.comparable_careers(
-            small_frame(
-                spark,
-                profiles,
-                f"player_code int, first_name string, last_name string, {described}, team_name string",
-            )
-        ),
+        linking.comparable_results(result_rows), linking.comparable_careers(profile_rows)
     )
     expected = [(family, 10 * family, rule) for family, rule in enumerate(rules)]
     expected += [(7, None, None), (8, 0, 1), (9, None, None)]
@@ -393,7 +382,8 @@ class TestEstimates:
 
     def test_common_names_are_all_found(self, spark, data_dir):
         exact = """
-            SELECT replace(lower(first_name), '.', '') AS given, replace(lower(last_name), '.', '') AS family, count(*) AS n
+            SELECT replace(lower(first_name), '.', '') AS given,
+                   replace(lower(last_name), '.', '') AS family, count(*) AS n
             FROM rosters WHERE given IS NOT NULL AND family IS NOT NULL GROUP BY ALL
         """
         true = {

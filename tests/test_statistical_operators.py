@@ -256,7 +256,8 @@ def test_roc_area_counts_ties_as_half(spark):
 
 def test_frequent_values_stand_out_from_more_rare_ones_than_the_sketch_holds(spark):
     df = spark.range(60_000).selectExpr(
-        "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 93 = 1 THEN -2 WHEN id % 210 = 2 THEN -3 ELSE id END AS v"
+        "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 93 = 1 THEN -2 "
+        "WHEN id % 210 = 2 THEN -3 ELSE id END AS v"
     )
     assert dict(rows_of(frequent_values(df, ["v"], 0.01))) == pytest.approx(
         {-1: 20_000, -2: 646}, abs=150

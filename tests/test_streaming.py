@@ -94,9 +94,11 @@ def test_first_combines(spark, awkward_dir, replay, target):
         lambda combines: track_first_combines(spark, combines, target, ONE_FILE), "combines"
     )
     expected = f"""
-        SELECT player_key, row_no, n_seen, * EXCLUDE (player_key, row_no, n_seen, url, combine_participant)
+        SELECT player_key, row_no, n_seen,
+               * EXCLUDE (player_key, row_no, n_seen, url, combine_participant)
         FROM ({prospects_sql.FIRST_MEASUREMENTS})
-        JOIN (SELECT player_key, count(*) AS n_seen FROM ({prospects_sql.keyed("combines")}) GROUP BY ALL)
+        JOIN (SELECT player_key, count(*) AS n_seen
+              FROM ({prospects_sql.keyed("combines")}) GROUP BY ALL)
         USING (player_key)
     """
     assert_same_rows(firsts.toArrow(), run_sql(expected, awkward_dir))
@@ -107,7 +109,8 @@ def test_college_stats(spark, awkward_dir, replay, target):
         lambda stats: track_college_stats(spark, stats, target, ONE_FILE), "college_stats"
     )
     expected = f"""
-        SELECT url AS player_key, replace(stat, '.', '_') AS metric, coalesce(max(value), 0) AS value
+        SELECT url AS player_key, replace(stat, '.', '_') AS metric,
+               coalesce(max(value), 0) AS value
         FROM ({prospects_sql.cleaned("college_stats")}) WHERE url || stat IS NOT NULL GROUP BY ALL
     """
     assert_same_rows(greatest.toArrow(), run_sql(expected, awkward_dir))
