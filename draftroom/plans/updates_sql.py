@@ -10,10 +10,10 @@ _NEWEST_YEAR = (
 PROSPECT_CHANGES = f"""
     WITH earlier AS ({prospects(f"year IS DISTINCT FROM {_NEWEST_YEAR} OR year IS NULL")}),
     later AS ({PROSPECT_TABLE}),
+    differing AS (FROM later EXCEPT FROM earlier),
     changes AS (
         SELECT *, CASE WHEN prospect_id NOT IN (SELECT prospect_id FROM earlier) THEN 'insert'
-                       WHEN prospect_id IN (SELECT prospect_id FROM (FROM later EXCEPT FROM earlier))
-                       THEN 'update'
+                       WHEN prospect_id IN (SELECT prospect_id FROM differing) THEN 'update'
                        ELSE 'same' END AS change
         FROM later
         UNION ALL
