@@ -3,9 +3,9 @@
 No side is hinted: Spark broadcasts one only after checking its size. When both are large, adaptive
 execution splits a hot key's rows among many tasks, but only if both sides come straight from a
 shuffle. A lookup table that was just aggregated by the key is already in place, gets no shuffle,
-and so would switch the splitting off. These joins therefore also match on a hash of the key, which
-gives both sides a shuffle of their own, and lets the sort compare numbers instead of long URLs that
-all begin alike.
+and so would switch the splitting off. The one-sided joins therefore also match on a hash of the
+key, which gives both sides a shuffle of their own, and lets the sort compare numbers instead of
+long URLs that all begin alike.
 """
 
 from collections.abc import Sequence
@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from draftroom.functions.wide import quoted
 from draftroom.operators.cleaning import coalesce_columns, rename_columns
-from draftroom.operators.reshape import union_by_name
 
 _KEY_HASH = "_key_hash"
+_SALT = "_salt"
+
+# The number of parts into which salting divides a hot key.
+_SALTS = 4096
 
 
 def lookup(
@@ -36,15 +39,22 @@ def lookup(
 
 
 def outer_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], suffix: str = "_other"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, suffix: str = "_other"
 ) -> DataFrame:
     """A full outer join: `lookup`, plus the rows of `table` that nothing refers to.
 
-    Spark can neither broadcast nor split a full outer join, but it can do both for these two
-    halves. Scans both inputs twice.
+    Spark cannot split a hot key in a full outer join, so the rows are salted by their `row_id`. A
+    row of `table` is copied only for the salts that its key has, which is once for most keys. Scans
+    `rows` twice.
     """
-    table = _without_clashes(table, rows, keys, suffix)
-    return union_by_name(lookup(rows, table, keys), unmatched(table, rows, keys))
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(row_id), F.lit(_SALTS)))
+    salts_in_use = salted.groupBy(*keys).agg(F.collect_set(_SALT).alias(_SALT))
+    copies = (
+        _without_clashes(table, rows, keys, suffix)
+        .join(salts_in_use, list(keys), "left")
+        .withColumn(_SALT, F.explode_outer(_SALT))
+    )
+    return salted.join(copies, [_SALT, *keys], "full").drop(_SALT)
 
 
 def matched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -110,12 +110,14 @@ def fold_seasons(games: DataFrame, totals: StoredTable) -> DataFrame:
     Each season is committed together with its year. Seasons that the table already holds are passed
     over, so the same call resumes a stopped run.
     """
-    for season in sorted(set(distinct_values(games, "year")) - set(totals.marks())):
-        so_far = totals.read() if totals.exists() else None
+    held = set(totals.marks())
+    so_far = totals.read() if totals.exists() else None
+    for season in sorted(set(distinct_values(games, "year")) - held):
         played = games.where(F.col("year") == season)
         folded = fold_totals(so_far, played, ["player_code"], GAME_MEASURES, "year")
-        totals.replace(folded, marks=[*totals.marks(), season])
-    return totals.read() if totals.exists() else totals.create(career_totals(games))
+        held.add(season)
+        so_far = totals.replace(folded, marks=list(held))
+    return totals.create(career_totals(games)) if so_far is None else so_far
 
 
 def career_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

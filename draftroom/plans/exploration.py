@@ -20,7 +20,6 @@ from draftroom.plans.prospects import (
     read_college_stats,
     read_combines,
     read_drafts,
-    with_college_metrics,
 )
 from draftroom.session import concurrently, map_concurrently
 from draftroom.sources.store import store
@@ -47,7 +46,7 @@ def write_source_report(spark: SparkSession, sources: ProspectSources, report: s
         lambda: materialize(read_combines(spark, sources.combines)),
         lambda: materialize(read_college_stats(spark, sources.college_stats, COLLEGE_METRICS)),
     )
-    prospects = materialize(with_college_metrics(merge_prospects(drafts, combines), stats))
+    prospects = materialize(merge_prospects(drafts, combines, stats))
     datasets = {
         "load_drafts": drafts,
         "load_combines": combines,

@@ -15,7 +15,7 @@ from draftroom.football import MEASUREMENTS, MODEL_METRICS, UNDRAFTED
 from draftroom.functions.text import fallback_key, metric_name, tagged_id
 from draftroom.operators.cleaning import coalesce_columns, missing_to_null
 from draftroom.operators.dedup import keep_first
-from draftroom.operators.joins import lookup, outer_lookup
+from draftroom.operators.joins import outer_lookup
 from draftroom.operators.reshape import pivot_max
 from draftroom.session import concurrently
 from draftroom.sources import schemas
@@ -27,6 +27,7 @@ from draftroom.workspace import new_folder
 _SHARED = ("year", "player", "college", "pos")
 
 _DRAFT_COLUMNS = ("year", "round", "pick", "team", "player", "college", "pos", "age")
+_COMBINE_COLUMNS = (*MEASUREMENTS, "combine_participant")
 
 # What stands in for a missing pick or combine row.
 _DEFAULTS = {"round": UNDRAFTED, "pick": 0, "team": "Unknown", "combine_participant": 0}
@@ -99,29 +100,30 @@ def read_keyed_rows(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [with_player_key(rows) for rows in read_tables(spark, data_dir, "drafts", "combines")]
 
 
-def merge_prospects(drafts: DataFrame, measurements: DataFrame) -> DataFrame:
-    """Pair keyed picks with first measurements. A measured player without a pick is undrafted.
+def merge_prospects(
+    drafts: DataFrame, measurements: DataFrame, metrics: DataFrame | None = None
+) -> DataFrame:
+    """Pair keyed picks with first measurements, and add the model `metrics` if they are given.
 
-    Every keyed pick gives a row, even if a key repeats. Rows without a position are dropped.
+    Every keyed pick gives a row, even if a key repeats, and a measured player without a pick is
+    undrafted. Rows without a position, such as those of players known only from their statistics,
+    are dropped.
     """
+    players, metric_names = measurements, ()
+    if metrics is not None:
+        players, metric_names = measurements.join(metrics, "player_key", "full"), MODEL_METRICS
     picks = drafts.where("player_key IS NOT NULL")
-    paired = outer_lookup(picks, measurements, ["player_key"], suffix="_combine")
+    paired = outer_lookup(picks, players, ["player_key"], "row_no", suffix="_combine")
     prospect_id = F.coalesce(tagged_id("d", "row_no"), tagged_id("c", "row_no_combine"))
     return (
         coalesce_columns(paired, {name: (name, f"{name}_combine") for name in _SHARED})
         .where("pos IS NOT NULL")
         .withColumns({"prospect_id": prospect_id, "age": F.col("age").try_cast("int")})
-        .select("prospect_id", "player_key", *_DRAFT_COLUMNS, *MEASUREMENTS, "combine_participant")
-        .fillna(_DEFAULTS)
+        .select("prospect_id", "player_key", *_DRAFT_COLUMNS, *_COMBINE_COLUMNS, *metric_names)
+        .fillna(_DEFAULTS | dict.fromkeys(metric_names, 0.0))
     )
 
 
-def with_college_metrics(rows: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Add the model metrics by player key, with 0 for a player who has no statistics page."""
-    joined = lookup(rows, metrics, ["player_key"]).select(*rows.columns, *MODEL_METRICS)
-    return joined.fillna(0.0, subset=list(MODEL_METRICS))
-
-
 def build_prospects(spark: SparkSession, sources: ProspectSources) -> DataFrame:
     """The prospect table as one lazy plan over the sources."""
     drafts, measurements, metrics = concurrently(
@@ -130,7 +132,7 @@ def build_prospects(spark: SparkSession, sources: ProspectSources) -> DataFrame:
         partial(read_combines, spark, sources.combines),
         partial(read_model_metrics, spark, sources.college_stats),
     )
-    return with_college_metrics(merge_prospects(drafts, measurements), metrics)
+    return merge_prospects(drafts, measurements, metrics)
 
 
 def prospects_without_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

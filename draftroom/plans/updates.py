@@ -15,7 +15,6 @@ from draftroom.plans.prospects import (
     merge_prospects,
     read_keyed_rows,
     read_model_metrics,
-    with_college_metrics,
     with_player_key,
 )
 from draftroom.session import concurrently
@@ -65,8 +64,7 @@ class ProspectStore:
 
 
 def _rebuild(drafts: DataFrame, combines: DataFrame, metrics: DataFrame) -> DataFrame:
-    merged = merge_prospects(drafts.distinct(), first_measurements(combines))
-    return with_college_metrics(merged, metrics)
+    return merge_prospects(drafts.distinct(), first_measurements(combines), metrics)
 
 
 def refresh_prospect_table(

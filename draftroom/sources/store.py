@@ -10,7 +10,7 @@ writes to a table at a time.
 import threading
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +36,20 @@ class _Commit:
     """The table's folders. Those after the first hold upserts by `keys`, or else appended rows."""
 
     schema: dict
-    layers: list[str]
+    layers: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     marks: list[int] = field(default_factory=list)
+    partitioned: bool = False
+
+    def adding(
+        self, layer: str, partition_by: Sequence[str] = (), marks: Sequence[int] = ()
+    ) -> "_Commit":
+        return replace(
+            self,
+            layers=[*self.layers, layer],
+            marks=sorted({*self.marks, *marks}),
+            partitioned=self.partitioned or bool(partition_by),
+        )
 
 
 class StoredTable:
@@ -79,16 +90,17 @@ class StoredTable:
     ) -> DataFrame:
         """Make `rows`, which may be computed from this table, its whole content."""
         layer = self._write_layer(rows, partition_by)
-        return self._publish(_Commit(rows.schema.jsonValue(), [layer], marks=sorted(marks)))
+        return self._publish(_Commit(rows.schema.jsonValue()).adding(layer, partition_by, marks))
 
-    def append(self, rows: DataFrame, *, marks: Sequence[int] = ()) -> DataFrame:
+    def append(
+        self, rows: DataFrame, *, partition_by: Sequence[str] = (), marks: Sequence[int] = ()
+    ) -> DataFrame:
         """Add `rows`. Several threads may append through one object at once."""
-        layer = self._write_layer(rows)
+        layer = self._write_layer(rows, partition_by)
         with self._committing:
-            last = self._last_commit() or _Commit(rows.schema.jsonValue(), [])
+            last = self._last_commit() or _Commit(rows.schema.jsonValue())
             self._require_same_shape(last, rows, keys=[])
-            marks = sorted({*last.marks, *marks})
-            return self._publish(_Commit(last.schema, [*last.layers, layer], marks=marks))
+            return self._publish(last.adding(layer, partition_by, marks))
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], *, deletes: DataFrame | None = None
@@ -104,21 +116,23 @@ class StoredTable:
         changes = rows.withColumn(_DELETED, F.lit(False))
         if deletes is not None:
             changes = union_by_name(changes, deletes.select(*keys, F.lit(True).alias(_DELETED)))
-        layers = [*last.layers, self._write_layer(changes)]
-        merged = _Commit(last.schema, layers, list(keys), last.marks)
+        merged = replace(last, keys=list(keys)).adding(self._write_layer(changes))
         if len(last.layers) > _MAX_UPSERT_LAYERS:
             return self.replace(self._rows(merged), marks=last.marks)
         return self._publish(merged)
 
     def _rows(self, commit: _Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema).toNullable()
-        first, *later = (f"{self.path}/{layer}" for layer in commit.layers)
-        base = self._spark.read.schema(schema).parquet(first).to(schema)
-        if not later:
-            return base
+        reader = self._spark.read.schema(schema)
+        folders = [f"{self.path}/{layer}" for layer in commit.layers]
         if not commit.keys:
-            return base.union(self._spark.read.schema(schema).parquet(*later))
+            # One scan can find partition folders under only one root.
+            scans = (
+                map(reader.parquet, folders) if commit.partitioned else [reader.parquet(*folders)]
+            )
+            return union_by_name(*scans).to(schema)
 
+        base, later = reader.parquet(folders[0]), folders[1:]
         flagged = self._spark.read.schema(StructType(list(schema)).add(_DELETED, "boolean"))
         changes = union_by_name(
             *(flagged.parquet(path).withColumn(_LAYER, F.lit(n)) for n, path in enumerate(later))

@@ -7,13 +7,13 @@ them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftroom.football import MEASUREMENTS
-from draftroom.operators.joins import matched
+from draftroom.football import MEASUREMENTS, MODEL_METRICS
+from draftroom.operators.joins import lookup, matched
 from draftroom.operators.reshape import union_by_name
 from draftroom.operators.rollup import group_max
 from draftroom.plans.features import with_traits
 from draftroom.plans.forecasting import RoundModel
-from draftroom.plans.prospects import college_cells, with_college_metrics, with_player_key
+from draftroom.plans.prospects import college_cells, with_player_key
 from draftroom.plans.updates import ProspectStore
 from draftroom.sources import schemas
 from draftroom.sources.store import StoredTable
@@ -107,6 +107,7 @@ def score_arrivals(
 
     def score(batch: DataFrame) -> DataFrame:
         needed = matched(metrics, batch, ["player_key"])
-        return model.score(with_college_metrics(batch, needed), ["row_no", "player_key"])
+        players = lookup(batch, needed, ["player_key"]).fillna(0.0, list(MODEL_METRICS))
+        return model.score(players, ["row_no", "player_key"])
 
     return append_stream(arrivals, StoredTable(spark, f"{target}/combine_scores"), pace, score)

@@ -1,10 +1,12 @@
 """The properties of plans that matter on a cluster and that results alone do not show."""
 
 import re
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from draftroom.operators.joins import lookup, outer_lookup, unmatched, with_group_size
+from draftroom.operators.joins import lookup, matched, outer_lookup, unmatched, with_group_size
 from draftroom.operators.linkage import Rule, cascade_link
 from draftroom.plans import careers, linking, prospects, quality, seasons, staging
 from draftroom.plans.prospects import ProspectSources
@@ -23,22 +25,24 @@ def lazy_prospects(spark, data_dir):
     return prospects.build_prospects(spark, ProspectSources.in_folder(spark, data_dir))
 
 
-@pytest.mark.parametrize(
-    "join",
-    [
-        lookup,
-        outer_lookup,
-        unmatched,
-        lambda rows, table, keys: with_group_size(rows, table, keys, "n"),
-    ],
-    ids=["lookup", "outer_lookup", "unmatched", "with_group_size"],
-)
-def test_a_key_with_a_third_of_the_rows_is_split_among_tasks(spark, join):
-    rows = spark.range(30_000, numPartitions=8).selectExpr(
-        "IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS filler"
-    )
+@pytest.fixture
+def skewed(spark):
+    """A third of these rows share one key."""
+    columns = ("id", "IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS filler")
+    return spark.range(30_000, numPartitions=8).selectExpr(*columns)
+
+
+@pytest.mark.parametrize("join", [lookup, matched, unmatched, partial(with_group_size, name="n")])
+def test_adaptive_execution_can_split_a_hot_key(spark, skewed, join):
+    with settings(spark, AS_IF_LARGE):
+        assert "skew=true" in executed_plan(join(skewed, skewed.groupBy("key").count(), ["key"]))
+
+
+def test_salting_spreads_the_hot_key_of_an_outer_join(spark, skewed):
     with settings(spark, AS_IF_LARGE):
-        assert "skew=true" in executed_plan(join(rows, rows.groupBy("key").count(), ["key"]))
+        joined = outer_lookup(skewed, skewed.groupBy("key").count(), ["key"], "id")
+        per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 30_000 and max(per_task) < 2_500
 
 
 def test_linking_a_very_common_name_does_not_pair_its_bearers(spark):

@@ -91,7 +91,7 @@ def test_top_rows_are_numbered_in_order(spark):
 def test_outer_lookup_equals_a_full_outer_join(spark):
     rows = small_frame(spark, [("a", 1), ("a", 2), ("b", 3), (None, 4)], "key string, x int")
     table = small_frame(spark, [("a", 10), ("c", 30), (None, 40)], "key string, x int")
-    joined = outer_lookup(rows, table, ["key"], suffix="_y")
+    joined = outer_lookup(rows, table, ["key"], "x", suffix="_y")
     assert joined.columns == ["key", "x", "x_y"]
     assert rows_of(joined) == rows_of(rows.join(table, "key", "full"))
     assert rows_of(unmatched(rows, table, ["key"])) == [(None, 4), ("b", 3)]
