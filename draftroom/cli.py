@@ -14,7 +14,8 @@ from draftroom.plans import careers, exploration, forecasting, players, prospect
 from draftroom.plans.features import traits_in_folder
 from draftroom.plans.linking import read_link_careers
 from draftroom.session import build_session
-from draftroom.sources.store import store
+from draftroom.sources.database import Database
+from draftroom.sources.store import StoredTable, store
 from draftroom.sources.tables import locate, read_table
 from draftroom.streaming import careers as career_streams
 from draftroom.streaming import prospects as prospect_streams
@@ -44,6 +45,8 @@ _OPTIONS = {
     "year": {"type": int},
     "before": {"type": int, "help": "first draft year to leave out"},
     "resume": {"action": "store_true", "help": "load only what is not stored yet"},
+    "replace": {"action": "store_true", "help": "replace the table if it exists"},
+    "split_by": {"help": "integer column by whose ranges tasks share the reading"},
     "test_share": {"type": float},
     "seed": {"type": int},
     "files_per_batch": {"type": int},
@@ -88,6 +91,19 @@ def stage_combine(
     return staging.stage_combine(spark, combine_file, draft_list, target)
 
 
+def to_database(
+    spark: SparkSession, stored_table: str, sql_table: str, replace: bool = False
+) -> None:
+    """Copy a stored table into the configured SQL database."""
+    rows = StoredTable(spark, stored_table).read()
+    Database.from_settings(spark).write(rows, sql_table, replace=replace)
+
+
+def from_database(spark: SparkSession, sql_table: str, split_by: str, target: str) -> DataFrame:
+    """Store a table of the configured SQL database under the same name."""
+    return store(Database.from_settings(spark).read(sql_table, split_by), target, sql_table)
+
+
 def build_careers(
     spark: SparkSession, data: str, target: str, years: list[int] | None = None
 ) -> DataFrame:
@@ -195,8 +211,20 @@ def stream(
 
 
 _COMMANDS = (
-    *(query, stage_seasons, stage_games, stage_combine, build_careers, build_players),
-    *(build_prospects, explore, forecast, train, score, stream),
+    query,
+    stage_seasons,
+    stage_games,
+    stage_combine,
+    to_database,
+    from_database,
+    build_careers,
+    build_players,
+    build_prospects,
+    explore,
+    forecast,
+    train,
+    score,
+    stream,
 )
 
 

@@ -24,6 +24,8 @@ def top_rows(
     df: DataFrame, order: Sequence[Column | str], k: int, place: str = "place"
 ) -> DataFrame:
     """The first `k` rows of the whole table in `order`, numbered from 1."""
+    # Each task keeps its own first k, and only the k rows that remain of those are brought
+    # together.
     best = df.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
     return best.withColumn(place, (F.monotonically_increasing_id() + 1).cast("int"))
 

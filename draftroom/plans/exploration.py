@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from draftroom.football import COLLEGE_METRICS, DRILLS, GAME_MEASURES, MODEL_METRICS
 from draftroom.operators.correlation import correlations, in_both_orders, strongest_pairs
-from draftroom.operators.distributions import histograms
+from draftroom.operators.distributions import histograms, kernel_densities
 from draftroom.operators.profiling import count_values, profile_columns
 from draftroom.operators.reshape import union_by_name
 from draftroom.operators.selection import prune_correlated
@@ -21,6 +21,7 @@ from draftroom.plans.prospects import (
     read_combines,
     read_drafts,
 )
+from draftroom.plans.scoring import ROUND_GRID
 from draftroom.session import concurrently, map_concurrently
 from draftroom.sources.store import store
 from draftroom.sources.tables import locate, read_table
@@ -38,7 +39,7 @@ def write_source_report(spark: SparkSession, sources: ProspectSources, report: s
     """Profile the loaded sources and the prospect table into the folder `report`.
 
     The report also holds a preview of each dataset, the prospect table's correlations and their
-    strongest pairs, and the histogram of the draft round. Returns the profile.
+    strongest pairs, and the histogram and density of the draft round. Returns the profile.
     """
     drafts, combines, stats = concurrently(
         spark,
@@ -68,10 +69,13 @@ def write_source_report(spark: SparkSession, sources: ProspectSources, report: s
         of_result = F.col("column_a").isin(*DRAFT_RESULTS) | F.col("column_b").isin(*DRAFT_RESULTS)
         store(strongest_pairs(matrix.where(~of_result)), report, "strongest_pairs")
 
-    def write_histogram() -> None:
-        store(histograms(prospects, ["round"]), report, "round_histogram")
-
-    profile, *_ = concurrently(spark, write_profile, write_correlations, write_histogram)
+    profile, *_ = concurrently(
+        spark,
+        write_profile,
+        write_correlations,
+        lambda: store(histograms(prospects, ["round"]), report, "round_histogram"),
+        lambda: store(kernel_densities(prospects, ["round"], ROUND_GRID), report, "round_density"),
+    )
     return profile
 
 

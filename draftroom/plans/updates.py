@@ -20,7 +20,7 @@ from draftroom.plans.prospects import (
 from draftroom.session import concurrently
 from draftroom.sources.store import StoredTable
 from draftroom.sources.tables import locate, read_table
-from draftroom.workspace import materialize, new_folder
+from draftroom.workspace import materialize, materialized, new_folder
 
 
 class ProspectStore:
@@ -52,15 +52,16 @@ class ProspectStore:
         if not self.table.exists():
             return self.table.create(_rebuild(all_drafts, all_combines, metrics))
 
-        keys = materialize(union_by_name(drafts, combines).select("player_key").distinct())
-        touched = partial(matched, others=keys, keys=["player_key"])
-        rebuilt = _rebuild(touched(all_drafts), touched(all_combines), touched(metrics))
-        compared = diff_tables(touched(self.table.read()), rebuilt, ["prospect_id"])
-        changes = materialize(compared.where("change <> 'same'"))
+        with materialized(union_by_name(drafts, combines).select("player_key").distinct()) as keys:
+            touched = partial(matched, others=keys, keys=["player_key"])
+            rebuilt = _rebuild(touched(all_drafts), touched(all_combines), touched(metrics))
+            return self._apply(diff_tables(touched(self.table.read()), rebuilt, ["prospect_id"]))
+
+    def _apply(self, compared: DataFrame) -> DataFrame:
         gone = F.col("change") == "delete"
-        return self.table.upsert(
-            changes.where(~gone).drop("change"), ["prospect_id"], deletes=changes.where(gone)
-        )
+        with materialized(compared.where("change <> 'same'")) as changes:
+            upserts = changes.where(~gone).drop("change")
+            return self.table.upsert(upserts, ["prospect_id"], deletes=changes.where(gone))
 
 
 def _rebuild(drafts: DataFrame, combines: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ CREDENTIAL_SETTINGS = {
     "password": "spark.draftroom.jdbc.password",
 }
 
-_IN_PROCESS_URL = "jdbc:derby:memory:draftroom;create=true"
 _LOAD_ATTEMPTS = 3
 
 
@@ -36,8 +35,8 @@ class Database:
     def from_settings(cls, spark: SparkSession) -> "Database":
         """The database that the session's settings name.
 
-        A local session that names none gets an in-memory Derby database, which only its own process
-        sees.
+        A local session that names none gets a new in-memory Derby database, which only its own
+        process sees.
         """
         url = spark.conf.get(URL_SETTING, None)
         if url:
@@ -51,7 +50,7 @@ class Database:
         spark._jvm.System.setProperty(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
         )
-        return cls(spark, _IN_PROCESS_URL)
+        return cls(spark, f"jdbc:derby:memory:draftroom_{uuid.uuid4().hex};create=true")
 
     def has_table(self, table: str) -> bool:
         with self._transaction() as connection:

@@ -2,9 +2,8 @@
 
 Spark's overwrite mode deletes a table before it writes the new one, so a stopped job leaves
 nothing, and a job cannot replace a table that it reads. Here every write goes to a new Parquet
-folder, and a small commit file then names the folders that make up the table. Nothing is deleted:
-folders that no recent commit names are left to the storage's retention rules. One application
-writes to a table at a time.
+folder, and a small commit file then names the folders that make up the table. Nothing is deleted,
+so readers are never disturbed. One application writes to a table at a time.
 """
 
 import threading
@@ -18,10 +17,12 @@ from pyspark.sql.types import StructType
 
 from draftroom.operators.dedup import keep_last
 from draftroom.operators.reshape import union_by_name
+from draftroom.sources.locations import Location
 from draftroom.sources.versions import CommitLog
 
 _DELETED = "_deleted"
 _LAYER = "_layer"
+_LAYER_PREFIX = "rows-"
 
 # After this many upserts the next one rewrites the table, so readers have little to merge.
 _MAX_UPSERT_LAYERS = 8
@@ -79,6 +80,17 @@ class StoredTable:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         return self._rows(commit)
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of earlier versions and failed writes, for a clean-up job to remove.
+
+        Ask only while nothing writes to the table: an unfinished write looks like a failed one.
+        """
+        commit = self._last_commit()
+        unused = set(Location(self._spark, self.path).children()) - set(
+            commit.layers if commit else ()
+        )
+        return [f"{self.path}/{name}" for name in sorted(unused) if name.startswith(_LAYER_PREFIX)]
+
     def create(self, rows: DataFrame) -> DataFrame:
         """Store `rows` as a new table, or fail without a change if there is one."""
         if self.exists():
@@ -151,7 +163,7 @@ class StoredTable:
             raise ValueError(f"{self.path} is merged by the keys {last.keys}, not {keys}")
 
     def _write_layer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        layer = f"rows-{uuid.uuid4().hex}"
+        layer = _LAYER_PREFIX + uuid.uuid4().hex
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{layer}")
         return layer
 

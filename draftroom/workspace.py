@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +42,19 @@ def materialize(df: DataFrame) -> DataFrame:
     Readers get column pruning and a true size, from which Spark decides whether a join side is
     small enough to broadcast. The scratch table is removed when the application ends.
     """
-    spark = df.sparkSession
-    scratch = new_folder(spark, "scratch")
-    df.write.parquet(scratch)
-    made = Location(spark, scratch)
-    made.file_system.deleteOnExit(made.hadoop_path)
-    return spark.read.schema(df.schema).parquet(scratch)
+    table, folder = _write_scratch(df)
+    folder.file_system.deleteOnExit(folder.hadoop_path)
+    return table
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, for work that a stream repeats without end."""
+    table, folder = _write_scratch(df)
+    try:
+        yield table
+    finally:
+        folder.file_system.delete(folder.hadoop_path, True)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -62,3 +70,11 @@ def small_frame(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _write_scratch(df: DataFrame) -> tuple[DataFrame, Location]:
+    """Write `df` to a folder that did not exist before, and so holds nothing else."""
+    spark = df.sparkSession
+    path = new_folder(spark, "scratch")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), Location(spark, path)

@@ -3,7 +3,7 @@
 import csv
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from draftroom.session import map_concurrently
 from draftroom.sources.schemas import BY_TABLE, ROW_NO
 from draftroom.sources.store import StoredTable
 
@@ -94,6 +95,20 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert _close(row, other), f"{row}, expected {other}"
 
 
+def assert_equals_sql(
+    spark: SparkSession, query: Callable[..., DataFrame], sql: str, data_dirs: Iterable[str]
+) -> None:
+    """The query returns what the SQL does, on each of the data folders."""
+
+    def compare(data_dir: str) -> None:
+        try:
+            assert_same_rows(query(spark, data_dir).toArrow(), run_sql(sql, data_dir))
+        except Exception as error:
+            raise AssertionError(f"the query failed on {data_dir}") from error
+
+    map_concurrently(spark, compare, data_dirs)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

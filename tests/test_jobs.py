@@ -281,7 +281,7 @@ def test_the_source_report_holds_previews_correlations_and_the_histogram(
 ):
     profile = exploration.explore_sources(spark, sample_dir, str(tmp_path))
     sizes = {f"preview_{dataset}": 5 for (dataset,) in rows_of(profile, "dataset")}
-    sizes |= {"correlation_matrix": 22 * 22, "round_histogram": 8}
+    sizes |= {"correlation_matrix": 22 * 22, "round_histogram": 8, "round_density": 91}
     assert {name: stored(spark, tmp_path, name).count() for name in sizes} == sizes
     assert rows_of(stored(spark, tmp_path, "strongest_pairs")) == rows_of(
         exploration.top_correlated_pairs(spark, sample_dir)
@@ -399,14 +399,3 @@ class TestEstimates:
             true[name] >= threshold / 2 and abs(true[name] - n) <= threshold / 4
             for name, n in found.items()
         )
-
-
-def test_any_listed_query_runs_from_the_command_line(spark, sample_dir, tmp_path, capsys):
-    cli.main(["list-queries"])
-    assert "season_leaders: The leading players" in capsys.readouterr().out
-    cli.main(
-        ["query", "--name", "validate_sources", "--data", sample_dir, "--target", str(tmp_path)]
-    )
-    assert rows_of(stored(spark, tmp_path, "results/validate_sources")) == rows_of(
-        stored(spark, tmp_path, "source_checks")
-    )

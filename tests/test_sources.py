@@ -1,6 +1,7 @@
 import csv
 import gzip
 import math
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +11,7 @@ from draftroom import workspace
 from draftroom.sources import csv_files, database, schemas
 from draftroom.sources.csv_files import read_csv
 from draftroom.sources.database import Database
+from draftroom.sources.locations import Location
 from draftroom.sources.store import AlreadyStored, StoredTable
 from draftroom.sources.tables import conform, read_source, read_table
 from draftroom.sources.versions import current_version, new_version
@@ -141,6 +143,13 @@ class TestStoredTable:
                 write(broken)
         assert rows_of(table.read()) == [(1, "a"), (2, "b")]
 
+    def test_only_folders_that_are_no_longer_read_are_obsolete(self, table):
+        earlier_files = table.append(table.read()).inputFiles()
+        assert table.obsolete_folders() == []
+        table.replace(table.read())
+        obsolete = {Path(folder).name for folder in table.obsolete_folders()}
+        assert obsolete == {Path(file).parent.name for file in earlier_files}
+
     def test_upserts_and_deletes_hold_through_a_rewrite(self, spark, table):
         expected = {1: "a", 2: "b"}
         for step in range(11):
@@ -235,6 +244,12 @@ class TestSharedFolder:
                 files = workspace.materialize(spark.range(3)).inputFiles()
         assert files and all(str(tmp_path) in file for file in files)
 
+    def test_a_block_removes_its_scratch_table(self, spark):
+        with workspace.materialized(spark.range(3)) as table:
+            file = Location(spark, table.inputFiles()[0])
+            assert file.exists() and table.count() == 3
+        assert not file.exists()
+
     def test_a_cluster_never_falls_back_to_local_storage(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         cluster = SimpleNamespace(sparkContext=context, conf={})
