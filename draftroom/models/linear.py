@@ -41,7 +41,7 @@ def fit_logistic(training: TrainingSet, c: float = 1.0) -> Classifier:
     logistic = LogisticRegression(
         regParam=per_row_penalty(training, c), standardization=False, maxIter=300
     )
-    return Classifier.fit(logistic, training)
+    return Classifier.fit(logistic, training.for_gradients())
 
 
 def fit_naive_bayes(training: TrainingSet) -> Classifier:

@@ -84,7 +84,7 @@ def fit_svm(
     lift = FourierFeatures.draw(
         len(training.features), gamma or 1 / len(training.features), waves, seed
     )
-    lifted = training.rows.withColumn(
+    lifted = training.for_gradients().rows.withColumn(
         "features", array_to_vector(_map_arrays(lift, vector_to_array(F.col("features"))))
     )
 

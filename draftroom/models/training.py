@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
@@ -14,10 +14,13 @@ from draftroom.functions.categories import map_values
 from draftroom.functions.wide import as_array
 from draftroom.operators.reshape import distinct_values
 
-# Every task sends back a full set of statistics per iteration, so tiny tasks only add overhead.
 _ROWS_PER_TASK = 250_000
-_FEWEST_ROWS_PER_TASK = 4_000
-_TASKS_FOR_SMALL_SETS = 8
+
+# Trees also search for their splits in parallel, which pays even on a few rows.
+_FEWEST_TASKS = 8
+
+# A gradient over fewer rows than this takes less time than starting a task does.
+_FEWEST_ROWS_PER_GRADIENT = 8_000
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,11 @@ class TrainingSet:
         """The labels that occur, in order."""
         return distinct_values(self.rows, "label")
 
+    def for_gradients(self) -> "TrainingSet":
+        """The same rows without tiny tasks, for solvers that pass over them very many times."""
+        tasks = self.size // _FEWEST_ROWS_PER_GRADIENT + 1
+        return replace(self, rows=self.rows.coalesce(tasks))
+
     def indexed(self) -> DataFrame:
         """The rows with each label as its position in `classes`, as MLlib's classifiers expect."""
         positions = {label: float(position) for position, label in enumerate(self.classes)}
@@ -53,9 +61,8 @@ def training_set(
     is rerun.
     """
     size = rows.count()
-    small_tasks = min(_TASKS_FOR_SMALL_SETS, size // _FEWEST_ROWS_PER_TASK)
     cached = (
-        rows.repartition(max(1, small_tasks, math.ceil(size / _ROWS_PER_TASK)), row_id)
+        rows.repartition(max(_FEWEST_TASKS, math.ceil(size / _ROWS_PER_TASK)), row_id)
         .sortWithinPartitions(row_id)
         .select(F.col(label).alias("label"), array_to_vector(as_array(features)).alias("features"))
         .persist()

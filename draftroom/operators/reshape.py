@@ -23,10 +23,7 @@ def with_blank_row(df: DataFrame) -> DataFrame:
 
 
 def distinct_values(df: DataFrame, column: str) -> list:
-    """The sorted non-null values of a column that is about to become columns.
-
-    Too many are an error.
-    """
+    """The sorted non-null values of a column that must have few. Too many are an error."""
     found = df.select(quoted(column)).dropna().distinct().take(MAX_DISCOVERED_COLUMNS + 1)
     if len(found) > MAX_DISCOVERED_COLUMNS:
         raise ValueError(f"{column} has more than {MAX_DISCOVERED_COLUMNS} different values")

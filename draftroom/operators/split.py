@@ -52,9 +52,8 @@ class Split:
 
     def column(self) -> Column:
         """TEST or TRAIN, for the rows that the split was drawn from."""
-        return F.when(
-            _lot(self.row_id, self.seed) <= map_values(self.label, self.cutoffs), TEST
-        ).otherwise(TRAIN)
+        cutoff = map_values(self.label, self.cutoffs)
+        return F.when(_lot(self.row_id, self.seed) <= cutoff, TEST).otherwise(TRAIN)
 
 
 def share_out(sizes: Mapping[Any, int], test_share: float) -> dict[Any, int]:
@@ -75,6 +74,11 @@ def _lot(row_id: str, seed: int) -> Column:
 
 
 def _find_cutoffs(lots: DataFrame, quotas: Mapping[Any, int]) -> dict[Any, str]:
+    """Per class, a lot that exactly its quota of rows do not exceed.
+
+    A class's stem is how its cut-off is known to begin, and `wanted` how many of the lots with that
+    stem are still to be taken. A class is done once all of them are.
+    """
     cutoffs = {}
     wanted = {label: quota for label, quota in quotas.items() if quota}
     stems = dict.fromkeys(wanted, "")

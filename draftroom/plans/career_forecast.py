@@ -1,5 +1,7 @@
 """A second round forecast, from linked college careers instead of statistics pages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from draftroom.operators.split import IS_TEST, IS_TRAIN, Split
 from draftroom.plans.players import COMBINE_MEASUREMENTS, KEPT_MEASURES, build_players
 from draftroom.plans.preparation import SEED, TEST_SHARE
 from draftroom.plans.scoring import report_scores
+from draftroom.session import concurrently
 from draftroom.sources.store import store
 from draftroom.workspace import materialize, new_folder
 
@@ -31,24 +34,27 @@ def forecast_from_careers(
     complete = build_players(spark, data_dir).where(all_present(["player_code", "round"]))
     actual = F.when(F.col("round") == 0, UNDRAFTED).otherwise(F.col("round")).alias("actual")
     players = materialize(complete.select("row_no", "player_code", actual, "position", *_NUMBERS))
-    players = players.withColumn(
-        "split", Split.draw(players, "actual", "row_no", TEST_SHARE, SEED).column()
-    )
-
-    known = players.where(IS_TRAIN)
-    scaler, encoder = Scaler.learn(known, _NUMBERS), Encoder.learn(known, {"position": "position_"})
-    rows = encoder.apply(scaler.apply(players).fillna(0.0, subset=list(_NUMBERS)))
-    with training_set(
-        rows.where(IS_TRAIN), [*_NUMBERS, *encoder.names()], "actual", "row_no"
-    ) as training:
+    split = Split.draw(players, "actual", "row_no", TEST_SHARE, SEED)
+    rows, features = _prepare(players.withColumn("split", split.column()))
+    with training_set(rows.where(IS_TRAIN), features, "actual", "row_no") as training:
         forest = fit_forest_regressor(training, seed=SEED)
 
-    predictions = forest.predict(rows).select(
-        "row_no", "player_code", "split", "actual", "predicted"
-    )
-    stored = store(predictions, target, "career_forest_predictions")
+    columns = ["row_no", "player_code", "split", "actual", "predicted"]
+    stored = store(forest.predict(rows).select(columns), target, "career_forest_predictions")
     report_scores(regression_scores(stored.where(IS_TEST)), target, "career_forest")
     return stored
 
 
+def _prepare(players: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The players with filled numbers and position indicators, and the names of those features."""
+    training_rows = players.where(IS_TRAIN)
+    scaler, encoder = concurrently(
+        players.sparkSession,
+        partial(Scaler.learn, training_rows, _NUMBERS),
+        partial(Encoder.learn, training_rows, {"position": "position_"}),
+    )
+    filled = scaler.apply(players).fillna(0.0, subset=list(_NUMBERS))
+    return encoder.apply(filled), [*_NUMBERS, *encoder.names()]
+
+
 QUERIES = (forecast_from_careers,)

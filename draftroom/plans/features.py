@@ -22,7 +22,13 @@ from draftroom.operators.impute import fill_from_groups, fill_rule_errors, learn
 from draftroom.operators.joins import lookup
 from draftroom.operators.rollup import group_moments
 from draftroom.operators.tiers import count_quartiles, frequency_scores, size_class, tier
-from draftroom.plans.prospects import ProspectSources, build_prospects, prospects_without_metrics
+from draftroom.plans.prospects import (
+    COMBINE_COLUMNS,
+    DRAFT_COLUMNS,
+    ProspectSources,
+    build_prospects,
+    prospects_without_metrics,
+)
 from draftroom.session import concurrently
 from draftroom.sources.store import store
 from draftroom.sources.tables import read_table
@@ -32,8 +38,13 @@ LOWEST_TIER = 4
 
 # A prospect is complete with a value in all of these. College metrics are never missing.
 _REQUIRED = (
-    *("prospect_id", "player_key", "year", "round", "pick", "team", "player", "college", "pos"),
-    *("position_group", "age_bin", "college_tier", *MEASUREMENTS, "combine_participant"),
+    "prospect_id",
+    "player_key",
+    *(name for name in DRAFT_COLUMNS if name != "age"),
+    "position_group",
+    "age_bin",
+    "college_tier",
+    *COMBINE_COLUMNS,
 )
 
 
@@ -60,14 +71,16 @@ def learn_college_tiers(prospects: DataFrame) -> DataFrame:
             F.count_if(F.col("round") != UNDRAFTED).alias("n_drafted"),
         )
     )
-    return colleges.withColumn(
-        "college_tier", tier(F.col("n_drafted"), count_quartiles(colleges, "n_drafted"))
-    )
+    edges = count_quartiles(colleges, "n_drafted")
+    return colleges.withColumn("college_tier", tier(F.col("n_drafted"), edges))
 
 
 @dataclass(frozen=True)
 class Completion:
-    """What completes a prospect's row: the tier of each college, and fills per position group."""
+    """What completes a prospect's row: the tier of each college, and fills per position group.
+
+    A fill lies one deviation below the group's mean, also for timed drills, where less is better.
+    """
 
     tiers: DataFrame
     fills: DataFrame
@@ -134,18 +147,16 @@ def college_size_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_group_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, deviation and resulting fill value of each measurement per position group."""
-    moments = group_moments(
-        with_traits(prospects_without_metrics(spark, data_dir)), ["position_group"], MEASUREMENTS
-    )
+    traits = with_traits(prospects_without_metrics(spark, data_dir))
+    moments = group_moments(traits, ["position_group"], MEASUREMENTS)
     return moments.withColumn("fill_value", F.expr("mean - deviation"))
 
 
 def imputation_share_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per round and measurement: how much of it was filled in, and how that moves the mean."""
     traits = materialize(with_traits(prospects_without_metrics(spark, data_dir)))
-    rows = Completion.learn(traits).complete_rows(
-        traits.select("*", *for_each(MEASUREMENTS, "{0}", "observed_{}"))
-    )
+    with_originals = traits.select("*", *for_each(MEASUREMENTS, "{0}", "observed_{}"))
+    rows = Completion.learn(traits).complete_rows(with_originals)
     cells = (
         f"struct('{m}' AS measure, observed_{m} AS observed, {m} AS used)" for m in MEASUREMENTS
     )
@@ -165,11 +176,8 @@ def imputation_share_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a position group's values lie from its mean, mean minus deviation, and median."""
     traits = with_traits(prospects_without_metrics(spark, data_dir))
-    return fill_rule_errors(
-        materialize(traits.select("position_group", *MEASUREMENTS)),
-        ["position_group"],
-        MEASUREMENTS,
-    )
+    measured = materialize(traits.select("position_group", *MEASUREMENTS))
+    return fill_rule_errors(measured, ["position_group"], MEASUREMENTS)
 
 
 QUERIES = (

@@ -26,8 +26,8 @@ from draftroom.workspace import new_folder
 # What both a draft row and a combine row say about a player. The draft's value is preferred.
 _SHARED = ("year", "player", "college", "pos")
 
-_DRAFT_COLUMNS = ("year", "round", "pick", "team", "player", "college", "pos", "age")
-_COMBINE_COLUMNS = (*MEASUREMENTS, "combine_participant")
+DRAFT_COLUMNS = ("year", "round", "pick", "team", "player", "college", "pos", "age")
+COMBINE_COLUMNS = (*MEASUREMENTS, "combine_participant")
 
 # What stands in for a missing pick or combine row.
 _DEFAULTS = {"round": UNDRAFTED, "pick": 0, "team": "Unknown", "combine_participant": 0}
@@ -119,7 +119,7 @@ def merge_prospects(
         coalesce_columns(paired, {name: (name, f"{name}_combine") for name in _SHARED})
         .where("pos IS NOT NULL")
         .withColumns({"prospect_id": prospect_id, "age": F.col("age").try_cast("int")})
-        .select("prospect_id", "player_key", *_DRAFT_COLUMNS, *_COMBINE_COLUMNS, *metric_names)
+        .select("prospect_id", "player_key", *DRAFT_COLUMNS, *COMBINE_COLUMNS, *metric_names)
         .fillna(_DEFAULTS | dict.fromkeys(metric_names, 0.0))
     )
 
