@@ -77,6 +77,8 @@ def stored(spark: SparkSession, target: Path | str, name: str) -> DataFrame:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB, with the tables of a data folder as views."""
     with duckdb.connect() as connection:
+        # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for table in BY_TABLE:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         return pa.table(connection.sql(sql))
