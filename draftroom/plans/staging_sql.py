@@ -16,7 +16,7 @@ PARSED_DRAFT_LIST = f"""
         FROM draft_round_lines
         WHERE line NOT IN ('', 'Year,Name,Position,College,Round,Pick')
     ),
-    judged AS (
+    checked AS (
         SELECT row_no, fields,
                CASE WHEN NOT well_shaped THEN 'bad_shape'
                     WHEN false IN ({each(_IS_NUMBER, (1, 5, 6))})
@@ -28,9 +28,9 @@ PARSED_DRAFT_LIST = f"""
            fields[1]::INTEGER AS year, fields[2] AS name, fields[3] AS position,
            fields[4] AS college,
            fields[5]::INTEGER AS round, fields[6]::INTEGER AS pick
-    FROM judged WHERE status = 'ok'
+    FROM checked WHERE status = 'ok'
     UNION ALL BY NAME
-    SELECT row_no, status FROM judged WHERE status <> 'ok'
+    SELECT row_no, status FROM checked WHERE status <> 'ok'
 """
 
 COVERED_COMBINE_RESULTS = f"""

@@ -2,6 +2,7 @@ import pytest
 
 from draftroom.session import build_session
 from tests.awkward import awkward_tables
+from tests.raw_files import write_raw_files
 from tests.support import sample_folder, write_tables
 
 
@@ -33,3 +34,9 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def raw(tmp_path):
+    """A folder of raw CSV files that a test may change."""
+    return write_raw_files(tmp_path / "raw")

@@ -1,10 +1,11 @@
-"""The commands that `test_jobs` does not already run."""
+"""The command line."""
 
 import shutil
 
 import pytest
 
 from draftroom import cli
+from draftroom.plans.players import store_players
 from draftroom.plans.prospects import ProspectSources
 from draftroom.sources.database import URL_SETTING
 from draftroom.sources.store import AlreadyStored
@@ -16,6 +17,26 @@ def run(command, *flags, **options):
     cli.main([command, *flags, *named])
 
 
+def test_raw_files_become_a_table_of_players(spark, raw, tmp_path, caplog):
+    combine_table, career_table = f"{tmp_path}/combine_data", f"{tmp_path}/player_stats_combined"
+    combine_files = {"combine_file": raw / "combine.csv", "draft_list": raw / "picks.csv"}
+    run("stage-seasons", "--years", "2005", "2006", source=raw, target=tmp_path)
+    run("stage-games", "--years", "2005", "2006", source=raw, target=tmp_path)
+    run("stage-combine", **combine_files, target=tmp_path)
+    run("build-careers", years=2005, data=tmp_path, target=tmp_path)
+    assert stored(spark, tmp_path, "player_stats_combined").first().rush_yard == 30
+    run("build-careers", data=tmp_path, target=tmp_path)
+    run("build-players", combine_table=combine_table, career_table=career_table, target=tmp_path)
+
+    (player,) = stored(spark, tmp_path, "players_final").collect()
+    assert (player.row_no, player.player_code, player.position) == (1, 1, "RB")
+    assert (player["class"], player.conference, player.weight) == ("SR", "Coast", 210)
+    assert (player.rush_yard, player.rushing_ypc) == (50, 5)
+    assert "pass 7 (rule 6): 1 complete records" in caplog.text
+    with pytest.raises(ValueError, match="punt_yards"):
+        store_players(spark, combine_table, career_table, str(tmp_path), remove=["punt_yards"])
+
+
 def test_a_listed_query_stores_its_result_and_its_own_tables(spark, sample_dir, tmp_path, capsys):
     run("list-queries")
     assert "season_leaders: The leading players" in capsys.readouterr().out

@@ -3,13 +3,12 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from draftroom.plans import careers_sql, linking_sql, prospects_sql
 from draftroom.plans.forecasting import forecast_round
 from draftroom.plans.linking import read_link_careers
 from draftroom.plans.prospects import read_model_metrics
-from draftroom.sources.tables import read_table
+from draftroom.sources.tables import read_table, read_tables
 from draftroom.sources.versions import CommitLog
 from draftroom.streaming.careers import link_arrivals, track_career_totals, track_player_info
 from draftroom.streaming.prospects import (
@@ -21,8 +20,6 @@ from draftroom.streaming.prospects import (
 from draftroom.streaming.runner import Pace
 from tests.support import assert_same_rows, rows_of, run_sql, write_rows
 
-ONE_FILE = Pace(files_per_batch=1)
-
 
 @pytest.fixture
 def target(tmp_path):
@@ -35,64 +32,49 @@ def metrics(spark, awkward_dir):
 
 
 @pytest.fixture
-def replay(awkward_dir, tmp_path, monkeypatch):
-    """Deliver tables in thirds to a job that takes their folders, and return its final table."""
-
-    def deliver(tables, third):
-        for table in tables:
-            rows = pq.read_table(f"{awkward_dir}/{table}.parquet").to_pylist()
-            write_rows(tmp_path / table / f"{third}.parquet", table, rows[third::3])
-
-    def run(job, *tables):
-        folders, commit = [str(tmp_path / table) for table in tables], CommitLog.add
-
-        def commit_and_stop(log, entry):
-            commit(log, entry)
-            raise InterruptedError("stopped")
-
-        deliver(tables, 0)
-        job(*folders)
-        deliver(tables, 1)
-        with monkeypatch.context() as patch, pytest.raises(
-            StreamingQueryException, match="stopped"
-        ):
+def replay(spark, awkward_dir, tmp_path, target, monkeypatch):
+    """Deliver tables in thirds to a streaming job, and return the table that it ends up with."""
+    commit = CommitLog.add
+
+    def commit_and_stop(log, entry):
+        commit(log, entry)
+        raise InterruptedError("stopped")
+
+    def run(job, *tables, **inputs):
+        def deliver_and_run(third):
+            for table in tables:
+                rows = pq.read_table(f"{awkward_dir}/{table}.parquet").to_pylist()
+                write_rows(tmp_path / table / f"{third}.parquet", table, rows[third::3])
+            folders = (str(tmp_path / table) for table in tables)
+            return job(spark, *folders, **inputs, target=target, pace=Pace(files_per_batch=1))
+
+        deliver_and_run(0)
+        with monkeypatch.context() as patch:
             patch.setattr(CommitLog, "add", commit_and_stop)
-            job(*folders)
-        deliver(tables, 2)
-        return job(*folders)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                deliver_and_run(1)
+        return deliver_and_run(2)
 
     return run
 
 
-def test_career_totals(spark, awkward_dir, replay, target):
-    totals = replay(
-        lambda games: track_career_totals(spark, games, target, ONE_FILE), "player_game_stats"
-    )
-    assert_same_rows(
-        totals.drop("n_rows").toArrow(), run_sql(careers_sql.CAREER_TOTALS, awkward_dir)
-    )
-    assert totals.agg(F.sum("n_rows")).first()[0] == read_table(
-        spark, awkward_dir, "player_game_stats"
-    ).count()
+def test_career_totals(spark, awkward_dir, replay):
+    totals = replay(track_career_totals, "player_game_stats")
+    expected = run_sql(careers_sql.CAREER_TOTALS, awkward_dir)
+    assert_same_rows(totals.drop("n_rows").toArrow(), expected)
+    games = read_table(spark, awkward_dir, "player_game_stats")
+    assert rows_of(totals, "player_code", "n_rows") == rows_of(games.groupBy("player_code").count())
 
 
-def test_player_info(spark, awkward_dir, replay, target):
-    teams, conferences = (
-        read_table(spark, awkward_dir, table) for table in ("teams", "conferences")
-    )
-    info = replay(
-        lambda rosters: track_player_info(spark, rosters, teams, conferences, target, ONE_FILE),
-        "rosters",
-    )
-    assert_same_rows(
-        info.toArrow(), run_sql(careers_sql.SENIOR_ENTRIES, awkward_dir).drop_columns("class_rank")
-    )
+def test_player_info(spark, awkward_dir, replay):
+    teams, conferences = read_tables(spark, awkward_dir, "teams", "conferences")
+    info = replay(track_player_info, "rosters", teams=teams, conferences=conferences)
+    expected = run_sql(careers_sql.SENIOR_ENTRIES, awkward_dir).drop_columns("class_rank")
+    assert_same_rows(info.toArrow(), expected)
 
 
 def test_first_combines(spark, awkward_dir, replay, target):
-    firsts = replay(
-        lambda combines: track_first_combines(spark, combines, target, ONE_FILE), "combines"
-    )
+    firsts = replay(track_first_combines, "combines")
     expected = f"""
         SELECT player_key, row_no, n_seen,
                * EXCLUDE (player_key, row_no, n_seen, url, combine_participant)
@@ -105,9 +87,7 @@ def test_first_combines(spark, awkward_dir, replay, target):
 
 
 def test_college_stats(spark, awkward_dir, replay, target):
-    greatest = replay(
-        lambda stats: track_college_stats(spark, stats, target, ONE_FILE), "college_stats"
-    )
+    greatest = replay(track_college_stats, "college_stats")
     expected = f"""
         SELECT url AS player_key, replace(stat, '.', '_') AS metric,
                coalesce(max(value), 0) AS value
@@ -117,11 +97,7 @@ def test_college_stats(spark, awkward_dir, replay, target):
 
 
 def test_prospect_table(spark, awkward_dir, replay, metrics, target):
-    table = replay(
-        lambda *folders: track_prospects(spark, *folders, metrics, target, ONE_FILE),
-        "drafts",
-        "combines",
-    )
+    table = replay(track_prospects, "drafts", "combines", metrics=metrics)
     assert_same_rows(table.toArrow(), run_sql(prospects_sql.PROSPECT_TABLE, awkward_dir))
 
 
@@ -143,9 +119,7 @@ def test_a_late_pick_takes_back_the_undrafted_row(spark, tmp_path, metrics, targ
 
 def test_links(spark, awkward_dir, replay, target):
     careers = read_link_careers(spark, awkward_dir)
-    links = replay(
-        lambda results: link_arrivals(spark, results, careers, target, ONE_FILE), "combine_results"
-    )
+    links = replay(link_arrivals, "combine_results", careers=careers)
     expected = run_sql(linking_sql.COMBINE_TO_CAREER_LINKS, awkward_dir)
     assert_same_rows(links.drop("first_name", "last_name").toArrow(), expected)
 
@@ -154,20 +128,15 @@ def test_scores_equal_the_batch_forecast_of_undrafted_players(
     spark, awkward_dir, replay, metrics, target
 ):
     undrafted = forecast_round(spark, awkward_dir, target).where("prospect_id LIKE 'c%'")
-    scores = replay(
-        lambda combines: score_arrivals(spark, combines, metrics, target, target, ONE_FILE),
-        "combines",
-    )
-    assert rows_of(scores, "row_no") == rows_of(
-        read_table(spark, awkward_dir, "combines"), "row_no"
-    )
-    assert rows_of(
-        scores.selectExpr("scored", "predicted IS NULL").distinct()
-    ) == [(False, True), (True, False)]
-    expected = set(rows_of(undrafted, "prospect_id", "predicted"))
-    assert expected and expected <= set(
-        rows_of(scores.selectExpr("concat('c', row_no)", "predicted"))
-    )
+    scores = replay(score_arrivals, "combines", metrics=metrics, model_folder=target)
+
+    combines = read_table(spark, awkward_dir, "combines")
+    assert rows_of(scores, "row_no") == rows_of(combines, "row_no")
+    outcomes = scores.selectExpr("scored", "predicted IS NULL").distinct()
+    assert rows_of(outcomes) == [(False, True), (True, False)]
+    in_batch = set(rows_of(undrafted, "prospect_id", "predicted"))
+    streamed = set(rows_of(scores.selectExpr("concat('c', row_no)", "predicted")))
+    assert in_batch and in_batch <= streamed
 
 
 def test_a_stream_without_files_leaves_an_empty_table(spark, tmp_path, target):
