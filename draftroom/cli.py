@@ -1,4 +1,7 @@
-"""The command line: `python -m draftroom <command> --help`."""
+"""The command line: `python -m draftroom <command> --help`.
+
+Each function in `_COMMANDS` is a command, and its parameters after `spark` are its options.
+"""
 
 import argparse
 import importlib
@@ -16,7 +19,7 @@ from draftroom.plans.linking import read_link_careers
 from draftroom.session import build_session
 from draftroom.sources.database import Database
 from draftroom.sources.store import StoredTable, store
-from draftroom.sources.tables import locate, read_table
+from draftroom.sources.tables import locate, read_tables
 from draftroom.streaming import careers as career_streams
 from draftroom.streaming import prospects as prospect_streams
 from draftroom.streaming.runner import Pace
@@ -24,11 +27,11 @@ from draftroom.workspace import materialize
 
 _STREAMS = (
     "career_totals",
-    "player_info",
+    "senior_entries",
     "combine_links",
     "first_combines",
     "college_stat_max",
-    "prospect_table",
+    "merged_prospects",
     "combine_scores",
 )
 
@@ -186,10 +189,8 @@ def stream(
             return career_streams.track_career_totals(
                 spark, f"{arrivals}/player_game_stats", target, pace
             )
-        case "player_info":
-            teams, conferences = (
-                read_table(spark, data, "teams"), read_table(spark, data, "conferences")
-            )
+        case "senior_entries":
+            teams, conferences = read_tables(spark, data, "teams", "conferences")
             return career_streams.track_player_info(
                 spark, f"{arrivals}/rosters", teams, conferences, target, pace
             )
@@ -205,7 +206,7 @@ def stream(
                 spark, f"{arrivals}/college_stats", target, pace
             )
     metrics = materialize(prospects.read_model_metrics(spark, locate(spark, data, "college_stats")))
-    if table == "prospect_table":
+    if table == "merged_prospects":
         return prospect_streams.track_prospects(spark, drafts, combines, metrics, target, pace)
     return prospect_streams.score_arrivals(spark, combines, metrics, model or target, target, pace)
 
@@ -248,9 +249,8 @@ def _parser() -> argparse.ArgumentParser:
         prog="draftroom", description="College football scouting jobs on Spark."
     )
     commands = parser.add_subparsers(required=True, metavar="command")
-    commands.add_parser(
-        "list-queries", help="List the ready-made queries."
-    ).set_defaults(command=None)
+    listing = commands.add_parser("list-queries", help="List the ready-made queries.")
+    listing.set_defaults(command=None)
     for command in _COMMANDS:
         subparser = commands.add_parser(command.__name__.replace("_", "-"), help=_summary(command))
         subparser.set_defaults(command=command)

@@ -8,40 +8,32 @@ from draftroom.models.predictors import Classifier, Regressor
 from draftroom.models.training import TrainingSet
 from draftroom.workspace import small_frame
 
-TREES = 100
-
-# Each further level doubles the statistics that every task keeps; `tune_forest` shows what it would
-# gain.
+# Each further level doubles the nodes to search; `tune_forest` shows what it would gain.
 DEFAULT_DEPTH = 8
-_SMALLEST_LEAF = 5
+
+_SETTINGS = {
+    "numTrees": 100,
+    "minInstancesPerNode": 5,
+    # Every running task holds this much of split statistics. MLlib's default of 256, times the
+    # cores of an executor, can exceed its heap.
+    "maxMemoryInMB": 32,
+}
 
 
 def fit_forest_regressor(
     training: TrainingSet, *, max_depth: int = DEFAULT_DEPTH, seed: int = 30
 ) -> Regressor:
     """A forest whose nodes may each split on any feature."""
-    forest = RandomForestRegressor(
-        numTrees=TREES,
-        featureSubsetStrategy="all",
-        maxDepth=max_depth,
-        minInstancesPerNode=_SMALLEST_LEAF,
-        seed=seed,
-    )
-    return Regressor.fit(forest, training)
+    forest = RandomForestRegressor(**_SETTINGS, maxDepth=max_depth, seed=seed)
+    return Regressor.fit(forest.setFeatureSubsetStrategy("all"), training)
 
 
 def fit_forest_classifier(
     training: TrainingSet, *, max_depth: int = DEFAULT_DEPTH, seed: int = 30
 ) -> Classifier:
     """A forest whose nodes each choose among the square root of the number of features."""
-    forest = RandomForestClassifier(
-        numTrees=TREES,
-        featureSubsetStrategy="sqrt",
-        maxDepth=max_depth,
-        minInstancesPerNode=_SMALLEST_LEAF,
-        seed=seed,
-    )
-    return Classifier.fit(forest, training)
+    forest = RandomForestClassifier(**_SETTINGS, maxDepth=max_depth, seed=seed)
+    return Classifier.fit(forest.setFeatureSubsetStrategy("sqrt"), training)
 
 
 def ranked_importances(spark: SparkSession, forest: Regressor | Classifier) -> DataFrame:

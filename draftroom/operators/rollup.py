@@ -52,10 +52,8 @@ def fold_totals(
     period: str,
 ) -> DataFrame:
     """Add `rows` to earlier `totals`, if there are any, keeping each key's latest `period`."""
-    added = group_sums(rows, keys, measures, F.max(period).alias(period))
-    if totals is None:
-        return added
-    return group_sums(union_by_name(totals, added), keys, measures, F.max(period).alias(period))
+    both = rows if totals is None else union_by_name(totals, rows)
+    return group_sums(both, keys, measures, F.max(period).alias(period))
 
 
 def running_totals(

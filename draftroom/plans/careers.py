@@ -128,7 +128,7 @@ def career_profiles(spark: SparkSession, data_dir: str, target: str | None = Non
 
 def fold_career_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Career totals built up season by season in a stored table, which a later run continues."""
-    totals = StoredTable(spark, f"{target or new_folder(spark, 'careers')}/career_totals")
+    totals = StoredTable(spark, f"{target or new_folder(spark, 'careers')}/folded_totals")
     return fold_seasons(read_table(spark, data_dir, "player_game_stats"), totals)
 
 

@@ -35,7 +35,7 @@ class ProspectStore:
         self._spark = spark
         self._drafts = StoredTable(spark, f"{target}/merged_drafts")
         self._combines = StoredTable(spark, f"{target}/merged_combines")
-        self.table = StoredTable(spark, f"{target}/prospect_table")
+        self.table = StoredTable(spark, f"{target}/merged_prospects")
 
     def merge(self, drafts: DataFrame, combines: DataFrame, metrics: DataFrame) -> DataFrame:
         """Merge in keyed draft and combine rows and return the table.

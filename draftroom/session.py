@@ -23,8 +23,7 @@ RECOMMENDED_SETTINGS = {
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression takes longer than many small jobs
-    # do.
+    # Recording the Python call site of every column expression takes longer than small jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

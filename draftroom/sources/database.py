@@ -1,5 +1,6 @@
 """Tables in an SQL database, written and read over JDBC by several tasks at once."""
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping
@@ -13,6 +14,8 @@ from draftroom.operators.cleaning import nan_to_null
 from draftroom.session import runs_locally
 from draftroom.sources.store import AlreadyStored
 
+log = logging.getLogger(__name__)
+
 URL_SETTING = "spark.draftroom.jdbc.url"
 CREDENTIAL_SETTINGS = {
     "user": "spark.draftroom.jdbc.user",
@@ -46,6 +49,7 @@ class Database:
             return cls(spark, url, {name: value for name, value in given.items() if value})
         if not runs_locally(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
+        log.warning("%s is not set, so the database ends with this process", URL_SETTING)
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"

@@ -24,8 +24,10 @@ _DELETED = "_deleted"
 _LAYER = "_layer"
 _LAYER_PREFIX = "rows-"
 
-# After this many upserts the next one rewrites the table, so readers have little to merge.
+# After this many upserts or appends the next one rewrites the table, so that readers have little to
+# merge and few folders to list.
 _MAX_UPSERT_LAYERS = 8
+_MAX_APPEND_LAYERS = 256
 
 
 class AlreadyStored(Exception):
@@ -112,7 +114,10 @@ class StoredTable:
         with self._committing:
             last = self._last_commit() or _Commit(rows.schema.jsonValue())
             self._require_same_shape(last, rows, keys=[])
-            return self._publish(last.adding(layer, partition_by, marks))
+            longer = last.adding(layer, partition_by, marks)
+            if len(last.layers) > _MAX_APPEND_LAYERS and not longer.partitioned:
+                return self.replace(self._rows(longer), marks=longer.marks)
+            return self._publish(longer)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], *, deletes: DataFrame | None = None

@@ -31,7 +31,7 @@ def track_player_info(
     target: str,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep player_info at each player's most senior roster entry, with team and conference."""
+    """Keep senior_entries at each player's most senior roster entry, with team and conference."""
     arrivals = with_class_rank(read_arrivals(spark, rosters, schemas.ROSTERS, pace))
     entry = F.struct("row_no", "year", *PERSONAL_COLUMNS, "team_code")
     most_senior = F.max_by(entry, F.struct(*SENIORITY)).alias("entry")
@@ -40,7 +40,7 @@ def track_player_info(
     def name_teams(changed: DataFrame) -> DataFrame:
         return with_conference(changed, teams, conferences).drop("team_code", "conference_code")
 
-    table = StoredTable(spark, f"{target}/player_info")
+    table = StoredTable(spark, f"{target}/senior_entries")
     return upsert_stream(seniors, table, ["player_code"], pace, name_teams)
 
 

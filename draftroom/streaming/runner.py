@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from draftroom.operators.cleaning import require_columns
 from draftroom.sources.schemas import Schema, ddl
 from draftroom.sources.store import StoredTable
 from draftroom.workspace import small_frame
@@ -28,11 +29,11 @@ class Pace:
 
 def read_arrivals(spark: SparkSession, folder: str, schema: Schema, pace: Pace) -> DataFrame:
     """The rows of the Parquet files in `folder`, each file once, as they appear."""
-    return (
-        spark.readStream.schema(ddl(schema))
-        .option("maxFilesPerTrigger", pace.files_per_batch)
-        .parquet(folder)
-    )
+    # A stream reads a missing column as nulls, so the files that are there are checked beforehand.
+    if not spark.read.schema(ddl(schema)).parquet(folder).isEmpty():
+        require_columns(spark.read.parquet(folder).columns, schema, folder)
+    reader = spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", pace.files_per_batch)
+    return reader.parquet(folder)
 
 
 def run_batches(
@@ -54,8 +55,7 @@ def run_batches(
     finally:
         query.stop()
     if not table.exists():
-        # No file has arrived yet. An empty batch, numbered before Spark's first, leaves an empty
-        # table.
+        # No file has arrived. An empty batch, numbered before Spark's first, creates the table.
         apply_batch(small_frame(stream.sparkSession, [], stream.schema), -1)
     return table.read()
 

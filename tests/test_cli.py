@@ -72,3 +72,22 @@ def test_a_trained_model_scores_a_class_and_a_stream(spark, sample_dir, tmp_path
     run("stream", table="combine_scores", arrivals=arrivals, **shared)
     for table in ("ranked_class", "combine_scores"):
         assert not stored(spark, tmp_path, table).where("predicted BETWEEN 1 AND 8").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("table", "sources"),
+    [
+        ("career_totals", ["player_game_stats"]),
+        ("senior_entries", ["rosters"]),
+        ("combine_links", ["combine_results"]),
+        ("first_combines", ["combines"]),
+        ("college_stat_max", ["college_stats"]),
+        ("merged_prospects", ["drafts", "combines"]),
+    ],
+)
+def test_each_stream_fills_the_table_it_is_named_for(spark, sample_dir, tmp_path, table, sources):
+    for source in sources:
+        (tmp_path / source).mkdir()
+        shutil.copy(f"{sample_dir}/{source}.parquet", tmp_path / source)
+    run("stream", table=table, arrivals=tmp_path, data=sample_dir, target=tmp_path)
+    assert not stored(spark, tmp_path, table).isEmpty()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from draftroom import workspace
-from draftroom.sources import csv_files, database, schemas
+from draftroom.sources import csv_files, database, schemas, store
 from draftroom.sources.csv_files import read_csv
 from draftroom.sources.database import Database
 from draftroom.sources.locations import Location
@@ -136,6 +136,14 @@ class TestStoredTable:
         rows = table.replace(table.read(), partition_by=["id"])
         assert rows_of(table.append(rows.select("text", "id"))) == sorted(rows_of(rows) * 2)
 
+    def test_many_appends_are_rewritten_with_their_marks(self, table, monkeypatch):
+        monkeypatch.setattr(store, "_MAX_APPEND_LAYERS", 2)
+        rows = table.read()
+        for batch in range(3):
+            appended = table.append(rows, marks=[batch])
+        assert (rows_of(appended), table.marks()) == (sorted(rows_of(rows) * 4), [0, 1, 2])
+        assert len({Path(file).parent for file in appended.inputFiles()}) == 1
+
     def test_failed_writes_leave_the_table_as_it_was(self, table):
         broken = failing(table.read())
         for write in (table.replace, table.append, lambda rows: table.upsert(rows, ["id"])):

@@ -143,3 +143,9 @@ def test_a_stream_without_files_leaves_an_empty_table(spark, tmp_path, target):
     (tmp_path / "stats").mkdir()
     table = track_college_stats(spark, str(tmp_path / "stats"), target)
     assert (table.columns, table.collect()) == (["player_key", "metric", "value"], [])
+
+
+def test_files_of_another_table_are_refused(spark, tmp_path, target):
+    write_rows(tmp_path / "stats" / "1.parquet", "drafts", [{"url": "page/1"}])
+    with pytest.raises(ValueError, match="no column named stat, value"):
+        track_college_stats(spark, str(tmp_path / "stats"), target)
