@@ -14,9 +14,9 @@ DEFAULT_DEPTH = 8
 _SETTINGS = {
     "numTrees": 100,
     "minInstancesPerNode": 5,
-    # Every running task holds this much of split statistics. MLlib's default of 256, times the
-    # cores of an executor, can exceed its heap.
-    "maxMemoryInMB": 32,
+    # Every running task holds about twice this in split statistics. With MLlib's default of 256,
+    # eight cores would need a heap of 4 GB for them alone.
+    "maxMemoryInMB": 16,
 }
 
 
