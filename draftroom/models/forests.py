@@ -14,8 +14,8 @@ DEFAULT_DEPTH = 8
 _SETTINGS = {
     "numTrees": 100,
     "minInstancesPerNode": 5,
-    # Every running task holds about twice this in split statistics. With MLlib's default of 256,
-    # eight cores would need a heap of 4 GB for them alone.
+    # This bounds the split statistics of each running task, not of the executor. MLlib's default of
+    # 256, times its cores, can exhaust a small heap.
     "maxMemoryInMB": 16,
 }
 
