@@ -35,22 +35,22 @@ def validate_sources(spark: SparkSession, data_dir: str, target: str | None = No
         .agg(F.sum("n").alias("n"), F.count("*").alias("n_distinct"))
     )
     report = union_by_name(
-        _checks(
+        _report_rows(
             _counted(drafts, "player_key"),
             draft_no_key="IF(player_key IS NULL, n, 0)",
             draft_repeated_key=_REPEATS_OF_KEY,
         ),
-        _checks(_counted(combines, "player_key"), combine_repeated_key=_REPEATS_OF_KEY),
-        _checks(
+        _report_rows(_counted(combines, "player_key"), combine_repeated_key=_REPEATS_OF_KEY),
+        _report_rows(
             _with_known(_counted(rosters, "team_code", incomplete), teams, "team_code"),
             roster_incomplete="IF(incomplete, n, 0)",
             roster_unknown_team=_ALL_IF_UNKNOWN,
         ),
-        _checks(
+        _report_rows(
             _with_known(_counted(teams, "conference_code"), conferences, "conference_code"),
             team_unknown_conference=_ALL_IF_UNKNOWN,
         ),
-        _checks(
+        _report_rows(
             _with_known(game_players, rosters, "player_code"),
             game_unknown_player=_ALL_IF_UNKNOWN,
             game_repeated_row="n - n_distinct",
@@ -119,7 +119,7 @@ def _with_known(counts: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return counts.join(table.select(key).distinct().withColumn("known", F.lit(True)), key, "left")
 
 
-def _checks(counts: DataFrame, **failures: str) -> DataFrame:
+def _report_rows(counts: DataFrame, **failures: str) -> DataFrame:
     """One report row per check, whose SQL says how many of a group's `n` rows fail."""
     sums = {"n_rows": "n", **failures}
     totals = counts.selectExpr(*(f"coalesce(sum({n}), 0) AS {name}" for name, n in sums.items()))
