@@ -25,13 +25,16 @@ class Location:
             entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path)
         )
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self.file_system.open(self.hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def publish_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing. Fails if it exists."""
         draft = self.hadoop_path.suffix(f".{uuid.uuid4().hex}.draft")

@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +57,13 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
         folder.file_system.delete(folder.hadoop_path, True)
 
 
+@contextmanager
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` whose tables are all removed at the end of the block."""
+    with ExitStack() as tables:
+        yield lambda df: tables.enter_context(materialized(df))
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, keeping its partitions and their row order."""
     shared_folder(df.sparkSession)
