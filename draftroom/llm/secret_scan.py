@@ -8,7 +8,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftroom.llm.batches import per_worker
@@ -88,24 +88,26 @@ def scan_secrets(
     return with_fields(documents, F.struct(scan(text_or_empty(text_column)).alias("secrets")))
 
 
-def redacted(text: Column, secrets: Column, marker: str = "[SECRET]") -> Column:
-    """`text` with `marker` in place of each finding. Findings that overlap share one marker."""
+def redact(scanned: DataFrame, marker: str = "[SECRET]", *, text_column: str = "text") -> DataFrame:
+    """Put `marker` in place of each of a text's `secrets`. Findings that overlap share one marker.
 
-    def replace(done: Column, finding: Column) -> Column:
-        before = text.substr(done["end"] + 1, finding["start"] - done["end"])
-        longer = F.concat(done["text"], before, F.lit(marker))
-        return F.struct(
-            F.when(finding["start"] < done["end"], done["text"]).otherwise(longer).alias("text"),
-            F.greatest(done["end"], finding["end"]).alias("end"),
-        )
+    Only texts with findings leave the JVM; all others, and nulls, stay as they are.
+    """
+
+    def blank_out(text: str | None, findings: list[dict]) -> str | None:
+        parts, done = [], 0
+        for finding in findings:
+            if finding["start"] >= done:
+                parts += [text[done : finding["start"]], marker]
+            done = max(done, finding["end"])
+        return text and "".join([*parts, text[done:]])
 
-    def add_rest(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array, secrets: pa.Array) -> pa.Array:
+        return pa.array(map(blank_out, texts.to_pylist(), secrets.to_pylist()), pa.string())
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, nothing, replace, add_rest)).otherwise(
-        text
-    )
+    affected = F.when(F.size("secrets") > 0, F.col(text_column))
+    return scanned.withColumn(text_column, F.coalesce(redacted(affected, "secrets"), text_column))
 
 
 class SecretScanner:
