@@ -1,20 +1,31 @@
-"""Headed CSV files, read by column name with declared types."""
+"""Headed CSV files, read by column name with declared types.
+
+Spark's own reader gives a whole file to one task if quoted fields may hold line breaks, and checks
+records differently with and without that option. Here files are always read as lines, in parallel.
+A line with an odd number of quotes opens or closes a field that spans lines; such lines are put
+together again, and every record then goes through the same strict parser.
+"""
 
 import csv
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from draftroom.functions.wide import quoted
+from draftroom.functions.wide import for_each, quoted
 from draftroom.operators.cleaning import clean_names, nan_to_null, require_columns
-from draftroom.operators.ordering import with_file_position
+from draftroom.operators.ordering import with_file_position, with_position
 from draftroom.sources.schemas import Schema, ddl
+from draftroom.workspace import materialize, small_frame
 
 # Quotes are escaped by doubling, and an empty field, quoted or not, is read like 'NA'.
-_DIALECT = {"header": True, "escape": '"', "nullValue": "NA", "emptyValue": "NA"}
+_DIALECT = {"escape": '"', "nullValue": "NA", "emptyValue": "NA", "mode": "FAILFAST"}
+
+# Conditions on a line's `value`, which still has the carriage return of a Windows line end.
+_HAS_TEXT = r"value NOT IN ('', '\r')"
+_HAS_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
 
-# A file up to this size is one task's work anyway.
-_SPLIT_BYTES = 128 * 2**20
+_INFERRED_TYPES = ("int", "bigint", "double")
 
 
 def read_csv(
@@ -25,56 +36,105 @@ def read_csv(
     optional: Collection[str] = (),
     position: str | None = None,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files that share a header.
+    """Read a CSV file, or a folder of files that share a header. Scans the files twice.
 
     Headers are cleaned by `clean_names`. Empty fields, 'NA' and NaN become null; other text is kept
-    as it is. A record with too few or too many fields, or text in a number column, fails the job.
+    as it is. The job fails on a file with another header, a record with too few or too many fields,
+    text in a number column, or a lone quote in a field that is not itself quoted.
 
     Args:
         schema: The columns to return, found by name; others are ignored. Without it all columns are
-            returned, and their types are inferred in an extra pass.
+            returned, and an extra pass finds those that hold only numbers.
         optional: Columns of `schema` that are null, rather than an error, if the file lacks them.
         position: A column to fill with each record's 0-based position, files taken in name order,
             unless the file has a column of that name.
     """
-    lines = spark.read.text(path)
-    header = _read_header(lines, path)
-    names = clean_names(header)
-    reader = spark.read.options(**_DIALECT, mode="FAILFAST", multiLine=not _worth_splitting(lines))
+    lines = spark.read.text(path, lineSep="\n").withColumn("file", F.col("_metadata.file_path"))
+    first = lines.where(f"_metadata.file_block_start = 0 AND {_HAS_TEXT}").head()
+    if first is None:
+        raise ValueError(f"{path} has no header line")
+    names = _names_in(first.value)
+    require_columns([*names, *optional, position], schema or (), path)
+
+    numbering = [position] if position and position not in names else []
+    fields = ddl({name: (schema or {}).get(name, "string") for name in names})
+    # As a generator, the parser runs once for every record, whichever columns are used later.
+    parsed = F.inline(F.array(F.from_csv("value", fields, _DIALECT)))
+    records = _records(lines, first.value, bool(numbering)).select(
+        *(F.col("position").alias(name) for name in numbering), parsed
+    )
     if schema is None:
-        records = reader.csv(path, inferSchema=True)
+        schema = _infer_types(records, names)
+    return nan_to_null(_select(records, {position: "bigint", **schema} if position else schema))
+
+
+def _names_in(header: str) -> list[str]:
+    return clean_names(next(csv.reader([header])))
+
+
+def _records(lines: DataFrame, header: str, numbered: bool) -> DataFrame:
+    """Each record's text as `value` and, if they are to be `numbered`, its `position`."""
+    if _lines_are_records(lines, header):
+        records = lines.where(_HAS_TEXT).where(F.col("value") != header)
+        records = with_file_position(records, "position") if numbered else records
     else:
-        require_columns([*names, *optional, position], schema, path)
-        # Spark binds a schema by position. Unless a header is blank, it can check each file's.
-        checkable = all(map(str.strip, header))
-        kinds = (schema.get(name, "string") for name in names)
-        fields = dict(zip(header if checkable else names, kinds))
-        records = reader.csv(path, schema=ddl(fields), enforceSchema=not checkable)
-
-    if position and position not in names:
-        records, names = with_file_position(records, position), [*names, position]
-    records = nan_to_null(records.toDF(*names))
-    if schema is None:
-        return records
-    return _select(records, {position: "bigint", **schema} if position else schema)
+        records = _put_together(with_file_position(lines, "line"), header)
+        records = with_position(records, ["line"], "position") if numbered else records
+    return records.withColumn("value", F.rtrim("value", F.lit("\r")))
+
+
+def _lines_are_records(lines: DataFrame, header: str) -> bool:
+    """Whether no field spans lines, and `header` is the first line of each file and no other."""
+    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    marked = lines.where(_HAS_TEXT).withColumns({"place": place, "same": F.col("value") == header})
+    plain = (
+        "count_if(same) = 1 AND min(IF(same, place, NULL)) <=> min(place) "
+        f"AND NOT bool_or({_HAS_ODD_QUOTES}) AS plain"
+    )
+    return marked.groupBy("file").agg(F.expr(plain)).where("NOT plain").isEmpty()
 
 
-def _read_header(lines: DataFrame, path: str) -> list[str]:
-    first = lines.where("_metadata.file_block_start = 0 AND value <> ''").head()
-    if first is None:
-        raise ValueError(f"{path} has no header line")
-    return next(csv.reader([first.value]))
+def _checked_headers(lines: DataFrame, header: str) -> DataFrame:
+    """The `line` of each file's header. Fails on other column names, or a quote left open."""
+    files = lines.where(_HAS_TEXT).groupBy("file")
+    found = files.agg(
+        F.min("line"), F.min_by("value", "line"), F.expr(f"count_if({_HAS_ODD_QUOTES}) % 2")
+    ).collect()
+    for file, _, own_header, open_quotes in found:
+        if _names_in(own_header) != _names_in(header):
+            raise ValueError(f"the header of {file} differs from {header!r}")
+        if open_quotes:
+            raise ValueError(f"a quote in {file} is never closed")
+    return small_frame(lines.sparkSession, [(line,) for _, line, *_ in found], "line bigint")
 
 
-def _worth_splitting(lines: DataFrame) -> bool:
-    """Whether some file is too large for one task, and no quoted field holds a line break.
+def _put_together(lines: DataFrame, header: str) -> DataFrame:
+    """The records of numbered lines, each with the number of its first `line`.
 
-    Spark can only read such fields by giving each whole file to one task. Large files are therefore
-    checked, in parallel, for a line that leaves a quote open.
+    Lines with odd quotes take turns at opening and closing a record.
     """
-    if lines.where(f"_metadata.file_size > {_SPLIT_BYTES}").isEmpty():
-        return False
-    return lines.where("""(length(value) - length(replace(value, '"'))) & 1 = 1""").isEmpty()
+    headers = _checked_headers(lines, header)
+    odd = with_position(lines.where(_HAS_ODD_QUOTES).select("line"), ["line"], "turn")
+    spans = odd.groupBy(F.expr("turn DIV 2")).agg(
+        F.min("line").alias("opening"), F.max("line").alias("closing")
+    )
+    parts = materialize(spans.selectExpr("opening", "explode(sequence(opening, closing)) AS line"))
+    joined = F.expr(r"listagg(value, '\n') WITHIN GROUP (ORDER BY line)")
+    whole = lines.join(parts, "line").groupBy("opening").agg(joined)
+    blanked = parts.where("line > opening").select("line").union(headers).selectExpr("line", "''")
+    changes = materialize(whole.union(blanked).toDF("line", "changed"))
+    changed = lines.join(changes, "line", "left")
+    return changed.selectExpr("line", "coalesce(changed, value) AS value").where(_HAS_TEXT)
+
+
+def _infer_types(records: DataFrame, names: list[str]) -> Schema:
+    """For each column of text, the narrowest type that all its values have."""
+    cases = (
+        f"WHEN bool_and({{0}} IS NULL OR try_cast({{0}} AS {kind}) IS NOT NULL) THEN '{kind}'"
+        for kind in _INFERRED_TYPES
+    )
+    choice = f"CASE WHEN count({{0}}) = 0 THEN 'string' {' '.join(cases)} ELSE 'string' END"
+    return records.agg(*for_each(names, choice)).first().asDict()
 
 
 def _select(records: DataFrame, schema: Schema) -> DataFrame:
