@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftroom.operators.joins import lookup
-from draftroom.workspace import materialize
+from draftroom.workspace import materialize, scratch_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,21 +15,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant factor each time, so even one long chain takes a logarithmic number of steps, each
     smaller than the last.
     """
-    merges = []
-    edges = _distinct_edges(edges)
-    while not edges.isEmpty():
-        merge = _merge_targets(edges, seed=len(merges))
-        merges.append(merge)
-        for end in ("a", "b"):
-            edges = lookup(edges, merge.toDF(end, f"merged_{end}"), [end])
-        edges = _distinct_edges(edges.selectExpr("merged_a AS a", "merged_b AS b"))
+    with scratch_tables() as keep:
+        merges = []
+        edges = keep(_distinct_edges(edges))
+        while not edges.isEmpty():
+            merge = _merge_targets(edges, seed=len(merges))
+            merges.append(merge)
+            for end in ("a", "b"):
+                edges = lookup(edges, merge.toDF(end, f"merged_{end}"), [end])
+            edges = keep(_distinct_edges(edges.selectExpr("merged_a AS a", "merged_b AS b")))
 
-    # Following the merges from the last back to the first starts with the smallest tables.
-    components = merges.pop() if merges else edges.toDF("node", "component")
-    for merge in reversed(merges):
-        followed = lookup(merge, components.toDF("component", "final"), ["component"])
-        components = followed.selectExpr("node", "coalesce(final, component) AS component")
-    return components
+        # Following the merges from the last back to the first starts with the smallest tables.
+        components = merges.pop() if merges else edges.toDF("node", "component")
+        for merge in reversed(merges):
+            followed = lookup(merge, components.toDF("component", "final"), ["component"])
+            components = followed.selectExpr("node", "coalesce(final, component) AS component")
+        return materialize(components)
 
 
 def cluster_by_shared_keys(
@@ -58,7 +59,7 @@ def cluster_by_shared_keys(
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct())
+    return ordered.distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

@@ -15,6 +15,9 @@ from draftroom.sources.locations import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# `materialize`, or a stand-in for it that decides how long the tables live.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -58,12 +61,29 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables() -> Iterator[Keep]:
     """A `materialize` whose tables are all removed at the end of the block."""
     with ExitStack() as tables:
         yield lambda df: tables.enter_context(materialized(df))
 
 
+def in_steps(df: DataFrame, steps: Iterable[Callable[[DataFrame, Keep], DataFrame]]) -> DataFrame:
+    """Apply `steps` in turn, each to the stored result of the one before.
+
+    What a step stores with the `keep` that it is given is removed when it ends, and its result once
+    the next is complete, so a long chain needs no more room than a short one.
+    """
+    earlier = None
+    for step in steps:
+        with scratch_tables() as keep:
+            df, folder = _write_scratch(step(df, keep))
+        folder.file_system.deleteOnExit(folder.hadoop_path)
+        if earlier:
+            earlier.file_system.delete(earlier.hadoop_path, True)
+        earlier = folder
+    return df
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, keeping its partitions and their row order."""
     shared_folder(df.sparkSession)
