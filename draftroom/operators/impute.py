@@ -1,6 +1,7 @@
 """Fill gaps from the statistics of a row's group, or from the rows most like it."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import compress
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from draftroom.operators.neighbours import Space, with_neighbours
 from draftroom.operators.reshape import to_long, union_by_name
 from draftroom.operators.rollup import DEVIATION, MEAN, group_medians, group_moments
 from draftroom.operators.scaling import Scaler
-from draftroom.workspace import materialize, small_frame
+from draftroom.workspace import Keep, in_steps, materialize, small_frame
 
 _FILL_RULES = {"mean": "mean", "mean_minus_sd": "mean - deviation", "median": "median"}
 
@@ -84,30 +85,40 @@ def fill_in_turn(
     row_id: str,
     *,
     groups: Sequence[str],
+    categories: Sequence[str] = (),
     k: int = 5,
     stretch: float = 1.0,
+    box_size: int = 2048,
 ) -> DataFrame:
     """Fill `columns` one after another with the median of the `k` nearest rows that have a value.
 
     Distance is Euclidean over the z-scores of all other `columns` and `others`, so no unit
-    dominates, and later columns see earlier fills. Until a gap is filled it stands at the mean of
-    the row's `groups`, or failing that of the table. Only a column without any observation keeps
-    its nulls. Scans `df` three times.
+    dominates, plus 1 for each of `categories` that differs. Later columns see earlier fills. Until
+    a gap is filled it stands at the mean of the row's `groups`, or failing that of the table. Only
+    a column without any observation keeps its nulls. Scans `df` three times.
+
+    Returns `row_id`, `columns`, and as `n_filled` the number of gaps closed in each row. For
+    `stretch` and `box_size`, see `with_neighbours`.
     """
     axes = {name: f"_z_{name}" for name in (*columns, *others)}
     scaler = Scaler.learn(df, list(axes))
     scored = df.withColumns({axis: scaler.zscore(name) for name, axis in axes.items()})
     stand_ins = learn_group_fills(scored, groups, list(axes.values()), MEAN)
-    rows = materialize(fill_from_groups(scored, stand_ins, groups).fillna(0.0, list(axes.values())))
+    placed = fill_from_groups(scored, stand_ins, groups).fillna(0.0, list(axes.values()))
+    carried = [row_id, *columns, *axes.values(), *categories, F.lit(0).alias("n_filled")]
+    unfilled = materialize(placed.select(carried))
 
-    fillable = rows.agg(*for_each(columns, "count({0}) BETWEEN 1 AND count(*) - 1")).first()
-    for column in compress(columns, fillable):
+    def fill(column: str, rows: DataFrame, keep: Keep) -> DataFrame:
         gaps, donors = rows.where(F.isnull(column)), rows.where(F.isnotnull(column))
-        space = Space([axis for name, axis in axes.items() if name != column])
-        found = with_neighbours(gaps, donors, space, row_id, k=k, carry=[column], stretch=stretch)
-        filled = _take_medians(found, [column]).withColumn(axes[column], scaler.zscore(column))
-        rows = materialize(union_by_name(donors, filled))
-    return rows.select(*df.columns)
+        space = Space([axis for name, axis in axes.items() if name != column], categories)
+        search = {"k": k, "stretch": stretch, "box_size": box_size, "keep": keep}
+        found = with_neighbours(gaps, donors, space, row_id, carry=[column], **search)
+        changes = {axes[column]: scaler.zscore(column), "n_filled": F.col("n_filled") + 1}
+        return union_by_name(donors, _take_medians(found, [column]).withColumns(changes))
+
+    fillable = unfilled.agg(*for_each(columns, "count({0}) BETWEEN 1 AND count(*) - 1")).first()
+    filled = in_steps(unfilled, (partial(fill, column) for column in compress(columns, fillable)))
+    return filled.select(row_id, *columns, "n_filled")
 
 
 def neighbour_median(column: str) -> Column:

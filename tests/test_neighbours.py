@@ -12,7 +12,12 @@ from draftroom.operators.neighbours import Space, with_neighbours
 from draftroom.plans.features_sql import TRAITS
 from draftroom.plans.preparation import SCALED
 from draftroom.plans.preparation_sql import MODELING_TABLE
-from draftroom.plans.similarity import CHAINED_COLUMNS, approx_nearest_prospects, knn_impute_chained
+from draftroom.plans.similarity import (
+    CHAINED_CATEGORIES,
+    CHAINED_COLUMNS,
+    approx_nearest_prospects,
+    knn_impute_chained,
+)
 from draftroom.workspace import small_frame
 from tests.support import rows_of, run_sql
 
@@ -58,19 +63,20 @@ def brute_force_neighbours(rows, k):
     return {row[0]: nearest(row) for row in placeable}
 
 
-def brute_force_fills(table, columns, others, row_id, group):
+def brute_force_fills(table, columns, others, row_id, group, categories):
     """`fill_in_turn` in pandas."""
     table = table.sort_values(row_id).reset_index(drop=True)
     numbers = table[[*columns, *others]].astype(float)
     mean, deviation = numbers.mean(), numbers.std().replace(0, np.inf)
     scores = (numbers - mean) / deviation
     scores = scores.fillna(scores.groupby(table[group]).transform("mean")).fillna(0)
+    kinds = np.column_stack([table[name].factorize()[0] for name in categories])
     for column in columns:
         at, donors = scores.drop(columns=column).to_numpy(), np.flatnonzero(numbers[column].notna())
         for row in np.flatnonzero(numbers[column].isna()):
-            nearest = donors[
-                np.linalg.norm(at[donors] - at[row], axis=1).round(9).argsort(kind="stable")[:5]
-            ]
+            distances = np.linalg.norm(at[donors] - at[row], axis=1)
+            distances += (kinds[donors] != kinds[row]).sum(axis=1)
+            nearest = donors[distances.round(9).argsort(kind="stable")[:5]]
             numbers.loc[row, column] = numbers[column][nearest].median()
         scores[column] = ((numbers[column] - mean[column]) / deviation[column]).fillna(0)
     return numbers[list(columns)].to_numpy()
@@ -175,14 +181,27 @@ def test_later_columns_see_earlier_fills(spark):
     assert rows_of(filled.where("id = 0"), "first", "second", "never") == [(10, 1, None)]
 
 
-def test_chained_fills_equal_brute_force(spark, awkward_dir):
-    traits = run_sql(TRAITS, awkward_dir).to_pandas()
-    filled = knn_impute_chained(spark, awkward_dir).toPandas().sort_values("prospect_id")
-    expected = brute_force_fills(
-        traits, CHAINED_COLUMNS, MODEL_METRICS, "prospect_id", "position_group"
+def exact_chained_fills(data_dir):
+    traits = run_sql(TRAITS, data_dir).to_pandas().sort_values("prospect_id")
+    return traits[list(CHAINED_COLUMNS)].astype(float), brute_force_fills(
+        traits, CHAINED_COLUMNS, MODEL_METRICS, "prospect_id", "position_group", CHAINED_CATEGORIES
     )
+
+
+def test_chained_fills_without_stretch_equal_brute_force(spark, awkward_dir):
+    observed, expected = exact_chained_fills(awkward_dir)
+    filled = knn_impute_chained(spark, awkward_dir, stretch=1).toPandas().sort_values("prospect_id")
     np.testing.assert_allclose(filled[list(CHAINED_COLUMNS)], expected)
-    assert filled.n_filled.sum() == traits[list(CHAINED_COLUMNS)].isna().sum().sum()
+    assert filled.n_filled.sum() == observed.isna().sum().sum()
+
+
+def test_stretched_chained_fills_stay_close_to_brute_force(spark, training_dir):
+    observed, expected = exact_chained_fills(training_dir)
+    filled = knn_impute_chained(spark, training_dir).toPandas().sort_values("prospect_id")
+    misses = np.abs(filled[list(CHAINED_COLUMNS)].to_numpy() - expected) / observed.std().to_numpy()
+    gaps = observed.isna().to_numpy()
+    assert not misses[~gaps].any()
+    assert misses[gaps].mean() < 0.1
 
 
 def test_similar_prospects_are_mostly_the_true_nearest(spark, training_dir):
