@@ -1,5 +1,7 @@
 """Keys, names and numbers that arrive as text."""
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def metric_name(label: Column | str) -> Column:
     return F.replace(label, F.lit("."), F.lit("_"))
 
 
+def metric_labels(name: str) -> list[str]:
+    """All labels that `metric_name` turns into `name`, for filters that a file scan can apply."""
+    return list(map("".join, product(*("._" if letter == "_" else letter for letter in name))))
+
+
 def height_in_inches(height: Column | str) -> Column:
     """A feet-inches height such as '6-2' in inches; null for any other text."""
     feet, inches = (

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftroom.football import MEASUREMENTS, MODEL_METRICS, UNDRAFTED
-from draftroom.functions.text import fallback_key, metric_name, tagged_id
+from draftroom.functions.text import fallback_key, metric_labels, metric_name, tagged_id
 from draftroom.operators.cleaning import coalesce_columns, missing_to_null
 from draftroom.operators.dedup import keep_first
-from draftroom.operators.joins import outer_lookup
+from draftroom.operators.joins import lookup, outer_lookup
 from draftroom.operators.reshape import pivot_max
 from draftroom.session import concurrently
 from draftroom.sources import schemas
@@ -90,9 +90,9 @@ def read_college_stats(
 
 def read_model_metrics(spark: SparkSession, path: str) -> DataFrame:
     """The college metrics that models use, per player. Other cells are dropped at the scan."""
-    cells = college_cells(read_source(spark, path, schemas.COLLEGE_STATS))
-    used = cells.where(F.col("metric").isin(*MODEL_METRICS))
-    return pivot_max(used, "player_key", "metric", "value", MODEL_METRICS)
+    labels = [label for metric in MODEL_METRICS for label in metric_labels(metric)]
+    used = read_source(spark, path, schemas.COLLEGE_STATS).where(F.col("stat").isin(labels))
+    return pivot_max(college_cells(used), "player_key", "metric", "value", MODEL_METRICS)
 
 
 def read_keyed_rows(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -106,21 +106,24 @@ def merge_prospects(
     """Pair keyed picks with first measurements, and add the model `metrics` if they are given.
 
     Every keyed pick gives a row, even if a key repeats, and a measured player without a pick is
-    undrafted. Rows without a position, such as those of players known only from their statistics,
-    are dropped.
+    undrafted. Rows without a position are dropped.
     """
-    players, metric_names = measurements, ()
-    if metrics is not None:
-        players, metric_names = measurements.join(metrics, "player_key", "full"), MODEL_METRICS
     picks = drafts.where("player_key IS NOT NULL")
-    paired = outer_lookup(picks, players, ["player_key"], "row_no", suffix="_combine")
+    paired = outer_lookup(picks, measurements, ["player_key"], "row_no", suffix="_combine")
     prospect_id = F.coalesce(tagged_id("d", "row_no"), tagged_id("c", "row_no_combine"))
-    return (
+    prospects = (
         coalesce_columns(paired, {name: (name, f"{name}_combine") for name in _SHARED})
         .where("pos IS NOT NULL")
         .withColumns({"prospect_id": prospect_id, "age": F.col("age").try_cast("int")})
-        .select("prospect_id", "player_key", *DRAFT_COLUMNS, *COMBINE_COLUMNS, *metric_names)
-        .fillna(_DEFAULTS | dict.fromkeys(metric_names, 0.0))
+        .select("prospect_id", "player_key", *DRAFT_COLUMNS, *COMBINE_COLUMNS)
+        .fillna(_DEFAULTS)
+    )
+    if metrics is None:
+        return prospects
+    return (
+        lookup(prospects, metrics, ["player_key"])
+        .select(*prospects.columns, *MODEL_METRICS)
+        .fillna(0.0, list(MODEL_METRICS))
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from draftroom.operators.joins import lookup, matched, outer_lookup, unmatched, with_group_size
 from draftroom.operators.linkage import Rule, cascade_link
+from draftroom.operators.reshape import union_by_name
 from draftroom.plans import careers, linking, prospects, quality, seasons, staging
 from draftroom.plans.prospects import ProspectSources
 from tests.support import executed_plan, rows_of, settings
@@ -94,6 +95,25 @@ def test_the_pivot_shuffles_once(spark, sample_dir):
     assert plan.count("Exchange ") == 1
 
 
+def test_prospects_filter_statistics_at_the_scan_and_need_one_outer_join(spark, sample_dir):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = executed_plan(lazy_prospects(spark, sample_dir))
+    assert re.search(r"PushedFilters: \[[^]]*In\(stat, [^]]*rush\.att,rush_att", plan)
+    assert plan.count("FullOuter") == 1
+
+
+def test_a_player_with_a_third_of_all_picks_is_spread_over_tasks(spark, sample_dir, skewed):
+    drafts, combines = prospects.read_keyed_rows(spark, sample_dir)
+    picks = skewed.selectExpr("id AS row_no", "string(key) AS player_key", "filler AS pos")
+    metrics = prospects.read_model_metrics(spark, f"{sample_dir}/college_stats.parquet")
+    merged = prospects.merge_prospects(
+        union_by_name(drafts, picks), prospects.first_measurements(combines), metrics
+    )
+    with settings(spark, AS_IF_LARGE):
+        per_task = [n for _, n in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) > 30_000 and max(per_task) < 2_500
+
+
 def test_repeats_are_dropped_before_the_shuffle(spark, sample_dir):
     plan = executed_plan(prospects.read_combines(spark, f"{sample_dir}/combines.parquet"))
     assert re.search("Exchange .*WindowGroupLimit .*Partial", plan, re.DOTALL)
