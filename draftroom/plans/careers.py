@@ -127,8 +127,12 @@ def career_profiles(spark: SparkSession, data_dir: str, target: str | None = Non
 
 
 def fold_career_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Career totals built up season by season in a stored table, which a later run continues."""
-    totals = StoredTable(spark, f"{target or new_folder(spark, 'careers')}/folded_totals")
+    """Career totals built up season by season in a stored table, which a later run continues.
+
+    Of the versions that a run writes, it keeps the last two.
+    """
+    path = f"{target or new_folder(spark, 'careers')}/folded_totals"
+    totals = StoredTable(spark, path, keep_versions=2)
     return fold_seasons(read_table(spark, data_dir, "player_game_stats"), totals)
 
 

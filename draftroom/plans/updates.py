@@ -18,6 +18,7 @@ from draftroom.plans.prospects import (
     with_player_key,
 )
 from draftroom.session import concurrently
+from draftroom.sources.buckets import buckets_of, in_buckets
 from draftroom.sources.store import StoredTable
 from draftroom.sources.tables import locate, read_table
 from draftroom.workspace import materialize, materialized, new_folder
@@ -27,39 +28,49 @@ class ProspectStore:
     """A stored prospect table that takes new picks and combine rows in any order and portions.
 
     A prospect row does not tell which source each value came from, so the source rows are stored
-    beside it. A merge rebuilds the players that the new rows touch from those, and leaves all
-    others alone.
+    beside it. A merge rebuilds the players that the new rows touch from those. All three tables are
+    laid out by bucket of the player, so it reads little else.
     """
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: str, keep_versions: int | None = None):
         self._spark = spark
-        self._drafts = StoredTable(spark, f"{target}/merged_drafts")
-        self._combines = StoredTable(spark, f"{target}/merged_combines")
-        self.table = StoredTable(spark, f"{target}/merged_prospects")
-
-    def merge(self, drafts: DataFrame, combines: DataFrame, metrics: DataFrame) -> DataFrame:
+        table = partial(StoredTable, spark, bucket_by="player_key", keep_versions=keep_versions)
+        self._drafts = table(f"{target}/merged_drafts")
+        self._combines = table(f"{target}/merged_combines")
+        self.table = table(f"{target}/merged_prospects")
+
+    def merge(
+        self, drafts: DataFrame, combines: DataFrame, metrics: DataFrame, batch: int | None = None
+    ) -> DataFrame:
         """Merge in keyed draft and combine rows and return the table.
 
         Rows are identified by `row_no`, which must be unique within a source across all merges. A
-        merge that is repeated, after a stop or by mistake, then changes nothing.
+        merge that is repeated, after a stop or by mistake, then changes nothing. If it has the same
+        `batch` number, it does not even store its rows again.
         """
         drafts, combines = (rows.where("player_key IS NOT NULL") for rows in (drafts, combines))
         all_drafts, all_combines = concurrently(
             self._spark,
-            partial(self._drafts.append, drafts),
-            partial(self._combines.append, combines),
+            partial(self._drafts.append, drafts, batch=batch),
+            partial(self._combines.append, combines, batch=batch),
         )
         if not self.table.exists():
             return self.table.create(_rebuild(all_drafts, all_combines, metrics))
 
         with materialized(union_by_name(drafts, combines).select("player_key").distinct()) as keys:
-            touched = partial(matched, others=keys, keys=["player_key"])
-            rebuilt = _rebuild(touched(all_drafts), touched(all_combines), touched(metrics))
-            return self._apply(diff_tables(touched(self.table.read()), rebuilt, ["prospect_id"]))
+            buckets = buckets_of(keys, "player_key")
+            nearby = (table.read(buckets) for table in (self.table, self._drafts, self._combines))
+            stored, *sources = (
+                matched(rows, keys, ["player_key"])
+                for rows in (*nearby, in_buckets(metrics, buckets))
+            )
+            return self._apply(diff_tables(stored, _rebuild(*sources), ["prospect_id"]))
 
     def _apply(self, compared: DataFrame) -> DataFrame:
         gone = F.col("change") == "delete"
         with materialized(compared.where("change <> 'same'")) as changes:
+            if changes.isEmpty():
+                return self.table.read()
             upserts = changes.where(~gone).drop("change")
             return self.table.upsert(upserts, ["prospect_id"], deletes=changes.where(gone))
 

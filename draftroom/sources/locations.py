@@ -25,6 +25,10 @@ class Location:
             entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path)
         )
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def read_bytes(self) -> bytes:
         stream = self.file_system.open(self.hadoop_path)
         try:

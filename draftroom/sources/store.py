@@ -2,13 +2,14 @@
 
 Spark's overwrite mode deletes a table before it writes the new one, so a stopped job leaves
 nothing, and a job cannot replace a table that it reads. Here every write goes to a new Parquet
-folder, and a small commit file then names the folders that make up the table. Nothing is deleted,
-so readers are never disturbed. One application writes to a table at a time.
+folder, and a small commit file then names the folders that make up the table. One application
+writes to a table at a time.
 """
 
 import threading
 import uuid
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from draftroom.operators.dedup import keep_last
 from draftroom.operators.reshape import union_by_name
+from draftroom.sources.buckets import BUCKET, bucketed, in_buckets
 from draftroom.sources.locations import Location
 from draftroom.sources.versions import CommitLog
 
@@ -24,10 +26,8 @@ _DELETED = "_deleted"
 _LAYER = "_layer"
 _LAYER_PREFIX = "rows-"
 
-# After this many upserts or appends the next one rewrites the table, so that readers have little to
-# merge and few folders to list.
-_MAX_UPSERT_LAYERS = 8
-_MAX_APPEND_LAYERS = 256
+# Up to this many folders cost readers so little that they are never merged.
+_UNMERGED_LAYERS = 8
 
 
 class AlreadyStored(Exception):
@@ -43,6 +43,7 @@ class _Commit:
     keys: list[str] = field(default_factory=list)
     marks: list[int] = field(default_factory=list)
     partitioned: bool = False
+    last_batch: int | None = None
 
     def adding(
         self, layer: str, partition_by: Sequence[str] = (), marks: Sequence[int] = ()
@@ -58,15 +59,31 @@ class _Commit:
 class StoredTable:
     """A table at `path`. Every write returns the table as it then stands, read back.
 
-    A write may carry marks: the numbers of the seasons or stream batches that it adds. They are
-    committed together with the rows, so a restarted job can tell exactly what the table holds.
+    A write may carry marks, such as the seasons that it adds. They are committed together with the
+    rows, so a restarted job can tell exactly what the table holds.
+
+    Args:
+        bucket_by: A column by whose hash rows are laid out, so that `read` can skip most of them.
+        keep_versions: If given, the folders that this object writes are removed again once none of
+            the last so many versions needs them. Other folders are never removed.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        bucket_by: str | None = None,
+        keep_versions: int | None = None,
+    ):
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("at least the current version must be kept")
+        self._spark, self._bucket_by = spark, bucket_by
         self._committing = threading.Lock()
         self.path = path.rstrip("/")
         self._log = CommitLog(spark, self.path)
+        self._kept = deque(maxlen=keep_versions) if keep_versions else None
+        self._own_layers: set[str] = set()
 
     def exists(self) -> bool:
         return self._last_commit() is not None
@@ -75,12 +92,12 @@ class StoredTable:
         commit = self._last_commit()
         return commit.marks if commit else []
 
-    def read(self) -> DataFrame:
-        """The table as last committed. Later writes do not affect the returned frame."""
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table as last committed, or its rows in `buckets`. Later writes do not affect it."""
         commit = self._last_commit()
         if commit is None:
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        return self._rows(commit)
+        return self._rows(commit, buckets)
 
     def obsolete_folders(self) -> list[str]:
         """The folders of earlier versions and failed writes, for a clean-up job to remove.
@@ -107,17 +124,27 @@ class StoredTable:
         return self._publish(_Commit(rows.schema.jsonValue()).adding(layer, partition_by, marks))
 
     def append(
-        self, rows: DataFrame, *, partition_by: Sequence[str] = (), marks: Sequence[int] = ()
+        self,
+        rows: DataFrame,
+        *,
+        partition_by: Sequence[str] = (),
+        marks: Sequence[int] = (),
+        batch: int | None = None,
     ) -> DataFrame:
-        """Add `rows`. Several threads may append through one object at once."""
+        """Add `rows`. Several threads may append through one object at once.
+
+        Args:
+            batch: The rising number of a stream's batch. One that comes again is not written.
+        """
+        last = self._last_commit() if batch is not None else None
+        if last and last.last_batch is not None and batch <= last.last_batch:
+            return self._rows(last)
         layer = self._write_layer(rows, partition_by)
         with self._committing:
             last = self._last_commit() or _Commit(rows.schema.jsonValue())
             self._require_same_shape(last, rows, keys=[])
-            longer = last.adding(layer, partition_by, marks)
-            if len(last.layers) > _MAX_APPEND_LAYERS and not longer.partitioned:
-                return self.replace(self._rows(longer), marks=longer.marks)
-            return self._publish(longer)
+            last = last if batch is None else replace(last, last_batch=batch)
+            return self._publish(last.adding(layer, partition_by, marks))
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], *, deletes: DataFrame | None = None
@@ -132,31 +159,55 @@ class StoredTable:
         self._require_same_shape(last, rows, list(keys))
         changes = rows.withColumn(_DELETED, F.lit(False))
         if deletes is not None:
-            changes = union_by_name(changes, deletes.select(*keys, F.lit(True).alias(_DELETED)))
-        merged = replace(last, keys=list(keys)).adding(self._write_layer(changes))
-        if len(last.layers) > _MAX_UPSERT_LAYERS:
-            return self.replace(self._rows(merged), marks=last.marks)
-        return self._publish(merged)
+            identity = dict.fromkeys(filter(None, [*keys, self._bucket_by]))
+            changes = union_by_name(changes, deletes.select(*identity, F.lit(True).alias(_DELETED)))
+        return self._publish(replace(last, keys=list(keys)).adding(self._write_layer(changes)))
+
+    def _compacted(self, commit: _Commit) -> _Commit:
+        """Merge the newest folders, from the first one that is no larger than all later ones.
 
-    def _rows(self, commit: _Commit) -> DataFrame:
+        A row is so rewritten a logarithmic number of times, and the whole table only once as many
+        bytes have changed as it holds.
+        """
+        if len(commit.layers) <= _UNMERGED_LAYERS or commit.partitioned:
+            return commit
+        sizes = [self._folder(layer).size() for layer in commit.layers]
+        small = (place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :]))
+        first = next(small, None)
+        if first is None:
+            return commit
+        newest = replace(commit, layers=commit.layers[first:])
+        merged = self._changes(newest) if commit.keys and first else self._rows(newest)
+        return replace(commit, layers=[*commit.layers[:first], self._write_layer(merged)])
+
+    def _rows(self, commit: _Commit, buckets: Collection[int] | None = None) -> DataFrame:
         schema = StructType.fromJson(commit.schema).toNullable()
-        reader = self._spark.read.schema(schema)
-        folders = [f"{self.path}/{layer}" for layer in commit.layers]
-        if not commit.keys:
+        if not commit.keys or len(commit.layers) == 1:
             # One scan can find partition folders under only one root.
-            scans = (
-                map(reader.parquet, folders) if commit.partitioned else [reader.parquet(*folders)]
-            )
-            return union_by_name(*scans).to(schema)
-
-        base, later = reader.parquet(folders[0]), folders[1:]
-        flagged = self._spark.read.schema(StructType(list(schema)).add(_DELETED, "boolean"))
-        changes = union_by_name(
-            *(flagged.parquet(path).withColumn(_LAYER, F.lit(n)) for n, path in enumerate(later))
-        )
+            roots = [[layer] for layer in commit.layers] if commit.partitioned else [commit.layers]
+            return union_by_name(*(self._scan(root, schema, buckets) for root in roots)).to(schema)
+        changes = self._changes(replace(commit, layers=commit.layers[1:]), buckets)
+        base = self._scan(commit.layers[:1], schema, buckets)
         untouched = base.join(changes, commit.keys, "left_anti")
-        changed = keep_last(changes, commit.keys, [_LAYER]).where(~F.col(_DELETED))
-        return union_by_name(untouched, changed).to(schema)
+        return union_by_name(untouched, changes.where(~F.col(_DELETED))).to(schema)
+
+    def _changes(self, upserts: _Commit, buckets: Collection[int] | None = None) -> DataFrame:
+        """The last change to each key in folders of upserts, deletions included."""
+        schema = StructType.fromJson(upserts.schema).add(_DELETED, "boolean")
+        layers = (
+            self._scan([layer], schema, buckets).withColumn(_LAYER, F.lit(place))
+            for place, layer in enumerate(upserts.layers)
+        )
+        return keep_last(union_by_name(*layers), upserts.keys, [_LAYER]).drop(_LAYER)
+
+    def _scan(
+        self, layers: Sequence[str], schema: StructType, buckets: Collection[int] | None
+    ) -> DataFrame:
+        folders = [f"{self.path}/{layer}" for layer in layers]
+        if buckets is None:
+            return self._spark.read.schema(schema).parquet(*folders)
+        reader = self._spark.read.schema(StructType(list(schema)).add(BUCKET, "integer"))
+        return in_buckets(reader.parquet(*folders), buckets)
 
     def _require_same_shape(self, last: _Commit, rows: DataFrame, keys: list[str]) -> None:
         columns = StructType.fromJson(last.schema)
@@ -169,13 +220,26 @@ class StoredTable:
 
     def _write_layer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         layer = _LAYER_PREFIX + uuid.uuid4().hex
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{layer}")
+        laid_out = bucketed(rows, self._bucket_by) if self._bucket_by else rows
+        laid_out.write.partitionBy(*partition_by).parquet(f"{self.path}/{layer}")
+        self._own_layers.add(layer)
         return layer
 
-    def _publish(self, commit: _Commit) -> DataFrame:
+    def _publish(self, written: _Commit) -> DataFrame:
+        commit = self._compacted(written)
         self._log.add(asdict(commit))
+        if self._kept is not None:
+            needed_before = set(written.layers).union(*self._kept)
+            self._kept.append(commit.layers)
+            for layer in needed_before.difference(*self._kept) & self._own_layers:
+                expired = self._folder(layer)
+                expired.file_system.delete(expired.hadoop_path, True)
+                self._own_layers.remove(layer)
         return self._rows(commit)
 
+    def _folder(self, layer: str) -> Location:
+        return Location(self._spark, f"{self.path}/{layer}")
+
     def _last_commit(self) -> _Commit | None:
         last = self._log.last()
         return _Commit(**last) if last else None

@@ -8,7 +8,6 @@ from draftroom.operators.rollup import group_sums
 from draftroom.plans.careers import PERSONAL_COLUMNS, SENIORITY, with_class_rank, with_conference
 from draftroom.plans.linking import NAME, comparable_results, link_results
 from draftroom.sources import schemas
-from draftroom.sources.store import StoredTable
 from draftroom.streaming.runner import Pace, append_stream, read_arrivals, upsert_stream
 
 
@@ -19,7 +18,7 @@ def track_career_totals(
     arrivals = read_arrivals(spark, games, schemas.PLAYER_GAME_STATS, pace)
     seen = (F.max("year").alias("year"), F.count("*").alias("n_rows"))
     totals = group_sums(arrivals, ["player_code"], GAME_MEASURES, *seen)
-    table = StoredTable(spark, f"{target}/career_totals")
+    table = pace.table(spark, target, "career_totals")
     return upsert_stream(totals, table, ["player_code"], pace)
 
 
@@ -40,7 +39,7 @@ def track_player_info(
     def name_teams(changed: DataFrame) -> DataFrame:
         return with_conference(changed, teams, conferences).drop("team_code", "conference_code")
 
-    table = StoredTable(spark, f"{target}/senior_entries")
+    table = pace.table(spark, target, "senior_entries")
     return upsert_stream(seniors, table, ["player_code"], pace, name_teams)
 
 
@@ -56,5 +55,5 @@ def link_arrivals(
     def link(batch: DataFrame) -> DataFrame:
         return link_results(batch, careers).select("row_no", *NAME, "player_code", "match_rule")
 
-    table = StoredTable(spark, f"{target}/combine_links")
+    table = pace.table(spark, target, "combine_links")
     return append_stream(comparable_results(arrivals), table, pace, link)

@@ -1,7 +1,7 @@
 """Prospects kept current: their measurements, statistics, merged rows and predicted rounds.
 
-`metrics` arguments are stored results of `plans.prospects.read_model_metrics`; every batch scans
-them.
+`metrics` arguments are results of `plans.prospects.read_model_metrics`. A run lays them out by
+bucket once, and each batch then reads only the buckets of its players.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from draftroom.plans.forecasting import RoundModel
 from draftroom.plans.prospects import college_cells, with_player_key
 from draftroom.plans.updates import ProspectStore
 from draftroom.sources import schemas
-from draftroom.sources.store import StoredTable
+from draftroom.sources.buckets import bucketed, buckets_of, in_buckets
 from draftroom.streaming.runner import (
     Pace,
     append_stream,
@@ -24,6 +24,7 @@ from draftroom.streaming.runner import (
     run_batches,
     upsert_stream,
 )
+from draftroom.workspace import materialized
 
 
 def track_first_combines(
@@ -45,7 +46,7 @@ def track_first_combines(
         )
         .select("player_key", "row_no", "n_seen", "first.*")
     )
-    table = StoredTable(spark, f"{target}/first_combines")
+    table = pace.table(spark, target, "first_combines")
     return upsert_stream(firsts, table, ["player_key"], pace)
 
 
@@ -56,7 +57,7 @@ def track_college_stats(
     keys = ["player_key", "metric"]
     arrivals = read_arrivals(spark, college_stats, schemas.COLLEGE_STATS, pace)
     greatest = group_max(college_cells(arrivals), keys, ["value"])
-    return upsert_stream(greatest, StoredTable(spark, f"{target}/college_stat_max"), keys, pace)
+    return upsert_stream(greatest, pace.table(spark, target, "college_stat_max"), keys, pace)
 
 
 def track_prospects(
@@ -77,16 +78,18 @@ def track_prospects(
     arrivals = union_by_name(
         picks.withColumn("is_pick", F.lit(True)), measurements.withColumn("is_pick", F.lit(False))
     )
-    prospects = ProspectStore(spark, target)
+    prospects = ProspectStore(spark, target, pace.keep_versions)
 
-    def merge(batch: DataFrame, _: int) -> None:
+    def merge(batch: DataFrame, number: int) -> None:
         prospects.merge(
             batch.where("is_pick").select(picks.columns),
             batch.where("NOT is_pick").select(measurements.columns),
-            metrics,
+            stored_metrics,
+            number,
         )
 
-    return run_batches(arrivals, prospects.table, merge, pace)
+    with materialized(bucketed(metrics, "player_key")) as stored_metrics:
+        return run_batches(arrivals, prospects.table, merge, pace)
 
 
 def score_arrivals(
@@ -106,8 +109,10 @@ def score_arrivals(
     arrivals = with_traits(keyed.selectExpr("*", "int(NULL) AS age", "1 AS combine_participant"))
 
     def score(batch: DataFrame) -> DataFrame:
-        needed = matched(metrics, batch, ["player_key"])
+        nearby = in_buckets(stored_metrics, buckets_of(batch, "player_key"))
+        needed = matched(nearby, batch, ["player_key"])
         players = lookup(batch, needed, ["player_key"]).fillna(0.0, list(MODEL_METRICS))
         return model.score(players, ["row_no", "player_key"])
 
-    return append_stream(arrivals, StoredTable(spark, f"{target}/combine_scores"), pace, score)
+    with materialized(bucketed(metrics, "player_key")) as stored_metrics:
+        return append_stream(arrivals, pace.table(spark, target, "combine_scores"), pace, score)

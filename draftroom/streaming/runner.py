@@ -15,16 +15,23 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes its input.
+    """How a stream takes its input, and how long it keeps its earlier output.
 
     Attributes:
         files_per_batch: The most files of each source that one batch reads.
         interval: How often to look for new files, such as "5 minutes". Without it, the job takes
             the files that are there and ends; the next run continues where it stopped.
+        keep_versions: For how many batches a version of the table stays readable. Folders that the
+            run wrote for older ones are removed. None keeps them all.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    keep_versions: int | None = 20
+
+    def table(self, spark: SparkSession, target: str, name: str) -> StoredTable:
+        """The stream's output table."""
+        return StoredTable(spark, f"{target}/{name}", keep_versions=self.keep_versions)
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: Schema, pace: Pace) -> DataFrame:
@@ -75,7 +82,6 @@ def append_stream(rows: DataFrame, table: StoredTable, pace: Pace, process: Step
     """Append each processed batch exactly once: its number is committed together with its rows."""
 
     def append_once(batch: DataFrame, number: int) -> None:
-        if number not in table.marks():
-            table.append(process(batch), marks=[number])
+        table.append(process(batch), batch=number)
 
     return run_batches(rows, table, append_once, pace)

@@ -133,6 +133,12 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """How many rows the scans of `df`, which has run and has no shuffle, took from their files."""
+    scans = df._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def _columns(table: pa.Table) -> list[str]:
     return [
         f"{name} list of {kind.value_type}" if pa.types.is_list(kind) else f"{name} {kind}"

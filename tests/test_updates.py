@@ -1,13 +1,17 @@
 """Merges into stored tables that are stopped halfway, resumed or repeated."""
 
+import re
+
 import pytest
 
 from draftroom.plans import careers, prospects, updates
 from draftroom.plans.careers_sql import CAREER_TOTALS
 from draftroom.plans.prospects_sql import PROSPECT_TABLE
+from draftroom.sources.buckets import bucketed
 from draftroom.sources.store import StoredTable
 from draftroom.sources.tables import read_table
-from tests.support import assert_same_rows, failing, rows_of, run_sql
+from draftroom.workspace import materialize
+from tests.support import assert_same_rows, executed_plan, failing, rows_of, run_sql, settings
 
 
 def test_folding_resumes_after_a_stop_and_counts_no_season_twice(
@@ -56,3 +60,28 @@ def test_a_stopped_or_repeated_prospect_merge_does_no_harm(spark, awkward_dir, t
     whole = run_sql(PROSPECT_TABLE, awkward_dir)
     for _ in range(2):
         assert_same_rows(merged.merge(*rest, metrics).toArrow(), whole)
+
+
+def test_a_one_player_batch_touches_little_and_its_replay_writes_nothing(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    drafts, combines = prospects.read_keyed_rows(spark, sample_dir)
+    metrics = prospects.read_model_metrics(spark, f"{sample_dir}/college_stats.parquet")
+    metrics = materialize(bucketed(metrics, "player_key"))
+    is_late = drafts.row_no == drafts.dropna().first().row_no
+    merged = updates.ProspectStore(spark, str(tmp_path))
+    first_files = set(merged.merge(drafts.where(~is_late), combines, metrics, 0).inputFiles())
+
+    plans, apply = [], merged._apply
+    monkeypatch.setattr(merged, "_apply", lambda df: plans.append(executed_plan(df)) or apply(df))
+    late_pick = (drafts.where(is_late), combines.limit(0), metrics, 1)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        files = set(merged.merge(*late_pick).inputFiles())
+    assert first_files < files and spark.read.parquet(*files - first_files).count() <= 2
+    table_scans = [scan for scan in re.findall("FileScan .*", plans[0]) if "_bucket" in scan]
+    assert len(table_scans) >= 4
+    assert all(re.search(r"PushedFilters: .*EqualTo\(_bucket", scan) for scan in table_scans)
+
+    folders = sorted(tmp_path.glob("*/rows-*"))
+    merged.merge(*late_pick)
+    assert sorted(tmp_path.glob("*/rows-*")) == folders
