@@ -61,6 +61,12 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return _rewrite_by_type(df, _WITHOUT_NAN)
 
 
+def non_finite_to_null(df: DataFrame) -> DataFrame:
+    """Turn NaN and infinities into null."""
+    finite = "IF(abs({0}) < double('inf'), {0}, NULL)"
+    return _rewrite_by_type(df, dict.fromkeys(_WITHOUT_NAN, finite))
+
+
 def missing_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN, empty text and 'NA' into null."""
     return _rewrite_by_type(

@@ -6,11 +6,12 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draftroom.operators.cleaning import nan_to_null
+from draftroom.operators.cleaning import non_finite_to_null
 from draftroom.session import runs_locally
 from draftroom.sources.store import AlreadyStored
 
@@ -23,6 +24,7 @@ CREDENTIAL_SETTINGS = {
 }
 
 _LOAD_ATTEMPTS = 3
+_INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
 @dataclass(frozen=True)
@@ -67,11 +69,11 @@ class Database:
         return False
 
     def write(self, rows: DataFrame, table: str, *, replace: bool = False) -> None:
-        """Store `rows`, with NaN as null. An existing table is an error unless `replace` is set.
+        """Store `rows`. An existing table is an error unless `replace` is set.
 
-        Tasks load a staging table, which one transaction then puts in the table's place. A task
-        that is retried after it committed inserts its rows twice, so a load of the wrong size is
-        done again.
+        NaN and infinities, which many databases refuse, become null. Tasks load a staging table,
+        which one transaction then puts in the table's place. A task that is retried after it
+        committed inserts its rows twice, so a load of the wrong size is done again.
         """
         _require_plain_name(table)
         exists = self.has_table(table)
@@ -79,12 +81,13 @@ class Database:
             raise AlreadyStored(f"the database already has a table named {table}")
         making_room = [f"DROP TABLE {table}"] if exists else []
         expected = rows.count()
-        writer = nan_to_null(rows).write.options(numPartitions=self.connections, batchsize=10_000)
+        writer = non_finite_to_null(rows).write
+        writer = writer.options(numPartitions=self.connections, batchsize=10_000)
         for _ in range(_LOAD_ATTEMPTS):
             staging = f"staging_{uuid.uuid4().hex[:16]}"
             try:
                 writer.jdbc(self.url, staging, properties=dict(self.credentials))
-                if self._select_numbers(["COUNT(*)"], staging) == [expected]:
+                if self.count(staging) == expected:
                     self._execute(*making_room, self._renaming(staging, table))
                     return
             finally:
@@ -92,26 +95,39 @@ class Database:
                     self._execute(f"DROP TABLE {staging}")
         raise RuntimeError(f"no load of {table} held exactly {expected} rows")
 
-    def read(self, table: str, split_by: str) -> DataFrame:
+    def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table, one range of the integer column `split_by` per connection.
 
-        Filters and column selections on the result are run by the database.
+        By default that is the integer column with the widest range, and a table without any is read
+        over one connection. Filters and column selections on the result are run by the database.
         """
         _require_plain_name(table)
-        _require_plain_name(split_by)
+        if not self.has_table(table):
+            raise LookupError(f"the database has no table named {table}")
+        read = partial(self.spark.read.jdbc, self.url, table, properties=dict(self.credentials))
+        whole = read()
+        integers = [name for name, kind in whole.dtypes if kind in _INTEGER_TYPES]
+        ranges = self._ranges(table, [split_by] if split_by else integers)
+        if not ranges:
+            return whole
+        column, lowest, highest = max(ranges, key=lambda found: found[2] - found[1])
+        return read(column, lowest, highest, numPartitions=self.connections)
+
+    def count(self, table: str) -> int:
+        """The number of rows, as the database counts them."""
+        _require_plain_name(table)
+        return self._select_numbers(["COUNT(*)"], table)[0]
+
+    def _ranges(self, table: str, columns: list[str]) -> list[tuple[str, int, int]]:
+        """Each integer column with its lowest and highest value."""
+        if not columns:
+            return []
         with self._transaction() as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
-        column = f"{quote}{split_by}{quote}"
-        lowest, highest = self._select_numbers([f"MIN({column})", f"MAX({column})"], table)
-        return self.spark.read.jdbc(
-            self.url,
-            table,
-            column=split_by,
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=self.connections,
-            properties=dict(self.credentials),
-        )
+        names = (quote + name.replace(quote, quote * 2) + quote for name in columns)
+        ends = [f"{end}({name})" for name in names for end in ("MIN", "MAX")]
+        values = self._select_numbers(ends, table)
+        return list(zip(columns, values[::2], values[1::2]))
 
     def _renaming(self, old: str, new: str) -> str:
         if self.url.startswith("jdbc:derby:"):

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from draftroom import workspace
-from draftroom.sources import csv_files, database, schemas, store
+from draftroom.plans.database_copies import copy_tables
+from draftroom.sources import database, schemas, store
+from draftroom.sources.buckets import buckets_of
 from draftroom.sources.csv_files import read_csv
 from draftroom.sources.database import Database
 from draftroom.sources.locations import Location
@@ -17,9 +19,10 @@ from draftroom.sources.tables import conform, read_source, read_table
 from draftroom.sources.versions import current_version, new_version
 from draftroom.workspace import small_frame
 from tests.awkward import ODD_TEXT
-from tests.support import failing, rows_of, settings, write_csv
+from tests.support import failing, rows_of, rows_scanned, settings, write_csv
 
 PAIR = {"year": "int", "name": "string"}
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "500"}
 
 
 class TestCsv:
@@ -69,28 +72,46 @@ class TestCsv:
             read_csv(spark, path, PAIR)
         assert read_csv(spark, path, PAIR, optional=["year"]).collect() == [(None, "a")]
 
-    @pytest.mark.parametrize("record", [("first", "a"), (1,), (1, "a", "b")])
-    def test_a_malformed_record_fails_the_job(self, spark, tmp_path, record):
-        with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
-            read_csv(spark, write_csv(tmp_path / "a.csv", PAIR, [record]), PAIR).collect()
-
-    def test_files_whose_headers_disagree_are_not_misread(self, spark, tmp_path):
-        write_csv(tmp_path / "1.csv", ["first", "last"], [("a", "b")])
-        write_csv(tmp_path / "2.csv", ["last", "first"], [("d", "c")])
-        with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
-            read_csv(spark, str(tmp_path), {"first": "string", "last": "string"}).collect()
-
-    @pytest.mark.parametrize(("name", "splittable"), [('quoted "x"', True), ("two\nlines", False)])
-    def test_records_are_numbered_across_files_and_splits(
-        self, spark, tmp_path, monkeypatch, name, splittable
-    ):
+    @pytest.mark.parametrize("name", ["one line", "two\nlines"])
+    @pytest.mark.parametrize("record", [("first", "a", "x"), (1, "a"), (1, "a", "x", "y")])
+    def test_a_malformed_record_fails_the_job(self, spark, tmp_path, name, record):
+        records = [(1, name, "x")] * 100 + [record]
+        path = write_csv(tmp_path / "a.csv", [*PAIR, "ignored"], records)
+        with settings(spark, SMALL_SPLITS), pytest.raises(Exception, match="MALFORMED"):
+            read_csv(spark, path, PAIR).select("name").collect()
+
+    @pytest.mark.parametrize("blank", [[], [""]])
+    def test_files_whose_headers_disagree_are_not_misread(self, spark, tmp_path, blank):
+        write_csv(tmp_path / "1.csv", ["first", "last", *blank], [("a", "b", *blank)])
+        write_csv(tmp_path / "2.csv", ["last", "first", *blank], [("d", "c", *blank)])
+        with pytest.raises(ValueError, match="the header of .*csv differs"):
+            read_csv(spark, str(tmp_path), {"first": "string", "last": "string"})
+
+    def test_only_the_first_line_of_a_file_is_a_header(self, spark, tmp_path):
+        write_csv(tmp_path / "1.csv", ["name"], [("name",), ("a",)])
+        write_csv(tmp_path / "2.csv", ["Name"], [("b",)], quoting=csv.QUOTE_ALL)
+        found = read_csv(spark, str(tmp_path), {"name": "string"}, position="at")
+        assert rows_of(found) == [(0, "name"), (1, "a"), (2, "b")]
+
+    def test_a_quote_that_stays_open_is_reported(self, spark, tmp_path):
+        (tmp_path / "a.csv").write_text('year,name\n1,"a\n2,b\n')
+        with pytest.raises(ValueError, match="a.csv is never closed"):
+            read_csv(spark, str(tmp_path), PAIR)
+
+    @pytest.mark.parametrize("name", ['quoted "x"', 'four\n\n"lines",\r\nlong'])
+    def test_records_are_numbered_across_files_and_splits(self, spark, tmp_path, name):
         for file, years in enumerate([range(5), (), range(5, 300), range(300, 340)]):
             write_csv(tmp_path / f"{file}.csv", PAIR, [(year, name) for year in years])
-        monkeypatch.setattr(csv_files, "_SPLIT_BYTES", 500)
-        with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-            numbered = read_csv(spark, str(tmp_path), PAIR, position="at")
-        assert rows_of(numbered) == [(n, n, name) for n in range(340)]
-        assert (numbered.rdd.getNumPartitions() > 4) == splittable
+        with settings(spark, SMALL_SPLITS):
+            numbered = rows_of(read_csv(spark, str(tmp_path), PAIR, position="at"))
+        assert numbered == [(n, n, name) for n in range(340)]
+
+    def test_one_file_with_line_breaks_is_read_by_many_tasks(self, spark, tmp_path):
+        records = [(year, "line\n" * (year % 7 * 50) + "end") for year in range(30)]
+        with settings(spark, SMALL_SPLITS):
+            found = read_csv(spark, write_csv(tmp_path / "a.csv", PAIR, records), PAIR)
+            assert found.rdd.getNumPartitions() > 20
+            assert rows_of(found) == records
 
 
 class TestDeclaredTypes:
@@ -137,7 +158,7 @@ class TestStoredTable:
         assert rows_of(table.append(rows.select("text", "id"))) == sorted(rows_of(rows) * 2)
 
     def test_many_appends_are_rewritten_with_their_marks(self, table, monkeypatch):
-        monkeypatch.setattr(store, "_MAX_APPEND_LAYERS", 2)
+        monkeypatch.setattr(store, "_UNMERGED_LAYERS", 3)
         rows = table.read()
         for batch in range(3):
             appended = table.append(rows, marks=[batch])
@@ -169,6 +190,40 @@ class TestStoredTable:
             } | {changed: str(step)}
             assert rows_of(table.upsert(rows, ["id"], deletes=deletes)) == sorted(expected.items())
 
+    def test_small_upserts_are_merged_without_rewriting_the_table(
+        self, spark, tmp_path, monkeypatch
+    ):
+        monkeypatch.setattr(store, "_UNMERGED_LAYERS", 2)
+        table = StoredTable(spark, str(tmp_path), keep_versions=2)
+        rows = spark.range(5000).selectExpr("id", "md5(string(id)) AS text")
+        first_files = set(table.create(rows).inputFiles())
+        for key in range(6):
+            change = small_frame(spark, [(key, "new")], "id long, text string")
+            current = table.upsert(change, ["id"], deletes=rows.where(rows.id == 100 + key))
+        assert first_files < set(current.inputFiles())
+        assert (current.count(), current.where("text = 'new'").count()) == (4994, 6)
+        assert len(list(tmp_path.glob("rows-*"))) <= 5
+
+    def test_retention_removes_only_what_the_same_writer_wrote(self, spark, table):
+        found_there = table.read()
+        writer = StoredTable(spark, table.path, keep_versions=2)
+        versions = [writer.replace(spark.range(size)) for size in range(1, 6)]
+        assert [version.count() for version in (found_there, *versions[-2:])] == [2, 4, 5]
+        assert len(list(Path(table.path).glob("rows-*"))) == 3
+
+    def test_a_batch_that_comes_again_is_not_written(self, table):
+        rows = table.read()
+        for batch in (0, 0, 1, 1, 0):
+            appended = table.append(rows, batch=batch)
+        assert (appended.count(), table.marks(), table.obsolete_folders()) == (6, [], [])
+
+    def test_reading_one_bucket_skips_most_rows(self, spark, tmp_path):
+        table = StoredTable(spark, str(tmp_path), bucket_by="id")
+        table.create(spark.range(1_000_000))
+        wanted = table.read(buckets_of(spark.range(7, 8), "id"))
+        assert (7,) in rows_of(wanted)
+        assert rows_scanned(wanted) <= 50_000
+
     def test_rows_of_another_shape_are_refused(self, spark, table):
         with pytest.raises(ValueError, match="id, text"):
             table.append(spark.range(1))
@@ -230,6 +285,23 @@ class TestDatabase:
         ) == (2, 100, db.connections)
         assert not any(map(db.has_table, loads))
 
+    def test_tables_are_copied_whatever_their_columns(self, spark, tmp_path):
+        db = Database.from_settings(spark)
+        notes = [("é\n", 0.0), ("é\n", -0.0), ("", math.inf), (None, math.nan), ("x" * 40_000, 1.0)]
+        db.write(small_frame(spark, notes, "Text string, x double"), "Notes")
+        db.write(spark.range(20).selectExpr("1 AS flat", "id"), "numbers")
+        assert db.read("numbers").rdd.getNumPartitions() == db.connections
+
+        with pytest.raises(LookupError, match="no table named absent"):
+            copy_tables(db, ["Notes", "absent"], str(tmp_path))
+        assert not list(tmp_path.iterdir())
+        assert rows_of(copy_tables(db, ["Notes", "numbers"], str(tmp_path))) == [
+            ("notes", "text", 5, 4, 4, 3, 40_004),
+            ("notes", "x", 5, 4, 3, 2, None),
+            ("numbers", "flat", 20, 20, 20, 1, None),
+            ("numbers", "id", 20, 20, 20, 20, None),
+        ]
+
     def test_the_address_and_credentials_come_from_settings(self, spark):
         # The address and credentials are made up for the test.
         made_up = {
@@ -258,6 +330,16 @@ class TestSharedFolder:
             assert file.exists() and table.count() == 3
         assert not file.exists()
 
+    def test_a_chain_of_steps_keeps_only_its_last_result(self, spark):
+        files = []
+
+        def add_one(rows, keep):
+            files.extend(rows.inputFiles() + keep(rows).inputFiles())
+            return rows.selectExpr("id + 1 AS id")
+
+        assert rows_of(workspace.in_steps(spark.range(1), [add_one] * 3)) == [(3,)]
+        assert files and not any(Location(spark, file).exists() for file in files)
+
     def test_a_cluster_never_falls_back_to_local_storage(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         cluster = SimpleNamespace(sparkContext=context, conf={})
