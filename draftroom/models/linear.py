@@ -3,12 +3,20 @@
 Features are used as given, without rescaling.
 """
 
+import logging
+
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.regression import LinearRegression
 
 from draftroom.models.predictors import Classifier, Regressor
 from draftroom.models.training import TrainingSet
 
+log = logging.getLogger(__name__)
+
+_LASSO_STEPS = 2000
+_LOGISTIC_STEPS = 1000
+
 
 def per_row_penalty(training: TrainingSet, c: float) -> float:
     """MLlib's `regParam`, which is relative to the mean loss, for weight `c` on the summed loss."""
@@ -21,9 +29,11 @@ def fit_lasso(training: TrainingSet, alpha: float) -> Regressor:
     One pass sums the normal equations; the solver's iterations do not touch the rows again.
     """
     lasso = LinearRegression(
-        regParam=alpha, elasticNetParam=1.0, standardization=False, maxIter=2000, tol=1e-10
+        regParam=alpha, elasticNetParam=1.0, standardization=False, maxIter=_LASSO_STEPS, tol=1e-10
     )
-    return Regressor.fit(lasso, training)
+    fitted = Regressor.fit(lasso, training)
+    _warn_if_cut_short(fitted.model)
+    return fitted
 
 
 def linear_weights(regressor: Regressor) -> tuple[dict[str, float], float]:
@@ -39,11 +49,18 @@ def linear_weights(regressor: Regressor) -> tuple[dict[str, float], float]:
 def fit_logistic(training: TrainingSet, c: float = 1.0) -> Classifier:
     """One model of all classes, minimising `c` * summed log loss + half the squared weights."""
     logistic = LogisticRegression(
-        regParam=per_row_penalty(training, c), standardization=False, maxIter=300
+        regParam=per_row_penalty(training, c), standardization=False, maxIter=_LOGISTIC_STEPS
     )
-    return Classifier.fit(logistic, training.for_gradients())
+    fitted = Classifier.fit(logistic, training.for_gradients())
+    _warn_if_cut_short(fitted.model)
+    return fitted
 
 
 def fit_naive_bayes(training: TrainingSet) -> Classifier:
     """Model each feature as an independent normal distribution per class, in one pass."""
     return Classifier.fit(NaiveBayes(modelType="gaussian"), training)
+
+
+def _warn_if_cut_short(model: Model | None) -> None:
+    if model is not None and model.summary.totalIterations >= model.getMaxIter():
+        log.warning("%s had not converged after %d steps", type(model).__name__, model.getMaxIter())

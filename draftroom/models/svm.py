@@ -6,22 +6,24 @@ linear machine on those vectors does the same job in time linear in the rows.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC, LinearSVCModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftroom.functions.wide import as_array
-from draftroom.models.linear import per_row_penalty
+from draftroom.models.hinge import Machine, fit_pairwise
 from draftroom.models.predictors import Classifier, Predictor
 from draftroom.models.training import TrainingSet
 from draftroom.operators.boxes import as_matrix
-from draftroom.session import map_concurrently
+
+# The intercept is the weight of a constant feature, which is this large so that it is barely
+# penalised.
+_CONSTANT = 10.0
 
 
 @dataclass(frozen=True)
@@ -39,27 +41,31 @@ class FourierFeatures:
         phases = points @ self.frequencies
         return np.hstack([np.cos(phases), np.sin(phases)]) / math.sqrt(phases.shape[1])
 
+    def with_constant(self, points: np.ndarray) -> np.ndarray:
+        return np.column_stack([self(points), np.full(len(points), _CONSTANT)])
+
 
 @dataclass(frozen=True)
 class KernelClassifier:
-    """One linear machine per class, against all others. The class with the widest margin wins."""
+    """One linear machine per pair of classes. The most votes win, ties to the lower class."""
 
     features: Sequence[str]
-    classes: Sequence[int]
     lift: FourierFeatures
-    weights: np.ndarray
-    intercepts: np.ndarray
+    machines: Sequence[Machine]
 
-    def margins(self, points: np.ndarray) -> np.ndarray:
-        return self.lift(points) @ self.weights + self.intercepts
+    def winners(self, points: np.ndarray) -> np.ndarray:
+        pairs = np.array([machine.classes for machine in self.machines])
+        weights = np.column_stack([machine.weights for machine in self.machines])
+        votes = np.where(self.lift.with_constant(points) @ weights > 0, *pairs.T)
+        classes = np.unique(pairs)
+        return classes[(votes[:, :, None] == classes).sum(axis=1).argmax(axis=1)]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        winner = F.expr("int(array_position(_margins, array_max(_margins))) - 1")
-        return (
-            rows.withColumn("_margins", _map_arrays(self.margins, as_array(self.features)))
-            .withColumn("predicted", F.get(F.lit(list(self.classes)), winner))
-            .drop("_margins")
-        )
+        @F.arrow_udf("int")
+        def winner(points: pa.Array) -> pa.Array:
+            return pa.array(self.winners(as_matrix(points)), pa.int32())
+
+        return rows.withColumn("predicted", winner(as_array(self.features)))
 
 
 def fit_svm(
@@ -68,49 +74,31 @@ def fit_svm(
     c: float = 1.0,
     gamma: float | None = None,
     waves: int = 192,
-    iterations: int = 30,
+    tolerance: float = 1e-4,
+    max_passes: int = 500,
     seed: int = 30,
 ) -> Predictor:
     """Fit the classifier on all training rows.
 
     Args:
         gamma: The kernel's inverse width; by default 1 / the number of features.
-        waves: More bring the kernel closer to exact. Each adds two numbers to every cached row.
-        iterations: Solver steps per class, each of which passes over the rows. The hinge loss has
-            no smooth minimum, so later steps gain very little.
+        waves: More bring the kernel closer to exact. Each adds two weights to every machine.
+        tolerance: By what share, at most, a machine's objective may exceed its minimum.
+        max_passes: A ceiling far above what fits take. Reaching it logs a warning.
     """
     if len(training.classes) < 2:
         return Classifier(None, training.features, training.classes)
     lift = FourierFeatures.draw(
         len(training.features), gamma or 1 / len(training.features), waves, seed
     )
-    lifted = training.for_gradients().rows.withColumn(
-        "features", array_to_vector(_map_arrays(lift, vector_to_array(F.col("features"))))
+    point = vector_to_array(F.col("features")).alias("point")
+    machines = fit_pairwise(
+        training.for_gradients().rows.select("label", point),
+        training.classes,
+        lift.with_constant,
+        2 * waves + 1,
+        c=c,
+        tolerance=tolerance,
+        max_passes=max_passes,
     )
-
-    def against_the_rest(label: int) -> LinearSVCModel:
-        machine = LinearSVC(
-            regParam=per_row_penalty(training, c), standardization=False, maxIter=iterations
-        )
-        return machine.fit(lifted.withColumn("label", (F.col("label") == label).cast("double")))
-
-    lifted.persist()
-    try:
-        machines = map_concurrently(lifted.sparkSession, against_the_rest, training.classes)
-    finally:
-        lifted.unpersist()
-    weights = np.column_stack([machine.coefficients.toArray() for machine in machines])
-    intercepts = np.array([machine.intercept for machine in machines])
-    return KernelClassifier(training.features, training.classes, lift, weights, intercepts)
-
-
-def _map_arrays(function: Callable[[np.ndarray], np.ndarray], arrays: Column) -> Column:
-    """Apply a matrix-to-matrix function to a column of equally long arrays, a batch at a time."""
-
-    @F.arrow_udf("array<double>")
-    def mapped(batch: pa.Array) -> pa.Array:
-        result = function(as_matrix(batch))
-        offsets = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
-        return pa.ListArray.from_arrays(offsets, result.ravel())
-
-    return mapped(arrays)
+    return KernelClassifier(training.features, lift, machines)
