@@ -9,11 +9,15 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from draftroom import plans
-from draftroom.plans import careers, exploration, forecasting, players, prospects, staging
+from draftroom.models.forests import ForestSettings
+from draftroom.plans import careers, exploration, forecasting, players, prospects, scouting, staging
+from draftroom.plans.chosen_targets import forecast_columns
+from draftroom.plans.database_copies import copy_tables
 from draftroom.plans.features import traits_in_folder
 from draftroom.plans.linking import read_link_careers
 from draftroom.session import build_session
@@ -35,6 +39,8 @@ _STREAMS = (
     "combine_scores",
 )
 
+_REQUIRED = inspect.Parameter.empty
+
 # How each command parameter is given on the command line. One without a default is required.
 _OPTIONS = {
     "name": {"help": "the query to run; the command list-queries shows them"},
@@ -50,6 +56,13 @@ _OPTIONS = {
     "resume": {"action": "store_true", "help": "load only what is not stored yet"},
     "replace": {"action": "store_true", "help": "replace the table if it exists"},
     "split_by": {"help": "integer column by whose ranges tasks share the reading"},
+    "sql_tables": {"nargs": "+"},
+    "columns": {"nargs": "+", "help": "round, measurements or college metrics to predict"},
+    "max_depth": {"type": int, "help": "levels of each tree, at most 30"},
+    "leaf_size": {"type": int, "help": "fewest training rows in a leaf"},
+    "trees": {"type": int},
+    "task_memory_mb": {"type": int, "help": "a task's room for split statistics"},
+    "keep_versions": {"type": int, "help": "for how many batches a version stays readable"},
     "test_share": {"type": float},
     "seed": {"type": int},
     "files_per_batch": {"type": int},
@@ -102,11 +115,19 @@ def to_database(
     Database.from_settings(spark).write(rows, sql_table, replace=replace)
 
 
-def from_database(spark: SparkSession, sql_table: str, split_by: str, target: str) -> DataFrame:
+def from_database(
+    spark: SparkSession, sql_table: str, target: str, split_by: str | None = None
+) -> DataFrame:
     """Store a table of the configured SQL database under the same name."""
     return store(Database.from_settings(spark).read(sql_table, split_by), target, sql_table)
 
 
+def copy_database(spark: SparkSession, sql_tables: list[str], target: str) -> DataFrame:
+    """Store several tables of the configured SQL database, and figures to check them by."""
+    figures = copy_tables(Database.from_settings(spark), sql_tables, target)
+    return store(figures, target, "results/copy_figures")
+
+
 def build_careers(
     spark: SparkSession, data: str, target: str, years: list[int] | None = None
 ) -> DataFrame:
@@ -149,17 +170,53 @@ def forecast(
     target: str,
     test_share: float = forecasting.TEST_SHARE,
     seed: int = forecasting.SEED,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Train, evaluate and save the round forecast."""
-    return forecasting.run_forecast(
-        spark, prospects.ProspectSources(drafts, combines, college_stats), target, test_share, seed
-    )
+    sources = prospects.ProspectSources(drafts, combines, college_stats)
+    return forecasting.run_forecast(spark, sources, target, test_share, seed, settings)
+
+
+def predict(
+    spark: SparkSession,
+    drafts: str,
+    combines: str,
+    college_stats: str,
+    columns: list[str],
+    target: str,
+    test_share: float = forecasting.TEST_SHARE,
+    seed: int = forecasting.SEED,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Train and evaluate a forest for columns of your choice, and predict their gaps."""
+    sources = prospects.ProspectSources(drafts, combines, college_stats)
+    return forecast_columns(spark, sources, columns, target, test_share, seed, settings)
 
 
-def train(spark: SparkSession, data: str, before: int, target: str) -> None:
+def scout(
+    spark: SparkSession,
+    data: str,
+    target: str,
+    test_share: float = forecasting.TEST_SHARE,
+    seed: int = forecasting.SEED,
+    settings: ForestSettings = scouting.SCOUTING_FOREST,
+) -> DataFrame:
+    """Estimate every college player's chance of being drafted."""
+    sources = careers.CareerSources.in_folder(spark, data)
+    results = locate(spark, data, "combine_results")
+    return scouting.run_scouting(spark, sources, results, target, test_share, seed, settings)
+
+
+def train(
+    spark: SparkSession,
+    data: str,
+    before: int,
+    target: str,
+    settings: ForestSettings = ForestSettings(),
+) -> None:
     """Train and save the round model on all draft years before a given one."""
     traits = traits_in_folder(spark, data)
-    forecasting.train_round_model(traits.where(traits.year < before)).save(spark, target)
+    forecasting.train_round_model(traits.where(traits.year < before), settings).save(spark, target)
 
 
 def score(spark: SparkSession, data: str, year: int, model: str, target: str) -> DataFrame:
@@ -177,12 +234,13 @@ def stream(
     model: str | None = None,
     files_per_batch: int = Pace.files_per_batch,
     interval: str | None = None,
+    keep_versions: int = Pace.keep_versions,
 ) -> DataFrame:
     """Bring a table up to date from arriving files.
 
     The sources that do not stream are read from --data.
     """
-    pace = Pace(files_per_batch, interval)
+    pace = Pace(files_per_batch, interval, keep_versions)
     drafts, combines = f"{arrivals}/drafts", f"{arrivals}/combines"
     match table:
         case "career_totals":
@@ -205,7 +263,7 @@ def stream(
             return prospect_streams.track_college_stats(
                 spark, f"{arrivals}/college_stats", target, pace
             )
-    metrics = materialize(prospects.read_model_metrics(spark, locate(spark, data, "college_stats")))
+    metrics = prospects.read_model_metrics(spark, locate(spark, data, "college_stats"))
     if table == "merged_prospects":
         return prospect_streams.track_prospects(spark, drafts, combines, metrics, target, pace)
     return prospect_streams.score_arrivals(spark, combines, metrics, model or target, target, pace)
@@ -218,11 +276,14 @@ _COMMANDS = (
     stage_combine,
     to_database,
     from_database,
+    copy_database,
     build_careers,
     build_players,
     build_prospects,
     explore,
     forecast,
+    predict,
+    scout,
     train,
     score,
     stream,
@@ -239,6 +300,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("draftroom").setLevel(logging.INFO)
+    forest = {name: options.pop(name) for name in asdict(ForestSettings()) if name in options}
+    if forest:
+        options["settings"] = ForestSettings(**forest)
     result = command(build_session(), **options)
     if result is not None:
         result.show(5)
@@ -254,17 +318,21 @@ def _parser() -> argparse.ArgumentParser:
     for command in _COMMANDS:
         subparser = commands.add_parser(command.__name__.replace("_", "-"), help=_summary(command))
         subparser.set_defaults(command=command)
-        for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            presence = (
-                {"required": True}
-                if parameter.default is parameter.empty
-                else {"default": parameter.default}
-            )
+        for name, default in _options_of(command).items():
+            presence = {"required": True} if default is _REQUIRED else {"default": default}
             subparser.add_argument(
                 f"--{name.replace('_', '-')}", **presence, **_OPTIONS.get(name, {})
             )
     return parser
 
 
+def _options_of(command: Callable) -> dict:
+    """A command's options with their defaults. Each of the forest `settings` is an option."""
+    parameters = list(inspect.signature(command).parameters.values())[1:]
+    defaults = {parameter.name: parameter.default for parameter in parameters}
+    settings = defaults.pop("settings", None)
+    return defaults | asdict(settings) if settings else defaults
+
+
 def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0]

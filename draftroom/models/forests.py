@@ -1,38 +1,66 @@
 """Random forests."""
 
+from dataclasses import dataclass
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from draftroom.models.predictors import Classifier, Regressor
 from draftroom.models.training import TrainingSet
+from draftroom.session import heap_per_task_mb
 from draftroom.workspace import small_frame
 
-# Each further level doubles the nodes to search; `tune_forest` shows what it would gain.
-DEFAULT_DEPTH = 8
+# A task holds its split statistics several times over while it shuffles and merges them.
+_HEAP_SHARE = 1 / 6
+_MOST_TASK_MEMORY_MB = 512
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """How a forest is grown.
 
-_SETTINGS = {
-    "numTrees": 100,
-    "minInstancesPerNode": 5,
-    # This bounds the split statistics of each running task, not of the executor. MLlib's default of
-    # 256, times its cores, can exhaust a small heap.
-    "maxMemoryInMB": 16,
-}
+    Attributes:
+        max_depth: At most 30. The default is the depth that `tune_forest` chooses on the sample
+            data. Each further level can double the nodes to search.
+        leaf_size: The fewest training rows in a leaf.
+        task_memory_mb: A task's room for split statistics. The more nodes fit in it, the fewer
+            passes over the rows it takes. By default it follows the executors' heap per core.
+    """
+
+    max_depth: int = 10
+    leaf_size: int = 5
+    trees: int = 100
+    task_memory_mb: int | None = None
+
+    def parameters(self, spark: SparkSession) -> dict:
+        """The settings under MLlib's names."""
+        affordable = min(_MOST_TASK_MEMORY_MB, 1 + int(heap_per_task_mb(spark) * _HEAP_SHARE))
+        return {
+            "numTrees": self.trees,
+            "maxDepth": self.max_depth,
+            "minInstancesPerNode": self.leaf_size,
+            "maxMemoryInMB": self.task_memory_mb or affordable,
+        }
 
 
 def fit_forest_regressor(
-    training: TrainingSet, *, max_depth: int = DEFAULT_DEPTH, seed: int = 30
+    training: TrainingSet, settings: ForestSettings = ForestSettings(), seed: int = 30
 ) -> Regressor:
     """A forest whose nodes may each split on any feature."""
-    forest = RandomForestRegressor(**_SETTINGS, maxDepth=max_depth, seed=seed)
+    forest = RandomForestRegressor(**settings.parameters(training.rows.sparkSession), seed=seed)
     return Regressor.fit(forest.setFeatureSubsetStrategy("all"), training)
 
 
 def fit_forest_classifier(
-    training: TrainingSet, *, max_depth: int = DEFAULT_DEPTH, seed: int = 30
+    training: TrainingSet, settings: ForestSettings = ForestSettings(), seed: int = 30
 ) -> Classifier:
-    """A forest whose nodes each choose among the square root of the number of features."""
-    forest = RandomForestClassifier(**_SETTINGS, maxDepth=max_depth, seed=seed)
+    """A forest whose nodes each choose among the square root of the number of features.
+
+    MLlib draws those features in the order in which it visits nodes, so for the very same forest on
+    another cluster, fix `task_memory_mb`.
+    """
+    forest = RandomForestClassifier(**settings.parameters(training.rows.sparkSession), seed=seed)
     return Classifier.fit(forest.setFeatureSubsetStrategy("sqrt"), training)
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftroom.functions.categories import map_values
+from draftroom.operators.joins import lookup
+from draftroom.operators.ordering import with_position
 
 TRAIN, TEST = "train", "test"
 
@@ -56,12 +58,32 @@ class Split:
         return F.when(_lot(self.row_id, self.seed) <= cutoff, TEST).otherwise(TRAIN)
 
 
+def split_many_classes(
+    df: DataFrame, label: str, row_id: str, test_share: float = 0.25, seed: int = 30
+) -> DataFrame:
+    """Each `row_id` with the `split` that `Split` would give it, for any number of classes.
+
+    This suits a measured `label`, each of whose values is a class. It sorts the rows' lots instead
+    of collecting anything per class.
+    """
+    lots = df.select(row_id, F.col(label).alias("label"), _lot(row_id, seed).alias("lot"))
+    ranked = with_position(lots, ["lot"], "place", within=["label"])
+    total = ranked.count()
+    claim = f"CAST(count AS decimal(19)) * {_test_places(total, test_share)}"
+    classes = ranked.groupBy("label").count().selectExpr(
+        "label", f"{claim} DIV {total or 1} AS quota", f"{claim} % {total or 1} AS remainder"
+    )
+    classes = with_position(classes, [F.desc("remainder"), "label"], "turn")
+    spare = _test_places(total, test_share) - (classes.agg(F.sum("quota")).first()[0] or 0)
+    return lookup(ranked, classes, ["label"]).selectExpr(
+        row_id, f"IF(place < quota + int(turn < {spare}), '{TEST}', '{TRAIN}') AS split"
+    )
+
+
 def share_out(sizes: Mapping[Any, int], test_share: float) -> dict[Any, int]:
     """Divide ceil(rows * share) places among classes by largest remainder, ties to the lower."""
-    if not 0 <= test_share <= 1:
-        raise ValueError(f"the test share must lie between 0 and 1, not {test_share}")
     total = sum(sizes.values())
-    places = math.ceil(total * Fraction(str(test_share)))
+    places = _test_places(total, test_share)
     quotas = {label: places * size // total for label, size in sizes.items()}
     by_remainder = sorted(sizes, key=lambda label: (-(places * sizes[label] % total), label))
     for label in by_remainder[: places - sum(quotas.values())]:
@@ -69,6 +91,12 @@ def share_out(sizes: Mapping[Any, int], test_share: float) -> dict[Any, int]:
     return quotas
 
 
+def _test_places(total: int, test_share: float) -> int:
+    if not 0 <= test_share <= 1:
+        raise ValueError(f"the test share must lie between 0 and 1, not {test_share}")
+    return math.ceil(total * Fraction(str(test_share)))
+
+
 def _lot(row_id: str, seed: int) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(row_id).cast("string")))
 

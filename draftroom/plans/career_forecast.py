@@ -1,5 +1,6 @@
 """A second round forecast, from linked college careers instead of statistics pages."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from draftroom.football import CAREER_RATIOS, UNDRAFTED
 from draftroom.functions.wide import all_present
-from draftroom.models.forests import fit_forest_regressor
+from draftroom.models.forests import ForestSettings, fit_forest_regressor
 from draftroom.models.training import training_set
 from draftroom.operators.encoding import Encoder
 from draftroom.operators.evaluation import regression_scores
@@ -24,7 +25,10 @@ _NUMBERS = ("height", "weight", *COMBINE_MEASUREMENTS, *KEPT_MEASURES, *CAREER_R
 
 
 def forecast_from_careers(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """The actual and predicted round of every player who has both a career and a known round.
 
@@ -35,9 +39,10 @@ def forecast_from_careers(
     actual = F.when(F.col("round") == 0, UNDRAFTED).otherwise(F.col("round")).alias("actual")
     players = materialize(complete.select("row_no", "player_code", actual, "position", *_NUMBERS))
     split = Split.draw(players, "actual", "row_no", TEST_SHARE, SEED)
-    rows, features = _prepare(players.withColumn("split", split.column()))
+    players = players.withColumn("split", split.column())
+    rows, features = prepare_careers(players, _NUMBERS, ["position"])
     with training_set(rows.where(IS_TRAIN), features, "actual", "row_no") as training:
-        forest = fit_forest_regressor(training, seed=SEED)
+        forest = fit_forest_regressor(training, settings, SEED)
 
     columns = ["row_no", "player_code", "split", "actual", "predicted"]
     stored = store(forest.predict(rows).select(columns), target, "career_forest_predictions")
@@ -45,16 +50,23 @@ def forecast_from_careers(
     return stored
 
 
-def _prepare(players: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The players with filled numbers and position indicators, and the names of those features."""
+def prepare_careers(
+    players: DataFrame, numbers: Sequence[str], categories: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """Split players with scaled, filled numbers and indicators, and the names of those features.
+
+    Spellings of a category that differ only in case or white space are one.
+    """
+    alike = {name: F.regexp_replace(F.lower(F.trim(name)), r"\s+", "_") for name in categories}
+    players = players.withColumns(alike)
     training_rows = players.where(IS_TRAIN)
     scaler, encoder = concurrently(
         players.sparkSession,
-        partial(Scaler.learn, training_rows, _NUMBERS),
-        partial(Encoder.learn, training_rows, {"position": "position_"}),
+        partial(Scaler.learn, training_rows, numbers),
+        partial(Encoder.learn, training_rows, {name: f"{name}_" for name in categories}),
     )
-    filled = scaler.apply(players).fillna(0.0, subset=list(_NUMBERS))
-    return encoder.apply(filled), [*_NUMBERS, *encoder.names()]
+    filled = scaler.apply(players).fillna(0.0, subset=list(numbers))
+    return encoder.apply(filled), [*numbers, *encoder.names()]
 
 
 QUERIES = (forecast_from_careers,)

@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftroom.football import UNDRAFTED
-from draftroom.models.forests import fit_forest_classifier, fit_forest_regressor
+from draftroom.models.forests import ForestSettings, fit_forest_classifier, fit_forest_regressor
 from draftroom.models.linear import fit_logistic, fit_naive_bayes
 from draftroom.models.predictors import Predictor
 from draftroom.models.svm import fit_svm
 from draftroom.models.training import TrainingSet, training_set
 from draftroom.operators.evaluation import (
-    area_under_roc,
     classification_scores,
     confusion_counts,
     regression_scores,
@@ -26,7 +25,13 @@ from draftroom.operators.evaluation import (
 from draftroom.operators.reshape import distinct_values, union_by_name
 from draftroom.operators.split import IS_TEST, IS_TRAIN
 from draftroom.plans.preparation import SCALED, ModelInput
-from draftroom.plans.scoring import predict_rounds, report_scores, round_densities
+from draftroom.plans.scoring import (
+    draft_chance_scores,
+    draft_chances,
+    predict_rounds,
+    report_scores,
+    round_densities,
+)
 from draftroom.session import map_concurrently
 from draftroom.sources.store import store
 from draftroom.workspace import new_folder
@@ -51,10 +56,14 @@ _COMPARED = (_FOREST_REGRESSOR, _FOREST_CLASSIFIER, _LOGISTIC, _NAIVE_BAYES)
 
 
 def forest_round_classifier(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """The round that a random forest of classification trees favours for each prospect."""
-    return _classify(spark, data_dir, target, _FOREST_CLASSIFIER)
+    method = _FOREST_CLASSIFIER._replace(fit=partial(fit_forest_classifier, settings=settings))
+    return _classify(spark, data_dir, target, method)
 
 
 def logistic_round_classifier(
@@ -100,17 +109,12 @@ def drafted_or_not(spark: SparkSession, data_dir: str, target: str | None = None
         model = fit_logistic(training)
 
     chances = (
-        model.predict(rows)
-        .withColumn("probability", F.expr("IF(predicted = 1, probability, 1 - probability)"))
+        draft_chances(model, rows)
         .select("prospect_id", "split", "drafted", "probability")
         .withColumn("predicted", F.expr("int(probability >= 0.5)"))
     )
     predictions = store(chances, target, "drafted_predictions")
-
-    tested = predictions.where(IS_TEST).withColumnRenamed("drafted", "actual")
-    roc_area = F.lit(area_under_roc(tested, "probability")).cast("double")
-    scores = classification_scores(tested).select("n_rows", "accuracy", roc_area.alias("roc_area"))
-    report_scores(scores, target, "drafted")
+    report_scores(draft_chance_scores(predictions.where(IS_TEST)), target, "drafted")
     return predictions
 
 

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from draftroom.football import MEASUREMENTS
 from draftroom.functions.wide import all_present
-from draftroom.models.forests import DEFAULT_DEPTH, fit_forest_regressor, ranked_importances
+from draftroom.models.forests import ForestSettings, fit_forest_regressor, ranked_importances
 from draftroom.models.predictors import Regressor
 from draftroom.operators.evaluation import regression_scores, with_rounded_hits
 from draftroom.operators.ordering import with_position
 from draftroom.operators.split import IS_TEST, IS_TRAIN
 from draftroom.plans.features import read_traits, traits_in_folder
 from draftroom.plans.preparation import (
+    ENCODED_WITHOUT_AGE,
     SEED,
     TEST_SHARE,
     ModelInput,
@@ -45,11 +46,11 @@ class RoundModel:
 
     @classmethod
     def fit(
-        cls, data: ModelInput, *, max_depth: int = DEFAULT_DEPTH, seed: int = SEED
+        cls, data: ModelInput, settings: ForestSettings = ForestSettings(), seed: int = SEED
     ) -> "RoundModel":
         """Fit on the training rows of `data`."""
         with data.training_set() as training:
-            forest = fit_forest_regressor(training, max_depth=max_depth, seed=seed)
+            forest = fit_forest_regressor(training, settings, seed)
         return cls(data.preparation, forest)
 
     def save(self, spark: SparkSession, target: str) -> None:
@@ -84,6 +85,7 @@ def run_forecast(
     target: str,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Train the forest on the raw sources, and return each prospect's actual and predicted round.
 
@@ -91,7 +93,7 @@ def run_forecast(
     scores, which rounded predictions hit, and the densities of actual and predicted rounds.
     """
     data = ModelInput.build(read_traits(spark, sources), test_share, seed)
-    model = RoundModel.fit(data, seed=seed)
+    model = RoundModel.fit(data, settings, seed)
     predictions = store(predict_rounds(model.forest, data.rows), target, "predictions")
     tested = predictions.where(IS_TEST)
     concurrently(
@@ -105,9 +107,18 @@ def run_forecast(
     return predictions
 
 
-def train_round_model(traits: DataFrame) -> RoundModel:
+def train_round_model(traits: DataFrame, settings: ForestSettings = ForestSettings()) -> RoundModel:
     """Learn the preparation and the forest from all of `traits`, holding nothing back."""
-    return RoundModel.fit(ModelInput.build(traits, test_share=0))
+    return RoundModel.fit(ModelInput.build(traits, test_share=0), settings)
+
+
+def forecast_from_training_rows(
+    traits: DataFrame, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Predict all `traits`, which have a `split`, from what the training rows alone teach."""
+    data = ModelInput.build(traits.where(IS_TRAIN), test_share=0, encoded=ENCODED_WITHOUT_AGE)
+    scored = RoundModel.fit(data, settings).score(traits, ["prospect_id", "split", "round"])
+    return scored.selectExpr("prospect_id", "split", "round AS actual", "predicted")
 
 
 def rank_class(traits: DataFrame, model_folder: str, target: str) -> DataFrame:
@@ -140,14 +151,11 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The round forecast, split first so that tiers, fills and scaling never see a test row.
 
-    `forecast_round` tiers colleges by the draft results of all prospects, test rows included, which
-    can flatter its test scores. Here every prospect gets a row, with a null prediction if their
-    gaps cannot be filled.
+    `forecast_round` tiers colleges by the draft results of all prospects, test rows included, and
+    uses age, which only drafted players have. Both flatter its test scores, and here it does
+    neither. Every prospect gets a row, with a null prediction if their gaps cannot be filled.
     """
-    traits = with_split(traits_in_folder(spark, data_dir))
-    model = train_round_model(traits.where(IS_TRAIN))
-    scored = model.score(traits, ["prospect_id", "split", "round"])
-    return scored.selectExpr("prospect_id", "split", "round AS actual", "predicted")
+    return forecast_from_training_rows(with_split(traits_in_folder(spark, data_dir)))
 
 
 def score_new_class(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """From complete prospects to model input: scaled numbers, indicators, training and test rows."""
 
 import json
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
@@ -30,6 +31,9 @@ NUMERIC_FEATURES = (*MEASUREMENTS, "combine_participant", *MODEL_METRICS)
 # The encoded columns, each with the prefix of its indicators' names.
 ENCODED = {"pos": "", "college_tier": "tier_", "age_bin": ""}
 
+# Age is recorded with a pick, so an unknown age gives away that a player went undrafted.
+ENCODED_WITHOUT_AGE = {name: prefix for name, prefix in ENCODED.items() if name != "age_bin"}
+
 TEST_SHARE = 0.35
 SEED = 30
 
@@ -43,12 +47,14 @@ class Preparation:
     encoder: Encoder
 
     @classmethod
-    def learn(cls, completion: Completion, complete_rows: DataFrame) -> "Preparation":
+    def learn(
+        cls, completion: Completion, complete_rows: DataFrame, encoded: Mapping[str, str] = ENCODED
+    ) -> "Preparation":
         """Learn scaling and indicators from the rows that `completion` completed."""
         scaler, encoder = concurrently(
             complete_rows.sparkSession,
             partial(Scaler.learn, complete_rows, SCALED),
-            partial(Encoder.learn, complete_rows, ENCODED),
+            partial(Encoder.learn, complete_rows, encoded),
         )
         return cls(completion, scaler, encoder)
 
@@ -96,19 +102,29 @@ class ModelInput:
 
     @classmethod
     def build(
-        cls, traits: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
+        cls,
+        traits: DataFrame,
+        test_share: float = TEST_SHARE,
+        seed: int = SEED,
+        *,
+        encoded: Mapping[str, str] = ENCODED,
+        carry: Sequence[str] = (),
     ) -> "ModelInput":
-        """Learn the preparation from all of `traits`, apply it to them and split them."""
+        """Learn the preparation from all of `traits`, apply it to them and split them.
+
+        Args:
+            carry: Further columns of `traits` that the rows keep as they are.
+        """
         completion = Completion.learn(traits)
-        columns = ["prospect_id", "round", *NUMERIC_FEATURES, *ENCODED]
+        columns = ["prospect_id", "round", *NUMERIC_FEATURES, *encoded, *carry]
         complete = materialize(completion.complete_rows(traits).select(columns))
         preparation, rows = concurrently(
             traits.sparkSession,
-            partial(Preparation.learn, completion, complete),
+            partial(Preparation.learn, completion, complete, encoded),
             partial(with_split, complete, test_share, seed),
         )
         prepared = preparation.scale_and_encode(rows)
-        return cls(preparation, prepared.drop(*ENCODED))
+        return cls(preparation, prepared.drop(*encoded))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "ModelInput":

@@ -3,9 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from draftroom.models.predictors import Predictor
+from draftroom.models.predictors import Classifier, Predictor
 from draftroom.operators.distributions import kernel_densities
+from draftroom.operators.evaluation import area_under_roc, classification_scores
 from draftroom.sources.store import store
 
 log = logging.getLogger(__name__)
@@ -25,6 +27,21 @@ def round_densities(scored: DataFrame) -> DataFrame:
     return kernel_densities(scored.dropna(subset="predicted"), ["actual", "predicted"], ROUND_GRID)
 
 
+def draft_chances(model: Classifier, rows: DataFrame) -> DataFrame:
+    """Add the `probability` of being drafted, from a model of the classes 0 and 1."""
+    chance = F.expr("IF(predicted = 1, probability, 1 - probability)")
+    return model.predict(rows).withColumn("probability", chance).drop("predicted")
+
+
+def draft_chance_scores(tested: DataFrame) -> DataFrame:
+    """The accuracy and the area under the ROC curve of `probability` as a guess at `drafted`."""
+    guesses = tested.selectExpr(
+        "drafted AS actual", "probability", "int(probability >= 0.5) AS predicted"
+    )
+    roc_area = F.lit(area_under_roc(guesses, "probability")).cast("double")
+    return classification_scores(guesses).select("n_rows", "accuracy", roc_area.alias("roc_area"))
+
+
 def report_scores(scores: DataFrame, target: str, model: str) -> None:
     """Store a model's one row of test scores as `<model>_scores`, and log it."""
     stored = store(scores, target, f"{model}_scores")

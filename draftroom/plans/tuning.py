@@ -7,7 +7,7 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from draftroom.models.forests import fit_forest_regressor
+from draftroom.models.forests import ForestSettings, fit_forest_regressor
 from draftroom.models.linear import fit_lasso, linear_weights
 from draftroom.models.predictors import Predictor
 from draftroom.models.training import TrainingSet
@@ -65,6 +65,7 @@ def tune_forest(
     data_dir: str,
     target: str | None = None,
     depths: Sequence[int] = (4, 7, 10),
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """The forest's error per depth on a quarter of the training rows, and the winner's test fit.
 
@@ -75,13 +76,14 @@ def tune_forest(
     trial = replace(data, rows=with_split(data.train, _VALIDATION_SHARE))
 
     def validate(depth: int, training: TrainingSet) -> Row:
-        return _test_scores(fit_forest_regressor(training, max_depth=depth), trial)
+        forest = fit_forest_regressor(training, replace(settings, max_depth=depth))
+        return _test_scores(forest, trial)
 
     with trial.training_set() as training:
         validations = map_concurrently(spark, partial(validate, training=training), depths)
     _, best = min((scores.mse or 0.0, depth) for depth, scores in zip(depths, validations))
 
-    model = RoundModel.fit(data, max_depth=best)
+    model = RoundModel.fit(data, replace(settings, max_depth=best))
     tested, _ = concurrently(
         spark, partial(_test_scores, model.forest, data), partial(model.save, spark, target)
     )

@@ -5,6 +5,7 @@ import shutil
 import pytest
 
 from draftroom import cli
+from draftroom.plans.forecasting import RoundModel
 from draftroom.plans.players import store_players
 from draftroom.plans.prospects import ProspectSources
 from draftroom.sources.database import URL_SETTING
@@ -57,8 +58,10 @@ def test_a_stored_table_goes_to_the_database_and_back(spark, sample_dir, tmp_pat
             run("to-database", **copy)
         run("to-database", "--replace", **copy)
         run("from-database", sql_table="copied", split_by="year", target=tmp_path)
+        run("copy-database", sql_tables="copied", target=tmp_path / "whole")
     original = stored(spark, tmp_path, "prospect_table")
     assert rows_of(stored(spark, tmp_path, "copied")) == rows_of(original)
+    assert rows_of(stored(spark, tmp_path, "whole/copied")) == rows_of(original)
 
 
 def test_a_trained_model_scores_a_class_and_a_stream(spark, sample_dir, tmp_path):
@@ -66,7 +69,9 @@ def test_a_trained_model_scores_a_class_and_a_stream(spark, sample_dir, tmp_path
     (arrivals / "combines").mkdir(parents=True)
     shutil.copy(f"{sample_dir}/combines.parquet", arrivals / "combines")
 
-    run("train", data=sample_dir, before=2015, target=model)
+    run("train", data=sample_dir, before=2015, target=model, max_depth=3, leaf_size=2)
+    forest = RoundModel.load(spark, str(model)).forest.model
+    assert (forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (3, 2)
     shared = {"data": sample_dir, "model": model, "target": tmp_path}
     run("score", year=2015, **shared)
     run("stream", table="combine_scores", arrivals=arrivals, **shared)

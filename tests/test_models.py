@@ -3,21 +3,32 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from draftroom.football import DRILLS
-from draftroom.models.forests import fit_forest_classifier, fit_forest_regressor
+from draftroom.models.forests import ForestSettings, fit_forest_classifier, fit_forest_regressor
 from draftroom.models.linear import fit_lasso, fit_logistic, fit_naive_bayes, linear_weights
 from draftroom.models.svm import FourierFeatures, fit_svm
 from draftroom.models.training import training_set
-from draftroom.operators.split import IS_TEST
-from draftroom.plans import career_forecast, classifiers, forecasting, similarity, tuning
+from draftroom.operators.split import IS_TEST, IS_TRAIN, Split, split_many_classes
+from draftroom.plans import (
+    career_forecast,
+    chosen_targets,
+    classifiers,
+    forecasting,
+    scouting,
+    similarity,
+    tuning,
+)
 from draftroom.plans.features import traits_in_folder
-from draftroom.plans.preparation import SCALED
+from draftroom.plans.features_sql import TRAITS
+from draftroom.plans.linking_sql import COMBINE_TO_CAREER_LINKS
+from draftroom.plans.preparation import NUMERIC_FEATURES, SCALED, feature_vectors, with_split
 from draftroom.plans.preparation_sql import WITH_MODEL_INPUT
 from draftroom.plans.prospects import ProspectSources
 from draftroom.plans.scoring import ROUND_GRID
 from draftroom.workspace import small_frame
-from tests.support import rows_of, run_sql, stored, write_tables
+from tests.support import rows_of, run_sql, sample_folder, stored, write_tables
 
 
 def fitted(spark, fit, points, labels, partitions=2):
@@ -92,6 +103,51 @@ def test_the_svm_separates_rings_that_no_line_can(spark):
     )[1] == list(radii)
 
 
+def test_the_svm_reaches_the_optimum_that_a_dual_solver_finds(spark, caplog):
+    rng = np.random.default_rng(11)
+    points = rng.normal(size=(120, 2))
+    labels = np.digitize(points[:, 0] + rng.normal(size=120), [-0.5, 0.7])
+    svm, _ = fitted(spark, fit_svm, points, labels)
+    assert len(svm.machines) == 3 and "converged" not in caplog.text
+
+    lifted = svm.lift.with_constant(points)
+    for machine in svm.machines:
+        first, second = machine.classes
+        signed = np.vstack([lifted[labels == first], -lifted[labels == second]])
+        kernel = signed @ signed.T
+        rate, duals, ahead = 1 / np.linalg.norm(kernel, 2), 0, np.zeros(len(signed))
+        for step in range(5000):
+            duals, before = np.clip(ahead + rate * (1 - kernel @ ahead), 0, 1), duals
+            ahead = duals + step / (step + 3) * (duals - before)
+        weights = machine.weights
+        objective = weights @ weights / 2 + np.maximum(0, 1 - signed @ weights).sum()
+        assert objective == pytest.approx(duals.sum() - duals @ kernel @ duals / 2, rel=2e-4)
+        assert machine.gap <= 1e-4 and machine.passes < 60
+
+
+def test_an_svm_that_is_cut_short_says_so(spark, caplog):
+    fitted(spark, lambda training: fit_svm(training, max_passes=1), [[0], [1]], [1, 2])
+    assert "1 machines had not converged after 1 passes" in caplog.text
+
+
+def test_forest_settings_shape_the_trees(spark):
+    settings = ForestSettings(max_depth=12, leaf_size=1, trees=2, task_memory_mb=3)
+    rng = np.random.default_rng(12)
+    points, labels = rng.normal(size=(400, 2)), rng.integers(1, 9, 400)
+    forest = fitted(spark, lambda rows: fit_forest_regressor(rows, settings), points, labels)[0]
+    assert [tree.depth for tree in forest.model.trees] == [12, 12]
+    assert (forest.model.getMinInstancesPerNode(), forest.model.getMaxMemoryInMB()) == (1, 3)
+
+
+def test_a_split_of_many_classes_picks_the_same_rows(spark):
+    rows = spark.range(900).selectExpr("id", "floor(sqrt(id)) / 4 AS label")
+    few = rows.select("id", Split.draw(rows, "label", "id", 0.35, 7).column())
+    assert rows_of(split_many_classes(rows, "label", "id", 0.35, 7)) == rows_of(few)
+    singles = spark.range(3000).selectExpr("id", "id AS label")
+    tested = split_many_classes(singles, "label", "id", 0.35).where(IS_TEST)
+    assert rows_of(tested, "id") == [(n,) for n in range(1050)]
+
+
 def test_a_seeded_forest_does_not_depend_on_how_rows_are_stored(spark):
     points = np.random.default_rng(10).normal(size=(80, 3))
     labels = np.digitize(points.sum(axis=1), [-1, 0, 1])
@@ -138,6 +194,9 @@ def test_the_forecast_beats_the_mean_and_its_outputs_agree(
     )
     refitted = forecasting.forest_feature_importance(spark, training_dir)
     assert dict(rows_of(refitted, "feature", "importance")) == pytest.approx(importance)
+    places, shares = zip(*rows_of(refitted, "place", "importance"))
+    assert places == tuple(range(1, len(importance) + 1))
+    assert list(shares) == sorted(shares, reverse=True)
 
 
 @pytest.mark.parametrize(
@@ -158,7 +217,8 @@ def test_round_classifiers_beat_the_commonest_round(spark, training_dir, tmp_pat
 
 def test_compared_scores_follow_from_the_stored_predictions(spark, awkward_dir, tmp_path):
     comparison = classifiers.compare_models(spark, awkward_dir, str(tmp_path)).collect()
-    assert len(comparison) == 4
+    splits = run_sql(f"{WITH_MODEL_INPUT} SELECT * FROM model_input", awkward_dir)["split"]
+    assert [model.n_train for model in comparison] == [splits.to_pylist().count("train")] * 4
     for model in comparison:
         tested = stored(spark, tmp_path, f"{model.model}_test_predictions").toPandas()
         errors = tested.actual - tested.predicted
@@ -166,6 +226,23 @@ def test_compared_scores_follow_from_the_stored_predictions(spark, awkward_dir,
         expected = (len(tested), score, (errors**2).mean(), errors.abs().mean())
         assert (model.n_test, model.score, model.mse, model.mae) == pytest.approx(expected)
 
+        bandwidth = tested.actual.std() * len(tested) ** -0.2
+        bumps = np.exp(-0.5 * ((4 - tested.actual) / bandwidth) ** 2) / np.sqrt(2 * np.pi)
+        densities = stored(spark, tmp_path, f"{model.model}_test_densities")
+        at_round_four = densities.where("series = 'actual' AND x = 4").first().density
+        assert at_round_four == pytest.approx(bumps.mean() / bandwidth)
+
+
+def test_feature_vectors_name_their_elements(spark, awkward_dir):
+    vectors = feature_vectors(spark, awkward_dir)
+    names = vectors.schema["features"].metadata["names"]
+    assert names[: len(NUMERIC_FEATURES)] == list(NUMERIC_FEATURES)
+    traits = run_sql(TRAITS, awkward_dir).to_pandas().set_index("prospect_id")
+    for row in vectors.collect():
+        named, prospect = dict(zip(names, row.features, strict=True)), traits.loc[row.prospect_id]
+        assert named["combine_participant"] == prospect.combine_participant
+        assert named["over_23yo"] == (prospect.age_bin == "over_23yo")
+
 
 def test_draft_chances_rank_the_drafted_above_the_others(spark, training_dir, tmp_path):
     tested = (
@@ -266,6 +343,61 @@ def test_the_forecast_still_works_without_leakage(spark, training_dir):
     assert tested.predicted.notna().mean() > 0.95 and r_squared(tested.dropna()) >= 0.15
 
 
+def test_neither_test_rows_nor_age_reach_the_forecast_without_leakage(spark, sample_dir):
+    traits = with_split(traits_in_folder(spark, sample_dir))
+    altered = traits.withColumns(
+        {
+            **{name: F.expr(f"IF({IS_TEST}, 3 * {name}, {name})") for name in SCALED},
+            "college": F.expr(f"IF({IS_TEST}, 'Elsewhere', college)"),
+            "round": F.expr(f"IF({IS_TEST}, 1, round)"),
+            "age_bin": F.expr("concat('round ', round)"),
+        }
+    )
+    few_trees = ForestSettings(trees=5)
+    before, after = (
+        rows_of(forecasting.forecast_from_training_rows(rows, few_trees).where(IS_TRAIN))
+        for rows in (traits, altered)
+    )
+    assert before == after and len({row[-1] for row in before}) > 10
+
+
+def test_careers_explain_a_tenth_of_the_round_given_enough_of_them(spark):
+    predictions = career_forecast.forecast_from_careers(spark, sample_folder("sf0.1")).toPandas()
+    assert (predictions.split == "train").sum() >= 2000
+    assert r_squared(predictions[predictions.split == "test"]) >= 0.1
+
+
+def test_chosen_columns_are_learned_from_observed_values_only(spark, training_dir, tmp_path):
+    predictions = chosen_targets.forecast_chosen_target(spark, training_dir, str(tmp_path))
+    traits = run_sql(TRAITS, training_dir).to_pandas().set_index("prospect_id")
+    for column, floor in (("forty", 0.85), ("bench", 0.65)):
+        rows = predictions.where(predictions.target == column).toPandas()
+        np.testing.assert_array_equal(rows.actual, traits[column][rows.prospect_id])
+        assert ((rows.split == "unknown") == rows.actual.isna()).all()
+        assert rows.predicted.between(rows.actual.min(), rows.actual.max()).all()
+        r2 = r_squared(rows[rows.split == "test"])
+        assert floor <= r2 < 0.97
+        assert stored(spark, tmp_path, f"{column}_scores").first().r2 == pytest.approx(r2)
+    with pytest.raises(ValueError, match="shoe_size"):
+        chosen_targets.forecast_chosen_target(spark, training_dir, columns=["shoe_size"])
+
+
+def test_scouting_ranks_drafted_careers_above_the_others(spark, tmp_path):
+    data_dir = sample_folder("sf0.1")
+    players = scouting.scout_college_players(spark, data_dir, str(tmp_path)).toPandas()
+    picked = f"""
+        SELECT player_code FROM ({COMBINE_TO_CAREER_LINKS}) JOIN combine_results USING (row_no)
+        WHERE round BETWEEN 1 AND 7 AND player_code IS NOT NULL
+    """
+    known, new = players[players.year < 2013], players[players.year >= 2013]
+    assert (known.drafted == known.player_code.isin(run_sql(picked, data_dir)[0].to_numpy())).all()
+    assert (new.split == "new").all() and new.drafted.isna().all()
+    assert (known.split == "test").sum() == np.ceil(0.35 * len(known))
+    assert players.probability.between(0, 1).all()
+    assert stored(spark, tmp_path, "scouting_scores").first().roc_area >= 0.67
+    assert stored(spark, tmp_path, "scouting_importances").where("place = 1").count() == 1
+
+
 def test_careers_with_gaps_are_all_predicted(spark, training_dir):
     predictions = career_forecast.forecast_from_careers(spark, training_dir).toPandas()
     assert predictions.predicted.between(1, 8).all() and predictions.actual.between(1, 8).all()
@@ -280,6 +412,8 @@ def test_careers_with_gaps_are_all_predicted(spark, training_dir):
         classifiers.svm_round_classifier,
         classifiers.drafted_or_not,
         career_forecast.forecast_from_careers,
+        chosen_targets.forecast_chosen_target,
+        scouting.scout_college_players,
         tuning.eliminate_features,
         similarity.knn_impute_chained,
         similarity.approx_nearest_prospects,
