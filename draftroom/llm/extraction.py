@@ -164,6 +164,6 @@ def _features(pages: Sequence[Sequence[Block]]) -> Sequences:
 
 
 def _hashed_path(path: frozenset[str], tag: str, parent: str, up: int, down: int) -> list[int]:
-    """A block's path, its last steps, and how many levels it lies up and down from the last block."""
+    """A block's path, its last steps, and the levels up and down from the block before it."""
     names = [*path, f"own {tag}", f"in {parent}", f"up {min(up, 5)}", f"down {min(down, 5)}"]
     return sorted(zlib.crc32(name.encode()) % _NAME_BUCKETS for name in names)

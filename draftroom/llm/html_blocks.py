@@ -34,7 +34,7 @@ _CLOSED_BY = {
     "tr": ("p", "td", "th", "tr"),
 }
 
-# Like browsers, we attach elements that nest deeper than this to one parent. No text is lost.
+# As in browsers, elements that would nest deeper than this become siblings. No text is lost.
 _DEEPEST = 512
 
 _MARKUP = re.compile(
@@ -118,11 +118,10 @@ class _Reader:
     def start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS:
             self.end_block()
-            while self._open[-1].tag in _CLOSED_BY.get(tag, ("p",)):
+            while self._open[-1].tag in _CLOSED_BY.get(tag, ("p",)) or len(self._open) > _DEEPEST:
                 self._close()
             if tag != "hr":
-                parent = self._open[min(len(self._open), _DEEPEST) - 1]
-                self._open.append(Element(tag, *_describe(tag, attributes), parent))
+                self._open.append(Element(tag, *_describe(tag, attributes), self._open[-1]))
                 self._open_tags[tag] += 1
         elif tag == "a":
             self._link_depth = len(self._open) if "href" in attributes.lower() else None

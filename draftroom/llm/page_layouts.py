@@ -40,6 +40,8 @@ _PHRASES = {
     "footer": "&copy; 2024|All rights reserved.|Privacy policy|Terms of use",
 }
 
+_TABLE_FRAME = "<table><tr><td>{}<tr><td>{}<td>{}<td>{}<tr><td>{}</table>"
+
 _BOILERPLATE_MARKS = frozenset(
     {"<nav>", "<aside>", "<footer>", "<form>", "<dialog>", "<button>"}.union(
         *(names.split() for part, (_, names) in _PARTS.items() if part in _PHRASES)
@@ -78,6 +80,7 @@ class Layout:
         self._semantic, self._named = self._random.choices((0, 0.5, 1, 1), k=2)
         self._paragraph_tag = "div" if self._chance(0.12) else "p"
         self._paragraph_words = self._random.choice((8, 30, 60, 120))
+        self._tabular = self._chance(0.25 - 0.25 * self._semantic)
         self._stock_share = self._random.choice((0, 0.6))
 
     def page(self) -> str:
@@ -85,14 +88,11 @@ class Layout:
         centre += self._some(0.35, "links", "comments", "form", "advert")
         if self._chance(0.5):
             centre = self._box("wrapper", centre, "main")
-        body = (
-            self._some(0.6, "header", "menu")
-            + self._some(0.3, "notice", "advert", "sidebar")
-            + centre
-            + self._some(0.3, "sidebar", "comments", "advert")
-            + self._some(0.85, "footer")
-            + self._some(0.15, "notice")
-        )
+        top = self._some(0.6, "header", "menu") + self._some(0.3, "notice", "advert")
+        left, right = self._some(0.3, "sidebar"), self._some(0.3, "sidebar", "comments", "advert")
+        bottom = self._some(0.85, "footer") + self._some(0.15, "notice")
+        frame = _TABLE_FRAME if self._tabular else "{}{}{}{}{}"
+        body = frame.format(top, left, centre, right, bottom)
         if self._chance(0.05):
             body = self._article() if self._chance(0.5) else self._prose()
         elif self._chance(0.03) and self._semantic + self._named >= 1:
@@ -107,8 +107,8 @@ class Layout:
             title = self._box("header", title + self._some(0.4, "menu"))
         body = self._prose()
         while self._chance(0.25):
-            body = self._box("article", body, "section")
-            body += self._some(0.2, "advert", "links") + self._box("article", self._prose(), "section")
+            body = self._box("article", body, "section") + self._some(0.2, "advert", "links")
+            body += self._box("article", self._prose(), "section")
         if self._chance(0.3):
             body = self._box("article", body, "div")
         body += self._some(0.1, "links", "footer", "comments", "form")
@@ -171,6 +171,8 @@ class Layout:
         if tag in ("aside", "dialog", "section") and self._chance(0.5):
             tag = "div"
         classes = [self._pick(names)] if self._chance(self._named) else []
+        if self._tabular and tag == "div" and not classes and self._chance(0.6):
+            return f"<table><tr><td>{content}</table>"
         if self._chance(0.3):
             classes.append(self._random.choice(string.ascii_lowercase))
         return f'<{tag} class="{" ".join(classes)}">{content}</{tag}>'
