@@ -105,7 +105,7 @@ def _doubled(points: np.ndarray) -> np.ndarray:
 
 
 def _nearest_walls(residuals: np.ndarray, count: int) -> np.ndarray:
-    """Of the walls of all blocks, numbered through, those that a point in its cell is closest to."""
+    """Of the walls of all blocks, numbered through, those that a point is closest to."""
     closeness = (residuals.reshape(-1, _BLOCK) @ WALLS.T).reshape(*residuals.shape[:-2], -1)
     return np.argpartition(-closeness, count, axis=-1)[..., :count]
 

@@ -23,7 +23,7 @@ from draftroom.llm.batches import from_lists, sorted_groups, to_lists
 from draftroom.llm.components import local_stars, smallest_reachable
 from draftroom.llm.e8_hash import LatticeHash
 from draftroom.operators.joins import lookup
-from draftroom.workspace import materialize, scratch_tables
+from draftroom.workspace import Keep, materialize, scratch_tables
 
 _SIGN_COLUMNS = ("signs_low", "signs_high")
 _SIGN_BITS = 64 * len(_SIGN_COLUMNS)
@@ -124,7 +124,7 @@ def _visit_tiles(
     *,
     lattice: LatticeHash,
     block_size: int,
-    keep: Callable[[DataFrame], DataFrame],
+    keep: Keep,
 ) -> DataFrame:
     """Send the `carried` columns to all of each vector's cells, and `compare` within every tile."""
     entries = hashed.select("node", *carried, F.posexplode("cells").alias("slot", "cell"))

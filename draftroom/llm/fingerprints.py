@@ -53,8 +53,8 @@ def compare_versions(
 
     That is a struct of the version's own `fingerprint`, the paragraph digests that it has `removed`
     and `added`, its `likeness` (shared paragraphs over all paragraphs), and the `width` at which
-    peeling succeeded. Where the fingerprints are too small, both tables are built again at twice the
-    width, as often as it takes, so the changes are always complete.
+    peeling succeeded. Where the fingerprints are too small, both tables are built again at twice
+    the width, as often as it takes, so the changes are always complete.
 
     A null text counts as empty, and two texts without paragraphs have likeness 1. Every row is
     compared on its own and keeps its columns, except any named like the new ones.
@@ -73,7 +73,8 @@ def compare_versions(
             return F.struct(iblt.to_text(sketches[0]["table"]).alias("fingerprint"), *named)
 
         others = F.slice(sketches, 2, len(versions))
-        return iblt.let(F.transform(others, lambda new: _changes(sketches[0], new, width)), name_all)
+        compared = F.transform(others, lambda new: _changes(sketches[0], new, width))
+        return iblt.let(compared, name_all)
 
     texts = F.array(*map(text_or_empty, (text_column, *versions)))
     return with_fields(documents, iblt.let(F.transform(texts, sketch), compare_all))

@@ -15,7 +15,7 @@ A document's candidates in a tree are
 The number of candidates so grows in proportion to a crowd, and the sort spreads it over tasks.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,7 @@ from draftroom.llm.batches import scramble, to_lists
 from draftroom.llm.shingles import shingle_sets
 from draftroom.operators.dedup import top_per_group
 from draftroom.operators.joins import lookup
+from draftroom.workspace import Keep
 
 _ROOT_VALUES = 4
 _PATH_VALUES = 8
@@ -76,9 +77,7 @@ class Forest:
 
         return texts.mapInArrow(sign_batches, _SIGNATURES)
 
-    def candidates(
-        self, signatures: DataFrame, keep: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def candidates(self, signatures: DataFrame, keep: Keep) -> DataFrame:
         """Pairs `a` < `b` of stored `signatures`, with the `votes` of the trees that propose them.
 
         Args:
@@ -97,7 +96,7 @@ class Forest:
         return pairs.where("a <> b").groupBy(*ends).agg(F.count("*").alias("votes"))
 
     def _walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """In a stretch of the order: nearby pairs, and with null `b` the members of crowded roots."""
+        """A stretch's nearby pairs, and with null `b` the members of its crowded roots."""
         stretch = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
         if not stretch:
             return

@@ -9,8 +9,6 @@
 Every link is confirmed on the full sets, which are stored only for documents with a candidate.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from draftroom.llm.lsh_forest import Forest
 from draftroom.llm.shingles import possibly_similar, set_table, similar
 from draftroom.operators.dedup import top_per_group
 from draftroom.operators.joins import lookup
-from draftroom.workspace import materialize, scratch_tables
+from draftroom.workspace import Keep, materialize, scratch_tables
 
 
 def find_near_duplicates(
@@ -89,9 +87,7 @@ def _one_per_set(signed: DataFrame) -> DataFrame:
     return signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *labels)
 
 
-def _confirmed_links(
-    pairs: DataFrame, sets: DataFrame, threshold: float, keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _confirmed_links(pairs: DataFrame, sets: DataFrame, threshold: float, keep: Keep) -> DataFrame:
     """Links that connect whatever the similar ones among all `pairs` connect."""
     groups = smallest_reachable(similar(_most_promising(pairs), sets, threshold), keep)
     for end in "ab":

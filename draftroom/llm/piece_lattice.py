@@ -48,7 +48,8 @@ class Vocabulary:
 
         prefixes = sorted({word[:end] for word in pieces for end in range(1, len(word) + 1)})
         states = {"": -1} | {prefix: state for state, prefix in enumerate(prefixes)}
-        self._steps = pd.Index([states[word[:-1]] << _CODE_BITS | ord(word[-1]) for word in prefixes])
+        steps = [states[prefix[:-1]] << _CODE_BITS | ord(prefix[-1]) for prefix in prefixes]
+        self._steps = pd.Index(steps)
         self._piece_of_state = np.array([pieces.get(prefix, self.none) for prefix in prefixes])
 
     def edges(self, codes: np.ndarray) -> np.ndarray:
@@ -64,7 +65,7 @@ class Vocabulary:
         return edges
 
     def spell(self, pieces: np.ndarray, last_codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The real ids of `pieces` that end in these code points, and each one's offsets in them."""
+        """The real ids of `pieces` that end in these code points, and each one's offsets."""
         unknown, lengths = pieces == self.unknown, np.ones(len(pieces), np.int64)
         stand_ins = self._unknown_id
         if self._byte_ids[0] != self._unknown_id:

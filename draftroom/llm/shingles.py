@@ -12,7 +12,6 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from draftroom.llm.batches import hashed_words, places_within, scramble, text_spans
 from draftroom.operators.joins import lookup
