@@ -1,5 +1,6 @@
 """Helpers for the Arrow batches that tasks work on."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
@@ -22,6 +23,8 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Call
     def instance() -> T:
         state = shared.value
         if "instance" not in state:
+            # A reused worker may still hold what it built for an earlier job.
+            gc.collect()
             state["instance"] = build(*state["arguments"])
         return state["instance"]
 
@@ -66,8 +69,12 @@ def spans(sizes: np.ndarray, budget: int) -> Iterator[slice]:
 
 
 def text_spans(texts: pa.Array, budget: int) -> Iterator[slice]:
-    """`spans` of strings or binary values by their bytes."""
-    return spans(pc.binary_length(texts).fill_null(0).to_numpy(), budget)
+    """`spans` of strings or binary values by their bytes.
+
+    Afterwards Arrow hands back what it allocated for the work on them, which it would hold on to.
+    """
+    yield from spans(pc.binary_length(texts).fill_null(0).to_numpy(), budget)
+    pa.default_memory_pool().release_unused()
 
 
 def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

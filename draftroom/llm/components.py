@@ -5,7 +5,7 @@ at once. Pointer jumping between the shuffles takes care of long chains, in a nu
 grows with the logarithm of their length.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftroom.operators.joins import lookup
+from draftroom.workspace import Keep
 
 _STARS = "node long, component long"
 
 
-def smallest_reachable(links: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def smallest_reachable(links: DataFrame, keep: Keep) -> DataFrame:
     """For links between two columns of ids: each `node` with a smaller one in its `component`.
 
     A task sends on one link per node, so no node gathers more links than there are tasks.
@@ -25,7 +26,8 @@ def smallest_reachable(links: DataFrame, keep: Callable[[DataFrame], DataFrame])
     Args:
         keep: Stores the result of each step, the last of which is returned.
     """
-    stars = links.toDF("node", "component").mapInArrow(_contract, _STARS)
+    stars = links.toDF("node", "component").repartition("node", "component")
+    stars = stars.mapInArrow(_contract, _STARS)
     while True:
         stars = keep(stars.repartition("node").mapInArrow(_contract, _STARS))
         if _are_disjoint(stars):

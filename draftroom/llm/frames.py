@@ -3,9 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 8 MB at a time, unless it was given a size of its own.
+
+    Spark's default batches of long texts are several times that, and a task holds a few copies.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "8m")
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read `documents`, `pages` or `embeddings` from a data folder."""
+    """Read `documents`, `pages` or `embeddings` from a data folder, and `prefer_small_batches`."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

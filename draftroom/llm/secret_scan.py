@@ -6,13 +6,15 @@ string that stands in a sensitive context and that a primed compressor cannot sh
 
 import re
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from draftroom.llm.batches import per_worker
-from draftroom.llm.frames import text_or_empty, with_fields
+from draftroom.llm.frames import text_or_empty, unused_name, with_fields
 from draftroom.llm.novelty import IDENTIFIER_WORDS, NoveltyMeter
 
 # Per kind: a pattern whose last group is the secret, and the least length of that group.
@@ -52,14 +54,22 @@ _CUES = (
 _WORD = "(?:[A-Z]?[a-z]+|[A-Z]+)"
 _BARE_WORDS = re.compile(rf"""(?<!["']){_WORD}(?:[-_./]{_WORD})*[.!#$%*]*""")
 
-_FINDING = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()}
+_OUTCOME = (
+    "secrets array<struct<kind string, start long, end long, novelty double>>, redacted string"
 )
 
 
+class Finding(NamedTuple):
+    kind: str
+    start: int
+    end: int
+    novelty: float
+
+
 def scan_secrets(
     documents: DataFrame,
     *,
+    marker: str | None = None,
     min_length: int = 12,
     min_novelty: float = 0.88,
     identifiers: Iterable[str] = IDENTIFIER_WORDS,
@@ -71,43 +81,29 @@ def scan_secrets(
     Pattern findings are all reported, leftmost and without overlap within a kind. A candidate that
     none of them covers is reported as `novel` if it has `min_length` and `min_novelty`.
 
-    A null or empty text has no findings. Every row is scanned on its own and keeps its columns,
-    except one named `secrets`. Nothing is shuffled.
+    A null or empty text has no findings and stays as it is. Every row is scanned on its own and
+    keeps its columns, except one named `secrets`. Nothing is shuffled.
 
     Args:
+        marker: If given, it replaces each finding in the text. Findings that overlap share one.
         identifiers: Words that make up harmless names. Add those of your own code base.
     """
     arguments = (list(identifiers), min_length, min_novelty)
     scanner = per_worker(documents.sparkSession, SecretScanner, *arguments)
 
-    @F.arrow_udf("array<struct<kind string, start long, end long, novelty double>>")
-    def scan(texts: pa.Array) -> pa.Array:
-        findings = scanner().findings
-        return pa.array([findings(text.as_py()) for text in texts], pa.list_(_FINDING))
-
-    return with_fields(documents, F.struct(scan(text_or_empty(text_column)).alias("secrets")))
-
-
-def redact(scanned: DataFrame, marker: str = "[SECRET]", *, text_column: str = "text") -> DataFrame:
-    """Put `marker` in place of each of a text's `secrets`. Findings that overlap share one marker.
+    def examine(text: str) -> tuple[list[Finding], str | None]:
+        findings = scanner().findings(text)
+        changes = findings and marker is not None
+        return findings, _redacted(text, findings, marker) if changes else None
 
-    Only texts with findings leave the JVM; all others, and nulls, stay as they are.
-    """
-
-    def blank_out(text: str | None, findings: list[dict]) -> str | None:
-        parts, done = [], 0
-        for finding in findings:
-            if finding["start"] >= done:
-                parts += [text[done : finding["start"]], marker]
-            done = max(done, finding["end"])
-        return text and "".join([*parts, text[done:]])
-
-    @F.arrow_udf("string")
-    def redacted(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        return pa.array(map(blank_out, texts.to_pylist(), secrets.to_pylist()), pa.string())
+    @F.arrow_udf(_OUTCOME)
+    def scan(texts: pa.Array) -> pa.Array:
+        return pa.array([examine(text.as_py()) for text in texts], outcome_type)
 
-    affected = F.when(F.size("secrets") > 0, F.col(text_column))
-    return scanned.withColumn(text_column, F.coalesce(redacted(affected, "secrets"), text_column))
+    outcome_type, name = to_arrow_type(scan.returnType), unused_name(documents, "_outcome")
+    scanned = with_fields(documents, F.struct(scan(text_or_empty(text_column)).alias(name)))
+    text = F.coalesce(F.col(name)["redacted"], text_column)
+    return scanned.withColumns({"secrets": F.col(name)["secrets"], text_column: text}).drop(name)
 
 
 class SecretScanner:
@@ -117,19 +113,19 @@ class SecretScanner:
         self._meter = NoveltyMeter(identifiers)
         self._min_length, self._min_novelty = min_length, min_novelty
 
-    def findings(self, text: str) -> list[tuple[str, int, int, float]]:
+    def findings(self, text: str) -> list[Finding]:
         lowered = text.lower()
         cued = any(cue in lowered for cue in _CUES)
         found = [
-            (kind, start, end, self._meter.novelty(text, start, end))
+            Finding(kind, start, end, self._meter.novelty(text, start, end))
             for kind in (PATTERNS if cued else ["hex"])
             for start, end in _matches(text, *PATTERNS[kind])
         ]
         if cued:
             found += self._novel_findings(text, found)
-        return sorted(found, key=lambda finding: (finding[1], KINDS.index(finding[0])))
+        return sorted(found, key=lambda finding: (finding.start, KINDS.index(finding.kind)))
 
-    def _novel_findings(self, text: str, known: list[tuple]) -> list[tuple[str, int, int, float]]:
+    def _novel_findings(self, text: str, known: list[Finding]) -> list[Finding]:
         covered, found = bytearray(len(text)), []
         for _, start, end, _ in known:
             covered[start:end] = b"\1" * (end - start)
@@ -139,11 +135,20 @@ class SecretScanner:
                     continue
                 novelty = self._meter.novelty(text, start, end)
                 if novelty >= self._min_novelty:
-                    found.append((NOVEL, start, end, novelty))
+                    found.append(Finding(NOVEL, start, end, novelty))
                     covered[start:end] = b"\1" * (end - start)
         return found
 
 
+def _redacted(text: str, findings: list[Finding], marker: str) -> str:
+    parts, done = [], 0
+    for finding in findings:
+        if finding.start >= done:
+            parts += [text[done : finding.start], marker]
+        done = max(done, finding.end)
+    return "".join([*parts, text[done:]])
+
+
 def _matches(text: str, pattern: str, min_length: int) -> Iterator[tuple[int, int]]:
     """The spans of the pattern's last group that have at least `min_length` characters."""
     found = (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII))

@@ -26,7 +26,7 @@ from draftroom.sources.locations import Location
 ID_TYPE = "<u4"
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_BYTES_AT_ONCE = 8 << 20
+_BYTES_AT_ONCE = 10 << 20
 _WORDS_AT_ONCE = 256
 
 # A tokenizer that encodes this text as it encodes its words one by one ignores white space.
