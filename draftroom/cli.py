@@ -27,7 +27,6 @@ from draftroom.sources.tables import locate, read_tables
 from draftroom.streaming import careers as career_streams
 from draftroom.streaming import prospects as prospect_streams
 from draftroom.streaming.runner import Pace
-from draftroom.workspace import materialize
 
 _STREAMS = (
     "career_totals",
@@ -253,7 +252,7 @@ def stream(
                 spark, f"{arrivals}/rosters", teams, conferences, target, pace
             )
         case "combine_links":
-            known = materialize(read_link_careers(spark, data))
+            known = read_link_careers(spark, data)
             return career_streams.link_arrivals(
                 spark, f"{arrivals}/combine_results", known, target, pace
             )

@@ -8,7 +8,9 @@ from draftroom.operators.rollup import group_sums
 from draftroom.plans.careers import PERSONAL_COLUMNS, SENIORITY, with_class_rank, with_conference
 from draftroom.plans.linking import NAME, comparable_results, link_results
 from draftroom.sources import schemas
+from draftroom.sources.buckets import bucketed, buckets_of, in_buckets
 from draftroom.streaming.runner import Pace, append_stream, read_arrivals, upsert_stream
+from draftroom.workspace import materialized
 
 
 def track_career_totals(
@@ -48,12 +50,15 @@ def link_arrivals(
 ) -> DataFrame:
     """Append each arriving combine result, with its link, to combine_links.
 
-    `careers` is a stored result of `plans.linking.read_link_careers`; every batch scans it.
+    `careers` is a result of `plans.linking.read_link_careers`. A run lays it out by bucket of the
+    last name once, and each batch then reads only the buckets of its names.
     """
     arrivals = read_arrivals(spark, combine_results, schemas.COMBINE_RESULTS, pace)
 
     def link(batch: DataFrame) -> DataFrame:
-        return link_results(batch, careers).select("row_no", *NAME, "player_code", "match_rule")
+        nearby = in_buckets(stored_careers, buckets_of(batch, "last_name"))
+        return link_results(batch, nearby).select("row_no", *NAME, "player_code", "match_rule")
 
     table = pace.table(spark, target, "combine_links")
-    return append_stream(comparable_results(arrivals), table, pace, link)
+    with materialized(bucketed(careers, "last_name")) as stored_careers:
+        return append_stream(comparable_results(arrivals), table, pace, link)
