@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from draftroom.llm.embedding_duplicates import find_similar_embeddings
 from draftroom.llm.extraction import extract_main_text, train_labeller
-from draftroom.llm.frames import read_corpus_table, text_or_empty
+from draftroom.llm.frames import read_corpus_table
 from draftroom.llm.language import identify_language, learn_profiles
 from draftroom.llm.near_duplicates import find_near_duplicates
 from draftroom.llm.packing import cut_into_pieces, pack_pieces
 from draftroom.llm.secret_scan import NOVEL, PATTERNS, scan_secrets
-from draftroom.llm.segmentation import decode_pieces, encode_n_best
+from draftroom.llm.segmentation import encode_n_best
 from draftroom.llm.token_files import read_token_files, write_token_files
 from draftroom.llm.warc import read_archive, write_archive
 from draftroom.workspace import new_folder
@@ -26,7 +26,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, by a labeller that is first trained for these pages."""
     pages = read_corpus_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, train_labeller(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def token_file_contents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -37,13 +37,10 @@ def token_file_contents(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's four best SentencePiece segmentations, and whether each decodes to its text."""
+    """Each document's four best SentencePiece segmentations, and whether each decodes to it."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    texts = documents.select("doc_id", "text", F.xxhash64(text_or_empty("text")).alias("original"))
-    digests = {"n_pieces": F.expr("length(ids) DIV 4"), "ids_crc32": F.crc32("ids")}
-    decoded = decode_pieces(encode_n_best(texts).withColumns(digests))
-    round_trip = F.xxhash64("text") == F.col("original")
-    return decoded.select("doc_id", "rank", "score", *digests, round_trip.alias("round_trip"))
+    encoded = encode_n_best(documents.select("doc_id", "text"), verify=True)
+    return encoded.withColumn("n_pieces", F.expr("length(ids) DIV 4"))
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,13 +34,18 @@ from draftroom.llm.tokens import ID_TYPE, read_vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 5 << 20
 _WORDS_AT_ONCE = 100_000
 _LATTICE_BYTES = 100_000
 
 
 def encode_n_best(
-    documents: DataFrame, n_best: int = 4, *, model: str | None = None, text_column: str = "text"
+    documents: DataFrame,
+    n_best: int = 4,
+    *,
+    verify: bool = False,
+    model: str | None = None,
+    text_column: str = "text",
 ) -> DataFrame:
     """Replace the text by up to `n_best` rows of `rank` (from 0), `score` and binary `ids`.
 
@@ -48,17 +53,26 @@ def encode_n_best(
     ids. Equal scores come in a fixed order, and the best path prefers long pieces at a word's end.
     Every row is encoded on its own and keeps its other columns, except any named like the new ones.
     Nothing is shuffled.
+
+    Args:
+        verify: Also decode each segmentation, and add as `round_trip` whether that gives the text.
     """
     if n_best < 1:
         raise ValueError("n_best must be positive")
     spark = documents.sparkSession
-    encoder = per_worker(spark, PieceEncoder, read_vocabulary(spark, model, DEFAULT_MODEL))
-    return _replace_column(
-        documents.withColumn(text_column, text_or_empty(text_column)),
-        text_column,
-        "rank int, score double, ids binary",
-        lambda texts: encoder().encode(texts, n_best),
-    )
+    vocabulary = read_vocabulary(spark, model, DEFAULT_MODEL)
+    encoder = per_worker(spark, PieceEncoder, vocabulary)
+    decoder = per_worker(spark, PieceDecoder, vocabulary)
+
+    def encode(texts: pa.Array) -> Iterator[tuple[np.ndarray, list]]:
+        for origins, columns in encoder().encode(texts, n_best):
+            if verify:
+                columns.append(pc.equal(decoder().decode(columns[-1]), texts.take(origins)))
+            yield origins, columns
+
+    added = "rank int, score double, ids binary" + (", round_trip boolean" if verify else "")
+    texts = documents.withColumn(text_column, text_or_empty(text_column))
+    return _replace_column(texts, text_column, added, encode)
 
 
 def decode_pieces(
