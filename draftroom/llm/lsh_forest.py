@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from draftroom.llm.batches import scramble, to_lists
 from draftroom.llm.shingles import shingle_sets
-from draftroom.operators.dedup import top_per_group
 from draftroom.operators.joins import lookup
 from draftroom.workspace import Keep
 
@@ -52,8 +51,8 @@ class Forest:
     """
 
     trees: int = 32
-    region_size: int = 32
-    centres: int = 4
+    region_size: int = 16
+    centres: int = 2
     seed: int = 0
 
     def sign(self, texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -62,12 +61,12 @@ class Forest:
         factors = np.random.default_rng(self.seed).integers(1 << 32, size=n_values, dtype="u4") | 1
 
         def sign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for doc_ids, sets in shingle_sets(batches, shingle_words):
+            for documents, sets in shingle_sets(batches, shingle_words):
                 values = np.stack([_min_hashes(shingles, factors) for shingles in sets])
                 roots, paths = _labels(values.reshape(len(sets), self.trees, -1))
                 yield pa.record_batch(
                     {
-                        "doc_id": doc_ids,
+                        "doc_id": documents["doc_id"],
                         "n_shingles": [len(shingles) for shingles in sets],
                         "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                         "root": to_lists(roots),
@@ -77,11 +76,11 @@ class Forest:
 
         return texts.mapInArrow(sign_batches, _SIGNATURES)
 
-    def candidates(self, signatures: DataFrame, keep: Keep) -> DataFrame:
+    def candidates(self, signatures: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
         """Pairs `a` < `b` of stored `signatures`, with the `votes` of the trees that propose them.
 
-        Args:
-            keep: Stores an intermediate result.
+        Also returns the `doc_id` of each member of a crowded root, once per such root. Any other
+        document is paired with all that share a root with it.
         """
         entries = signatures.select("doc_id", F.inline(F.arrays_zip("root", "path")))
         # Each tree breaks ties in its own way, so equal signatures have different neighbours.
@@ -91,9 +90,11 @@ class Forest:
         sightings = keep(ordered.mapInArrow(self._walk, _SIGHTINGS))
 
         nearby = sightings.where("b IS NOT NULL").select("a", "b")
-        pairs = nearby.union(self._with_centres(sightings.where("b IS NULL").drop("b")))
+        crowd = sightings.where("b IS NULL").drop("b")
+        pairs = nearby.union(self._with_centres(crowd)).where("a <> b")
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        return pairs.where("a <> b").groupBy(*ends).agg(F.count("*").alias("votes"))
+        voted = pairs.groupBy(*ends).agg(F.count("*").alias("votes"))
+        return voted, crowd.selectExpr("a AS doc_id")
 
     def _walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A stretch's nearby pairs, and with null `b` the members of its crowded roots."""
@@ -120,10 +121,14 @@ class Forest:
             members, shared = members[in_region], shared[in_region]
 
     def _with_centres(self, crowd: DataFrame) -> DataFrame:
-        """Pair the members `a` of each crowded root with those of the greatest total depth."""
+        """Pair the members `a` of each crowded root with those of the greatest total depth.
+
+        The members are dealt into lots, and the deepest of each lot is a centre.
+        """
         central = crowd.withColumn("centrality", F.sum("depth").over(Window.partitionBy("a")))
-        best = top_per_group(central, ["root"], [F.desc("centrality"), "a"], self.centres)
-        centres = best.groupBy("root").agg(F.collect_list("a").alias("centres"))
+        lot, merit = F.pmod(F.xxhash64("a"), F.lit(self.centres)), F.struct("centrality", "a")
+        best = (F.max_by("a", F.when(lot == number, merit)) for number in range(self.centres))
+        centres = central.groupBy("root").agg(F.array_compact(F.array(*best)).alias("centres"))
         return lookup(crowd, centres, ["root"], "inner").select("a", F.explode("centres"))
 
 

@@ -4,7 +4,9 @@
 2. An LSH forest proposes candidates among those that remain.
 3. Each document is compared with its two most promising candidates. That already connects most of
    every group, however large.
-4. All other candidates are compared too, unless they are connected by then.
+4. All other candidates are compared too, unless they are connected by then. Among the members of
+   crowded regions, of which the forest pairs only some, `crowds` finds all pairs that could still
+   join two groups.
 
 Every link is confirmed on the full sets, which are stored only for documents with a candidate.
 """
@@ -13,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftroom.llm.components import smallest_reachable
+from draftroom.llm.crowds import pairs_across_groups
 from draftroom.llm.frames import text_or_empty, unused_name
 from draftroom.llm.lsh_forest import Forest
 from draftroom.llm.shingles import possibly_similar, set_table, similar
 from draftroom.operators.dedup import top_per_group
-from draftroom.operators.joins import lookup
+from draftroom.operators.joins import lookup, unmatched
 from draftroom.workspace import Keep, materialize, scratch_tables
 
 
@@ -48,9 +51,10 @@ def find_near_duplicates(
         firsts = distinct.selectExpr("digest", "doc_id AS first")
         copies = lookup(linkable, firsts, ["digest"], "inner").where("doc_id <> first")
 
-        pairs = keep(forest.candidates(distinct, keep))
-        paired = keep(pairs.selectExpr("explode(array(a, b)) AS doc_id").distinct())
-        sets = keep(set_table(texts.join(paired, "doc_id", "left_semi"), shingle_words))
+        pairs, crowd = forest.candidates(distinct, keep)
+        pairs = keep(pairs)
+        paired = keep(_paired(pairs, crowd))
+        sets = keep(set_table(texts.join(paired, "doc_id"), shingle_words))
         links = _confirmed_links(pairs, sets, threshold, keep)
 
         components = smallest_reachable(links.union(copies.select("doc_id", "first")), keep)
@@ -88,12 +92,24 @@ def _one_per_set(signed: DataFrame) -> DataFrame:
 
 
 def _confirmed_links(pairs: DataFrame, sets: DataFrame, threshold: float, keep: Keep) -> DataFrame:
-    """Links that connect whatever the similar ones among all `pairs` connect."""
+    """Links that connect whatever all similar `pairs`, and all similar crowded `sets`, connect."""
     groups = smallest_reachable(similar(_most_promising(pairs), sets, threshold), keep)
-    for end in "ab":
-        pairs = lookup(pairs, groups.toDF(end, f"group_{end}"), [end])
-    apart = pairs.where("coalesce(group_a, a) <> coalesce(group_b, b)")
-    return groups.union(similar(possibly_similar(apart, sets, threshold), sets, threshold))
+    crowd = sets.where("crowded")
+    in_crowd = pairs_across_groups(_with_group(crowd, groups), threshold, keep)
+    others = _open_pairs(pairs, crowd, groups).union(in_crowd).distinct()
+    return groups.union(similar(possibly_similar(others, sets, threshold), sets, threshold))
+
+
+def _by_either_end(pairs: DataFrame) -> DataFrame:
+    """Each pair twice, with one of its ends as `doc_id`."""
+    return pairs.withColumn("doc_id", F.col("a")).union(pairs.withColumn("doc_id", F.col("b")))
+
+
+def _paired(pairs: DataFrame, crowd: DataFrame) -> DataFrame:
+    """Each `doc_id` that has a candidate, and whether it is `crowded`."""
+    roles = _by_either_end(pairs).selectExpr("doc_id", "false AS crowded")
+    roles = roles.union(crowd.selectExpr("doc_id", "true"))
+    return roles.groupBy("doc_id").agg(F.max("crowded").alias("crowded"))
 
 
 def _most_promising(pairs: DataFrame) -> DataFrame:
@@ -101,6 +117,20 @@ def _most_promising(pairs: DataFrame) -> DataFrame:
 
     The first leads to the centre of a star, and the second connects a clique.
     """
-    ends = pairs.selectExpr("explode(array(a, b)) AS doc_id", "struct(a, b) AS pair", "votes")
-    chosen = F.array(F.min_by("pair", F.struct(-F.col("votes"), "pair")), F.min("pair"))
-    return ends.groupBy("doc_id").agg(chosen.alias("chosen")).select(F.inline("chosen")).distinct()
+    pair = F.struct("a", "b")
+    best = F.array(F.min_by(pair, F.struct(-F.col("votes"), pair)), F.min(pair))
+    chosen = _by_either_end(pairs).groupBy("doc_id").agg(best.alias("best"))
+    return chosen.select(F.inline("best")).distinct()
+
+
+def _with_group(rows: DataFrame, groups: DataFrame, node: str = "doc_id") -> DataFrame:
+    """Add the `group` that each `node` is known to be in so far."""
+    placed = lookup(rows, groups.toDF(node, "group"), [node])
+    return placed.withColumn("group", F.coalesce("group", node))
+
+
+def _open_pairs(pairs: DataFrame, crowd: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs that have an end outside the `crowd`, and that `groups` do not connect yet."""
+    outside = unmatched(_by_either_end(pairs), crowd, ["doc_id"])
+    first = _with_group(outside, groups, "a").selectExpr("a", "b", "group AS group_of_a")
+    return _with_group(first, groups, "b").where("group <> group_of_a").select("a", "b")

@@ -22,8 +22,8 @@ _BITS_PER_SHINGLE = 4
 
 def shingle_sets(
     batches: Iterator[pa.RecordBatch], shingle_words: int
-) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
-    """The ids and the sets of documents (`doc_id`, `text`), a few megabytes at a time.
+) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """For a few megabytes of documents at a time: their columns but `text`, and their sets.
 
     A text with fewer than `shingle_words` words is one shingle, and one without words has none.
     """
@@ -38,24 +38,21 @@ def shingle_sets(
             hashes = scramble(hashes)
             n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
             sets = [_distinct(hashes[at : at + n]) for at, n in zip(offsets, n_shingles)]
-            yield batch["doc_id"][rows], sets
+            yield batch[rows].drop_columns("text"), sets
 
 
 def set_table(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Per document (`doc_id`, `text`): the `size` of its set, the `shingles` and their `parity`."""
+    """Replace each `text` by the `size` of its set, the `shingles` and their `parity`."""
+    added = {"size": len, "shingles": np.ndarray.tobytes, "parity": _parity}
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, sets in shingle_sets(batches, shingle_words):
-            yield pa.record_batch(
-                {
-                    "doc_id": doc_ids,
-                    "size": [len(shingles) for shingles in sets],
-                    "shingles": [shingles.tobytes() for shingles in sets],
-                    "parity": [_parity(shingles) for shingles in sets],
-                }
-            )
+        for documents, sets in shingle_sets(batches, shingle_words):
+            for name, of_set in added.items():
+                documents = documents.append_column(name, pa.array(map(of_set, sets)))
+            yield documents
 
-    return texts.mapInArrow(build, "doc_id long, size long, shingles binary, parity binary")
+    others = texts.drop("text").schema.toDDL()
+    return texts.mapInArrow(build, f"{others}, size long, shingles binary, parity binary")
 
 
 def possibly_similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -68,6 +65,11 @@ def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return _within_distance(pairs, sets, threshold, "shingles", _differing_shingles)
 
 
+def as_ratio(threshold: float) -> tuple[int, int]:
+    """A threshold as a fraction, so that a pair right at it is not lost to rounding."""
+    return Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
+
+
 def _within_distance(
     pairs: DataFrame,
     sets: DataFrame,
@@ -76,7 +78,7 @@ def _within_distance(
     distance: Callable[[bytes, bytes], int],
 ) -> DataFrame:
     """Similarity t or more means at most (1 - t) / (1 + t) of both sizes in differences."""
-    least, whole = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
+    least, whole = as_ratio(threshold)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from draftroom.llm import lsh_forest
 from draftroom.llm.components import smallest_reachable
+from draftroom.llm.crowds import pairs_across_groups
 from draftroom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from draftroom.llm.queries import near_duplicate_groups
 from draftroom.llm.shingles import possibly_similar, set_table, similar
@@ -61,11 +62,25 @@ def test_parity_bitmaps_rule_out_many_pairs_but_no_similar_one(spark):
     assert set(links) <= set(passed) and len(passed) < 1.5 * len(links)
 
 
+def test_the_remainder_for_crowds_has_every_link_between_groups_and_little_else(spark):
+    original, passage = corpus.words(135, 1), corpus.prose(80, 2)
+    texts = [edited(original[seed % 5 : 135 - seed % 23], seed % 6, seed) for seed in range(120)]
+    texts += [f"{passage} {corpus.prose(12 + seed % 9, seed)}" for seed in range(10, 400)]
+    sets = set_table(corpus.documents(spark, texts), 5)
+    with scratch_tables() as keep:
+        grouped = sets.withColumn("group", F.expr("IF(doc_id < 50, 0, doc_id)"))
+        pairs = set(rows_of(pairs_across_groups(grouped, 0.8, keep)))
+    links = {(a, b) for a, b in plain_links(texts, 5) if b >= 50}
+    assert links and links <= pairs
+    assert all(50 <= b < 120 for _, b in pairs)
+
+
 def test_candidates_grow_in_proportion_to_a_crowd(spark):
     forest, text = lsh_forest.Forest(), F.concat_ws(" ", F.lit(corpus.prose(60, 1)), "id")
     crowd = spark.range(10_000).select(F.col("id").alias("doc_id"), text.alias("text"))
     with scratch_tables() as keep:
-        assert forest.candidates(keep(forest.sign(crowd, 5)), keep).count() < 50 * 10_000
+        pairs, members = forest.candidates(keep(forest.sign(crowd, 5)), keep)
+        assert pairs.count() < 50 * 10_000 and members.distinct().count() == 10_000
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
