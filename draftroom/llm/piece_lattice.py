@@ -7,7 +7,7 @@ with byte pieces if the model has them, or else as the unknown piece.
 
 import heapq
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,7 @@ WORD_MARK = "▁"
 _CODE_BITS = 21
 _END_OF_WORD = (1 << _CODE_BITS) - 1
 _UNKNOWN_PENALTY = 10
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
 class Vocabulary:
@@ -37,8 +38,6 @@ class Vocabulary:
             for piece in range(size)
             if not any(is_special(piece) for is_special in special)
         }
-        if any(" " in spelling.lstrip(" ") for spelling in pieces):
-            raise ValueError("models with pieces that span words are not supported")
         scores = np.array([model.get_score(piece) for piece in range(size)])
         self.unknown, self.none = size, size + 1
         self.scores = np.append(scores, [scores.min() - _UNKNOWN_PENALTY, -np.inf])
@@ -52,6 +51,15 @@ class Vocabulary:
         self._steps = pd.Index(steps)
         self._piece_of_state = np.array([pieces.get(prefix, self.none) for prefix in prefixes])
 
+        self._joinable = np.zeros((256, 256), bool)
+        self._joinable[:, _CONTINUATION_BYTES] = True
+        neighbours = {pair for spelling in pieces for pair in pairwise(spelling.encode())}
+        self._joinable[tuple(np.array([*neighbours], int).reshape(-1, 2).T)] = True
+
+    def can_join(self, data: np.ndarray) -> np.ndarray:
+        """For each two neighbouring bytes of UTF-8, whether they can lie within one piece."""
+        return self._joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
     def edges(self, codes: np.ndarray) -> np.ndarray:
         """At [end, length - 1], the piece that the `length` code points before `end` spell."""
         edges = np.full((len(codes), self.longest), self.none, np.int32)

@@ -4,9 +4,10 @@ Alternative segmentations serve subword regularisation and marginalised scoring
 are ranked by the sum of their pieces' scores. For a BPE model the best one need not be what its
 greedy merges give; all of them decode to the same text.
 
-No piece spans two words, so a text's lattice is its words' lattices in a row. Its n best paths can
-leave the best path only in the n - 1 words whose second-best cut costs least, and only those words
-are searched. That is exact, and independent of the text's length.
+A word here ends wherever no piece can span the gap, so scripts without spaces have words too, and a
+text's lattice is its words' lattices in a row. Its n best paths can leave the best path only in the
+n - 1 words whose second-best cut costs least, and only those words are searched. That is exact, and
+independent of the text's length.
 """
 
 from collections.abc import Callable, Iterator
@@ -114,12 +115,11 @@ class PieceEncoder:
             yield rows.start + np.array(owners), [np.int32(ranks), np.array(scores), pa.array(ids)]
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The normalised words, each with the spaces before it, and each text's offsets in them."""
+        """The words of the normalised texts, and each text's offsets among them."""
         marked = pa.array([self._model.normalize(text.as_py()) for text in texts], pa.string())
         data, offsets = from_binary(pc.replace_substring(marked, WORD_MARK, " "), np.uint8)
-        space = data == ord(" ")
         begins = np.zeros(len(data) + 1, bool)
-        begins[1:-1] = space[1:] & ~space[:-1]
+        begins[1:-1] = ~self._vocabulary.can_join(data)
         begins[offsets] = True
         cuts = np.flatnonzero(begins)
         return to_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)

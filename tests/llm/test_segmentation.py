@@ -35,7 +35,7 @@ def all_segmentations(model, text):
 
 @settings(deadline=None)
 @given(
-    texts=st.lists(st.text("theaing .", max_size=10), min_size=1, max_size=4),
+    texts=st.lists(st.text("theaing .да字", max_size=10), min_size=1, max_size=4),
     n_best=st.integers(1, 12),
 )
 def test_the_n_best_are_the_best_of_all_segmentations(model, encoder, texts, n_best):
@@ -51,6 +51,7 @@ def test_the_n_best_are_the_best_of_all_segmentations(model, encoder, texts, n_b
 
 def test_every_segmentation_of_odd_texts_decodes_to_its_text(spark, model):
     texts = [*corpus.ODD_TEXTS, "one", "𒀀 a\n", "a" * 20_000, " " * 500, corpus.prose(50_000, 1)]
+    texts.append("the " + "漢字。" * 300_000)
     encoded = encode_n_best(corpus.with_clashing_columns(corpus.documents(spark, texts)), 3)
     rows = decode_pieces(encoded.withColumn("pieces", encoded.ids)).collect()
     assert sorted((row.doc_id, row.rank) for row in rows) == [
