@@ -36,7 +36,7 @@ def train_labeller(
     *,
     sample_pages: int = 200,
     sample_page_bytes: int = 250_000,
-    layouts: int = 2000,
+    layouts: int = 3000,
     epochs: int = 6,
     seed: int = 0,
     html_column: str = "html",
@@ -51,8 +51,11 @@ def train_labeller(
     sample = list(map(page_blocks, _sample(pages, html_column, sample_pages, sample_page_bytes)))
     words = _words_of(sample)
     generated = (Layout(words, seed * layouts + number).page() for number in range(layouts))
-    labelled = [(blocks, _labels(blocks)) for blocks in (*sample, *map(page_blocks, generated))]
-    labelled = [(blocks, labels) for blocks, labels in labelled if np.isfinite(labels).any()]
+    labelled = [(blocks, _marks(blocks)) for blocks in map(page_blocks, generated)]
+    for blocks in sample:
+        labels = _marks(blocks) if _marks(blocks).any() else landmark_labels(blocks)
+        if np.isfinite(labels).any():
+            labelled.append((blocks, labels))
 
     batches = []
     for group in _similar_lengths([blocks for blocks, _ in labelled], _BLOCKS_PER_TRAINING_STEP):
@@ -109,9 +112,8 @@ def _words_of(sample: Sequence[Sequence[Block]]) -> list[str]:
     return words
 
 
-def _labels(blocks: Sequence[Block]) -> np.ndarray:
-    marked = np.array([block.element.marked for block in blocks], np.float32)
-    return marked if marked.any() else landmark_labels(blocks)
+def _marks(blocks: Sequence[Block]) -> np.ndarray:
+    return np.array([block.element.marked for block in blocks], np.float32)
 
 
 def _similar_lengths(pages: Sequence[Sequence[Block]], budget: int) -> Iterator[list[int]]:

@@ -42,6 +42,10 @@ _MARKUP = re.compile(
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""",
     re.DOTALL,
 )
+
+# No character has such a number, and Python refuses to parse the longest of them.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -111,7 +115,7 @@ class _Reader:
         self._link_depth = None
 
     def add_text(self, raw: str) -> None:
-        self._parts.append(html.unescape(raw))
+        self._parts.append(html.unescape(_HUGE_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw)
         if self._link_depth is not None:
             self._linked += len(self._parts[-1].strip())
 

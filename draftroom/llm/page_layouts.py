@@ -18,7 +18,7 @@ from draftroom.llm.html_blocks import MAIN_ATTRIBUTE, Block, Element
 _PARTS = {
     "wrapper": ("div", "wrapper container page site layout row inner content main"),
     "article": ("article", "article post entry story content main text body post-content"),
-    "header": ("header", "header masthead topbar site-header branding banner"),
+    "header": ("header", "header masthead top topbar site-header branding logo banner"),
     "menu": ("nav", "nav menu navbar navigation breadcrumb breadcrumbs pagination tags toc"),
     "notice": ("dialog", "cookie cookies consent notice alert popup modal gdpr disclaimer hidden"),
     "advert": ("aside", "ad ads advert advertisement sponsor sponsored promo banner ad-slot"),
@@ -111,7 +111,7 @@ class Layout:
             body += self._box("article", self._prose(), "section")
         if self._chance(0.3):
             body = self._box("article", body, "div")
-        body += self._some(0.1, "links", "footer", "comments", "form")
+        body += self._some(0.15, "links", "footer", "comments", "form")
         if self._chance(0.1):
             return title + self._box("article", body)
         return self._box("article", title + body, self._pick("article article article main"))

@@ -67,6 +67,7 @@ def labeller(spark):
         ('<title>t</title><SCRIPT>"</p>"</Script ><style>p{}</style><!-- <p>c -->x', ["x"]),
         ('<div title="a > b">1<div>2</div>3</div></div></p>4', ["1", "2", "3", "4"]),
         ("<svg/>a<svg><text>b</text></svg>c<script>never closed", ["ac"]),
+        pytest.param(f"a&#{'9' * 5000};b", ["a\ufffdb"], id="huge reference"),
         ("text<a href='cut off", ["text"]),
     ],
 )
