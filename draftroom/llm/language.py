@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from draftroom.llm.batches import per_worker, text_spans
 from draftroom.llm.frames import text_or_empty, with_fields
+from draftroom.operators.reshape import distinct_values
 from draftroom.session import map_concurrently
 from draftroom.workspace import materialized
 
@@ -43,6 +44,7 @@ def learn_profiles(
     Rows without a label or without letters teach nothing, and repeated rows count each time. Of
     equally frequent n-grams the shorter comes first, then the one with lower code points. Tasks add
     up their counts before the shuffle, so a dominant language is spread by n-gram like any other.
+    More than a thousand languages are an error.
     """
     spark = labelled.sparkSession
     reader = per_worker(spark, _GramReader)
@@ -64,7 +66,7 @@ def learn_profiles(
             ranked = totals.where(F.col("lang") == lang).orderBy(F.desc("n"), "gram")
             return [_spell(row.gram) for row in ranked.take(profile_size)]
 
-        languages = sorted(row.lang for row in totals.select("lang").distinct().collect())
+        languages = distinct_values(totals, "lang")
         return dict(zip(languages, map_concurrently(spark, profile, languages), strict=True))
 
 
@@ -80,12 +82,12 @@ def identify_language(
     """
     ranked = {lang: list(grams) for lang, grams in profiles.items()}
     classifier = per_worker(documents.sparkSession, _Classifier, ranked, text_grams)
-    verdict = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
+    prediction = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
     @F.arrow_udf("lang_pred string, score double")
     def classify(texts: pa.Array) -> pa.Array:
         nearest = classifier().nearest
-        return pa.array([nearest(text.as_py()) for text in texts], verdict)
+        return pa.array([nearest(text.as_py()) for text in texts], prediction)
 
     return with_fields(documents, classify(text_or_empty(text_column)))
 
