@@ -143,7 +143,7 @@ class StoredTable:
         with self._committing:
             last = self._last_commit() or _Commit(rows.schema.jsonValue())
             self._require_same_shape(last, rows, keys=[])
-            last = last if batch is None else replace(last, last_batch=batch)
+            last = replace(last, keys=[], last_batch=last.last_batch if batch is None else batch)
             return self._publish(last.adding(layer, partition_by, marks))
 
     def upsert(

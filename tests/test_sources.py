@@ -204,6 +204,11 @@ class TestStoredTable:
         assert (current.count(), current.where("text = 'new'").count()) == (4994, 6)
         assert len(list(tmp_path.glob("rows-*"))) <= 5
 
+    def test_a_table_whose_upserts_were_all_merged_takes_appends(self, table, monkeypatch):
+        monkeypatch.setattr(store, "_UNMERGED_LAYERS", 1)
+        merged = table.upsert(table.read(), ["id"])
+        assert rows_of(table.append(merged)) == sorted(rows_of(merged) * 2)
+
     def test_retention_removes_only_what_the_same_writer_wrote(self, spark, table):
         found_there = table.read()
         writer = StoredTable(spark, table.path, keep_versions=2)
