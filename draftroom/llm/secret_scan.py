@@ -35,10 +35,17 @@ _TOKEN_PREFIXES = "gh[opsur]_|github_pat_|glpat-|xox[abpsr]-|[sr]k_(?:live|test)
 
 _TOKEN = r"[A-Za-z0-9+/_~-][A-Za-z0-9+/_.~!@#$%^*-]*[A-Za-z0-9+/_~!#$%*-]=*"
 
+_NAME = rf"(?i:{_SENSITIVE_NAMES})[\w.-]{{0,32}}"
+
+# What leads from a name to a string literal: an assignment, perhaps with a type or to an XML
+# element's value; the start of a call; or the comma after a quoted name.
+_TO_LITERAL = r"""(?:["'\]]{0,2}(?:: *\w{1,32}| value)?[ \t]*(?:=>|:=|[:=])|\(|["'],)\s*"""
+
 # The sensitive contexts. In each pattern, the last group is the candidate.
 _CONTEXTS = (
-    rf"""(?i:{_SENSITIVE_NAMES})[\w.-]{{0,32}}["'\]]{{0,2}} *(?:=>|:=|[:=>]) *["']?({_TOKEN})""",
-    rf"""\b(?i:bearer|basic|key|password|secret|token)(?: is)? +["']?({_TOKEN})""",
+    rf"""{_NAME}{_TO_LITERAL}(?=[bru]?["'`]([^\s"'`]+)["'`])""",
+    rf"""{_NAME}["'\]]{{0,2}}[ \t]*(?:=>|:=|[:=>])[ \t]*["']?({_TOKEN})""",
+    rf"""\b(?i:bearer|basic|credentials?|key|password|secret|token)(?: is)? +["']?({_TOKEN})""",
     r"://[^\s:/@]{1,64}:([^\s/@]+)@",
     rf"\b((?:{_TOKEN_PREFIXES}){_TOKEN})",
     r"PRIVATE KEY-----\s+([A-Za-z0-9+/=]+(?:\r?\n[A-Za-z0-9+/=]+)*)",
@@ -51,8 +58,8 @@ _CUES = (
 )
 
 # Without quotes, plain words and dotted names are prose or code, not values.
-_WORD = "(?:[A-Z]?[a-z]+|[A-Z]+)"
-_BARE_WORDS = re.compile(rf"""(?<!["']){_WORD}(?:[-_./]{_WORD})*[.!#$%*]*""")
+_WORD = "(?:[A-Z]?[a-z]{1,20}|[A-Z]{1,20})"
+_BARE_WORDS = re.compile(rf"""(?<!["'`]){_WORD}(?:[-_./]{_WORD})*[.!#$%*]*""")
 
 _OUTCOME = (
     "secrets array<struct<kind string, start long, end long, novelty double>>, redacted string"
