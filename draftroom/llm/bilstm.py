@@ -98,8 +98,9 @@ class Pass:
 
         d_items = (d_gates @ weights["input"].mT)[self._places].sum(axis=1)
         d_sums = (d_items + d_summary[:, -_INPUT_SIZE:]) * (1 - self._items**2)
-        d_names = np.zeros_like(weights["names"])
-        np.add.at(d_names, batch.names, np.repeat(d_sums, batch.bag_sizes, axis=0))
+        d_names = np.empty_like(weights["names"])
+        for column, d_sum in zip(d_names.T, d_sums.T, strict=True):
+            column[:] = np.bincount(batch.names, np.repeat(d_sum, batch.bag_sizes), len(column))
         return {
             "names": d_names,
             "numbers": batch.numbers.T @ d_sums,

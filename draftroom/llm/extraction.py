@@ -6,7 +6,8 @@ judges every block in the light of the whole page (Leonhardt, Anand and Khosla,
 
 import math
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,11 @@ from draftroom.llm.batches import hashed_words, per_worker, text_spans
 from draftroom.llm.bilstm import Pass, Sequences, Weights, fit
 from draftroom.llm.frames import text_or_empty, with_fields
 from draftroom.llm.html_blocks import Block, page_blocks
-from draftroom.llm.page_layouts import Layout, landmark_labels
+from draftroom.llm.page_layouts import Layout, landmark_labels, words_in_name
 
 _NAME_BUCKETS = 1 << 15
 _WORD_BUCKETS = 64
+_MOST_LEVELS = 5
 
 _BYTES_AT_ONCE = 2 << 20
 _BLOCKS_PER_TRAINING_STEP = 1200
@@ -131,16 +133,15 @@ def _similar_lengths(pages: Sequence[Sequence[Block]], budget: int) -> Iterator[
 
 def _features(pages: Sequence[Sequence[Block]]) -> Sequences:
     """Per block: its hashed tag path, the shares of its hashed words, and a few measures."""
-    bags, measures, known_bags = [], [], {}
+    bags, measures, hashed = [], [], cache(_hashed_names)
     for blocks in pages:
         page_length = 1 + sum(len(block.text) * (1 - block.link_share) for block in blocks)
         depth = 0
         for block in blocks:
             element = block.element
             parent = element.parent or element
-            moves = depth - block.shared_depth, element.depth - block.shared_depth
-            place = (element.path, element.tag, parent.tag, *moves)
-            bags.append(known_bags.get(place) or known_bags.setdefault(place, _hashed_path(*place)))
+            path = _path_names(block, depth)
+            bags.append([bucket for part, names in path.items() for bucket in hashed(part, names)])
             measures.append(
                 (
                     math.log(len(block.text)) - 4,
@@ -165,7 +166,25 @@ def _features(pages: Sequence[Sequence[Block]]) -> Sequences:
     )
 
 
-def _hashed_path(path: frozenset[str], tag: str, parent: str, up: int, down: int) -> list[int]:
-    """A block's path, its last steps, and the levels up and down from the block before it."""
-    names = [*path, f"own {tag}", f"in {parent}", f"up {min(up, 5)}", f"down {min(down, 5)}"]
-    return sorted(zlib.crc32(name.encode()) % _NAME_BUCKETS for name in names)
+def _path_names(block: Block, depth_before: int) -> dict[str, Iterable[str]]:
+    """A block's path in parts, and the levels to a headline and from the block before it."""
+    element = block.element
+    parent = element.parent or element
+    levels = {
+        "headline": -1 if element.levels_to_headline is None else element.levels_to_headline,
+        "up": depth_before - block.shared_depth,
+        "down": element.depth - block.shared_depth,
+    }
+    return {
+        "frame": element.frame_path,
+        "inner": element.inner_path,
+        "near": element.names | parent.names,
+        "own": (f"<{element.tag}>",),
+        "in": (f"<{parent.tag}>",),
+        **{way: (str(min(count, _MOST_LEVELS)),) for way, count in levels.items()},
+    }
+
+
+def _hashed_names(part: str, names: Iterable[str]) -> list[int]:
+    words = {word for name in names for word in words_in_name(name)}
+    return sorted(zlib.crc32(f"{part} {word}".encode()) % _NAME_BUCKETS for word in words)

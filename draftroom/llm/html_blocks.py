@@ -37,6 +37,9 @@ _CLOSED_BY = {
 # As in browsers, elements that would nest deeper than this become siblings. No text is lost.
 _DEEPEST = 512
 
+# An element with a headline and this share of the page's text frames the page.
+_FRAME_SHARE = 0.3
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""",
@@ -55,14 +58,23 @@ class Element:
     """A block-level element.
 
     Attributes:
-        path: The `<tags>`, and the words in class names, ids and roles, from the root down to it.
+        names: Its `<tag>`, and the words in its class names, id and role.
+        path: All names from the root down to it.
         text_length: The characters outside links in it and in the two levels below it.
+        whole_length: All characters in it, at any depth.
+        frame_path: The names of the elements on its path that frame the page or hold all of it.
+            Names up there, such as `has-sidebar`, describe the page and not one of its parts.
+        inner_path: The names of the other elements on its path.
+        levels_to_headline: How far up the nearest element is that holds an `<h1>`; None if none.
     """
 
     def __init__(self, tag: str, names: frozenset[str], marked: bool, parent: "Element | None"):
-        self.tag, self.parent, self.text_length = tag, parent, 0
+        self.tag, self.names, self.parent = tag, names, parent
+        self.text_length = self.whole_length = 0
+        self.levels_to_headline = 0 if tag == "h1" else None
         self.depth = parent.depth + 1 if parent else 0
         self.path = parent.path | names if parent else names
+        self.frame_path, self.inner_path = self.path, frozenset()
         self.marked = marked or bool(parent and parent.marked)
 
     def lineage(self, levels: int = _DEEPEST) -> list["Element"]:
@@ -102,13 +114,30 @@ def page_blocks(page: str) -> list[Block]:
             position = _SKIPPED[tag].search(page, position).end()
     reader.add_text(page[position:])
     reader.end_block()
+    _find_frames(*reader.elements)
     return reader.blocks
 
 
+def _find_frames(root: Element, *elements: Element) -> None:
+    """Fill in what depends on the whole page, for elements in the order of their start tags."""
+    for element in reversed(elements):
+        element.parent.whole_length += element.whole_length
+        if element.levels_to_headline == 0:
+            element.parent.levels_to_headline = 0
+    for element in elements:
+        parent, headed = element.parent, element.levels_to_headline == 0
+        if element.whole_length < root.whole_length * (_FRAME_SHARE if headed else 1):
+            element.frame_path = parent.frame_path
+            element.inner_path = parent.inner_path | element.names
+        if not headed and parent.levels_to_headline is not None:
+            element.levels_to_headline = parent.levels_to_headline + 1
+
+
 class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
         self._open = [Element("", frozenset(), False, None)]
+        self.elements = list(self._open)
         self._open_tags = Counter()
         self._parts: list[str] = []
         self._linked = self._shared_depth = 0
@@ -126,6 +155,7 @@ class _Reader:
                 self._close()
             if tag != "hr":
                 self._open.append(Element(tag, *_describe(tag, attributes), self._open[-1]))
+                self.elements.append(self._open[-1])
                 self._open_tags[tag] += 1
         elif tag == "a":
             self._link_depth = len(self._open) if "href" in attributes.lower() else None
@@ -149,6 +179,7 @@ class _Reader:
             element, linked = self._open[-1], min(self._linked, len(text))
             self.blocks.append(Block(text, element, linked / len(text), self._shared_depth))
             self._shared_depth = element.depth
+            element.whole_length += len(text)
             for holder in element.lineage(3):
                 holder.text_length += len(text) - linked
         self._parts, self._linked = [], 0

@@ -7,6 +7,7 @@ page look like when tags and class names give less away, or nothing.
 
 import html
 import random
+import re
 import string
 from collections.abc import Sequence
 
@@ -18,17 +19,27 @@ from draftroom.llm.html_blocks import MAIN_ATTRIBUTE, Block, Element
 _PARTS = {
     "wrapper": ("div", "wrapper container page site layout row inner content main"),
     "article": ("article", "article post entry story content main text body post-content"),
-    "header": ("header", "header masthead top topbar site-header branding logo banner"),
+    "header": ("header", "header hdr masthead top topbar site-header branding logo banner"),
     "menu": ("nav", "nav menu navbar navigation breadcrumb breadcrumbs pagination tags toc"),
     "notice": ("dialog", "cookie cookies consent notice alert popup modal gdpr disclaimer hidden"),
-    "advert": ("aside", "ad ads advert advertisement sponsor sponsored promo banner ad-slot"),
+    "advert": ("aside", "ad ads adv advert advertisement sponsor sponsored promo banner ad-slot"),
     "links": ("aside", "related share social sharing recommended more popular trending teaser"),
     "sidebar": ("aside", "sidebar side aside widget rail secondary complementary"),
     "form": ("form", "form newsletter subscribe signup search login respond"),
-    "comments": ("section", "comments comment discussion responses replies reply thread feedback"),
-    "footer": ("footer", "footer foot site-footer bottom copyright legal colophon contentinfo"),
+    "comments": ("section", "comments comment cmt discussion responses replies reply thread feedback"),
+    "footer": ("footer", "footer foot ftr site-footer bottom copyright legal colophon contentinfo"),
 }
 
+# Words that sites put before and after those names, and that say nothing of the part.
+_NAME_PREFIXES = "left right user page site main post entry article"
+_NAME_SUFFIXES = "area bar block body box col content item list text wrap"
+
+_PART_NAMES = [name for _, names in _PARTS.values() for name in names.split()]
+_NAME_WORD = re.compile(
+    "|".join(sorted({*_PART_NAMES, *_NAME_PREFIXES.split(), *_NAME_SUFFIXES.split(), "s"})[::-1])
+)
+_SHORTEST_TELLING_WORD = 5
+
 # Stock phrases of those parts.
 _PHRASES = {
     "menu": "Home|About|Contact|News|Log in|Next|Previous",
@@ -50,6 +61,16 @@ _BOILERPLATE_MARKS = frozenset(
 _PROSE_TAGS = frozenset("article blockquote h1 h2 h3 h4 li ol p pre ul".split())
 
 
+def words_in_name(name: str) -> list[str]:
+    """A name and the common words that are run together in it, as in `rightsidebar` or `adbox`.
+
+    Short words count only if the name is made of nothing else, or every `header` would be an `ad`.
+    """
+    words = [] if name.startswith("<") else _NAME_WORD.findall(name)
+    shortest = 2 if "".join(words) == name else _SHORTEST_TELLING_WORD
+    return [name, *(word for word in words if len(word) >= shortest)]
+
+
 def landmark_labels(blocks: Sequence[Block]) -> np.ndarray:
     """1 or 0 for the blocks that a page's single headed `<article>` settles, NaN for the others."""
     labels = np.full(len(blocks), np.nan, np.float32)
@@ -81,28 +102,36 @@ class Layout:
         self._paragraph_tag = "div" if self._chance(0.12) else "p"
         self._paragraph_words = self._random.choice((8, 30, 60, 120))
         self._tabular = self._chance(0.25 - 0.25 * self._semantic)
+        self._unboxed = self._chance(0.15)
         self._stock_share = self._random.choice((0, 0.6))
 
     def page(self) -> str:
         centre = self._some(0.12, "menu", "advert", "notice") + self._article()
         centre += self._some(0.35, "links", "comments", "form", "advert")
-        if self._chance(0.5):
-            centre = self._box("wrapper", centre, "main")
+        if self._unboxed or self._chance(0.5):
+            centre = self._box("wrapper", centre, "main", framing=True)
         top = self._some(0.6, "header", "menu") + self._some(0.3, "notice", "advert")
         left, right = self._some(0.3, "sidebar"), self._some(0.3, "sidebar", "comments", "advert")
         bottom = self._some(0.85, "footer") + self._some(0.15, "notice")
-        frame = _TABLE_FRAME if self._tabular else "{}{}{}{}{}"
-        body = frame.format(top, left, centre, right, bottom)
+        if self._tabular:
+            top, right, bottom = (
+                cell if self._chance(0.6) else self._text(1, 30) for cell in (top, right, bottom)
+            )
+            body = _TABLE_FRAME.format(top, left, centre, right, bottom)
+        elif self._chance(0.4):
+            body = top + self._box("wrapper", left + centre + right, framing=True) + bottom
+        else:
+            body = top + left + centre + right + bottom
         if self._chance(0.05):
             body = self._article() if self._chance(0.5) else self._prose()
         elif self._chance(0.03) and self._semantic + self._named >= 1:
             body = self._some(0.6, "header", "menu", "notice", "advert", "form", "footer")
         for _ in range(self._random.choice((0, 0, 1, 2, 3))):
-            body = self._box("wrapper", body)
-        return f"<body>{body}</body>" if self._chance(0.9) else body
+            body = self._box("wrapper", body, self._pick("div div div div form"), framing=True)
+        return f'<body class="{self._mentions()}">{body}</body>' if self._chance(0.9) else body
 
     def _article(self) -> str:
-        title = self._main("h1", self._text(1, 14)) if self._chance(0.85) else ""
+        title = self._title() if self._chance(0.88) else ""
         if title and self._chance(0.12):
             title = self._box("header", title + self._some(0.4, "menu"))
         body = self._prose()
@@ -112,9 +141,17 @@ class Layout:
         if self._chance(0.3):
             body = self._box("article", body, "div")
         body += self._some(0.15, "links", "footer", "comments", "form")
+        if self._unboxed:
+            return title + body
         if self._chance(0.1):
             return title + self._box("article", body)
-        return self._box("article", title + body, self._pick("article article article main"))
+        tag = self._pick("article article article main")
+        return self._box("article", title + body, tag, framing="<h1" in title)
+
+    def _title(self) -> str:
+        tag = "h1" if self._chance(0.8) else self._pick("h2 h2 div")
+        name = self._pick("title headline entry-title") * self._chance(self._named / 2)
+        return f'<{tag} class="{name}" {MAIN_ATTRIBUTE}>{self._text(1, 14)}</{tag}>'
 
     def _prose(self) -> str:
         count = self._random.choice((1, 1, 2, 3, 5, 8, 12, 25))
@@ -146,37 +183,63 @@ class Layout:
             return (text if tag == "bare" else f"<{tag}>{text}</{tag}>") * self._chance(chance)
 
         def comment() -> str:
-            said = line("div p h4 span", 4, 0.7) + line("p p div", 90) + line("p", 60, 0.2)
-            return self._box(part, said + self._link() * self._chance(0.3), item_tag)
-
-        item_tag = self._pick("div div article li")
+            if item_tag == "p" and self._named == 1:
+                return line("p", 90)
+            author = f"<div>{self._link()}</div>" if author_tag == "a" else line(author_tag, 4, 0.8)
+            said = author + line(said_tag, 90) + line("p", 60, 0.2)
+            if nested:
+                said = f"<div>{said}</div>"
+            tag = "div" if item_tag == "p" else item_tag
+            return self._box(part, said + self._link() * self._chance(0.3), tag)
+
+        def teaser() -> str:
+            return self._box("article", f"<h3>{self._link(self._text(3, 9))}</h3>{line('p', 40)}")
+
+        item_tag, nested = self._pick("div div article li p"), self._chance(0.3)
+        author_tag, said_tag = self._pick("div p h4 h5 span a"), self._pick("p p div bare")
         contents = {
             "header": lambda: line("div p h1 h2", 5) + line("p", 14, 0.4) + self._some(0.5, "menu"),
             "menu": lambda: self._links(part, 2),
             "notice": lambda: line("p bare", 45) + line("button", 2, 0.5),
             "advert": lambda: line("p bare bare", 40) + self._link() * self._chance(0.3),
-            "links": lambda: line("h2 h3 p", 4, 0.6) + self._links(part, 10),
+            "links": lambda: line("h2 h3 p", 4, 0.6)
+            + (self._several(teaser) if self._chance(0.15) else self._links(part, 10)),
             "sidebar": lambda: line("h2 h3", 4, 0.7)
-            + "".join(line("p", 70, 0.5) for _ in range(3))
+            + "".join(line("p p div", 70, 0.5) for _ in range(3))
+            + self._box("wrapper", line("p", 70)) * nested
             + self._some(0.5, "links", "advert", "form"),
             "form": lambda: line("p h3", 25, 0.6) + line("label", 5, 0.7) + line("button", 2),
-            "comments": lambda: line("h2 h3", 3, 0.7) + self._several(comment),
+            "comments": lambda: line("h2 h3 h4", 3, 0.7) + self._several(comment),
             "footer": lambda: self._some(0.4, "menu") + line("p div bare", 35) + line("p", 20, 0.3),
         }
         return self._box(part, contents[part]())
 
-    def _box(self, part: str, content: str, semantic_tag: str | None = None) -> str:
+    def _box(
+        self, part: str, content: str, semantic_tag: str | None = None, framing: bool = False
+    ) -> str:
         own_tag, names = _PARTS[part]
         tag = (semantic_tag or own_tag) if self._chance(self._semantic) else "div"
         if tag in ("aside", "dialog", "section") and self._chance(0.5):
             tag = "div"
-        classes = [self._pick(names)] if self._chance(self._named) else []
+        classes = [self._varied(self._pick(names))] if self._chance(self._named) else []
+        if classes and framing:
+            classes.append(self._mentions())
         if self._tabular and tag == "div" and not classes and self._chance(0.6):
             return f"<table><tr><td>{content}</table>"
         if self._chance(0.3):
             classes.append(self._random.choice(string.ascii_lowercase))
         return f'<{tag} class="{" ".join(classes)}">{content}</{tag}>'
 
+    def _varied(self, name: str) -> str:
+        if self._chance(0.12):
+            return f"{self._pick(_NAME_PREFIXES)}-{name}"
+        return f"{name}-{self._pick(_NAME_SUFFIXES)}" if self._chance(0.15) else name
+
+    def _mentions(self) -> str:
+        """Classes with which a frame tells what else is on the page."""
+        count = self._random.choice((0, 0, 0, 1, 2, 4))
+        return " ".join(f"has-{name}" for name in self._random.sample(_PART_NAMES, count))
+
     def _links(self, part: str, longest: int) -> str:
         item = self._pick("<li>{}</li> <li>{}</li> <div>{}</div> <p>{}</p> {}&nbsp;|")
         links = self._several(lambda: item.format(self._link(self._phrase(part, longest))))

@@ -9,7 +9,7 @@ import pytest
 from draftroom.llm.bilstm import Pass, Sequences, initial_weights
 from draftroom.llm.extraction import extract_main_text, main_texts, train_labeller
 from draftroom.llm.html_blocks import page_blocks
-from draftroom.llm.page_layouts import Layout
+from draftroom.llm.page_layouts import Layout, words_in_name
 from draftroom.llm.queries import page_main_texts
 from draftroom.workspace import small_frame
 from tests.llm import corpus
@@ -44,6 +44,14 @@ HAND_MADE_PAGES = {
     "form": f"""<article><header>{TITLE}</header>{BODY}<form><p>Get these stories by mail.</p>
         <label>Address <input></label><button>Go</button></form></article>""",
     "bare": TITLE + BODY,
+    "misleading frame": f"""<body class="has-sidebar comments-open"><div id="menu">{LINKS}</div>
+        <div class="layout sidebar-right"><div class="post tag-social">{TITLE}{BODY}</div>
+        <div class="sidebar">{REMARK}</div></div><div id="footer">Since 1901</div></body>""",
+    "page in a form": f"""<form><div id="header">{LINKS}</div><div id="mainContent">{TITLE}{BODY}
+        </div><div id="footer">Since 1901</div></form>""",
+    "run-together names": f"""<div id="topnav">{LINKS}</div><div id="cookiebar">{REMARK}</div>
+        <div id="storybody">{TITLE}{BODY}<div class="adbox">{REMARK}</div></div>
+        <div id="usercomments">{REMARK * 9}</div><div id="rightsidebar">{REMARK}</div>""",
 }
 
 
@@ -75,6 +83,22 @@ def test_pages_are_cut_into_clean_blocks(page, blocks):
     assert [block.text for block in page_blocks(page)] == blocks
 
 
+def test_names_around_the_whole_story_are_kept_apart_from_those_of_parts():
+    blocks = {block.text: block for block in page_blocks(HAND_MADE_PAGES["misleading frame"])}
+    story, remark = blocks[STORY[1]].element, blocks[REMARK[3:-4]].element
+    assert "sidebar" in story.frame_path and story.inner_path == {"<p>"}
+    assert remark.inner_path == {"<div>", "sidebar", "<p>"}
+    assert (story.levels_to_headline, remark.levels_to_headline) == (1, 2)
+
+
+@pytest.mark.parametrize(
+    ("name", "words"),
+    [("adbox", {"ad", "box"}), ("xcomments2", {"comments"}), ("reader", set()), ("<nav>", set())],
+)
+def test_common_words_are_found_in_run_together_names(name, words):
+    assert set(words_in_name(name)) == {name, *words}
+
+
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(1)
     start = initial_weights(n_names=4, n_numbers=3, seed=0)
