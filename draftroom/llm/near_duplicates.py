@@ -74,16 +74,23 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that `find_near_duplicates` keeps, with all their columns.
 
-    Of rows that share a kept id, the one whose text sorts first stays.
+    Of rows that share a kept id, the one whose text sorts first stays. Only those rows are sorted.
+    The others are shuffled only if Spark finds the ids that go too many to broadcast.
     """
     groups = find_near_duplicates(
         documents, id_column=id_column, text_column=text_column, **options
     )
-    dropped = groups.where("NOT kept").select("doc_id").toDF(id_column)
-    named = documents.dropna(subset=id_column).join(dropped, id_column, "left_anti")
-    place = unused_name(documents, "_place")
-    kept = top_per_group(named, [id_column], [F.asc_nulls_last(text_column)], 1, place).drop(place)
-    return documents.where(F.col(id_column).isNull()).unionByName(kept)
+    ids = groups.dropna(subset="doc_id").groupBy("doc_id", "kept").count()
+    losing = materialize(ids.where("NOT kept OR count > 1").drop("count"))
+    # Stored by itself, so that Spark knows how few these are before it plans their join.
+    repeated = materialize(losing.where("kept"))
+
+    def rows(of: DataFrame, how: str) -> DataFrame:
+        return documents.join(of, documents[id_column].cast("long") == of["doc_id"], how)
+
+    place, order = unused_name(documents, "_place"), [F.asc_nulls_last(text_column)]
+    firsts = top_per_group(rows(repeated, "left_semi"), [id_column], order, 1, place).drop(place)
+    return rows(losing, "left_anti").unionByName(firsts)
 
 
 def _one_per_set(signed: DataFrame) -> DataFrame:

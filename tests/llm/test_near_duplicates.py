@@ -86,10 +86,13 @@ def test_candidates_grow_in_proportion_to_a_crowd(spark):
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     long_text = corpus.words(60_000, 1)
     rows = [(7, edited(long_text, 50, 1)), (3, edited(long_text, 50, 2)), (4, None), (5, None)]
-    rows += [(6, "twice"), (6, "twice"), (8, "Twice"), (None, "twice")]
+    rows += [(6, "twice"), (6, "twice"), (8, "Twice"), (8, "Twice"), (None, "twice")]
+    rows += [(9, None), (9, "second"), (9, "first")]
     docs = corpus.with_clashing_columns(corpus.rows_as_documents(spark, rows))
     kept = drop_near_duplicates(docs)
-    assert rows_of(kept, "doc_id", "kept") == [(doc_id, "extra") for doc_id in (None, 3, 4, 5, 6)]
+    staying = (None, 3, 4, 5, 6, 9)
+    assert rows_of(kept, "doc_id", "kept") == [(doc_id, "extra") for doc_id in staying]
+    assert rows_of(kept.where("doc_id = 9"), "text") == [("first",)]
     assert kept.columns == docs.columns
 
 
