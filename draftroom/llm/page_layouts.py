@@ -22,11 +22,14 @@ _PARTS = {
     "header": ("header", "header hdr masthead top topbar site-header branding logo banner"),
     "menu": ("nav", "nav menu navbar navigation breadcrumb breadcrumbs pagination tags toc"),
     "notice": ("dialog", "cookie cookies consent notice alert popup modal gdpr disclaimer hidden"),
-    "advert": ("aside", "ad ads adv advert advertisement sponsor sponsored promo banner ad-slot"),
+    "advert": ("aside", "ad ads adsbygoogle adv advert advertisement sponsor sponsored promo"),
     "links": ("aside", "related share social sharing recommended more popular trending teaser"),
     "sidebar": ("aside", "sidebar side aside widget rail secondary complementary"),
     "form": ("form", "form newsletter subscribe signup search login respond"),
-    "comments": ("section", "comments comment cmt discussion responses replies reply thread feedback"),
+    "comments": (
+        "section",
+        "comments comment cmt discussion responses replies reply thread feedback",
+    ),
     "footer": ("footer", "footer foot ftr site-footer bottom copyright legal colophon contentinfo"),
 }
 
@@ -51,8 +54,13 @@ _PHRASES = {
     "footer": "&copy; 2024|All rights reserved.|Privacy policy|Terms of use",
 }
 
+# Parts that may be a single paragraph, which only its class tells from the article's own.
+_ONE_LINE_PARTS = ("notice", "advert", "comments", "footer")
+
 _TABLE_FRAME = "<table><tr><td>{}<tr><td>{}<td>{}<td>{}<tr><td>{}</table>"
 
+_PART_HEADINGS = "h1 h2 h2 h2 h3 h3 h3 h4"
+
 _BOILERPLATE_MARKS = frozenset(
     {"<nav>", "<aside>", "<footer>", "<form>", "<dialog>", "<button>"}.union(
         *(names.split() for part, (_, names) in _PARTS.items() if part in _PHRASES)
@@ -204,14 +212,17 @@ class Layout:
             "advert": lambda: line("p bare bare", 40) + self._link() * self._chance(0.3),
             "links": lambda: line("h2 h3 p", 4, 0.6)
             + (self._several(teaser) if self._chance(0.15) else self._links(part, 10)),
-            "sidebar": lambda: line("h2 h3", 4, 0.7)
+            "sidebar": lambda: line(_PART_HEADINGS, 4, 0.7)
             + "".join(line("p p div", 70, 0.5) for _ in range(3))
             + self._box("wrapper", line("p", 70)) * nested
             + self._some(0.5, "links", "advert", "form"),
             "form": lambda: line("p h3", 25, 0.6) + line("label", 5, 0.7) + line("button", 2),
-            "comments": lambda: line("h2 h3 h4", 3, 0.7) + self._several(comment),
+            "comments": lambda: line(_PART_HEADINGS, 3, 0.7) + self._several(comment),
             "footer": lambda: self._some(0.4, "menu") + line("p div bare", 35) + line("p", 20, 0.3),
         }
+        if part in _ONE_LINE_PARTS and self._chance(0.15 * self._named):
+            name = self._varied(self._pick(_PARTS[part][1]))
+            return f'<p class="{name}">{self._phrase(part, 40)}</p>'
         return self._box(part, contents[part]())
 
     def _box(

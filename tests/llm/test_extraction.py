@@ -47,6 +47,10 @@ HAND_MADE_PAGES = {
     "misleading frame": f"""<body class="has-sidebar comments-open"><div id="menu">{LINKS}</div>
         <div class="layout sidebar-right"><div class="post tag-social">{TITLE}{BODY}</div>
         <div class="sidebar">{REMARK}</div></div><div id="footer">Since 1901</div></body>""",
+    "named paragraphs": f"""<article>{TITLE}<p class="sponsored">Boats for sale, all sizes.</p>
+        {BODY}<p class="comment">Glad to hear it, and about time too.</p></article>""",
+    "headed comments": f"""<article>{TITLE}{BODY}</article><section id="comments"><h1>Replies</h1>
+        {f'<div class="comment">{REMARK}</div>' * 9}</section>""",
     "page in a form": f"""<form><div id="header">{LINKS}</div><div id="mainContent">{TITLE}{BODY}
         </div><div id="footer">Since 1901</div></form>""",
     "run-together names": f"""<div id="topnav">{LINKS}</div><div id="cookiebar">{REMARK}</div>
