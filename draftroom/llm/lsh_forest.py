@@ -33,7 +33,7 @@ _ROOT_VALUES = 4
 _PATH_VALUES = 8
 _SHINGLES_AT_ONCE = 256
 
-# A task's stretch of the order. A region that straddles two stretches is cut in that one tree.
+# A task's stretch of the order.
 _ENTRIES_PER_TASK = 400_000
 
 _SIGNATURES = "doc_id long, n_shingles long, digest binary, root array<long>, path array<long>"
@@ -97,7 +97,10 @@ class Forest:
         return voted, crowd.selectExpr("a AS doc_id")
 
     def _walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A stretch's nearby pairs, and with null `b` the members of its crowded roots."""
+        """A stretch's nearby pairs, and with null `b` the members of its crowded roots.
+
+        The first and the last root count as crowded, as they may go on in other stretches.
+        """
         stretch = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
         if not stretch:
             return
@@ -110,7 +113,7 @@ class Forest:
                 {"a": doc_id[members], "b": others, "root": root[members], "depth": depth[members]}
             )
 
-        crowd = np.flatnonzero(depth)
+        crowd = np.flatnonzero((depth > 0) | (root == root[0]) | (root == root[-1]))
         yield sightings(crowd, pa.nulls(len(crowd), pa.int64()))
         members = np.flatnonzero(common >= 0)
         shared = common[members]

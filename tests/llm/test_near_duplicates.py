@@ -83,6 +83,19 @@ def test_candidates_grow_in_proportion_to_a_crowd(spark):
         assert pairs.count() < 50 * 10_000 and members.distinct().count() == 10_000
 
 
+def test_no_pair_with_a_common_root_is_lost_at_the_edge_of_a_task(spark, monkeypatch):
+    monkeypatch.setattr(lsh_forest, "_ENTRIES_PER_TASK", 17)
+    texts = [edited(corpus.words(60, seed // 8), 1, seed) for seed in range(160)]
+    forest = lsh_forest.Forest(trees=1)
+    with scratch_tables() as keep:
+        signed = keep(forest.sign(corpus.documents(spark, texts), 5))
+        pairs, crowd = forest.candidates(signed, keep)
+        pairs, crowd = set(rows_of(pairs, "a", "b")), set(rows_of(crowd))
+        roots = rows_of(signed, "doc_id", "root")
+    sharing = {(a, b) for (a, root), (b, other) in combinations(roots, 2) if root == other}
+    assert sharing and all({(a,), (b,)} <= crowd for a, b in sharing - pairs)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     long_text = corpus.words(60_000, 1)
     rows = [(7, edited(long_text, 50, 1)), (3, edited(long_text, 50, 2)), (4, None), (5, None)]
