@@ -41,9 +41,16 @@ _NAME = rf"(?i:{_SENSITIVE_NAMES})[\w.-]{{0,32}}"
 # element's value; the start of a call; or the comma after a quoted name.
 _TO_LITERAL = r"""(?:["'\]]{0,2}(?:: *\w{1,32}| value)?[ \t]*(?:=>|:=|[:=])|\(|["'],)\s*"""
 
+# The start of a line that sets a password in a shell script or a configuration file.
+_SETTING = r"(?m)^[ \t]*(?:export +)?[\w.-]{0,32}?(?i:pass|pwd|secret)[\w.-]{0,32} ?[:=] ?"
+
+# Values that are quoted, or that refer to something else: a variable, template, address or call.
+_INDIRECT = r"""[bfru]?["'`]|[$%<{\[(]|\w+://|[\w.]+[(\[]\S*[)\]][,;]?[ \t\r]*$|[\w.]+\(\r?$"""
+
 # The sensitive contexts. In each pattern, the last group is the candidate.
 _CONTEXTS = (
     rf"""{_NAME}{_TO_LITERAL}(?=[bru]?["'`]([^\s"'`]+)["'`])""",
+    rf"{_SETTING}(?!{_INDIRECT})(\S*[^\s.,;])[.,;]?[ \t\r]*$",
     rf"""{_NAME}["'\]]{{0,2}}[ \t]*(?:=>|:=|[:=>])[ \t]*["']?({_TOKEN})""",
     rf"""\b(?i:bearer|basic|credentials?|key|password|secret|token)(?: is)? +["']?({_TOKEN})""",
     r"://[^\s:/@]{1,64}:([^\s/@]+)@",
