@@ -79,8 +79,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
         connection.execute("SET disabled_optimizers = 'statistics_propagation'")
-        for table in BY_TABLE:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(connection.sql(sql))
 
 
