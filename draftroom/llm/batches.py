@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_SMALLEST_CHUNK_BYTES = 1 << 20
+
 
 def per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:
     """A function for tasks that returns `build(*arguments)`, built once in each Python worker.
@@ -127,27 +129,37 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class WordMemo:
     """Applies a costly function to each distinct word once, as words repeat all through a corpus.
 
-    It forgets everything whenever it holds more than `capacity` bytes.
+    It grows chunk by chunk, so it never holds a second copy of itself, and forgets everything
+    whenever it has more than `capacity` bytes.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 64 << 20):
         self._compute, self._capacity = compute, capacity
-        self._words = self._results = None
+        self._chunks: list[pa.RecordBatch] = []
 
     def __call__(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The results for the distinct words, and for each of `words` the index of its result."""
         coded = words.dictionary_encode()
-        distinct = coded.dictionary
-        if self._words is None or self._words.nbytes + self._results.nbytes > self._capacity:
-            self._words, self._results = distinct, self._compute(distinct)
-            return self._results, coded.indices.to_numpy()
-
-        asked = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = distinct.filter(places < 0)
+        distinct, codes = coded.dictionary, coded.indices.to_numpy()
+        if not len(distinct):
+            return self._compute(distinct), codes
+        if not 0 < sum(chunk.nbytes for chunk in self._chunks) <= self._capacity:
+            self._chunks = []
+            return self._learn(distinct), codes
+
+        known = pa.Table.from_batches(self._chunks)
+        asked = pc.index_in(known["word"], distinct)
+        recalled = asked.drop_null().to_numpy()
+        results = known["result"].filter(asked.is_valid()).chunks
+        new = np.delete(np.arange(len(distinct)), recalled)
         if len(new):
-            places[places < 0] = len(self._words) + np.arange(len(new))
-            self._results = pa.concat_arrays([self._results, self._compute(new)])
-            self._words = pa.concat_arrays([self._words, new])
-        return self._results.take(places), coded.indices.to_numpy()
+            results.append(self._learn(distinct.take(new)))
+        return pa.concat_arrays(results), np.argsort(np.concatenate([recalled, new]))[codes]
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        results = self._compute(words)
+        chunk = pa.record_batch({"word": words, "result": results})
+        if self._chunks and self._chunks[-1].nbytes < _SMALLEST_CHUNK_BYTES:
+            chunk = pa.concat_batches([self._chunks.pop(), chunk])
+        self._chunks.append(chunk)
+        return results
