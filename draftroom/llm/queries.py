@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftroom.llm.byte_pairs import encode_texts
+from draftroom.llm.clustering import cluster_embeddings
 from draftroom.llm.embedding_duplicates import find_similar_embeddings
 from draftroom.llm.extraction import extract_main_text, train_labeller
 from draftroom.llm.frames import read_corpus_table
@@ -87,3 +89,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 0.8 over shingles of four words."""
     return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's place among 16 clusters after three iterations, and how tight they are."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    found = cluster_embeddings(embeddings, dimensions=64, k=16, iterations=3)
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        found.clusters.agg(F.sum("inertia")).scalar().alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    placed = found.assignments.join(clusters, "cluster")
+    return placed.select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
+def byte_pair_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, and digests of their ids and of what they decode to."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_texts(documents, decode=True).selectExpr(
+        "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    )
