@@ -8,13 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from draftroom.models.predictors import Classifier, Regressor
 from draftroom.models.training import TrainingSet
-from draftroom.session import heap_per_task_mb
 from draftroom.workspace import small_frame
 
-# A task holds its split statistics several times over while it shuffles and merges them.
-_HEAP_SHARE = 1 / 6
-_MOST_TASK_MEMORY_MB = 512
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -25,22 +20,23 @@ class ForestSettings:
             data. Each further level can double the nodes to search.
         leaf_size: The fewest training rows in a leaf.
         task_memory_mb: A task's room for split statistics. The more nodes fit in it, the fewer
-            passes over the rows it takes. By default it follows the executors' heap per core.
+            passes over the rows it takes. MLlib draws a node's features in the order in which it
+            visits nodes, so this is part of what a seed gives, and never follows the heap. A task
+            holds a few times as much while it merges statistics.
     """
 
     max_depth: int = 10
     leaf_size: int = 5
     trees: int = 100
-    task_memory_mb: int | None = None
+    task_memory_mb: int = 64
 
-    def parameters(self, spark: SparkSession) -> dict:
+    def parameters(self) -> dict:
         """The settings under MLlib's names."""
-        affordable = min(_MOST_TASK_MEMORY_MB, 1 + int(heap_per_task_mb(spark) * _HEAP_SHARE))
         return {
             "numTrees": self.trees,
             "maxDepth": self.max_depth,
             "minInstancesPerNode": self.leaf_size,
-            "maxMemoryInMB": self.task_memory_mb or affordable,
+            "maxMemoryInMB": self.task_memory_mb,
         }
 
 
@@ -48,19 +44,15 @@ def fit_forest_regressor(
     training: TrainingSet, settings: ForestSettings = ForestSettings(), seed: int = 30
 ) -> Regressor:
     """A forest whose nodes may each split on any feature."""
-    forest = RandomForestRegressor(**settings.parameters(training.rows.sparkSession), seed=seed)
+    forest = RandomForestRegressor(**settings.parameters(), seed=seed)
     return Regressor.fit(forest.setFeatureSubsetStrategy("all"), training)
 
 
 def fit_forest_classifier(
     training: TrainingSet, settings: ForestSettings = ForestSettings(), seed: int = 30
 ) -> Classifier:
-    """A forest whose nodes each choose among the square root of the number of features.
-
-    MLlib draws those features in the order in which it visits nodes, so for the very same forest on
-    another cluster, fix `task_memory_mb`.
-    """
-    forest = RandomForestClassifier(**settings.parameters(training.rows.sparkSession), seed=seed)
+    """A forest whose nodes each choose among the square root of the number of features."""
+    forest = RandomForestClassifier(**settings.parameters(), seed=seed)
     return Classifier.fit(forest.setFeatureSubsetStrategy("sqrt"), training)
 
 

@@ -29,9 +29,6 @@ _STARTUP_SETTINGS = {
 
 _MAX_CONCURRENT_JOBS = 8
 
-# Assumed where the cluster leaves it to each machine.
-_USUAL_EXECUTOR_CORES = 8
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -57,21 +54,14 @@ def runs_locally(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def heap_per_task_mb(spark: SparkSession) -> float:
-    """An executor's heap divided among the tasks that it runs at once."""
-    context = spark.sparkContext
-    if runs_locally(spark):
-        return spark._jvm.Runtime.getRuntime().maxMemory() / 2**20 / context.defaultParallelism
-    cores = int(context.getConf().get("spark.executor.cores", str(_USUAL_EXECUTOR_CORES)))
-    return context._jsc.sc().executorMemory() / cores
-
-
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def concurrently(
+    spark: SparkSession, *steps: Callable[[], Any], at_once: int = _MAX_CONCURRENT_JOBS
+) -> list[Any]:
     """Run steps that start independent Spark jobs side by side, and return their results in order.
 
     All steps run to their end, even if one fails; the first failure is then raised.
     """
-    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
