@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -80,6 +80,25 @@ class Boxes:
 
         return rows.withColumn("box", F.explode_outer(reached("block", "at", reach)))
 
+    def nearest(self, block: str, at: str, count: int, among: np.ndarray) -> Column:
+        """An array of the `count` boxes `among` the given ones that lie about nearest to a row."""
+        tree, nodes = self.tree, self.tree.value[1]
+        leads_there = np.zeros(len(nodes), bool)
+        leads_there[among] = True
+        inner = np.flatnonzero(nodes["axis"] >= 0)
+        while (found := leads_there[nodes["lower"][inner, None] + [0, 1]].any(axis=1)).any():
+            leads_there[inner[found]] = True
+            inner = inner[~found]
+        shared = SparkContext.getOrCreate().broadcast(leads_there)
+
+        @F.arrow_udf("array<int>")
+        def nearest(block: pa.Array, at: pa.Array) -> pa.Array:
+            steps = pa.table({"block": block, "at": at}).to_batches(1 + 8 * _ROWS_PER_STEP // count)
+            found = [_nearest_boxes(*tree.value, shared.value, step, count) for step in steps]
+            return pa.concat_arrays(found)
+
+        return nearest(block, at)
+
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists, one list per matrix row."""
@@ -114,6 +133,29 @@ def _reached_boxes(roots: dict[str, int], nodes: np.ndarray, rows: pa.RecordBatc
     return pa.ListArray.from_arrays(offsets, box[row.argsort(kind="stable")])
 
 
+def _nearest_boxes(
+    roots: dict[str, int], nodes: np.ndarray, wanted: np.ndarray, rows: pa.RecordBatch, count: int
+) -> pa.Array:
+    """Walk each row down the tree on the `count` nearest paths that lead to a `wanted` box."""
+    at, row = as_matrix(rows["at"]), np.arange(len(rows))[:, None]
+    node = np.array([[roots.get(block, 0)] for block in rows["block"].to_pylist()], np.int32)
+    squared, gaps = np.where(wanted[node], 0, np.inf), np.zeros((len(at), 1, at.shape[1]), "f4")
+    while (walking := (nodes["axis"][node] >= 0) & (squared < np.inf)).any():
+        axis, lower = nodes["axis"][node], nodes["lower"][node]
+        beyond, gap = at[row, axis] - nodes["cut"][node], gaps[row, np.arange(node.shape[1]), axis]
+        sides = [np.where(walking, lower + side, node) for side in (beyond >= 0, beyond < 0)]
+        node = np.hstack(sides)
+        squared = np.hstack([squared, np.where(walking, squared + beyond**2 - gap**2, np.inf)])
+        squared[~wanted[node]] = np.inf
+
+        best = squared.argsort(axis=1, kind="stable")[:, :count]
+        parent = best % walking.shape[1]
+        node, squared, gaps = node[row, best], squared[row, best], gaps[row, parent]
+        gaps[row, np.arange(best.shape[1]), axis[row, parent]] = np.hstack([gap, beyond])[row, best]
+    reached = squared < np.inf
+    return pa.ListArray.from_arrays(np.append(0, reached.sum(axis=1).cumsum()), node[reached])
+
+
 def _cut_box(sample: pa.Table, fewest: int) -> pa.Table:
     """Halve a box again and again, and return the nodes that say how; nothing if it stays whole."""
     parts, nodes = [as_matrix(sample["at"])], []

@@ -4,12 +4,16 @@ from collections.abc import Sequence
 from functools import partial
 from itertools import compress
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftroom.functions.wide import all_present, count_gaps, for_each, quoted
 from draftroom.operators.cleaning import coalesce_columns
+from draftroom.operators.correlation import correlation_array
+from draftroom.operators.dedup import top_per_group
 from draftroom.operators.joins import lookup
+from draftroom.operators.neighbour_graph import NeighbourGraph
 from draftroom.operators.neighbours import Space, with_neighbours
 from draftroom.operators.reshape import to_long, union_by_name
 from draftroom.operators.rollup import DEVIATION, MEAN, group_medians, group_moments
@@ -18,6 +22,10 @@ from draftroom.workspace import Keep, in_steps, materialize, small_frame
 
 _FILL_RULES = {"mean": "mean", "mean_minus_sd": "mean - deviation", "median": "median"}
 
+# Even a number that the others say nothing about must be able to divide rows that are equal in
+# them.
+_LEAST_INDEX_WEIGHT = 0.05
+
 
 def learn_group_fills(
     df: DataFrame, keys: Sequence[str], columns: Sequence[str], rule: str = f"{MEAN} - {DEVIATION}"
@@ -87,8 +95,9 @@ def fill_in_turn(
     groups: Sequence[str],
     categories: Sequence[str] = (),
     k: int = 5,
-    stretch: float = 1.0,
-    box_size: int = 2048,
+    recall: float = 1.0,
+    box_size: int = 1024,
+    list_donors: bool = False,
 ) -> DataFrame:
     """Fill `columns` one after another with the median of the `k` nearest rows that have a value.
 
@@ -97,28 +106,53 @@ def fill_in_turn(
     a gap is filled it stands at the mean of the row's `groups`, or failing that of the table. Only
     a column without any observation keeps its nulls. Scans `df` three times.
 
-    Returns `row_id`, `columns`, and as `n_filled` the number of gaps closed in each row. For
-    `stretch` and `box_size`, see `with_neighbours`.
+    Returns `row_id`, `columns`, and as `n_filled` the number of gaps closed in each row.
+
+    Args:
+        recall: The share of the donors that must be among the true nearest. With 1 each column has
+            an exact search. Below that, all share one `NeighbourGraph`, whose work per row stays
+            nearly level as the table grows.
+        list_donors: Also return the ids that each fill was taken from, as `<column>_donors`.
     """
     axes = {name: f"_z_{name}" for name in (*columns, *others)}
+    numbers = list(axes.values())
     scaler = Scaler.learn(df, list(axes))
     scored = df.withColumns({axis: scaler.zscore(name) for name, axis in axes.items()})
-    stand_ins = learn_group_fills(scored, groups, list(axes.values()), MEAN)
-    placed = fill_from_groups(scored, stand_ins, groups).fillna(0.0, list(axes.values()))
-    carried = [row_id, *columns, *axes.values(), *categories, F.lit(0).alias("n_filled")]
-    unfilled = materialize(placed.select(carried))
+    stand_ins = learn_group_fills(scored, groups, numbers, MEAN)
+    placed = fill_from_groups(scored, stand_ins, groups).fillna(0.0, numbers)
+    described = [*columns, *numbers, *categories]
+    copy_of = F.unhex(F.md5(F.to_json(F.struct(*described)))).alias("_copy_of")
+    everyone = materialize(placed.select(row_id, *described, copy_of, F.lit(0).alias("n_filled")))
+    # Copies get the same fills, and only the first `k` of them can win a tie as donors.
+    unfilled = materialize(top_per_group(everyone, ["_copy_of"], [row_id], k, "_copy"))
+
+    if recall < 1:
+        weights = _predictability(unfilled, numbers, [axes[column] for column in columns])
+        graph = NeighbourGraph(
+            unfilled, numbers, row_id, categories=categories, weights=weights, box_size=box_size
+        )
+        unfilled = graph.rows
 
     def fill(column: str, rows: DataFrame, keep: Keep) -> DataFrame:
         gaps, donors = rows.where(F.isnull(column)), rows.where(F.isnotnull(column))
-        space = Space([axis for name, axis in axes.items() if name != column], categories)
-        search = {"k": k, "stretch": stretch, "box_size": box_size, "keep": keep}
-        found = with_neighbours(gaps, donors, space, row_id, carry=[column], **search)
-        changes = {axes[column]: scaler.zscore(column), "n_filled": F.col("n_filled") + 1}
+        own, search = axes[column], {"k": k, "carry": [column], "keep": keep}
+        if recall < 1:
+            found = graph.with_neighbours(gaps, donors, recall=recall, without=[own], **search)
+        else:
+            space = Space([axis for axis in numbers if axis != own], categories)
+            found = with_neighbours(gaps, donors, space, row_id, box_size=box_size, **search)
+        if list_donors:
+            found = found.withColumn(f"{column}_donors", F.col("neighbours.id"))
+        n_filled = F.col("n_filled") + 1 - count_gaps([column])
+        changes = {own: F.coalesce(scaler.zscore(column), own), "n_filled": n_filled}
         return union_by_name(donors, _take_medians(found, [column]).withColumns(changes))
 
     fillable = unfilled.agg(*for_each(columns, "count({0}) BETWEEN 1 AND count(*) - 1")).first()
     filled = in_steps(unfilled, (partial(fill, column) for column in compress(columns, fillable)))
-    return filled.select(row_id, *columns, "n_filled")
+    results = [*columns, "n_filled", *(name for name in filled.columns if name.endswith("_donors"))]
+    originals = filled.where("_copy = 1").select("_copy_of", *results)
+    copies = lookup(everyone.select(row_id, "_copy_of"), originals, ["_copy_of"])
+    return copies.select(row_id, *results)
 
 
 def neighbour_median(column: str) -> Column:
@@ -128,6 +162,17 @@ def neighbour_median(column: str) -> Column:
     return F.expr(f"IF(2 * size({seen}) >= size(neighbours), ({lower} + {upper}) / 2, NULL)")
 
 
+def _predictability(df: DataFrame, numbers: list[str], wanted: list[str]) -> dict[str, float]:
+    """The multiple correlation of each `wanted` column with all other `numbers`.
+
+    A search that leaves out an unpredictable column finds its neighbours anywhere along it, so the
+    index should hardly be cut on that one.
+    """
+    matrix = correlation_array(df, numbers) + 1e-6 * np.eye(len(numbers))
+    explained = (1 - 1 / np.linalg.inv(matrix).diagonal()).clip(_LEAST_INDEX_WEIGHT**2, 1)
+    return {name: explained.item(numbers.index(name)) ** 0.5 for name in wanted}
+
+
 def _take_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     filled = {name: F.coalesce(name, neighbour_median(name)) for name in columns}
     return rows.withColumns(filled).drop("neighbours")

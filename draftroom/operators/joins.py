@@ -10,11 +10,12 @@ long URLs that all begin alike.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from draftroom.functions.wide import quoted
+from draftroom.functions.wide import joined, quoted
 from draftroom.operators.cleaning import coalesce_columns, rename_columns
+from draftroom.workspace import Keep
 
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
@@ -75,6 +76,31 @@ def with_group_size(
     return lookup(rows, sizes, keys).fillna({name: 0})
 
 
+def cogroup_evenly(
+    visitors: DataFrame,
+    residents: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    per_task: int,
+    keep: Keep,
+) -> PandasCogroupedOps:
+    """Cogroup by `keys` and a `salt`, so that a group has up to about `per_task` visitors.
+
+    The visitors of a crowded key are dealt out by `spread_by`, and each group gets a copy of the
+    key's residents, whose number the caller bounds. Scans `visitors` up to three times.
+    """
+    tasks = visitors.groupBy(*keys).agg(F.ceil(F.count("*") / per_task).alias("tasks"))
+    crowded = tasks.where("tasks > 1")
+    crowded = keep(crowded) if crowded.count() else crowded.limit(0)
+
+    def salted(side: DataFrame, salt: str) -> GroupedData:
+        placed = lookup(side, crowded, keys).selectExpr("* EXCEPT (tasks)", f"{salt} AS salt")
+        return placed.groupBy(*keys, "salt")
+
+    dealt = salted(visitors, f"pmod(xxhash64({joined(spread_by)}), coalesce(tasks, 1))")
+    return dealt.cogroup(salted(residents, "explode(sequence(0, coalesce(tasks, 1) - 1))"))
+
+
 def join_earlier_period(
     df: DataFrame, keys: Sequence[str], period: str, offset: int = 1, prefix: str = "previous_"
 ) -> DataFrame:
@@ -90,19 +116,28 @@ def join_earlier_period(
 
 
 def patch_cells(
-    base: DataFrame, patches: DataFrame, keys: Sequence[str], cells: Sequence[str]
+    base: DataFrame,
+    patches: DataFrame,
+    keys: Sequence[str],
+    cells: Sequence[str],
+    *,
+    in_place: bool = False,
 ) -> DataFrame:
     """Overwrite the `cells` of `base` with the non-null values of `patches`, one row per key.
 
     No row is added. `n_changed` counts the cells that differ afterwards, and any other columns of
     the patch are added.
+
+    Args:
+        in_place: Whether `base` has no hot key, so that it can stay in the partitions that it has.
     """
     sources = {cell: (f"{cell}_patch", cell) for cell in cells}
     changes = (
         f"int(coalesce({quoted(patch)}, {quoted(cell)}) IS DISTINCT FROM {quoted(cell)})"
         for patch, cell in sources.values()
     )
-    paired = lookup(base, patches, keys, suffix="_patch")
+    patches = _without_clashes(patches, base, keys, "_patch")
+    paired = base.join(patches, list(keys), "left") if in_place else lookup(base, patches, keys)
     counted = paired.withColumn("n_changed", F.expr(" + ".join(changes)))
     return coalesce_columns(counted, sources).drop(*(patch for patch, _ in sources.values()))
 

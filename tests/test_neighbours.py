@@ -188,14 +188,14 @@ def exact_chained_fills(data_dir):
     )
 
 
-def test_chained_fills_without_stretch_equal_brute_force(spark, awkward_dir):
+def test_chained_fills_at_full_recall_equal_brute_force(spark, awkward_dir):
     observed, expected = exact_chained_fills(awkward_dir)
-    filled = knn_impute_chained(spark, awkward_dir, stretch=1).toPandas().sort_values("prospect_id")
+    filled = knn_impute_chained(spark, awkward_dir, recall=1).toPandas().sort_values("prospect_id")
     np.testing.assert_allclose(filled[list(CHAINED_COLUMNS)], expected)
     assert filled.n_filled.sum() == observed.isna().sum().sum()
 
 
-def test_stretched_chained_fills_stay_close_to_brute_force(spark, training_dir):
+def test_chained_fills_by_the_graph_stay_close_to_brute_force(spark, training_dir):
     observed, expected = exact_chained_fills(training_dir)
     filled = knn_impute_chained(spark, training_dir).toPandas().sort_values("prospect_id")
     misses = np.abs(filled[list(CHAINED_COLUMNS)].to_numpy() - expected) / observed.std().to_numpy()
