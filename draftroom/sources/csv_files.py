@@ -1,9 +1,9 @@
-"""Headed CSV files, read by column name with declared types.
+"""Headed CSV files, read by column name with declared or inferred types.
 
 Spark's own reader gives a whole file to one task if quoted fields may hold line breaks, and checks
 records differently with and without that option. Here files are always read as lines, in parallel.
-A line with an odd number of quotes opens or closes a field that spans lines; such lines are put
-together again, and every record then goes through the same strict parser.
+Those that `csv_quotes` finds to belong to one record are put together again, and every record then
+goes through the same strict parser, that of `csv_records`.
 """
 
 import csv
@@ -15,17 +15,24 @@ from pyspark.sql import functions as F
 from draftroom.functions.wide import for_each, quoted
 from draftroom.operators.cleaning import clean_names, nan_to_null, require_columns
 from draftroom.operators.ordering import with_file_position, with_position
-from draftroom.sources.schemas import Schema, ddl
+from draftroom.sources.csv_quotes import opens_a_field, turning_lines
+from draftroom.sources.csv_records import parse_records
+from draftroom.sources.schemas import Schema
 from draftroom.workspace import materialize, small_frame
 
-# Quotes are escaped by doubling, and an empty field, quoted or not, is read like 'NA'.
-_DIALECT = {"escape": '"', "nullValue": "NA", "emptyValue": "NA", "mode": "FAILFAST"}
-
-# Conditions on a line's `value`, which still has the carriage return of a Windows line end.
+# A condition on a line's `value`, which still has the carriage return of a Windows line end.
 _HAS_TEXT = r"value NOT IN ('', '\r')"
-_HAS_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
 
-_INFERRED_TYPES = ("int", "bigint", "double")
+_INTEGER = r"\A[+-]?+[0-9]++\z"
+_DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?\z"
+
+# The types that can be inferred, narrowest first, each with the condition that a value has it.
+_INFERRED_TYPES = {
+    "int": f"{{0}} RLIKE r'{_INTEGER}' AND try_cast({{0}} AS int) IS NOT NULL",
+    "bigint": f"{{0}} RLIKE r'{_INTEGER}' AND try_cast({{0}} AS bigint) IS NOT NULL",
+    "double": f"{{0}} RLIKE r'{_DECIMAL}'",
+    "string": "{0} IS NOT NULL",
+}
 
 
 def read_csv(
@@ -40,11 +47,14 @@ def read_csv(
 
     Headers are cleaned by `clean_names`. Empty fields, 'NA' and NaN become null; other text is kept
     as it is. The job fails on a file with another header, a record with too few or too many fields,
-    text in a number column, or a lone quote in a field that is not itself quoted.
+    text in a number column, or text after the quote that closes a field. A quote in a field that
+    does not begin with one is data.
 
     Args:
         schema: The columns to return, found by name; others are ignored. Without it all columns are
-            returned, and an extra pass finds those that hold only numbers.
+            returned, and an extra pass over all records finds their types: int or bigint if all
+            values are digits that fit, double if all are decimal numbers or there are none, and
+            otherwise string.
         optional: Columns of `schema` that are null, rather than an error, if the file lacks them.
         position: A column to fill with each record's 0-based position, files taken in name order,
             unless the file has a column of that name.
@@ -57,12 +67,9 @@ def read_csv(
     require_columns([*names, *optional, position], schema or (), path)
 
     numbering = [position] if position and position not in names else []
-    fields = ddl({name: (schema or {}).get(name, "string") for name in names})
-    # As a generator, the parser runs once for every record, whichever columns are used later.
-    parsed = F.inline(F.array(F.from_csv("value", fields, _DIALECT)))
-    records = _records(lines, first.value, bool(numbering)).select(
-        *(F.col("position").alias(name) for name in numbering), parsed
-    )
+    types = {name: (schema or {}).get(name, "string") for name in names}
+    records = _records(lines, first.value, bool(numbering))
+    records = parse_records(records, types, [F.col("position").alias(name) for name in numbering])
     if schema is None:
         schema = _infer_types(records, names)
     return nan_to_null(_select(records, {position: "bigint", **schema} if position else schema))
@@ -86,36 +93,31 @@ def _records(lines: DataFrame, header: str, numbered: bool) -> DataFrame:
 def _lines_are_records(lines: DataFrame, header: str) -> bool:
     """Whether no field spans lines, and `header` is the first line of each file and no other."""
     place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-    marked = lines.where(_HAS_TEXT).withColumns({"place": place, "same": F.col("value") == header})
+    value = F.col("value")
+    marks = {"place": place, "same": value == header, "opens": opens_a_field(value)}
+    marked = lines.where(_HAS_TEXT).withColumns(marks)
     plain = (
         "count_if(same) = 1 AND min(IF(same, place, NULL)) <=> min(place) "
-        f"AND NOT bool_or({_HAS_ODD_QUOTES}) AS plain"
+        "AND NOT bool_or(opens) AS plain"
     )
     return marked.groupBy("file").agg(F.expr(plain)).where("NOT plain").isEmpty()
 
 
 def _checked_headers(lines: DataFrame, header: str) -> DataFrame:
-    """The `line` of each file's header. Fails on other column names, or a quote left open."""
+    """The `line` of each file's header. Fails on other column names."""
     files = lines.where(_HAS_TEXT).groupBy("file")
-    found = files.agg(
-        F.min("line"), F.min_by("value", "line"), F.expr(f"count_if({_HAS_ODD_QUOTES}) % 2")
-    ).collect()
-    for file, _, own_header, open_quotes in found:
+    found = files.agg(F.min("line"), F.min_by("value", "line")).collect()
+    for file, _, own_header in found:
         if _names_in(own_header) != _names_in(header):
             raise ValueError(f"the header of {file} differs from {header!r}")
-        if open_quotes:
-            raise ValueError(f"a quote in {file} is never closed")
-    return small_frame(lines.sparkSession, [(line,) for _, line, *_ in found], "line bigint")
+    return small_frame(lines.sparkSession, [(line,) for _, line, _ in found], "line bigint")
 
 
 def _put_together(lines: DataFrame, header: str) -> DataFrame:
-    """The records of numbered lines, each with the number of its first `line`.
-
-    Lines with odd quotes take turns at opening and closing a record.
-    """
+    """The records of numbered lines, each with the number of its first `line`."""
     headers = _checked_headers(lines, header)
-    odd = with_position(lines.where(_HAS_ODD_QUOTES).select("line"), ["line"], "turn")
-    spans = odd.groupBy(F.expr("turn DIV 2")).agg(
+    turns = with_position(turning_lines(lines), ["line"], "turn")
+    spans = turns.groupBy(F.expr("turn DIV 2")).agg(
         F.min("line").alias("opening"), F.max("line").alias("closing")
     )
     parts = materialize(spans.selectExpr("opening", "explode(sequence(opening, closing)) AS line"))
@@ -129,12 +131,10 @@ def _put_together(lines: DataFrame, header: str) -> DataFrame:
 
 def _infer_types(records: DataFrame, names: list[str]) -> Schema:
     """For each column of text, the narrowest type that all its values have."""
-    cases = (
-        f"WHEN bool_and({{0}} IS NULL OR try_cast({{0}} AS {kind}) IS NOT NULL) THEN '{kind}'"
-        for kind in _INFERRED_TYPES
-    )
-    choice = f"CASE WHEN count({{0}}) = 0 THEN 'string' {' '.join(cases)} ELSE 'string' END"
-    return records.agg(*for_each(names, choice)).first().asDict()
+    kinds = list(_INFERRED_TYPES)
+    cases = (f"WHEN {fits} THEN {place}" for place, fits in enumerate(_INFERRED_TYPES.values()))
+    widest = records.agg(*for_each(names, f"max(CASE {' '.join(cases)} END)")).first()
+    return {name: "double" if place is None else kinds[place] for name, place in zip(names, widest)}
 
 
 def _select(records: DataFrame, schema: Schema) -> DataFrame:
