@@ -1,19 +1,27 @@
 """Tables in an SQL database, written and read over JDBC by several tasks at once."""
 
+import itertools
 import logging
+import math
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from draftroom.operators.cleaning import non_finite_to_null
-from draftroom.session import runs_locally
+from draftroom.session import concurrently, map_concurrently, runs_locally
 from draftroom.sources.store import AlreadyStored
+from draftroom.sources.table_parts import comparable, even_parts
+from draftroom.workspace import Keep, scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +32,16 @@ CREDENTIAL_SETTINGS = {
 }
 
 _LOAD_ATTEMPTS = 3
-_INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+_ROWS_PER_TRANSACTION = 500_000
+_FEWEST_ROWS_PER_WRITER = 5_000
+
+# The column of a staging table in which each part of a load enters its number.
+_LEDGER = "draftroom_part"
+
+# What is collected to divide a table: about so many rows per connection, in so many columns at
+# most.
+_SAMPLED_ROWS = 1_000
+_SAMPLED_COLUMNS = 12
 
 
 @dataclass(frozen=True)
@@ -59,88 +76,155 @@ class Database:
         return cls(spark, f"jdbc:derby:memory:draftroom_{uuid.uuid4().hex};create=true")
 
     def has_table(self, table: str) -> bool:
-        with self._transaction() as connection:
-            tables = connection.getMetaData().getTables(
-                connection.getCatalog(), connection.getSchema(), "%", None
-            )
-            while tables.next():
-                if tables.getString("TABLE_NAME").lower() == table.lower():
-                    return True
-        return False
+        return self._stored_name(table) is not None
 
     def write(self, rows: DataFrame, table: str, *, replace: bool = False) -> None:
-        """Store `rows`. An existing table is an error unless `replace` is set.
+        """`write_all` for one table."""
+        self.write_all({table: rows}, replace=replace)
 
-        NaN and infinities, which many databases refuse, become null. Tasks load a staging table,
-        which one transaction then puts in the table's place. A task that is retried after it
-        committed inserts its rows twice, so a load of the wrong size is done again.
+    def write_all(self, tables: Mapping[str, DataFrame], *, replace: bool = False) -> None:
+        """Store every row exactly once. An existing table is an error unless `replace` is set.
+
+        NaN and infinities, which many databases refuse, become null. Tasks load staging tables,
+        which one transaction then puts in place of them all, so a failed write changes nothing.
         """
-        _require_plain_name(table)
-        exists = self.has_table(table)
-        if exists and not replace:
-            raise AlreadyStored(f"the database already has a table named {table}")
-        making_room = [f"DROP TABLE {table}"] if exists else []
-        expected = rows.count()
-        writer = non_finite_to_null(rows).write
-        writer = writer.options(numPartitions=self.connections, batchsize=10_000)
-        for _ in range(_LOAD_ATTEMPTS):
-            staging = f"staging_{uuid.uuid4().hex[:16]}"
-            try:
-                writer.jdbc(self.url, staging, properties=dict(self.credentials))
-                if self.count(staging) == expected:
-                    self._execute(*making_room, self._renaming(staging, table))
-                    return
-            finally:
-                if self.has_table(staging):
-                    self._execute(f"DROP TABLE {staging}")
-        raise RuntimeError(f"no load of {table} held exactly {expected} rows")
+        for table in tables:
+            _require_plain_name(table)
+        existing = list(filter(self.has_table, tables))
+        if existing and not replace:
+            raise AlreadyStored(f"the database already has a table named {', '.join(existing)}")
+        stagings = {table: f"staging_{uuid.uuid4().hex[:16]}" for table in tables}
+        try:
+            with scratch_tables() as keep:
+                cut = map_concurrently(self.spark, partial(self._in_parts, keep), tables.values())
+                for parts, staging in zip(cut, stagings.values()):
+                    self._load(parts, staging)
+            self._execute(
+                *(f"DROP TABLE {table}" for table in existing),
+                *(self._renaming(staging, table) for table, staging in stagings.items()),
+            )
+        finally:
+            self._execute(*(f"DROP TABLE {s}" for s in stagings.values() if self.has_table(s)))
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """Read a table, one range of the integer column `split_by` per connection.
+        """Read a table in even parts, one per connection.
 
-        By default that is the integer column with the widest range, and a table without any is read
-        over one connection. Filters and column selections on the result are run by the database.
+        The parts are cut on any columns of numbers, text or times, indexed ones first, or only on
+        `split_by`. Filters and column selections on the result are run by the database.
         """
         _require_plain_name(table)
         if not self.has_table(table):
             raise LookupError(f"the database has no table named {table}")
-        read = partial(self.spark.read.jdbc, self.url, table, properties=dict(self.credentials))
-        whole = read()
-        integers = [name for name, kind in whole.dtypes if kind in _INTEGER_TYPES]
-        ranges = self._ranges(table, [split_by] if split_by else integers)
-        if not ranges:
-            return whole
-        column, lowest, highest = max(ranges, key=lambda found: found[2] - found[1])
-        return read(column, lowest, highest, numPartitions=self.connections)
+        kinds = dict(self._select(table).dtypes)
+        if split_by:
+            names = [name for name in kinds if name.lower() == split_by.lower()]
+        else:
+            indexed = self._indexed_columns(table)
+            names = sorted(kinds, key=lambda name: (name not in indexed, kinds[name] == "string"))
+        keys = [key for name in names if (key := comparable(self._quoted(name), kinds[name]))]
+        if split_by and not keys:
+            raise ValueError(f"{table} has no comparable column named {split_by}")
+        keys = keys[:_SAMPLED_COLUMNS]
+        sample = self._sample(table, keys) if keys and self.connections > 1 else []
+        return self._select(table, even_parts(keys, sample, self.connections))
 
     def count(self, table: str) -> int:
         """The number of rows, as the database counts them."""
         _require_plain_name(table)
-        return self._select_numbers(["COUNT(*)"], table)[0]
+        return self._numbers(f"SELECT COUNT(*) FROM {table}")[0]
+
+    def _in_parts(self, keep: Keep, rows: DataFrame) -> DataFrame:
+        """The rows stored as one file per part, so that every attempt at a part has the same."""
+        whole = keep(non_finite_to_null(rows))
+        size = whole.count()
+        writers = min(self.connections, 1 + size // _FEWEST_ROWS_PER_WRITER)
+        return keep(whole.repartition(max(writers, math.ceil(size / _ROWS_PER_TRANSACTION))))
+
+    def _load(self, parts: DataFrame, staging: str) -> None:
+        """Load each file of `parts` by a job of one task, and so in one transaction.
+
+        A task may die after its commit, and Spark then runs it again. So the first row of each part
+        enters the part's number in a ledger column, where it is committed together with the rows.
+        The column is unique, and the database refuses a second attempt at its first row. The
+        ledger, not the outcome of a job, then says which parts are still to be loaded.
+        """
+        ledger, files, failures = self._quoted(_LEDGER), parts.inputFiles(), {}
+        self._insert(parts.limit(0).withColumn(_LEDGER, F.lit(None).cast("int")), staging)
+        self._execute(f"ALTER TABLE {staging} ADD UNIQUE ({ledger})")
+
+        def load_part(part: int) -> None:
+            rows = self.spark.read.schema(parts.schema).parquet(unquote(files[part]))
+            entry = F.when(F.col("_metadata.row_index") == 0, part)
+            try:
+                self._insert(rows.withColumn(_LEDGER, entry).coalesce(1), staging)
+            except (PySparkException, Py4JJavaError) as error:
+                failures[part] = error
 
-    def _ranges(self, table: str, columns: list[str]) -> list[tuple[str, int, int]]:
-        """Each integer column with its lowest and highest value."""
-        if not columns:
-            return []
+        missing = set(range(len(files))) if not parts.isEmpty() else set()
+        for _ in range(_LOAD_ATTEMPTS):
+            loads = (partial(load_part, part) for part in sorted(missing))
+            concurrently(self.spark, *loads, at_once=self.connections)
+            missing -= set(self._numbers(f"SELECT {ledger} FROM {staging} WHERE {ledger} >= 0"))
+            if not missing:
+                self._execute(f"ALTER TABLE {staging} DROP COLUMN {ledger}")
+                return
+        raise failures[min(missing)]
+
+    def _insert(self, rows: DataFrame, table: str) -> None:
+        writer = rows.write.options(batchsize=5_000, isolationLevel="READ_COMMITTED")
+        writer.jdbc(self.url, table, "append", dict(self.credentials))
+
+    def _select(self, source: str, parts: list[str] | None = None) -> DataFrame:
+        credentials = dict(self.credentials)
+        return self.spark.read.jdbc(self.url, source, predicates=parts, properties=credentials)
+
+    def _sample(self, table: str, keys: Sequence[str]) -> list[tuple]:
+        """The `keys` of every n-th row, which the database picks in one scan."""
+        wanted = _SAMPLED_ROWS * self.connections
+        # A stride with a small factor could fall in step with a pattern in the rows.
+        strides = itertools.count(max(1, self.count(table) // wanted))
+        stride = next(n for n in strides if math.gcd(n, 2 * 3 * 5 * 7) == 1)
+        named = ", ".join(f"{key} AS key_{place}" for place, key in enumerate(keys))
+        numbered = f"SELECT {named}, ROW_NUMBER() OVER () AS place FROM {table}"
+        picked = f"(SELECT * FROM ({numbered}) numbered WHERE MOD(place, {stride}) = 0) picked"
+        return self._select(picked).take(2 * wanted)
+
+    def _indexed_columns(self, table: str) -> set[str]:
+        """The columns that lead an index, by which the database finds a part without a scan."""
+        with self._transaction() as connection:
+            place = connection.getCatalog(), connection.getSchema(), self._stored_name(table)
+            entries, found = connection.getMetaData().getIndexInfo(*place, False, True), set()
+            while entries.next():
+                if entries.getInt("ORDINAL_POSITION") == 1:
+                    found.add(entries.getString("COLUMN_NAME"))
+            return found
+
+    def _stored_name(self, table: str) -> str | None:
+        """A table's name in the case in which the database lists it, if it does."""
         with self._transaction() as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-        names = (quote + name.replace(quote, quote * 2) + quote for name in columns)
-        ends = [f"{end}({name})" for name in names for end in ("MIN", "MAX")]
-        values = self._select_numbers(ends, table)
-        return list(zip(columns, values[::2], values[1::2]))
+            tables = connection.getMetaData().getTables(
+                connection.getCatalog(), connection.getSchema(), "%", None
+            )
+            while tables.next():
+                if (name := tables.getString("TABLE_NAME")).lower() == table.lower():
+                    return name
+        return None
+
+    def _quoted(self, column: str) -> str:
+        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.url).quoteIdentifier(column)
 
     def _renaming(self, old: str, new: str) -> str:
         if self.url.startswith("jdbc:derby:"):
             return f"RENAME TABLE {old} TO {new}"
         return f"ALTER TABLE {old} RENAME TO {new}"
 
-    def _select_numbers(self, aggregates: list[str], table: str) -> list[int]:
+    def _numbers(self, query: str) -> list[int]:
         with self._transaction() as connection:
-            result = connection.createStatement().executeQuery(
-                f"SELECT {', '.join(aggregates)} FROM {table}"
-            )
-            result.next()
-            return [result.getLong(place) for place in range(1, len(aggregates) + 1)]
+            result, numbers = connection.createStatement().executeQuery(query), []
+            while result.next():
+                numbers.append(result.getLong(1))
+            return numbers
 
     def _execute(self, *statements: str) -> None:
         with self._transaction() as connection:

@@ -270,26 +270,6 @@ class TestDatabase:
             (10**12, " é ", None),
         ]
 
-    def test_a_load_that_inserted_rows_twice_is_done_again(self, spark, monkeypatch):
-        writer, loads = type(spark.range(1).write), []
-        plain = writer.jdbc
-
-        def first_load_doubles(self, url, table, properties):
-            for _ in range(1 if loads else 2):
-                plain(self, url, table, "append", properties)
-            loads.append(table)
-
-        monkeypatch.setattr(writer, "jdbc", first_load_doubles)
-        db = Database.from_settings(spark)
-        db.write(spark.range(100), "retried", replace=True)
-        stored = db.read("retried", "id")
-        assert (
-            len(loads),
-            stored.count(),
-            stored.rdd.getNumPartitions(),
-        ) == (2, 100, db.connections)
-        assert not any(map(db.has_table, loads))
-
     def test_tables_are_copied_whatever_their_columns(self, spark, tmp_path):
         db = Database.from_settings(spark)
         notes = [("é\n", 0.0), ("é\n", -0.0), ("", math.inf), (None, math.nan), ("x" * 40_000, 1.0)]
