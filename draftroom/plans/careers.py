@@ -14,8 +14,9 @@ from draftroom.operators.dedup import keep_last
 from draftroom.operators.reshape import distinct_values, to_long
 from draftroom.operators.rollup import fold_totals
 from draftroom.session import concurrently
+from draftroom.sources.clustered import ClusteredTable
 from draftroom.sources.schemas import BY_TABLE
-from draftroom.sources.store import StoredTable, store
+from draftroom.sources.store import store
 from draftroom.sources.tables import locate, read_source, read_table, read_tables
 from draftroom.workspace import new_folder
 
@@ -104,16 +105,16 @@ def store_career_profiles(
     return store(join_profiles(info, totals), target, "player_stats_combined")
 
 
-def fold_seasons(games: DataFrame, totals: StoredTable) -> DataFrame:
+def fold_seasons(games: DataFrame, totals: ClusteredTable) -> DataFrame:
     """Add the seasons in `games` to stored career totals, one at a time, and return the totals.
 
     Each season is committed together with its year. Seasons that the table already holds are passed
-    over, so the same call resumes a stopped run.
+    over, so the same call resumes a stopped run. Only the season's sums are shuffled.
     """
     held = set(totals.marks())
     so_far = totals.read() if totals.exists() else None
     for season in sorted(set(distinct_values(games, "year")) - held):
-        played = games.where(F.col("year") == season)
+        played = totals.aligned(career_totals(games.where(F.col("year") == season)))
         folded = fold_totals(so_far, played, ["player_code"], GAME_MEASURES, "year")
         held.add(season)
         so_far = totals.replace(folded, marks=list(held))
@@ -132,7 +133,7 @@ def fold_career_totals(spark: SparkSession, data_dir: str, target: str | None =
     Of the versions that a run writes, it keeps the last two.
     """
     path = f"{target or new_folder(spark, 'careers')}/folded_totals"
-    totals = StoredTable(spark, path, keep_versions=2)
+    totals = ClusteredTable(spark, path, ["player_code"], keep_versions=2)
     return fold_seasons(read_table(spark, data_dir, "player_game_stats"), totals)
 
 

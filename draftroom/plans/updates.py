@@ -19,6 +19,7 @@ from draftroom.plans.prospects import (
 )
 from draftroom.session import concurrently
 from draftroom.sources.buckets import buckets_of, in_buckets
+from draftroom.sources.clustered import ClusteredTable
 from draftroom.sources.store import StoredTable
 from draftroom.sources.tables import locate, read_table
 from draftroom.workspace import materialize, materialized, new_folder
@@ -109,13 +110,13 @@ def apply_retests(combines: DataFrame, table: StoredTable) -> DataFrame:
     """Overwrite stored measurements from each player's latest retest that has height and weight.
 
     Drills that the retest skipped keep their stored result. A retest that was applied before is
-    passed over.
+    passed over. A `ClusteredTable` is not shuffled for this.
     """
     complete = combines.where(all_present(["player_key", "height", "weight"]))
     latest = keep_last(complete, ["player_key"], ["row_no"])
     retests = latest.selectExpr("player_key", "row_no AS retest", *MEASUREMENTS)
     patched = (
-        patch_cells(table.read(), retests, ["player_key"], MEASUREMENTS)
+        patch_cells(table.read(), retests, ["player_key"], MEASUREMENTS, in_place=True)
         .where("retest > coalesce(patch_row_no, row_no)")
         .withColumn("patch_row_no", F.col("retest"))
         .drop("retest")
@@ -128,7 +129,8 @@ def patch_combine_retests(
 ) -> DataFrame:
     """Each player's first measurement, updated from their latest complete retest."""
     combines = with_player_key(read_table(spark, data_dir, "combines"))
-    table = StoredTable(spark, f"{target or new_folder(spark, 'retests')}/combine_measurements")
+    path = f"{target or new_folder(spark, 'retests')}/combine_measurements"
+    table = ClusteredTable(spark, path, ["player_key"])
     store_measurements(combines, table)
     return apply_retests(combines, table)
 

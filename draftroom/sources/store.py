@@ -220,11 +220,14 @@ class StoredTable:
 
     def _write_layer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         layer = _LAYER_PREFIX + uuid.uuid4().hex
-        laid_out = bucketed(rows, self._bucket_by) if self._bucket_by else rows
-        laid_out.write.partitionBy(*partition_by).parquet(f"{self.path}/{layer}")
+        self._save(rows, layer, partition_by)
         self._own_layers.add(layer)
         return layer
 
+    def _save(self, rows: DataFrame, layer: str, partition_by: Sequence[str]) -> None:
+        laid_out = bucketed(rows, self._bucket_by) if self._bucket_by else rows
+        laid_out.write.partitionBy(*partition_by).parquet(f"{self.path}/{layer}")
+
     def _publish(self, written: _Commit) -> DataFrame:
         commit = self._compacted(written)
         self._log.add(asdict(commit))

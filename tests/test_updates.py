@@ -8,7 +8,7 @@ from draftroom.plans import careers, prospects, updates
 from draftroom.plans.careers_sql import CAREER_TOTALS
 from draftroom.plans.prospects_sql import PROSPECT_TABLE
 from draftroom.sources.buckets import bucketed
-from draftroom.sources.store import StoredTable
+from draftroom.sources.clustered import ClusteredTable
 from draftroom.sources.tables import read_table
 from draftroom.workspace import materialize
 from tests.support import assert_same_rows, executed_plan, failing, rows_of, run_sql, settings
@@ -18,7 +18,7 @@ def test_folding_resumes_after_a_stop_and_counts_no_season_twice(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
     games = read_table(spark, awkward_dir, "player_game_stats")
-    totals = StoredTable(spark, str(tmp_path))
+    totals = ClusteredTable(spark, str(tmp_path), ["player_code"])
     fold = careers.fold_totals
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
         patch.setattr(
@@ -36,7 +36,7 @@ def test_folding_resumes_after_a_stop_and_counts_no_season_twice(
 
 def test_applying_retests_again_changes_nothing(spark, awkward_dir, tmp_path):
     _, combines = prospects.read_keyed_rows(spark, awkward_dir)
-    table = StoredTable(spark, str(tmp_path))
+    table = ClusteredTable(spark, str(tmp_path), ["player_key"])
     base = rows_of(updates.store_measurements(combines, table))
     with pytest.raises(Exception, match="stopped"):
         updates.apply_retests(failing(combines), table)
