@@ -9,17 +9,22 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from draftroom import plans
+from draftroom.models.deep_forests import Growth
 from draftroom.models.forests import ForestSettings
 from draftroom.plans import careers, exploration, forecasting, players, prospects, scouting, staging
 from draftroom.plans.chosen_targets import forecast_columns
 from draftroom.plans.database_copies import copy_tables
+from draftroom.plans.deep_forecast import run_deep_forecast
 from draftroom.plans.features import traits_in_folder
+from draftroom.plans.ingestion import ingest_files
 from draftroom.plans.linking import read_link_careers
+from draftroom.plans.namesakes import store_merge
+from draftroom.plans.publishing import publish_players
 from draftroom.session import build_session
 from draftroom.sources.database import Database
 from draftroom.sources.store import StoredTable, store
@@ -54,7 +59,16 @@ _OPTIONS = {
     "before": {"type": int, "help": "first draft year to leave out"},
     "resume": {"action": "store_true", "help": "load only what is not stored yet"},
     "replace": {"action": "store_true", "help": "replace the table if it exists"},
-    "split_by": {"help": "integer column by whose ranges tasks share the reading"},
+    "split_by": {"help": "the only column by which tasks may share the reading"},
+    "files": {"nargs": "+", "help": "CSV files, or folders of files that share a header"},
+    "keys": {
+        "nargs": "+", "help": "first_name, last_name, position, position_group, year, college"
+    },
+    "how": {"choices": ("inner", "left", "right", "outer")},
+    "nulls_match": {"action": "store_true", "help": "let a missing key match a missing key"},
+    "expand": {"action": "store_true", "help": "also store one row per matching pair"},
+    "connections": {"type": int, "help": "most connections to the database at once"},
+    "trees_per_crown": {"type": int, "help": "trees that share their top splits and a shuffle"},
     "sql_tables": {"nargs": "+"},
     "columns": {"nargs": "+", "help": "round, measurements or college metrics to predict"},
     "max_depth": {"type": int, "help": "levels of each tree, at most 30"},
@@ -106,6 +120,11 @@ def stage_combine(
     return staging.stage_combine(spark, combine_file, draft_list, target)
 
 
+def ingest(spark: SparkSession, files: list[str], target: str) -> DataFrame:
+    """Load CSV files of any columns, finding their types, and store figures to check them by."""
+    return store(ingest_files(spark, files, target), target, "results/ingest_figures")
+
+
 def to_database(
     spark: SparkSession, stored_table: str, sql_table: str, replace: bool = False
 ) -> None:
@@ -143,6 +162,26 @@ def build_players(
     return players.store_players(spark, combine_table, career_table, target)
 
 
+def merge_namesakes(
+    spark: SparkSession,
+    data: str,
+    keys: list[str],
+    target: str,
+    how: str = "inner",
+    nulls_match: bool = False,
+    expand: bool = False,
+) -> DataFrame:
+    """Merge combine results with careers on keys of your choice, keeping every match."""
+    return store_merge(spark, data, keys, target, how=how, nulls_match=nulls_match, expand=expand)
+
+
+def publish(spark: SparkSession, data: str, connections: int = Database.connections) -> DataFrame:
+    """Build the four player tables and replace them in the configured SQL database."""
+    database = replace(Database.from_settings(spark), connections=connections)
+    sources = careers.CareerSources.in_folder(spark, data)
+    return publish_players(database, sources, locate(spark, data, "combine_results"))
+
+
 def build_prospects(
     spark: SparkSession, drafts: str, combines: str, college_stats: str, target: str
 ) -> DataFrame:
@@ -176,6 +215,22 @@ def forecast(
     return forecasting.run_forecast(spark, sources, target, test_share, seed, settings)
 
 
+def forecast_deeply(
+    spark: SparkSession,
+    drafts: str,
+    combines: str,
+    college_stats: str,
+    target: str,
+    test_share: float = forecasting.TEST_SHARE,
+    seed: int = forecasting.SEED,
+    trees_per_crown: int = Growth.trees_per_crown,
+) -> DataFrame:
+    """Train and evaluate round forests without a depth limit."""
+    sources = prospects.ProspectSources(drafts, combines, college_stats)
+    growth = Growth(trees_per_crown=trees_per_crown)
+    return run_deep_forecast(spark, sources, target, test_share, seed, growth)
+
+
 def predict(
     spark: SparkSession,
     drafts: str,
@@ -273,14 +328,18 @@ _COMMANDS = (
     stage_seasons,
     stage_games,
     stage_combine,
+    ingest,
     to_database,
     from_database,
     copy_database,
     build_careers,
     build_players,
+    merge_namesakes,
+    publish,
     build_prospects,
     explore,
     forecast,
+    forecast_deeply,
     predict,
     scout,
     train,

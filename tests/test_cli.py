@@ -8,7 +8,7 @@ from draftroom import cli
 from draftroom.plans.forecasting import RoundModel
 from draftroom.plans.players import store_players
 from draftroom.plans.prospects import ProspectSources
-from draftroom.sources.database import URL_SETTING
+from draftroom.sources.database import URL_SETTING, Database
 from draftroom.sources.store import AlreadyStored
 from tests.support import rows_of, settings, stored
 
@@ -96,3 +96,19 @@ def test_each_stream_fills_the_table_it_is_named_for(spark, sample_dir, tmp_path
         shutil.copy(f"{sample_dir}/{source}.parquet", tmp_path / source)
     run("stream", table=table, arrivals=tmp_path, data=sample_dir, target=tmp_path)
     assert not stored(spark, tmp_path, table).isEmpty()
+
+
+def test_files_of_unknown_types_become_sources(spark, raw, tmp_path):
+    run("ingest", "--files", str(raw / "combine.csv"), target=tmp_path)
+    figures = stored(spark, tmp_path, "results/ingest_figures")
+    assert figures.count() == len(stored(spark, tmp_path, "combine").columns)
+
+
+def test_namesakes_are_merged_and_players_published(spark, sample_dir, tmp_path):
+    folders = {"data": sample_dir, "target": tmp_path}
+    run("merge-namesakes", "--expand", keys="last_name", how="left", **folders)
+    groups = stored(spark, tmp_path, "merge_members").select("group_row_no", "n_joined").distinct()
+    assert stored(spark, tmp_path, "merged_rows").count() == sum(n for _, n in groups.collect())
+    with settings(spark, {URL_SETTING: "jdbc:derby:memory:published;create=true"}):
+        run("publish", data=sample_dir, connections=2)
+        assert Database.from_settings(spark).count("players_final") > 0
