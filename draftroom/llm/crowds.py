@@ -7,8 +7,13 @@ each shingle of a set has a `reach`: the largest partner that it can be the firs
 
 A passage that many documents share comes last and reaches nobody. The shingles of a group that is
 already connected pair nothing. What is left are the few pairs that could join two groups.
+
+Only a text that is made of stock passages throughout has common shingles among its rarest. Pairing
+those would take a share of all pairs, so such a text is reported as templated instead.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -17,7 +22,7 @@ from pyspark.sql import functions as F
 
 from draftroom.llm.batches import from_binary, offsets_from, places_within, run_offsets, to_binary
 from draftroom.llm.shingles import as_ratio
-from draftroom.operators.joins import lookup
+from draftroom.operators.joins import lookup, matched, unmatched
 from draftroom.workspace import Keep
 
 _SHINGLES_PER_CHUNK = 1 << 20
@@ -26,8 +31,21 @@ _COUNTS = "chunk long, bucket long, shingles binary, counts binary"
 _ENTRIES = "doc_id long, group long, size long, shingle long, reach long"
 
 
-def pairs_across_groups(sets: DataFrame, threshold: float, keep: Keep) -> DataFrame:
-    """Pairs `a` < `b`, among which are all similar `sets` whose `group` differs."""
+class Remainder(NamedTuple):
+    """Two similar sets in different groups are among the `pairs`, or else are both `templated`."""
+
+    pairs: DataFrame
+    templated: DataFrame
+
+
+def pairs_across_groups(
+    sets: DataFrame, threshold: float, most_outsiders: int, keep: Keep
+) -> Remainder:
+    """Pairs `a` < `b` of `sets` whose `group` differs, and the `doc_id` of templated ones.
+
+    A shingle is common if more than `most_outsiders` sets outside its largest group have it. There
+    are so at most that many pairs per shingle of a set.
+    """
     entries = keep(_reaching_shingles(sets, threshold))
     groups = entries.groupBy("shingle", "group").agg(
         F.count("*").alias("n"), F.min("size").alias("size")
@@ -38,13 +56,14 @@ def pairs_across_groups(sets: DataFrame, threshold: float, keep: Keep) -> DataFr
         F.count("*").alias("n_groups"),
     )
     # Of two groups that have a shingle, at least one is not the largest there.
-    outsiders = lookup(entries, shingles.where("n_groups > 1"), ["shingle"], "inner").where(
-        "group <> largest_group AND reach >= least_size"
-    )
-    met = outsiders.alias("x").join(entries.alias("y"), "shingle")
+    outsiders = lookup(entries, shingles.where("n_groups > 1"), ["shingle"], "inner")
+    outsiders = keep(outsiders.where("group <> largest_group AND reach >= least_size"))
+    common = outsiders.groupBy("shingle").count().where(F.col("count") > most_outsiders)
+    met = unmatched(outsiders, common, ["shingle"]).alias("x").join(entries.alias("y"), "shingle")
     within_reach = met.where("x.group <> y.group AND y.size <= x.reach AND x.size <= y.reach")
     ends = (f"{end}(x.doc_id, y.doc_id)" for end in ("least", "greatest"))
-    return within_reach.selectExpr(*ends).toDF("a", "b")
+    templated = matched(entries, common, ["shingle"]).select("doc_id").distinct()
+    return Remainder(within_reach.selectExpr(*ends).toDF("a", "b"), templated)
 
 
 def _reaching_shingles(sets: DataFrame, threshold: float) -> DataFrame:

@@ -12,11 +12,16 @@ A document's candidates in a tree are
 * if its root is crowded, the most central members of that root. Edited copies of one original may
   resemble it but not each other, and the original stays longest with the crowd in every tree.
 
-The number of candidates so grows in proportion to a crowd, and the sort spreads it over tasks.
+The number of candidates so grows in proportion to a crowd, and the sort spreads it over tasks. Each
+entry also has a `sketch`, one bit of each of 64 values, by which most neighbours that are clearly
+not similar are passed over before they are ever written.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from draftroom.functions.wide import joined
 from draftroom.llm.batches import scramble, to_lists
 from draftroom.llm.shingles import shingle_sets
 from draftroom.operators.joins import lookup
@@ -32,11 +38,19 @@ from draftroom.workspace import Keep
 _ROOT_VALUES = 4
 _PATH_VALUES = 8
 _SHINGLES_AT_ONCE = 256
+_SKETCH_BITS = 64
+
+# How often one tree's sketches may hide a pair right at the threshold. Other trees use other
+# values.
+_SKETCH_ERROR = 0.02
 
 # A task's stretch of the order.
 _ENTRIES_PER_TASK = 400_000
 
-_SIGNATURES = "doc_id long, n_shingles long, digest binary, root array<long>, path array<long>"
+# What a signature holds for each tree.
+LABELS = ("root", "path", "sketch")
+
+_SIGNATURES = "doc_id long, n_shingles long, digest binary, " + joined(LABELS, "{0} array<long>")
 _SIGHTINGS = "a long, b long, root long, depth long"
 
 
@@ -56,7 +70,7 @@ class Forest:
     seed: int = 0
 
     def sign(self, texts: DataFrame, shingle_words: int) -> DataFrame:
-        """Per document: `n_shingles`, a `digest` of the set, and each tree's `root` and `path`."""
+        """Per document: `n_shingles`, a `digest` of the set, and the trees' `LABELS`."""
         n_values = self.trees * (_ROOT_VALUES + _PATH_VALUES)
         factors = np.random.default_rng(self.seed).integers(1 << 32, size=n_values, dtype="u4") | 1
 
@@ -71,23 +85,29 @@ class Forest:
                         "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                         "root": to_lists(roots),
                         "path": to_lists(paths),
+                        "sketch": to_lists(_sketches(values, self.trees)),
                     }
                 )
 
         return texts.mapInArrow(sign_batches, _SIGNATURES)
 
-    def candidates(self, signatures: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    def candidates(
+        self, signatures: DataFrame, keep: Keep, threshold: float | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """Pairs `a` < `b` of stored `signatures`, with the `votes` of the trees that propose them.
 
         Also returns the `doc_id` of each member of a crowded root, once per such root. Any other
-        document is paired with all that share a root with it.
+        document is paired with all that share a root with it, or given a `threshold`, with those of
+        them whose sketches do not speak against it.
         """
-        entries = signatures.select("doc_id", F.inline(F.arrays_zip("root", "path")))
+        entries = signatures.select("doc_id", F.inline(F.arrays_zip(*LABELS)))
         # Each tree breaks ties in its own way, so equal signatures have different neighbours.
         order = ["root", "path", F.xxhash64("root", "doc_id")]
         tasks = 1 + signatures.count() * self.trees // _ENTRIES_PER_TASK
         ordered = entries.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        sightings = keep(ordered.mapInArrow(self._walk, _SIGHTINGS))
+        most_differing = _SKETCH_BITS if threshold is None else _most_differing(threshold)
+        walk = partial(self._walk, most_differing=most_differing)
+        sightings = keep(ordered.mapInArrow(walk, _SIGHTINGS))
 
         nearby = sightings.where("b IS NOT NULL").select("a", "b")
         crowd = sightings.where("b IS NULL").drop("b")
@@ -96,7 +116,9 @@ class Forest:
         voted = pairs.groupBy(*ends).agg(F.count("*").alias("votes"))
         return voted, crowd.selectExpr("a AS doc_id")
 
-    def _walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _walk(
+        self, batches: Iterator[pa.RecordBatch], most_differing: int
+    ) -> Iterator[pa.RecordBatch]:
         """A stretch's nearby pairs, and with null `b` the members of its crowded roots.
 
         The first and the last root count as crowded, as they may go on in other stretches.
@@ -104,7 +126,7 @@ class Forest:
         stretch = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
         if not stretch:
             return
-        doc_id, root, path = np.hstack(stretch)
+        doc_id, root, path, sketch = np.hstack(stretch)
         common = _common_prefixes(root, path)
         depth = _uncrowded_depths(common, self.region_size)
 
@@ -118,7 +140,9 @@ class Forest:
         members = np.flatnonzero(common >= 0)
         shared = common[members]
         for gap in range(1, self.region_size):
-            yield sightings(members, doc_id[members + gap])
+            differing = np.bitwise_count((sketch[members] ^ sketch[members + gap]).view(np.uint64))
+            alike = members[differing <= most_differing]
+            yield sightings(alike, doc_id[alike + gap])
             shared = np.minimum(shared, common[members + gap])
             in_region = shared >= depth[members]
             members, shared = members[in_region], shared[in_region]
@@ -135,6 +159,22 @@ class Forest:
         return lookup(crowd, centres, ["root"], "inner").select("a", F.explode("centres"))
 
 
+def _most_differing(similarity: float) -> int:
+    """In how many bits the sketches of so similar a pair may differ (Li and König, 2010)."""
+    flip, counts = (1 - similarity) / 2, range(_SKETCH_BITS)
+    chances = (
+        math.comb(_SKETCH_BITS, n) * flip**n * (1 - flip) ** (_SKETCH_BITS - n) for n in counts
+    )
+    return sum(at_most < 1 - _SKETCH_ERROR for at_most in accumulate(chances))
+
+
+def _sketches(values: np.ndarray, trees: int) -> np.ndarray:
+    """Per document and tree: one of the words that a bit of each of its values makes."""
+    bits = (scramble(values.astype(np.uint64)) >> np.uint64(63)).astype(bool)
+    words = np.packbits(np.pad(bits, [(0, 0), (0, -bits.shape[1] % _SKETCH_BITS)]), axis=1)
+    return words.view(np.int64).take(np.arange(trees), axis=1, mode="wrap")
+
+
 def _min_hashes(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The least value under each of the permutations that multiply by an odd factor."""
     values = (shingles.astype(np.uint32) | 1)[:, None]

@@ -6,7 +6,8 @@
    every group, however large.
 4. All other candidates are compared too, unless they are connected by then. Among the members of
    crowded regions, of which the forest pairs only some, `crowds` finds all pairs that could still
-   join two groups.
+   join two groups, except between two templated texts. Those are left to the forest's adaptive
+   depth, so that the work stays linear, or on request are all compared by `set_tiles`.
 
 Every link is confirmed on the full sets, which are stored only for documents with a candidate.
 """
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 from draftroom.llm.components import smallest_reachable
 from draftroom.llm.crowds import pairs_across_groups
 from draftroom.llm.frames import text_or_empty, unused_name
-from draftroom.llm.lsh_forest import Forest
+from draftroom.llm.lsh_forest import LABELS, Forest
+from draftroom.llm.set_tiles import links_by_tiles
 from draftroom.llm.shingles import possibly_similar, set_table, similar
 from draftroom.operators.dedup import top_per_group
-from draftroom.operators.joins import lookup, unmatched
+from draftroom.operators.joins import lookup, matched
 from draftroom.workspace import Keep, materialize, scratch_tables
 
+_MOST_OUTSIDERS = 16
+
 
 def find_near_duplicates(
     documents: DataFrame,
@@ -30,6 +34,7 @@ def find_near_duplicates(
     shingle_words: int = 5,
     threshold: float = 0.8,
     forest: Forest = Forest(),
+    exhaustive: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -38,7 +43,12 @@ def find_near_duplicates(
     Words lie between ASCII white space, with A-Z lower-cased. A text with fewer than
     `shingle_words` words is one shingle. A null or blank text has none and is linked with nothing,
     nor is a row without an id, which is kept. Rows that share an id are one document, which is
-    linked if any of its texts is. Other columns are ignored. The texts are read twice.
+    linked if any of its texts is. Other columns are ignored, and no rows give no rows. The texts
+    are read twice.
+
+    Args:
+        exhaustive: Lose no link between templated texts either, of which the forest finds about 99
+            in 100 or more. That takes work that is quadratic in the number of such texts.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
@@ -51,11 +61,11 @@ def find_near_duplicates(
         firsts = distinct.selectExpr("digest", "doc_id AS first")
         copies = lookup(linkable, firsts, ["digest"], "inner").where("doc_id <> first")
 
-        pairs, crowd = forest.candidates(distinct, keep)
+        pairs, crowd = forest.candidates(distinct, keep, threshold)
         pairs = keep(pairs)
         paired = keep(_paired(pairs, crowd))
         sets = keep(set_table(texts.join(paired, "doc_id"), shingle_words))
-        links = _confirmed_links(pairs, sets, threshold, keep)
+        links = _confirmed_links(pairs, sets, threshold, exhaustive, keep)
 
         components = smallest_reachable(links.union(copies.select("doc_id", "first")), keep)
         placed = lookup(signed, components.toDF("doc_id", "smaller"), ["doc_id"])
@@ -94,17 +104,22 @@ def drop_near_duplicates(
 
 
 def _one_per_set(signed: DataFrame) -> DataFrame:
-    labels = (F.first(name).alias(name) for name in ("root", "path"))
+    labels = (F.first(name).alias(name) for name in LABELS)
     return signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *labels)
 
 
-def _confirmed_links(pairs: DataFrame, sets: DataFrame, threshold: float, keep: Keep) -> DataFrame:
-    """Links that connect whatever all similar `pairs`, and all similar crowded `sets`, connect."""
+def _confirmed_links(
+    pairs: DataFrame, sets: DataFrame, threshold: float, exhaustive: bool, keep: Keep
+) -> DataFrame:
+    """Links that connect whatever all similar `pairs`, and the similar crowded `sets`, connect."""
     groups = smallest_reachable(similar(_most_promising(pairs), sets, threshold), keep)
-    crowd = sets.where("crowded")
-    in_crowd = pairs_across_groups(_with_group(crowd, groups), threshold, keep)
-    others = _open_pairs(pairs, crowd, groups).union(in_crowd).distinct()
-    return groups.union(similar(possibly_similar(others, sets, threshold), sets, threshold))
+    crowd = _with_group(sets.where("crowded"), groups)
+    in_crowd, templated = pairs_across_groups(crowd, threshold, _MOST_OUTSIDERS, keep)
+    others = _open_pairs(pairs, groups).union(in_crowd).distinct()
+    links = groups.union(similar(possibly_similar(others, sets, threshold), sets, threshold))
+    if exhaustive:
+        return links.union(links_by_tiles(keep(matched(sets, templated, ["doc_id"])), threshold))
+    return links
 
 
 def _by_either_end(pairs: DataFrame) -> DataFrame:
@@ -136,8 +151,7 @@ def _with_group(rows: DataFrame, groups: DataFrame, node: str = "doc_id") -> Dat
     return placed.withColumn("group", F.coalesce("group", node))
 
 
-def _open_pairs(pairs: DataFrame, crowd: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs that have an end outside the `crowd`, and that `groups` do not connect yet."""
-    outside = unmatched(_by_either_end(pairs), crowd, ["doc_id"])
-    first = _with_group(outside, groups, "a").selectExpr("a", "b", "group AS group_of_a")
+def _open_pairs(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs that `groups` do not connect yet."""
+    first = _with_group(pairs, groups, "a").selectExpr("a", "b", "group AS group_of_a")
     return _with_group(first, groups, "b").where("group <> group_of_a").select("a", "b")

@@ -2,10 +2,11 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from draftroom.llm import lsh_forest
+from draftroom.llm import lsh_forest, set_tiles
 from draftroom.llm.components import smallest_reachable
 from draftroom.llm.crowds import pairs_across_groups
 from draftroom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -69,12 +70,66 @@ def test_the_remainder_for_crowds_has_every_link_between_groups_and_little_else(
     sets = set_table(corpus.documents(spark, texts), 5)
     with scratch_tables() as keep:
         grouped = sets.withColumn("group", F.expr("IF(doc_id < 50, 0, doc_id)"))
-        pairs = set(rows_of(pairs_across_groups(grouped, 0.8, keep)))
+        pairs = set(rows_of(pairs_across_groups(grouped, 0.8, 70, keep).pairs))
     links = {(a, b) for a, b in plain_links(texts, 5) if b >= 50}
     assert links and links <= pairs
     assert all(50 <= b < 120 for _, b in pairs)
 
 
+def templated_texts(count):
+    """Texts of 12 paragraphs, each one of four variants. Every fifth is a variation of another."""
+    generator, choices = random.Random(count), []
+    for number in range(count):
+        choices.append(list(choices[-1]) if number % 5 == 4 else generator.choices(range(4), k=12))
+        choices[-1][number % 12] = (choices[-1][number % 12] + 1) % 4
+    variants = [corpus.prose(30, seed) for seed in range(48)]
+    return [" ".join(variants[4 * at + pick] for at, pick in enumerate(row)) for row in choices]
+
+
+def links_by_counting(texts):
+    """`plain_links` for texts that have few different shingles among them."""
+    held = pd.DataFrame([dict.fromkeys(map(hash, plain_set(text, 5)), 1) for text in texts])
+    shared = held.fillna(0).to_numpy() @ held.fillna(0).to_numpy().T
+    either = shared.diagonal()[:, None] + shared.diagonal() - shared
+    return np.argwhere(np.triu(5 * shared >= 4 * either, 1)).tolist()
+
+
+def test_the_rows_written_for_templated_texts_grow_in_proportion_to_them(spark):
+    def rows_written(count):
+        docs, forest = corpus.documents(spark, templated_texts(count)), lsh_forest.Forest()
+        with scratch_tables() as keep:
+            candidates, _ = forest.candidates(keep(forest.sign(docs, 5)), keep, 0.8)
+            sets = keep(set_table(docs, 5).withColumn("group", F.col("doc_id")))
+            pairs = candidates.count() + pairs_across_groups(sets, 0.8, 16, keep).pairs.count()
+        assert pairs < 20 * count
+        return forest.trees * count + pairs
+
+    assert rows_written(8000) < 2.5 * rows_written(4000)
+
+
+@pytest.mark.parametrize(
+    ("options", "recall"),
+    [({}, 0.98), ({"exhaustive": True, "forest": lsh_forest.Forest(32, 2, 1)}, 1)],
+    ids=["by the forest", "exhaustive"],
+)
+def test_links_between_templated_texts_are_found(spark, options, recall):
+    texts = templated_texts(1000)
+    found = find_near_duplicates(corpus.documents(spark, texts), **options)
+    groups, links = dict(rows_of(found, "doc_id", "component_id")), links_by_counting(texts)
+    true_groups = corpus.plain_components(range(len(texts)), links)
+    assert len(links) >= 200 and np.mean([groups[a] == groups[b] for a, b in links]) >= recall
+    assert all(true_groups[doc_id] == true_groups[group] for doc_id, group in groups.items())
+
+
+def test_tiles_connect_what_comparing_all_pairs_does(spark, monkeypatch):
+    monkeypatch.setattr(set_tiles, "_SETS_PER_BLOCK", 70)
+    monkeypatch.setattr(set_tiles, "_COLUMNS_AT_ONCE", 50)
+    texts = templated_texts(300) + [corpus.prose(length, 4) for length in (104, 84, 67)]
+    links = set_tiles.links_by_tiles(set_table(corpus.documents(spark, texts), 5), 0.8).collect()
+    found, true = (corpus.plain_components(range(303), of) for of in (links, plain_links(texts, 5)))
+    assert found == true and (true[301], true[302]) == (300, 302)
+
+
 def test_candidates_grow_in_proportion_to_a_crowd(spark):
     forest, text = lsh_forest.Forest(), F.concat_ws(" ", F.lit(corpus.prose(60, 1)), "id")
     crowd = spark.range(10_000).select(F.col("id").alias("doc_id"), text.alias("text"))
