@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from draftroom.llm.batches import hashed_words, per_worker, text_spans
 from draftroom.llm.bilstm import Pass, Sequences, Weights, fit
 from draftroom.llm.frames import text_or_empty, with_fields
-from draftroom.llm.html_blocks import Block, page_blocks
-from draftroom.llm.page_layouts import Layout, landmark_labels, words_in_name
+from draftroom.llm.html_blocks import Block, joined_text, page_blocks
+from draftroom.llm.page_layouts import Layout, landmark_labels
+from draftroom.llm.page_parts import words_in_name
 
 _NAME_BUCKETS = 1 << 15
 _WORD_BUCKETS = 64
@@ -73,7 +74,7 @@ def extract_main_text(
 
     Character references are decoded, and white space inside a block becomes one space. The text is
     empty if the html is null or empty or has no such block. Every row is read on its own and keeps
-    its columns, except one named `text`. Nothing is shuffled.
+    its columns, except one named `text`. No rows give no rows, and nothing is shuffled.
     """
     weights = per_worker(pages.sparkSession, dict, dict(labeller))
 
@@ -92,7 +93,7 @@ def main_texts(pages: Sequence[str], labeller: Weights) -> list[str]:
     for group in _similar_lengths(parsed, _BLOCKS_AT_ONCE):
         is_main = iter(Pass(labeller, _features([parsed[page] for page in group])).logits > 0)
         for page in group:
-            texts[page] = "\n\n".join(block.text for block in parsed[page] if next(is_main))
+            texts[page] = joined_text(parsed[page], is_main)
     return texts
 
 

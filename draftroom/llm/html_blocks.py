@@ -1,28 +1,20 @@
 """Cutting a web page into its leaves: the runs of text between block-level tags, in page order.
 
-Broken markup is taken much as a browser takes it, in time that is linear in the page's length.
+An inline element that is hidden, or is named like an advert, a notice or a comment, is a leaf too,
+so that it can be judged apart from the line that it stands in.
 """
 
-import html
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
-# An element with this attribute holds main text. It labels training pages, and is never a feature.
-MAIN_ATTRIBUTE = "data-main-text"
+from draftroom.llm.html_events import BLOCK_TAGS, START, TEXT, page_events
+from draftroom.llm.page_parts import INTRUDING_NAMES, PART_NAMES, words_in_name
 
-# Elements that end the current block. All others, such as `b`, `span` and `br`, lie inside it.
-_BLOCK_TAGS = frozenset(
-    """address article aside blockquote body button caption center dd details dialog div dl dt
-    fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr label legend li main
-    menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
-)
-
-# Elements whose content is not text for the reader, each with the pattern of its end.
-_SKIPPED = {
-    tag: re.compile(rf"</{tag}(?![\w-])[^>]*>?|\Z", re.IGNORECASE)
-    for tag in "iframe noscript script select style svg template textarea title".split()
-}
+# An element with this attribute holds main text, or with the value "no" does not. It labels
+# training pages, and is never a feature.
+MAIN_ATTRIBUTE = "data-main-text"
 
 # The open elements that a start tag closes. Every block-level tag also closes a paragraph.
 _CLOSED_BY = {
@@ -34,31 +26,29 @@ _CLOSED_BY = {
     "tr": ("p", "td", "th", "tr"),
 }
 
-# As in browsers, elements that would nest deeper than this become siblings. No text is lost.
-_DEEPEST = 512
+# Elements that never have content.
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+
+# A path this long takes on only tags and the names of parts, so that nesting cannot cost its
+# square.
+_MANY_NAMES = 512
+_TELLING_NAMES = frozenset([*PART_NAMES, *(f"<{tag}>" for tag in BLOCK_TAGS)])
 
 # An element with a headline and this share of the page's text frames the page.
 _FRAME_SHARE = 0.3
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""",
-    re.DOTALL,
-)
-
-# No character has such a number, and Python refuses to parse the longest of them.
-_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Element:
-    """A block-level element.
+    """An element that leaves lie in.
 
     Attributes:
+        tag: Its own if it is block-level, div for a custom element, and otherwise span.
         names: Its `<tag>`, and the words in its class names, id and role.
+        article: The nearest `<article>` that it is or lies in, if any.
         path: All names from the root down to it.
         text_length: The characters outside links in it and in the two levels below it.
         whole_length: All characters in it, at any depth.
@@ -68,16 +58,19 @@ class Element:
         levels_to_headline: How far up the nearest element is that holds an `<h1>`; None if none.
     """
 
-    def __init__(self, tag: str, names: frozenset[str], marked: bool, parent: "Element | None"):
+    def __init__(
+        self, tag: str, names: frozenset[str], marked: bool | None, parent: "Element | None"
+    ):
         self.tag, self.names, self.parent = tag, names, parent
         self.text_length = self.whole_length = 0
         self.levels_to_headline = 0 if tag == "h1" else None
+        self.article = self if tag == "article" else parent and parent.article
         self.depth = parent.depth + 1 if parent else 0
-        self.path = parent.path | names if parent else names
+        self.path = _extended(parent.path, names) if parent else names
         self.frame_path, self.inner_path = self.path, frozenset()
-        self.marked = marked or bool(parent and parent.marked)
+        self.marked = parent.marked if marked is None else marked
 
-    def lineage(self, levels: int = _DEEPEST) -> list["Element"]:
+    def lineage(self, levels: int) -> list["Element"]:
         """This element and then its ancestors, `levels` in all at most."""
         found = [self]
         while len(found) < levels and found[-1].parent:
@@ -88,36 +81,49 @@ class Element:
 class Block(NamedTuple):
     """A leaf, whose `text` has references decoded and white space collapsed.
 
-    `shared_depth` is the depth of the deepest element that also holds the block before it.
+    `shared_depth` is the depth of the deepest element that also holds the block before it. `gap` is
+    what parts the two: a blank line, or within one line a space or nothing.
     """
 
     text: str
     element: Element
     link_share: float
     shared_depth: int
+    gap: str
 
 
 def page_blocks(page: str) -> list[Block]:
     """The blocks of a page that hold any text."""
-    reader, position = _Reader(), 0
-    while markup := _MARKUP.search(page, position):
-        if markup.start() > position:
-            reader.add_text(page[position : markup.start()])
-        position = markup.end()
-        closing, tag, attributes = markup.groups("")
-        tag = tag.lower()
-        if closing:
+    reader = _Reader()
+    for event, tag, value in page_events(page):
+        if event == TEXT:
+            reader.add_text(value)
+        elif event == START:
+            reader.start_tag(tag, value)
+        else:
             reader.end_tag(tag)
-        elif tag not in _SKIPPED:
-            reader.start_tag(tag, attributes)
-        elif not attributes.endswith("/"):
-            position = _SKIPPED[tag].search(page, position).end()
-    reader.add_text(page[position:])
     reader.end_block()
     _find_frames(*reader.elements)
     return reader.blocks
 
 
+def joined_text(blocks: Iterable[Block], wanted: Iterator[bool]) -> str:
+    """The `wanted` of a page's blocks, each after the widest gap since the one before it."""
+    parts, gap = [], ""
+    for block in blocks:
+        gap = max(gap, block.gap, key=len)
+        if next(wanted):
+            parts += [gap, block.text]
+            gap = ""
+    return "".join(parts[1:])
+
+
+def _extended(path: frozenset[str], names: frozenset[str]) -> frozenset[str]:
+    if len(path) >= _MANY_NAMES:
+        names = _TELLING_NAMES.intersection(word for name in names for word in words_in_name(name))
+    return path if names <= path else path | names
+
+
 def _find_frames(root: Element, *elements: Element) -> None:
     """Fill in what depends on the whole page, for elements in the order of their start tags."""
     for element in reversed(elements):
@@ -128,77 +134,122 @@ def _find_frames(root: Element, *elements: Element) -> None:
         parent, headed = element.parent, element.levels_to_headline == 0
         if element.whole_length < root.whole_length * (_FRAME_SHARE if headed else 1):
             element.frame_path = parent.frame_path
-            element.inner_path = parent.inner_path | element.names
+            element.inner_path = _extended(parent.inner_path, element.names)
         if not headed and parent.levels_to_headline is not None:
             element.levels_to_headline = parent.levels_to_headline + 1
 
 
+class _Open(NamedTuple):
+    """An open `tag`: the `element` that its blocks lie in, and the `holder` of its loose text."""
+
+    tag: str
+    element: Element
+    holder: Element
+    block_tag: str
+
+
 class _Reader:
     def __init__(self):
+        root = Element("", frozenset(), False, None)
         self.blocks: list[Block] = []
-        self._open = [Element("", frozenset(), False, None)]
-        self.elements = list(self._open)
-        self._open_tags = Counter()
+        self.elements = [root]
+        self._open, self._open_tags = [_Open("", root, root, "")], Counter()
         self._parts: list[str] = []
         self._linked = self._shared_depth = 0
-        self._link_depth = None
+        self._link_depth, self._gap = None, ""
 
-    def add_text(self, raw: str) -> None:
-        self._parts.append(html.unescape(_HUGE_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw)
+    def add_text(self, text: str) -> None:
+        self._parts.append(text)
         if self._link_depth is not None:
-            self._linked += len(self._parts[-1].strip())
+            self._linked += len(text.strip())
 
     def start_tag(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCK_TAGS:
+        if tag in BLOCK_TAGS:
             self.end_block()
-            while self._open[-1].tag in _CLOSED_BY.get(tag, ("p",)) or len(self._open) > _DEEPEST:
+            while self._open[-1].block_tag in _CLOSED_BY.get(tag, ("p",)):
                 self._close()
             if tag != "hr":
-                self._open.append(Element(tag, *_describe(tag, attributes), self._open[-1]))
-                self.elements.append(self._open[-1])
-                self._open_tags[tag] += 1
-        elif tag == "a":
-            self._link_depth = len(self._open) if "href" in attributes.lower() else None
+                element = self._new_element(tag, *_describe(tag, attributes))
+                self._push(_Open(tag, element, element, tag))
         elif tag == "br":
             self._parts.append(" ")
+        elif tag not in _VOID_TAGS:
+            self._start_inline(tag, attributes)
+        if tag == "a":
+            self._link_depth = len(self._open) if "href" in attributes.lower() else None
 
     def end_tag(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
+        if tag in BLOCK_TAGS:
             self.end_block()
-            still_open = self._open_tags[tag] - 1
-            while self._open_tags[tag] > still_open >= 0:
-                self._close()
-        elif tag == "a":
+        still_open = self._open_tags[tag] - 1
+        while self._open_tags[tag] > still_open >= 0:
+            self._close()
+        if tag == "a":
             self._link_depth = None
 
     def end_block(self) -> None:
+        self._end_leaf()
+        self._gap = "\n\n"
+
+    def _start_inline(self, tag: str, attributes: str) -> None:
+        outer, is_custom = self._open[-1], "-" in tag
+        stand_in = "div" if is_custom else "span"
+        names, marked = _describe(
+            stand_in, f"class={tag} {attributes}" if is_custom else attributes
+        )
+        # Highlighted code has a class for its own comments.
+        in_code = self._open_tags["pre"] or self._open_tags["code"]
+        words = (word for name in names for word in words_in_name(name))
+        if "hidden" in names or not (in_code or INTRUDING_NAMES.isdisjoint(words)):
+            self._end_leaf()
+            element = self._new_element(stand_in, names, marked)
+            self._push(_Open(tag, element, element, outer.block_tag))
+        elif is_custom:
+            self._push(outer._replace(tag=tag, element=self._new_element(stand_in, names, marked)))
+        elif self._open_tags[tag] or tag == "code":
+            self._push(outer._replace(tag=tag))
+
+    def _end_leaf(self) -> None:
         if not self._parts:
             return
-        text = " ".join("".join(self._parts).split())
+        raw, element = "".join(self._parts), self._open[-1].holder
+        text = " ".join(raw.split())
+        self._gap = self._gap or " " * raw[:1].isspace()
         if text:
-            element, linked = self._open[-1], min(self._linked, len(text))
-            self.blocks.append(Block(text, element, linked / len(text), self._shared_depth))
-            self._shared_depth = element.depth
+            linked, shared = min(self._linked, len(text)), min(self._shared_depth, element.depth)
+            self.blocks.append(Block(text, element, linked / len(text), shared, self._gap))
+            self._shared_depth, self._gap = element.depth, " " * raw[-1].isspace()
             element.whole_length += len(text)
             for holder in element.lineage(3):
                 holder.text_length += len(text) - linked
         self._parts, self._linked = [], 0
 
+    def _new_element(self, tag: str, names: frozenset[str], marked: bool | None) -> Element:
+        self.elements.append(Element(tag, names, marked, self._open[-1].element))
+        return self.elements[-1]
+
+    def _push(self, entry: _Open) -> None:
+        self._open.append(entry)
+        self._open_tags[entry.tag] += 1
+
     def _close(self) -> None:
+        if self._open[-1].holder is not self._open[-2].holder:
+            self._end_leaf()
         self._open_tags[self._open.pop().tag] -= 1
-        self._shared_depth = min(self._shared_depth, self._open[-1].depth)
+        self._shared_depth = min(self._shared_depth, self._open[-1].element.depth)
         if self._link_depth is not None and self._link_depth > len(self._open):
             self._link_depth = None
 
 
-def _describe(tag: str, attributes: str) -> tuple[frozenset[str], bool]:
-    """What an element adds to the path, and whether it is marked as main text."""
-    names, marked = [f"<{tag}>"], False
+def _describe(tag: str, attributes: str) -> tuple[frozenset[str], bool | None]:
+    """What an element adds to the path, and whether it is marked as main text, if it says."""
+    names, marked = [f"<{tag}>"], None
     for attribute, value in _ATTRIBUTE.findall(attributes):
         attribute = attribute.lower()
         if attribute in _NAMING_ATTRIBUTES:
             names += (word.lower() for word in _NAME.findall(value))
         elif attribute == "hidden" or "display:none" in value.replace(" ", ""):
             names.append("hidden")
-        marked |= attribute == MAIN_ATTRIBUTE
+        elif attribute == MAIN_ATTRIBUTE:
+            marked = value.strip("\"'") != "no"
     return frozenset(names), marked

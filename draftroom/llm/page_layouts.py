@@ -7,41 +7,19 @@ page look like when tags and class names give less away, or nothing.
 
 import html
 import random
-import re
 import string
 from collections.abc import Sequence
 
 import numpy as np
 
-from draftroom.llm.html_blocks import MAIN_ATTRIBUTE, Block, Element
-
-# Per part of a page: the element that HTML has for it, and class names that sites commonly use.
-_PARTS = {
-    "wrapper": ("div", "wrapper container page site layout row inner content main"),
-    "article": ("article", "article post entry story content main text body post-content"),
-    "header": ("header", "header hdr masthead top topbar site-header branding logo banner"),
-    "menu": ("nav", "nav menu navbar navigation breadcrumb breadcrumbs pagination tags toc"),
-    "notice": ("dialog", "cookie cookies consent notice alert popup modal gdpr disclaimer hidden"),
-    "advert": ("aside", "ad ads adsbygoogle adv advert advertisement sponsor sponsored promo"),
-    "links": ("aside", "related share social sharing recommended more popular trending teaser"),
-    "sidebar": ("aside", "sidebar side aside widget rail secondary complementary"),
-    "form": ("form", "form newsletter subscribe signup search login respond"),
-    "comments": (
-        "section",
-        "comments comment cmt discussion responses replies reply thread feedback",
-    ),
-    "footer": ("footer", "footer foot ftr site-footer bottom copyright legal colophon contentinfo"),
-}
-
-# Words that sites put before and after those names, and that say nothing of the part.
-_NAME_PREFIXES = "left right user page site main post entry article"
-_NAME_SUFFIXES = "area bar block body box col content item list text wrap"
-
-_PART_NAMES = [name for _, names in _PARTS.values() for name in names.split()]
-_NAME_WORD = re.compile(
-    "|".join(sorted({*_PART_NAMES, *_NAME_PREFIXES.split(), *_NAME_SUFFIXES.split(), "s"})[::-1])
+from draftroom.llm.html_blocks import MAIN_ATTRIBUTE, Block
+from draftroom.llm.page_parts import (
+    INTRUDING_PARTS,
+    NAME_PREFIXES,
+    NAME_SUFFIXES,
+    PART_NAMES,
+    PARTS,
 )
-_SHORTEST_TELLING_WORD = 5
 
 # Stock phrases of those parts.
 _PHRASES = {
@@ -63,32 +41,23 @@ _PART_HEADINGS = "h1 h2 h2 h2 h3 h3 h3 h4"
 
 _BOILERPLATE_MARKS = frozenset(
     {"<nav>", "<aside>", "<footer>", "<form>", "<dialog>", "<button>"}.union(
-        *(names.split() for part, (_, names) in _PARTS.items() if part in _PHRASES)
+        *(names.split() for part, (_, names) in PARTS.items() if part in _PHRASES)
     )
 )
 _PROSE_TAGS = frozenset("article blockquote h1 h2 h3 h4 li ol p pre ul".split())
 
 
-def words_in_name(name: str) -> list[str]:
-    """A name and the common words that are run together in it, as in `rightsidebar` or `adbox`.
-
-    Short words count only if the name is made of nothing else, or every `header` would be an `ad`.
-    """
-    words = [] if name.startswith("<") else _NAME_WORD.findall(name)
-    shortest = 2 if "".join(words) == name else _SHORTEST_TELLING_WORD
-    return [name, *(word for word in words if len(word) >= shortest)]
-
-
 def landmark_labels(blocks: Sequence[Block]) -> np.ndarray:
     """1 or 0 for the blocks that a page's single headed `<article>` settles, NaN for the others."""
     labels = np.full(len(blocks), np.nan, np.float32)
-    articles = {_article_of(block.element) for block in blocks if block.element.tag == "h1"}
+    articles = {block.element.article for block in blocks if block.element.tag == "h1"}
     if len(articles - {None}) != 1:
         return labels
     (article,) = articles - {None}
     for place, block in enumerate(blocks):
-        lineage = block.element.lineage()
-        if article not in lineage or (block.element.path - article.path) & _BOILERPLATE_MARKS:
+        own = block.element.article
+        inside = own is not None and article in (own, own.parent.article)
+        if not inside or (block.element.path - article.path) & _BOILERPLATE_MARKS:
             labels[place] = 0
         elif block.link_share < 0.5 and all(
             name.strip("<>") in _PROSE_TAGS for name in block.element.path - article.path
@@ -97,10 +66,6 @@ def landmark_labels(blocks: Sequence[Block]) -> np.ndarray:
     return labels
 
 
-def _article_of(element: Element) -> Element | None:
-    return next((holder for holder in element.lineage() if holder.tag == "article"), None)
-
-
 class Layout:
     """Sets runs of `words` in a random page, with the main text marked."""
 
@@ -173,6 +138,11 @@ class Layout:
             text = self._text(1, 2 * self._paragraph_words)
             if self._chance(0.15):
                 text += f" {self._link()} {self._text(4, 30)}"
+            if self._chance(0.03):
+                around = [text, self._text(1, 20) * self._chance(0.7)]
+                text = self._inline(self._random.choice(INTRUDING_PARTS)).join(
+                    self._shuffled(around)
+                )
             return self._main(self._paragraph_tag, text)
         tag = self._pick("h2 h2 h3 ul ol blockquote pre table figcaption")
         if tag in ("ul", "ol"):
@@ -221,14 +191,20 @@ class Layout:
             "footer": lambda: self._some(0.4, "menu") + line("p div bare", 35) + line("p", 20, 0.3),
         }
         if part in _ONE_LINE_PARTS and self._chance(0.15 * self._named):
-            name = self._varied(self._pick(_PARTS[part][1]))
+            name = self._varied(self._pick(PARTS[part][1]))
             return f'<p class="{name}">{self._phrase(part, 40)}</p>'
+        if part in INTRUDING_PARTS and self._chance(0.08 * self._named):
+            return self._inline(part)
         return self._box(part, contents[part]())
 
+    def _inline(self, part: str) -> str:
+        name = "hidden" if self._chance(0.2) else self._varied(self._pick(PARTS[part][1]))
+        return f'<span class="{name}" {MAIN_ATTRIBUTE}="no">{self._phrase(part, 20)}</span>'
+
     def _box(
         self, part: str, content: str, semantic_tag: str | None = None, framing: bool = False
     ) -> str:
-        own_tag, names = _PARTS[part]
+        own_tag, names = PARTS[part]
         tag = (semantic_tag or own_tag) if self._chance(self._semantic) else "div"
         if tag in ("aside", "dialog", "section") and self._chance(0.5):
             tag = "div"
@@ -243,13 +219,13 @@ class Layout:
 
     def _varied(self, name: str) -> str:
         if self._chance(0.12):
-            return f"{self._pick(_NAME_PREFIXES)}-{name}"
-        return f"{name}-{self._pick(_NAME_SUFFIXES)}" if self._chance(0.15) else name
+            return f"{self._pick(NAME_PREFIXES)}-{name}"
+        return f"{name}-{self._pick(NAME_SUFFIXES)}" if self._chance(0.15) else name
 
     def _mentions(self) -> str:
         """Classes with which a frame tells what else is on the page."""
         count = self._random.choice((0, 0, 0, 1, 2, 4))
-        return " ".join(f"has-{name}" for name in self._random.sample(_PART_NAMES, count))
+        return " ".join(f"has-{name}" for name in self._random.sample(PART_NAMES, count))
 
     def _links(self, part: str, longest: int) -> str:
         item = self._pick("<li>{}</li> <li>{}</li> <div>{}</div> <p>{}</p> {}&nbsp;|")
@@ -263,9 +239,12 @@ class Layout:
         return f"<{tag} {MAIN_ATTRIBUTE}>{content}</{tag}>"
 
     def _some(self, chance: float, *parts: str) -> str:
-        shuffled = self._random.sample(parts, len(parts))
+        shuffled = self._shuffled(parts)
         return "".join(self._boilerplate(part) for part in shuffled if self._chance(chance))
 
+    def _shuffled(self, items: Sequence[str]) -> list[str]:
+        return self._random.sample(items, len(items))
+
     def _several(self, make) -> str:
         return "".join(make() for _ in range(self._random.randint(1, 6)))
 

@@ -2,14 +2,18 @@
 
 import html
 import re
+from html.parser import HTMLParser
+from itertools import repeat
 
 import numpy as np
 import pytest
 
 from draftroom.llm.bilstm import Pass, Sequences, initial_weights
 from draftroom.llm.extraction import extract_main_text, main_texts, train_labeller
-from draftroom.llm.html_blocks import page_blocks
-from draftroom.llm.page_layouts import Layout, words_in_name
+from draftroom.llm.html_blocks import joined_text, page_blocks
+from draftroom.llm.html_events import BLOCK_TAGS
+from draftroom.llm.page_layouts import Layout
+from draftroom.llm.page_parts import words_in_name
 from draftroom.llm.queries import page_main_texts
 from draftroom.workspace import small_frame
 from tests.llm import corpus
@@ -56,9 +60,45 @@ HAND_MADE_PAGES = {
     "run-together names": f"""<div id="topnav">{LINKS}</div><div id="cookiebar">{REMARK}</div>
         <div id="storybody">{TITLE}{BODY}<div class="adbox">{REMARK}</div></div>
         <div id="usercomments">{REMARK * 9}</div><div id="rightsidebar">{REMARK}</div>""",
+    "unclosed icon": f'<header><svg><path d="M0"></header><article>{TITLE}{BODY}</article>',
+    "empty comments": f"<!--><!---><article>{TITLE}<!-- x --!>{BODY}</article>",
+    "slash in a script tag": f"<article>{TITLE}<script src=/js/>var leak=1;</script>{BODY}",
+    "nested templates": f"<article>{TITLE}<template><template></template>{REMARK}</template>{BODY}",
+    "custom elements": f"""<article>{TITLE}{BODY}<user-comments class="comments">{REMARK}
+        </user-comments><amp-ad>Boats for sale, all sizes.</amp-ad></article>""",
+    "inline intruders": f"""<article>{TITLE}<span class="advert">Boats for sale.</span>"""
+    + BODY.replace("the old", '<span class="advert">Buy <span>a</span> boat.</span>the old')
+    .replace("late.", "la<span hidden>Not for readers.</span>te.")
+    .replace("the hull", '<tool-tip>the</tool-tip> <span class="term">hull</span>'),
+    "deep nesting": f"""<article>{TITLE}{BODY}{"<div>" * 600}<div class="comments">
+        {"<div>" * 9}{REMARK}""",
 }
 
 
+class PlainBlocks(HTMLParser):
+    """The blocks of a well-formed page by Python's own parser."""
+
+    UNSHOWN = ("script", "style", "title", "svg", "template", "select", "noscript")
+
+    def __init__(self, page):
+        super().__init__()
+        self.hidden, self.lines = 0, [""]
+        self.feed(page)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self.hidden += tag in self.UNSHOWN
+        self.lines += [""] * (tag in BLOCK_TAGS and not self.hidden)
+        self.handle_data(" " * (tag == "br"))
+
+    def handle_endtag(self, tag):
+        self.hidden -= tag in self.UNSHOWN
+        self.lines += [""] * (tag in BLOCK_TAGS and not self.hidden)
+
+    def handle_data(self, data):
+        self.lines[-1] += "" if self.hidden else data
+
+
 def article_text(page):
     article = page[page.index("<article>") : page.index("</article>")]
     blocks = (re.sub("<[^>]*>", "", block) for block in re.split("<p>|</h1>", article))
@@ -80,6 +120,10 @@ def labeller(spark):
         ('<div title="a > b">1<div>2</div>3</div></div></p>4', ["1", "2", "3", "4"]),
         ("<svg/>a<svg><text>b</text></svg>c<script>never closed", ["ac"]),
         pytest.param(f"a&#{'9' * 5000};b", ["a\ufffdb"], id="huge reference"),
+        pytest.param(f"a&#{'0' * 5000}233;b&#00000000;", ["aéb\ufffd"], id="padded reference"),
+        ("<svg><title/><foreignObject><p>a</p></foreignObject><text>b</text></svg>c", ["c"]),
+        ("<div><select><option>a</div>b", ["b"]),
+        ('<pre>x <span class="comment"># y</span></pre>', ["x # y"]),
         ("text<a href='cut off", ["text"]),
     ],
 )
@@ -87,6 +131,17 @@ def test_pages_are_cut_into_clean_blocks(page, blocks):
     assert [block.text for block in page_blocks(page)] == blocks
 
 
+def test_blocks_are_those_of_an_independent_parser(spark, training_dir):
+    pages = [
+        page for (page,) in rows_of(spark.read.parquet(f"{training_dir}/pages.parquet"), "html")
+    ]
+    pages += [Layout(["a&b", "<c>", *corpus.words(500, 1)], seed).page() for seed in range(300)]
+    pages += map(HAND_MADE_PAGES.get, ("nested templates", "inline intruders", "deep nesting"))
+    for page in pages:
+        lines = (" ".join(line.split()) for line in PlainBlocks(page).lines)
+        assert joined_text(page_blocks(page), repeat(True)) == "\n\n".join(filter(None, lines))
+
+
 def test_names_around_the_whole_story_are_kept_apart_from_those_of_parts():
     blocks = {block.text: block for block in page_blocks(HAND_MADE_PAGES["misleading frame"])}
     story, remark = blocks[STORY[1]].element, blocks[REMARK[3:-4]].element
@@ -133,7 +188,8 @@ def test_unseen_generated_layouts_are_labelled_well(labeller):
     pages = [Layout(corpus.words(5000, 1), seed=f"unseen {number}").page() for number in range(200)]
     right = wrong = 0
     for page, text in zip(pages, main_texts(pages, labeller), strict=True):
-        wanted = {block.text for block in page_blocks(page) if block.element.marked}
+        blocks = page_blocks(page)
+        wanted = set(joined_text(blocks, (block.element.marked for block in blocks)).split("\n\n"))
         found = set(text.split("\n\n"))
         right, wrong = right + len("".join(wanted & found)), wrong + len("".join(wanted ^ found))
     assert wrong < 0.04 * right
