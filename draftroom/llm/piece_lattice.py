@@ -1,8 +1,8 @@
 """The lattice of all ways to cut words into the pieces of a SentencePiece model.
 
-A path scores the sum of its pieces' scores: log-probabilities in a unigram model, and negated merge
-ranks in a BPE model. A character that is no piece scores 10 below the worst piece, and is spelled
-with byte pieces if the model has them, or else as the unknown piece.
+A path scores the sum of its pieces' `log_probabilities`. A character that is no piece scores 10
+below the worst piece, and is spelled with byte pieces if the model has them, or else as the unknown
+piece.
 """
 
 import heapq
@@ -23,6 +23,25 @@ _END_OF_WORD = (1 << _CODE_BITS) - 1
 _UNKNOWN_PENALTY = 10
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 
+# Estimated scores are multiples of this, so that their sums are exact in any order.
+_SCORE_STEP = 2.0**-16
+
+
+def log_probabilities(model: SentencePieceProcessor) -> np.ndarray:
+    """The score of each piece. A unigram model has these, and a BPE model has only merge ranks.
+
+    Summed ranks would make many early pieces cheaper than one later one. But merges are learned in
+    order of frequency, so by Zipf's law a piece's probability goes as one over its place among all
+    pieces. Single characters, which no merge makes, take the place of the first merge.
+    """
+    pieces = range(model.get_piece_size())
+    scores = np.array([model.get_score(piece) for piece in pieces])
+    if (scores % 1).any():
+        return scores
+    scores[[len(model.id_to_piece(piece)) == 1 for piece in pieces]] = -1
+    places = np.count_nonzero(scores == 0) + np.minimum(-scores, len(scores))
+    return np.round(-np.log(1 + places) / _SCORE_STEP) * _SCORE_STEP
+
 
 class Vocabulary:
     """A model's pieces as a trie, with spaces in place of the word mark.
@@ -38,7 +57,7 @@ class Vocabulary:
             for piece in range(size)
             if not any(is_special(piece) for is_special in special)
         }
-        scores = np.array([model.get_score(piece) for piece in range(size)])
+        scores = log_probabilities(model)
         self.unknown, self.none = size, size + 1
         self.scores = np.append(scores, [scores.min() - _UNKNOWN_PENALTY, -np.inf])
         self.longest = max(map(len, pieces))

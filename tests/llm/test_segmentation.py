@@ -2,11 +2,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from draftroom.llm.piece_lattice import log_probabilities
 from draftroom.llm.queries import best_segmentations
 from draftroom.llm.segmentation import DEFAULT_MODEL, PieceEncoder, decode_pieces, encode_n_best
 from draftroom.workspace import small_frame
@@ -24,6 +26,11 @@ def encoder():
     return PieceEncoder(Path(corpus.vocabulary_path(DEFAULT_MODEL)).read_bytes())
 
 
+@pytest.fixture(scope="module")
+def piece_scores(model):
+    return log_probabilities(model)
+
+
 def all_segmentations(model, text):
     if not text:
         yield ()
@@ -38,17 +45,31 @@ def all_segmentations(model, text):
     texts=st.lists(st.text("theaing .да字", max_size=10), min_size=1, max_size=4),
     n_best=st.integers(1, 12),
 )
-def test_the_n_best_are_the_best_of_all_segmentations(model, encoder, texts, n_best):
+def test_the_n_best_are_the_best_of_all_segmentations(model, piece_scores, encoder, texts, n_best):
     ((rows, (ranks, scores, ids)),) = encoder.encode(pa.array(texts), n_best)
     for row, text in enumerate(texts):
         paths = all_segmentations(model, model.normalize(text))
-        scored = {path: sum(map(model.get_score, path)) for path in paths}
+        scored = {path: piece_scores[list(path)].sum() for path in paths}
         found = [tuple(corpus.unpacked(path.as_py())) for path in ids.filter(rows == row)]
         best_scores = sorted(scored.values(), reverse=True)[:n_best]
         assert [scored[path] for path in found] == scores[rows == row].tolist() == best_scores
         assert ranks[rows == row].tolist() == list(range(len(set(found))))
 
 
+def test_the_best_segmentation_is_as_short_as_the_librarys(model, encoder, training_dir):
+    sample = pq.read_table(f"{training_dir}/documents.parquet")["text"].to_pylist()
+    english = [
+        "The international committee published its recommendations yesterday afternoon.",
+        "Nobody had expected the negotiations to continue throughout the following winter.",
+        "She walked along the river, thinking about what her grandmother had told her.",
+        "Measurements of temperature and pressure were recorded every fifteen minutes.",
+    ]
+    for texts in (sample, english):
+        best = [ids for _, (_, _, ids) in encoder.encode(pa.array(texts), 1)]
+        n_pieces = sum(len(path) // 4 for ids in best for path in ids.to_pylist())
+        assert n_pieces == pytest.approx(sum(map(len, model.encode(texts))), rel=0.02)
+
+
 def test_every_segmentation_of_odd_texts_decodes_to_its_text(spark, model):
     texts = [*corpus.ODD_TEXTS, "one", "𒀀 a\n", "a" * 20_000, " " * 500, corpus.prose(50_000, 1)]
     texts.append("the " + "漢字。" * 300_000)
