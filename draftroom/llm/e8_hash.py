@@ -7,6 +7,7 @@ there are probed too.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -17,6 +18,7 @@ from draftroom.llm.batches import scramble
 _BLOCK = 8
 _MOST_BLOCKS = 6
 _SIMULATED_PAIRS = 2000
+_COSINE_STEPS = 1000
 _BLOCKS_AT_ONCE = 4096
 
 # The 240 shortest lattice vectors. Each leads through one wall of a cell to a neighbouring one.
@@ -51,18 +53,31 @@ class LatticeHash:
 
     @classmethod
     def tuned(
-        cls, n_vectors: int, threshold: float, recall: float, occupancy: int = 256, probes: int = 4
+        cls,
+        n_vectors: int,
+        threshold: float,
+        recall: float,
+        background: Sequence[float] = (0.0,),
+        occupancy: int = 256,
+        probes: int = 4,
     ) -> "LatticeHash":
         """The fewest tables in which a pair at cosine `threshold` meets with probability `recall`.
 
         Cells are sized so that each vector shares its home with about `occupancy` unrelated ones.
-        Projected differences are Gaussian whatever the data, so no vector needs to be looked at.
+        Projected differences are Gaussian whatever the data, so recall holds for any `background`.
+
+        Args:
+            background: Cosines of unrelated pairs. Most embeddings share a direction, and would
+                crowd into a few of the cells that suit orthogonal ones.
         """
-        n_cells = max(2.0, n_vectors / occupancy)
+        counts, edges = np.histogram(background, _COSINE_STEPS, (-1, 1))
+        distances = np.sqrt(2 - edges[:-1] - edges[1:])
+        spreads = np.geomspace(0.01, 1000, 800)
+        in_one_block = _sharing_rates(np.outer(spreads, distances))
         choices = []
         for blocks in range(1, _MOST_BLOCKS + 1):
-            # Orthogonal vectors share a block's point about once in (4 pi spread**2 + 0.9) ** 4.
-            spread = math.sqrt((n_cells ** (1 / (4 * blocks)) - 0.9) / (4 * math.pi))
+            sharing = np.average(in_one_block**blocks, axis=1, weights=counts)
+            spread = spreads[sharing > min(0.5, occupancy / max(1, n_vectors))].max(initial=0.01)
             miss = _miss_rate(blocks, spread * math.sqrt(2 - 2 * threshold), probes)
             choices.append(cls(math.ceil(math.log(1 - recall, miss)), blocks, spread, probes))
         return min(choices, key=lambda choice: choice.tables)
@@ -110,6 +125,15 @@ def _nearest_walls(residuals: np.ndarray, count: int) -> np.ndarray:
     return np.argpartition(-closeness, count, axis=-1)[..., :count]
 
 
+def _sharing_rates(deviations: np.ndarray) -> np.ndarray:
+    """How often two points at a Gaussian offset decode to the same lattice point.
+
+    The first expression is a fit to simulations, and the second the limit for distant points.
+    """
+    near = np.exp(-4.4 * deviations - 6.3 * deviations**2)
+    return np.where(deviations < 0.55, near, (2 * math.pi * deviations**2 + 0.95) ** -4.0)
+
+
 def _miss_rate(blocks: int, deviation: float, probes: int) -> float:
     """How often a point neither shares nor probes the cell of one at a Gaussian offset from it."""
     random = np.random.default_rng(blocks)

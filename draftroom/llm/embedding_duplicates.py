@@ -31,6 +31,9 @@ _SIGN_BITS = 64 * len(_SIGN_COLUMNS)
 # The chance that the sign bits make a pair right at the threshold look distant.
 _SIGN_ERROR = 1e-6
 
+# So many vectors are looked at to size the cells. They decide the cost of a search, not its recall.
+_SAMPLED_VECTORS = 1000
+
 
 def find_similar_embeddings(
     embeddings: DataFrame,
@@ -47,7 +50,8 @@ def find_similar_embeddings(
     found with probability `recall`, and a closer one more surely. Vectors that are null, empty or
     zero, or that hold a null or non-finite component, are linked with nothing, and so are vectors
     of different lengths. Rows that share an id count as one, with the vector of the lowest hash;
-    rows without an id make one unlinked row, which is kept. Other columns are ignored.
+    rows without an id make one unlinked row, which is kept. Other columns are ignored, and no rows
+    give no rows.
 
     Args:
         block_size: About how many members of a cell a task compares with as many others at once.
@@ -61,7 +65,7 @@ def find_similar_embeddings(
         members = keep(_with_equal_vectors(rows))
         firsts = members.where("vec_id = node")
         vectors = rows.join(firsts, ["vec_id", "content"]).dropDuplicates(["vec_id", "content"])
-        lattice = LatticeHash.tuned(firsts.count(), threshold, recall)
+        lattice = LatticeHash.tuned(firsts.count(), threshold, recall, _background(rows, threshold))
         hashed = keep(_hashed(vectors.select("node", "copies", "vector"), lattice))
 
         visit = partial(_visit_tiles, lattice=lattice, block_size=block_size, keep=keep)
@@ -97,6 +101,19 @@ def _with_equal_vectors(rows: DataFrame) -> DataFrame:
     return lookup(ids, equal, ["content"])
 
 
+def _background(rows: DataFrame, threshold: float) -> np.ndarray:
+    """The cosines below `threshold` in a sample of the vectors of its most common length."""
+    drawn = rows.where(F.size("vector") > 0).orderBy(F.xxhash64("vec_id"), "vector")
+    sample = drawn.select("vec_id", "vector").limit(_SAMPLED_VECTORS).where(_is_linkable())
+    batches = sample.toArrow().combine_chunks().to_batches()
+    if not batches or not len(batches[0]):
+        return np.zeros(1)
+    lengths = pc.list_value_length(batches[0]["vector"])
+    unit = _unit_vectors(batches[0].filter(pc.equal(lengths, pc.mode(lengths)[0]["mode"])))
+    cosines = (unit @ unit.T)[np.triu_indices(len(unit), 1)]
+    return np.append(cosines[cosines < threshold], 0)
+
+
 def _hashed(vectors: DataFrame, lattice: LatticeHash) -> DataFrame:
     """Add each vector's `cells`, table by table, and its sign bits."""
 

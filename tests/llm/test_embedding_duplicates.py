@@ -40,6 +40,42 @@ def test_tuned_tables_reach_their_recall_at_the_threshold(n_vectors):
     assert (homes == np.roll(homes, 1, axis=0)).mean() <= 3 * 256 / n_vectors + 0.001
 
 
+def sharing_a_direction(count, rng):
+    """Vectors of which any two have a cosine of about 0.75."""
+    return at_cosine(np.tile(unit(np.ones((1, 64))), (count, 1)), math.sqrt(0.75), rng)
+
+
+@pytest.mark.parametrize(("n_vectors", "most_rows"), [(10**6, 400), (10**8, 1500)])
+def test_cells_stay_small_for_vectors_that_share_a_direction(n_vectors, most_rows):
+    rng = np.random.default_rng(4)
+    vectors = sharing_a_direction(1500, rng)
+    background = (vectors @ vectors.T)[np.triu_indices(500, 1)]
+    lattice = LatticeHash.tuned(n_vectors, 0.95, 0.99, background)
+    cells, homes = lattice.cells(vectors), lattice.cells(at_cosine(vectors, 0.95, rng))[..., :1]
+    assert (cells == homes).any(axis=(1, 2)).mean() >= 0.97
+    sizes = np.unique(cells, return_counts=True)[1]
+    fellows = (sizes * (sizes - 1)).sum() / cells.size * n_vectors / len(vectors)
+    # A vector is shuffled once per cell, and in a crowded cell once per block of its fellows.
+    assert cells[0].size * (1 + fellows / 1024) < most_rows
+
+
+def test_a_search_sizes_its_cells_by_the_vectors(spark, monkeypatch):
+    rng, tuned, backgrounds = np.random.default_rng(5), LatticeHash.tuned, []
+    monkeypatch.setattr(LatticeHash, "tuned", lambda *of: backgrounds.append(of[3]) or tuned(*of))
+    vectors = sharing_a_direction(3000, rng)
+    vectors = np.vstack([vectors, at_cosine(vectors[:500], 0.951, rng)])
+    found = find_similar_embeddings(small_frame(spark, enumerate(vectors.tolist()), SCHEMA))
+    assert np.mean(backgrounds) == pytest.approx(0.75, abs=0.01)
+    assert 495 <= found.where("NOT kept").count() <= 500
+
+
+def test_a_pair_exactly_at_the_threshold_is_linked(spark):
+    rows = [(1, [1.0, 0.0, 0.0, 0.0]), (2, [1.0, 1.0, 1.0, 1.0])]
+    for threshold, n_links in ((0.5, 1), (math.nextafter(0.5, 1), 0)):
+        found = find_similar_embeddings(small_frame(spark, rows, SCHEMA), threshold=threshold)
+        assert rows_of(found, "n_links") == [(n_links,)] * 2
+
+
 def test_links_and_groups_equal_those_of_comparing_all_pairs(spark):
     rng = np.random.default_rng(3)
     others = unit(rng.normal(size=(600, 32)))
