@@ -68,6 +68,13 @@ _CUES = (
 _WORD = "(?:[A-Z]?[a-z]{1,20}|[A-Z]{1,20})"
 _BARE_WORDS = re.compile(rf"""(?<!["'`]){_WORD}(?:[-_./]{_WORD})*[.!#$%*]*""")
 
+# A sensitive word that leads up to a value, with no end of a sentence between them.
+_SENSITIVE_LEAD = re.compile(
+    rf"(?i:(?:{_SENSITIVE_NAMES})(?:word|wd|phrase|ential|nature|ori[sz]ation)?s?)(?![a-z])"
+    r"(?:[^.!?]|[.!?](?!\s))*\Z"
+)
+_CONTEXT_LENGTH = 48
+
 _OUTCOME = (
     "secrets array<struct<kind string, start long, end long, novelty double>>, redacted string"
 )
@@ -84,6 +91,7 @@ def scan_secrets(
     documents: DataFrame,
     *,
     marker: str | None = None,
+    redact_bare_hex: bool = True,
     min_length: int = 12,
     min_novelty: float = 0.88,
     identifiers: Iterable[str] = IDENTIFIER_WORDS,
@@ -96,10 +104,12 @@ def scan_secrets(
     none of them covers is reported as `novel` if it has `min_length` and `min_novelty`.
 
     A null or empty text has no findings and stays as it is. Every row is scanned on its own and
-    keeps its columns, except one named `secrets`. Nothing is shuffled.
+    keeps its columns, except one named `secrets`. No rows give no rows, and nothing is shuffled.
 
     Args:
         marker: If given, it replaces each finding in the text. Findings that overlap share one.
+        redact_bare_hex: Whether that goes for `hex` findings without a sensitive word shortly
+            before them too. Those are often harmless, such as a commit id or the digits of pi.
         identifiers: Words that make up harmless names. Add those of your own code base.
     """
     arguments = (list(identifiers), min_length, min_novelty)
@@ -107,8 +117,9 @@ def scan_secrets(
 
     def examine(text: str) -> tuple[list[Finding], str | None]:
         findings = scanner().findings(text)
-        changes = findings and marker is not None
-        return findings, _redacted(text, findings, marker) if changes else None
+        going = [found for found in findings if redact_bare_hex or not _is_bare_hex(text, found)]
+        changes = going and marker is not None
+        return findings, _redacted(text, going, marker) if changes else None
 
     @F.arrow_udf(_OUTCOME)
     def scan(texts: pa.Array) -> pa.Array:
@@ -154,6 +165,11 @@ class SecretScanner:
         return found
 
 
+def _is_bare_hex(text: str, finding: Finding) -> bool:
+    before = max(0, finding.start - _CONTEXT_LENGTH), finding.start
+    return finding.kind == "hex" and not _SENSITIVE_LEAD.search(text, *before)
+
+
 def _redacted(text: str, findings: list[Finding], marker: str) -> str:
     parts, done = [], 0
     for finding in findings:
