@@ -57,7 +57,8 @@ def compare_versions(
     the width, as often as it takes, so the changes are always complete.
 
     A null text counts as empty, and two texts without paragraphs have likeness 1. Every row is
-    compared on its own and keeps its columns, except any named like the new ones.
+    compared on its own and keeps its columns, except any named like the new ones. No rows give no
+    rows.
     """
 
     def sketch(text: Column) -> Column:

@@ -16,8 +16,7 @@ def prefer_small_batches(spark: SparkSession) -> None:
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read `documents`, `pages` or `embeddings` from a data folder, and `prefer_small_batches`."""
-    prefer_small_batches(spark)
+    """Read `documents`, `pages`, `embeddings` or `conversations` from a data folder."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

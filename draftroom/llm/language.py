@@ -78,7 +78,8 @@ def identify_language(
     The score is 1 if each of them has its place in the language's profile, and 0 if none is in it.
     A text that is null or has no letter is `und` with score 0, and so is every text if there are no
     profiles. Equal distances go to the first language by name. Every row is judged by its text
-    alone and keeps its columns, except any named like the two new ones. Nothing is shuffled.
+    alone and keeps its columns, except any named like the two new ones. No rows give no rows, and
+    nothing is shuffled.
     """
     ranked = {lang: list(grams) for lang, grams in profiles.items()}
     classifier = per_worker(documents.sparkSession, _Classifier, ranked, text_grams)

@@ -37,7 +37,7 @@ def cut_into_pieces(
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`;
     other columns are left out. A null or empty text is one piece that holds only `end_id`. Every
-    row is encoded, also if its id is null or repeated.
+    row is encoded, also if its id is null or repeated, and no rows give no pieces.
     """
     spark = documents.sparkSession
     encoder = TokenEncoder.for_tasks(spark, read_vocabulary(spark, tokenizer, DEFAULT_TOKENIZER))
@@ -69,7 +69,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
     Sequences are numbered from 0 and filled without gaps. Other columns are kept, and those named
     like the two new ones are replaced. Pieces of equal length take their slots in order of `doc_id`
     and `piece`, so the packing does not depend on partitioning. Repeated rows each get a place. A
-    piece whose length is null or 0 needs none and gets nulls; one above `capacity` is an error.
+    piece whose length is null or 0 needs none and gets nulls; one above `capacity` is an error. No
+    pieces give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     row = unused_name(pieces, "_row")

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftroom.llm.bilstm import Weights
 from draftroom.llm.byte_pairs import encode_texts
 from draftroom.llm.clustering import cluster_embeddings
 from draftroom.llm.embedding_duplicates import find_similar_embeddings
 from draftroom.llm.extraction import extract_main_text, train_labeller
-from draftroom.llm.frames import read_corpus_table
+from draftroom.llm.frames import prefer_small_batches, read_corpus_table
 from draftroom.llm.language import identify_language, learn_profiles
 from draftroom.llm.near_duplicates import find_near_duplicates
 from draftroom.llm.packing import cut_into_pieces, pack_pieces
@@ -20,34 +21,36 @@ from draftroom.workspace import new_folder
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with its ids' CRC-32."""
-    pieces = cut_into_pieces(read_corpus_table(spark, data_dir, "documents"))
+    pieces = cut_into_pieces(_start_job(spark, data_dir, "documents"))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page, by a labeller that is first trained for these pages."""
-    pages = read_corpus_table(spark, data_dir, "pages")
-    extracted = extract_main_text(pages, train_labeller(pages))
+def page_main_texts(
+    spark: SparkSession, data_dir: str, labeller: Weights | None = None
+) -> DataFrame:
+    """The main text of every page, by a saved labeller or one that is trained for these pages."""
+    pages = _start_job(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, labeller or train_labeller(pages))
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def token_file_contents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write all documents as token files, and report each one's place and CRC-32 from the files."""
     target = target or new_folder(spark, "token-files")
-    write_token_files(read_corpus_table(spark, data_dir, "documents"), target, end_id=1)
+    write_token_files(_start_job(spark, data_dir, "documents"), target, end_id=1)
     return read_token_files(spark, target).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's four best SentencePiece segmentations, and whether each decodes to it."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = _start_job(spark, data_dir, "documents")
     encoded = encode_n_best(documents.select("doc_id", "text"), verify=True)
     return encoded.withColumn("n_pieces", F.expr("length(ids) DIV 4"))
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's number of others at cosine 0.95 or more, and the group that these form."""
-    return find_similar_embeddings(read_corpus_table(spark, data_dir, "embeddings"))
+    return find_similar_embeddings(_start_job(spark, data_dir, "embeddings"))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +63,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
         return F.array_join(spans, ",")
 
-    return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    return scan_secrets(_start_job(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
@@ -72,7 +75,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write all pages to a web archive, and report each one's record as it is read back."""
     target = target or new_folder(spark, "archive")
-    write_archive(read_corpus_table(spark, data_dir, "pages"), target)
+    write_archive(_start_job(spark, data_dir, "pages"), target)
     return read_archive(spark, target).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"
     )
@@ -81,19 +84,19 @@ def archived_pages(spark: SparkSession, data_dir: str, target: str | None = None
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by profiles that a fifth of the documents are held out of."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    documents = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    documents = _start_job(spark, data_dir, "documents").withColumn("held_out", held_out)
     identified = identify_language(documents, learn_profiles(documents.where("NOT held_out")))
     return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 0.8 over shingles of four words."""
-    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"), shingle_words=4)
+    return find_near_duplicates(_start_job(spark, data_dir, "documents"), shingle_words=4)
 
 
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's place among 16 clusters after three iterations, and how tight they are."""
-    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    embeddings = _start_job(spark, data_dir, "embeddings")
     found = cluster_embeddings(embeddings, dimensions=64, k=16, iterations=3)
     clusters = found.clusters.select(
         "cluster",
@@ -107,7 +110,13 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, and digests of their ids and of what they decode to."""
-    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = _start_job(spark, data_dir, "documents").select("doc_id", "text")
     return encode_texts(documents, decode=True).selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
+
+
+def _start_job(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Set the session up for long texts, and read the job's table."""
+    prefer_small_batches(spark)
+    return read_corpus_table(spark, data_dir, table)

@@ -1,4 +1,5 @@
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -82,3 +83,13 @@ def test_held_out_documents_are_identified(spark, training_dir):
     held_out = found[found.held_out]
     assert len(held_out) > 100 and (held_out.lang_pred == held_out.lang).mean() >= 0.98
     assert found.score.between(0, 1).all()
+
+
+def test_held_out_labels_never_reach_the_profiles(spark, tmp_path):
+    held_out = {n: zlib.crc32(str(n).encode()) % 5 == 0 for n in range(-20, 80)}
+    texts = {True: ("ru", "совсем другой язык"), False: ("en", "quite another language")}
+    rows = [(n, *texts[held]) for n, held in held_out.items()]
+    table = small_frame(spark, rows, "doc_id long, lang string, text string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows_of(document_languages(spark, str(tmp_path)), "doc_id", "held_out", "lang_pred")
+    assert found == [(n, held, "en") for n, held in held_out.items()] and any(held_out.values())

@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import io
+import random
 
 import pytest
 import zstandard
@@ -119,3 +120,16 @@ def test_the_sample_pages_read_back_with_their_digests(spark, sample_dir):
     pages = rows_of(spark.read.parquet(f"{sample_dir}/pages.parquet"), "page_id", "html")
     found = rows_of(archived_pages(spark, sample_dir), "page_id", "payload_digest")
     assert found == [(page_id, digest(html)) for page_id, html in pages]
+
+
+def test_revisits_are_those_of_comparing_all_payloads(spark, tmp_path):
+    bodies = [None, "", " ", *(f"<p>{corpus.prose(9, seed)}é</p>" for seed in range(60))]
+    generator = random.Random(1)
+    pages = [(n, None, generator.choice(bodies)) for n in generator.sample(range(-99, 999), 200)]
+    small_frame(spark, pages, SCHEMA).repartition(4).write.parquet(str(tmp_path / "pages.parquet"))
+    expected = []
+    for page_id, _, html in sorted(pages):
+        last = max(other for other, _, same in pages if (same or "") == (html or ""))
+        record = ("response", None) if last == page_id else ("revisit", last)
+        expected.append((page_id, len((html or "").encode()), digest(html), *record))
+    assert rows_of(archived_pages(spark, str(tmp_path)).drop("record_id")) == expected
