@@ -145,30 +145,32 @@ class Database:
 
         A task may die after its commit, and Spark then runs it again. So the first row of each part
         enters the part's number in a ledger column, where it is committed together with the rows.
-        The column is unique, and the database refuses a second attempt at its first row. The
-        ledger, not the outcome of a job, then says which parts are still to be loaded.
+        The column is unique, so the database refuses a second attempt at its first row. A part
+        whose job failed is loaded again only if it is not in the ledger.
         """
-        ledger, files, failures = self._quoted(_LEDGER), parts.inputFiles(), {}
+        ledger, files = self._quoted(_LEDGER), parts.inputFiles()
         self._insert(parts.limit(0).withColumn(_LEDGER, F.lit(None).cast("int")), staging)
         self._execute(f"ALTER TABLE {staging} ADD UNIQUE ({ledger})")
 
-        def load_part(part: int) -> None:
+        def load_part(part: int) -> Exception | None:
             rows = self.spark.read.schema(parts.schema).parquet(unquote(files[part]))
             entry = F.when(F.col("_metadata.row_index") == 0, part)
             try:
                 self._insert(rows.withColumn(_LEDGER, entry).coalesce(1), staging)
             except (PySparkException, Py4JJavaError) as error:
-                failures[part] = error
+                return error
+            return None
 
-        missing = set(range(len(files))) if not parts.isEmpty() else set()
+        missing = range(len(files))
         for _ in range(_LOAD_ATTEMPTS):
-            loads = (partial(load_part, part) for part in sorted(missing))
-            concurrently(self.spark, *loads, at_once=self.connections)
-            missing -= set(self._numbers(f"SELECT {ledger} FROM {staging} WHERE {ledger} >= 0"))
+            loads = (partial(load_part, part) for part in missing)
+            errors = dict(zip(missing, concurrently(self.spark, *loads, at_once=self.connections)))
+            entered = set(self._numbers(f"SELECT {ledger} FROM {staging} WHERE {ledger} >= 0"))
+            missing = [part for part, error in errors.items() if error and part not in entered]
             if not missing:
                 self._execute(f"ALTER TABLE {staging} DROP COLUMN {ledger}")
                 return
-        raise failures[min(missing)]
+        raise errors[missing[0]]
 
     def _insert(self, rows: DataFrame, table: str) -> None:
         writer = rows.write.options(batchsize=5_000, isolationLevel="READ_COMMITTED")

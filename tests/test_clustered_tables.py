@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from draftroom.plans import careers, prospects, updates
 from draftroom.plans.careers_sql import CAREER_TOTALS
 from draftroom.plans.updates_sql import RETESTED_MEASUREMENTS
@@ -33,15 +35,16 @@ def assert_stored_rows_stay_in_place(plan):
     assert n_stored
 
 
-def test_folding_a_season_does_not_shuffle_the_totals(spark, sample_dir, tmp_path):
+@pytest.mark.parametrize("partitions", [5, 8])
+def test_folding_a_season_does_not_shuffle_the_totals(spark, sample_dir, tmp_path, partitions):
     games, path = read_table(spark, sample_dir, "player_game_stats"), str(tmp_path / "all years")
-    early = ClusteredTable(spark, path, ["player_code"], partitions=5)
+    early = ClusteredTable(spark, path, ["player_code"], partitions=partitions)
     early.replace(careers.career_totals(games.where("year < 2012")), marks=range(2005, 2012))
     totals = Watched(spark, path, ["player_code"])
     folded = careers.fold_seasons(games, totals)
     assert_stored_rows_stay_in_place(totals.plan)
     assert_same_rows(folded.toArrow(), run_sql(CAREER_TOTALS, sample_dir))
-    assert len(folded.inputFiles()) == 5 and spark.catalog.listTables() == []
+    assert len(folded.inputFiles()) == partitions and spark.catalog.listTables() == []
 
 
 def test_patching_and_reading_do_not_shuffle_the_stored_rows(spark, sample_dir, tmp_path):
