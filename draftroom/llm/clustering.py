@@ -125,18 +125,19 @@ def _first_centroids(points: DataFrame, k: int, seed: int) -> np.ndarray:
 
 def _assign(state: DataFrame, centroids: Centroids, schema: str) -> DataFrame:
     """Each point at its nearest centroid, in the columns of `_STATE` or of `_ASSIGNED`."""
-    shared = state.sparkSession.sparkContext.broadcast(centroids)
+    # Only plain data can be broadcast to executors that have no copy of this package.
+    shared = state.sparkSession.sparkContext.broadcast(vars(centroids))
     n_groups = centroids.groups_moved.shape[1]
     widest = max(math.ceil(len(centroids.points) / n_groups), centroids.points.shape[1], n_groups)
     stride = max(1, _DISTANCES_AT_ONCE // widest)
 
     def assign(rows: pa.RecordBatch) -> dict:
-        points = from_lists(rows["point"]).astype(np.int64)
+        points, current = from_lists(rows["point"]).astype(np.int64), Centroids(**shared.value)
         bounds = from_binary(rows["bounds"], bounds_type(n_groups))[0].copy()
-        measured = rows["measured"].to_numpy() + shared.value.assign(points, bounds).astype("i8")
+        measured = rows["measured"].to_numpy() + current.assign(points, bounds).astype("i8")
         cluster = bounds["cluster"].copy()
         if schema == _ASSIGNED:
-            own = {"cluster": cluster, "distance": shared.value.squared_distances(points, cluster)}
+            own = {"cluster": cluster, "distance": current.squared_distances(points, cluster)}
         else:
             packed = to_binary(bounds.view(np.uint8), np.arange(len(rows) + 1) * bounds.itemsize)
             own = {"point": rows["point"], "bounds": packed, "cluster": cluster}
