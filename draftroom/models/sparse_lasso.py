@@ -20,7 +20,7 @@ from draftroom.operators.vocabulary import sparse_vector
 from draftroom.workspace import materialized, small_frame
 
 # An indicator is given to the solver once its pull is this share of what a weight takes.
-_NEAR = 0.5
+_NEAR = 0.8
 
 
 @dataclass(frozen=True)
