@@ -8,8 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from draftroom.models.predictors import Classifier, Regressor
 from draftroom.models.training import TrainingSet
+from draftroom.session import heap_per_task_mb
 from draftroom.workspace import small_frame
 
+# A task holds its split statistics several times over while it shuffles and merges them.
+_HEAP_SHARE = 1 / 6
+_MOST_TASK_MEMORY_MB = 512
+
+# This fits even where eight tasks share Spark's default heap.
+_CLASSIFIER_MEMORY_MB = 20
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -21,30 +29,36 @@ class ForestSettings:
         leaf_size: The fewest training rows in a leaf.
         task_memory_mb: A task's room for split statistics. The more nodes fit in it, the fewer
             passes over the rows it takes. MLlib draws a node's features in the order in which it
-            visits nodes, so this is part of what a seed gives, and never follows the heap. A task
-            holds a few times as much while it merges statistics.
+            visits nodes, so for a classifier this is part of what a seed gives, and its default is
+            the same on every machine.
     """
 
     max_depth: int = 10
     leaf_size: int = 5
     trees: int = 100
-    task_memory_mb: int = 64
+    task_memory_mb: int | None = None
 
-    def parameters(self) -> dict:
+    def parameters(self, usual_memory_mb: int) -> dict:
         """The settings under MLlib's names."""
         return {
             "numTrees": self.trees,
             "maxDepth": self.max_depth,
             "minInstancesPerNode": self.leaf_size,
-            "maxMemoryInMB": self.task_memory_mb,
+            "maxMemoryInMB": self.task_memory_mb or usual_memory_mb,
         }
 
 
 def fit_forest_regressor(
     training: TrainingSet, settings: ForestSettings = ForestSettings(), seed: int = 30
 ) -> Regressor:
-    """A forest whose nodes may each split on any feature."""
-    forest = RandomForestRegressor(**settings.parameters(), seed=seed)
+    """A forest whose nodes may each split on any feature.
+
+    As no features are drawn, memory cannot change this model, so by default it takes what the heap
+    affords.
+    """
+    affordable = 1 + int(heap_per_task_mb(training.rows.sparkSession) * _HEAP_SHARE)
+    parameters = settings.parameters(min(affordable, _MOST_TASK_MEMORY_MB))
+    forest = RandomForestRegressor(**parameters, seed=seed)
     return Regressor.fit(forest.setFeatureSubsetStrategy("all"), training)
 
 
@@ -52,7 +66,7 @@ def fit_forest_classifier(
     training: TrainingSet, settings: ForestSettings = ForestSettings(), seed: int = 30
 ) -> Classifier:
     """A forest whose nodes each choose among the square root of the number of features."""
-    forest = RandomForestClassifier(**settings.parameters(), seed=seed)
+    forest = RandomForestClassifier(**settings.parameters(_CLASSIFIER_MEMORY_MB), seed=seed)
     return Classifier.fit(forest.setFeatureSubsetStrategy("sqrt"), training)
 
 
