@@ -32,6 +32,8 @@ def table_names(db):
     [
         ["bigint(exp(id / 100)) * 1000 + id AS skewed"],
         ["concat('http://example.invalid/players/', md5(string(id))) AS url"],
+        ["concat('O', chr(39), md5(string(id))) AS surname"],
+        ["concat('C:', chr(92), id) AS path", "md5(string(id)) AS digest"],
         ["date_add(DATE '2005-01-01', int(id)) AS day"],
         ["timestamp_millis(id * 1001) AS moment"],
         ["CAST(id / 7000 AS decimal(12, 9)) AS exact"],
