@@ -48,7 +48,7 @@ def read_csv(
     Headers are cleaned by `clean_names`. Empty fields, 'NA' and NaN become null; other text is kept
     as it is. The job fails on a file with another header, a record with too few or too many fields,
     text in a number column, or text after the quote that closes a field. A quote in a field that
-    does not begin with one is data.
+    does not begin with one is data. Quoted fields may span lines, also in the header.
 
     Args:
         schema: The columns to return, found by name; others are ignored. Without it all columns are
@@ -63,12 +63,20 @@ def read_csv(
     first = lines.where(f"_metadata.file_block_start = 0 AND {_HAS_TEXT}").head()
     if first is None:
         raise ValueError(f"{path} has no header line")
-    names = _names_in(first.value)
+    if plain := _lines_are_records(lines, first.value):
+        header, records = first.value, lines.where(_HAS_TEXT).where(F.col("value") != first.value)
+    else:
+        header, records = _split_off_header(_put_together(with_file_position(lines, "line")))
+    names = _names_in(header)
     require_columns([*names, *optional, position], schema or (), path)
 
     numbering = [position] if position and position not in names else []
+    if numbering and plain:
+        records = with_file_position(records, "position")
+    elif numbering:
+        records = with_position(records, ["line"], "position")
     types = {name: (schema or {}).get(name, "string") for name in names}
-    records = _records(lines, first.value, bool(numbering))
+    records = records.withColumn("value", F.rtrim("value", F.lit("\r")))
     records = parse_records(records, types, [F.col("position").alias(name) for name in numbering])
     if schema is None:
         schema = _infer_types(records, names)
@@ -79,17 +87,6 @@ def _names_in(header: str) -> list[str]:
     return clean_names(next(csv.reader([header])))
 
 
-def _records(lines: DataFrame, header: str, numbered: bool) -> DataFrame:
-    """Each record's text as `value` and, if they are to be `numbered`, its `position`."""
-    if _lines_are_records(lines, header):
-        records = lines.where(_HAS_TEXT).where(F.col("value") != header)
-        records = with_file_position(records, "position") if numbered else records
-    else:
-        records = _put_together(with_file_position(lines, "line"), header)
-        records = with_position(records, ["line"], "position") if numbered else records
-    return records.withColumn("value", F.rtrim("value", F.lit("\r")))
-
-
 def _lines_are_records(lines: DataFrame, header: str) -> bool:
     """Whether no field spans lines, and `header` is the first line of each file and no other."""
     place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
@@ -103,19 +100,20 @@ def _lines_are_records(lines: DataFrame, header: str) -> bool:
     return marked.groupBy("file").agg(F.expr(plain)).where("NOT plain").isEmpty()
 
 
-def _checked_headers(lines: DataFrame, header: str) -> DataFrame:
-    """The `line` of each file's header. Fails on other column names."""
-    files = lines.where(_HAS_TEXT).groupBy("file")
-    found = files.agg(F.min("line"), F.min_by("value", "line")).collect()
-    for file, _, own_header in found:
+def _split_off_header(records: DataFrame) -> tuple[str, DataFrame]:
+    """The first file's header, and the records that are none. Fails on other column names."""
+    found = records.groupBy("file").agg(F.min("line").alias("line"), F.min_by("value", "line"))
+    firsts = sorted(found.collect(), key=lambda first: first.line)
+    *_, header = firsts[0]
+    for file, _, own_header in firsts:
         if _names_in(own_header) != _names_in(header):
             raise ValueError(f"the header of {file} differs from {header!r}")
-    return small_frame(lines.sparkSession, [(line,) for _, line, _ in found], "line bigint")
+    lines = small_frame(records.sparkSession, [(first.line,) for first in firsts], "line bigint")
+    return header, records.join(lines, "line", "left_anti").drop("file")
 
 
-def _put_together(lines: DataFrame, header: str) -> DataFrame:
-    """The records of numbered lines, each with the number of its first `line`."""
-    headers = _checked_headers(lines, header)
+def _put_together(lines: DataFrame) -> DataFrame:
+    """The records of numbered lines, each with its `file` and the number of its first `line`."""
     turns = with_position(turning_lines(lines), ["line"], "turn")
     spans = turns.groupBy(F.expr("turn DIV 2")).agg(
         F.min("line").alias("opening"), F.max("line").alias("closing")
@@ -123,10 +121,10 @@ def _put_together(lines: DataFrame, header: str) -> DataFrame:
     parts = materialize(spans.selectExpr("opening", "explode(sequence(opening, closing)) AS line"))
     joined = F.expr(r"listagg(value, '\n') WITHIN GROUP (ORDER BY line)")
     whole = lines.join(parts, "line").groupBy("opening").agg(joined)
-    blanked = parts.where("line > opening").select("line").union(headers).selectExpr("line", "''")
+    blanked = parts.where("line > opening").selectExpr("line", "''")
     changes = materialize(whole.union(blanked).toDF("line", "changed"))
     changed = lines.join(changes, "line", "left")
-    return changed.selectExpr("line", "coalesce(changed, value) AS value").where(_HAS_TEXT)
+    return changed.selectExpr("file", "line", "coalesce(changed, value) AS value").where(_HAS_TEXT)
 
 
 def _infer_types(records: DataFrame, names: list[str]) -> Schema:

@@ -40,6 +40,22 @@ def test_files_are_read_in_parallel_as_python_reads_them(spark, tmp_path, monkey
     assert found == [(place, *record) for place, record in enumerate(expected)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_header_may_span_lines(spark, tmp_path, line_end):
+    def write(name, text):
+        (tmp_path / name).write_bytes(text.replace("\n", line_end).encode())
+
+    write("1.csv", '"Full\nName",Arm ","40\n\nyards"\n"Ab\nCd",33",4.5\n')
+    write("2.csv", 'Full Name,Arm ",40 yards\nEf,31",4.75\n')
+    write("3.csv", '"Full\nName",Arm ","40\nyards"')
+    found = read_csv(spark, str(tmp_path), position="at")
+    assert found.columns == ["at", "full_name", 'arm_"', "40_yards"]
+    assert rows_of(found) == [(0, f"Ab{line_end}Cd", '33"', 4.5), (1, "Ef", '31"', 4.75)]
+    write("4.csv", '"Full\nName",Arm ","20\nyards"\nGh,30",2.5\n')
+    with pytest.raises(ValueError, match="the header of .*4.csv differs"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_bare_quotes_alone_cost_no_shuffle(spark, tmp_path):
     expected = write_random_file(tmp_path / "a.csv", 1, 2000, ['"', "6'2", ",", " "])
     found = read_csv(spark, str(tmp_path / "a.csv"), dict.fromkeys("abc", "string"))
