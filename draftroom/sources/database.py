@@ -38,10 +38,8 @@ _FEWEST_ROWS_PER_WRITER = 5_000
 # The column of a staging table in which each part of a load enters its number.
 _LEDGER = "draftroom_part"
 
-# What is collected to divide a table: about so many rows per connection, in so many columns at
-# most.
+# About so many rows per connection are collected to divide a table.
 _SAMPLED_ROWS = 1_000
-_SAMPLED_COLUMNS = 12
 
 
 @dataclass(frozen=True)
@@ -124,9 +122,7 @@ class Database:
         keys = [key for name in names if (key := comparable(self._quoted(name), kinds[name]))]
         if split_by and not keys:
             raise ValueError(f"{table} has no comparable column named {split_by}")
-        keys = keys[:_SAMPLED_COLUMNS]
-        sample = self._sample(table, keys) if keys and self.connections > 1 else []
-        return self._select(table, even_parts(keys, sample, self.connections))
+        return self._select(table, even_parts(keys, partial(self._sample, table), self.connections))
 
     def count(self, table: str) -> int:
         """The number of rows, as the database counts them."""

@@ -34,6 +34,11 @@ def table_names(db):
         ["concat('http://example.invalid/players/', md5(string(id))) AS url"],
         ["concat('O', chr(39), md5(string(id))) AS surname"],
         ["concat('C:', chr(92), id) AS path", "md5(string(id)) AS digest"],
+        ["concat_ws(chr(92), 'C:', 'scouting', 'reports', id) AS lone_path"],
+        ["concat(repeat('/section', 130), md5(string(id))) AS long_start"],
+        ["concat(repeat('🙂', 100), id) AS wide_start"],
+        ["concat(IF(id % 3 = 0, repeat('m', 300), ''), md5(string(id))) AS hot_start"],
+        ["concat(id % 2, chr(9), repeat('x', int(id % 2) * 40), id) AS two_starts"],
         ["date_add(DATE '2005-01-01', int(id)) AS day"],
         ["timestamp_millis(id * 1001) AS moment"],
         ["CAST(id / 7000 AS decimal(12, 9)) AS exact"],
@@ -50,6 +55,14 @@ def test_any_comparable_columns_give_even_parts_of_all_rows(spark, db, columns):
     assert len(sizes := part_sizes(found)) == 8 and max(sizes) < 1.15 * 3000 / 8
 
 
+@pytest.mark.parametrize("text", ["md5(string(id))", "'all the same'"])
+def test_texts_that_hide_nothing_are_sampled_once(spark, db, monkeypatch, text):
+    db.write(spark.range(900).selectExpr(f"{text} AS text"), "notes")
+    sample, asked = Database._sample, []
+    monkeypatch.setattr(Database, "_sample", lambda *given: asked.append(given) or sample(*given))
+    assert (db.read("notes").count(), len(asked)) == (900, 1)
+
+
 def test_text_that_looks_like_sql_loses_no_row(spark, db):
     # These texts are made up to break out of a literal.
     texts = F.lit(["a' OR 'x' = 'x", "b\\", "c  ", "c", "", "{d", "🙂" * 100, "￮", None])
