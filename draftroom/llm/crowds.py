@@ -9,7 +9,8 @@ A passage that many documents share comes last and reaches nobody. The shingles
 already connected pair nothing. What is left are the few pairs that could join two groups.
 
 Only a text that is made of stock passages throughout has common shingles among its rarest. Pairing
-those would take a share of all pairs, so such a text is reported as templated instead.
+those would take a share of all pairs, so such a text is reported as templated instead, for
+`set_tiles` to compare without listing pairs.
 """
 
 from typing import NamedTuple

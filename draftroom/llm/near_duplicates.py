@@ -6,8 +6,8 @@
    every group, however large.
 4. All other candidates are compared too, unless they are connected by then. Among the members of
    crowded regions, of which the forest pairs only some, `crowds` finds all pairs that could still
-   join two groups, except between two templated texts. Those are left to the forest's adaptive
-   depth, so that the work stays linear, or on request are all compared by `set_tiles`.
+   join two groups, except between two templated texts.
+5. Templated texts that are not connected yet are all compared with each other by `set_tiles`.
 
 Every link is confirmed on the full sets, which are stored only for documents with a candidate.
 """
@@ -34,7 +34,7 @@ def find_near_duplicates(
     shingle_words: int = 5,
     threshold: float = 0.8,
     forest: Forest = Forest(),
-    exhaustive: bool = False,
+    exhaustive: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -47,8 +47,8 @@ def find_near_duplicates(
     are read twice.
 
     Args:
-        exhaustive: Lose no link between templated texts either, of which the forest finds about 99
-            in 100 or more. That takes work that is quadratic in the number of such texts.
+        exhaustive: Lose no link between templated texts, with work that is quadratic in the number
+            of those that are not connected yet. Without it the forest finds about 99 in 100.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
@@ -118,7 +118,7 @@ def _confirmed_links(
     others = _open_pairs(pairs, groups).union(in_crowd).distinct()
     links = groups.union(similar(possibly_similar(others, sets, threshold), sets, threshold))
     if exhaustive:
-        return links.union(links_by_tiles(keep(matched(sets, templated, ["doc_id"])), threshold))
+        return links.union(links_by_tiles(keep(matched(crowd, templated, ["doc_id"])), threshold))
     return links
 
 

@@ -5,7 +5,7 @@ filter can spare an exact search among them from work that is quadratic. Here th
 products within tiles of bounded size, each of which returns at most one link per set.
 """
 
-import math
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,23 +15,43 @@ from pyspark.sql import functions as F
 from draftroom.llm.batches import from_binary, run_offsets, scramble
 from draftroom.llm.components import local_stars
 from draftroom.llm.shingles import as_ratio
+from draftroom.workspace import small_frame
 
 _SETS_PER_BLOCK = 1024
 _SHINGLES_PER_BLOCK = 1 << 20
 _COLUMNS_AT_ONCE = 2048
+_MOST_TASKS = 4096
+
+_STRETCHES = "group long, first long, width long"
 
 
 def links_by_tiles(sets: DataFrame, threshold: float) -> DataFrame:
-    """Links (`a`, `b`) that connect whatever all pairs of similar `sets` do."""
-    count, shingles = sets.agg(F.count("*"), F.sum("size")).first()
-    n_blocks = math.ceil(max(1, count / _SETS_PER_BLOCK, (shingles or 0) / _SHINGLES_PER_BLOCK))
-    copies = sets.selectExpr(
-        "doc_id",
-        "shingles",
-        f"pmod(xxhash64(doc_id), {n_blocks}) AS own",
+    """Links (`a`, `b`) that connect whatever all pairs of similar `sets` do.
+
+    If the sets have a `group`, its members count as connected already. A large group of near copies
+    is so compared with all other sets, but not with itself.
+    """
+    if "group" not in sets.columns:
+        sets = sets.withColumn("group", F.col("doc_id"))
+    filled = F.greatest(F.count("*") / _SETS_PER_BLOCK, F.sum("size") / _SHINGLES_PER_BLOCK)
+    groups = sets.groupBy("group").agg(F.count("*").alias("members"), filled.alias("filled"))
+    # A group that fills a block gets blocks of its own. All others, under null, are mixed.
+    apart = F.expr("IF(members > 1 AND filled >= 1, group, NULL)")
+    widths = dict(groups.groupBy(apart).agg(F.ceil(F.sum("filled"))).collect())
+    n_mixed = widths.pop(None, 0)
+    *firsts, n_blocks = accumulate(widths.values(), initial=n_mixed)
+    stretches = small_frame(sets.sparkSession, zip(widths, firsts, widths.values()), _STRETCHES)
+
+    copies = sets.join(stretches, "group", "left").selectExpr(
+        "*",
+        f"coalesce(first, 0) + pmod(xxhash64(doc_id), coalesce(width, {n_mixed})) AS own",
         f"explode(sequence(0, {n_blocks - 1})) AS other",
     )
-    tiles = copies.groupBy(F.least("own", "other"), F.greatest("own", "other"))
+    needed = copies.where("first IS NULL OR other NOT BETWEEN first AND first + width - 1")
+    tile = f"least(own, other) * {n_blocks} + greatest(own, other) AS tile"
+    # Tiles are small for the work that they take, so Spark would merge them into too few tasks.
+    tasks = min(1 + n_blocks**2 // 2, _MOST_TASKS)
+    tiles = needed.selectExpr("doc_id", "shingles", tile).repartition(tasks, "tile").groupBy("tile")
     return tiles.applyInArrow(lambda tile: _links_in(tile, threshold), "a long, b long")
 
 

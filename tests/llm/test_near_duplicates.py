@@ -130,6 +130,26 @@ def test_tiles_connect_what_comparing_all_pairs_does(spark, monkeypatch):
     assert found == true and (true[301], true[302]) == (300, 302)
 
 
+def test_by_default_no_link_between_templated_texts_is_left_to_the_forest(spark):
+    texts = templated_texts(1000)
+    found = find_near_duplicates(corpus.documents(spark, texts), forest=lsh_forest.Forest(32, 1, 1))
+    expected = corpus.plain_components(range(len(texts)), links_by_counting(texts))
+    assert dict(rows_of(found, "doc_id", "component_id")) == expected
+
+
+def test_tiles_compare_a_large_group_with_all_others_but_not_with_itself(spark, monkeypatch):
+    monkeypatch.setattr(set_tiles, "_SETS_PER_BLOCK", 50)
+    texts = templated_texts(300)
+    sets = set_table(corpus.documents(spark, texts), 5)
+    assert set_tiles.links_by_tiles(sets.withColumn("group", F.lit(0)), 0.8).isEmpty()
+
+    grouped = sets.withColumn("group", F.expr("IF(doc_id % 4 < 2, doc_id % 4, doc_id)"))
+    known, links = rows_of(grouped, "doc_id", "group"), set_tiles.links_by_tiles(grouped, 0.8)
+    assert corpus.plain_components(range(300), known + rows_of(links)) == (
+        corpus.plain_components(range(300), known + links_by_counting(texts))
+    )
+
+
 def test_candidates_grow_in_proportion_to_a_crowd(spark):
     forest, text = lsh_forest.Forest(), F.concat_ws(" ", F.lit(corpus.prose(60, 1)), "id")
     crowd = spark.range(10_000).select(F.col("id").alias("doc_id"), text.alias("text"))
