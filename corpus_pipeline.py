@@ -45,10 +45,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Five words are the operator's default: fewer would make more texts alike, and this stage drops
     them for good. Null and blank texts and rows without an id all stay. Of rows that share an id,
-    the one whose text sorts first does.
+    the one whose text sorts first does. Texts made of stock passages throughout are all compared.
     """
     prefer_small_batches(spark)
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8, exhaustive=True)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
 import pytest
 
 import corpus_pipeline
+from draftroom.llm.lsh_forest import Forest
+from draftroom.llm.near_duplicates import find_near_duplicates
 from draftroom.workspace import materialize, small_frame
 from tests.llm import corpus
+from tests.llm.test_near_duplicates import links_by_counting, templated_texts
 from tests.support import rows_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -35,6 +38,14 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark):
     ]
 
 
+def test_templated_near_copies_go_even_if_their_regions_are_crowded(spark, monkeypatch):
+    monkeypatch.setitem(find_near_duplicates.__kwdefaults__, "forest", Forest(32, 1, 1))
+    texts = templated_texts(1000)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, corpus.documents(spark, texts), "")
+    groups = corpus.plain_components(range(len(texts)), links_by_counting(texts))
+    assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == sorted(set(groups.values()))
+
+
 def test_without_any_label_only_documents_without_letters_go(spark):
     docs = as_documents(spark, [(1, "слово", None), (2, "123", None), (3, None, None)])
     assert rows_of(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [(1,)]
