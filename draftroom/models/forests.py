@@ -6,6 +6,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
+from draftroom.models.binned_forests import BinnedForest, grow_binned_forest
 from draftroom.models.predictors import Classifier, Regressor
 from draftroom.models.training import TrainingSet
 from draftroom.session import heap_per_task_mb
@@ -18,6 +19,12 @@ _MOST_TASK_MEMORY_MB = 512
 # This fits even where eight tasks share Spark's default heap.
 _CLASSIFIER_MEMORY_MB = 20
 
+# MLlib adds every row to every feature of every tree on every level, which is slow.
+_MOST_ROWS_FOR_MLLIB = 100_000
+
+# The depths up to which a task can hold the sums of a whole level of a tree.
+_BINNED_DEPTHS = range(1, 13)
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -50,12 +57,16 @@ class ForestSettings:
 
 def fit_forest_regressor(
     training: TrainingSet, settings: ForestSettings = ForestSettings(), seed: int = 30
-) -> Regressor:
+) -> Regressor | BinnedForest:
     """A forest whose nodes may each split on any feature.
 
     As no features are drawn, memory cannot change this model, so by default it takes what the heap
-    affords.
+    affords. A large table gets the same kind of forest from `binned_forests`.
     """
+    if training.size > _MOST_ROWS_FOR_MLLIB and settings.max_depth in _BINNED_DEPTHS:
+        return grow_binned_forest(
+            training, settings.trees, settings.max_depth, settings.leaf_size, seed
+        )
     affordable = 1 + int(heap_per_task_mb(training.rows.sparkSession) * _HEAP_SHARE)
     parameters = settings.parameters(min(affordable, _MOST_TASK_MEMORY_MB))
     forest = RandomForestRegressor(**parameters, seed=seed)
@@ -70,13 +81,16 @@ def fit_forest_classifier(
     return Classifier.fit(forest.setFeatureSubsetStrategy("sqrt"), training)
 
 
-def ranked_importances(spark: SparkSession, forest: Regressor | Classifier) -> DataFrame:
+def ranked_importances(
+    spark: SparkSession, forest: Regressor | Classifier | BinnedForest
+) -> DataFrame:
     """Each `feature`'s share of the impurity reduction as `importance`, and its `place` by that."""
-    shares = (
-        forest.model.featureImportances.toArray().tolist()
-        if forest.model
-        else [0.0] * len(forest.features)
-    )
+    if isinstance(forest, BinnedForest):
+        shares = forest.importances()
+    elif forest.model:
+        shares = forest.model.featureImportances.toArray().tolist()
+    else:
+        shares = [0.0] * len(forest.features)
     ranked = sorted(zip(forest.features, shares), key=lambda pair: (-pair[1], pair[0]))
     rows = [(feature, share, place) for place, (feature, share) in enumerate(ranked, start=1)]
     return small_frame(spark, rows, "feature string, importance double, place int")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from draftroom.football import MEASUREMENTS
 from draftroom.functions.wide import all_present
+from draftroom.models.binned_forests import BinnedForest
 from draftroom.models.forests import ForestSettings, fit_forest_regressor, ranked_importances
 from draftroom.models.predictors import Regressor
 from draftroom.operators.evaluation import regression_scores, with_rounded_hits
@@ -42,7 +43,7 @@ class RoundModel:
     """The forest together with the preparation that its inputs must go through."""
 
     preparation: Preparation
-    forest: Regressor
+    forest: Regressor | BinnedForest
 
     @classmethod
     def fit(
@@ -57,7 +58,9 @@ class RoundModel:
         """Save as round_model in `target`. Until that is complete, readers get the earlier one."""
         with new_version(spark, f"{target}/round_model") as folder:
             writes = [partial(self.preparation.save, folder)]
-            if self.forest.model is not None:
+            if isinstance(self.forest, BinnedForest):
+                writes.append(partial(self.forest.save, spark, f"{folder}/binned_forest"))
+            elif self.forest.model is not None:
                 writes.append(partial(self.forest.model.save, f"{folder}/forest"))
             concurrently(spark, *writes)
 
@@ -65,6 +68,8 @@ class RoundModel:
     def load(cls, spark: SparkSession, target: str) -> "RoundModel":
         folder = current_version(spark, f"{target}/round_model")
         preparation, trees = Preparation.load(spark, folder), Location(spark, f"{folder}/forest")
+        if (binned := Location(spark, f"{folder}/binned_forest")).exists():
+            return cls(preparation, BinnedForest.load(spark, binned.path))
         forest = RandomForestRegressionModel.load(trees.path) if trees.exists() else None
         return cls(preparation, Regressor(forest, preparation.features))
 
