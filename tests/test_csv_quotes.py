@@ -2,6 +2,7 @@
 
 import csv
 import random
+import re
 
 import pytest
 
@@ -101,3 +102,14 @@ def test_ingesting_replaces_the_table_of_each_file(spark, tmp_path):
     ]
     with pytest.raises(ValueError, match="heights"):
         ingest_files(spark, [str(file), "elsewhere/heights.csv.gz"], target)
+
+
+def test_wide_quoted_records_are_not_parsed_by_one_huge_generated_method(spark, tmp_path, capsys):
+    schema = {"text": "string"} | {f"n{place}": "int" for place in range(40)}
+    records = [(text, *range(40)) for text in ("plain", ",end", 'a","b', '"', "a,")]
+    path = write_csv(tmp_path / "wide.csv", schema, records, csv.QUOTE_ALL)
+    rows = read_csv(spark, path, schema)
+    assert rows_of(rows) == sorted(records)
+    rows.explain("codegen")
+    # The JVM interprets longer methods.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
