@@ -14,7 +14,7 @@ from draftroom.football import GAME_MEASURES, YARD_MEASURES
 from draftroom.operators.dedup import keep_last, top_per_group
 from draftroom.operators.joins import join_earlier_period
 from draftroom.operators.reshape import to_long
-from draftroom.operators.rollup import group_sums, running_totals
+from draftroom.operators.rollup import group_sums, running_totals, spread_by_key
 from draftroom.operators.sketches import approximate_distinct_counts
 from draftroom.operators.tiers import approximate_quartiles, tier
 from draftroom.plans.careers import with_conference
@@ -42,8 +42,9 @@ def season_totals(
     spark: SparkSession, data_dir: str, measures: Sequence[str] = GAME_MEASURES
 ) -> DataFrame:
     """The number of game rows and the sum of each measure, per player and season."""
-    games = read_table(spark, data_dir, "player_game_stats")
-    return group_sums(games, _SEASON, measures, F.count("*").alias("n_rows"))
+    games = read_table(spark, data_dir, "player_game_stats").select(*_SEASON, *measures)
+    n_rows = F.count("*").alias("n_rows")
+    return group_sums(spread_by_key(games, _SEASON), _SEASON, measures, n_rows)
 
 
 def career_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +101,8 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_career_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players who gained yards, in four tiers cut at sketched quartiles of career yards."""
-    games = read_table(spark, data_dir, "player_game_stats")
-    totals = group_sums(games, ["player_code"], YARD_MEASURES)
+    games = read_table(spark, data_dir, "player_game_stats").select("player_code", *YARD_MEASURES)
+    totals = group_sums(spread_by_key(games, ["player_code"]), ["player_code"], YARD_MEASURES)
     gainers = materialize(totals.selectExpr("player_code", _YARDS).where("yards > 0"))
     edges = approximate_quartiles(gainers, "yards") or [0, 0, 0]
     shown = (
