@@ -4,12 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftroom.football import GAME_MEASURES
-from draftroom.operators.rollup import group_sums
+from draftroom.operators.rollup import group_sums, spread_by_key
 from draftroom.plans.careers import PERSONAL_COLUMNS, SENIORITY, with_class_rank, with_conference
 from draftroom.plans.linking import NAME, comparable_results, link_results
 from draftroom.sources import schemas
 from draftroom.sources.buckets import bucketed, buckets_of, in_buckets
-from draftroom.streaming.runner import Pace, append_stream, read_arrivals, upsert_stream
+from draftroom.streaming.runner import (
+    Pace,
+    append_stream,
+    read_arrivals,
+    typical_batch,
+    upsert_stream,
+)
 from draftroom.workspace import materialized
 
 
@@ -18,6 +24,8 @@ def track_career_totals(
 ) -> DataFrame:
     """Keep career_totals at each player's latest season, number of rows and summed measures."""
     arrivals = read_arrivals(spark, games, schemas.PLAYER_GAME_STATS, pace)
+    typical = typical_batch(spark, games, schemas.PLAYER_GAME_STATS, pace)
+    arrivals = spread_by_key(arrivals, ["player_code"], like=typical)
     seen = (F.max("year").alias("year"), F.count("*").alias("n_rows"))
     totals = group_sums(arrivals, ["player_code"], GAME_MEASURES, *seen)
     table = pace.table(spark, target, "career_totals")

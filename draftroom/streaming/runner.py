@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,13 @@ def read_arrivals(spark: SparkSession, folder: str, schema: Schema, pace: Pace)
     return reader.parquet(folder)
 
 
+def typical_batch(spark: SparkSession, folder: str, schema: Schema, pace: Pace) -> DataFrame:
+    """As many of the files that are in `folder` now as one batch reads, to size its tasks by."""
+    reader = spark.read.schema(ddl(schema))
+    files = sorted(reader.parquet(folder).inputFiles())[-pace.files_per_batch :]
+    return reader.parquet(*(map(unquote, files) if files else [folder]))
+
+
 def run_batches(
     stream: DataFrame,
     table: StoredTable,

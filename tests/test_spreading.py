@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from draftroom.operators import rollup
 from draftroom.plans.seasons import season_totals
-from tests.support import executed_plan, rows_of, write_tables
+from draftroom.streaming import careers
+from tests.support import executed_plan, rows_of, write_rows, write_tables
 
 # A third of the rows are one player's, and every row comes twice.
 GAMES = 2 * [
@@ -31,3 +32,12 @@ def test_season_totals_of_a_long_file_are_summed_by_several_tasks(spark, tmp_pat
     totals = season_totals(spark, write_tables(tmp_path, player_game_stats=GAMES))
     assert "REPARTITION_BY_NUM" in executed_plan(totals)
     assert rows_of(totals, "player_code", "n_rows", "rec") == TOTALS
+
+
+def test_a_long_batch_of_games_is_summed_by_several_tasks(spark, tmp_path, monkeypatch, capsys):
+    upsert = careers.upsert_stream
+    monkeypatch.setattr(careers, "upsert_stream", lambda df, *to: df.explain() or upsert(df, *to))
+    write_rows(tmp_path / "new games" / "first.parquet", "player_game_stats", GAMES)
+    totals = careers.track_career_totals(spark, f"{tmp_path}/new games", f"{tmp_path}/totals")
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert rows_of(totals, "player_code", "n_rows", "rec") == TOTALS
