@@ -10,6 +10,7 @@ from draftroom.operators.cleaning import missing_to_null
 from draftroom.operators.components import cluster_by_shared_keys
 from draftroom.operators.joins import lookup
 from draftroom.operators.reshape import union_by_name
+from draftroom.operators.rollup import spread_by_key
 from draftroom.plans.careers import CareerSources
 from draftroom.plans.prospects import college_cells, read_keyed_rows
 from draftroom.sources.store import store
@@ -30,7 +31,7 @@ def validate_sources(spark: SparkSession, data_dir: str, target: str | None = No
 
     incomplete = (~all_present(["first_name", "last_name", "position"])).alias("incomplete")
     game_players = (
-        _counted(games, *games.columns)
+        _counted(spread_by_key(games, ["player_code", "game_code"]), *games.columns)
         .groupBy("player_code")
         .agg(F.sum("n").alias("n"), F.count("*").alias("n_distinct"))
     )

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from draftroom.operators import rollup
+from draftroom.plans import quality
 from draftroom.plans.seasons import season_totals
 from draftroom.streaming import careers
 from tests.support import executed_plan, rows_of, write_rows, write_tables
@@ -41,3 +42,10 @@ def test_a_long_batch_of_games_is_summed_by_several_tasks(spark, tmp_path, monke
     totals = careers.track_career_totals(spark, f"{tmp_path}/new games", f"{tmp_path}/totals")
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert rows_of(totals, "player_code", "n_rows", "rec") == TOTALS
+
+
+def test_repeated_rows_of_a_long_file_are_counted_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quality, "store", lambda report, *place: report)
+    report = quality.validate_sources(spark, write_tables(tmp_path, player_game_stats=GAMES))
+    assert "REPARTITION_BY_NUM" in executed_plan(report)
+    assert ("game_repeated_row", 3000, 1500) in rows_of(report)
