@@ -4,12 +4,14 @@ It is the same kind of model as MLlib's, and is also grown level by level: tasks
 their rows per node, feature and bin, and the sums are shuffled by tree to choose the splits. But
 most sums follow from others. A node's are its parent's less its sibling's, so only the smaller of
 two siblings is counted, and those of a feature's commonest bin are the node's less the other bins'.
+Deep in a tree most sums are 0, and only the others are shuffled.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,10 @@ _ROWS_FOR_EDGES = 10_000
 _BLOCKS_PER_SUM = 16
 _TIE = 1e-9
 
+# The arrays for this many rows stay in the processor's cache.
+_ROWS_PER_COUNT = 2**10
+_ROWS_PER_WALK = 2**13
+
 # Drawing n of n rows takes each about a Poisson number of times. These are its quantiles.
 _DRAWS = np.searchsorted(
     np.cumsum([1 / math.e / math.factorial(times) for times in range(12)]),
@@ -63,9 +69,10 @@ class BinnedForest:
 
         @F.arrow_udf("double")
         def estimate(points: pa.Array) -> pa.Array:
-            matrix, everyone, total = as_matrix(points), np.arange(len(points)), 0
+            columns, everyone, total = as_matrix(points).T.copy(), np.arange(len(points)), 0
             for nodes in shared.value:
-                total += (nodes["total"] / nodes["weight"])[_reached(nodes, matrix, everyone)]
+                leaves = _reached(nodes, nodes["cut"].copy(), columns, everyone)
+                total += (nodes["total"] / nodes["weight"])[leaves]
             return pa.array(np.clip(total / len(shared.value), *ends))
 
         return rows.withColumn("predicted", estimate(as_array(self.features)))
@@ -152,7 +159,8 @@ class _Binning:
     def blocks(self, rows: DataFrame) -> DataFrame:
         """One row per partition: its rows' `labels`, `bins`, and `cells` but for commonest ones.
 
-        Lists of cells are padded to one length with a number that is no cell.
+        Bins lie feature by feature. Lists of cells are padded to one length with a number that is
+        no cell.
         """
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,22 +175,34 @@ class _Binning:
                 cells, usual = bins + self.starts[:-1].astype(np.int32), bins == self.commonest
                 cells[usual] = self.starts[-1]
                 cells = np.sort(cells)[:, : max(1, (~usual).sum(axis=1).max())]
-                packed = {"bins": bins.tobytes(), "cells": cells.tobytes()}
+                packed = {"bins": bins.T.tobytes(), "cells": cells.tobytes()}
                 yield from _row(block=block, labels=b"".join(labels), **packed).to_batches()
 
         return rows.withColumn("block", F.spark_partition_id()).mapInArrow(pack, _BLOCKS)
 
+    def bins_of_cuts(self, nodes: np.ndarray) -> np.ndarray:
+        """The last bin that each node sends to its lower side."""
+        return (self._padded_edges[nodes["feature"]] < nodes["cut"][:, None]).sum(1, np.uint8)
+
+    @cached_property
+    def _padded_edges(self) -> np.ndarray:
+        return np.array([np.append(of, [np.inf] * (_BINS - len(of))) for of in self.edges])
+
     def sums(
-        self, cells: np.ndarray, slots: np.ndarray, n_slots: int, amounts: np.ndarray
+        self, cells: np.ndarray, rows: np.ndarray, slots: np.ndarray, size: int, amounts: np.ndarray
     ) -> np.ndarray:
-        """Per slot and cell, the sum of the `amounts` of the rows in it."""
+        """For `size` slots and each cell, the sums of the two `amounts` of the `rows` in it."""
         width = self.starts[-1] + 1
-        places = (cells + (slots * width)[:, None]).ravel()
-        sums = np.bincount(places, amounts.repeat(cells.shape[1]), n_slots * width)
-        sums = sums.astype(float, copy=False).reshape(n_slots, width)[:, :-1]
-        others = np.add.reduceat(sums, self.starts[:-1], axis=1)
-        whole = np.bincount(slots, amounts, n_slots)[:, None]
-        sums[:, self.starts[:-1] + self.commonest] = whole - others
+        # As the parts of one complex number, both amounts are added in one go.
+        paired, both = amounts[0] + 1j * amounts[1], np.zeros(size * width, complex)
+        for part in _slices(len(rows), _ROWS_PER_COUNT):
+            places = cells.take(rows[part], axis=0) + (slots[part] * width)[:, None]
+            np.add.at(both, places.ravel(), paired[part].repeat(cells.shape[1]))
+        both = both.reshape(size, width)[:, :-1]
+        sums = np.stack([both.real, both.imag], axis=1)
+        others = np.add.reduceat(sums, self.starts[:-1], axis=2)
+        whole = np.column_stack([np.bincount(slots, of, size) for of in amounts])
+        sums[:, :, self.starts[:-1] + self.commonest] = whole[:, :, None] - others
         return sums
 
 
@@ -203,11 +223,11 @@ def _grow_level(
             for tree, (nodes, first) in shared.value.items():
                 random = np.random.default_rng([seed % 2**64, block["block"], tree])
                 sums = _count_block(block, nodes, first, binning, random)
-                yield from _row(tree=tree, block=block["block"], sums=sums.tobytes()).to_batches()
+                yield from _row(tree=tree, block=block["block"], sums=_sparse(sums)).to_batches()
 
     def add(parts: pa.Table) -> pa.Table:
         tree, block = parts["tree"][0].as_py(), min(parts["block"].to_pylist())
-        return _row(tree=tree, block=block, sums=_total(parts).tobytes())
+        return _row(tree=tree, block=block, sums=_sparse(_total(parts)))
 
     def split(parts: pa.Table) -> pa.Table:
         tree, above = parts["tree"][0].as_py(), parts["block"].to_numpy() == _PARENTS
@@ -217,7 +237,7 @@ def _grow_level(
             sums = (_total(parts.filter(above)).reshape(shape) - counted).repeat(2, axis=0)
             sums[_counted_nodes(nodes, first) - first] = counted
         nodes, splits = _split_level(nodes, first, sums, binning, leaf_size)
-        return _row(tree=tree, nodes=nodes.tobytes(), sums=sums[splits & goes_on].tobytes())
+        return _row(tree=tree, nodes=nodes.tobytes(), sums=_sparse(sums[splits & goes_on]))
 
     parts = blocks.mapInArrow(count, _SUMS)
     # Added up in two steps, so that no task gets sums from each of very many others.
@@ -235,24 +255,20 @@ def _count_block(
 ) -> np.ndarray:
     """Per counted node of a tree's last level, the weight and label sum of a block in each cell."""
     labels = np.frombuffer(block["labels"])
-    bins = np.frombuffer(block["bins"], np.uint8).reshape(len(labels), -1)
+    bins = np.frombuffer(block["bins"], np.uint8).reshape(-1, len(labels))
     cells = np.frombuffer(block["cells"], np.int32).reshape(len(labels), -1)
     draws = _DRAWS.take(random.integers(len(_DRAWS), size=len(labels), dtype=np.uint16))
 
-    on_bins = nodes.copy()
-    for feature, edges in enumerate(binning.edges):
-        own = nodes["feature"] == feature
-        on_bins["cut"][own] = edges.searchsorted(nodes["cut"][own])
     counted, slot_of_node = _counted_nodes(nodes, first), np.full(len(nodes), -1)
     slot_of_node[counted] = np.arange(len(counted))
 
     rows = np.flatnonzero(draws > 0)
-    slots = slot_of_node.take(_reached(on_bins, bins, rows))
+    slots = slot_of_node.take(_reached(nodes, binning.bins_of_cuts(nodes), bins, rows))
     wanted = np.flatnonzero(slots >= 0)
     rows, slots = rows.take(wanted), slots.take(wanted)
-    weights, cells = draws.take(rows).astype(float), cells.take(rows, axis=0)
-    amounts = (weights, weights * labels.take(rows))
-    return np.stack([binning.sums(cells, slots, len(counted), of) for of in amounts], axis=1)
+    weights = draws.take(rows).astype(float)
+    amounts = np.stack([weights, weights * labels.take(rows)])
+    return binning.sums(cells, rows, slots, len(counted), amounts)
 
 
 def _split_level(
@@ -291,18 +307,28 @@ def _counted_nodes(nodes: np.ndarray, first: int) -> np.ndarray:
     return np.arange(first, len(nodes), 2) + (weights[1::2] < weights[::2])
 
 
-def _reached(nodes: np.ndarray, matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The leaf that each of the `rows` of `matrix` reaches."""
-    feature, cut, lower = (nodes[name].copy() for name in ("feature", "cut", "lower"))
-    values, starts, reached = matrix.ravel(), rows * matrix.shape[1], np.zeros(len(rows), int)
+def _reached(
+    nodes: np.ndarray, cuts: np.ndarray, columns: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
+    """The leaf that each of the `rows` reaches, whose values lie in `columns` by feature."""
+    starts, lower = nodes["feature"] * columns.shape[1], nodes["lower"].copy()
     # Nodes lie level by level, so the splits in the first levels say where the next one ends.
-    n_splits, end = np.cumsum(lower > np.arange(len(nodes))), 1
+    n_splits, end, depth = np.cumsum(lower > np.arange(len(nodes))), 1, 0
     while end < len(nodes):
-        above = values.take(starts + feature.take(reached)) > cut.take(reached)
-        reached, end = lower.take(reached) + above, 1 + 2 * n_splits[end - 1]
+        end, depth = 1 + 2 * n_splits[end - 1], depth + 1
+    values, reached = columns.ravel(), np.zeros(len(rows), int)
+    for part in _slices(len(rows), _ROWS_PER_WALK):
+        own, at = rows[part], 0
+        for _ in range(depth):
+            at = lower[at] + (values[starts[at] + own] > cuts[at])
+        reached[part] = at
     return reached
 
 
+def _slices(length: int, step: int) -> Iterator[slice]:
+    return (slice(first, first + step) for first in range(0, length, step))
+
+
 def _leaves(first: int, sums: np.ndarray) -> np.ndarray:
     leaves = np.zeros(len(sums), _NODE)
     leaves["lower"], leaves["cut"] = first + np.arange(len(sums)), np.inf
@@ -310,10 +336,23 @@ def _leaves(first: int, sums: np.ndarray) -> np.ndarray:
     return leaves
 
 
+def _sparse(sums: np.ndarray) -> bytes:
+    """The number of `sums`, a bit for each that is set unless it is 0, and those that are not."""
+    filled = sums.ravel() != 0
+    marks = np.packbits(filled).tobytes().ljust(8 * math.ceil(sums.size / 64), b"\0")
+    return np.int64(sums.size).tobytes() + marks + sums.ravel()[filled.nonzero()].tobytes()
+
+
 def _total(parts: pa.Table) -> np.ndarray:
-    """Added in a fixed order, so that rounding is the same in every run."""
+    """`_sparse` sums, added in a fixed order, so that rounding is the same in every run."""
     order = parts["block"].to_numpy().argsort().tolist()
-    return sum(np.frombuffer(parts["sums"][place].as_buffer()) for place in order)
+    packed = [np.frombuffer(parts["sums"][place].as_buffer(), np.int64) for place in order]
+    total = np.zeros(packed[0][0])
+    for words in packed:
+        marks, values = np.split(words[1:], [math.ceil(len(total) / 64)])
+        filled = np.unpackbits(marks.view(np.uint8)).view(bool)
+        np.add.at(total, filled.nonzero()[0], values.view(float))
+    return total
 
 
 def _row(**values) -> pa.Table:

@@ -1,6 +1,7 @@
 """The forest for large tables, against MLlib's trees."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 
@@ -66,3 +67,12 @@ def test_a_round_model_of_a_large_table_is_saved_whole(spark, sample_dir, tmp_pa
     rows = data.rows.withColumnRenamed("prospect_id", "id")
     found = estimates(loaded.forest, rows)
     assert found == estimates(model.forest, rows) and 1 <= min(found) < max(found) <= 8
+
+
+def test_sums_travel_without_their_zeros_and_add_up_exactly():
+    random = np.random.default_rng(3)
+    sums = random.normal(size=(3, 1001)) * (random.random((3, 1001)) < 0.1)
+    packed = [binned_forests._sparse(part) for part in sums]
+    assert sum(map(len, packed)) < sums.nbytes / 6
+    total = binned_forests._total(pa.table({"block": [2, 0, 1], "sums": packed}))
+    assert np.array_equal(total, sums[1] + sums[2] + sums[0])
