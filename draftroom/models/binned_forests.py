@@ -10,7 +10,7 @@ Deep in a tree most sums are 0, and only the others are shuffled.
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -83,6 +83,15 @@ class BinnedForest:
         shares = sum(gain / (gain.sum() or 1) for gain in gains)
         return (shares / (shares.sum() or 1)).tolist()
 
+    def limited_to(self, max_depth: int) -> "BinnedForest":
+        """The forest that the same rows and seed give with a lower `max_depth`."""
+        trees = []
+        for nodes in self.trees:
+            *_, first, end = [0, *_level_ends(nodes)[: max_depth + 1]]
+            sums = np.column_stack([nodes["weight"], nodes["total"]])[first:end]
+            trees.append(np.concatenate([nodes[:first], _leaves(first, sums)]))
+        return replace(self, trees=trees)
+
     def save(self, spark: SparkSession, path: str) -> None:
         whole = (list(self.features), list(self.ends), [nodes.tobytes() for nodes in self.trees])
         schema = "features array<string>, ends array<double>, trees array<binary>"
@@ -312,10 +321,7 @@ def _reached(
 ) -> np.ndarray:
     """The leaf that each of the `rows` reaches, whose values lie in `columns` by feature."""
     starts, lower = nodes["feature"] * columns.shape[1], nodes["lower"].copy()
-    # Nodes lie level by level, so the splits in the first levels say where the next one ends.
-    n_splits, end, depth = np.cumsum(lower > np.arange(len(nodes))), 1, 0
-    while end < len(nodes):
-        end, depth = 1 + 2 * n_splits[end - 1], depth + 1
+    depth = len(_level_ends(nodes)) - 1
     values, reached = columns.ravel(), np.zeros(len(rows), int)
     for part in _slices(len(rows), _ROWS_PER_WALK):
         own, at = rows[part], 0
@@ -325,6 +331,14 @@ def _reached(
     return reached
 
 
+def _level_ends(nodes: np.ndarray) -> list[int]:
+    """Nodes lie level by level, so the splits in the first levels say where the next one ends."""
+    n_splits, ends = np.cumsum(nodes["lower"] > np.arange(len(nodes))), [1]
+    while ends[-1] < len(nodes):
+        ends.append(1 + 2 * n_splits[ends[-1] - 1])
+    return ends
+
+
 def _slices(length: int, step: int) -> Iterator[slice]:
     return (slice(first, first + step) for first in range(0, length, step))
 

@@ -1,6 +1,7 @@
 """Random forests."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from draftroom.models.binned_forests import BinnedForest, grow_binned_forest
 from draftroom.models.predictors import Classifier, Regressor
 from draftroom.models.training import TrainingSet
-from draftroom.session import heap_per_task_mb
+from draftroom.session import heap_per_task_mb, map_concurrently
 from draftroom.workspace import small_frame
 
 # A task holds its split statistics several times over while it shuffles and merges them.
@@ -63,7 +64,7 @@ def fit_forest_regressor(
     As no features are drawn, memory cannot change this model, so by default it takes what the heap
     affords. A large table gets the same kind of forest from `binned_forests`.
     """
-    if training.size > _MOST_ROWS_FOR_MLLIB and settings.max_depth in _BINNED_DEPTHS:
+    if _is_binned(training, settings.max_depth):
         return grow_binned_forest(
             training, settings.trees, settings.max_depth, settings.leaf_size, seed
         )
@@ -73,6 +74,27 @@ def fit_forest_regressor(
     return Regressor.fit(forest.setFeatureSubsetStrategy("all"), training)
 
 
+def fit_forest_regressors(
+    training: TrainingSet,
+    depths: Sequence[int],
+    settings: ForestSettings = ForestSettings(),
+    seed: int = 30,
+) -> list[Regressor | BinnedForest]:
+    """`fit_forest_regressor` for each of `depths`.
+
+    The forests of a large table have the same upper levels, so those are grown only once.
+    """
+
+    def fit(depth: int) -> Regressor | BinnedForest:
+        return fit_forest_regressor(training, replace(settings, max_depth=depth), seed)
+
+    nested = sorted({depth for depth in depths if _is_binned(training, depth)})
+    grown = [depth for depth in depths if depth not in nested[:-1]]
+    fitted = dict(zip(grown, map_concurrently(training.rows.sparkSession, fit, grown)))
+    fitted |= {depth: fitted[nested[-1]].limited_to(depth) for depth in nested[:-1]}
+    return [fitted[depth] for depth in depths]
+
+
 def fit_forest_classifier(
     training: TrainingSet, settings: ForestSettings = ForestSettings(), seed: int = 30
 ) -> Classifier:
@@ -94,3 +116,7 @@ def ranked_importances(
     ranked = sorted(zip(forest.features, shares), key=lambda pair: (-pair[1], pair[0]))
     rows = [(feature, share, place) for place, (feature, share) in enumerate(ranked, start=1)]
     return small_frame(spark, rows, "feature string, importance double, place int")
+
+
+def _is_binned(training: TrainingSet, max_depth: int) -> bool:
+    return training.size > _MOST_ROWS_FOR_MLLIB and max_depth in _BINNED_DEPTHS

@@ -7,7 +7,7 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from draftroom.models.forests import ForestSettings, fit_forest_regressor
+from draftroom.models.forests import ForestSettings, fit_forest_regressors
 from draftroom.models.linear import fit_lasso, linear_weights
 from draftroom.models.predictors import Predictor
 from draftroom.models.training import TrainingSet
@@ -75,12 +75,9 @@ def tune_forest(
     data = ModelInput.from_folder(spark, data_dir)
     trial = replace(data, rows=with_split(data.train, _VALIDATION_SHARE))
 
-    def validate(depth: int, training: TrainingSet) -> Row:
-        forest = fit_forest_regressor(training, replace(settings, max_depth=depth))
-        return _test_scores(forest, trial)
-
     with trial.training_set() as training:
-        validations = map_concurrently(spark, partial(validate, training=training), depths)
+        forests = fit_forest_regressors(training, depths, settings)
+    validations = map_concurrently(spark, partial(_test_scores, data=trial), forests)
     _, best = min((scores.mse or 0.0, depth) for depth, scores in zip(depths, validations))
 
     model = RoundModel.fit(data, replace(settings, max_depth=best))

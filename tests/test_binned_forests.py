@@ -76,3 +76,21 @@ def test_sums_travel_without_their_zeros_and_add_up_exactly():
     assert sum(map(len, packed)) < sums.nbytes / 6
     total = binned_forests._total(pa.table({"block": [2, 0, 1], "sums": packed}))
     assert np.array_equal(total, sums[1] + sums[2] + sums[0])
+
+
+def test_forests_of_several_depths_come_from_one_fit(spark, monkeypatch):
+    grown = []
+
+    def grow(training, n_trees, max_depth, *others):
+        grown.append(max_depth)
+        return grow_binned_forest(training, n_trees, max_depth, *others)
+
+    monkeypatch.setattr(forests, "_MOST_ROWS_FOR_MLLIB", 10)
+    monkeypatch.setattr(forests, "grow_binned_forest", grow)
+    rows = labelled_rows(spark, 600)
+    with training_set(rows, FEATURES, "y", "id") as training:
+        deep, shallow = forests.fit_forest_regressors(training, [3, 2], ForestSettings(trees=3))
+        alone = grow_binned_forest(training, 3, 2, 5, 30)
+    assert grown == [3] and len(deep.trees[0]) == 15
+    assert estimates(shallow, rows) == pytest.approx(estimates(alone, rows), abs=1e-12)
+    assert shallow.importances() == alone.importances()
