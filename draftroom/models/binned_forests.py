@@ -1,17 +1,19 @@
-"""A regression forest on binned features, for more rows than MLlib fits in reasonable time.
+"""Forests on binned features, for more rows than MLlib fits in reasonable time.
 
-It is the same kind of model as MLlib's, and is also grown level by level: tasks sum the labels of
-their rows per node, feature and bin, and the sums are shuffled by tree to choose the splits. But
-most sums follow from others. A node's are its parent's less its sibling's, so only the smaller of
-two siblings is counted, and those of a feature's commonest bin are the node's less the other bins'.
+They are the same kind of model as MLlib's, and are also grown level by level: tasks sum the labels
+of their rows per node, feature and bin, and the sums are shuffled by tree to choose the splits.
 Deep in a tree most sums are 0, and only the others are shuffled.
+
+Most sums of a regressor follow from others. A node's are its parent's less its sibling's, so only
+the smaller of two siblings is counted, and those of a feature's commonest bin are the node's less
+the other bins'.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -79,9 +81,7 @@ class BinnedForest:
 
     def importances(self) -> list[float]:
         """Each feature's share of the squared error that a tree removes, averaged over trees."""
-        gains = (np.bincount(of["feature"], of["gain"], len(self.features)) for of in self.trees)
-        shares = sum(gain / (gain.sum() or 1) for gain in gains)
-        return (shares / (shares.sum() or 1)).tolist()
+        return _importances(self.trees, len(self.features))
 
     def limited_to(self, max_depth: int) -> "BinnedForest":
         """The forest that the same rows and seed give with a lower `max_depth`."""
@@ -103,6 +103,36 @@ class BinnedForest:
         return cls(features, ends, [np.frombuffer(nodes, _NODE) for nodes in trees])
 
 
+@dataclass(frozen=True)
+class BinnedClassifier:
+    """A fitted forest whose nodes have as `total` the weight of each of the `classes`."""
+
+    features: Sequence[str]
+    classes: Sequence[int]
+    trees: Sequence[np.ndarray]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the class with the greatest mean share of a row's leaves, its `probability`."""
+        shared, classes = rows.sparkSession.sparkContext.broadcast(self.trees), self.classes
+
+        @F.arrow_udf("predicted int, probability double")
+        def vote(points: pa.Array) -> pa.Array:
+            columns, everyone, total = as_matrix(points).T.copy(), np.arange(len(points)), 0
+            for nodes in shared.value:
+                leaves = _reached(nodes, nodes["cut"].copy(), columns, everyone)
+                total += (nodes["total"] / nodes["weight"][:, None]).take(leaves, axis=0)
+            winners = pa.array(np.take(classes, total.argmax(axis=1)), pa.int32())
+            shares = pa.array(total.max(axis=1) / len(shared.value))
+            return pa.StructArray.from_arrays([winners, shares], ["predicted", "probability"])
+
+        voted = rows.withColumn("_vote", vote(as_array(self.features)))
+        return voted.select("*", "_vote.*").drop("_vote")
+
+    def importances(self) -> list[float]:
+        """Each feature's share of the Gini impurity that a tree removes, averaged over trees."""
+        return _importances(self.trees, len(self.features))
+
+
 def grow_binned_forest(
     training: TrainingSet, n_trees: int, max_depth: int, leaf_size: int, seed: int
 ) -> BinnedForest:
@@ -111,11 +141,40 @@ def grow_binned_forest(
     Draws are seeded by tree and by partition of `training`, so a seed gives the same model on any
     cluster. A task holds one block of rows, and the sums of one level of one tree.
     """
+    rows = _labelled_points(training.rows)
+    criterion = partial(_SquaredError, leaf_size=leaf_size)
+    trees = _grow_trees(rows, training.size, criterion, n_trees, max_depth, seed)
+    ends = rows.agg(F.min("label"), F.max("label")).first()
+    return BinnedForest(training.features, list(ends), trees)
+
+
+def grow_binned_classifier(
+    training: TrainingSet, n_trees: int, max_depth: int, leaf_size: int, seed: int
+) -> BinnedClassifier:
+    """`grow_binned_forest` for classes, whose nodes draw the root of the number of features."""
+    rows = _labelled_points(training.indexed())
+    criterion = partial(_Gini, leaf_size=leaf_size, n_classes=len(training.classes), seed=seed)
+    trees = _grow_trees(rows, training.size, criterion, n_trees, max_depth, seed)
+    return BinnedClassifier(training.features, training.classes, trees)
+
+
+def _labelled_points(rows: DataFrame) -> DataFrame:
     point = vector_to_array(F.col("features")).alias("point")
-    rows = training.rows.select(F.col("label").cast("double"), point)
-    sample = rows.sample(min(1.0, _ROWS_FOR_EDGES / training.size), seed).toArrow()
+    return rows.select(F.col("label").cast("double"), point)
+
+
+def _grow_trees(
+    rows: DataFrame,
+    size: int,
+    criterion_for: Callable[["_Binning"], "_SquaredError | _Gini"],
+    n_trees: int,
+    max_depth: int,
+    seed: int,
+) -> list[np.ndarray]:
+    sample = rows.sample(min(1.0, _ROWS_FOR_EDGES / size), seed).toArrow()
     binning = _Binning.learn(as_matrix(sample["point"]))
-    trees = [_leaves(0, np.zeros((1, 2))) for _ in range(n_trees)]
+    criterion = criterion_for(binning)
+    trees = [_blank_leaves(0, 1, criterion.node) for _ in range(n_trees)]
     # Per tree that still grows, the first node of its last level.
     levels, parents = dict.fromkeys(range(n_trees), 0), None
 
@@ -125,18 +184,17 @@ def grow_binned_forest(
         for depth in range(1, max_depth + 1):
             growing = {tree: (trees[tree], first) for tree, first in levels.items()}
             goes_on = depth < max_depth
-            grown = _grow_level(blocks, parents, growing, binning, leaf_size, seed, goes_on)
+            grown = _grow_level(blocks, parents, growing, criterion, seed, goes_on)
             with stored.pop_all():
                 parents = stored.enter_context(materialized(grown))
             levels = {}
             for tree, packed in parents.select("tree", "nodes").collect():
-                first, trees[tree] = len(trees[tree]), np.frombuffer(packed, _NODE)
+                first, trees[tree] = len(trees[tree]), np.frombuffer(packed, criterion.node)
                 if len(trees[tree]) > first:
                     levels[tree] = first
             if not levels:
                 break
-    ends = rows.agg(F.min("label"), F.max("label")).first()
-    return BinnedForest(training.features, list(ends), trees)
+    return trees
 
 
 @dataclass(frozen=True)
@@ -191,10 +249,10 @@ class _Binning:
 
     def bins_of_cuts(self, nodes: np.ndarray) -> np.ndarray:
         """The last bin that each node sends to its lower side."""
-        return (self._padded_edges[nodes["feature"]] < nodes["cut"][:, None]).sum(1, np.uint8)
+        return (self.padded_edges[nodes["feature"]] < nodes["cut"][:, None]).sum(1, np.uint8)
 
     @cached_property
-    def _padded_edges(self) -> np.ndarray:
+    def padded_edges(self) -> np.ndarray:
         return np.array([np.append(of, [np.inf] * (_BINS - len(of))) for of in self.edges])
 
     def sums(
@@ -215,12 +273,110 @@ class _Binning:
         return sums
 
 
+@dataclass(frozen=True)
+class _SquaredError:
+    """How the last level of a regression tree, from node `first` on, is counted and split."""
+
+    binning: _Binning
+    leaf_size: int
+    node = _NODE
+
+    def count(
+        self, tree: int, nodes: np.ndarray, first: int, block: dict, random: np.random.Generator
+    ) -> np.ndarray:
+        """Per counted node, the weight and label sum of a block in each cell."""
+        labels, counted = np.frombuffer(block["labels"]), _counted_nodes(nodes, first)
+        cells = np.frombuffer(block["cells"], np.int32).reshape(len(labels), -1)
+        rows, slots, weights = _drawn_rows(block, nodes, counted, self.binning, random)
+        amounts = np.stack([weights, weights * labels.take(rows)])
+        return self.binning.sums(cells, rows, slots, len(counted), amounts)
+
+    def split(
+        self, tree: int, nodes: np.ndarray, first: int, counts: pa.Table, parents: pa.Table
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The tree with one more level, and the sums that the next split needs as `parents`."""
+        shape = (-1, 2, self.binning.starts[-1])
+        sums = counted = _total(counts).reshape(shape)
+        if first:
+            sums = (_total(parents).reshape(shape) - counted).repeat(2, axis=0)
+            sums[_counted_nodes(nodes, first) - first] = counted
+        nodes, splits = _split_level(nodes, first, sums, self.binning, self.leaf_size)
+        return nodes, sums[splits]
+
+
+@dataclass(frozen=True)
+class _Gini:
+    """`_SquaredError` for labels that number classes, and nodes that draw their features."""
+
+    binning: _Binning
+    leaf_size: int
+    n_classes: int
+    seed: int
+
+    @property
+    def node(self) -> np.dtype:
+        fields = {name: _NODE[name] for name in _NODE.names} | {"total": ("f8", (self.n_classes,))}
+        return np.dtype(list(fields.items()))
+
+    def count(
+        self, tree: int, nodes: np.ndarray, first: int, block: dict, random: np.random.Generator
+    ) -> np.ndarray:
+        """The weight of a block's rows by node, drawn feature, bin and class."""
+        labels, bins = np.frombuffer(block["labels"]), np.frombuffer(block["bins"], np.uint8)
+        level = np.arange(first, len(nodes))
+        rows, slots, weights = _drawn_rows(block, nodes, level, self.binning, random)
+        features, starts, sizes = self._layout(tree, first, len(level))
+        reads, writes = (features * len(labels)).T.copy(), (starts * self.n_classes).T.copy()
+        sums = np.zeros(sizes.sum() * self.n_classes)
+        for part in _slices(len(rows), _ROWS_PER_WALK):
+            own, slot, label = rows[part], slots[part], labels[rows[part]].astype(int)
+            for read, write in zip(reads, writes):
+                places = bins[read[slot] + own].astype(int) * self.n_classes
+                np.add.at(sums, places + write[slot] + label, weights[part])
+        return sums
+
+    def split(
+        self, tree: int, nodes: np.ndarray, first: int, counts: pa.Table, parents: pa.Table
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The tree with one more level. As children draw other features, they need no sums."""
+        features, starts, sizes = self._layout(tree, first, len(nodes) - first)
+        running = np.pad(_total(counts).reshape(-1, self.n_classes).cumsum(0), [(1, 0), (0, 0)])
+        start, end = (of.repeat(sizes.ravel()) for of in (starts, starts + sizes))
+        sides = np.stack([running[1:] - running[start], running[end] - running[1:]], axis=1)
+        weights = sides.sum(axis=2)
+        shares = sides / np.maximum(weights, 1)[:, :, None]
+        gains = np.square(shares[:, 0] - shares[:, 1]).sum(axis=1) * weights.prod(axis=1)
+        gains *= (weights.min(axis=1) >= self.leaf_size) / weights.sum(axis=1)
+        best = starts[:, 0] + [own.argmax() for own in np.split(gains, starts[1:, 0])]
+
+        nodes, level = nodes.copy(), np.flatnonzero(gains[best] > 0)
+        last = nodes[first:]
+        last["weight"], last["total"] = weights[best].sum(axis=1), sides[best].sum(axis=1)
+        best = best[level]
+        feature = last["feature"][level] = features.repeat(sizes.ravel())[best]
+        last["cut"][level] = self.binning.padded_edges[feature, best - start[best]]
+        last["lower"][level] = len(nodes) + 2 * np.arange(len(level))
+        last["gain"][level] = gains[best]
+        children = _blank_leaves(len(nodes), 2 * len(level), self.node)
+        children["weight"] = weights[best].ravel()
+        children["total"] = sides[best].reshape(-1, self.n_classes)
+        return np.concatenate([nodes, children]), np.zeros(0)
+
+    def _layout(self, tree: int, first: int, n_nodes: int) -> tuple[np.ndarray, ...]:
+        """Per node, its drawn features, where the sums of their bins start, and their numbers."""
+        n_features = len(self.binning.edges)
+        seeds = np.random.SeedSequence(self.seed % 2**64, spawn_key=(tree, first))
+        lots = np.random.default_rng(seeds).random((n_nodes, n_features))
+        features = np.sort(lots.argsort()[:, : math.ceil(math.sqrt(n_features))])
+        sizes = np.diff(self.binning.starts)[features]
+        return features, sizes.cumsum().reshape(sizes.shape) - sizes, sizes
+
+
 def _grow_level(
     blocks: DataFrame,
     parents: DataFrame | None,
     growing: dict[int, tuple[np.ndarray, int]],
-    binning: _Binning,
-    leaf_size: int,
+    criterion: _SquaredError | _Gini,
     seed: int,
     goes_on: bool,
 ) -> DataFrame:
@@ -231,7 +387,7 @@ def _grow_level(
         for block in (row for batch in batches for row in batch.to_pylist()):
             for tree, (nodes, first) in shared.value.items():
                 random = np.random.default_rng([seed % 2**64, block["block"], tree])
-                sums = _count_block(block, nodes, first, binning, random)
+                sums = criterion.count(tree, nodes, first, block, random)
                 yield from _row(tree=tree, block=block["block"], sums=_sparse(sums)).to_batches()
 
     def add(parts: pa.Table) -> pa.Table:
@@ -240,13 +396,9 @@ def _grow_level(
 
     def split(parts: pa.Table) -> pa.Table:
         tree, above = parts["tree"][0].as_py(), parts["block"].to_numpy() == _PARENTS
-        (nodes, first), shape = shared.value[tree], (-1, 2, binning.starts[-1])
-        sums = counted = _total(parts.filter(~above)).reshape(shape)
-        if first:
-            sums = (_total(parts.filter(above)).reshape(shape) - counted).repeat(2, axis=0)
-            sums[_counted_nodes(nodes, first) - first] = counted
-        nodes, splits = _split_level(nodes, first, sums, binning, leaf_size)
-        return _row(tree=tree, nodes=nodes.tobytes(), sums=_sparse(sums[splits & goes_on]))
+        counts, inherited = parts.filter(~above), parts.filter(above)
+        nodes, sums = criterion.split(tree, *shared.value[tree], counts, inherited)
+        return _row(tree=tree, nodes=nodes.tobytes(), sums=_sparse(sums if goes_on else sums[:0]))
 
     parts = blocks.mapInArrow(count, _SUMS)
     # Added up in two steps, so that no task gets sums from each of very many others.
@@ -259,25 +411,24 @@ def _grow_level(
     return parts.groupBy("tree").applyInArrow(split, _GROWN)
 
 
-def _count_block(
-    block: dict, nodes: np.ndarray, first: int, binning: _Binning, random: np.random.Generator
-) -> np.ndarray:
-    """Per counted node of a tree's last level, the weight and label sum of a block in each cell."""
-    labels = np.frombuffer(block["labels"])
-    bins = np.frombuffer(block["bins"], np.uint8).reshape(-1, len(labels))
-    cells = np.frombuffer(block["cells"], np.int32).reshape(len(labels), -1)
-    draws = _DRAWS.take(random.integers(len(_DRAWS), size=len(labels), dtype=np.uint16))
-
-    counted, slot_of_node = _counted_nodes(nodes, first), np.full(len(nodes), -1)
+def _drawn_rows(
+    block: dict,
+    nodes: np.ndarray,
+    counted: np.ndarray,
+    binning: _Binning,
+    random: np.random.Generator,
+) -> tuple[np.ndarray, ...]:
+    """A block's bootstrap rows in the `counted` nodes, their slots among those, and weights."""
+    bins = np.frombuffer(block["bins"], np.uint8).reshape(len(binning.edges), -1)
+    draws = _DRAWS.take(random.integers(len(_DRAWS), size=bins.shape[1], dtype=np.uint16))
+    slot_of_node = np.full(len(nodes), -1)
     slot_of_node[counted] = np.arange(len(counted))
 
     rows = np.flatnonzero(draws > 0)
     slots = slot_of_node.take(_reached(nodes, binning.bins_of_cuts(nodes), bins, rows))
     wanted = np.flatnonzero(slots >= 0)
-    rows, slots = rows.take(wanted), slots.take(wanted)
-    weights = draws.take(rows).astype(float)
-    amounts = np.stack([weights, weights * labels.take(rows)])
-    return binning.sums(cells, rows, slots, len(counted), amounts)
+    rows = rows.take(wanted)
+    return rows, slots.take(wanted), draws.take(rows).astype(float)
 
 
 def _split_level(
@@ -344,12 +495,23 @@ def _slices(length: int, step: int) -> Iterator[slice]:
 
 
 def _leaves(first: int, sums: np.ndarray) -> np.ndarray:
-    leaves = np.zeros(len(sums), _NODE)
-    leaves["lower"], leaves["cut"] = first + np.arange(len(sums)), np.inf
+    leaves = _blank_leaves(first, len(sums), _NODE)
     leaves["weight"], leaves["total"] = sums.T
     return leaves
 
 
+def _blank_leaves(first: int, count: int, node: np.dtype) -> np.ndarray:
+    leaves = np.zeros(count, node)
+    leaves["lower"], leaves["cut"] = first + np.arange(count), np.inf
+    return leaves
+
+
+def _importances(trees: Sequence[np.ndarray], n_features: int) -> list[float]:
+    gains = (np.bincount(nodes["feature"], nodes["gain"], n_features) for nodes in trees)
+    shares = sum(gain / (gain.sum() or 1) for gain in gains)
+    return (shares / (shares.sum() or 1)).tolist()
+
+
 def _sparse(sums: np.ndarray) -> bytes:
     """The number of `sums`, a bit for each that is set unless it is 0, and those that are not."""
     filled = sums.ravel() != 0

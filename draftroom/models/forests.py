@@ -7,7 +7,12 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from draftroom.models.binned_forests import BinnedForest, grow_binned_forest
+from draftroom.models.binned_forests import (
+    BinnedClassifier,
+    BinnedForest,
+    grow_binned_classifier,
+    grow_binned_forest,
+)
 from draftroom.models.predictors import Classifier, Regressor
 from draftroom.models.training import TrainingSet
 from draftroom.session import heap_per_task_mb, map_concurrently
@@ -26,6 +31,9 @@ _MOST_ROWS_FOR_MLLIB = 100_000
 # The depths up to which a task can hold the sums of a whole level of a tree.
 _BINNED_DEPTHS = range(1, 13)
 
+# A classifier has sums for every class, so there the number of leaves times classes is bounded too.
+_MOST_BINNED_SHARES = 2**15
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -97,17 +105,23 @@ def fit_forest_regressors(
 
 def fit_forest_classifier(
     training: TrainingSet, settings: ForestSettings = ForestSettings(), seed: int = 30
-) -> Classifier:
-    """A forest whose nodes each choose among the square root of the number of features."""
+) -> Classifier | BinnedClassifier:
+    """A forest whose nodes each choose among the square root of the number of features.
+
+    A large table gets the same kind of forest from `binned_forests`.
+    """
+    depth = settings.max_depth
+    if _is_binned(training, depth) and 1 < len(training.classes) <= _MOST_BINNED_SHARES >> depth:
+        return grow_binned_classifier(training, settings.trees, depth, settings.leaf_size, seed)
     forest = RandomForestClassifier(**settings.parameters(_CLASSIFIER_MEMORY_MB), seed=seed)
     return Classifier.fit(forest.setFeatureSubsetStrategy("sqrt"), training)
 
 
 def ranked_importances(
-    spark: SparkSession, forest: Regressor | Classifier | BinnedForest
+    spark: SparkSession, forest: Regressor | Classifier | BinnedForest | BinnedClassifier
 ) -> DataFrame:
     """Each `feature`'s share of the impurity reduction as `importance`, and its `place` by that."""
-    if isinstance(forest, BinnedForest):
+    if isinstance(forest, BinnedForest | BinnedClassifier):
         shares = forest.importances()
     elif forest.model:
         shares = forest.model.featureImportances.toArray().tolist()

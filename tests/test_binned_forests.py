@@ -3,12 +3,13 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from draftroom.models import binned_forests, forests
 from draftroom.models.binned_forests import BinnedForest, grow_binned_forest
 from draftroom.models.forests import ForestSettings, fit_forest_regressor, ranked_importances
-from draftroom.models.predictors import Regressor
+from draftroom.models.predictors import Classifier, Regressor
 from draftroom.models.training import training_set
 from draftroom.plans.forecasting import RoundModel
 from draftroom.plans.preparation import ModelInput
@@ -94,3 +95,22 @@ def test_forests_of_several_depths_come_from_one_fit(spark, monkeypatch):
     assert grown == [3] and len(deep.trees[0]) == 15
     assert estimates(shallow, rows) == pytest.approx(estimates(alone, rows), abs=1e-12)
     assert shallow.importances() == alone.importances()
+
+
+def test_without_a_bootstrap_a_classifying_tree_is_the_one_that_mllib_grows(spark, monkeypatch):
+    monkeypatch.setattr(binned_forests, "_DRAWS", np.ones(2, np.uint8))
+    monkeypatch.setattr(forests, "_MOST_ROWS_FOR_MLLIB", 10)
+    rows = labelled_rows(spark, 3000).selectExpr("id", "a", "b", "3 * int(y) AS y")
+    # Of two features, a node draws both.
+    with training_set(rows, ["a", "b"], "y", "id") as training:
+        ours = forests.fit_forest_classifier(training, ForestSettings(4, leaf_size=70, trees=2))
+        tree = DecisionTreeClassifier(maxDepth=4, minInstancesPerNode=70)
+        theirs = Classifier.fit(tree, training)
+    assert isinstance(ours, binned_forests.BinnedClassifier)
+    assert estimates(ours, rows) == estimates(theirs, rows)
+    assert ours.predict(rows).dtypes == theirs.predict(rows).dtypes
+    right, expected = ours.predict(rows).selectExpr(
+        "avg(int(predicted = y))", "avg(probability)"
+    ).first()
+    assert right == pytest.approx(expected)
+    assert sum(row.importance for row in ranked_importances(spark, ours).collect()) > 0.999
