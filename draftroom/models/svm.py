@@ -38,11 +38,18 @@ class FourierFeatures:
         return cls(generator.normal(scale=math.sqrt(2 * gamma), size=(dimensions, waves)))
 
     def __call__(self, points: np.ndarray) -> np.ndarray:
-        phases = points @ self.frequencies
-        return np.hstack([np.cos(phases), np.sin(phases)]) / math.sqrt(phases.shape[1])
+        return self.with_constant(points)[:, :-1]
 
     def with_constant(self, points: np.ndarray) -> np.ndarray:
-        return np.column_stack([self(points), np.full(len(points), _CONSTANT)])
+        turns, waves = points @ (self.frequencies / math.tau), self.frequencies.shape[1]
+        turns -= np.rint(turns)
+        # Within one turn single precision is good to seven digits, and many times as fast.
+        phases = (math.tau * turns).astype(np.float32)
+        lifted = np.empty((len(points), 2 * waves + 1))
+        lifted[:, :waves] = np.cos(phases) / math.sqrt(waves)
+        lifted[:, waves:-1] = np.sin(phases) / math.sqrt(waves)
+        lifted[:, -1] = _CONSTANT
+        return lifted
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from draftroom.football import DRILLS
+from draftroom.models import hinge
 from draftroom.models.forests import ForestSettings, fit_forest_classifier, fit_forest_regressor
 from draftroom.models.linear import fit_lasso, fit_logistic, fit_naive_bayes, linear_weights
 from draftroom.models.svm import FourierFeatures, fit_svm
@@ -125,6 +126,22 @@ def test_the_svm_reaches_the_optimum_that_a_dual_solver_finds(spark, caplog):
         assert machine.gap <= 1e-4 and machine.passes < 60
 
 
+def test_an_svm_with_grouped_curvature_reaches_the_same_optimum(spark, monkeypatch):
+    rng = np.random.default_rng(13)
+    points = rng.normal(size=(3000, 2))
+    signs = np.where(points.prod(axis=1) + rng.normal(size=3000) / 2 > 0, 1, -1)
+
+    def objective(grouping_unit):
+        monkeypatch.setattr(hinge, "_GROUPING_UNIT", grouping_unit)
+        svm, _ = fitted(spark, lambda rows: fit_svm(rows, waves=16), points, -signs)
+        (machine,) = svm.machines
+        assert machine.gap <= 1e-4 and machine.passes < 60
+        margins = signs * (svm.lift.with_constant(points) @ machine.weights)
+        return machine.weights @ machine.weights / 2 + np.maximum(0, 1 - margins).sum()
+
+    assert objective(100) == pytest.approx(objective(3000), rel=1e-4)
+
+
 def test_an_svm_that_is_cut_short_says_so(spark, caplog):
     fitted(spark, lambda training: fit_svm(training, max_passes=1), [[0], [1]], [1, 2])
     assert "1 machines had not converged after 1 passes" in caplog.text
