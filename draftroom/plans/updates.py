@@ -18,7 +18,7 @@ from draftroom.plans.prospects import (
     with_player_key,
 )
 from draftroom.session import concurrently
-from draftroom.sources.buckets import buckets_of, in_buckets
+from draftroom.sources.buckets import buckets_of, in_buckets, sieve_of, sifted
 from draftroom.sources.clustered import ClusteredTable
 from draftroom.sources.store import StoredTable
 from draftroom.sources.tables import locate, read_table
@@ -30,7 +30,8 @@ class ProspectStore:
 
     A prospect row does not tell which source each value came from, so the source rows are stored
     beside it. A merge rebuilds the players that the new rows touch from those. All three tables are
-    laid out by bucket of the player, so it reads little else.
+    laid out by bucket of the player, so it reads little else, and a sieve keeps the players that
+    a large merge does not touch out of its shuffles.
     """
 
     def __init__(self, spark: SparkSession, target: str, keep_versions: int | None = None):
@@ -58,14 +59,17 @@ class ProspectStore:
         if not self.table.exists():
             return self.table.create(_rebuild(all_drafts, all_combines, metrics))
 
-        with materialized(union_by_name(drafts, combines).select("player_key").distinct()) as keys:
+        with materialized(union_by_name(drafts, combines).select("player_key")) as keys:
             buckets = buckets_of(keys, "player_key")
-            nearby = (table.read(buckets) for table in (self.table, self._drafts, self._combines))
-            stored, *sources = (
-                matched(rows, keys, ["player_key"])
-                for rows in (*nearby, in_buckets(metrics, buckets))
-            )
-            return self._apply(diff_tables(stored, _rebuild(*sources), ["prospect_id"]))
+            sift = partial(sifted, sieve=sieve_of(keys, "player_key"), key="player_key")
+            tables = (self.table, self._drafts, self._combines)
+            stored, *sources = (table.read(buckets, sift) for table in tables)
+            rebuilt = _rebuild(*sources, sift(in_buckets(metrics, buckets)))
+            compared = diff_tables(stored, rebuilt, ["prospect_id"])
+            # Other players who pass the sieve can differ only by new metrics, and stay as they are.
+            is_update = F.col("change") == "update"
+            updates = matched(compared.where(is_update), keys, ["player_key"])
+            return self._apply(union_by_name(compared.where(~is_update), updates))
 
     def _apply(self, compared: DataFrame) -> DataFrame:
         gone = F.col("change") == "delete"

@@ -7,7 +7,7 @@ import pytest
 from draftroom.plans import careers, prospects, updates
 from draftroom.plans.careers_sql import CAREER_TOTALS
 from draftroom.plans.prospects_sql import PROSPECT_TABLE
-from draftroom.sources.buckets import bucketed
+from draftroom.sources.buckets import bucketed, sieve_of, sifted
 from draftroom.sources.clustered import ClusteredTable
 from draftroom.sources.tables import read_table
 from draftroom.workspace import materialize
@@ -85,3 +85,12 @@ def test_a_one_player_batch_touches_little_and_its_replay_writes_nothing(
     folders = sorted(tmp_path.glob("*/rows-*"))
     merged.merge(*late_pick)
     assert sorted(tmp_path.glob("*/rows-*")) == folders
+
+
+def test_a_sieve_keeps_its_keys_and_hardly_any_others_by_a_broadcast(spark):
+    rows = spark.range(60_000).selectExpr("id", "concat('player-', id) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        passed = sifted(rows, sieve_of(rows.where("id % 3 = 0"), "key"), "key")
+        ids = {row.id for row in passed.collect()}
+        assert "BroadcastHashJoin" in executed_plan(passed)
+    assert ids >= set(range(0, 60_000, 3)) and len(ids) < 20_040
