@@ -68,7 +68,7 @@ class ClusteredTable(StoredTable):
     def _scan_layer(self, layer: str, schema: StructType) -> DataFrame:
         partitions = self._stored_partitions(layer)
         if partitions is None:
-            return super()._scan([layer], schema, None)
+            return super()._scan([layer], schema)
         with self._table_name() as name:
             self._spark.sql(
                 f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
