@@ -22,6 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftroom.functions.wide import as_array
+from draftroom.models.routing import (
+    ROWS_PER_WALK,
+    Questions,
+    Route,
+    SharedTrees,
+    level_ends,
+    pick,
+    slices,
+)
 from draftroom.models.training import TrainingSet
 from draftroom.operators.boxes import as_matrix
 from draftroom.workspace import materialized, small_frame
@@ -34,8 +43,7 @@ _BLOCKS_PER_SUM = 16
 _TIE = 1e-9
 
 # The arrays for this many rows stay in the processor's cache.
-_ROWS_PER_COUNT = 2**10
-_ROWS_PER_WALK = 2**13
+_ROWS_PER_COUNT = 2**15
 
 # Drawing n of n rows takes each about a Poisson number of times. These are its quantiles.
 _DRAWS = np.searchsorted(
@@ -50,7 +58,7 @@ _NODE = np.dtype(
     [("feature", "i8"), ("lower", "i8"), *((x, "f8") for x in ("cut", "weight", "total", "gain"))]
 )
 
-_BLOCKS = "block long, labels binary, bins binary, cells binary"
+_BLOCKS = "block long, labels binary, bins binary, cells binary, lengths binary"
 _SUMS = "tree long, block long, sums binary"
 _GROWN = "tree long, nodes binary, sums binary"
 
@@ -67,15 +75,14 @@ class BinnedForest:
     trees: Sequence[np.ndarray]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        shared, ends = rows.sparkSession.sparkContext.broadcast(self.trees), self.ends
+        shared, n_trees, ends = SharedTrees.of(rows, self.trees), len(self.trees), self.ends
 
         @F.arrow_udf("double")
         def estimate(points: pa.Array) -> pa.Array:
-            columns, everyone, total = as_matrix(points).T.copy(), np.arange(len(points)), 0
-            for nodes in shared.value:
-                leaves = _reached(nodes, nodes["cut"].copy(), columns, everyone)
-                total += (nodes["total"] / nodes["weight"])[leaves]
-            return pa.array(np.clip(total / len(shared.value), *ends))
+            total = 0
+            for nodes, leaves in shared.leaves(as_matrix(points)):
+                total += pick(nodes["total"] / nodes["weight"], leaves)
+            return pa.array(np.clip(total / n_trees, *ends))
 
         return rows.withColumn("predicted", estimate(as_array(self.features)))
 
@@ -87,7 +94,7 @@ class BinnedForest:
         """The forest that the same rows and seed give with a lower `max_depth`."""
         trees = []
         for nodes in self.trees:
-            *_, first, end = [0, *_level_ends(nodes)[: max_depth + 1]]
+            *_, first, end = [0, *level_ends(nodes)[: max_depth + 1]]
             sums = np.column_stack([nodes["weight"], nodes["total"]])[first:end]
             trees.append(np.concatenate([nodes[:first], _leaves(first, sums)]))
         return replace(self, trees=trees)
@@ -113,16 +120,15 @@ class BinnedClassifier:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the class with the greatest mean share of a row's leaves, its `probability`."""
-        shared, classes = rows.sparkSession.sparkContext.broadcast(self.trees), self.classes
+        shared, n_trees, classes = SharedTrees.of(rows, self.trees), len(self.trees), self.classes
 
         @F.arrow_udf("predicted int, probability double")
         def vote(points: pa.Array) -> pa.Array:
-            columns, everyone, total = as_matrix(points).T.copy(), np.arange(len(points)), 0
-            for nodes in shared.value:
-                leaves = _reached(nodes, nodes["cut"].copy(), columns, everyone)
+            total = 0
+            for nodes, leaves in shared.leaves(as_matrix(points)):
                 total += (nodes["total"] / nodes["weight"][:, None]).take(leaves, axis=0)
             winners = pa.array(np.take(classes, total.argmax(axis=1)), pa.int32())
-            shares = pa.array(total.max(axis=1) / len(shared.value))
+            shares = pa.array(total.max(axis=1) / n_trees)
             return pa.StructArray.from_arrays([winners, shares], ["predicted", "probability"])
 
         voted = rows.withColumn("_vote", vote(as_array(self.features)))
@@ -226,8 +232,8 @@ class _Binning:
     def blocks(self, rows: DataFrame) -> DataFrame:
         """One row per partition: its rows' `labels`, `bins`, and `cells` but for commonest ones.
 
-        Bins lie feature by feature. Lists of cells are padded to one length with a number that is
-        no cell.
+        Bins lie feature by feature. Lists of cells lie place by place, and are padded beyond their
+        `lengths`.
         """
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,8 +247,10 @@ class _Binning:
                 bins = np.concatenate(parts)
                 cells, usual = bins + self.starts[:-1].astype(np.int32), bins == self.commonest
                 cells[usual] = self.starts[-1]
-                cells = np.sort(cells)[:, : max(1, (~usual).sum(axis=1).max())]
-                packed = {"bins": bins.T.tobytes(), "cells": cells.tobytes()}
+                lengths = (~usual).sum(axis=1, dtype=self.length_type)
+                cells = np.sort(cells)[:, : max(1, lengths.max())].astype(self.cell_type)
+                arrays = {"bins": bins.T, "cells": cells.T, "lengths": lengths}
+                packed = {name: array.tobytes() for name, array in arrays.items()}
                 yield from _row(block=block, labels=b"".join(labels), **packed).to_batches()
 
         return rows.withColumn("block", F.spark_partition_id()).mapInArrow(pack, _BLOCKS)
@@ -255,22 +263,99 @@ class _Binning:
     def padded_edges(self) -> np.ndarray:
         return np.array([np.append(of, [np.inf] * (_BINS - len(of))) for of in self.edges])
 
+    @property
+    def cell_type(self) -> np.dtype:
+        return np.min_scalar_type(self.starts[-1])
+
+    @property
+    def length_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self.edges))
+
     def sums(
-        self, cells: np.ndarray, rows: np.ndarray, slots: np.ndarray, size: int, amounts: np.ndarray
+        self, block: "_Block", rows: np.ndarray, slots: np.ndarray, weights: np.ndarray, size: int
     ) -> np.ndarray:
-        """For `size` slots and each cell, the sums of the two `amounts` of the `rows` in it."""
-        width = self.starts[-1] + 1
-        # As the parts of one complex number, both amounts are added in one go.
-        paired, both = amounts[0] + 1j * amounts[1], np.zeros(size * width, complex)
-        for part in _slices(len(rows), _ROWS_PER_COUNT):
-            places = cells.take(rows[part], axis=0) + (slots[part] * width)[:, None]
-            np.add.at(both, places.ravel(), paired[part].repeat(cells.shape[1]))
-        both = both.reshape(size, width)[:, :-1]
-        sums = np.stack([both.real, both.imag], axis=1)
+        """For `size` slots and each cell, the weight and the label sum of the `rows` in it."""
+        width = self.starts[-1]
+        sums, wholes = (np.zeros((len(block.amounts), n)) for n in (size * width, size))
+        for part in slices(len(rows), _ROWS_PER_COUNT):
+            # In order of length, the rows that have a cell at some place are the last ones.
+            lengths = pick(block.lengths, rows[part])
+            order = lengths.argsort(kind="stable")
+            places = np.arange(len(block.cells), dtype=lengths.dtype)
+            own, slot, weight = (pick(of[part], order) for of in (rows, slots, weights))
+            amounts, offsets = pick(block.amounts, own) * weight, slot * width
+            _add_at(wholes, slot, amounts)
+            for first, cells in zip(lengths.searchsorted(places, "right", order), block.cells):
+                _add_at(sums, offsets[first:] + pick(cells, own[first:]), amounts[:, first:])
+        sums = sums.reshape(-1, size, width)
         others = np.add.reduceat(sums, self.starts[:-1], axis=2)
-        whole = np.column_stack([np.bincount(slots, of, size) for of in amounts])
-        sums[:, :, self.starts[:-1] + self.commonest] = whole[:, :, None] - others
-        return sums
+        sums[:, :, self.starts[:-1] + self.commonest] = wholes[:, :, None] - others
+        return np.stack(block.weights_and_totals(sums), axis=1)
+
+
+@dataclass(frozen=True)
+class _Block:
+    """A row of `_Binning.blocks` as arrays, with its `answers` to the questions of all trees.
+
+    `amounts` are what a row adds each time it is drawn: 1 to a weight, and its label to a total.
+    Small whole labels have room for both in one number, label * `scale` + 1, whose sums are exact.
+    """
+
+    binning: _Binning
+    labels: np.ndarray
+    bins: np.ndarray
+    cells: np.ndarray
+    lengths: np.ndarray
+    answers: np.ndarray
+
+    @classmethod
+    def unpack(cls, packed: dict, binning: _Binning, questions: Questions) -> "_Block":
+        labels = np.frombuffer(packed["labels"])
+        bins = np.frombuffer(packed["bins"], np.uint8).reshape(-1, len(labels))
+        cells = np.frombuffer(packed["cells"], binning.cell_type).reshape(-1, len(labels))
+        lengths = np.frombuffer(packed["lengths"], binning.length_type)
+        answers = questions.answers(bins, binning.bins_of_cuts(questions.pairs))
+        return cls(binning, labels, bins, cells, lengths, answers)
+
+    @property
+    def scale(self) -> float:
+        """A power of two above any weight."""
+        return 2.0 ** (len(self.labels) * int(_DRAWS[-1])).bit_length()
+
+    @cached_property
+    def amounts(self) -> np.ndarray:
+        small = np.abs(self.labels).max() + 1 <= 2**53 / self.scale**2
+        if small and np.array_equal(self.labels, self.labels.round()):
+            return self.labels[None] * self.scale + 1
+        return np.stack([np.ones(len(self.labels)), self.labels])
+
+    def weights_and_totals(self, sums: np.ndarray) -> Sequence[np.ndarray]:
+        """Sums of `amounts`, taken apart."""
+        if len(sums) == 2:
+            return sums
+        totals = np.floor(sums[0] / self.scale)
+        return sums[0] - totals * self.scale, totals
+
+    def drawn_rows(
+        self, nodes: np.ndarray, route: Route, random: np.random.Generator, counted: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The bootstrap rows in the `counted` nodes, their slots among those, and weights."""
+        n_rows = len(self.labels)
+        lots = random.bit_generator.random_raw(math.ceil(n_rows / 4)).view(np.uint16)[:n_rows]
+        slot_of_node = np.full(len(nodes), -1)
+        slot_of_node[counted] = np.arange(len(counted))
+        may_count = (slot_of_node >= 0) | (nodes["lower"] > np.arange(len(nodes)))
+
+        paths, blanks = route.paths(self.answers, n_rows), int(_DRAWS.searchsorted(1))
+        rows = np.flatnonzero(route.ends_in(may_count, paths) & (lots >= blanks))
+        if route.below:
+            cuts = self.binning.bins_of_cuts(nodes)
+            leaves = route.leaves(nodes, cuts, self.bins, rows, pick(paths, rows))
+            wanted = np.flatnonzero(pick(may_count, leaves))
+            rows, slots = pick(rows, wanted), pick(slot_of_node, pick(leaves, wanted))
+        else:
+            slots = pick(slot_of_node[route.ends], pick(paths, rows))
+        return rows, slots, _DRAWS.take(pick(lots, rows), mode="clip")
 
 
 @dataclass(frozen=True)
@@ -282,14 +367,11 @@ class _SquaredError:
     node = _NODE
 
     def count(
-        self, tree: int, nodes: np.ndarray, first: int, block: dict, random: np.random.Generator
+        self, tree: int, nodes: np.ndarray, first: int, block: _Block, drawn_in: Callable
     ) -> np.ndarray:
         """Per counted node, the weight and label sum of a block in each cell."""
-        labels, counted = np.frombuffer(block["labels"]), _counted_nodes(nodes, first)
-        cells = np.frombuffer(block["cells"], np.int32).reshape(len(labels), -1)
-        rows, slots, weights = _drawn_rows(block, nodes, counted, self.binning, random)
-        amounts = np.stack([weights, weights * labels.take(rows)])
-        return self.binning.sums(cells, rows, slots, len(counted), amounts)
+        counted = _counted_nodes(nodes, first)
+        return self.binning.sums(block, *drawn_in(counted), len(counted))
 
     def split(
         self, tree: int, nodes: np.ndarray, first: int, counts: pa.Table, parents: pa.Table
@@ -319,20 +401,20 @@ class _Gini:
         return np.dtype(list(fields.items()))
 
     def count(
-        self, tree: int, nodes: np.ndarray, first: int, block: dict, random: np.random.Generator
+        self, tree: int, nodes: np.ndarray, first: int, block: _Block, drawn_in: Callable
     ) -> np.ndarray:
         """The weight of a block's rows by node, drawn feature, bin and class."""
-        labels, bins = np.frombuffer(block["labels"]), np.frombuffer(block["bins"], np.uint8)
-        level = np.arange(first, len(nodes))
-        rows, slots, weights = _drawn_rows(block, nodes, level, self.binning, random)
+        labels, bins, level = block.labels, block.bins.ravel(), np.arange(first, len(nodes))
+        rows, slots, weights = drawn_in(level)
         features, starts, sizes = self._layout(tree, first, len(level))
         reads, writes = (features * len(labels)).T.copy(), (starts * self.n_classes).T.copy()
         sums = np.zeros(sizes.sum() * self.n_classes)
-        for part in _slices(len(rows), _ROWS_PER_WALK):
+        for part in slices(len(rows), ROWS_PER_WALK):
             own, slot, label = rows[part], slots[part], labels[rows[part]].astype(int)
+            weight = weights[part].astype(float)
             for read, write in zip(reads, writes):
                 places = bins[read[slot] + own].astype(int) * self.n_classes
-                np.add.at(sums, places + write[slot] + label, weights[part])
+                np.add.at(sums, places + write[slot] + label, weight)
         return sums
 
     def split(
@@ -384,11 +466,14 @@ def _grow_level(
     shared = blocks.sparkSession.sparkContext.broadcast(growing)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (row for batch in batches for row in batch.to_pylist()):
-            for tree, (nodes, first) in shared.value.items():
-                random = np.random.default_rng([seed % 2**64, block["block"], tree])
-                sums = criterion.count(tree, nodes, first, block, random)
-                yield from _row(tree=tree, block=block["block"], sums=_sparse(sums)).to_batches()
+        questions = Questions.of([nodes for nodes, _ in shared.value.values()])
+        for packed in (row for batch in batches for row in batch.to_pylist()):
+            block = _Block.unpack(packed, criterion.binning, questions)
+            for (tree, (nodes, first)), route in zip(shared.value.items(), questions.routes):
+                random = np.random.default_rng([seed % 2**64, packed["block"], tree])
+                drawn_in = partial(block.drawn_rows, nodes, route, random)
+                sums = criterion.count(tree, nodes, first, block, drawn_in)
+                yield from _row(tree=tree, block=packed["block"], sums=_sparse(sums)).to_batches()
 
     def add(parts: pa.Table) -> pa.Table:
         tree, block = parts["tree"][0].as_py(), min(parts["block"].to_pylist())
@@ -411,24 +496,13 @@ def _grow_level(
     return parts.groupBy("tree").applyInArrow(split, _GROWN)
 
 
-def _drawn_rows(
-    block: dict,
-    nodes: np.ndarray,
-    counted: np.ndarray,
-    binning: _Binning,
-    random: np.random.Generator,
-) -> tuple[np.ndarray, ...]:
-    """A block's bootstrap rows in the `counted` nodes, their slots among those, and weights."""
-    bins = np.frombuffer(block["bins"], np.uint8).reshape(len(binning.edges), -1)
-    draws = _DRAWS.take(random.integers(len(_DRAWS), size=bins.shape[1], dtype=np.uint16))
-    slot_of_node = np.full(len(nodes), -1)
-    slot_of_node[counted] = np.arange(len(counted))
-
-    rows = np.flatnonzero(draws > 0)
-    slots = slot_of_node.take(_reached(nodes, binning.bins_of_cuts(nodes), bins, rows))
-    wanted = np.flatnonzero(slots >= 0)
-    rows = rows.take(wanted)
-    return rows, slots.take(wanted), draws.take(rows).astype(float)
+def _add_at(sums: np.ndarray, places: np.ndarray, amounts: np.ndarray) -> None:
+    for own, amount in zip(sums, amounts):
+        # Counting is the faster per amount, but has to fill a new array of sums.
+        if len(places) > len(own):
+            own += np.bincount(places, amount, len(own))
+        else:
+            np.add.at(own, places, amount)
 
 
 def _split_level(
@@ -467,33 +541,6 @@ def _counted_nodes(nodes: np.ndarray, first: int) -> np.ndarray:
     return np.arange(first, len(nodes), 2) + (weights[1::2] < weights[::2])
 
 
-def _reached(
-    nodes: np.ndarray, cuts: np.ndarray, columns: np.ndarray, rows: np.ndarray
-) -> np.ndarray:
-    """The leaf that each of the `rows` reaches, whose values lie in `columns` by feature."""
-    starts, lower = nodes["feature"] * columns.shape[1], nodes["lower"].copy()
-    depth = len(_level_ends(nodes)) - 1
-    values, reached = columns.ravel(), np.zeros(len(rows), int)
-    for part in _slices(len(rows), _ROWS_PER_WALK):
-        own, at = rows[part], 0
-        for _ in range(depth):
-            at = lower[at] + (values[starts[at] + own] > cuts[at])
-        reached[part] = at
-    return reached
-
-
-def _level_ends(nodes: np.ndarray) -> list[int]:
-    """Nodes lie level by level, so the splits in the first levels say where the next one ends."""
-    n_splits, ends = np.cumsum(nodes["lower"] > np.arange(len(nodes))), [1]
-    while ends[-1] < len(nodes):
-        ends.append(1 + 2 * n_splits[ends[-1] - 1])
-    return ends
-
-
-def _slices(length: int, step: int) -> Iterator[slice]:
-    return (slice(first, first + step) for first in range(0, length, step))
-
-
 def _leaves(first: int, sums: np.ndarray) -> np.ndarray:
     leaves = _blank_leaves(first, len(sums), _NODE)
     leaves["weight"], leaves["total"] = sums.T

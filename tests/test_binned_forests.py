@@ -4,13 +4,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 
+from draftroom.functions.wide import as_array
 from draftroom.models import binned_forests, forests
 from draftroom.models.binned_forests import BinnedForest, grow_binned_forest
 from draftroom.models.forests import ForestSettings, fit_forest_regressor, ranked_importances
 from draftroom.models.predictors import Classifier, Regressor
-from draftroom.models.training import training_set
+from draftroom.models.routing import level_ends
+from draftroom.models.training import TrainingSet, training_set
 from draftroom.plans.forecasting import RoundModel
 from draftroom.plans.preparation import ModelInput
 from tests.support import rows_of
@@ -114,3 +117,32 @@ def test_without_a_bootstrap_a_classifying_tree_is_the_one_that_mllib_grows(spar
     ).first()
     assert right == pytest.approx(expected)
     assert sum(row.importance for row in ranked_importances(spark, ours).collect()) > 0.999
+
+
+@pytest.mark.parametrize("label", ["round(3 * y)", "round(y * 1e9)", "y"])
+def test_deep_leaves_hold_the_drawn_rows_that_reach_them(spark, monkeypatch, label):
+    monkeypatch.setattr(binned_forests, "_ROWS_PER_COUNT", 300)
+    rows = labelled_rows(spark, 2001, 1).selectExpr(*FEATURES, "id", f"{label} AS label")
+    names = [*FEATURES, "id"]
+    vectors = rows.select("label", array_to_vector(as_array(names)).alias("features"))
+    (nodes,) = grow_binned_forest(TrainingSet(vectors, names, 2001), 1, 10, 1, 30).trees
+
+    lots = np.random.default_rng([30, 0, 0]).integers(2**16, size=2001, dtype=np.uint16)
+    sums = np.zeros((len(nodes), 2))
+    for row, times in zip(rows.collect(), binned_forests._DRAWS[lots].tolist()):
+        path = [0]
+        while (node := nodes[path[-1]])["lower"] != path[-1]:
+            path.append(node["lower"] + (row[names[node["feature"]]] > node["cut"]))
+        sums[path] += times, times * row.label
+    assert len(level_ends(nodes)) == 11
+    assert nodes["weight"].tolist() == sums[:, 0].tolist()
+    assert nodes["total"] == pytest.approx(sums[:, 1], rel=0, abs=1e-8)
+
+
+def test_small_whole_labels_are_summed_together_with_their_weights():
+    def block(*labels):
+        return binned_forests._Block(None, np.array(labels, float), None, None, None, None)
+
+    whole = block(-8, 0, 3)
+    assert [len(of.amounts) for of in (whole, block(0.5, 1), block(2**50, 1))] == [1, 2, 2]
+    assert whole.weights_and_totals(whole.amounts @ [8, 8, 7]) == (23, -43)
