@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from draftroom.operators.joins import lookup, matched, outer_lookup, unmatched, with_group_size
 from draftroom.operators.linkage import Rule, cascade_link
 from draftroom.operators.reshape import union_by_name
+from draftroom.operators.scaling import Scaler
 from draftroom.plans import careers, linking, prospects, quality, seasons, staging
 from draftroom.plans.prospects import ProspectSources
 from tests.support import executed_plan, rows_of, settings
@@ -90,6 +91,21 @@ def test_roll_ups_read_only_their_columns_and_shuffle_once(spark, sample_dir):
     assert plan.count("Exchange ") == 1 and "partial_sum" in plan
 
 
+def test_the_moments_of_many_columns_are_summed_in_compiled_loops(spark, monkeypatch):
+    wide = spark.range(5).selectExpr(*(f"double(id * {n}) AS x{n}" for n in range(20)))
+    first, plans = type(wide).first, []
+
+    def recorded(df):
+        plans.append(executed_plan(df))
+        return first(df)
+
+    monkeypatch.setattr(type(wide), "first", recorded)
+    moments = Scaler.learn(wide, wide.columns).moments
+    assert list(moments) == wide.columns
+    assert list(moments.values()) == [pytest.approx([2 * n, 2.5**0.5 * n]) for n in range(20)]
+    assert plans and all(re.search(r"\*\(\d+\) HashAggregate.*partial_", plan) for plan in plans)
+
+
 def test_the_pivot_shuffles_once(spark, sample_dir):
     plan = executed_plan(prospects.read_model_metrics(spark, f"{sample_dir}/college_stats.parquet"))
     assert plan.count("Exchange ") == 1
