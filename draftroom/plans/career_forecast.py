@@ -35,7 +35,9 @@ def forecast_from_careers(
     No player is dropped for gaps: a missing number counts as the training rows' mean.
     """
     target = target or new_folder(spark, "career-forecast")
-    complete = build_players(spark, data_dir).where(all_present(["player_code", "round"]))
+    # Only a combine result gives a player a round.
+    measured = build_players(spark, data_dir, measured_only=True)
+    complete = measured.where(all_present(["player_code", "round"]))
     actual = F.when(F.col("round") == 0, UNDRAFTED).otherwise(F.col("round")).alias("actual")
     players = materialize(complete.select("row_no", "player_code", actual, "position", *_NUMBERS))
     split = Split.draw(players, "actual", "row_no", TEST_SHARE, SEED)
