@@ -11,17 +11,17 @@ the other bins'.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftroom.functions.wide import as_array
+from draftroom.models.parcels import unpacked
 from draftroom.models.routing import (
     ROWS_PER_WALK,
     Questions,
@@ -58,6 +58,7 @@ _NODE = np.dtype(
     [("feature", "i8"), ("lower", "i8"), *((x, "f8") for x in ("cut", "weight", "total", "gain"))]
 )
 
+_BUNDLES = "block long, labels array<double>, columns binary, sample binary"
 _BLOCKS = "block long, labels binary, bins binary, cells binary, lengths binary"
 _SUMS = "tree long, block long, sums binary"
 _GROWN = "tree long, nodes binary, sums binary"
@@ -147,10 +148,10 @@ def grow_binned_forest(
     Draws are seeded by tree and by partition of `training`, so a seed gives the same model on any
     cluster. A task holds one block of rows, and the sums of one level of one tree.
     """
-    rows = _labelled_points(training.rows)
     criterion = partial(_SquaredError, leaf_size=leaf_size)
-    trees = _grow_trees(rows, training.size, criterion, n_trees, max_depth, seed)
-    ends = rows.agg(F.min("label"), F.max("label")).first()
+    with _bundled(training.points(), training.size, seed) as bundles:
+        trees = _grow_trees(bundles, len(training.features), criterion, n_trees, max_depth, seed)
+        ends = bundles.agg(F.min(F.array_min("labels")), F.max(F.array_max("labels"))).first()
     return BinnedForest(training.features, list(ends), trees)
 
 
@@ -158,33 +159,60 @@ def grow_binned_classifier(
     training: TrainingSet, n_trees: int, max_depth: int, leaf_size: int, seed: int
 ) -> BinnedClassifier:
     """`grow_binned_forest` for classes, whose nodes draw the root of the number of features."""
-    rows = _labelled_points(training.indexed())
+    rows = training.points().select(training.class_position(), "point")
     criterion = partial(_Gini, leaf_size=leaf_size, n_classes=len(training.classes), seed=seed)
-    trees = _grow_trees(rows, training.size, criterion, n_trees, max_depth, seed)
+    with _bundled(rows, training.size, seed) as bundles:
+        trees = _grow_trees(bundles, len(training.features), criterion, n_trees, max_depth, seed)
     return BinnedClassifier(training.features, training.classes, trees)
 
 
-def _labelled_points(rows: DataFrame) -> DataFrame:
-    point = vector_to_array(F.col("features")).alias("point")
-    return rows.select(F.col("label").cast("double"), point)
+@contextmanager
+def _bundled(rows: DataFrame, size: int, seed: int) -> Iterator[DataFrame]:
+    """Read labelled points once, and cache each batch of them as a single row.
+
+    That has the number of its partition as `block`, the `labels`, the compressed `columns` of the
+    points, and those points that belong to the `sample` for the edges of the bins.
+    """
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            points = as_matrix(batch["point"])
+            yield pa.RecordBatch.from_pydict({
+                "block": [batch["block"][0].as_py()],
+                "labels": pa.ListArray.from_arrays([0, len(batch)], batch["label"]),
+                "columns": [pa.compress(points.T.copy(), "lz4", asbytes=True)],
+                "sample": [points[batch["sampled"].to_numpy(zero_copy_only=False)].tobytes()],
+            })
+
+    marked = rows.select(
+        F.spark_partition_id().alias("block"),
+        F.col("label").cast("double"),
+        "point",
+        (F.rand(seed) < _ROWS_FOR_EDGES / size).alias("sampled"),
+    )
+    bundles = marked.mapInArrow(bundle, _BUNDLES).persist()
+    try:
+        yield bundles
+    finally:
+        bundles.unpersist()
 
 
 def _grow_trees(
-    rows: DataFrame,
-    size: int,
+    bundles: DataFrame,
+    n_features: int,
     criterion_for: Callable[["_Binning"], "_SquaredError | _Gini"],
     n_trees: int,
     max_depth: int,
     seed: int,
 ) -> list[np.ndarray]:
-    sample = rows.sample(min(1.0, _ROWS_FOR_EDGES / size), seed).toArrow()
-    binning = _Binning.learn(as_matrix(sample["point"]))
+    sample = bundles.select("sample").where("length(sample) > 0").toArrow()
+    binning = _Binning.learn(unpacked(sample["sample"], float).reshape(-1, n_features))
     criterion = criterion_for(binning)
     trees = [_blank_leaves(0, 1, criterion.node) for _ in range(n_trees)]
     # Per tree that still grows, the first node of its last level.
     levels, parents = dict.fromkeys(range(n_trees), 0), None
 
-    blocks = binning.blocks(rows).persist()
+    blocks = binning.blocks(bundles).persist()
     with ExitStack() as cached, ExitStack() as stored:
         cached.callback(blocks.unpersist)
         for depth in range(1, max_depth + 1):
@@ -229,7 +257,7 @@ class _Binning:
             commonest.append(np.bincount(between.searchsorted(column)).argmax())
         return cls(edges, np.array(commonest), np.cumsum([0, *(len(of) + 1 for of in edges)]))
 
-    def blocks(self, rows: DataFrame) -> DataFrame:
+    def blocks(self, bundles: DataFrame) -> DataFrame:
         """One row per partition: its rows' `labels`, `bins`, and `cells` but for commonest ones.
 
         Bins lie feature by feature. Lists of cells lie place by place, and are padded beyond their
@@ -238,22 +266,28 @@ class _Binning:
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             labels, parts = [], []
-            for batch in filter(len, batches):
-                columns = map(np.searchsorted, self.edges, as_matrix(batch["point"]).T)
-                parts.append(np.column_stack(list(columns)).astype(np.uint8))
-                labels.append(batch["label"].to_numpy().tobytes())
-                block = batch["block"][0].as_py()
+            for bundle in (row for batch in batches for row in batch.to_struct_array()):
+                block = bundle["block"].as_py()
+                labels.append(bundle["labels"].values.to_numpy().tobytes())
+                n_bytes = len(labels[-1]) * len(self.edges)
+                columns = pa.decompress(bundle["columns"].as_buffer(), n_bytes, "lz4")
+                parts.append(self._binned(np.frombuffer(columns).reshape(len(self.edges), -1)))
             if parts:
-                bins = np.concatenate(parts)
-                cells, usual = bins + self.starts[:-1].astype(np.int32), bins == self.commonest
-                cells[usual] = self.starts[-1]
-                lengths = (~usual).sum(axis=1, dtype=self.length_type)
-                cells = np.sort(cells)[:, : max(1, lengths.max())].astype(self.cell_type)
-                arrays = {"bins": bins.T, "cells": cells.T, "lengths": lengths}
+                bins, cells, lengths = (np.concatenate(of, axis=-1) for of in zip(*parts))
+                arrays = {"bins": bins, "cells": cells[: max(1, lengths.max())], "lengths": lengths}
                 packed = {name: array.tobytes() for name, array in arrays.items()}
                 yield from _row(block=block, labels=b"".join(labels), **packed).to_batches()
 
-        return rows.withColumn("block", F.spark_partition_id()).mapInArrow(pack, _BLOCKS)
+        return bundles.drop("sample").mapInArrow(pack, _BLOCKS)
+
+    def _binned(self, columns: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The bins, cells and lengths of some rows of a block."""
+        bins = np.array(list(map(np.searchsorted, self.edges, columns)), np.uint8)
+        usual = bins == self.commonest[:, None]
+        cells = bins + self.starts[:-1, None].astype(np.int32)
+        cells[usual] = self.starts[-1]
+        cells.sort(axis=0)
+        return bins, cells.astype(self.cell_type), (~usual).sum(axis=0, dtype=self.length_type)
 
     def bins_of_cuts(self, nodes: np.ndarray) -> np.ndarray:
         """The last bin that each node sends to its lower side."""

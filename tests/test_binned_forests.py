@@ -1,5 +1,7 @@
 """The forest for large tables, against MLlib's trees."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -16,7 +18,7 @@ from draftroom.models.routing import level_ends
 from draftroom.models.training import TrainingSet, training_set
 from draftroom.plans.forecasting import RoundModel
 from draftroom.plans.preparation import ModelInput
-from tests.support import rows_of
+from tests.support import failing, rows_of, settings
 
 FEATURES = ["a", "b", "rare", "constant"]
 
@@ -62,6 +64,17 @@ def test_a_large_table_gets_bootstrapped_trees_that_do_not_depend_on_how_it_is_s
     assert ranked_importances(spark, forest).where("place = 1").first().feature == "rare"
 
 
+@pytest.mark.parametrize("grow", [grow_binned_forest, binned_forests.grow_binned_classifier])
+def test_the_same_trees_grow_without_vectors_and_from_batches_of_any_size(spark, grow):
+    rows = labelled_rows(spark, 12_000).selectExpr(*FEATURES, "id", "int(y) AS y")
+    names = [*FEATURES, "id"]
+    with training_set(rows, names, "y", "id") as training:
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
+            forest = grow(replace(training, rows=failing(training.rows)), 2, 2, 5, 30)
+        from_vectors = grow(TrainingSet(training.rows, names, training.size), 2, 2, 5, 30)
+    assert len(forest.trees[0]) > 1 and all(map(np.array_equal, forest.trees, from_vectors.trees))
+
+
 def test_a_round_model_of_a_large_table_is_saved_whole(spark, sample_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(forests, "_MOST_ROWS_FOR_MLLIB", 10)
     data = ModelInput.from_folder(spark, sample_dir)

@@ -48,6 +48,13 @@ def test_salting_spreads_the_hot_key_of_an_outer_join(spark, skewed):
     assert sum(per_task) == 30_000 and max(per_task) < 2_500
 
 
+def test_an_outer_join_finds_its_salts_in_compiled_loops(spark, skewed):
+    with settings(spark, AS_IF_LARGE):
+        plan = executed_plan(outer_lookup(skewed, spark.range(99).toDF("key"), ["key"], "id"))
+    assert re.search(r"\*\(\d+\) HashAggregate.*_salt", plan)
+    assert not re.search("ObjectHashAggregate|SortAggregate", plan)
+
+
 def test_linking_a_very_common_name_does_not_pair_its_bearers(spark):
     people = spark.range(300_000).selectExpr("id", "'moss' AS name", "id % 3 AS year")
     rules = [Rule(1, ahead={"year": 1}), Rule(2)]
